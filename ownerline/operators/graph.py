@@ -1,0 +1,208 @@
+"""Graph algorithms as joins and aggregates.
+
+A graph is a table of distinct edges ``layer, src, dst`` without self-loops. Layers, such as years, are separate
+graphs that are solved together. Paths may have any length: every algorithm runs until its result is complete, in
+about as many iterations as the logarithm of that length. No neighbour list is ever gathered, so a hub costs only
+partial aggregates and joins that Spark can split. Each iteration is written to the scratch folder.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ownerline.operators.skew import splittable_join
+from ownerline.sources.scratch import WorkingTable, materialize
+
+EDGE = ["layer", "src", "dst"]
+NODE = ["layer", "node"]
+_HOPS_PER_WRITE = 5
+
+
+def nodes_at(edges: DataFrame, end: str) -> DataFrame:
+    """The distinct nodes at one end of the edges."""
+    return edges.selectExpr("layer", f"{end} AS node").distinct()
+
+
+def join_at(edges: DataFrame, end: str, nodes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table of nodes to one end of the edges."""
+    return splittable_join(edges, nodes.withColumnRenamed("node", end), ["layer", end], how)
+
+
+def _inner_edges(edges: DataFrame) -> DataFrame:
+    """The edges that can continue a path. Most companies control nobody, so these are a small part."""
+    return join_at(edges, "src", nodes_at(edges, "dst"), "left_semi")
+
+
+def _continued(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each path followed by each step that starts where it ends. Further columns are the step's."""
+    firsts = paths.selectExpr("layer", "src", "dst AS via", "depth AS so_far")
+    joined = splittable_join(firsts, steps.withColumnRenamed("src", "via"), ["layer", "via"])
+    return joined.selectExpr(*["depth + so_far AS depth" if name == "depth" else name for name in steps.columns])
+
+
+def _shortest(*paths: DataFrame) -> DataFrame:
+    merged = reduce(DataFrame.unionByName, paths)
+    return merged.groupBy(*[name for name in merged.columns if name != "depth"]).agg(F.expr("min(depth) AS depth"))
+
+
+def shortest_paths(edges: DataFrame, first_edges: DataFrame | None = None) -> DataFrame:
+    """The ``depth`` of the shortest path from every node to every other node that it reaches.
+
+    With ``first_edges``, only paths that begin with one of those are returned. The known radius doubles in each
+    iteration while the rim is no larger than the graph; where paths fan out more, it grows by single edges, which
+    keeps the join no larger than a breadth-first search's.
+    """
+    inner = WorkingTable(_inner_edges(edges).selectExpr(*EDGE, "1 AS depth"))
+    known, rim, rim_size, radius = inner.frame, inner.frame, inner.rows, 1
+    while rim_size:
+        steps, stride = (known, radius) if rim_size <= 2 * inner.rows else (inner.frame, 1)
+        longer = _shortest(known, _continued(rim, steps)).where(f"depth > {radius} AND src <> dst")
+        radius += stride
+        found = WorkingTable(longer, rim=F.col("depth") == radius)
+        known, rim = known.unionByName(found.frame), found.frame.where(f"depth = {radius}")
+        rim_size = found.counts["rim"]
+    direct = (edges if first_edges is None else first_edges).selectExpr(*EDGE, "1 AS depth")
+    return _shortest(direct, _continued(direct, known)).where("src <> dst")
+
+
+def paths_to_ends(edges: DataFrame) -> DataFrame:
+    """The ``depth`` of the shortest path from every node to each node that it reaches and that has no edge out.
+
+    This is pointer jumping: only the finished paths and the tips of the unfinished ones are kept, never the nodes
+    in between. If no path finishes at the current radius then none is longer, so cycles do not keep it running.
+    """
+    marked = join_at(edges, "dst", nodes_at(edges, "src").selectExpr("*", "true AS goes_on"), "left")
+    direct = materialize(marked.selectExpr(*EDGE, "goes_on IS NULL AS is_finished", "1 AS depth"))
+
+    def written(paths: DataFrame, radius: int) -> WorkingTable:
+        return WorkingTable(paths, open=F.expr("NOT is_finished"), rim=F.expr(f"is_finished AND depth = {radius}"))
+
+    inner = paths = written(_inner_edges(direct), 1)
+    radius = 1
+    while paths.counts["open"] and paths.counts["rim"]:
+        steps, stride = (paths.frame, radius) if paths.counts["open"] <= 2 * inner.rows else (inner.frame, 1)
+        radius += stride
+        longer = _shortest(paths.frame.where("is_finished"), _continued(paths.frame.where("NOT is_finished"), steps))
+        earlier, paths = paths, written(longer, radius)
+        if earlier is not inner:
+            earlier.discard()
+    beyond = _continued(direct.where("NOT is_finished"), paths.frame.where("is_finished"))
+    return _shortest(direct.where("is_finished"), beyond).drop("is_finished")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every node with its ``component``, named after an arbitrary member. Direction is ignored.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of itself and its
+    neighbours draws the lowest lot. The graph shrinks by a constant factor per iteration, whatever its shape.
+    """
+    merges = []
+    for iteration in count():
+        around = edges.selectExpr("layer", "stack(2, src, dst, dst, src) AS (node, other)")
+        lot = f"least(xxhash64({iteration}, node), xxhash64({iteration}, other))"
+        winner = f"min_by(if(xxhash64({iteration}, node) = {lot}, node, other), {lot}) AS component"
+        merged = materialize(around.groupBy(*NODE).agg(F.expr(winner)))
+        merges.append(merged)
+        ends = join_at(join_at(edges, "src", merged.toDF(*NODE, "one")), "dst", merged.toDF(*NODE, "other"))
+        between = ends.where("one <> other").selectExpr("layer", "least(one, other) AS src", "greatest(one, other) AS dst")
+        contracted = WorkingTable(between.distinct())
+        if not contracted.rows:
+            break
+        edges = contracted.frame
+
+    def then(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        moved = join_at(earlier, "component", later.toDF(*NODE, "final"), "left")
+        return moved.selectExpr(*NODE, "coalesce(final, component) AS component")
+
+    return reduce(then, reversed(merges))
+
+
+def _trimmed(edges: DataFrame) -> WorkingTable:
+    """Drop edges that nothing leads into or out of, as they lie on no cycle, for as long as that pays."""
+    size = None
+    while True:
+        kept = WorkingTable(join_at(_inner_edges(edges), "dst", nodes_at(edges, "src"), "left_semi"))
+        if not kept.rows or (size is not None and kept.rows > 0.7 * size):
+            return kept
+        edges, size = kept.frame, kept.rows
+
+
+def _lowest_lots(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the holder of the lowest lot among the nodes ``ahead`` of it and those ``behind`` it."""
+    both_ways = "true, src, dst, false, dst, src, false, src, src, true, dst, dst"
+    arcs = edges.selectExpr("layer", f"stack(4, {both_ways}) AS (forward, node, other)")
+    keys = ["layer", "forward", "node"]
+    lot = f"struct(xxhash64({seed}, label), label)"
+    first = arcs.selectExpr(*keys, "explode(array(node, other)) AS label").groupBy(*keys)
+    labels = WorkingTable(first.agg(F.expr(f"min({lot}).label AS label")))
+    while True:
+        # Besides its neighbours a node asks the holder of its label, which lets labels jump along a path.
+        asked = arcs.unionByName(labels.frame.selectExpr(*keys, "explode(array(node, label)) AS other"))
+        offers = splittable_join(asked, labels.frame.selectExpr(*keys[:2], "node AS other", "label"), [*keys[:2], "other"])
+        lowered = offers.groupBy(*keys).agg(
+            F.expr(f"min({lot}).label AS label"), F.expr("max(if(other = node, label, NULL)) AS before")
+        )
+        earlier, labels = labels, WorkingTable(lowered, changed=F.expr("label <> before"))
+        earlier.discard()
+        if not labels.counts["changed"]:
+            return labels.frame.groupBy(*NODE).agg(
+                F.expr("max(if(forward, label, NULL)) AS ahead"), F.expr("max(if(forward, NULL, label)) AS behind")
+            )
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """The edges that lie on cycles, each with its ``component``, named after an arbitrary member.
+
+    Nodes that reach one another see the same lowest lot ahead and the same behind, so edges between nodes that
+    differ in either are cut. Where both are one node, its component is found; the rest is solved with new lots.
+    """
+    found = edges.limit(0).selectExpr(*EDGE, "src AS component")
+    for seed in count():
+        candidates = _trimmed(edges)
+        if not candidates.rows:
+            return found
+        labels = _lowest_lots(candidates.frame, seed)
+        ends = join_at(join_at(candidates.frame, "src", labels), "dst", labels.toDF(*NODE, "dst_ahead", "dst_behind"))
+        alike = WorkingTable(ends.where("ahead = dst_ahead AND behind = dst_behind"), open=F.expr("ahead <> behind"))
+        found = found.unionByName(alike.frame.where("ahead = behind").selectExpr(*EDGE, "ahead AS component"))
+        if not alike.counts["open"]:
+            return found
+        edges = alike.frame.where("ahead <> behind").select(*EDGE)
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each node's PageRank ``score`` within its layer after exactly ``iterations`` steps from a uniform start.
+
+    In every step all nodes of a layer get the same base amount, from teleporting and from nodes without edges out.
+    So a score is the sum over k of the base amount k steps ago times the damped ``flow`` that reaches the node
+    along k edges. Only nodes at the end of a k-edge path have such a flow, so the iterations soon touch a small
+    part of the graph, and the base amounts follow at the end from the scores of a layer summing to 1.
+    """
+    degrees = edges.groupBy("layer", F.col("src").alias("node")).agg(F.expr(f"double({damping}) / count(*) AS share"))
+    shares = materialize(join_at(edges, "src", degrees))
+    inner = materialize(_inner_edges(shares))
+
+    def arriving(flows: DataFrame) -> DataFrame:
+        return flows.groupBy("layer", F.col("dst").alias("node")).agg(F.expr("sum(flow * share) AS flow"))
+
+    nodes = shares.selectExpr("layer", "explode(array(src, dst)) AS node").distinct()
+    flows, unwritten = [materialize(nodes).selectExpr("*", "double(1) AS flow", "0 AS hops")], []
+    flow = arriving(shares.selectExpr("*", "1 AS flow"))
+    for hops in range(1, iterations + 1):
+        unwritten.append(flow.selectExpr("*", f"{hops} AS hops"))
+        if len(unwritten) == _HOPS_PER_WRITE or hops == iterations:
+            flows.append(materialize(reduce(DataFrame.unionByName, unwritten)))
+            flow, unwritten = flows[-1].where(f"hops = {hops}").drop("hops"), []
+        flow = arriving(join_at(inner, "src", flow))
+    all_flows = reduce(DataFrame.unionByName, flows)
+
+    totals = all_flows.groupBy("layer", "hops").agg(F.expr("sum(flow) AS total"))
+    layers = totals.groupBy("layer").agg(F.expr("map_from_entries(collect_list(struct(hops, total))) AS totals"))
+    # ``bases`` holds the newest amount first, so that its index is the number of edges travelled since.
+    travelling = "aggregate(transform(bases, (base, k) -> base * coalesce(totals[k + 1], 0)), 0D, (a, b) -> a + b)"
+    bases = f"""aggregate(sequence(0, {iterations}), cast(array() AS array<double>),
+                          (bases, step) -> concat(array((1 - {travelling}) / totals[0]), bases)) AS bases"""
+    weighted = splittable_join(all_flows, layers.selectExpr("layer", bases), ["layer"])
+    return weighted.groupBy(*NODE).agg(F.expr("sum(flow * bases[hops]) AS score"))
