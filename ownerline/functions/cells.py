@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
+def sql_literal(text: str) -> str:
+    """Any text as a literal of Spark SQL."""
+    return "'{}'".format(re.sub(r"[\\'{]", r"\\\g<0>", text))
+
+
 def non_empty(*names: str) -> Column:
     """A filter that keeps the rows where none of these columns is null or the empty text."""
     return F.expr(" AND ".join(f"`{name}` <> ''" for name in names))

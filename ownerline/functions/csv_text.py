@@ -7,22 +7,28 @@ Company files need all three. The patterns are possessive, so they take linear t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 # A quote is special only at the start of a cell. One that is never closed swallows the rest of the file.
-_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+{_BARE_TEXT}'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?+|"|\r(?!\n))++'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
 
 
 def csv_records(content: Column) -> Column:
     """The records of a file, header first, without empty lines and without a leading byte order mark."""
-    text = F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
-    return F.regexp_extract_all(text, F.lit(_RECORD), 1)
+    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def _unquoted(cell: Column) -> Column:
+    pattern = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
+    inside = F.replace(F.regexp_extract(cell, pattern, 1), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, pattern, 2))).otherwise(cell)
 
 
 def csv_cells(record: Column) -> Column:
-    """The cells of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    """The values of a record. Most records have no quotes and are simply split."""
+    quoted_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(quoted_cells, _unquoted)).otherwise(F.split(record, ","))
 
 
 def has_unclosed_quote(record: Column) -> Column:
@@ -30,13 +36,6 @@ def has_unclosed_quote(record: Column) -> Column:
     return record.rlike(rf'\A(?:{_CELL},)*+"{_QUOTED_TEXT}\z')
 
 
-def unquoted(cell: Column) -> Column:
-    """The value of a cell."""
-    pattern = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(cell, pattern, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, pattern, 2))).otherwise(cell)
-
-
 def csv_line(texts: Column) -> Column:
     """An array of texts as one record with its line end. Only cells that need quotes get them."""
 

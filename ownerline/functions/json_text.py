@@ -38,8 +38,12 @@ def cell_as_text(cell: Column) -> Column:
 
 def cell_as_int(cell: Column) -> Column:
     """A whole number, however written, with true as 1 and false as 0; otherwise null."""
-    is_flag = F.to_json(cell).isin("true", "false")
-    return F.when(is_flag, cell.try_cast("int")).otherwise(whole_number(cell_as_text(cell)))
+
+    def read(text: Column) -> Column:
+        return F.when(text.isin("true", "false"), cell.try_cast("int")).otherwise(whole_number(text))
+
+    # Going through a list of one renders the cell once, however often it is looked at.
+    return F.transform(F.array(cell_as_text(cell)), read)[0]
 
 
 def cell_as_list(cell: Column) -> Column:

@@ -35,8 +35,9 @@ def normal_name(name: Column) -> Column:
 
 def character_grams(text: Column, length: int = 3) -> Column:
     """The distinct runs of ``length`` consecutive code points, without padding."""
-    # The lookahead reads a whole run while the match moves on by one code point.
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{length}}}))."), 1))
+    starts = F.sequence(F.lit(1), F.length(text) - length + 1)
+    grams = F.transform(starts, lambda start: F.substr(text, start, F.lit(length)))
+    return F.when(F.length(text) >= length, F.array_distinct(grams)).otherwise(F.array())
 
 
 def jaccard(left: Column, right: Column) -> Column:

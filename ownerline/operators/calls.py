@@ -29,16 +29,18 @@ def spend_totals(model_calls: DataFrame, prices: Mapping[str, Rates] = PRICES) -
     calls = distinct_calls(model_calls).withColumns(
         {"call_date": F.col("requested_at").cast("date"), "cost": cost_usd(prices)}
     )
-    totals = calls.rollup("model", "stage", "call_date").agg(
+    # A rollup of nothing has no rows. One row that is no call keeps the grand total of an empty log.
+    no_call = calls.sparkSession.range(1, numPartitions=1).selectExpr(*[f"0L AS {count}" for count in TOKEN_COUNTS])
+    totals = calls.unionByName(no_call, allowMissingColumns=True).rollup("model", "stage", "call_date").agg(
         F.expr("3 - bit_count(grouping_id()) AS level"),
-        F.expr("count(*) AS calls"),
+        F.expr("count(call_id) AS calls"),
         F.expr("count(error) AS failed_calls"),
         F.expr("count(DISTINCT bvd_id) AS companies"),
         *[F.expr(f"sum({count}) AS {count}") for count in TOKEN_COUNTS],
         F.expr("coalesce(sum(cost), 0) AS cost_usd"),
-        F.expr("count_if(cost IS NULL) AS unpriced_calls"),
+        F.expr("count(call_id) - count(cost) AS unpriced_calls"),
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return totals.where("calls > 0 OR level = 0").selectExpr("level", "* EXCEPT (level)")
 
 
 def hourly_spend(model_calls: DataFrame, prices: Mapping[str, Rates] = PRICES) -> DataFrame:

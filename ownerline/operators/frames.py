@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownerline.functions.cells import whole_number
+from ownerline.functions.cells import sql_literal, whole_number
 from ownerline.schemas import PUBLISHED_HEADERS, Schema
 
 
@@ -42,8 +42,19 @@ def from_texts(texts: DataFrame, schema: Schema) -> DataFrame:
 
 
 def tokens_to_null(table: DataFrame, tokens: Iterable[str], columns: list[str] | None = None) -> DataFrame:
-    """Null the text cells that equal one of the tokens exactly; by default in every column."""
-    return table.replace(list(tokens), None, columns)
+    """Null the text cells that equal one of the tokens exactly; by default in every column.
+
+    ``DataFrame.replace`` would compile to a branch per token and column, more code than the JVM optimizes.
+    """
+    listed = ", ".join(map(sql_literal, tokens)) or "NULL"
+    return table.selectExpr(
+        *[
+            f"if(`{name}` IN ({listed}), NULL, `{name}`) AS `{name}`"
+            if kind == "string" and (columns is None or name in columns)
+            else f"`{name}`"
+            for name, kind in table.dtypes
+        ]
+    )
 
 
 def blank_to_null(table: DataFrame) -> DataFrame:

@@ -18,6 +18,9 @@ from ownerline.sources.scratch import WorkingTable, materialize
 EDGE = ["layer", "src", "dst"]
 NODE = ["layer", "node"]
 _HOPS_PER_WRITE = 5
+_ITERATIONS_PER_DRAW = 5
+_JUMPS_PER_NODE = 4
+_LONGEST_JUMP = 1 << 20
 
 
 def nodes_at(edges: DataFrame, end: str) -> DataFrame:
@@ -27,7 +30,7 @@ def nodes_at(edges: DataFrame, end: str) -> DataFrame:
 
 def join_at(edges: DataFrame, end: str, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Join a table of nodes to one end of the edges."""
-    return splittable_join(edges, nodes.withColumnRenamed("node", end), ["layer", end], how)
+    return splittable_join(edges, nodes.withColumnRenamed("node", end), [end, "layer"], how)
 
 
 def _inner_edges(edges: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def _inner_edges(edges: DataFrame) -> DataFrame:
 def _continued(paths: DataFrame, steps: DataFrame) -> DataFrame:
     """Each path followed by each step that starts where it ends. Further columns are the step's."""
     firsts = paths.selectExpr("layer", "src", "dst AS via", "depth AS so_far")
-    joined = splittable_join(firsts, steps.withColumnRenamed("src", "via"), ["layer", "via"])
+    joined = splittable_join(firsts, steps.withColumnRenamed("src", "via"), ["via", "layer"])
     return joined.selectExpr(*["depth + so_far AS depth" if name == "depth" else name for name in steps.columns])
 
 
@@ -60,9 +63,9 @@ def shortest_paths(edges: DataFrame, first_edges: DataFrame | None = None) -> Da
         steps, stride = (known, radius) if rim_size <= 2 * inner.rows else (inner.frame, 1)
         longer = _shortest(known, _continued(rim, steps)).where(f"depth > {radius} AND src <> dst")
         radius += stride
-        found = WorkingTable(longer, rim=F.col("depth") == radius)
+        found = WorkingTable(longer, rim=f"count_if(depth = {radius})")
         known, rim = known.unionByName(found.frame), found.frame.where(f"depth = {radius}")
-        rim_size = found.counts["rim"]
+        rim_size = found.measured["rim"]
     direct = (edges if first_edges is None else first_edges).selectExpr(*EDGE, "1 AS depth")
     return _shortest(direct, _continued(direct, known)).where("src <> dst")
 
@@ -70,61 +73,71 @@ def shortest_paths(edges: DataFrame, first_edges: DataFrame | None = None) -> Da
 def paths_to_ends(edges: DataFrame) -> DataFrame:
     """The ``depth`` of the shortest path from every node to each node that it reaches and that has no edge out.
 
-    This is pointer jumping: only the finished paths and the tips of the unfinished ones are kept, never the nodes
-    in between. If no path finishes at the current radius then none is longer, so cycles do not keep it running.
+    Nodes take over the finished paths of their successors until none improves, which is exact for any graph, cycles
+    included. To cross long chains quickly, nodes with few successors also keep jumps that double in length each
+    time. The nodes in between are never kept, so the work stays in proportion to the result.
     """
     marked = join_at(edges, "dst", nodes_at(edges, "src").selectExpr("*", "true AS goes_on"), "left")
     direct = materialize(marked.selectExpr(*EDGE, "goes_on IS NULL AS is_finished", "1 AS depth"))
-
-    def written(paths: DataFrame, radius: int) -> WorkingTable:
-        return WorkingTable(paths, open=F.expr("NOT is_finished"), rim=F.expr(f"is_finished AND depth = {radius}"))
-
-    inner = paths = written(_inner_edges(direct), 1)
-    radius = 1
-    while paths.counts["open"] and paths.counts["rim"]:
-        steps, stride = (paths.frame, radius) if paths.counts["open"] <= 2 * inner.rows else (inner.frame, 1)
-        radius += stride
-        longer = _shortest(paths.frame.where("is_finished"), _continued(paths.frame.where("NOT is_finished"), steps))
-        earlier, paths = paths, written(longer, radius)
+    progress = {"found": "count_if(is_finished)", "length": "sum(if(is_finished, depth, NULL))"}
+    inner = paths = WorkingTable(_inner_edges(direct), **progress)
+    while paths.measured["found"]:
+        finished = paths.frame.where("is_finished")
+        unfinished = paths.frame.where(f"NOT is_finished AND depth < {min(inner.rows, _LONGEST_JUMP)}")
+        branching = unfinished.groupBy("layer", "src").count().where(f"count > {_JUMPS_PER_NODE}")
+        jumps = splittable_join(unfinished, branching, ["src", "layer"], "left_anti")
+        stepped = _continued(inner.frame.where("NOT is_finished"), finished)
+        jumped = _continued(jumps, finished.unionByName(jumps))
+        earlier, paths = paths, WorkingTable(_shortest(finished, stepped, jumped), **progress)
         if earlier is not inner:
             earlier.discard()
+        if paths.measured == earlier.measured:
+            break
     beyond = _continued(direct.where("NOT is_finished"), paths.frame.where("is_finished"))
     return _shortest(direct.where("is_finished"), beyond).drop("is_finished")
 
 
+def _followed(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each node of ``earlier`` with the component that ``later`` merges its component into."""
+    moved = join_at(earlier, "component", later.selectExpr(*NODE, "component AS final"), "left")
+    return moved.selectExpr(*NODE, "coalesce(final, component) AS component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every node with its ``component``, named after an arbitrary member. Direction is ignored.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into whichever of itself and its
-    neighbours draws the lowest lot. The graph shrinks by a constant factor per iteration, whatever its shape.
+    neighbours holds the lowest lot, which shrinks a graph of any shape by a constant factor. Lots are kept for a
+    few iterations, because a hub that has taken a low lot then absorbs all its neighbours at once.
     """
     merges = []
     for iteration in count():
-        around = edges.selectExpr("layer", "stack(2, src, dst, dst, src) AS (node, other)")
-        lot = f"least(xxhash64({iteration}, node), xxhash64({iteration}, other))"
-        winner = f"min_by(if(xxhash64({iteration}, node) = {lot}, node, other), {lot}) AS component"
-        merged = materialize(around.groupBy(*NODE).agg(F.expr(winner)))
-        merges.append(merged)
-        ends = join_at(join_at(edges, "src", merged.toDF(*NODE, "one")), "dst", merged.toDF(*NODE, "other"))
+        seed = iteration // _ITERATIONS_PER_DRAW
+        lower = f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS lower"
+        offers = edges.selectExpr("layer", lower, "explode(array(src, dst)) AS node")
+        merged = offers.groupBy("node", "layer").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
+        merges.append(materialize(_followed(merged, merged)))
+        ends = join_at(join_at(edges, "src", merges[-1].toDF(*NODE, "one")), "dst", merges[-1].toDF(*NODE, "other"))
         between = ends.where("one <> other").selectExpr("layer", "least(one, other) AS src", "greatest(one, other) AS dst")
         contracted = WorkingTable(between.distinct())
         if not contracted.rows:
             break
         edges = contracted.frame
 
-    def then(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        moved = join_at(earlier, "component", later.toDF(*NODE, "final"), "left")
-        return moved.selectExpr(*NODE, "coalesce(final, component) AS component")
-
-    return reduce(then, reversed(merges))
+    return reduce(_followed, reversed(merges))
 
 
 def _trimmed(edges: DataFrame) -> WorkingTable:
     """Drop edges that nothing leads into or out of, as they lie on no cycle, for as long as that pays."""
     size = None
     while True:
-        kept = WorkingTable(join_at(_inner_edges(edges), "dst", nodes_at(edges, "src"), "left_semi"))
-        if not kept.rows or (size is not None and kept.rows > 0.7 * size):
+        arcs = supported = edges.selectExpr("layer", "stack(2, true, src, dst, false, dst, src) AS (forward, node, other)")
+        for _ in range(_HOPS_PER_WRITE):
+            passed = supported.groupBy(*NODE).agg(F.expr("any(forward) AND any(NOT forward) AS is_passed"))
+            passed = passed.where("is_passed").select(*NODE)
+            supported = join_at(arcs, "other", passed, "left_semi")
+        kept = WorkingTable(join_at(join_at(edges, "src", passed, "left_semi"), "dst", passed, "left_semi"))
+        if not kept.rows or (size is not None and kept.rows > 0.8 * size):
             return kept
         edges, size = kept.frame, kept.rows
 
@@ -144,9 +157,9 @@ def _lowest_lots(edges: DataFrame, seed: int) -> DataFrame:
         lowered = offers.groupBy(*keys).agg(
             F.expr(f"min({lot}).label AS label"), F.expr("max(if(other = node, label, NULL)) AS before")
         )
-        earlier, labels = labels, WorkingTable(lowered, changed=F.expr("label <> before"))
+        earlier, labels = labels, WorkingTable(lowered, changed="count_if(label <> before)")
         earlier.discard()
-        if not labels.counts["changed"]:
+        if not labels.measured["changed"]:
             return labels.frame.groupBy(*NODE).agg(
                 F.expr("max(if(forward, label, NULL)) AS ahead"), F.expr("max(if(forward, NULL, label)) AS behind")
             )
@@ -159,15 +172,16 @@ def strong_components(edges: DataFrame) -> DataFrame:
     differ in either are cut. Where both are one node, its component is found; the rest is solved with new lots.
     """
     found = edges.limit(0).selectExpr(*EDGE, "src AS component")
+    edges = materialize(join_at(_inner_edges(edges), "dst", nodes_at(edges, "src"), "left_semi"))
     for seed in count():
         candidates = _trimmed(edges)
         if not candidates.rows:
             return found
         labels = _lowest_lots(candidates.frame, seed)
         ends = join_at(join_at(candidates.frame, "src", labels), "dst", labels.toDF(*NODE, "dst_ahead", "dst_behind"))
-        alike = WorkingTable(ends.where("ahead = dst_ahead AND behind = dst_behind"), open=F.expr("ahead <> behind"))
+        alike = WorkingTable(ends.where("ahead = dst_ahead AND behind = dst_behind"), open="count_if(ahead <> behind)")
         found = found.unionByName(alike.frame.where("ahead = behind").selectExpr(*EDGE, "ahead AS component"))
-        if not alike.counts["open"]:
+        if not alike.measured["open"]:
             return found
         edges = alike.frame.where("ahead <> behind").select(*EDGE)
 

@@ -3,6 +3,8 @@
 Rows are reduced to one per key and year before any window, so a window never holds more rows than there are years.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,10 +133,18 @@ def control_coverage(firm_years: DataFrame, control_links: DataFrame) -> DataFra
         F.expr("coalesce(nullif(max_by(listed_delisted_unlisted, row_no), ''), 'unknown') AS category_public"),
     )
     controlled = firms.join(_owner_counts(named_controllers(control_links)), ["bvd_id", "year"], "left")
-    totals = controlled.cube("year", "type_of_entity", "category_public").agg(
-        F.expr("count(*) AS firm_years"),
-        F.expr("count(DISTINCT bvd_id) AS companies"),
-        F.expr("count(owners) AS controlled"),
-        F.expr("count_if(owners > 1) AS jointly_controlled"),
+    # Every firm-year counts once under its year and once under its company. Within a year firm-years are companies,
+    # so only the far fewer rows per company reach the subtotals' distinct count.
+    classes = ["type_of_entity", "category_public"]
+    views = controlled.selectExpr(*classes, "owners", "stack(2, year, NULL, NULL, bvd_id) AS (year, bvd_id)")
+    cells = views.groupBy("year", "bvd_id", *classes).agg(
+        F.expr("count(*) AS rows"), F.expr("count(owners) AS owned"), F.expr("count_if(owners > 1) AS shared")
+    )
+    subsets = [["year", *subset] for size in range(3) for subset in combinations(classes, size)]
+    return cells.groupingSets(subsets, "year", *classes).agg(
+        F.expr("sum(rows) AS firm_years"),
+        F.expr("if(year IS NULL, count(DISTINCT bvd_id), sum(rows)) AS companies"),
+        F.expr("sum(owned) AS controlled"),
+        F.expr("sum(shared) AS jointly_controlled"),
+        F.expr("sum(owned) / sum(rows) AS coverage"),
     )
-    return totals.selectExpr("*", "controlled / firm_years AS coverage")

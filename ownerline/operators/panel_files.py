@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.functions.csv_text import csv_cells, csv_records, has_unclosed_quote, unquoted
+from ownerline.functions.csv_text import csv_cells, csv_records, has_unclosed_quote
 from ownerline.operators.frames import computed_once, from_texts, tokens_to_null
 from ownerline.schemas import BAD_FILES, FILE_ROWS, PANEL, PANEL_KEY
 from ownerline.settings import CSV_NULL_TOKENS
@@ -22,17 +22,15 @@ def with_panel_key(files: DataFrame, keep_misnamed: bool = False) -> DataFrame:
 def split_files(files: DataFrame) -> DataFrame:
     """Split every ``.csv`` file into its lower-case ``header`` and its ``body`` of cells, and judge its ``status``."""
     tables = computed_once(files.where("file_name LIKE '%.csv'"), lines=csv_records(F.col("content")))
-    tables = computed_once(
-        tables,
-        header=F.transform(csv_cells(F.expr("get(lines, 0)")), lambda cell: F.lower(unquoted(cell))),
-        body=F.transform(F.expr("slice(lines, 2, size(lines))"), csv_cells),
-        is_unclosed=has_unclosed_quote(F.expr("try_element_at(lines, -1)")),
+    is_unclosed = has_unclosed_quote(F.expr("try_element_at(lines, -1)"))
+    tables = computed_once(tables, grid=F.transform("lines", csv_cells), is_unclosed=is_unclosed).selectExpr(
+        "*", "transform(get(grid, 0), name -> lower(name)) AS header", "slice(grid, 2, size(grid)) AS body"
     )
     status = (
         "CASE WHEN header IS NULL THEN 'empty' WHEN is_unclosed THEN 'unclosed_quote' "
         "WHEN exists(body, cells -> size(cells) > size(header)) THEN 'long_record' ELSE 'ok' END AS status"
     )
-    return tables.selectExpr("* EXCEPT (lines, is_unclosed)", status)
+    return tables.selectExpr("* EXCEPT (lines, grid, is_unclosed)", status)
 
 
 def parse_files(files: DataFrame, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS) -> DataFrame:
@@ -42,18 +40,18 @@ def parse_files(files: DataFrame, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS
     which keeps the ``content`` if the file is malformed, so that one pass serves the panel and the quarantine.
     """
     split = split_files(with_panel_key(files, keep_misnamed=True))
-    records = split.selectExpr(
+    places = F.expr(f"transform({_EXPECTED}, name -> int(array_position(header, name)) - 1)")
+    records = split.withColumn("places", places).selectExpr(
         "file_name",
         "model",
         "bvd_id AS named_id",
         "status",
         "if(status = 'ok', NULL, content) AS content",
-        f"transform({_EXPECTED}, name -> int(array_position(header, name)) - 1) AS places",
+        "places",
         "if(status = 'ok', body, NULL) AS body",
     ).selectExpr("* EXCEPT (body)", "posexplode_outer(body) AS (row_pos, cells)")
-    values = computed_once(records, texts=F.transform("places", lambda place: unquoted(F.get("cells", place))))
-    cells = [f"texts[{index}] AS {name}" for index, name in enumerate(PANEL)]
-    texts = values.selectExpr("* EXCEPT (places, cells, texts)", *cells)
+    cells = {name: F.expr(f"get(cells, get(places, {index}))") for index, name in enumerate(PANEL)}
+    texts = records.withColumns(cells).drop("places", "cells")
     return from_texts(tokens_to_null(texts, null_tokens, list(PANEL)), PANEL)
 
 

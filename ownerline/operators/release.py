@@ -9,11 +9,14 @@ from ownerline.schemas import PANEL, PANEL_KEY
 
 
 def replace_companies(release: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The release with the rows of every incoming company and model replaced whole."""
+    """The release with the rows of every incoming company and model replaced whole.
+
+    ``origin`` and ``source_row`` tell where each row came from. The result can serve as the next update's release.
+    """
+    if "origin" not in release.columns:
+        release = release.selectExpr("model", "'release' AS origin", "row_no AS source_row", *PANEL)
     kept = splittable_join(release, incoming.select(*PANEL_KEY).distinct(), PANEL_KEY, "left_anti")
-    return kept.selectExpr("model", "'release' AS origin", "row_no AS source_row", *PANEL).unionByName(
-        incoming.selectExpr("model", "'file' AS origin", "bigint(row_pos) AS source_row", *PANEL)
-    )
+    return kept.unionByName(incoming.selectExpr("model", "'file' AS origin", "bigint(row_pos) AS source_row", *PANEL))
 
 
 def release_diff(release: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -30,7 +33,8 @@ def release_diff(release: DataFrame, incoming: DataFrame) -> DataFrame:
         *[F.expr(f"first(if(side = '{side}', owners, NULL), true) AS {side}") for side in ("old", "new")]
     )
     shared = "count(old) OVER (PARTITION BY bvd_id, model) > 0 AND count(new) OVER (PARTITION BY bvd_id, model) > 0"
-    return years.withColumn("is_shared", F.expr(shared)).where("is_shared AND NOT old <=> new").selectExpr(
+    differing = years.withColumn("is_shared", F.expr(shared)).where("is_shared AND year IS NOT NULL AND NOT old <=> new")
+    return differing.selectExpr(
         *PANEL_KEY,
         "year",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.operators.frames import computed_once
+from ownerline.operators.frames import computed_once, tokens_to_null
 from ownerline.schemas import PANEL_KEY
 from ownerline.settings import STUDY, Study
 
@@ -26,14 +26,16 @@ NO_COUNTRY = ("seat unknown", "unknown")
 
 
 def research_facts(research: DataFrame, study: Study = STUDY) -> DataFrame:
-    """One row per stated period and direct parent in each research ``first_text``.
+    """One row per stated period and direct parent in the ``texts`` of each research response.
 
     A period without a parent keeps one row. Reports that give no rows still need the structuring call.
     """
-    statements = research.selectExpr(
+    # A report can follow a preamble in an item of its own, so all texts are read.
+    reports = computed_once(research, report=F.concat_ws("\n\n", "texts"))
+    statements = reports.selectExpr(
         *PANEL_KEY,
-        f"try_cast(regexp_extract(first_text, r'{_FOUNDING}', 1) AS int) AS establishment_year",
-        f"regexp_extract_all(first_text, r'{_STATEMENT}', 0) AS statements",
+        f"try_cast(regexp_extract(report, r'{_FOUNDING}', 1) AS int) AS establishment_year",
+        f"regexp_extract_all(report, r'{_STATEMENT}', 0) AS statements",
     ).selectExpr("* EXCEPT (statements)", "posexplode_outer(statements) AS (statement_pos, statement)")
 
     def part(group: int) -> str:
@@ -55,7 +57,7 @@ def research_facts(research: DataFrame, study: Study = STUDY) -> DataFrame:
     names = f"transform(parents, parent -> regexp_replace(parent, r'{_COUNTRY}', ''))"
     masked = f"aggregate({names}, ultimate, (text, name) -> replace(text, name, replace(name, ' and ', char(31))))"
     guos = f"transform(split({masked}, ' and '), name -> replace(name, char(31), ' and '))"
-    periods = parts.withColumn("guos", F.array_except(F.expr(guos), F.lit([*NO_OWNER, *study.placeholders])))
+    periods = parts.withColumn("guos", F.filter(F.expr(guos), lambda name: ~name.isin(*NO_OWNER, *study.placeholders)))
     facts = periods.selectExpr("*", "posexplode_outer(parents) AS (slot, parent)").selectExpr(
         *PANEL_KEY,
         "statement_pos",
@@ -68,5 +70,5 @@ def research_facts(research: DataFrame, study: Study = STUDY) -> DataFrame:
         "jv",
         "guos",
     )
-    facts = facts.replace([*NO_OWNER, *NO_COUNTRY, *study.placeholders], None, ["parent_name", "parent_country"])
+    facts = tokens_to_null(facts, [*NO_OWNER, *NO_COUNTRY, *study.placeholders], ["parent_name", "parent_country"])
     return facts.replace(dict(study.country_aliases), subset=["parent_country"])

@@ -4,46 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import non_empty
-from ownerline.functions.names import character_grams, jaccard, normal_name
+from ownerline.functions.names import character_grams, normal_name
 from ownerline.operators.frames import computed_once
 from ownerline.operators.skew import splittable_join, tiled_join
+from ownerline.session import task_count
 from ownerline.sources.scratch import materialize
 
 # Pairs of trigrams grow with the square of a name's length, so longer names are matched on single trigrams.
 _LONG_NAME_GRAMS = 100
 
 
-def _signatures(forms: DataFrame, threshold: float) -> DataFrame:
-    """Keys of which any two forms at or above the threshold share one.
-
-    Two such forms share at least ``threshold`` of each one's trigrams. With every form's trigrams ordered from rare
-    to common, their first two shared trigrams must therefore lie in a short head of both orders. A key is a pair
-    from that head, which frequent words such as "industries" seldom reach.
-    """
+def _rare_first(forms: DataFrame) -> DataFrame:
+    """Each form with its ``grams``, ordered from the rarest trigram to the commonest."""
     grams = forms.select("form", F.explode(character_grams(F.col("form"))).alias("gram"))
-    ordered = splittable_join(grams, grams.groupBy("gram").count(), ["gram"]).groupBy("form").agg(
+    return splittable_join(grams, grams.groupBy("gram").count(), ["gram"]).groupBy("form").agg(
         F.expr("sort_array(collect_list(struct(count, gram))).gram AS grams")
     )
+
+
+def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
+    """Keys of which any two forms at or above the threshold share one.
+
+    Two such forms share at least ``threshold`` of each one's trigrams, so their first two shared trigrams lie in a
+    short head of both orders. A key is a pair from that head, which frequent words such as "industries" seldom reach.
+    Its ``room`` is how many trigrams could be shared if none were before it.
+    """
     heads = computed_once(
         ordered.selectExpr("*", "size(grams) AS size"),
         head=F.expr(f"slice(grams, 1, int(size - ceil(size * {threshold}) + 2))"),
     )
-    pairs = "flatten(transform(head, (gram, at) -> transform(slice(head, 1, at), other -> xxhash64(other, gram))))"
-    singles = "transform(head, gram -> xxhash64(gram))"
+    pairs = """flatten(transform(head, (gram, at) ->
+        transform(slice(head, 1, at), other -> struct(xxhash64(other, gram) AS signature, size - at + 1 AS room))))"""
+    singles = "transform(head, (gram, at) -> struct(xxhash64(gram) AS signature, size - at AS room))"
     # Single trigrams also serve the forms so short that one shared trigram can be enough.
     needs_singles = f"size >= {_LONG_NAME_GRAMS} * {threshold} OR size * {threshold} <= 1"
     keys = f"concat(if(size <= {_LONG_NAME_GRAMS}, {pairs}, array()), if({needs_singles}, {singles}, array()))"
-    return heads.selectExpr("form", "size", f"explode({keys}) AS signature")
+    return heads.selectExpr("form", "size", f"inline({keys})")
 
 
 def similar_forms(forms: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``form`` < ``other`` of distinct texts whose trigram sets are at least ``threshold`` similar."""
-    keys = materialize(_signatures(forms, threshold))
-    candidates = tiled_join(keys, keys.toDF("other", "other_size", "signature"), ["signature"]).where(
-        f"form < other AND least(size, other_size) >= greatest(size, other_size) * {threshold}"
+    ordered = materialize(_rare_first(forms))
+    keys = materialize(_signatures(ordered, threshold))
+    candidates = tiled_join(keys, keys.toDF("other", "other_size", "signature", "other_room"), ["signature"]).where(
+        f"form < other AND least(room, other_room) * (1 + {threshold}) >= (size + other_size) * {threshold}"
     )
-    similarity = jaccard(character_grams(F.col("form")), character_grams(F.col("other")))
-    scored = computed_once(candidates.select("form", "other").distinct(), similarity=similarity)
+    pairs = splittable_join(candidates.select("form", "other", "other_size").distinct(), ordered, ["form"])
+    counted = computed_once(pairs, shared=F.expr("size(filter(grams, gram -> contains(other, gram)))"))
+    scored = counted.selectExpr("form", "other", "shared / (size(grams) + other_size - shared) AS similarity")
     return scored.where(F.col("similarity") >= threshold)
 
 
@@ -59,7 +67,8 @@ def similar_companies(firm_years: DataFrame, threshold: float = 0.7) -> DataFram
     members = materialize(members.selectExpr("bvd_id_number AS id", "form"))
     partners = members.toDF("other_id", "other")
 
-    near = splittable_join(members, similar_forms(members.select("form").distinct(), threshold), ["form"])
+    forms = members.select("form").distinct().repartition(task_count(members.sparkSession))
+    near = splittable_join(members, similar_forms(forms, threshold), ["form"])
     same = members.selectExpr("*", "form AS other", "double(1) AS similarity")
     pairs = tiled_join(materialize(near.unionByName(same)), partners, ["other"])
     return pairs.where("form <> other OR id < other_id").selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ownerline.session import task_count
-from ownerline.sources.scratch import materialize
+from ownerline.sources.scratch import WorkingTable, materialize
 
 TILE_ROWS = 1000
 
@@ -13,12 +13,12 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     """An equi-join that adaptive execution can always split at a hot key. Null keys match each other.
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffle and no later step
-    relies on that partitioning, which rules out the usual join with an aggregate on the same keys. Joining on a
-    struct of the keys gives the join a shuffle of its own. A side that proves small is still broadcast.
+    relies on that partitioning, which rules out the usual join with an aggregate on the same keys. A null-safe
+    join hashes its keys differently and so gets a shuffle of its own. A side that proves small is still broadcast.
     """
-    key = F.expr(f"struct({', '.join(f'`{name}`' for name in keys)})")
-    keyed = right.withColumn("join_key", key).drop(*keys)
-    return left.withColumn("join_key", key).join(keyed, "join_key", how).drop("join_key")
+    renamed = {name: f"{name} (right)" for name in keys}
+    matching = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -27,22 +27,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
     Such a join can turn few input bytes into many rows, which adaptive execution cannot foresee. Each side of a
     key is salted into slices of about ``tile_rows``, and every pair of slices becomes a join key of its own.
     """
-
-    def slices(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {name}_slices"))
-
-    sizes = slices(left, "left").join(slices(right, "right"), keys)
-    hot = sizes.where("left_slices > 1 OR right_slices > 1")
+    sides = left.selectExpr(*keys, "'left' AS side").unionByName(right.selectExpr(*keys, "'right' AS side"))
+    slices = [F.expr(f"int(ceil(count_if(side = '{side}') / {tile_rows})) AS {side}_slices") for side in ("left", "right")]
+    hot = WorkingTable(sides.groupBy(*keys).agg(*slices).where("bigint(left_slices) * right_slices > 1"))
+    tasks = task_count(left.sparkSession)
+    if not hot.rows:
+        return left.repartition(tasks, *keys).join(right.hint("merge"), keys)
     tile = [*keys, "left_slice", "right_slice"]
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         columns = [f"`{name}`" for name in side.columns]
-        salted = splittable_join(side, hot, keys, "left").selectExpr(
+        salted = splittable_join(side, hot.frame, keys, "left").selectExpr(
             *columns,
             f"if({own}_slices > 1, pmod(hash({', '.join(columns)}), {own}_slices), 0) AS {own}_slice",
             f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
         )
-        return salted.repartition(task_count(side.sparkSession), *tile)
+        return salted.repartition(tasks, *tile).hint("merge")
 
     return tiles(left, "left", "right").join(tiles(right, "right", "left"), tile).drop("left_slice", "right_slice")
 

@@ -34,7 +34,7 @@ def ask_for_research(
     workspace: Workspace, registry: Registry, wanted: DataFrame, responder: Responder, study: Study = STUDY
 ) -> DataFrame:
     """Make one research call for each ``wanted`` company and model."""
-    names = wanted.select(*PANEL_KEY).join(first_names(registry.firm_years), "bvd_id")
+    names = wanted.select(*PANEL_KEY).join(first_names(registry.of(wanted).firm_years), "bvd_id")
     return _ask(workspace, research_prompts(names, study), RESEARCH, responder)
 
 

@@ -44,7 +44,7 @@ def format_panels(
     """Format the current answers of all models and companies, or of the chosen ones."""
     stored = only_companies(workspace.current_responses(STRUCTURE), company_ids)
     chosen = stored if model is None else stored.where(F.col("model") == model)
-    return format_responses(workspace, registry, chosen, study)
+    return format_responses(workspace, registry.of(company_ids), chosen, study)
 
 
 def quarantine_answers(workspace: Workspace, firm_years: DataFrame) -> DataFrame:

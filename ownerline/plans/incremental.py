@@ -4,7 +4,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ownerline.operators.backlog import check_refresh_requests, company_states, next_pending, refresh_plan
 from ownerline.operators.master import companies
@@ -37,28 +36,31 @@ def enrich(workspace: Workspace, registry: Registry, plan: DataFrame, responder:
     """Make the calls that a plan's ``needs_research`` and ``needs_structure`` ask for.
 
     Returns each company's number of ``calls``, with a ``status`` and ``reason`` if a stage failed. A company whose
-    research fails is not structured; the others go on.
+    research fails is not structured; the others go on. The plan is written after each stage, so that Spark knows
+    its size and a small run filters the large tables as it scans them instead of shuffling them.
     """
     research = ask_for_research(workspace, registry, plan.where("needs_research"), responder, study)
-    plan = plan.join(research.selectExpr(*PANEL_KEY, "error AS research_error"), PANEL_KEY, "left")
+    plan = materialize(plan.join(research.selectExpr(*PANEL_KEY, "error AS research_error"), PANEL_KEY, "left"))
     wanted = plan.where("needs_structure AND research_error IS NULL")
     structure = ask_for_structure(workspace, registry, wanted, responder, study)
     plan = plan.join(structure.selectExpr(*PANEL_KEY, "error", "true AS was_called"), PANEL_KEY, "left")
     structure_error = "if(needs_structure AND was_called IS NULL, 'no_research_text', error)"
-    return plan.selectExpr(
+    progress = plan.selectExpr(
         *PANEL_KEY,
         "CASE WHEN research_error IS NOT NULL THEN 'research_failed' "
         f"WHEN {structure_error} IS NOT NULL THEN 'structure_failed' END AS status",
         f"coalesce(research_error, {structure_error}) AS reason",
         "int(needs_research) + int(was_called IS NOT NULL) AS calls",
     )
+    return materialize(progress)
 
 
 def _advance(workspace: Workspace, registry: Registry, plan: DataFrame, responder: Responder, study: Study) -> DataFrame:
     """Enrich and format the planned companies, and record how each fared."""
     enriched = enrich(workspace, registry, plan, responder, study)
-    answers = workspace.current_responses(STRUCTURE, enriched.where("status IS NULL"))
-    panels, rejects = format_responses(workspace, registry, answers, study)
+    answered = enriched.where("status IS NULL")
+    answers = workspace.current_responses(STRUCTURE, answered)
+    panels, rejects = format_responses(workspace, registry.of(answered), answers, study)
     results = panels.groupBy(*PANEL_KEY).count().unionByName(
         rejects.selectExpr(*PANEL_KEY, "reason AS rejection"), allowMissingColumns=True
     )
@@ -88,10 +90,10 @@ def run_incremental(
     """
     study.require_price(model)
     states = company_states(companies(registry.firm_years), workspace.outputs(), model)
-    states = WorkingTable(states, done=F.col("has_panel"))
-    log.info("%d of %d companies have a %s panel", states.counts["done"], states.rows, model)
+    states = WorkingTable(states, done="count_if(has_panel)")
+    log.info("%d of %d companies have a %s panel", states.measured["done"], states.rows, model)
     outcomes = _advance(workspace, registry, next_pending(states.frame, limit), responder, study)
-    return Run(outcomes, states.frame.where("has_panel").select(*PANEL_KEY), states.counts["done"], states.rows)
+    return Run(outcomes, states.frame.where("has_panel").select(*PANEL_KEY), states.measured["done"], states.rows)
 
 
 def enrich_pending(

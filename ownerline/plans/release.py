@@ -4,7 +4,6 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ownerline.operators.dictionary import backfill_owner_ids, name_dictionary
 from ownerline.operators.frames import with_published_headers
@@ -35,9 +34,9 @@ class Consolidation(NamedTuple):
 
 def _parsed(panel_files: DataFrame) -> WorkingTable:
     """Parse the files once, counting the ``sound`` and the ``malformed`` ones."""
-    counted = {"sound": "status = 'ok' AND coalesce(row_pos, 0) = 0", "malformed": "status <> 'ok'"}
-    parsed = WorkingTable(parse_files(panel_files), **{name: F.expr(rule) for name, rule in counted.items()})
-    log.info("merging %(sound)d panel files and setting %(malformed)d aside", parsed.counts)
+    sound = "count_if(status = 'ok' AND coalesce(row_pos, 0) = 0)"
+    parsed = WorkingTable(parse_files(panel_files), sound=sound, malformed="count_if(status <> 'ok')")
+    log.info("merging %(sound)d panel files and setting %(malformed)d aside", parsed.measured)
     return parsed
 
 
@@ -60,7 +59,7 @@ def consolidate_panels(panel_files: DataFrame, output_dir: str, name: str = DEFA
     parsed = _parsed(panel_files)
     rows = sound_rows(parsed.frame)
     _publish(rows, parsed.frame, output_dir, name)
-    return Consolidation(rows, parsed.counts["sound"])
+    return Consolidation(rows, parsed.measured["sound"])
 
 
 def _release(workspace: Workspace, parsed: DataFrame, output_dir: str, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ with its token counts or an ``error``. Each table is stored before the next is a
 """
 
 import json
-import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from ownerline.operators.frames import best_row
 from ownerline.operators.remote import Pace, call_each
 from ownerline.operators.responses import logged_replies
+from ownerline.operators.skew import running_totals
 from ownerline.schemas import RESPONSE_KEY, TOKEN_COUNTS
 from ownerline.sources.scratch import WorkingTable
 
@@ -27,8 +27,8 @@ class ServiceResponder:
     """Sends each request to ``ask`` on the executors.
 
     ``ask`` takes the request as a dict and returns the response as a dict or as JSON text. It raises to fail the
-    request, with ``TemporaryFailure`` to have it tried again. Replies are stored every ``calls_per_commit`` calls or
-    so, which bounds what a stop or a lost executor can make one pay for twice.
+    request, with ``TemporaryFailure`` to have it tried again. Replies are stored every ``calls_per_commit`` calls,
+    which bounds what a stop or a lost executor can make one pay for twice.
     """
 
     ask: Callable[[dict], dict | str]
@@ -42,14 +42,12 @@ class ServiceResponder:
             response = ask(request)
             return json.dumps(json.loads(response) if isinstance(response, str) else response)
 
-        # Sorted by lot, each batch is a range of the written table that the scan can skip to.
-        drawn = requests.withColumn("lot", F.expr("pmod(xxhash64(bvd_id, model), 1L << 32) / (1L << 32)"))
-        queue = WorkingTable(drawn.sortWithinPartitions("lot"))
-        batches = math.ceil(queue.rows / self.calls_per_commit)
+        # Each batch is a range of the written queue, which the scan can skip to.
+        queue = WorkingTable(running_totals(requests, RESPONSE_KEY, {"queue_pos": "1"}))
         usage = f"usage struct<{', '.join(f'{count}: bigint' for count in TOKEN_COUNTS)}>"
-        for batch in range(batches):
-            due = queue.frame.where((F.col("lot") >= batch / batches) & (F.col("lot") < (batch + 1) / batches))
-            replies = call_each(due.drop("lot"), ask_for_text, self.pace, keep=[*RESPONSE_KEY, "prompt_hash"])
+        for done in range(0, queue.rows, self.calls_per_commit):
+            due = queue.frame.where(F.col("queue_pos").between(done + 1, done + self.calls_per_commit))
+            replies = call_each(due.drop("queue_pos"), ask_for_text, self.pace, keep=[*RESPONSE_KEY, "prompt_hash"])
             replies = replies.withColumn("usage", F.from_json("result", usage)["usage"])
             yield replies.selectExpr("* EXCEPT (result, usage)", "usage.*", "result AS response")
         queue.discard()

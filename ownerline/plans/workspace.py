@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ownerline.operators.backlog import stored_outputs
 from ownerline.operators.frames import best_row, empty_frame
+from ownerline.operators.master import CompanyIds, only_companies
 from ownerline.operators.panel_files import with_panel_key
 from ownerline.operators.responses import stage_files, with_response_key
 from ownerline.schemas import BAD_ANSWERS, FILES, FORMATTED_PANEL, OUTCOMES, PANEL_KEY, RESPONSE_KEY, RESPONSES, Schema
@@ -22,6 +23,11 @@ class Registry:
     control_links: DataFrame
     ownership_names: DataFrame
 
+    def of(self, company_ids: CompanyIds) -> "Registry":
+        """The firm and control rows of some companies only. Any name may be an owner's, so all names stay."""
+        own_rows = (only_companies(table, company_ids, "bvd_id_number") for table in (self.firm_years, self.control_links))
+        return Registry(*own_rows, self.ownership_names)
+
 
 class Workspace:
     """A folder with the tables of responses, panels, rejected answers and run outcomes.
@@ -68,5 +74,5 @@ class Workspace:
         if wanted is not None:
             versions = versions.join(wanted.select(*PANEL_KEY), PANEL_KEY, "left_semi")
         # A key has at most one version per commit. The task count is fixed because parsing comes next.
-        spread = versions.repartition(task_count(self.spark), *PANEL_KEY)
-        return best_row(spread, PANEL_KEY, "commit_no").select(*columns)
+        spread = versions.repartition(task_count(self.spark), *RESPONSE_KEY)
+        return best_row(spread, RESPONSE_KEY, "commit_no").select(*columns)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.learning import control_change, name_match, owner_country, ownership_paths
-from ownerline.sources.tables import read_table
+from ownerline.sources.tables import read_for_parsing, read_table
 
 
 def learned_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from human verdicts whether a name written by the model and a registry name mean the same company."""
-    return name_match.learned_name_match(read_table(spark, data_dir, "name_reviews"))
+    return name_match.learned_name_match(read_for_parsing(spark, data_dir, "name_reviews"))
 
 
 def impute_owner_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ FROM ids
 def export_company_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand out the published panel as one replaceable CSV per company and model, and read the files back."""
     folder = scratch_folder(spark, "company-files")
-    write_company_files(read_table(spark, data_dir, "panel_release"), folder, order=["row_no"])
+    write_company_files(read_for_parsing(spark, data_dir, "panel_release"), folder, order=["row_no"])
     return read_company_files(spark, folder)
 
 

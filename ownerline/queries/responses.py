@@ -92,4 +92,4 @@ def unsupported_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_research_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners, countries and periods read straight from the stored research reports."""
-    return research_facts(_research(spark, data_dir))
+    return research_facts(responses.open_envelopes(responses.stage_files(_files(spark, data_dir), RESEARCH)))

@@ -11,6 +11,7 @@ from ownerline.sources import storage
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,

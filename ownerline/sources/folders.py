@@ -50,7 +50,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
         yield from pa.table(columns).to_batches(100_000)
 
     schema = "file_no bigint, location string, file_name string, modified_at timestamp_ntz"
-    return spark.range(1, numPartitions=1).mapInArrow(listing, schema).repartition(task_count(spark), "file_no")
+    listed = spark.range(1, numPartitions=1).mapInArrow(listing, schema)
+    return listed.repartitionById(task_count(spark), F.expr("int(file_no)"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

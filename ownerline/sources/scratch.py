@@ -7,7 +7,7 @@ optimizer a true size to plan the next step with.
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.sources import storage
@@ -28,26 +28,28 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 class WorkingTable:
-    """A DataFrame computed once and written to a new scratch folder.
+    """A DataFrame computed once and written to a new scratch folder, which lasts until the application ends.
 
-    ``frame`` reads it back. ``rows`` is its size, and ``counts`` tells how many rows met each named condition;
+    ``frame`` reads it back. ``rows`` is its size, and ``measured`` holds the value of each named SQL aggregate;
     both are observed during the write and cost no further pass.
     """
 
-    def __init__(self, frame: DataFrame, **conditions: Column):
+    def __init__(self, frame: DataFrame, **aggregates: str):
         spark = frame.sparkSession
-        self._path = scratch_folder(spark, "table")
+        path = scratch_folder(spark, "table")
         observation = Observation()
-        counters = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-        frame.observe(observation, F.expr("count(*) AS rows"), *counters).write.parquet(self._path)
-        self.counts = observation.get
-        self.rows = self.counts["rows"]
-        self.frame = spark.read.schema(frame.schema).parquet(self._path)
+        measures = [F.expr(f"{value} AS {name}") for name, value in {"rows": "count(*)", **aggregates}.items()]
+        frame.observe(observation, *measures).write.parquet(path)
+        self._file_system, self._folder = storage.locate(spark, path)
+        self._file_system.deleteOnExit(self._folder)
+        self.measured = observation.get
+        self.rows = self.measured.pop("rows")
+        self.frame = spark.read.schema(frame.schema).parquet(path)
 
     def discard(self) -> None:
-        """Remove the folder that this object wrote. Nothing may read ``frame`` afterwards."""
-        file_system, located = storage.locate(self.frame.sparkSession, self._path)
-        file_system.delete(located, True)
+        """Remove the folder that this object wrote right away. Nothing may read ``frame`` afterwards."""
+        self._file_system.delete(self._folder, True)
+        self._file_system.cancelDeleteOnExit(self._folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

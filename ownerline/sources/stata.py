@@ -1,12 +1,11 @@
-"""Stata ``.dta`` files. Spark divides the rows among tasks, and pandas encodes or decodes each task's share."""
+"""Stata ``.dta`` files. Spark divides the rows among tasks, and each task encodes or decodes its own share."""
 
-import io
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pandas.io.stata import StataReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,33 +14,32 @@ from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks, task_count
 from ownerline.sources import storage
 from ownerline.sources.folders import list_files, open_file_system
+from ownerline.sources.stata_format import CLOSING_TAG, WIDEST_FIXED_TEXT, stata_file
 
 ship_with_tasks(__name__)
 
-_CLOSING_TAG = "</stata_dta>"
-# Stata reserves the values of a long above this one for kinds of missing.
-_LARGEST_LONG = 2_147_483_620
-# Fixed-width text is padded to the column's longest value; wider columns are stored as long strings instead.
-_WIDEST_FIXED_TEXT = 244
+_VARIABLE_NAME = re.compile(r"[^\W\d]\w{0,31}")
 _ROWS_PER_FILE_BITS = 40
 
 
-def write_stata(table: DataFrame, path: str, bytes_per_file: int = 64 << 20) -> None:
+def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) -> None:
     """Publish a table as a folder of format 118 files with one column list, replacing an earlier export.
 
-    The format has no null text, so null is written as the empty text. A file holds about ``bytes_per_file`` of
-    input, which bounds a task's memory.
+    The format has no null text, so null is written as the empty text. A file is closed once it may have reached
+    ``bytes_per_file``, which bounds a task's memory.
     """
+    if unfit := [name for name in table.columns if not _VARIABLE_NAME.fullmatch(name)]:
+        raise ValueError(f"Stata does not allow these column names: {', '.join(unfit)}")
     spark = table.sparkSession
     storage.require_replaceable(spark, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, bytes_per_file):
-            yield pa.record_batch({"file": [_encode(shard).removesuffix(_CLOSING_TAG.encode())]})
+            yield pa.record_batch({"file": [stata_file(shard).removesuffix(CLOSING_TAG.encode())]})
 
     # The text writer copies bytes unchanged and ends each record with the line separator. With one record per
     # file and the closing tag as separator, the files go through Spark's commit protocol and survive task retries.
-    options = {"lineSep": _CLOSING_TAG, "maxRecordsPerFile": 1, "compression": "none"}
+    options = {"lineSep": CLOSING_TAG, "maxRecordsPerFile": 1, "compression": "none"}
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
     files = table.mapInArrow(encode, "file binary").select(F.col("file").cast("string"))
     files.write.mode("overwrite").options(**options).text(path)
@@ -55,7 +53,7 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes
+        size += batch.nbytes + batch.num_rows * batch.num_columns * WIDEST_FIXED_TEXT
         if size >= limit:
             yield pa.Table.from_batches(held)
             held, size = [], 0
@@ -63,23 +61,6 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]
         yield pa.Table.from_batches(held)
 
 
-def _encode(shard: pa.Table) -> bytes:
-    columns, long_texts = {}, []
-    for name, values in zip(shard.column_names, shard.columns):
-        if pa.types.is_string(values.type) or pa.types.is_large_string(values.type):
-            values = values.fill_null("")
-            too_wide = pc.max(pc.binary_length(values)).as_py() > _WIDEST_FIXED_TEXT
-            if too_wide or pc.any(pc.match_substring(values, "\0")).as_py():
-                long_texts.append(name)
-        columns[name] = values.to_pandas()
-        if pa.types.is_integer(values.type):
-            fits = columns[name].dropna().between(-_LARGEST_LONG, _LARGEST_LONG).all()
-            columns[name] = columns[name].astype("Int32" if fits else "float64")
-    buffer = io.BytesIO()
-    pd.DataFrame(columns).to_stata(buffer, version=118, write_index=False, convert_strl=long_texts)
-    return buffer.getvalue()
-
-
 def read_stata(
     spark: SparkSession, path: str, schema: Schema, required: tuple[str, ...] = (), rows_per_task: int = 250_000
 ) -> DataFrame:
@@ -110,7 +91,8 @@ def read_stata(
 
     files = list_files(spark, path).where(F.col("file_name").endswith(".dta"))
     parts = files.mapInPandas(row_ranges, "file_no bigint, location string, start bigint")
-    rows = parts.repartition(task_count(spark)).mapInPandas(decode, ddl({**decoded, "file_order": "bigint"}))
+    in_turn = parts.repartitionById(task_count(spark), F.expr(f"int(file_no + start DIV {rows_per_task})"))
+    rows = in_turn.mapInPandas(decode, ddl({**decoded, "file_order": "bigint"}))
     typed = {
         name: f"nullif(`{name}`, '')" if kind == "string" else f"try_cast(`{name}` AS {kind})"
         for name, kind in schema.items()

@@ -1,0 +1,90 @@
+"""One task's rows as the bytes of a Stata file of format 118.
+
+pandas can write this format, but goes row by row and then takes longer than all the rest of a release. Here every
+column is converted at once, and each distinct text only once.
+"""
+
+import struct
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+
+from ownerline.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+CLOSING_TAG = "</stata_dta>"
+# Fixed-width text is padded to the column's longest value; wider columns are stored as long strings instead.
+WIDEST_FIXED_TEXT = 80
+
+# The format's type codes, and the values that mean "missing".
+_LONG_STRING, _DOUBLE, _LONG = 32768, 65526, 65528
+_MISSING_DOUBLE, _MISSING_LONG = 2.0**1023, 2_147_483_621
+
+
+def _tagged(tag: str, *parts: bytes) -> bytes:
+    return b"".join([f"<{tag}>".encode(), *parts, f"</{tag}>".encode()])
+
+
+def _numbers(values: pa.Array) -> tuple[int, str, np.ndarray]:
+    """The type code, display format and cells of a numeric column."""
+    numbers = values.cast(pa.float64()).to_numpy(zero_copy_only=False)
+    present = np.isfinite(numbers)
+    if pa.types.is_floating(values.type) or (np.abs(numbers[present]) >= _MISSING_LONG).any():
+        return _DOUBLE, "%10.0g", np.where(present, numbers, _MISSING_DOUBLE).astype("<f8")
+    return _LONG, "%12.0g", np.where(present, numbers, _MISSING_LONG).astype("<i4")
+
+
+def _texts(values: pa.Array, column_no: int, long_strings: list) -> tuple[int, str, np.ndarray]:
+    """The same for a text column. The cell of a long string points at the row and column where it first occurs."""
+    coded = values.fill_null("").dictionary_encode()
+    texts, codes = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
+    width = max(1, *map(len, texts))
+    if width <= WIDEST_FIXED_TEXT and not any(b"\0" in text for text in texts):
+        return width, f"%{width}s", np.array(texts, f"S{width}")[codes]
+    first_rows = np.unique(codes, return_index=True)[1] + 1
+    long_strings += [(row, column_no, text) for row, text in zip(first_rows.tolist(), texts) if text]
+    pointers = np.where([bool(text) for text in texts], first_rows << 16 | column_no, 0)
+    return _LONG_STRING, "%9s", pointers.astype("<u8")[codes]
+
+
+def stata_file(table: pa.Table) -> bytes:
+    """A table of at least one row, with text and number columns, as a whole file."""
+    long_strings = []
+    kinds, formats, cells = zip(
+        *[
+            _texts(values, number, long_strings) if values.type in (pa.string(), pa.large_string()) else _numbers(values)
+            for number, values in enumerate((column.combine_chunks() for column in table.columns), 1)
+        ]
+    )
+    columns = table.num_columns
+    header = b"<stata_dta>" + _tagged(
+        "header",
+        _tagged("release", b"118"),
+        _tagged("byteorder", b"LSF"),
+        _tagged("K", struct.pack("<H", columns)),
+        _tagged("N", struct.pack("<Q", table.num_rows)),
+        _tagged("label", bytes(2)),
+        _tagged("timestamp", bytes(1)),
+    )
+    stored_strings = [
+        b"GSO" + struct.pack("<IQBI", column_no, row, 130, len(text) + 1) + text + b"\0"
+        for row, column_no, text in sorted(long_strings)
+    ]
+    sections = [
+        _tagged("variable_types", struct.pack(f"<{columns}H", *kinds)),
+        _tagged("varnames", *[struct.pack("129s", name.encode()) for name in table.column_names]),
+        _tagged("sortlist", bytes(2 * (columns + 1))),
+        _tagged("formats", *[struct.pack("57s", display.encode()) for display in formats]),
+        _tagged("value_label_names", bytes(129 * columns)),
+        _tagged("variable_labels", bytes(321 * columns)),
+        _tagged("characteristics"),
+        _tagged("data", np.rec.fromarrays(cells).tobytes()),
+        _tagged("strls", *stored_strings),
+        _tagged("value_labels"),
+        CLOSING_TAG.encode(),
+    ]
+    # The map lists where the file, the map itself and each section start, and where the file ends.
+    starts = accumulate([0, len(header), len(_tagged("map", bytes(14 * 8))), *map(len, sections)])
+    return b"".join([header, _tagged("map", struct.pack("<14Q", *starts)), *sections])

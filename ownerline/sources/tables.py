@@ -2,8 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownerline.schemas import INPUT_TABLES, ddl
+from ownerline.operators.frames import conform, require_columns
+from ownerline.schemas import FILES, INPUT_TABLES, ddl
 from ownerline.sources import storage
+from ownerline.sources.folders import read_folder
+from ownerline.sources.ledger import Ledger
+from ownerline.sources.stata import read_stata
+
+# Columns that the batch jobs can do without.
+_OPTIONAL = {
+    "firm_years": ("old_bvdidnumber", "companycode", "size_category"),
+    "refresh_requests": ("request_id", "model", "requested_at", "note"),
+}
 
 # Spark does not split a scan into pieces smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -18,6 +28,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """An input table from a path of its own, with its declared schema.
+
+    The path is a ``.dta`` file or folder, a table that a job has published, Parquet, or for the two tables of files
+    the real folder. Surplus columns are ignored, and absent ones are null unless the jobs need them.
+    """
+    schema, path = INPUT_TABLES[name], path.rstrip("/")
+    required = [column for column in schema if column not in _OPTIONAL.get(name, ())]
+    if path.endswith(".dta"):
+        return read_stata(spark, path, schema, tuple(column for column in required if column != "row_no"))
+    if schema is FILES and not path.endswith(".parquet"):
+        return read_folder(spark, path)
+    table = spark.read.parquet(*Ledger(spark, path, schema).folders() or [path])
+    require_columns(table, required, path)
+    return conform(table, schema)
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose text is about to be parsed.
 
