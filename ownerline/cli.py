@@ -215,7 +215,10 @@ def _parser() -> argparse.ArgumentParser:
 
     listing = "\n".join(f"  {name}: {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     command = commands.add_parser(
-        "query", help=_query.__doc__, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+        "query",
+        help=_query.__doc__,
+        epilog=f"queries:\n{listing}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     command.set_defaults(job=_query)
     command.add_argument("query", choices=QUERIES, metavar="query")

@@ -42,7 +42,9 @@ def _company_years(control_links: DataFrame) -> DataFrame:
     links = links.groupBy("bvd_id", "year", "owner_id").agg(F.expr("max(start_year) AS start_year"))
     holdings = links.groupBy("owner_id", "year").agg(F.expr("count(*) AS holdings"))
     stayed = "lag(year) OVER (PARTITION BY bvd_id, owner_id ORDER BY year) + 1L <=> year AS stayed"
-    years = splittable_join(links.selectExpr("*", stayed), holdings, ["owner_id", "year"]).groupBy("bvd_id", "year").agg(
+    years = splittable_join(links.selectExpr("*", stayed), holdings, ["owner_id", "year"]).groupBy(
+        "bvd_id", "year"
+    ).agg(
         F.expr("int(count(*)) AS controllers"),
         F.expr("count_if(stayed) AS stayers"),
         F.expr("any(NOT stayed) AS has_entrant"),

@@ -19,7 +19,9 @@ def fit_probability(training: DataFrame, features: str, label: str, penalty: flo
         return F.lit((positives + 1) / (rows + 2))
     examples = training.select(array_to_vector(F.col(features)).alias("features"), F.col(label).alias("label"))
     model = LogisticRegression(regParam=penalty, maxIter=40, tol=1e-5).fit(examples)
-    terms = [f"{features}[{index}] * {weight:.{_COEFFICIENT_DIGITS}f}D" for index, weight in enumerate(model.coefficients)]
+    terms = [
+        f"{features}[{index}] * {weight:.{_COEFFICIENT_DIGITS}f}D" for index, weight in enumerate(model.coefficients)
+    ]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.{_COEFFICIENT_DIGITS}f}D + {' + '.join(terms)})))")
 
 

@@ -7,7 +7,7 @@ from ownerline.functions.cells import non_empty
 from ownerline.functions.names import normal_name
 from ownerline.functions.urls import page_passages, url_host, urls_in
 from ownerline.operators.frames import computed_once
-from ownerline.operators.skew import splittable_join
+from ownerline.operators.skew import never_broadcast, splittable_join
 from ownerline.schemas import COMPANY_YEAR, PANEL_KEY
 from ownerline.settings import RESEARCH
 
@@ -55,7 +55,7 @@ def unsupported_sources(answers: DataFrame, research: DataFrame) -> DataFrame:
             row["year"].alias("year"), F.array_except(urls_in(row["sources"]), "mentioned").alias("urls")
         ),
     )
-    rows = cited.join(mentioned, PANEL_KEY).select(*PANEL_KEY, F.inline(unmentioned))
+    rows = cited.join(never_broadcast(mentioned), PANEL_KEY).select(*PANEL_KEY, F.inline(unmentioned))
     return rows.selectExpr(*PANEL_KEY, "year", "explode(urls) AS url").groupBy(*PANEL_KEY, "url").agg(
         F.expr("count(*) AS answer_rows"), F.expr("min(year) AS first_year"), F.expr("max(year) AS last_year")
     )
@@ -75,13 +75,15 @@ def judge_claims(claims: DataFrame, pages: DataFrame) -> DataFrame:
     that contains it. Each owner is looked for once per page, and only in passages that have its first word.
     """
     pages = pages.where("html IS NOT NULL")
-    passages = pages.select("url", F.explode(page_passages(F.col("html"))).alias("passage")).where("trim(passage) <> ''")
+    passages = pages.select("url", F.explode(page_passages(F.col("html"))).alias("passage")).where(
+        "trim(passage) <> ''"
+    )
     passages = computed_once(passages, text=normal_name(F.col("passage")), spans=F.expr(_SPANS))
     words = passages.selectExpr("url", "text", "spans", "explode(array_distinct(split(text, ' '))) AS word")
     sought = computed_once(claims.select("url", "owner").distinct(), form=normal_name(F.col("owner")))
     sought = sought.where("form <> ''").selectExpr("*", "split_part(form, ' ', 1) AS word")
     mentions = (
-        splittable_join(words, sought, ["url", "word"])
+        splittable_join(never_broadcast(words), sought, ["url", "word"])
         .where("contains(concat(' ', text, ' '), concat(' ', form, ' '))")
         .selectExpr("url", "owner", "explode_outer(spans) AS span")
         .groupBy("url", "owner")

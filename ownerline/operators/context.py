@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ownerline.functions.periods import period_label
 from ownerline.functions.prompts import research_prompt, structuring_prompt
+from ownerline.operators.skew import never_broadcast
 from ownerline.settings import STUDY, Study
 
 CONTEXT_COLUMNS = [
@@ -48,7 +49,8 @@ def research_prompts(names: DataFrame, study: Study = STUDY) -> DataFrame:
 
 def structuring_prompts(research: DataFrame, master: DataFrame, study: Study = STUDY) -> DataFrame:
     """The structuring prompt for each research ``first_text`` whose company is in the master."""
-    known = research.where("first_text IS NOT NULL").join(context_documents(company_context(master)), "bvd_id")
+    documents = context_documents(company_context(master))
+    known = research.where("first_text IS NOT NULL").join(never_broadcast(documents), "bvd_id")
     return known.select(
         "bvd_id",
         "model",

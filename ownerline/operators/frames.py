@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import sql_literal, whole_number
-from ownerline.schemas import PUBLISHED_HEADERS, Schema
+from ownerline.schemas import Schema, published_header
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -64,8 +64,7 @@ def blank_to_null(table: DataFrame) -> DataFrame:
 
 def with_published_headers(table: DataFrame) -> DataFrame:
     """Spell the column names as published files do."""
-    headers = {header.lower(): header for header in PUBLISHED_HEADERS}
-    return table.toDF(*[headers.get(name, name) for name in table.columns])
+    return table.toDF(*map(published_header, table.columns))
 
 
 def computed_once(table: DataFrame, **columns: Column) -> DataFrame:

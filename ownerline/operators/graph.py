@@ -118,7 +118,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = offers.groupBy("node", "layer").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS component"))
         merges.append(materialize(_followed(merged, merged)))
         ends = join_at(join_at(edges, "src", merges[-1].toDF(*NODE, "one")), "dst", merges[-1].toDF(*NODE, "other"))
-        between = ends.where("one <> other").selectExpr("layer", "least(one, other) AS src", "greatest(one, other) AS dst")
+        between = ends.where("one <> other").selectExpr(
+            "layer", "least(one, other) AS src", "greatest(one, other) AS dst"
+        )
         contracted = WorkingTable(between.distinct())
         if not contracted.rows:
             break
@@ -131,7 +133,9 @@ def _trimmed(edges: DataFrame) -> WorkingTable:
     """Drop edges that nothing leads into or out of, as they lie on no cycle, for as long as that pays."""
     size = None
     while True:
-        arcs = supported = edges.selectExpr("layer", "stack(2, true, src, dst, false, dst, src) AS (forward, node, other)")
+        arcs = supported = edges.selectExpr(
+            "layer", "stack(2, true, src, dst, false, dst, src) AS (forward, node, other)"
+        )
         for _ in range(_HOPS_PER_WRITE):
             passed = supported.groupBy(*NODE).agg(F.expr("any(forward) AND any(NOT forward) AS is_passed"))
             passed = passed.where("is_passed").select(*NODE)
@@ -153,7 +157,9 @@ def _lowest_lots(edges: DataFrame, seed: int) -> DataFrame:
     while True:
         # Besides its neighbours a node asks the holder of its label, which lets labels jump along a path.
         asked = arcs.unionByName(labels.frame.selectExpr(*keys, "explode(array(node, label)) AS other"))
-        offers = splittable_join(asked, labels.frame.selectExpr(*keys[:2], "node AS other", "label"), [*keys[:2], "other"])
+        offers = splittable_join(
+            asked, labels.frame.selectExpr(*keys[:2], "node AS other", "label"), [*keys[:2], "other"]
+        )
         lowered = offers.groupBy(*keys).agg(
             F.expr(f"min({lot}).label AS label"), F.expr("max(if(other = node, label, NULL)) AS before")
         )

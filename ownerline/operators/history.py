@@ -97,7 +97,9 @@ def ownership_spells(links: DataFrame) -> DataFrame:
 
 def control_survival(links: DataFrame) -> DataFrame:
     """Kaplan-Meier curves of how long control lasts, for spells that began as sole and as joint control."""
-    at_start = _owner_counts(links).selectExpr("bvd_id", "year AS first_year", "if(owners > 1, 'joint', 'sole') AS cohort")
+    at_start = _owner_counts(links).selectExpr(
+        "bvd_id", "year AS first_year", "if(owners > 1, 'joint', 'sole') AS cohort"
+    )
     spells = splittable_join(ownership_spells(links), at_start, ["bvd_id", "first_year"])
     durations = spells.groupBy("cohort", "duration").agg(
         F.expr("count_if(ended) AS endings"), F.expr("count_if(NOT ended) AS censored")

@@ -12,7 +12,9 @@ from ownerline.sources.scratch import materialize
 
 def id_succession(firm_years: DataFrame) -> DataFrame:
     """Every former company ID with the current one that its renumberings lead to, unless they loop."""
-    renumbered = firm_years.where(non_empty("old_bvdidnumber", "bvd_id_number")).where("old_bvdidnumber <> bvd_id_number")
+    renumbered = firm_years.where(non_empty("old_bvdidnumber", "bvd_id_number")).where(
+        "old_bvdidnumber <> bvd_id_number"
+    )
     steps = materialize(
         renumbered.groupBy(F.col("old_bvdidnumber").alias("old_id")).agg(
             F.expr("int(count(DISTINCT bvd_id_number)) AS successors"),
@@ -36,9 +38,13 @@ def alias_clusters(ownership_names: DataFrame, control_links: DataFrame) -> Data
     pairs = materialize(mentions.groupBy("name", "bvd_id").count())
     names = materialize(pairs.groupBy("name").agg(F.expr("min(bvd_id) AS node"), F.expr("sum(count) AS mentions")))
     shared = splittable_join(pairs, names, ["name"]).where("bvd_id <> node")
-    components = materialize(graph.connected_components(shared.selectExpr("0 AS layer", "bvd_id AS src", "node AS dst")))
+    components = materialize(
+        graph.connected_components(shared.selectExpr("0 AS layer", "bvd_id AS src", "node AS dst"))
+    )
 
-    members = splittable_join(names, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    members = splittable_join(names, components, ["node"], "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
     clusters = members.groupBy("component").agg(
         F.expr("min(node) AS cluster_id"),
         F.expr("count(*) AS cluster_names"),

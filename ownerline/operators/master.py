@@ -66,6 +66,17 @@ def build_master(firm_years: DataFrame, control_links: DataFrame, match_nulls: b
     return controlled.unionByName(uncontrolled, allowMissingColumns=True).selectExpr(*MASTER_WITH_ROWS)
 
 
+def master_sizes(firm_years: DataFrame, control_links: DataFrame) -> DataFrame:
+    """Each company's number of master rows, as ``context_rows``, counted without joining any."""
+    rows = clean_firms(firm_years).selectExpr("bvd_id", "year", "true AS is_firm").unionByName(
+        clean_controllers(control_links).selectExpr("bvd_id", "year", "false AS is_firm")
+    )
+    yearly = rows.groupBy("bvd_id", "year").agg(
+        F.expr("count_if(is_firm) * greatest(count_if(NOT is_firm), 1) AS rows")
+    )
+    return yearly.groupBy("bvd_id").agg(F.expr("sum(rows) AS context_rows"))
+
+
 def in_published_order(master: DataFrame) -> DataFrame:
     """By company and year with nulls last, then in the order of the inputs."""
     return master.orderBy(F.asc_nulls_last("bvd_id"), F.asc_nulls_last("year"), "firm_row_no", "control_row_no")

@@ -10,6 +10,7 @@ from ownerline.functions.names import normal_name
 from ownerline.operators.frames import computed_once
 from ownerline.operators.skew import splittable_join, tiled_join
 from ownerline.session import task_count
+from ownerline.sources.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 8
@@ -92,8 +93,8 @@ def _edit_signatures(texts: DataFrame, column: str, with_growth: bool) -> DataFr
 
 def nearest_names(names: DataFrame, dictionary: DataFrame) -> DataFrame:
     """For each name, the nearest dictionary name within two edits, ignoring case. No candidate is missed."""
-    asked = names.selectExpr("name", "lower(name) AS asked")
-    entries = dictionary.selectExpr("name AS matched_name", "bvd_id", "lower(name) AS known")
+    asked = materialize(names.selectExpr("name", "lower(name) AS asked"))
+    entries = materialize(dictionary.selectExpr("name AS matched_name", "bvd_id", "lower(name) AS known"))
     candidates = tiled_join(
         _edit_signatures(asked.select("asked"), "asked", with_growth=True),
         _edit_signatures(entries.select("known"), "known", with_growth=False),

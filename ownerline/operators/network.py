@@ -20,7 +20,9 @@ def ultimate_owners(control_links: DataFrame) -> DataFrame:
     """Each company's top owners per year. One whose chains all stay in cycles gets a row with a null owner."""
     edges = _network(control_links)
     companies = edges.select("layer", "src").distinct()
-    return companies.join(graph.paths_to_ends(edges), ["layer", "src"], "left").toDF("year", "bvd_id", "owner_id", "depth")
+    return companies.join(graph.paths_to_ends(edges), ["layer", "src"], "left").toDF(
+        "year", "bvd_id", "owner_id", "depth"
+    )
 
 
 def indirect_holdings(control_links: DataFrame) -> DataFrame:
@@ -39,7 +41,9 @@ def business_groups(control_links: DataFrame) -> DataFrame:
     companies = nodes_at(edges, "src").selectExpr("*", "true AS is_company")
     members = materialize(graph.connected_components(edges).join(companies, NODE, "left"))
     groups = members.groupBy("layer", "component").agg(
-        F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"), F.expr("count(is_company) AS group_companies")
+        F.expr("min(node) AS group_id"),
+        F.expr("count(*) AS group_size"),
+        F.expr("count(is_company) AS group_companies"),
     )
     return splittable_join(members, groups, ["layer", "component"]).selectExpr(
         "layer AS year", "node AS entity_id", "group_id", "group_size", "group_companies"
@@ -52,7 +56,9 @@ def control_cycles(control_links: DataFrame) -> DataFrame:
     ring = ["layer", "component"]
     members = materialize(graph.strong_components(edges).selectExpr("layer", "src AS node", "component").distinct())
     upward = join_at(join_at(edges, "src", members), "dst", members.toDF(*NODE, "owner_ring"), "left")
-    outside = upward.groupBy(*ring).agg(F.expr("count(DISTINCT if(owner_ring = component, NULL, dst)) AS outside_owners"))
+    outside = upward.groupBy(*ring).agg(
+        F.expr("count(DISTINCT if(owner_ring = component, NULL, dst)) AS outside_owners")
+    )
     rings = members.groupBy(*ring).agg(F.expr("min(node) AS ring_id"), F.expr("count(*) AS ring_size"))
     return splittable_join(members, rings.join(outside, ring), ring).selectExpr(
         "layer AS year", "node AS bvd_id", "ring_id", "ring_size", "outside_owners"

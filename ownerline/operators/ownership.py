@@ -11,6 +11,7 @@ from ownerline.functions.periods import study_years, years_within
 from ownerline.operators.skew import splittable_join, tiled_join
 from ownerline.schemas import COMPANY_YEAR
 from ownerline.settings import STUDY, Study
+from ownerline.sources.scratch import materialize
 
 
 def _since_founding(panel: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def joint_venture_partners(panel: DataFrame) -> DataFrame:
     The pairs are the result, so a company with many parents has many; its work is divided into tiles.
     """
     joint = panel.where("jv = 1 AND year IS NOT NULL").where(non_empty("parent_company_name_orbis"))
-    members = joint.selectExpr(*COMPANY_YEAR, "parent_company_name_orbis AS partner_a").distinct()
+    members = materialize(joint.selectExpr(*COMPANY_YEAR, "parent_company_name_orbis AS partner_a").distinct())
     pairs = tiled_join(members, members.withColumnRenamed("partner_a", "partner_b"), COMPANY_YEAR)
     return pairs.where("partner_a < partner_b").groupBy("model", "partner_a", "partner_b").agg(
         F.expr("count(DISTINCT bvd_id) AS ventures"),

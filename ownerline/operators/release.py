@@ -33,7 +33,9 @@ def release_diff(release: DataFrame, incoming: DataFrame) -> DataFrame:
         *[F.expr(f"first(if(side = '{side}', owners, NULL), true) AS {side}") for side in ("old", "new")]
     )
     shared = "count(old) OVER (PARTITION BY bvd_id, model) > 0 AND count(new) OVER (PARTITION BY bvd_id, model) > 0"
-    differing = years.withColumn("is_shared", F.expr(shared)).where("is_shared AND year IS NOT NULL AND NOT old <=> new")
+    differing = years.withColumn("is_shared", F.expr(shared)).where(
+        "is_shared AND year IS NOT NULL AND NOT old <=> new"
+    )
     return differing.selectExpr(
         *PANEL_KEY,
         "year",

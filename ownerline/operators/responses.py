@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ownerline.functions.costs import cost_usd
 from ownerline.functions.json_text import strict_json
 from ownerline.operators.frames import computed_once, conform
+from ownerline.operators.skew import never_broadcast
 from ownerline.schemas import OUTPUT_ITEMS, RESPONSE_KEY, RESPONSES, TOKEN_COUNTS
 from ownerline.settings import PRICES, STAGE_TOOLS, Rates
 
@@ -130,5 +131,5 @@ def newest_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     # Counted apart from the choice, so that only one full response per key and task is shuffled.
     versions = contenders.groupBy(*RESPONSE_KEY).agg(F.expr("count(DISTINCT struct(call_id)) AS versions"))
     action = "CASE WHEN winner.is_current THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS action"
-    merged = winners.join(versions, RESPONSE_KEY)
+    merged = never_broadcast(winners).join(versions, RESPONSE_KEY)
     return merged.selectExpr(*RESPONSE_KEY, action, "winner.*", "versions").drop("is_current")

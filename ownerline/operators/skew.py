@@ -21,18 +21,30 @@ def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep the table's next join from being a broadcast.
+
+    Spark judges a side by the bytes of its files, which says little about long texts that compress twentyfold, or
+    about rows that a generator multiplies.
+    """
+    return table.hint("merge")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner equi-join for keys that repeat on both sides.
 
     Such a join can turn few input bytes into many rows, which adaptive execution cannot foresee. Each side of a
     key is salted into slices of about ``tile_rows``, and every pair of slices becomes a join key of its own.
+    Both sides are read twice, first to find the keys that need slicing.
     """
     sides = left.selectExpr(*keys, "'left' AS side").unionByName(right.selectExpr(*keys, "'right' AS side"))
-    slices = [F.expr(f"int(ceil(count_if(side = '{side}') / {tile_rows})) AS {side}_slices") for side in ("left", "right")]
+    slices = [
+        F.expr(f"int(ceil(count_if(side = '{side}') / {tile_rows})) AS {side}_slices") for side in ("left", "right")
+    ]
     hot = WorkingTable(sides.groupBy(*keys).agg(*slices).where("bigint(left_slices) * right_slices > 1"))
     tasks = task_count(left.sparkSession)
     if not hot.rows:
-        return left.repartition(tasks, *keys).join(right.hint("merge"), keys)
+        return left.repartition(tasks, *keys).join(never_broadcast(right), keys)
     tile = [*keys, "left_slice", "right_slice"]
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -42,7 +54,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: in
             f"if({own}_slices > 1, pmod(hash({', '.join(columns)}), {own}_slices), 0) AS {own}_slice",
             f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
         )
-        return salted.repartition(tasks, *tile).hint("merge")
+        return never_broadcast(salted.repartition(tasks, *tile))
 
     return tiles(left, "left", "right").join(tiles(right, "right", "left"), tile).drop("left_slice", "right_slice")
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ownerline.functions.costs import cost_usd
 from ownerline.operators.backlog import company_states
 from ownerline.operators.context import research_prompts, structuring_prompts
-from ownerline.operators.master import CompanyIds, companies, first_names, master_of, only_companies
+from ownerline.operators.master import CompanyIds, companies, first_names, master_of, master_sizes, only_companies
 from ownerline.operators.responses import reply_records, response_texts
+from ownerline.operators.skew import never_broadcast
 from ownerline.plans.responders import Responder
 from ownerline.plans.workspace import Registry, Workspace
 from ownerline.schemas import PANEL_KEY
@@ -22,7 +23,11 @@ def _ask(workspace: Workspace, prompts: DataFrame, stage: str, responder: Respon
     again for every further use of them.
     """
     requests = prompts.selectExpr(
-        *PANEL_KEY, f"'{stage}' AS stage", f"'{STAGE_TOOLS[stage]}' AS tool", "prompt", "sha2(prompt, 256) AS prompt_hash"
+        *PANEL_KEY,
+        f"'{stage}' AS stage",
+        f"'{STAGE_TOOLS[stage]}' AS tool",
+        "prompt",
+        "sha2(prompt, 256) AS prompt_hash",
     )
     first = workspace.responses.next_number()
     for replies in responder(requests):
@@ -38,26 +43,37 @@ def ask_for_research(
     return _ask(workspace, research_prompts(names, study), RESEARCH, responder)
 
 
+def with_context_rows(plan: DataFrame, registry: Registry) -> DataFrame:
+    """Add how many known rows each company's structuring prompt would hold."""
+    return plan.join(master_sizes(registry.firm_years, registry.control_links), "bvd_id", "left")
+
+
 def ask_for_structure(
     workspace: Workspace, registry: Registry, wanted: DataFrame, responder: Responder, study: Study = STUDY
 ) -> DataFrame:
-    """Make one structuring call for each ``wanted`` company and model that has research text."""
+    """Make one structuring call for each ``wanted`` company and model with research text whose ``context_rows`` fit."""
+    wanted = wanted.where(F.col("context_rows") <= study.max_context_rows)
     research = response_texts(workspace.current_responses(RESEARCH, wanted))
     master = master_of(registry.firm_years, registry.control_links, wanted)
     return _ask(workspace, structuring_prompts(research, master, study), STRUCTURE, responder)
 
 
+def why_not_asked(study: Study) -> str:
+    """SQL for the reason why a wanted structuring call was not made."""
+    return f"if(context_rows > {study.max_context_rows}, 'context_too_large', 'no_text')"
+
+
 def _states(workspace: Workspace, registry: Registry, model: str, company_ids: CompanyIds, study: Study) -> DataFrame:
     study.require_price(model)
     chosen = only_companies(companies(registry.firm_years), company_ids)
-    return materialize(company_states(chosen, workspace.outputs(), model))
+    return company_states(chosen, workspace.outputs(), model)
 
 
 def _receipts(replies: DataFrame, study: Study) -> DataFrame:
     """Each call's ``outcome``, with its texts and its price if it succeeded."""
     priced = replies.withColumn("cost_usd", F.when(F.col("error").isNull(), cost_usd(study.prices)))
     receipts = response_texts(priced, carry=("call_id", "error", "cost_usd"))
-    return receipts.selectExpr("*", "if(error IS NULL, 'stored', 'failed') AS outcome")
+    return never_broadcast(receipts.selectExpr("*", "if(error IS NULL, 'stored', 'failed') AS outcome"))
 
 
 def research_companies(
@@ -69,7 +85,7 @@ def research_companies(
     study: Study = STUDY,
 ) -> DataFrame:
     """Research the companies that have neither a panel nor stored research; returns every company's outcome."""
-    states = _states(workspace, registry, model, company_ids, study)
+    states = materialize(_states(workspace, registry, model, company_ids, study))
     wanted = states.where("NOT has_panel AND NOT has_research")
     receipts = _receipts(ask_for_research(workspace, registry, wanted, responder, study), study)
     return states.join(receipts, PANEL_KEY, "left").selectExpr(
@@ -90,17 +106,17 @@ def structure_research(
     company_ids: CompanyIds = None,
     study: Study = STUDY,
 ) -> DataFrame:
-    """Structure the stored research that has neither a panel nor an answer; returns each researched company's outcome."""
-    states = _states(workspace, registry, model, company_ids, study).where("has_research")
+    """Structure the stored research that has no panel or answer yet; returns each researched company's outcome."""
+    researched = _states(workspace, registry, model, company_ids, study).where("has_research")
+    states = materialize(with_context_rows(researched, registry.of(company_ids)))
     wanted = states.where("NOT has_panel AND NOT has_structure")
     receipts = _receipts(ask_for_structure(workspace, registry, wanted, responder, study), study)
-    known_rows = master_of(registry.firm_years, registry.control_links, wanted).groupBy("bvd_id").count()
-    return states.join(receipts.join(known_rows, "bvd_id"), PANEL_KEY, "left").selectExpr(
+    spared = "CASE WHEN has_panel THEN 'skipped' WHEN has_structure THEN 'reused' END"
+    return states.join(receipts, PANEL_KEY, "left").selectExpr(
         "bvd_id",
-        "CASE WHEN has_panel THEN 'skipped' WHEN has_structure THEN 'reused' ELSE coalesce(outcome, 'no_text') END "
-        "AS outcome",
+        f"coalesce({spared}, outcome, {why_not_asked(study)}) AS outcome",
         "call_id",
-        "count AS context_rows",
+        "if(outcome IS NULL, NULL, context_rows) AS context_rows",
         "second_text AS answer_text",
         "cost_usd",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ownerline.operators.backlog import check_refresh_requests, company_states, next_pending, refresh_plan
 from ownerline.operators.master import companies
-from ownerline.plans.enrichment import ask_for_research, ask_for_structure
+from ownerline.plans.enrichment import ask_for_research, ask_for_structure, why_not_asked, with_context_rows
 from ownerline.plans.formatting import format_responses
 from ownerline.plans.responders import Responder
 from ownerline.plans.workspace import Registry, Workspace
@@ -40,11 +40,12 @@ def enrich(workspace: Workspace, registry: Registry, plan: DataFrame, responder:
     its size and a small run filters the large tables as it scans them instead of shuffling them.
     """
     research = ask_for_research(workspace, registry, plan.where("needs_research"), responder, study)
+    plan = with_context_rows(plan, registry.of(plan.where("needs_structure")))
     plan = materialize(plan.join(research.selectExpr(*PANEL_KEY, "error AS research_error"), PANEL_KEY, "left"))
     wanted = plan.where("needs_structure AND research_error IS NULL")
     structure = ask_for_structure(workspace, registry, wanted, responder, study)
     plan = plan.join(structure.selectExpr(*PANEL_KEY, "error", "true AS was_called"), PANEL_KEY, "left")
-    structure_error = "if(needs_structure AND was_called IS NULL, 'no_research_text', error)"
+    structure_error = f"if(needs_structure AND was_called IS NULL, {why_not_asked(study)}, error)"
     progress = plan.selectExpr(
         *PANEL_KEY,
         "CASE WHEN research_error IS NOT NULL THEN 'research_failed' "
@@ -55,7 +56,9 @@ def enrich(workspace: Workspace, registry: Registry, plan: DataFrame, responder:
     return materialize(progress)
 
 
-def _advance(workspace: Workspace, registry: Registry, plan: DataFrame, responder: Responder, study: Study) -> DataFrame:
+def _advance(
+    workspace: Workspace, registry: Registry, plan: DataFrame, responder: Responder, study: Study
+) -> DataFrame:
     """Enrich and format the planned companies, and record how each fared."""
     enriched = enrich(workspace, registry, plan, responder, study)
     answered = enriched.where("status IS NULL")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ownerline.operators.frames import best_row
 from ownerline.operators.remote import Pace, call_each
 from ownerline.operators.responses import logged_replies
-from ownerline.operators.skew import running_totals
+from ownerline.operators.skew import never_broadcast, running_totals
 from ownerline.schemas import RESPONSE_KEY, TOKEN_COUNTS
 from ownerline.sources.scratch import WorkingTable
 
@@ -64,5 +64,5 @@ class ReplayResponder:
 
     def __call__(self, requests: DataFrame) -> Iterator[DataFrame]:
         last = logged_replies(best_row(self.model_calls, RESPONSE_KEY, "call_id"))
-        replies = requests.select(*RESPONSE_KEY, "prompt_hash").join(last, RESPONSE_KEY, "left")
+        replies = requests.select(*RESPONSE_KEY, "prompt_hash").join(never_broadcast(last), RESPONSE_KEY, "left")
         yield replies.withColumn("error", F.expr("if(call_id IS NULL, 'no_reply', error)"))

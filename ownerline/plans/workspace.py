@@ -25,7 +25,9 @@ class Registry:
 
     def of(self, company_ids: CompanyIds) -> "Registry":
         """The firm and control rows of some companies only. Any name may be an owner's, so all names stay."""
-        own_rows = (only_companies(table, company_ids, "bvd_id_number") for table in (self.firm_years, self.control_links))
+        own_rows = (
+            only_companies(table, company_ids, "bvd_id_number") for table in (self.firm_years, self.control_links)
+        )
         return Registry(*own_rows, self.ownership_names)
 
 

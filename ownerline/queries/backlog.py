@@ -107,7 +107,9 @@ FROM times WHERE answer_stale OR panel_stale
 
 def invalid_refresh_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh requests that cannot be served, with the reason, to be corrected before a refresh is run."""
-    requests, known = read_table(spark, data_dir, "refresh_requests"), companies(read_table(spark, data_dir, "firm_years"))
+    requests, known = read_table(spark, data_dir, "refresh_requests"), companies(
+        read_table(spark, data_dir, "firm_years")
+    )
     checked = backlog.check_refresh_requests(requests, known).where("reason IS NOT NULL")
     return checked.select("request_id", "bvd_id", "model", "stage", "reason")
 

@@ -63,7 +63,8 @@ WITH links AS ({YEARLY_LINKS_SQL}), spells AS (
 )
 SELECT bvd_id, owner_id, (row_number() OVER (PARTITION BY bvd_id, owner_id ORDER BY first_year))::INT AS spell_no,
        first_year, last_year, duration,
-       EXISTS (FROM links l WHERE l.bvd_id = s.bvd_id AND l.year = s.last_year + 1 AND l.owner_id <> s.owner_id) AS ended
+       EXISTS (FROM links l
+               WHERE l.bvd_id = s.bvd_id AND l.year = s.last_year + 1 AND l.owner_id <> s.owner_id) AS ended
 FROM spells s
 """
 

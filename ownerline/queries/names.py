@@ -106,7 +106,8 @@ WITH evidence AS (
            count(*) AS sightings, count(*) OVER (PARTITION BY name, evidence_year) - 1 AS rivals
     FROM control_links WHERE controlling_bvd_id <> '' AND year_of_control IS NOT NULL GROUP BY 1, 2, 3
 )
-SELECT name, year, evidence_year, owner_id, coalesce(sightings, 0) AS evidence_rows, coalesce(rivals, 0)::INT AS rival_ids
+SELECT name, year, evidence_year, owner_id, coalesce(sightings, 0) AS evidence_rows,
+       coalesce(rivals, 0)::INT AS rival_ids
 FROM (SELECT DISTINCT parent_company_name_orbis AS name, year FROM panel_release WHERE name <> '' AND year IS NOT NULL)
 LEFT JOIN evidence USING (name)
 QUALIFY row_number() OVER (PARTITION BY name, year
@@ -142,4 +143,6 @@ FROM steps LEFT JOIN (FROM walks WHERE current_id NOT IN (SELECT old_id FROM ste
 
 def owner_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All spellings and IDs that belong to one entity, gathered through shared names and shared IDs."""
-    return identity.alias_clusters(*(read_table(spark, data_dir, name) for name in ("ownership_names", "control_links")))
+    return identity.alias_clusters(
+        *(read_table(spark, data_dir, name) for name in ("ownership_names", "control_links"))
+    )

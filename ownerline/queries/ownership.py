@@ -90,7 +90,8 @@ def joint_venture_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 JOINT_VENTURE_PARTNERS_SQL = """
 WITH members AS (
-    SELECT DISTINCT model, bvd_id, year, parent_company_name_orbis AS name FROM panel_release WHERE jv = 1 AND name <> ''
+    SELECT DISTINCT model, bvd_id, year, parent_company_name_orbis AS name
+    FROM panel_release WHERE jv = 1 AND name <> ''
 )
 SELECT model, a.name AS partner_a, b.name AS partner_b, count(DISTINCT bvd_id) AS ventures, count(*) AS venture_years,
        min(year) AS first_year, max(year) AS last_year

@@ -75,7 +75,9 @@ FROM sides
 
 def registry_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model and year, how well the panel's parents agree with the registry's controllers."""
-    return quality.registry_agreement(*(read_table(spark, data_dir, name) for name in ("panel_release", "control_links")))
+    return quality.registry_agreement(
+        *(read_table(spark, data_dir, name) for name in ("panel_release", "control_links"))
+    )
 
 
 REGISTRY_AGREEMENT_SQL = """

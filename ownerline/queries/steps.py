@@ -42,7 +42,9 @@ def ordered_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master.in_published_order(master.build_master(raw.firm_years, raw.control_links))
 
 
-ORDERED_MASTER_SQL = f"FROM ({BUILD_MASTER_SQL}) ORDER BY bvd_id NULLS LAST, year NULLS LAST, firm_row_no, control_row_no"
+ORDERED_MASTER_SQL = f"""
+FROM ({BUILD_MASTER_SQL}) ORDER BY bvd_id NULLS LAST, year NULLS LAST, firm_row_no, control_row_no
+"""
 
 
 def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:

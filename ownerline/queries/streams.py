@@ -66,7 +66,8 @@ WITH paused AS (
 )
 SELECT bvd_id, model, min(requested_at) AS first_request, max(requested_at) AS last_request, count(*) AS calls,
        count(error) AS failures, coalesce(sum(elapsed_s), 0) AS busy_s,
-       bool_or(error IS NULL AND stage = 'websearch') AS researched, bool_or(error IS NULL AND stage = 'json') AS structured
+       bool_or(error IS NULL AND stage = 'websearch') AS researched,
+       bool_or(error IS NULL AND stage = 'json') AS structured
 FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY bvd_id, model ORDER BY requested_at) AS pauses
       FROM paused)
 GROUP BY bvd_id, model, pauses

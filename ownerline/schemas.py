@@ -181,6 +181,11 @@ PUBLISHED_HEADERS = (
     "BVD_ID", "parent_BVD_ID", "JV", "GUO", "GUO_BVD_ID", "GUO_country", "GUO_fav_India", "GUO_fav_India_BVD_ID",
 )
 
+
+def published_header(column: str) -> str:
+    return next((header for header in PUBLISHED_HEADERS if header.lower() == column), column)
+
+
 INPUT_TABLES = {
     "firm_years": FIRM_YEARS,
     "control_links": CONTROL_LINKS,

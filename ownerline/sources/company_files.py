@@ -1,15 +1,25 @@
 """The panel as one CSV file per company and model, named ``{bvd_id}_{model}_panel.csv``."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.functions.csv_text import csv_line
-from ownerline.operators.frames import with_published_headers
-from ownerline.operators.panel_files import parse_files
-from ownerline.schemas import PANEL
-from ownerline.sources.folders import read_folder, write_folder
+from ownerline.operators.panel_files import with_panel_key
+from ownerline.schemas import PANEL, ddl, published_header
+from ownerline.session import ship_with_tasks
+from ownerline.sources import storage
+from ownerline.sources.folders import list_files, open_file_system, write_folder
+
+ship_with_tasks(__name__)
 
+_HEADERS = [published_header(name) for name in PANEL]
+_ROWS = {"model": "string", "row_pos": "int", **PANEL}
 _LONGEST_ID = 150
+_LONGEST_ROW_BYTES = 16 << 20
 
 
 def company_file_name(bvd_id: Column, model: Column) -> Column:
@@ -28,17 +38,40 @@ def company_file_name(bvd_id: Column, model: Column) -> Column:
 
 def write_company_files(panel: DataFrame, folder: str, order: list[str]) -> int:
     """Write or replace the file of every company and model in ``panel``, with its rows in ``order``."""
-    header = ",".join(with_published_headers(panel.selectExpr(*PANEL)).columns)
     texts = F.expr(f"array({', '.join(f'string({name})' for name in PANEL)})")
     lines = panel.select(
         company_file_name(F.col("bvd_id"), F.col("model")).alias("file_name"),
         F.struct(*order).alias("position"),
         csv_line(texts).alias("text"),
     )
-    return write_folder(lines, folder, f"{header}\n")
+    return write_folder(lines, folder, ",".join(_HEADERS) + "\n")
 
 
 def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of such a folder exactly as written: only the empty text is null."""
-    rows = parse_files(read_folder(spark, folder), null_tokens=("",)).where("row_pos IS NOT NULL AND model IS NOT NULL")
-    return rows.selectExpr("url_decode(replace(model, '~')) AS model", "row_pos", *PANEL)
+    """The rows of an export exactly as written, with each one's ``row_pos`` in its file. Only empty text is null.
+
+    Files are streamed, so one company may be larger than a task's memory. For folders of unknown make, whose files
+    may be damaged or have other headers, use ``read_folder`` and ``parse_files``.
+    """
+    uri = storage.qualified(spark, folder)
+    types = {header: pa.int32() if kind == "int" else pa.string() for header, kind in zip(_HEADERS, PANEL.values())}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = open_file_system(uri)
+        options = (
+            csv.ReadOptions(use_threads=False, block_size=_LONGEST_ROW_BYTES),
+            csv.ParseOptions(newlines_in_values=True),
+            csv.ConvertOptions(
+                column_types=types, include_columns=_HEADERS, null_values=[""], strings_can_be_null=True
+            ),
+        )
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with file_system.open_input_file(file["location"]) as source:
+                done = 0
+                for rows in csv.open_csv(source, *options):
+                    places = pa.array(range(done, done + len(rows)), pa.int32())
+                    yield pa.record_batch([pa.repeat(file["model"], len(rows)), places, *rows.columns], list(_ROWS))
+                    done += len(rows)
+
+    files = with_panel_key(list_files(spark, folder)).selectExpr("location", "url_decode(replace(model, '~')) AS model")
+    return files.mapInArrow(read, ddl(_ROWS))

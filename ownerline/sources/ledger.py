@@ -74,16 +74,21 @@ class Ledger:
         rows = self.spark.read.schema(ddl(schema)).parquet(*[commit.folder for commit in commits])
         return rows.where(f"commit_no >= {since}") if since and commits[0].is_snapshot else rows
 
-    def _in_force(self, until: int | None = None) -> DataFrame:
+    def _in_force(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         rows = self.history(until=until)
+        if matching is not None:
+            rows = splittable_join(rows, matching.distinct(), matching.columns, "left_semi")
         if not self.keys or len(self._commits(until)) < 2:
             return rows
         newest = rows.groupBy(*self.keys).agg(F.expr("max(commit_no) AS commit_no"))
         return splittable_join(rows, newest, [*self.keys, "commit_no"], "left_semi")
 
-    def read(self, until: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the commit ``until``."""
-        return self._in_force(until).drop("commit_no")
+    def read(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before the commit ``until``.
+
+        ``matching`` holds values of some or all key columns; other rows are then dropped before any are shuffled.
+        """
+        return self._in_force(until, matching).drop("commit_no")
 
     def compact(self) -> None:
         """Fold the rows in force into one snapshot, so that readers skip all earlier folders."""

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pandas.io.stata import StataReader
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks, task_count
@@ -43,10 +44,12 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
     options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
     files = table.mapInArrow(encode, "file binary").select(F.col("file").cast("string"))
     files.write.mode("overwrite").options(**options).text(path)
-    for name in storage.names_in(spark, path):
-        if name.endswith(".txt") and storage.size_in_bytes(spark, f"{path}/{name}"):
-            storage.rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.dta")
-    storage.touch(spark, f"{path}/_SUCCESS")
+    for file in [f"{path}/{name}" for name in storage.names_in(spark, path) if name.endswith(".txt")]:
+        if not storage.size_in_bytes(spark, file):
+            # Spark's first task leaves a file even if it has no rows.
+            storage.write_small_file(spark, file, stata_file(to_arrow_schema(table.schema).empty_table()))
+        storage.rename(spark, file, f"{file.removesuffix('.txt')}.dta")
+    storage.write_small_file(spark, f"{path}/_SUCCESS")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:

@@ -17,6 +17,7 @@ ship_with_tasks(__name__)
 CLOSING_TAG = "</stata_dta>"
 # Fixed-width text is padded to the column's longest value; wider columns are stored as long strings instead.
 WIDEST_FIXED_TEXT = 80
+_TEXT_TYPES = (pa.string(), pa.large_string())
 
 # The format's type codes, and the values that mean "missing".
 _LONG_STRING, _DOUBLE, _LONG = 32768, 65526, 65528
@@ -40,7 +41,7 @@ def _texts(values: pa.Array, column_no: int, long_strings: list) -> tuple[int, s
     """The same for a text column. The cell of a long string points at the row and column where it first occurs."""
     coded = values.fill_null("").dictionary_encode()
     texts, codes = coded.dictionary.cast(pa.binary()).to_pylist(), coded.indices.to_numpy()
-    width = max(1, *map(len, texts))
+    width = max([1, *map(len, texts)])
     if width <= WIDEST_FIXED_TEXT and not any(b"\0" in text for text in texts):
         return width, f"%{width}s", np.array(texts, f"S{width}")[codes]
     first_rows = np.unique(codes, return_index=True)[1] + 1
@@ -50,11 +51,11 @@ def _texts(values: pa.Array, column_no: int, long_strings: list) -> tuple[int, s
 
 
 def stata_file(table: pa.Table) -> bytes:
-    """A table of at least one row, with text and number columns, as a whole file."""
+    """A table of text and number columns as a whole file."""
     long_strings = []
     kinds, formats, cells = zip(
         *[
-            _texts(values, number, long_strings) if values.type in (pa.string(), pa.large_string()) else _numbers(values)
+            _texts(values, number, long_strings) if values.type in _TEXT_TYPES else _numbers(values)
             for number, values in enumerate((column.combine_chunks() for column in table.columns), 1)
         ]
     )

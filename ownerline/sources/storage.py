@@ -1,5 +1,7 @@
 """File metadata through the file systems that the session itself is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -44,9 +46,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def touch(spark: SparkSession, path: str) -> None:
+def write_small_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     file_system, located = locate(spark, path)
-    file_system.create(located).close()
+    with closing(file_system.create(located)) as file:
+        file.write(content)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:

@@ -10,7 +10,7 @@ from ownerline.operators.responses import logged_replies, reply_records, respons
 from ownerline.schemas import PANEL_KEY, RESPONSE_KEY, RESPONSES
 from ownerline.session import together
 from ownerline.settings import PRICES, Rates
-from ownerline.streaming.job import StreamJob, touched_by
+from ownerline.streaming.job import StreamJob
 
 _KEY = dict.fromkeys(RESPONSE_KEY, "string")
 
@@ -53,7 +53,7 @@ class StoreResponses(StreamJob):
 
     def derive(self, batch: DataFrame, number: int) -> None:
         arrived = batch.selectExpr("*", "bigint(error IS NULL) AS successes", "bigint(error IS NOT NULL) AS failures")
-        versions = arrived.unionByName(touched_by(batch, self.current.read(until=number), RESPONSE_KEY))
+        versions = arrived.unionByName(self.current.read(number, matching=batch.select(*RESPONSE_KEY)))
         reply = ", ".join(name for name in RESPONSES if name not in RESPONSE_KEY)
         merged = versions.groupBy(*RESPONSE_KEY).agg(
             F.expr(f"max_by(struct({reply}), struct(error IS NULL, call_id)) AS reply"),

@@ -5,18 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ownerline.operators.skew import splittable_join
 from ownerline.schemas import Schema
 from ownerline.sources.ledger import Ledger
 
 BATCHES_PER_COMPACTION = 50
 
 
-def touched_by(batch: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a table whose key occurs in a batch."""
-    return splittable_join(table, batch.select(*keys).distinct(), keys, "left_semi")
-
-
 class StreamJob(ABC):
     """A streaming query that keeps its results in tables under one folder.
 
@@ -37,7 +31,7 @@ class StreamJob(ABC):
 
     def journal_of(self, batch: DataFrame, number: int, keys: list[str]) -> DataFrame:
         """All that the journal holds for the keys of one of its batches."""
-        return touched_by(batch, self.journal.read(until=number + 1), keys) if number else batch
+        return self.journal.read(number + 1, matching=batch.select(*keys)) if number else batch
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

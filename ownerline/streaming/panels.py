@@ -9,7 +9,6 @@ from ownerline.operators.frames import best_row
 from ownerline.operators.panel import attach_registry_name, format_answers, without_usable_content
 from ownerline.operators.panel_files import malformed_files, parse_files, sound_rows
 from ownerline.operators.responses import logged_replies, reply_records
-from ownerline.operators.skew import splittable_join
 from ownerline.schemas import ANSWER, BAD_ANSWERS, BAD_FILES, FILE_ROWS, FORMATTED_PANEL, PANEL_KEY, ddl
 from ownerline.session import together
 from ownerline.settings import STRUCTURE, STUDY, Study
@@ -40,7 +39,8 @@ class FormatPanels(StreamJob):
 
     def derive(self, batch: DataFrame, number: int) -> None:
         answers = attach_registry_name(batch, self.firm_years)
-        in_use = self.panels.history(until=number).groupBy(*PANEL_KEY).agg(F.expr("max(call_id) AS in_use"))
+        stored = self.panels.read(number, matching=batch.select(*PANEL_KEY))
+        in_use = stored.groupBy(*PANEL_KEY).agg(F.expr("max(call_id) AS in_use"))
         newest = best_row(answers.where("reason IS NULL"), PANEL_KEY, "call_id").join(in_use, PANEL_KEY, "left")
 
         def replace_panels() -> None:
@@ -75,8 +75,8 @@ class ConsolidatePanels(StreamJob):
             F.expr("count(parent_company_name_orbis, parent_bvd_id) AS resolved_rows"),
         )
         # A company can stand in several files, so it adds to the total only when it is first seen.
-        seen = self.journal.read(until=number).select(*member).distinct()
-        newcomers = splittable_join(batch.where("bvd_id IS NOT NULL").select(*member).distinct(), seen, member, "left_anti")
+        members = batch.where("bvd_id IS NOT NULL").select(*member)
+        newcomers = members.subtract(self.journal.read(number, matching=members).select(*member).distinct())
         parts = self.totals.read(until=number)
         for part in (added, newcomers.selectExpr(*group, "1L AS companies")):
             parts = parts.unionByName(part, allowMissingColumns=True)

@@ -17,10 +17,11 @@ IDS = ["IN*1", "IN991", "in991", "IN991 ", "A_B", "NA", "_x", "a/b:c", "É%41+",
 IDS += [f"IN{number}" for number in range(45)]
 MODELS = ["gpt-5"] * 6 + ["gpt-5-mini", "gpt-5-nano", "trial-0.3"]
 NAMES = [
-    "Acme Ltd.", "ACME LIMITED", "Acme Ltd", "Acne Ltd.", " Acme Ltd.", "Bharat Iron and Wire Co.", "Bharat Iron & Wire",
-    "Bharat Iron Wires Pvt. Ltd.", "Müller GmbH", "Müller GmbH", "Muller GmbH", 'The "Big" One, Inc.',
-    "Back\\slash \\\"x", "Two\nLines", "Two\r\nLines", "Lone\rReturn", "टाटा Ltd.", "टाटा", "Co. Ltd.", "N/A", "n/a", "NA",
-    " ", "X", "Xy", "#hash", '""', "\U0001f600 Toys", "Ａ Toys", "Long " + "name and " * 300 + "end", "IN1",
+    "Acme Ltd.", "ACME LIMITED", "Acme Ltd", "Acne Ltd.", " Acme Ltd.", "Bharat Iron and Wire Co.",
+    "Bharat Iron & Wire", "Bharat Iron Wires Pvt. Ltd.", "Mu\u0308ller GmbH", "Müller GmbH", "Muller GmbH",
+    'The "Big" One, Inc.', "Back\\slash \\\"x", "Two\nLines", "Two\r\nLines", "Lone\rReturn", "टाटा Ltd.", "टाटा",
+    "Co. Ltd.", "N/A", "n/a", "NA", " ", "X", "Xy", "#hash", '""', "\U0001f600 Toys", "Ａ Toys",
+    "Long " + "name and " * 300 + "end", "IN1",
 ]
 COUNTRIES = ["India"] * 5 + [" india ", "INDIA", "India\t", "USA", "Japan", "Japan", "N/A", " "]
 PERIODS = [
@@ -29,7 +30,8 @@ PERIODS = [
 ]
 SOURCES = [
     "https://www.a.example/x.", "https://a.example/x; http://B.example:80/y?z#w", "['https://a.example/xy', 'http://']",
-    "see (https://c.example/p)... or HTTPS://d.example", "https://www./x https://...", "https://www.www.e.example", "[]",
+    "see (https://c.example/p)... or HTTPS://d.example", "https://www./x https://...",
+    "https://www.www.e.example", "[]",
 ]
 # Two in the morning does not exist on this day in the time zone of the test session.
 START = datetime(2025, 10, 5, 1)
@@ -103,7 +105,9 @@ class _Maker(random.Random):
 
     def reply(self, stage: str) -> dict:
         text = self.answer_text() if stage == "json" else f"# Report\n{' '.join(self.sample(SOURCES, 2))}"
-        texts = self.choices([(None, text), (text,), ("Thinking.", None, text), (None, None), ("", text)], [16, 1, 1, 1, 1])
+        texts = self.choices(
+            [(None, text), (text,), ("Thinking.", None, text), (None, None), ("", text)], [16, 1, 1, 1, 1]
+        )
         counts = self.sample(["input_tokens", "cached_tokens", "output_tokens"], self.randrange(4))
         reply = response(*texts[0], **{count: self.randrange(9000) for count in counts})
         reply["output"].append({"type": "message", "content": self.choice([[], [{"text": None}, {"text": "late"}]])})
@@ -142,12 +146,19 @@ class _Maker(random.Random):
             row = row | {"jv": self.choice([row["jv"], "1.0", "1.5", "nan", "-", "1d", "99999999999"])}
             writer.writerow([row.get(name) for name in header][: self.choice([30] * 9 + [1, 4])])
         text = text.getvalue()
-        damage = [text + 'x,"open\n', text + "," * 30, text + 'a"b,"c"d', ending + text + ending * 2, text.rstrip("\r\n")]
-        return self.choice(["", "", "﻿"]) + self.choice([text] * 8 + damage + ["", ending, '"'])
+        damage = [
+            text + 'x,"open\n', text + "," * 30, text + 'a"b,"c"d', ending + text + ending * 2, text.rstrip("\r\n")
+        ]
+        return self.choice(["", "", "\ufeff"]) + self.choice([text] * 8 + damage + ["", ending, '"'])
 
     def files(self, stems: list[str], content) -> list[dict]:
-        names = [self.choice([stem] * 20 + [f"{stem}.bak", stem.upper(), " copy.".join(stem.rsplit(".", 1))]) for stem in stems]
-        return [{"file_name": name, "modified_at": self.time(), "content": content(name)} for name in dict.fromkeys(names)]
+        names = [
+            self.choice([stem] * 20 + [f"{stem}.bak", stem.upper(), " copy.".join(stem.rsplit(".", 1))])
+            for stem in stems
+        ]
+        return [
+            {"file_name": name, "modified_at": self.time(), "content": content(name)} for name in dict.fromkeys(names)
+        ]
 
     def calls(self) -> list[dict]:
         calls = []
@@ -227,7 +238,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for _ in range(120)
     ]
     reviews = [
-        {"stated_name": make.maybe(NAMES), "registry_name": make.maybe(NAMES), "same_company": make.choice([0, 1, None, 2])}
+        {
+            "stated_name": make.maybe(NAMES),
+            "registry_name": make.maybe(NAMES),
+            "same_company": make.choice([0, 1, None, 2]),
+        }
         for _ in range(60)
     ]
     return {

@@ -7,7 +7,7 @@ from tests.brute_force.responses import file_key, whole_number
 
 def split(content: str) -> tuple[str, list[list[str]]]:
     """A file's status and records."""
-    text = content.removeprefix("﻿")
+    text = content.removeprefix("\ufeff")
     records, cells, cell, quoted, at = [], [], None, False, 0
     while at < len(text):
         step = 2 if text.startswith('""' if quoted else "\r\n", at) else 1
@@ -32,7 +32,11 @@ def split(content: str) -> tuple[str, list[list[str]]]:
 
 
 def csv_files(tables) -> list[tuple[str, str, list[list[str]]]]:
-    return [(file["file_name"], *split(file["content"])) for file in tables["panel_files"] if file["file_name"].endswith(".csv")]
+    return [
+        (file["file_name"], *split(file["content"]))
+        for file in tables["panel_files"]
+        if file["file_name"].endswith(".csv")
+    ]
 
 
 def consolidated(tables) -> list[dict]:

@@ -74,7 +74,9 @@ def whole_number(cell) -> int | None:
 
 
 def _text(cell) -> str | None:
-    return cell if cell is None or isinstance(cell, str) else json.dumps(cell, separators=(",", ":"), ensure_ascii=False)
+    return cell if cell is None or isinstance(cell, str) else json.dumps(
+        cell, separators=(",", ":"), ensure_ascii=False
+    )
 
 
 def _records(table) -> list:
@@ -172,7 +174,9 @@ class Formatter:
     def uncleaned(self, bvd_id: str, model: str, envelope) -> list[dict]:
         if bvd_id not in self.names:
             raise Rejected("unknown_company")
-        rows, identity = owner_rows(envelope), {"bvd_id": bvd_id, "model": model, "company_name_orbis": self.names[bvd_id]}
+        rows, identity = owner_rows(envelope), {
+            "bvd_id": bvd_id, "model": model, "company_name_orbis": self.names[bvd_id]
+        }
         named = [row | identity | {"guo_fav_india": preferred(rows, row)} for row in rows]
         return [row | {column: self.ids.get(row[name]) for name, column in OWNER_IDS.items()} for row in named]
 

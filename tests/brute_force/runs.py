@@ -8,7 +8,9 @@ class Run:
         self.format = Formatter(tables)
         self.companies = sorted(self.format.names)
         self.stored = envelopes(tables)
-        self.old_panels = {key[:2] for file in tables["panel_files"] if (key := file_key(file["file_name"], ("panel.csv",)))}
+        self.old_panels = {
+            key[:2] for file in tables["panel_files"] if (key := file_key(file["file_name"], ("panel.csv",)))
+        }
         self.new_panels = {}
         in_order = sorted(tables["model_calls"], key=lambda call: call["call_id"])
         self.replies = {(call["bvd_id"], call["model"], call["stage"]): call for call in in_order}

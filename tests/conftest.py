@@ -18,7 +18,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("tables", None) or ["sf0.001", "awkward-1"]
+        chosen = metafunc.config.getoption("tables", None) or getattr(metafunc.module, "TABLES", ["awkward-1"])
         metafunc.parametrize("tables", chosen, indirect=True, scope="session")
 
 

@@ -32,7 +32,9 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     first = next(iter(schema))
     dates = {column: NOON for column, kind in schema.items() if kind == "timestamp_ntz"}
     filled = [{first: number, **dates, **row} for number, row in enumerate(rows, 1)]
-    return pa.Table.from_pylist(filled, pa.schema({column: _TYPES.get(kind, _RESPONSE) for column, kind in schema.items()}))
+    return pa.Table.from_pylist(
+        filled, pa.schema({column: _TYPES.get(kind, _RESPONSE) for column, kind in schema.items()})
+    )
 
 
 def frame(spark, name: str, rows: list[dict]) -> DataFrame:

@@ -57,10 +57,18 @@ def test_each_answer_is_formatted_or_rejected(spark, tables):
 
 def test_the_steps_before_cleaning(spark, tables):
     formatter = slow.Formatter(tables)
-    panels = {key[:2]: slow.or_nothing(formatter.uncleaned, *key[:2], stored) for key, stored in slow.envelopes(tables, "json").items()}
+    panels = {
+        key[:2]: slow.or_nothing(formatter.uncleaned, *key[:2], stored)
+        for key, stored in slow.envelopes(tables, "json").items()
+    }
     assert_same_rows(steps.uncleaned_panel(spark, tables.folder), [row for rows in panels.values() for row in rows])
     identified = [
-        {"bvd_id": bvd_id, "model": model, "company_name_orbis": formatter.names[bvd_id], "answer_rows": rows[-1]["row_pos"] + 1}
+        {
+            "bvd_id": bvd_id,
+            "model": model,
+            "company_name_orbis": formatter.names[bvd_id],
+            "answer_rows": rows[-1]["row_pos"] + 1,
+        }
         for (bvd_id, model), rows in panels.items()
         if rows
     ]
@@ -113,7 +121,9 @@ def test_shorter_owner_lists_start_over(spark):
 def test_the_preferred_country_and_the_tie_rule_are_parameters(spark):
     row = answer_row(year=1995, GUO=["J1", "I", "J2"], GUO_country=["Japan", "India", "Japan"])
     owners = explode_owners(answer_rows(_answers(spark, one=json.dumps([row]))))
-    chosen = owners.select("slot", preferred_owner("Japan").alias("last"), preferred_owner("Japan", "keep").alias("keep"))
+    chosen = owners.select(
+        "slot", preferred_owner("Japan").alias("last"), preferred_owner("Japan", "keep").alias("keep")
+    )
     assert tuples_of(chosen) == [(0, "J2", "J1"), (1, "J2", "J2"), (2, "J2", "J2")]
     with pytest.raises(ValueError, match="ties"):
         preferred_owner(ties="first")
@@ -133,11 +143,15 @@ def test_a_company_is_formatted_and_formatting_again_replaces_it(spark, tmp_path
     )
     owners = [("Bharat Co", "IN2"), ("Globex", "US3")]
     registry = Registry(
-        frame(spark, "firm_years", [{"bvd_id_number": bvd_id, "companyname": "Acme Ltd."} for bvd_id in ("IN*1", "IN91")]),
+        frame(
+            spark, "firm_years", [{"bvd_id_number": bvd_id, "companyname": "Acme Ltd."} for bvd_id in ("IN*1", "IN91")]
+        ),
         frame(spark, "control_links", []),
         frame(spark, "ownership_names", [{"companyname": name, "bvd_id_number": bvd_id} for name, bvd_id in owners]),
     )
-    files = [response_file(bvd_id, "json", answer, model) for bvd_id in ("IN*1", "IN91") for model in ("gpt-5", "other")]
+    files = [
+        response_file(bvd_id, "json", answer, model) for bvd_id in ("IN*1", "IN91") for model in ("gpt-5", "other")
+    ]
     workspace = Workspace(spark, str(tmp_path), frame(spark, "response_files", files))
     for _ in range(2):
         format_panels(workspace, registry, model="gpt-5", company_ids=["IN*1"])

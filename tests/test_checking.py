@@ -27,7 +27,9 @@ def test_the_sample_has_the_exact_share_of_every_stratum(spark, tables, tmp_path
     drawn = rows_of(draw_review_sample(read_table(spark, tables.folder, "panel_release"), str(tmp_path)))
 
     units = [(row["model"], row["bvd_id"]) for row in drawn]
-    assert Counter(strata[unit] for unit in set(units)) == {stratum: math.ceil(size / 20) for stratum, size in sizes.items()}
+    assert Counter(strata[unit] for unit in set(units)) == {
+        stratum: math.ceil(size / 20) for stratum, size in sizes.items()
+    }
     for unit, row in zip(units, drawn):
         size = sizes[strata[unit]]
         expected = (strata[unit][1], size, size / math.ceil(size / 20), len(panels[unit]))
@@ -37,7 +39,9 @@ def test_the_sample_has_the_exact_share_of_every_stratum(spark, tables, tmp_path
 
 
 def test_the_sample_depends_on_the_seed_alone_and_favours_no_ids(spark):
-    panel = spark.range(20_000).selectExpr("'m' AS model", "string(id) AS bvd_id", "0 AS jv", "'' AS parent_company_name_orbis")
+    panel = spark.range(20_000).selectExpr(
+        "'m' AS model", "string(id) AS bvd_id", "0 AS jv", "'' AS parent_company_name_orbis"
+    )
     first = tuples_of(review_sample(panel, seed=1), "bvd_id")
     assert first == tuples_of(review_sample(panel.repartition(7), seed=1), "bvd_id")
     assert len(set(first) & set(tuples_of(review_sample(panel, seed=2), "bvd_id"))) < 100
@@ -63,14 +67,20 @@ def test_latency_quantiles(spark, tables):
 
 
 def test_latency_quantiles_of_more_calls_than_the_sketch_holds(spark):
-    columns = ["id AS call_id", "'m' AS model", "'json' AS stage", "string(NULL) AS error", "double(id * id) AS elapsed_s"]
+    columns = [
+        "id AS call_id", "'m' AS model", "'json' AS stage", "string(NULL) AS error", "double(id * id) AS elapsed_s"
+    ]
     (row,) = rows_of(latency_quantiles(spark.range(200_000).selectExpr(*columns)))
     _assert_quantiles(row, [float(number * number) for number in range(200_000)])
 
 
 def test_unsupported_sources(spark, tables):
     stored, cited = slow.envelopes(tables), defaultdict(list)
-    mentioned = {key[:2]: slow.urls(text) for key in stored if key[2] == "websearch" and (text := slow.first_text(stored[key])) is not None}
+    mentioned = {
+        key[:2]: slow.urls(text)
+        for key in stored
+        if key[2] == "websearch" and (text := slow.first_text(stored[key])) is not None
+    }
     for row in slow.per_answer(tables, slow.answer_rows):
         key = (row["bvd_id"], row["model"])
         for url in slow.urls(row["sources"]) - mentioned[key] if key in mentioned else ():
@@ -86,8 +96,8 @@ def test_unsupported_sources(spark, tables):
 def test_claims_are_judged_by_their_best_source(spark, tmp_path):
     # Made-up pages on reserved example hosts.
     pages = {
-        "https://a.example": "<p>MÜLLER &amp; Sons\n<b>Limited</b> owned it from 1995 to 1997.</p><p>A mill opened in 2001.</p>"
-        "<script>Hidden Ltd. 1996</script><li>Since 2005: Globex</li>",
+        "https://a.example": "<p>MÜLLER &amp; Sons\n<b>Limited</b> owned it from 1995 to 1997.</p>"
+        "<p>A mill opened in 2001.</p><script>Hidden Ltd. 1996</script><li>Since 2005: Globex</li>",
     }
     claims = [
         ("A", 1996, "Müller and Sons Ltd.", "https://gone.example, https://a.example", "supported"),
@@ -115,8 +125,10 @@ def test_facts_are_read_from_tables_and_lists(spark):
     reports = {
         "table": "Established in 1980.\n\n| Years | Parents | Owner | JV |\n|---|---|---|---|\n"
         "| 1995-1999 | no parent company | none | 0 |\n"
-        "| 2000-2015 | Iron and Wire (India) Ltd. (India) and Two\nLines (USA) | Iron and Wire (India) Ltd. and Top | 1 |\n",
-        "list": "- **1995 to 2015**: held by Acme Ltd. (seat unknown); ultimate owner: Acme Ltd..\n- 2003 was a good year",
+        "| 2000-2015 | Iron and Wire (India) Ltd. (India) and Two\nLines (USA) "
+        "| Iron and Wire (India) Ltd. and Top | 1 |\n",
+        "list": "- **1995 to 2015**: held by Acme Ltd. (seat unknown); ultimate owner: Acme Ltd..\n"
+        "- 2003 was a good year",
         "prose": "Nothing is known.",
         "absent": None,
     }
@@ -136,11 +148,16 @@ def test_every_statement_of_a_report_can_be_written_again_from_its_facts(spark,
     for fact in rows_of(responses.extract_research_facts(spark, medium_tables.folder).orderBy("statement_pos", "slot")):
         statements[fact["bvd_id"], fact["model"], fact["statement_pos"]].append(fact)
     for key, facts in statements.items():
-        named = [f"{fact['parent_name']} ({fact['parent_country'] or 'seat unknown'})" for fact in facts if fact["parent_name"]]
+        named = [
+            f"{fact['parent_name']} ({fact['parent_country'] or 'seat unknown'})"
+            for fact in facts
+            if fact["parent_name"]
+        ]
         parents, guos = " and ".join(named) or "no parent company", " and ".join(facts[0]["guos"]) or "none"
         first, last, jv = (facts[0][name] for name in ("first_year", "last_year", "jv"))
         as_row = f"| {first}-{last} | {parents} | {guos} | {jv} |"
-        as_item = f"- **{first} to {last}**: {'a joint venture of' if jv else 'held by'} {parents}; ultimate owner: {guos}."
+        relation = "a joint venture of" if jv else "held by"
+        as_item = f"- **{first} to {last}**: {relation} {parents}; ultimate owner: {guos}."
         written[key[:2]].append((as_row, as_item))
 
     reports = {

@@ -10,7 +10,9 @@ from tests.support import rows_of
 
 def test_documents_hold_every_row_in_order(spark, tables):
     companies = defaultdict(list)
-    for row in tables.sql(f"FROM ({queries.COMPANY_CONTEXT_SQL}) ORDER BY year NULLS LAST, firm_row_no, control_row_no"):
+    for row in tables.sql(
+        f"FROM ({queries.COMPANY_CONTEXT_SQL}) ORDER BY year NULLS LAST, firm_row_no, control_row_no"
+    ):
         companies[row["bvd_id"]].append(row)
     documents = rows_of(queries.context_json(spark, tables.folder))
     assert sorted(document["bvd_id"] for document in documents) == sorted(companies)
@@ -26,7 +28,9 @@ def test_research_prompts_depend_on_the_names_alone(spark, tables):
     assert len(rows) == len(tables.sql(queries.FIRST_NAMES_SQL))
     for row in rows:
         names = (row["company_name"], row["company_international_name"])
-        assert all(part in row["prompt"] for part in [*filter(None, names), "1995", "2015", "India", "markdown", *ANSWER])
+        assert all(
+            part in row["prompt"] for part in [*filter(None, names), "1995", "2015", "India", "markdown", *ANSWER]
+        )
         assert prompts.setdefault(names, row["prompt"]) == row["prompt"]
 
 

@@ -25,7 +25,9 @@ def test_every_review_is_scored_by_its_names_alone(spark, tables):
         review = reviews[row["review_id"]]
         assert (row["held_out"], row["same_company"]) == (row["review_id"] % 5 == 0, review["same_company"])
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5)
-        assert scores.setdefault((review["stated_name"] or "", review["registry_name"] or ""), row["score"]) == row["score"]
+        assert scores.setdefault(
+            (review["stated_name"] or "", review["registry_name"] or ""), row["score"]
+        ) == row["score"]
 
 
 def test_name_match_is_accurate_on_held_out_verdicts_and_blind_to_them(spark, large_tables):
@@ -65,7 +67,9 @@ def test_countries_beat_the_commonest_answer_without_seeing_held_out_ones(spark,
     accuracy = np.mean([row["predicted_country"] == row["stated_country"] for row in held_out])
     assert accuracy >= np.mean([row["stated_country"] == commonest for row in held_out]) + 0.1
 
-    marked = panel.join(predicted.selectExpr("name AS parent_company_name_orbis", "held_out"), "parent_company_name_orbis")
+    marked = panel.join(
+        predicted.selectExpr("name AS parent_company_name_orbis", "held_out"), "parent_company_name_orbis"
+    )
     changed = marked.withColumn("parent_company_country", F.expr("if(held_out, 'Atlantis', parent_company_country)"))
     columns = ("name", "predicted_country", "confidence")
     assert tuples_of(impute_owner_country(changed), *columns) == tuples_of(predicted, *columns)
@@ -98,7 +102,10 @@ def test_risk_ranks_later_changes_without_seeing_the_future(spark, large_tables)
     links = read_table(spark, large_tables.folder, "control_links").where("year_of_control <= 2011")
     firms = read_table(spark, large_tables.folder, "firm_years").where("year <= 2011")
     blind = predict_control_change(links.drop("end_year", "row_no"), firms.drop("row_no"))
-    risks = [[row[2] for row in tuples_of(table, "bvd_id", "year", "risk")] for table in (blind, predicted.where("year <= 2011"))]
+    risks = [
+        [row[2] for row in tuples_of(table, "bvd_id", "year", "risk")]
+        for table in (blind, predicted.where("year <= 2011"))
+    ]
     assert risks[0] == pytest.approx(risks[1], abs=1e-4)
 
 

@@ -33,7 +33,9 @@ def test_a_commit_replaces_its_keys_whole_and_compaction_changes_nothing(spark,
 def test_unfinished_and_replayed_commits_change_nothing(spark, ledger):
     ledger.commit(_rows(spark, "('a', 1)"))
     half_written = _rows(spark, "('a', 2)").withColumn("commit_no", F.lit(1).cast("bigint")).write
-    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{ledger.path}/000000001-rows-0")
+    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(
+        f"{ledger.path}/000000001-rows-0"
+    )
     assert tuples_of(ledger.commit(_rows(spark, "('a', 3)"), number=0)) == tuples_of(ledger.read()) == [("a", 1)]
     assert tuples_of(ledger.commit(_rows(spark, "('a', 4)"))) == tuples_of(ledger.read()) == [("a", 4)]
 

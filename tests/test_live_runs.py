@@ -2,15 +2,17 @@
 
 import json
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from ownerline.operators.remote import Pace, TemporaryFailure
 from ownerline.plans.enrichment import research_companies, structure_research
-from ownerline.plans.incremental import refresh_companies, run_incremental
+from ownerline.plans.incremental import enrich_pending, refresh_companies, run_incremental
 from ownerline.plans.responders import ServiceResponder
 from ownerline.plans.workspace import Registry, Workspace
+from ownerline.settings import Study
 from ownerline.sources.ledger import read_published
 from tests.support import answer_response, answer_row, frame, response, tuples_of
 
@@ -47,7 +49,9 @@ class Service:
 def registry(spark) -> Registry:
     firms = [{"bvd_id_number": bvd_id, "year": 1995, "companyname": f"Firm {bvd_id}"} for bvd_id in "ABCD"]
     links = [{"bvd_id_number": "A", "year_of_control": 1995, "orbis_controlling_name": "Known Parent"}]
-    return Registry(frame(spark, "firm_years", firms), frame(spark, "control_links", links), frame(spark, "ownership_names", []))
+    return Registry(
+        frame(spark, "firm_years", firms), frame(spark, "control_links", links), frame(spark, "ownership_names", [])
+    )
 
 
 def test_a_stopped_run_resumes_and_a_refresh_replaces_only_what_it_can(spark, registry, tmp_path):
@@ -91,7 +95,9 @@ def test_a_stopped_run_resumes_and_a_refresh_replaces_only_what_it_can(spark, re
 def test_single_stages_take_chosen_companies_and_never_pay_twice(spark, registry, tmp_path):
     workspace, service = Workspace(spark, f"{tmp_path}/workspace"), Service(tmp_path / "calls", "Owner", range(1), "")
     first = research_companies(workspace, registry, service.responder, "gpt-5-mini", company_ids=["B"])
-    assert tuples_of(first, "bvd_id", "outcome", "research_text", "cost_usd") == [("B", "stored", "Owned by Owner.", 0.00045)]
+    assert tuples_of(first, "bvd_id", "outcome", "research_text", "cost_usd") == [
+        ("B", "stored", "Owned by Owner.", 0.00045)
+    ]
     again = research_companies(workspace, registry, service.responder, "gpt-5-mini", company_ids=["B"])
     assert tuples_of(again, "outcome") == [("reused",)]
     for outcome in ("stored", "reused"):
@@ -101,6 +107,15 @@ def test_single_stages_take_chosen_companies_and_never_pay_twice(spark, registry
     assert workspace.responses.read().dropna(subset=["saved_at", "elapsed_s", "prompt_hash", "content"]).count() == 2
 
 
+def test_a_company_too_large_for_one_prompt_fails_alone(spark, registry, tmp_path):
+    links = [{"bvd_id_number": "B", "year_of_control": 1995, "orbis_controlling_name": "Parent"}] * 3
+    crowded = replace(registry, control_links=frame(spark, "control_links", links))
+    workspace, service = Workspace(spark, f"{tmp_path}/workspace"), Service(tmp_path / "calls", "Owner", range(1), "")
+    progress = enrich_pending(workspace, crowded, service.responder, study=Study(max_context_rows=2))
+    failed = tuples_of(progress.where("status <> 'answered'"), "bvd_id", "status", "reason", "calls")
+    assert failed == [("B", "structure_failed", "context_too_large", 1)]
+
+
 @pytest.mark.parametrize("job", [research_companies, structure_research, run_incremental])
 def test_an_unpriced_model_is_refused_before_any_call(spark, registry, tmp_path, job):
     with pytest.raises(ValueError, match="no price"):

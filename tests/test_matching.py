@@ -83,8 +83,12 @@ def test_similar_company_names(spark, tables):
 def test_no_similar_pair_is_missed_at_any_length(spark):
     chance, letters = random.Random(0), "abcdefghij"
     lengths = [*range(2, 30), *range(60, 160, 7)]
-    stems = ["".join(chance.choices(letters, k=length)) for length in lengths for _ in range(2)] + ["aaa", "aaaa", "abab"]
-    names = [_misspelt(stem, chance.randrange(2 + len(stem) // 20), chance, letters) for stem in stems for _ in range(4)]
-    names += [stem[: round(len(stem) * share)] for stem in stems for share in (0.7, 0.75, 1)]
+    stems = ["".join(chance.choices(letters, k=length)) for length in lengths for _ in range(2)] + [
+        "aaa", "aaaa", "abab"
+    ]
+    names = [
+        _misspelt(stem, chance.randrange(2 + len(stem) // 20), chance, letters) for stem in stems for _ in range(4)
+    ]
+    names += [stem[: int(len(stem) * share + 0.5)] for stem in stems for share in (0.7, 0.75, 1)]
     firms = [{"bvd_id_number": f"ID{number}", "companyname": name} for number, name in enumerate(names)]
     assert_same_rows(similar_companies(frame(spark, "firm_years", firms)), _similar(firms))

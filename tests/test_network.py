@@ -16,7 +16,8 @@ def test_ultimate_owners(spark, tables):
         for company in links.onward:
             tops = [(owner, depth) for owner, depth in links.depths(company).items() if owner not in links.onward]
             expected += [
-                {"year": year, "bvd_id": company, "owner_id": owner, "depth": depth} for owner, depth in tops or [(None, None)]
+                {"year": year, "bvd_id": company, "owner_id": owner, "depth": depth}
+                for owner, depth in tops or [(None, None)]
             ]
     assert_same_rows(network.ultimate_owners(spark, tables.folder), expected)
 
@@ -28,7 +29,13 @@ def test_indirect_holdings(spark, tables):
             for owner, depth in links.depths(company).items():
                 levels.setdefault((year, owner), []).append(depth)
     expected = [
-        {"year": year, "owner_id": owner, "direct_companies": held.count(1), "all_companies": len(held), "max_level": max(held)}
+        {
+            "year": year,
+            "owner_id": owner,
+            "direct_companies": held.count(1),
+            "all_companies": len(held),
+            "max_level": max(held),
+        }
         for (year, owner), held in levels.items()
     ]
     assert_same_rows(network.indirect_holdings(spark, tables.folder), expected)
@@ -38,7 +45,9 @@ def test_business_groups(spark, tables):
     expected = []
     for year, links in yearly_graphs(tables).items():
         for group in links.components():
-            facts = {"group_id": min(group), "group_size": len(group), "group_companies": len(group & links.onward.keys())}
+            facts = {
+                "group_id": min(group), "group_size": len(group), "group_companies": len(group & links.onward.keys())
+            }
             expected += [{"year": year, "entity_id": member} | facts for member in group]
     assert_same_rows(network.business_groups(spark, tables.folder), expected)
 

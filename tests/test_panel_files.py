@@ -34,7 +34,9 @@ def test_audit_panel_files(spark, tables):
             "extra_columns": sorted(columns - PANEL.keys()),
             "reordered": [name for name in columns if name in PANEL] != [name for name in PANEL if name in columns],
         }
-        expected.append({"file_name": name, "status": status} | (findings if status == "ok" else dict.fromkeys(findings)))
+        expected.append(
+            {"file_name": name, "status": status} | (findings if status == "ok" else dict.fromkeys(findings))
+        )
     assert_same_rows(queries.audit_panel_files(spark, tables.folder), expected)
 
 

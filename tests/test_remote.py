@@ -44,7 +44,9 @@ def answer_with(monkeypatch):
 
         def https_open(handler, request):
             sent.append(request)
-            reply = addinfourl(io.BytesIO('{"ok": "é"}'.encode()), message_from_string(headers), request.full_url, status)
+            reply = addinfourl(
+                io.BytesIO('{"ok": "é"}'.encode()), message_from_string(headers), request.full_url, status
+            )
             reply.msg = "canned"
             return reply
 
@@ -74,7 +76,9 @@ def test_overload_is_temporary_and_a_refusal_is_not(answer_with):
         client(REQUEST)
 
 
-@pytest.mark.parametrize("url", ["https://127.0.0.1/", "https://10.1.2.3/x", "https://169.254.1.1/", "file:///etc/hosts"])
+@pytest.mark.parametrize(
+    "url", ["https://127.0.0.1/", "https://10.1.2.3/x", "https://169.254.1.1/", "file:///etc/hosts"]
+)
 def test_cited_urls_cannot_reach_private_addresses(answer_with, url):
     sent = answer_with(200)
     with pytest.raises(ValueError, match="is not a"):

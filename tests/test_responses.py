@@ -28,7 +28,11 @@ def test_import_reports_every_file(spark, tables):
     expected = []
     for file in tables["response_files"]:
         key, envelope = slow.file_key(file["file_name"]), slow.parse(file["content"])
-        problems = {"bad_name": not key, "unreadable": not isinstance(envelope, dict), "no_response": not _has_response(envelope)}
+        problems = {
+            "bad_name": not key,
+            "unreadable": not isinstance(envelope, dict),
+            "no_response": not _has_response(envelope),
+        }
         status = next((problem for problem, applies in problems.items() if applies), "ok")
         envelope = envelope if status == "ok" else {}
         output = slow.dig(envelope, "response", "output")
@@ -73,8 +77,12 @@ def test_token_cost(spark, tables):
 
 def test_cached_tokens_are_charged_on_top(spark):
     body = response("text", input_tokens=20_000, cached_tokens=4_000, output_tokens=16_500)
-    files = frame(spark, "response_files", [response_file("A", "json", body), response_file("A", "json", body, "other")])
-    assert tuples_of(priced_responses(with_response_key(files)), "model", "cost_usd") == [("gpt-5", 0.1905), ("other", None)]
+    files = frame(
+        spark, "response_files", [response_file("A", "json", body), response_file("A", "json", body, "other")]
+    )
+    assert tuples_of(priced_responses(with_response_key(files)), "model", "cost_usd") == [
+        ("gpt-5", 0.1905), ("other", None)
+    ]
 
 
 def test_upsert_keeps_the_newest_success(spark, tables):
@@ -93,7 +101,11 @@ def test_upsert_keeps_the_newest_success(spark, tables):
         expected.append(
             dict(zip(RESPONSE_KEY, key))
             | {"action": "kept" if not is_call else "updated" if had_file else "inserted", "versions": len(contenders)}
-            | {"saved_at": saved_at, "call_id": call_id, "output_tokens": slow.usage(contenders[winner])["output_tokens"]}
+            | {
+                "saved_at": saved_at,
+                "call_id": call_id,
+                "output_tokens": slow.usage(contenders[winner])["output_tokens"],
+            }
         )
     assert_same_rows(queries.upsert_responses(spark, tables.folder), expected)
 

@@ -40,7 +40,13 @@ def test_a_hot_key_is_split_even_against_its_own_aggregate(spark, as_on_a_cluste
 
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_the_master_splits_a_hot_company_on_either_side(spark, as_on_a_cluster, hot_side):
-    columns = ["id AS row_no", "1995 AS year", "1995 AS year_of_control", "text AS companyname", "text AS orbis_controlling_name"]
+    columns = [
+        "id AS row_no",
+        "1995 AS year",
+        "1995 AS year_of_control",
+        "text AS companyname",
+        "text AS orbis_controlling_name",
+    ]
     sides = [
         conform(_skewed(spark).selectExpr(f"{'key' if side == hot_side else 'id'} AS bvd_id_number", *columns), schema)
         for side, schema in enumerate([FIRM_YEARS, CONTROL_LINKS])
@@ -49,19 +55,25 @@ def test_the_master_splits_a_hot_company_on_either_side(spark, as_on_a_cluster,
 
 
 def test_null_keys_can_be_kept_from_multiplying(spark):
-    firms, links = frame(spark, "firm_years", [{}] * 2), frame(spark, "control_links", [{"orbis_controlling_name": "P"}] * 3)
+    firms, links = frame(spark, "firm_years", [{}] * 2), frame(
+        spark, "control_links", [{"orbis_controlling_name": "P"}] * 3
+    )
     assert [build_master(firms, links, match_nulls).count() for match_nulls in (True, False)] == [6, 2]
 
 
 def test_a_hot_owner_is_split_in_the_dictionary_lookup(spark, as_on_a_cluster):
     names = _skewed(spark).selectExpr("id AS row_no", "key AS companyname", "text AS bvd_id_number")
-    looked_up = with_ids_by_name(_skewed(spark), ["text"], F.array("key"), name_dictionary(conform(names, OWNERSHIP_NAMES)))
+    looked_up = with_ids_by_name(
+        _skewed(spark), ["text"], F.array("key"), name_dictionary(conform(names, OWNERSHIP_NAMES))
+    )
     assert "skew=true" in final_plan(looked_up)
 
 
 def test_tiles_spread_a_hot_key_and_lose_no_pair(spark, as_on_a_cluster):
     left = _skewed(spark, 900).select("key", "id")
-    pairs = tiled_join(left, left.toDF("key", "other"), ["key"], tile_rows=20).withColumn("task", F.spark_partition_id())
+    pairs = tiled_join(left, left.toDF("key", "other"), ["key"], tile_rows=20).withColumn(
+        "task", F.spark_partition_id()
+    )
     assert pairs.count() == pairs.select("id", "other").distinct().count() == 300 * 300 + 600
     assert max(size for _, size in pairs.groupBy("task").count().collect()) < 300 * 300 / 8
 
@@ -73,7 +85,9 @@ def test_running_totals_are_exact_across_ranges(spark, as_on_a_cluster):
     assert tuples_of(totals, "id", "place", "total") == expected
 
 
-@pytest.mark.parametrize("name", ["context_json", "explode_owners", "release_diff", "fuzzy_owner_match", "model_agreement"])
+@pytest.mark.parametrize(
+    "name", ["context_json", "explode_owners", "release_diff", "fuzzy_owner_match", "model_agreement"]
+)
 def test_core_plans_stay_in_the_jvm_and_pair_nothing_blindly(spark, medium_tables, name):
     plan = QUERIES[name](spark, medium_tables.folder)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"))

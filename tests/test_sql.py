@@ -7,6 +7,7 @@ import pytest
 from ownerline.cli import QUERIES
 from tests.support import assert_same_rows
 
+TABLES = ["awkward-1", "sf0.001"]
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()

@@ -88,7 +88,8 @@ def test_format_panels(spark, tables, tmp_path):
                 rejects.add((call["call_id"], rejected.reason))
     fixed = [read_table(spark, tables.folder, name) for name in ("firm_years", "ownership_names")]
     job = run_roughly(spark, tmp_path, tables, lambda: FormatPanels(spark, f"{tmp_path}/job", *fixed), "model_calls")
-    assert_same_rows(job.result(), [row for rows in panels.values() for row in rows])
+    for result in (job.result(), queries.stream_format_panels(spark, tables.folder)):
+        assert_same_rows(result, [row for rows in panels.values() for row in rows])
     assert tuples_of(job.rejects.read(), "call_id", "reason") == sorted(rejects)
 
 
@@ -110,7 +111,8 @@ def test_consolidate_panels(spark, tables, tmp_path):
         for (model, year), group in groups.items()
     ]
     job = run_roughly(spark, tmp_path, tables, lambda: ConsolidatePanels(spark, f"{tmp_path}/job"), "panel_files")
-    assert_same_rows(job.result(), totals)
+    for result in (job.result(), queries.stream_consolidate_panels(spark, tables.folder)):
+        assert_same_rows(result, totals)
     assert_same_rows(job.panel(), rows)
     malformed = [(name, status) for name, status, _ in panel_files.csv_files(tables) if status != "ok"]
     assert tuples_of(job.quarantine.read(), "file_name", "status") == sorted(malformed)
