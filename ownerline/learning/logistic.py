@@ -1,7 +1,7 @@
 """Logistic regression whose result is an ordinary column expression."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _COEFFICIENT_DIGITS = 5
 
 
-def fit_probability(training: DataFrame, features: str, label: str, penalty: float = 0.005) -> Column:
+def fit_probability(training: DataFrame, features: str, label: str, penalty: float = 0.01) -> Column:
     """Fit the chance that ``label`` is 1 from the array column ``features``, and return it as an expression.
 
     If the training rows do not show both labels there is nothing to fit, and the chance is their smoothed share.
@@ -18,11 +18,11 @@ def fit_probability(training: DataFrame, features: str, label: str, penalty: flo
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     examples = training.select(array_to_vector(F.col(features)).alias("features"), F.col(label).alias("label"))
-    model = LogisticRegression(regParam=penalty, maxIter=40, tol=1e-5).fit(examples)
-    terms = [
-        f"{features}[{index}] * {weight:.{_COEFFICIENT_DIGITS}f}D" for index, weight in enumerate(model.coefficients)
-    ]
-    return F.expr(f"1 / (1 + exp(-({model.intercept:.{_COEFFICIENT_DIGITS}f}D + {' + '.join(terms)})))")
+    # With few features, reweighted least squares needs a fraction of the passes that a gradient method does.
+    model = GeneralizedLinearRegression(family="binomial", regParam=penalty, maxIter=8, tol=1e-3).fit(examples)
+    intercept, *weights = (f"{value:.{_COEFFICIENT_DIGITS}f}D" for value in (model.intercept, *model.coefficients))
+    terms = [intercept, *(f"{features}[{index}] * {weight}" for index, weight in enumerate(weights))]
+    return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
 def feature_array(expressions: list[str]) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import non_empty
-from ownerline.operators import graph
 from ownerline.operators.dictionary import name_mentions
+from ownerline.operators.graph.components import connected_components
+from ownerline.operators.graph.paths import paths_to_ends
 from ownerline.operators.skew import splittable_join
 from ownerline.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def id_succession(firm_years: DataFrame) -> DataFrame:
             F.expr("max_by(bvd_id_number, struct(year, row_no)) AS next_id"),
         )
     )
-    ends = graph.paths_to_ends(steps.selectExpr("0 AS layer", "old_id AS src", "next_id AS dst"))
+    ends = paths_to_ends(steps.selectExpr("0 AS layer", "old_id AS src", "next_id AS dst"))
     current = ends.selectExpr("src AS old_id", "dst AS current_id", "depth AS hops")
     return steps.join(current, "old_id", "left").selectExpr("*", "current_id IS NULL AS loops")
 
@@ -39,7 +40,7 @@ def alias_clusters(ownership_names: DataFrame, control_links: DataFrame) -> Data
     names = materialize(pairs.groupBy("name").agg(F.expr("min(bvd_id) AS node"), F.expr("sum(count) AS mentions")))
     shared = splittable_join(pairs, names, ["name"]).where("bvd_id <> node")
     components = materialize(
-        graph.connected_components(shared.selectExpr("0 AS layer", "bvd_id AS src", "node AS dst"))
+        connected_components(shared.selectExpr("0 AS layer", "bvd_id AS src", "node AS dst"))
     )
 
     members = splittable_join(names, components, ["node"], "left").withColumn(

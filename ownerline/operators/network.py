@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import non_empty
-from ownerline.operators import graph
-from ownerline.operators.graph import EDGE, NODE, join_at, nodes_at
+from ownerline.operators.graph.components import connected_components, strong_components
+from ownerline.operators.graph.edges import EDGE, NODE, join_at, nodes_at
+from ownerline.operators.graph.page_rank import page_rank
+from ownerline.operators.graph.paths import paths_to_ends, shortest_paths
 from ownerline.operators.history import yearly_links
 from ownerline.operators.skew import splittable_join
 from ownerline.sources.scratch import materialize
@@ -20,14 +22,14 @@ def ultimate_owners(control_links: DataFrame) -> DataFrame:
     """Each company's top owners per year. One whose chains all stay in cycles gets a row with a null owner."""
     edges = _network(control_links)
     companies = edges.select("layer", "src").distinct()
-    return companies.join(graph.paths_to_ends(edges), ["layer", "src"], "left").toDF(
+    return companies.join(paths_to_ends(edges), ["layer", "src"], "left").toDF(
         "year", "bvd_id", "owner_id", "depth"
     )
 
 
 def indirect_holdings(control_links: DataFrame) -> DataFrame:
     """Each controller's pyramid per year: the companies that it holds directly and at all, and its depth."""
-    chains = graph.shortest_paths(_network(control_links))
+    chains = shortest_paths(_network(control_links))
     return chains.groupBy(F.col("layer").alias("year"), F.col("dst").alias("owner_id")).agg(
         F.expr("count_if(depth = 1) AS direct_companies"),
         F.expr("count(*) AS all_companies"),
@@ -39,7 +41,7 @@ def business_groups(control_links: DataFrame) -> DataFrame:
     """The groups that control connects in each year, in either direction, named after their lowest ID."""
     edges = _network(control_links)
     companies = nodes_at(edges, "src").selectExpr("*", "true AS is_company")
-    members = materialize(graph.connected_components(edges).join(companies, NODE, "left"))
+    members = materialize(connected_components(edges).join(companies, NODE, "left"))
     groups = members.groupBy("layer", "component").agg(
         F.expr("min(node) AS group_id"),
         F.expr("count(*) AS group_size"),
@@ -54,7 +56,7 @@ def control_cycles(control_links: DataFrame) -> DataFrame:
     """The rings of companies that control one another in a year, and how many outsiders hold a stake in each."""
     edges = _network(control_links)
     ring = ["layer", "component"]
-    members = materialize(graph.strong_components(edges).selectExpr("layer", "src AS node", "component").distinct())
+    members = materialize(strong_components(edges).selectExpr("layer", "src AS node", "component").distinct())
     upward = join_at(join_at(edges, "src", members), "dst", members.toDF(*NODE, "owner_ring"), "left")
     outside = upward.groupBy(*ring).agg(
         F.expr("count(DISTINCT if(owner_ring = component, NULL, dst)) AS outside_owners")
@@ -69,8 +71,8 @@ def guo_chain_check(panel: DataFrame, control_links: DataFrame) -> DataFrame:
     """Whether the registry's chain of control leads from each company to the ultimate owner that the panel names."""
     edges = _network(control_links)
     stated = panel.where(non_empty("guo_bvd_id")).where("year IS NOT NULL")
-    claims = stated.selectExpr("model", "year AS layer", "bvd_id AS src", "guo_bvd_id AS dst").distinct()
-    chains = graph.shortest_paths(edges, first_edges=join_at(edges, "src", nodes_at(claims, "src"), "left_semi"))
+    claims = materialize(stated.selectExpr("model", "year AS layer", "bvd_id AS src", "guo_bvd_id AS dst").distinct())
+    chains = shortest_paths(edges, wanted=claims)
     controlled = nodes_at(edges, "src")
     checked = join_at(claims, "src", controlled.selectExpr("*", "true AS has_links"), "left")
     checked = join_at(checked, "dst", controlled.selectExpr("*", "true AS is_controlled"), "left")
@@ -88,4 +90,4 @@ def guo_chain_check(panel: DataFrame, control_links: DataFrame) -> DataFrame:
 def owner_influence(control_links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each entity's PageRank in its year, with weight flowing from companies to their controllers."""
     edges = yearly_links(control_links).toDF(*EDGE)
-    return graph.page_rank(edges, iterations, damping).toDF("year", "entity_id", "score")
+    return page_rank(edges, iterations, damping).toDF("year", "entity_id", "score")

@@ -12,7 +12,6 @@ _DIALECT = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -24,17 +23,17 @@ def write_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> No
 
     Cells may hold line breaks, so readers cannot split a file; ``rows_per_file`` keeps each one a task's work.
     """
-    storage.require_replaceable(table.sparkSession, path)
-    table.write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
+    with storage.replacing_export(table.sparkSession, path) as folder:
+        table.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS
+    spark: SparkSession, path: str, schema: Schema, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS, line_end: str = "\n"
 ) -> DataFrame:
     """Read a file or folder whose header names the schema's columns in order; another header is an error.
 
     Numbers are read by way of text, because writers without nullable integers print years as ``1996.0``.
     """
-    reader = spark.read.schema(ddl(dict.fromkeys(schema, "string")))
-    texts = tokens_to_null(reader.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path), null_tokens)
-    return from_texts(texts, schema)
+    reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False)
+    texts = reader.schema(ddl(dict.fromkeys(schema, "string"))).csv(path)
+    return from_texts(tokens_to_null(texts, null_tokens), schema)

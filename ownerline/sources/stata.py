@@ -32,7 +32,6 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
     if unfit := [name for name in table.columns if not _VARIABLE_NAME.fullmatch(name)]:
         raise ValueError(f"Stata does not allow these column names: {', '.join(unfit)}")
     spark = table.sparkSession
-    storage.require_replaceable(spark, path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, bytes_per_file):
@@ -40,16 +39,14 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
 
     # The text writer copies bytes unchanged and ends each record with the line separator. With one record per
     # file and the closing tag as separator, the files go through Spark's commit protocol and survive task retries.
-    options = {"lineSep": CLOSING_TAG, "maxRecordsPerFile": 1, "compression": "none"}
-    options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = False
     files = table.mapInArrow(encode, "file binary").select(F.col("file").cast("string"))
-    files.write.mode("overwrite").options(**options).text(path)
-    for file in [f"{path}/{name}" for name in storage.names_in(spark, path) if name.endswith(".txt")]:
-        if not storage.size_in_bytes(spark, file):
-            # Spark's first task leaves a file even if it has no rows.
-            storage.write_small_file(spark, file, stata_file(to_arrow_schema(table.schema).empty_table()))
-        storage.rename(spark, file, f"{file.removesuffix('.txt')}.dta")
-    storage.write_small_file(spark, f"{path}/_SUCCESS")
+    with storage.replacing_export(spark, path) as folder:
+        files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=CLOSING_TAG)
+        for file in [f"{folder}/{name}" for name in storage.names_in(spark, folder) if name.endswith(".txt")]:
+            if not storage.size_in_bytes(spark, file):
+                # Spark's first task leaves a file even if it has no rows.
+                storage.write_small_file(spark, file, stata_file(to_arrow_schema(table.schema).empty_table()))
+            storage.rename(spark, file, f"{file.removesuffix('.txt')}.dta")
 
 
 def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:

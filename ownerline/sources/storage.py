@@ -1,6 +1,8 @@
 """File metadata through the file systems that the session itself is configured for."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,14 +48,24 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def write_small_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, located = locate(spark, path)
     with closing(file_system.create(located)) as file:
         file.write(content)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to publish over anything but an earlier export, so that a mistyped path costs no data."""
-    foreign = [name for name in names_in(spark, path) if not name.startswith(("part-", "_SUCCESS", "_temporary"))]
-    if foreign:
+@contextmanager
+def replacing_export(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write an export into, which takes the place of ``path`` once the block completes.
+
+    A failed export leaves the earlier one in place. After a successful one the earlier one stays beside it as
+    ``<path>.superseded-<id>``, so nothing is ever removed. A folder that holds anything but an export is refused.
+    """
+    if foreign := [name for name in names_in(spark, path) if not name.startswith(("part-", "_SUCCESS"))]:
         raise FileExistsError(f"{path} holds {foreign[0]!r}, which no export wrote; choose another output path")
+    path, export_id = path.rstrip("/"), uuid.uuid4().hex
+    unfinished = f"{path}.unfinished-{export_id}"
+    yield unfinished
+    if exists(spark, path):
+        rename(spark, path, f"{path}.superseded-{export_id}")
+    rename(spark, unfinished, path)

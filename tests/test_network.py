@@ -4,7 +4,8 @@ from itertools import pairwise
 
 import pytest
 
-from ownerline.operators import graph
+from ownerline.operators.graph.components import connected_components, strong_components
+from ownerline.operators.graph.paths import paths_to_ends, shortest_paths
 from ownerline.queries import names, network
 from tests.brute_force.graphs import Graph, yearly_graphs
 from tests.support import assert_same_rows, tuples_of
@@ -127,8 +128,8 @@ def test_paths_of_any_length(hard_shapes):
         for source in links.onward
         for target, depth in links.depths(source).items()
     )
-    assert tuples_of(graph.shortest_paths(edges)) == paths
-    assert tuples_of(graph.paths_to_ends(edges)) == [path for path in paths if path[2] not in graphs[path[0]].onward]
+    assert tuples_of(shortest_paths(edges)) == paths
+    assert tuples_of(paths_to_ends(edges)) == [path for path in paths if path[2] not in graphs[path[0]].onward]
 
 
 def test_components_of_any_shape(hard_shapes):
@@ -140,6 +141,6 @@ def test_components_of_any_shape(hard_shapes):
 
     edges, graphs = hard_shapes
     connected = {(layer, frozenset(group)) for layer, links in enumerate(graphs) for group in links.components()}
-    assert groups(graph.connected_components(edges)) == connected
+    assert groups(connected_components(edges)) == connected
     rings = {(layer, ring) for layer, links in enumerate(graphs) for ring in links.rings()}
-    assert groups(graph.strong_components(edges).select("layer", "src", "component")) == rings
+    assert groups(strong_components(edges).select("layer", "src", "component")) == rings
