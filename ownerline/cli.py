@@ -1,34 +1,36 @@
 """The command line: ``python -m ownerline <job> ...``."""
 
 import argparse
-import importlib
-import inspect
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.operators.frames import empty_frame
+from ownerline.operators.release import as_release, files_as_release
 from ownerline.operators.remote import Pace
 from ownerline.plans import checking, enrichment, formatting, incremental, master, release, responses
 from ownerline.plans.responders import ReplayResponder, Responder, ServiceResponder
 from ownerline.plans.workspace import Registry, Workspace
+from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import INPUT_TABLES
 from ownerline.session import session_builder
 from ownerline.settings import DEFAULT_MODEL, STUDY, Study
 from ownerline.sources.company_files import write_company_files
-from ownerline.sources.tables import read_input
+from ownerline.sources.tables import read_input, read_table, stream_table, write_table
 from ownerline.sources.web import ModelClient
-
-_QUERY_MODULES = (
-    "master", "enrichment", "responses", "backlog", "calls", "release", "names", "quality", "history", "ownership",
-    "network", "learning", "streams", "steps",
-)
-
-QUERIES = {
-    name: function
-    for module in (importlib.import_module(f"ownerline.queries.{area}") for area in _QUERY_MODULES)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+from ownerline.streaming.calls import CompanySessions, HourlySpend, RefreshStatus, StoreResponses
+from ownerline.streaming.dictionary import NameDictionary
+from ownerline.streaming.panels import ConsolidatePanels, FormatPanels
+
+# Each streaming job with the tables that it follows and those that it takes as fixed.
+_STREAMS = {
+    "responses": (StoreResponses, ["model_calls"], []),
+    "panels": (FormatPanels, ["model_calls"], ["firm_years", "ownership_names"]),
+    "files": (ConsolidatePanels, ["panel_files"], []),
+    "spend": (HourlySpend, ["model_calls"], []),
+    "sessions": (CompanySessions, ["model_calls"], []),
+    "refreshes": (RefreshStatus, ["refresh_requests", "model_calls"], []),
+    "dictionary": (NameDictionary, ["ownership_names"], []),
 }
 
 _OPTIONS = {
@@ -46,6 +48,7 @@ _OPTIONS = {
     "model": {"default": DEFAULT_MODEL},
     "company": {"action": "append", "help": "only this company ID; may be repeated"},
     "limit": {"type": int, "help": "take at most this many pending companies"},
+    "seed": {"type": int, "default": 0},
     "endpoint": {"help": "the URL of the hosted model"},
     "key_variable": {"help": "the environment variable of the executors that holds the endpoint's key"},
     "calls_per_minute": {"type": float, "default": Pace.calls_per_minute},
@@ -101,6 +104,12 @@ def _tally(table: DataFrame, *columns: str) -> None:
     table.groupBy(*columns).count().orderBy(*columns).show(100, truncate=False)
 
 
+def _keep_for_queries(rows: DataFrame, given: _Arguments) -> None:
+    """Write published rows as ``panel_release.parquet`` too, so that queries can run on the output folder."""
+    write_table(files_as_release(rows), given.output, "panel_release")
+    print(f"{rows.count()} panel rows published")
+
+
 def _validate(given: _Arguments) -> None:
     """Flag the raw rows that the master would lose, multiply or misplace."""
     _tally(master.validate_inputs(*map(given.table, _RAW), given.output, given.study()), "table_name", "rule")
@@ -157,17 +166,38 @@ def _export(given: _Arguments) -> None:
 def _consolidate(given: _Arguments) -> None:
     """Merge a folder of company files and publish it as CSV and .dta."""
     merged = release.consolidate_panels(given.table("panel_files"), given.output, given.name)
+    _keep_for_queries(merged.rows, given)
     print(f"{merged.files_merged} files merged")
 
 
 def _publish(given: _Arguments) -> None:
     """Publish the workspace's panels, with any older company files, as CSV and .dta."""
-    _tally(release.publish_release(given.open_workspace(), given.output, given.name), "is_new")
+    _keep_for_queries(release.publish_release(given.open_workspace(), given.output, given.name), given)
 
 
 def _release(given: _Arguments) -> None:
     """Run the whole chain from raw tables to the published panel."""
-    _tally(release.build_release(*given.for_calls(), given.output, given.name, given.model, given.study()), "is_new")
+    rows = release.build_release(*given.for_calls(), given.output, given.name, given.model, given.study())
+    _keep_for_queries(rows, given)
+
+
+def _update(given: _Arguments) -> None:
+    """Replace companies of the published panel by their newer files."""
+    updated = release.update_release(given.table("panel_release"), given.table("panel_files"), given.output)
+    write_table(as_release(updated, "source_row"), given.output, "panel_release")
+    _tally(updated, "origin")
+
+
+def _backfill(given: _Arguments) -> None:
+    """Fill the published panel's missing owner IDs from the name dictionary."""
+    filled = release.backfill_release(given.table("panel_release"), given.table("ownership_names"), given.output)
+    write_table(filled, given.output, "panel_release")
+    _tally(filled, "filled", "conflicts")
+
+
+def _sample(given: _Arguments) -> None:
+    """Draw company panels whose sources are to be checked by hand."""
+    _tally(checking.draw_review_sample(given.table("panel_release"), given.output, given.seed), "model", "stratum")
 
 
 def _verify(given: _Arguments) -> None:
@@ -191,6 +221,9 @@ _JOBS = {
     "consolidate": (_consolidate, ("panel_files", "output"), ("name",)),
     "publish": (_publish, ("workspace", "output"), ("name", "panel_files")),
     "release": (_release, ("workspace", *_RAW, "ownership_names", "output"), ("name", *_CALLING)),
+    "update": (_update, ("panel_release", "panel_files", "output"), ()),
+    "backfill": (_backfill, ("panel_release", "ownership_names", "output"), ()),
+    "sample": (_sample, ("panel_release", "output"), ("seed",)),
     "verify": (_verify, ("panel_release", "output"), _PACE),
 }
 
@@ -204,6 +237,17 @@ def _query(given: _Arguments) -> None:
         result.show()
 
 
+def _follow(given: _Arguments) -> None:
+    """Run or resume a streaming job on a folder of input tables."""
+    new_job, streamed, fixed = _STREAMS[given.stream]
+    job = new_job(given.spark, given.output, *(read_table(given.spark, given.tables, name) for name in fixed))
+    streams = [stream_table(given.spark, given.tables, name) for name in streamed]
+    if given.every:
+        job.start(*streams, processingTime=given.every).awaitTermination()
+    else:
+        job.catch_up(*streams).show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ownerline", description="Company-by-year ownership panels on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -213,6 +257,13 @@ def _parser() -> argparse.ArgumentParser:
         for option in (*required, *optional):
             command.add_argument(f"--{option.replace('_', '-')}", required=option in required, **_OPTIONS[option])
 
+    command = commands.add_parser("follow", help=_follow.__doc__, description=_follow.__doc__)
+    command.set_defaults(job=_follow)
+    command.add_argument("stream", choices=_STREAMS)
+    command.add_argument("tables", help="the folder that holds <table>.parquet")
+    command.add_argument("--output", required=True, help="the folder for the job's checkpoint and tables")
+    command.add_argument("--every", help='keep running at an interval such as "1 minute" instead of catching up once')
+
     listing = "\n".join(f"  {name}: {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items())
     command = commands.add_parser(
         "query",

@@ -1,5 +1,7 @@
 """Grouping companies into typical paths of foreign ownership."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -27,8 +29,8 @@ def cluster_paths(paths: DataFrame, clusters: int = 6, starts: int = 4, seed: in
     distinct = WorkingTable(paths.groupBy("path").agg(F.expr("double(count(*)) AS copies")))
     points = distinct.frame.withColumn("features", array_to_vector(F.col("path")))
     if distinct.rows > 1:
-        fits = [KMeans(k=clusters, weightCol="copies", seed=seed + start) for start in range(starts)]
-        models = together(paths.sparkSession, *[lambda fit=fit: fit.fit(points) for fit in fits])
+        estimators = [KMeans(k=clusters, weightCol="copies", seed=seed + start) for start in range(starts)]
+        models = together(paths.sparkSession, *[partial(estimator.fit, points) for estimator in estimators])
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = points.withColumn("prediction", F.lit(0))

@@ -35,7 +35,7 @@ def unresolved_owners(panel: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.expr("min(year) AS first_year"),
         F.expr("max(year) AS last_year"),
     )
-    missing = names.join(dictionary, "name", "left_anti")
+    missing = materialize(names.join(dictionary, "name", "left_anti"))
     # Ranks come from the histogram of the counts, which has at most sqrt(2n) rows for n mentions.
     ahead = Window.orderBy(F.desc("companies"))
     ranks = missing.groupBy("companies").count().select(

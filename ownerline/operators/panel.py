@@ -46,9 +46,9 @@ def unify_countries(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     return panel.replace(dict(study.country_aliases), subset=_COUNTRIES)
 
 
-def attach_registry_name(answers: DataFrame, firm_years: DataFrame) -> DataFrame:
-    """Add ``company_name_orbis`` to decoded answers, and reject those of companies that the registry lacks."""
-    registry = first_names(firm_years).selectExpr("bvd_id", "company_name AS company_name_orbis", "true AS is_known")
+def attach_registry_name(answers: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``company_name_orbis`` from the registry's first ``names``, and reject the answers of other companies."""
+    registry = names.selectExpr("bvd_id", "company_name AS company_name_orbis", "true AS is_known")
     verdict = {
         "reason": F.expr("if(is_known, reason, 'unknown_company')"),
         "missing": F.expr("if(is_known, missing, NULL)"),
@@ -64,7 +64,7 @@ def without_usable_content(answers: DataFrame) -> DataFrame:
 
 def check_answers(stored: DataFrame, firm_years: DataFrame) -> DataFrame:
     """Each envelope as the ``rows`` of a usable answer, or as the ``reason`` and ``content`` of a rejected one."""
-    return without_usable_content(attach_registry_name(read_answers(stored), firm_years))
+    return without_usable_content(attach_registry_name(read_answers(stored), first_names(firm_years)))
 
 
 def resolved_rows(

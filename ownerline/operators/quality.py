@@ -8,6 +8,7 @@ from ownerline.functions.periods import period_parts, study_years
 from ownerline.operators.skew import running_totals, splittable_join
 from ownerline.schemas import COMPANY_YEAR
 from ownerline.settings import STUDY, Study
+from ownerline.sources.scratch import materialize
 
 COMPARED_FIELDS = (
     "establishment_year", "company_name", "parent_company_name_orbis", "parent_company_country", "jv", "guo",
@@ -161,7 +162,7 @@ def review_sample(panel: DataFrame, seed: int = 0, one_in: int = 20) -> DataFram
         "CASE WHEN any(jv = 1) THEN 'joint_venture' WHEN any(parent_company_name_orbis <> '') THEN 'subsidiary' "
         "ELSE 'independent' END AS stratum"
     )
-    units = panel.groupBy("model", "bvd_id").agg(F.expr(stratum), F.expr("count(*) AS panel_rows"))
+    units = materialize(panel.groupBy("model", "bvd_id").agg(F.expr(stratum), F.expr("count(*) AS panel_rows")))
     shuffled = units.withColumn("lot", F.xxhash64(F.lit(seed), "model", "bvd_id"))
     ranked = running_totals(shuffled, ["lot", "bvd_id"], {"draw_no": "1"}, within=("model", "stratum"))
     sizes = units.groupBy("model", "stratum").agg(

@@ -4,8 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import sorted_values
+from ownerline.operators.panel_files import with_panel_key
 from ownerline.operators.skew import splittable_join
-from ownerline.schemas import PANEL, PANEL_KEY
+from ownerline.schemas import PANEL, PANEL_KEY, PANEL_RELEASE
+
+
+def as_release(rows: DataFrame, position: str) -> DataFrame:
+    """Panel rows in the shape of ``panel_release``. ``row_no`` has gaps, and follows ``position`` within a panel."""
+    ordered = rows.orderBy(*PANEL_KEY, position)
+    return ordered.withColumn("row_no", F.monotonically_increasing_id()).selectExpr(*PANEL_RELEASE)
+
+
+def files_as_release(file_rows: DataFrame) -> DataFrame:
+    """Consolidated rows in the shape of ``panel_release``. Copies and other misnamed files are left out."""
+    return as_release(with_panel_key(file_rows.drop("bvd_id")), "row_pos")
 
 
 def replace_companies(release: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -23,11 +35,8 @@ def release_diff(release: DataFrame, incoming: DataFrame) -> DataFrame:
     """The years whose parents or ultimate owners differ, for the companies and models that both sides have."""
     owners = [*PANEL_KEY, "year", "parent_company_name_orbis", "guo"]
     rows = release.selectExpr(*owners, "'old' AS side").unionByName(incoming.selectExpr(*owners, "'new' AS side"))
-    sides = rows.groupBy(*PANEL_KEY, "year", "side").agg(
-        F.struct(sorted_values("parent_company_name_orbis").alias("parents"), sorted_values("guo").alias("guos")).alias(
-            "owners"
-        )
-    )
+    lists = F.struct(sorted_values("parent_company_name_orbis").alias("parents"), sorted_values("guo").alias("guos"))
+    sides = rows.groupBy(*PANEL_KEY, "year", "side").agg(lists.alias("owners"))
     # From here a company has at most two rows per year, so one shuffle by company serves both steps.
     years = sides.repartition(*PANEL_KEY).groupBy(*PANEL_KEY, "year").agg(
         *[F.expr(f"first(if(side = '{side}', owners, NULL), true) AS {side}") for side in ("old", "new")]

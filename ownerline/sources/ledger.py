@@ -31,16 +31,21 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: list[str] | None = None):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
-        self._complete: dict[str, _Commit] = {}
+        self._complete: set[str] = set()
 
     def _commits(self, until: int | None = None) -> list[_Commit]:
         """The complete commits before ``until``, from the last snapshot on."""
-        for name in storage.names_in(self.spark, self.path):
-            folder, parts = f"{self.path}/{name}", _FOLDER_NAME.fullmatch(name)
-            if parts and name not in self._complete and storage.exists(self.spark, f"{folder}/_SUCCESS"):
-                self._complete[name] = _Commit(int(parts["number"]), parts["kind"] == "snapshot", folder)
-        commits = sorted(commit for commit in self._complete.values() if until is None or commit.number < until)
-        return commits[max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0) :]
+        commits = []
+        for parts in filter(None, map(_FOLDER_NAME.fullmatch, reversed(storage.names_in(self.spark, self.path)))):
+            commit = _Commit(int(parts["number"]), parts["kind"] == "snapshot", f"{self.path}/{parts[0]}")
+            if until is not None and commit.number >= until:
+                continue
+            if commit.folder in self._complete or storage.exists(self.spark, f"{commit.folder}/_SUCCESS"):
+                self._complete.add(commit.folder)
+                commits.append(commit)
+                if commit.is_snapshot:
+                    break
+        return commits[::-1]
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex}"

@@ -28,6 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def write_table(table: DataFrame, data_dir: str, name: str) -> None:
+    """Make a DataFrame one of the input tables of a folder, in place of an earlier one."""
+    with storage.replacing_export(table.sparkSession, table_path(data_dir, name)) as folder:
+        conform(table, INPUT_TABLES[name]).write.parquet(folder)
+
+
 def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """An input table from a path of its own, with its declared schema.
 

@@ -1,18 +1,21 @@
 """Jobs that keep panels current as answers and company files arrive."""
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.operators.answers import read_answers
 from ownerline.operators.dictionary import name_dictionary
 from ownerline.operators.frames import best_row
+from ownerline.operators.master import first_names
 from ownerline.operators.panel import attach_registry_name, format_answers, without_usable_content
 from ownerline.operators.panel_files import malformed_files, parse_files, sound_rows
 from ownerline.operators.responses import logged_replies, reply_records
 from ownerline.schemas import ANSWER, BAD_ANSWERS, BAD_FILES, FILE_ROWS, FORMATTED_PANEL, PANEL_KEY, ddl
 from ownerline.session import together
 from ownerline.settings import STRUCTURE, STUDY, Study
-from ownerline.sources.scratch import WorkingTable
+from ownerline.sources.scratch import WorkingTable, materialize
 from ownerline.streaming.job import StreamJob
 
 DECODED_ANSWERS = {"call_id": "bigint", **BAD_ANSWERS, "rows": f"array<struct<{ddl(ANSWER).lower()}>>"}
@@ -27,25 +30,32 @@ class FormatPanels(StreamJob):
         self, spark: SparkSession, folder: str, firm_years: DataFrame, ownership_names: DataFrame, study: Study = STUDY
     ):
         super().__init__(spark, folder)
-        self.firm_years, self.dictionary, self.study = firm_years, name_dictionary(ownership_names), study
+        self.firm_years, self.ownership_names, self.study = firm_years, ownership_names, study
         self.journal = self.table("answers", DECODED_ANSWERS)
         self.panels = self.table("panels", {"model": "string", "call_id": "bigint", **FORMATTED_PANEL}, PANEL_KEY)
         self.rejects = self.table("rejected_answers", {"call_id": "bigint", **BAD_ANSWERS})
 
+    @cached_property
+    def _lookups(self) -> list[DataFrame]:
+        """The registry names and the dictionary. Their tables are fixed, so they are built once for all batches."""
+        tables = (first_names(self.firm_years), name_dictionary(self.ownership_names))
+        return together(self.spark, *[partial(materialize, table) for table in tables])
+
     def prepare(self, model_calls: DataFrame) -> DataFrame:
         answered = model_calls.where((F.col("stage") == STRUCTURE) & F.col("error").isNull())
         stored = reply_records(logged_replies(answered.dropDuplicates(["call_id"])))
         return without_usable_content(read_answers(stored.select("call_id", *PANEL_KEY, "content")))
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        answers = attach_registry_name(batch, self.firm_years)
+        names, dictionary = self._lookups
+        answers = attach_registry_name(batch, names)
         stored = self.panels.read(number, matching=batch.select(*PANEL_KEY))
         in_use = stored.groupBy(*PANEL_KEY).agg(F.expr("max(call_id) AS in_use"))
         newest = best_row(answers.where("reason IS NULL"), PANEL_KEY, "call_id").join(in_use, PANEL_KEY, "left")
 
         def replace_panels() -> None:
             newer = WorkingTable(newest.where("in_use IS NULL OR call_id > in_use"))
-            self.panels.commit(format_answers(newer.frame, self.dictionary, self.study, carry=("call_id",)), number)
+            self.panels.commit(format_answers(newer.frame, dictionary, self.study, carry=("call_id",)), number)
             newer.discard()
 
         together(self.spark, replace_panels, lambda: self.rejects.commit(answers.where("reason IS NOT NULL"), number))

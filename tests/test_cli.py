@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from ownerline.cli import main
+from ownerline.sources.tables import read_table
 from tests.support import Tables, answer_response, answer_row, response, response_file
 
 
@@ -29,6 +30,10 @@ def test_from_raw_tables_to_a_published_panel(spark, tmp_path, capsys):
         ["IN*1", "Alpha", "Beta"],
         ["IN*1", "Beta", "Beta"],
     ]
+    queried = read_table(spark, f"{tmp_path}/output", "panel_release").orderBy("row_no").collect()
+    assert [(row.bvd_id, row.model, row.guo) for row in queried] == [
+        ("IN*1", "gpt-5", name) for name in ("Alpha", "Beta")
+    ]
 
 
 def test_a_query_is_run_by_name(spark, medium_tables, tmp_path):

@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ownerline.cli import QUERIES
 from ownerline.operators.dictionary import name_dictionary, with_ids_by_name
 from ownerline.operators.frames import conform
 from ownerline.operators.master import build_master
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
+from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
 from tests.support import final_plan, frame, tuples_of
 

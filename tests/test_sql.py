@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from ownerline.cli import QUERIES
+from ownerline.queries.catalog import QUERIES
 from tests.support import assert_same_rows
 
 TABLES = ["awkward-1", "sf0.001"]
