@@ -26,11 +26,9 @@ def _shortest(*paths: DataFrame) -> DataFrame:
     return merged.groupBy(*[name for name in merged.columns if name != "depth"]).agg(F.expr("min(depth) AS depth"))
 
 
-def shortest_paths(edges: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The ``depth`` of the shortest path from every node to every other node that it reaches.
 
-    With ``wanted``, a table of edges, only paths from one of its sources to one of its targets are returned.
-
     The search runs on the inner edges, and the first edge of each path is put in front at the end. The known radius
     doubles in each iteration while the rim is about the size of the graph. Where paths fan out more, it grows by
     single edges, which keeps the join no larger than a breadth-first search's.
@@ -45,21 +43,17 @@ def shortest_paths(edges: DataFrame, wanted: DataFrame | None = None) -> DataFra
         known, rim = known.unionByName(found.frame), found.frame.where(f"depth = {radius}")
         rim_size = found.measured["rim"]
     direct = edges.selectExpr(*EDGE, "1 AS depth")
-    if wanted is not None:
-        direct = join_at(direct, "src", nodes_at(wanted, "src"), "left_semi")
-        known = join_at(known, "dst", nodes_at(wanted, "dst"), "left_semi")
     return _shortest(direct, _continued(direct, known)).where("src <> dst")
 
 
-def paths_to_ends(edges: DataFrame) -> DataFrame:
-    """The ``depth`` of the shortest path from every node to each node that it reaches and that has no edge out.
+def _finished_paths(steps: DataFrame) -> DataFrame:
+    """The shortest paths that take any number of unfinished ``steps`` and then one that ``is_finished``.
 
     Nodes take over the finished paths of their successors until none improves, which is exact for any graph, cycles
     included. To cross long chains quickly, nodes with few successors also keep jumps that double in length each
     time. The nodes in between are never kept, so the work stays in proportion to the result.
     """
-    marked = join_at(edges, "dst", nodes_at(edges, "src").selectExpr("*", "true AS goes_on"), "left")
-    direct = materialize(marked.selectExpr(*EDGE, "goes_on IS NULL AS is_finished", "1 AS depth"))
+    direct = materialize(steps.selectExpr(*EDGE, "is_finished", "1 AS depth"))
     progress = {"found": "count_if(is_finished)", "length": "sum(if(is_finished, depth, NULL))"}
     inner = paths = WorkingTable(inner_edges(direct), **progress)
     while paths.measured["found"]:
@@ -76,3 +70,16 @@ def paths_to_ends(edges: DataFrame) -> DataFrame:
             break
     beyond = _continued(direct.where("NOT is_finished"), paths.frame.where("is_finished"))
     return _shortest(direct.where("is_finished"), beyond).drop("is_finished")
+
+
+def paths_to_ends(edges: DataFrame) -> DataFrame:
+    """The ``depth`` of the shortest path from every node to each node that it reaches and that has no edge out."""
+    marked = join_at(edges, "dst", nodes_at(edges, "src").selectExpr("*", "true AS goes_on"), "left")
+    return _finished_paths(marked.selectExpr("*", "goes_on IS NULL AS is_finished"))
+
+
+def paths_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The ``depth`` of the shortest path from every node to each other node among ``targets`` that it reaches."""
+    arriving = join_at(edges, "dst", targets, "left_semi").selectExpr("*", "true AS is_finished")
+    passing = join_at(edges, "dst", nodes_at(edges, "src"), "left_semi").selectExpr("*", "false AS is_finished")
+    return _finished_paths(arriving.unionByName(passing)).where("src <> dst")

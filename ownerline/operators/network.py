@@ -7,7 +7,7 @@ from ownerline.functions.cells import non_empty
 from ownerline.operators.graph.components import connected_components, strong_components
 from ownerline.operators.graph.edges import EDGE, NODE, join_at, nodes_at
 from ownerline.operators.graph.page_rank import page_rank
-from ownerline.operators.graph.paths import paths_to_ends, shortest_paths
+from ownerline.operators.graph.paths import paths_to, paths_to_ends, shortest_paths
 from ownerline.operators.history import yearly_links
 from ownerline.operators.skew import splittable_join
 from ownerline.sources.scratch import materialize
@@ -72,7 +72,7 @@ def guo_chain_check(panel: DataFrame, control_links: DataFrame) -> DataFrame:
     edges = _network(control_links)
     stated = panel.where(non_empty("guo_bvd_id")).where("year IS NOT NULL")
     claims = materialize(stated.selectExpr("model", "year AS layer", "bvd_id AS src", "guo_bvd_id AS dst").distinct())
-    chains = shortest_paths(edges, wanted=claims)
+    chains = paths_to(edges, nodes_at(claims, "dst"))
     controlled = nodes_at(edges, "src")
     checked = join_at(claims, "src", controlled.selectExpr("*", "true AS has_links"), "left")
     checked = join_at(checked, "dst", controlled.selectExpr("*", "true AS is_controlled"), "left")

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from ownerline.functions.cells import non_empty
 from ownerline.functions.names import character_grams, normal_name
 from ownerline.operators.frames import computed_once
-from ownerline.operators.skew import splittable_join, tiled_join
+from ownerline.operators.skew import TILE_ROWS, heavy_keys, splittable_join, tiled_join
 from ownerline.session import task_count
-from ownerline.sources.scratch import materialize
+from ownerline.sources.scratch import WorkingTable, materialize
 
 # Pairs of trigrams grow with the square of a name's length, so longer names are matched on single trigrams.
 _LONG_NAME_GRAMS = 100
+# A crowd that this many further trigrams do not divide is alike indeed, and is compared in tiles.
+_EXTENSIONS = 2
 
 
 def _rare_first(forms: DataFrame) -> DataFrame:
@@ -22,32 +24,55 @@ def _rare_first(forms: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(ordered: DataFrame, threshold: float) -> DataFrame:
-    """Keys of which any two forms at or above the threshold share one.
+def _extended(keys: DataFrame, threshold: float) -> DataFrame:
+    """Each key followed by every trigram that could be the next one shared with a similar form.
 
-    Two such forms share at least ``threshold`` of each one's trigrams, so their first two shared trigrams lie in a
-    short head of both orders. A key is a pair from that head, which frequent words such as "industries" seldom reach.
-    Its ``room`` is how many trigrams could be shared if none were before it.
+    Similar forms share at least ``threshold`` of each one's trigrams, which limits how many can be passed over. A
+    key has ``used`` trigrams, the last of them ``at`` a position of the form's order.
     """
-    heads = computed_once(
-        ordered.selectExpr("*", "size(grams) AS size"),
-        head=F.expr(f"slice(grams, 1, int(size - ceil(size * {threshold}) + 2))"),
+    last = f"int(least(size - ceil(size * {threshold}) + used, size - 1))"
+    following = keys.where(f"at < {last}").selectExpr("*", f"explode(sequence(at + 1, {last})) AS next")
+    return following.selectExpr(
+        "form", "grams", "size", "xxhash64(signature, grams[next]) AS signature", "used + 1 AS used", "next AS at"
     )
-    pairs = """flatten(transform(head, (gram, at) ->
-        transform(slice(head, 1, at), other -> struct(xxhash64(other, gram) AS signature, size - at + 1 AS room))))"""
-    singles = "transform(head, (gram, at) -> struct(xxhash64(gram) AS signature, size - at AS room))"
-    # Single trigrams also serve the forms so short that one shared trigram can be enough.
-    needs_singles = f"size >= {_LONG_NAME_GRAMS} * {threshold} OR size * {threshold} <= 1"
-    keys = f"concat(if(size <= {_LONG_NAME_GRAMS}, {pairs}, array()), if({needs_singles}, {singles}, array()))"
-    return heads.selectExpr("form", "size", f"inline({keys})")
 
 
-def similar_forms(forms: DataFrame, threshold: float) -> DataFrame:
+def _too_short_for_more(threshold: float) -> str:
+    return f"size * {threshold} <= used"
+
+
+def _signatures(ordered: DataFrame, threshold: float, crowd: int) -> tuple[DataFrame, WorkingTable]:
+    """Keys of which any two similar forms share one, and the heavy ones among them.
+
+    A key stands for the first two trigrams that the forms share. Those are rare ones, so frequent words such as
+    "industries" seldom enter a key. A key that a crowd of forms has anyway is extended by further trigrams.
+    """
+    empty = ordered.selectExpr("*", "size(grams) AS size", "0L AS signature", "0 AS used", "-1 AS at")
+    singles = _extended(empty, threshold)
+    pairs = _extended(singles.where(f"size <= {_LONG_NAME_GRAMS}"), threshold)
+    needed = singles.where(f"size >= {_LONG_NAME_GRAMS} * {threshold} OR {_too_short_for_more(threshold)}")
+    keys = materialize(pairs.unionByName(needed).drop("grams"))
+    heavy = heavy_keys(keys, keys, ["signature"], crowd)
+    for _ in range(_EXTENSIONS):
+        if not heavy.rows:
+            break
+        marked = splittable_join(keys, heavy.frame, ["signature"], "left")
+        kept = marked.where(f"left_rows IS NULL OR {_too_short_for_more(threshold)}").select(*keys.columns)
+        divided = _extended(splittable_join(marked.where("left_rows IS NOT NULL"), ordered, ["form"]), threshold)
+        keys = materialize(kept.unionByName(divided.drop("grams")))
+        heavy = heavy_keys(keys, keys, ["signature"], crowd)
+    return keys, heavy
+
+
+def similar_forms(forms: DataFrame, threshold: float, crowd: int = TILE_ROWS) -> DataFrame:
     """The pairs ``form`` < ``other`` of distinct texts whose trigram sets are at least ``threshold`` similar."""
     ordered = materialize(_rare_first(forms))
-    keys = materialize(_signatures(ordered, threshold))
-    candidates = tiled_join(keys, keys.toDF("other", "other_size", "signature", "other_room"), ["signature"]).where(
-        f"form < other AND least(room, other_room) * (1 + {threshold}) >= (size + other_size) * {threshold}"
+    keys, heavy = _signatures(ordered, threshold, crowd)
+    # A key's room is how many trigrams could be shared if the key's are the first.
+    keys = keys.selectExpr("form", "size", "signature", "size - at + used - 1 AS room")
+    others = keys.toDF("other", "other_size", "signature", "other_room")
+    candidates = tiled_join(keys, others, ["signature"], crowd, heavy).where(
+        f"form < other AND least(room, other_room) >= (size + other_size) * {threshold / (1 + threshold)}D - 1e-9"
     )
     pairs = splittable_join(candidates.select("form", "other", "other_size").distinct(), ordered, ["form"])
     counted = computed_once(pairs, shared=F.expr("size(filter(grams, gram -> contains(other, gram)))"))
@@ -55,10 +80,11 @@ def similar_forms(forms: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("similarity") >= threshold)
 
 
-def similar_companies(firm_years: DataFrame, threshold: float = 0.7) -> DataFrame:
+def similar_companies(firm_years: DataFrame, threshold: float = 0.7, crowd: int = TILE_ROWS) -> DataFrame:
     """All pairs of companies whose latest names, in normal form, share at least ``threshold`` of their trigrams.
 
-    Namesakes are compared once, as one form, and paired only when the result is written out.
+    Namesakes are compared once, as one form, and paired only when the result is written out. ``crowd`` is how many
+    forms may share a key before they are divided further; it changes no result.
     """
     named = firm_years.where(non_empty("bvd_id_number", "companyname")).groupBy("bvd_id_number").agg(
         F.expr("max_by(companyname, row_no) AS name")
@@ -68,7 +94,7 @@ def similar_companies(firm_years: DataFrame, threshold: float = 0.7) -> DataFram
     partners = members.toDF("other_id", "other")
 
     forms = members.select("form").distinct().repartition(task_count(members.sparkSession))
-    near = splittable_join(members, similar_forms(forms, threshold), ["form"])
+    near = splittable_join(members, similar_forms(forms, threshold, crowd), ["form"])
     same = members.selectExpr("*", "form AS other", "double(1) AS similarity")
     pairs = tiled_join(materialize(near.unionByName(same)), partners, ["other"])
     return pairs.where("form <> other OR id < other_id").selectExpr(

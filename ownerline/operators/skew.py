@@ -30,29 +30,40 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+def heavy_keys(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> WorkingTable:
+    """The shared keys that a side has more than ``tile_rows`` times, with their ``left_rows`` and ``right_rows``."""
+    sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
+    sizes = sides.groupBy(*keys).agg(
+        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
+    )
+    return WorkingTable(
+        sizes.where(f"least(left_rows, right_rows) > 0 AND greatest(left_rows, right_rows) > {tile_rows}")
+    )
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS, heavy: WorkingTable | None = None
+) -> DataFrame:
     """An inner equi-join for keys that repeat on both sides.
 
     Such a join can turn few input bytes into many rows, which adaptive execution cannot foresee. Each side of a
-    key is salted into slices of about ``tile_rows``, and every pair of slices becomes a join key of its own.
-    Both sides are read twice, first to find the keys that need slicing.
+    heavy key is salted into slices of about ``tile_rows``, and every pair of slices becomes a join key of its own.
+    Unless their ``heavy`` keys are given, both sides are read once more to find those.
     """
-    sides = left.selectExpr(*keys, "'left' AS side").unionByName(right.selectExpr(*keys, "'right' AS side"))
-    slices = [
-        F.expr(f"int(ceil(count_if(side = '{side}') / {tile_rows})) AS {side}_slices") for side in ("left", "right")
-    ]
-    hot = WorkingTable(sides.groupBy(*keys).agg(*slices).where("bigint(left_slices) * right_slices > 1"))
-    tasks = task_count(left.sparkSession)
-    if not hot.rows:
+    heavy, tasks = heavy or heavy_keys(left, right, keys, tile_rows), task_count(left.sparkSession)
+    if not heavy.rows:
         return left.repartition(tasks, *keys).join(never_broadcast(right), keys)
     tile = [*keys, "left_slice", "right_slice"]
 
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        columns = [f"`{name}`" for name in side.columns]
-        salted = splittable_join(side, hot.frame, keys, "left").selectExpr(
+    def slices(side: str) -> str:
+        return f"coalesce(int(ceil({side}_rows / {tile_rows})), 1)"
+
+    def tiles(table: DataFrame, own: str, other: str) -> DataFrame:
+        columns = [f"`{name}`" for name in table.columns]
+        salted = splittable_join(table, heavy.frame, keys, "left").selectExpr(
             *columns,
-            f"if({own}_slices > 1, pmod(hash({', '.join(columns)}), {own}_slices), 0) AS {own}_slice",
-            f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_slice",
+            f"pmod(hash({', '.join(columns)}), {slices(own)}) AS {own}_slice",
+            f"explode(sequence(0, {slices(other)} - 1)) AS {other}_slice",
         )
         return never_broadcast(salted.repartition(tasks, *tile))
 

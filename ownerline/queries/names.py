@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownerline.operators import dictionary, identity, matching, similarity
+from ownerline.operators import dictionary, identity, matching, misspellings, similarity
 from ownerline.sources.tables import read_table
 
 NAME_MENTIONS_SQL = """
@@ -92,7 +92,7 @@ GROUP BY name, normal_name
 
 def fuzzy_owner_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest dictionary name, within two edits, for each misspelt owner name."""
-    return matching.nearest_names(*_unresolved_and_dictionary(spark, data_dir))
+    return misspellings.nearest_names(*_unresolved_and_dictionary(spark, data_dir))
 
 
 def resolve_names_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@ import random
 import unicodedata
 from itertools import groupby
 
+import pytest
+
 from ownerline.functions.names import FILLER_WORDS
-from ownerline.operators.matching import nearest_names
+from ownerline.operators.misspellings import nearest_names
 from ownerline.operators.similarity import similar_companies
 from ownerline.queries import names as queries
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 
 def _edits(left: str, right: str, allowed: int = 2) -> int:
@@ -75,12 +77,27 @@ def test_no_candidate_is_missed_wherever_the_edits_fall(spark):
     assert_same_rows(matches, [_nearest(name, ids) for name in asked])
 
 
+def test_a_crowd_of_names_with_one_long_ending_is_divided_without_loss(spark):
+    chance, letters, ending = random.Random(1), "abcdefgh", " Investments Private Limited"
+    stems = sorted({"".join(chance.choices(letters, k=6)) for _ in range(700)})
+    ids = {stem + ending: stem for stem in stems}
+    asked = {_misspelt(stem, chance.randrange(1, 4), chance, letters) + ending for stem in stems[::2]}
+    matches = nearest_names(
+        spark.createDataFrame([(name,) for name in asked], "name string"),
+        spark.createDataFrame(list(ids.items()), "name string, bvd_id string"),
+        crowd=100,
+    )
+    assert final_plan(matches).count("SortMergeJoin [signature") > 1
+    assert_same_rows(matches, [_nearest(name, ids) for name in asked])
+
+
 def test_similar_company_names(spark, tables):
     firms = sorted(tables["firm_years"], key=lambda row: row["row_no"])
     assert_same_rows(queries.similar_company_names(spark, tables.folder), _similar(firms))
 
 
-def test_no_similar_pair_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [1000, 6])
+def test_no_similar_pair_is_missed_at_any_length(spark, crowd):
     chance, letters = random.Random(0), "abcdefghij"
     lengths = [*range(2, 30), *range(60, 160, 7)]
     stems = ["".join(chance.choices(letters, k=length)) for length in lengths for _ in range(2)] + [
@@ -91,4 +108,4 @@ def test_no_similar_pair_is_missed_at_any_length(spark):
     ]
     names += [stem[: int(len(stem) * share + 0.5)] for stem in stems for share in (0.7, 0.75, 1)]
     firms = [{"bvd_id_number": f"ID{number}", "companyname": name} for number, name in enumerate(names)]
-    assert_same_rows(similar_companies(frame(spark, "firm_years", firms)), _similar(firms))
+    assert_same_rows(similar_companies(frame(spark, "firm_years", firms), crowd=crowd), _similar(firms))
