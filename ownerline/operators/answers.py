@@ -57,6 +57,8 @@ def decode_tables(table: DataFrame, document: Column) -> DataFrame:
     the absent keys where that is the reason. Each answer is decoded within its own row, without a shuffle.
     """
     carried = [f"`{name}`" for name in table.columns]
+    # A cast to the wrong shape gives null. So at most one of ``records`` and ``object`` is set, and each of the
+    # object's ``columns`` shows up in ``lists``, in ``labelled`` or, if it is a scalar, in neither.
     shaped = (
         computed_once(table, document=document)
         .selectExpr(

@@ -28,12 +28,26 @@ def ultimate_owners(control_links: DataFrame) -> DataFrame:
 
 
 def indirect_holdings(control_links: DataFrame) -> DataFrame:
-    """Each controller's pyramid per year: the companies that it holds directly and at all, and its depth."""
-    chains = shortest_paths(_network(control_links))
-    return chains.groupBy(F.col("layer").alias("year"), F.col("dst").alias("owner_id")).agg(
-        F.expr("count_if(depth = 1) AS direct_companies"),
-        F.expr("count(*) AS all_companies"),
-        F.expr("max(depth) AS max_level"),
+    """Each controller's pyramid per year: the companies that it holds directly and at all, and its depth.
+
+    Most companies have one controller and control nobody. They are only counted, and travel up with that controller.
+    """
+    links = yearly_links(control_links).toDF(*EDGE)
+    degrees = links.selectExpr("layer", "explode(array(src, dst)) AS node").groupBy(*NODE).count()
+    edges = materialize(join_at(links, "src", degrees).selectExpr(*EDGE, "count = 1 AS is_leaf"))
+    leaves = edges.where("is_leaf").groupBy("layer", F.col("dst").alias("node")).agg(F.expr("count(*) AS leaves"))
+    chains = join_at(shortest_paths(edges.where("NOT is_leaf")), "src", leaves, "left")
+    holdings = chains.selectExpr(
+        "layer AS year",
+        "dst AS owner_id",
+        "bigint(depth = 1) AS direct",
+        "1 + coalesce(leaves, 0) AS held",
+        "depth + int(leaves IS NOT NULL) AS level",
+    ).union(leaves.selectExpr(*NODE, "leaves", "leaves", "1"))
+    return holdings.groupBy("year", "owner_id").agg(
+        F.expr("sum(direct) AS direct_companies"),
+        F.expr("sum(held) AS all_companies"),
+        F.expr("max(level) AS max_level"),
     )
 
 

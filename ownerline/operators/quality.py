@@ -119,12 +119,10 @@ def model_agreement(panel: DataFrame, fields: tuple[str, ...] = COMPARED_FIELDS)
     stated by only one of them. Company-years with the same pattern are counted before the models are paired.
     """
     cells = ", ".join(f"'{field}', nullif(string({field}), '')" for field in fields)
-    values = panel.where("year IS NOT NULL").selectExpr(
-        *COMPANY_YEAR, f"stack({len(fields)}, {cells}) AS (field, value)"
-    )
-    contested = panel.groupBy("bvd_id").agg(F.expr("min(model) <> max(model) AS is_shared")).where("is_shared")
-    values = splittable_join(values, contested.select("bvd_id"), ["bvd_id"], "left_semi").distinct()
-    camps = values.groupBy("bvd_id", "year", "field", "value").agg(F.expr("sort_array(collect_set(model)) AS camp"))
+    contested = panel.select("bvd_id", "model").distinct().groupBy("bvd_id").count().where("count > 1")
+    rows = splittable_join(panel.where("year IS NOT NULL"), contested, ["bvd_id"], "left_semi")
+    values = rows.selectExpr(*COMPANY_YEAR, f"stack({len(fields)}, {cells}) AS (field, value)").distinct()
+    camps = values.groupBy("bvd_id", "year", "field", "value").agg(F.expr("sort_array(collect_list(model)) AS camp"))
     patterns = camps.groupBy("bvd_id", "year", "field").agg(
         F.expr("sort_array(array_distinct(flatten(collect_set(camp)))) AS models"),
         F.expr("sort_array(collect_set(if(value IS NULL, NULL, camp))) AS camps"),

@@ -12,12 +12,13 @@ from ownerline.operators.panel_files import with_panel_key
 from ownerline.schemas import PANEL, ddl, published_header
 from ownerline.session import ship_with_tasks
 from ownerline.sources import storage
-from ownerline.sources.folders import list_files, open_file_system, write_folder
+from ownerline.sources.folders import gathered, list_files, open_file_system, write_folder
 
 ship_with_tasks(__name__)
 
 _HEADERS = [published_header(name) for name in PANEL]
 _ROWS = {"model": "string", "row_pos": "int", **PANEL}
+_ROWS_PER_BATCH = 5000
 _LONGEST_ID = 150
 _LONGEST_ROW_BYTES = 16 << 20
 
@@ -56,7 +57,7 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = storage.qualified(spark, folder)
     types = {header: pa.int32() if kind == "int" else pa.string() for header, kind in zip(_HEADERS, PANEL.values())}
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, _ = open_file_system(uri)
         options = (
             csv.ReadOptions(use_threads=False, block_size=_LONGEST_ROW_BYTES),
@@ -73,5 +74,9 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch([pa.repeat(file["model"], len(rows)), places, *rows.columns], list(_ROWS))
                     done += len(rows)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in gathered(file_rows(batches), _ROWS_PER_BATCH):
+            yield from rows.combine_chunks().to_batches()
+
     files = with_panel_key(list_files(spark, folder)).selectExpr("location", "url_decode(replace(model, '~')) AS model")
     return files.mapInArrow(read, ddl(_ROWS))

@@ -5,7 +5,7 @@ that begin with an underscore, pass over empty files, and cannot write a file un
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import attrgetter, itemgetter
 
@@ -20,6 +20,8 @@ from ownerline.sources import storage
 
 ship_with_tasks(__name__)
 
+_FILES_PER_BATCH = 32
+
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system for a qualified path, and the path within it. No character of the path is special."""
@@ -29,6 +31,21 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
     return file_system, f"{root.rstrip('/')}/{path}"
 
 
+def gathered(
+    batches: Iterator[pa.RecordBatch], limit: int, size_of: Callable[[pa.RecordBatch], int] = len
+) -> Iterator[pa.Table]:
+    """Consecutive batches as tables, each closed as soon as its size reaches the limit."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += size_of(batch)
+        if size >= limit:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The files directly inside a folder, or the one file named, spread over all tasks.
 
@@ -58,13 +75,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A row of ``file_name``, ``modified_at`` and ``content`` per file. Files are opened only where content is used."""
     uri = storage.qualified(spark, folder)
 
-    def read_texts(locations: pa.Array) -> pa.Array:
+    def read_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         file_system, _ = open_file_system(uri)
-        texts = []
-        for location in locations.to_pylist():
+
+        def read(location: str) -> str:
             with file_system.open_input_file(location) as file:
-                texts.append(file.read().decode("utf-8", errors="replace"))
-        return pa.array(texts, pa.string())
+                return file.read().decode("utf-8", errors="replace")
+
+        # Spark sizes a batch by its short paths, so the contents go back in smaller ones.
+        for locations in batches:
+            for start in range(0, len(locations), _FILES_PER_BATCH):
+                yield pa.array(map(read, locations.slice(start, _FILES_PER_BATCH).to_pylist()), pa.string())
 
     content = F.arrow_udf(read_texts, StringType())("location")
     return list_files(spark, folder).select("file_name", "modified_at", content.alias("content"))

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks, task_count
 from ownerline.sources import storage
-from ownerline.sources.folders import list_files, open_file_system
+from ownerline.sources.folders import gathered, list_files, open_file_system
 from ownerline.sources.stata_format import CLOSING_TAG, WIDEST_FIXED_TEXT, stata_file
 
 ship_with_tasks(__name__)
@@ -34,7 +34,7 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
     spark = table.sparkSession
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, bytes_per_file):
+        for shard in gathered(batches, bytes_per_file, _most_bytes):
             yield pa.record_batch({"file": [stata_file(shard).removesuffix(CLOSING_TAG.encode())]})
 
     # The text writer copies bytes unchanged and ends each record with the line separator. With one record per
@@ -49,16 +49,8 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
             storage.rename(spark, file, f"{file.removesuffix('.txt')}.dta")
 
 
-def _shards(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes + batch.num_rows * batch.num_columns * WIDEST_FIXED_TEXT
-        if size >= limit:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+def _most_bytes(batch: pa.RecordBatch) -> int:
+    return batch.nbytes + batch.num_rows * batch.num_columns * WIDEST_FIXED_TEXT
 
 
 def read_stata(

@@ -35,7 +35,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving and a half-hour offset shows any dependence on the session's zone.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }
-    session = session_builder("ownerline-tests").master("local[*]").config(map=settings).getOrCreate()
+    # Each task gets a second attempt, as it would on a cluster.
+    session = session_builder("ownerline-tests").master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
