@@ -72,16 +72,24 @@ def _trimmed(edges: DataFrame, size: int) -> WorkingTable:
 
 
 def _lowest_lots(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the holder of the lowest lot among the nodes ``ahead`` of it and those ``behind`` it."""
+    """For each node, the holder of the lowest lot among the nodes ``ahead`` of it and those ``behind`` it.
+
+    Labels pass between neighbours until none changes. To cross long paths quickly, a node also asks the holder of
+    its label and the end of its ``jump``, which reaches twice as far in every iteration.
+    """
     arcs, view = _arcs(edges), ["layer", "forward", "node"]
     lowest = F.expr(f"min(struct(xxhash64({seed}, label), label)).label AS label")
-    nearby = "stack(3, forward, other, true, node, false, node) AS (forward, label)"
-    labels = WorkingTable(arcs.selectExpr(*NODE, nearby).groupBy(*view).agg(lowest))
+    nearby = arcs.selectExpr(*NODE, "stack(3, forward, other, true, node, false, node) AS (forward, label)")
+    labels = WorkingTable(nearby.groupBy(*view).agg(lowest, F.expr("coalesce(max(nullif(label, node)), node) AS jump")))
     while True:
-        # Besides its neighbours a node asks itself, and the holder of its label, which lets labels jump along a path.
-        asked = arcs.unionByName(labels.frame.selectExpr(*view, "explode(array(node, label)) AS other"))
+        remote = labels.frame.selectExpr(*view, "stack(3, node, false, label, false, jump, true) AS (other, is_jump)")
+        asked = remote.unionByName(arcs.selectExpr("*", "false AS is_jump"))
         offers = splittable_join(asked, labels.frame.withColumnRenamed("node", "other"), ["other", "layer", "forward"])
-        lowered = offers.groupBy(*view).agg(lowest, F.expr("max(if(other = node, label, NULL)) AS before"))
+        lowered = offers.groupBy(*view).agg(
+            lowest,
+            F.expr("max(if(is_jump, jump, NULL)) AS jump"),
+            F.expr("max(if(other = node, label, NULL)) AS before"),
+        )
         earlier, labels = labels, WorkingTable(lowered, changed="count_if(label <> before)")
         earlier.discard()
         if not labels.measured["changed"]:
