@@ -54,6 +54,12 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    file_system, located = locate(spark, path)
+    with closing(file_system.open(located)) as file:
+        return bytes(file.readAllBytes())
+
+
 @contextmanager
 def replacing_export(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder to write an export into, which takes the place of ``path`` once the block completes.
