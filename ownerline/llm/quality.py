@@ -125,8 +125,8 @@ def fit_quality_model(
     statistics: DataFrame,
     labels: DataFrame,
     feature_count: int = 256,
-    bandwidth: float = 4.0,
-    penalty: float = 0.03,
+    bandwidth: float = 8.0,
+    penalty: float = 0.01,
     seed: int = 0,
 ) -> QualityModel:
     """Learn ``labels.quality`` from the ``document_statistics`` with the same ``doc_id``.
