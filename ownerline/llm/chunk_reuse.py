@@ -56,7 +56,7 @@ def content_chunks(text: str, chunk_chars: int = CHUNK_CHARS) -> Iterator[str]:
         yield text[start:]
 
 
-def _digest(chunk: str) -> bytes:
+def chunk_digest(chunk: str) -> bytes:
     return xxhash.xxh3_128_digest(chunk.encode())
 
 
@@ -66,7 +66,7 @@ def _most_shared(docs: DataFrame, chunk_chars: int, shared_bytes: int) -> set[by
     def described(text: str) -> list[tuple[bytes, int]]:
         # A chunk that lies within one word would be encoded again whole by the repair of its joins.
         chunks = filter(WORD_START.search, content_chunks(text, chunk_chars))
-        return [(_digest(chunk), max(len(chunk.encode()), chunk_chars // 4)) for chunk in chunks]
+        return [(chunk_digest(chunk), max(len(chunk.encode()), chunk_chars // 4)) for chunk in chunks]
 
     seen = docs.select(F.inline(per_text(described, "array<struct<digest: binary, size: int>>", "text")))
     recurring = seen.groupBy("digest", "size").count().where("count > 1")
@@ -85,10 +85,10 @@ def shared_chunks(docs: DataFrame, bpe: Callable[[], ByteBpe], chunk_chars: int,
     wanted = once_per_worker(docs.sparkSession, frozenset, _most_shared(docs, chunk_chars, shared_bytes))
 
     def wanted_chunks(text: str) -> list[str]:
-        return [chunk for chunk in content_chunks(text, chunk_chars) if _digest(chunk) in wanted()]
+        return [chunk for chunk in content_chunks(text, chunk_chars) if chunk_digest(chunk) in wanted()]
 
     def encoded(chunks: list[str]) -> list[tuple[bytes, bytes]]:
-        return [(_digest(chunk), ids.tobytes()) for chunk, ids in zip(chunks, bpe().encode_all(chunks))]
+        return [(chunk_digest(chunk), ids.tobytes()) for chunk, ids in zip(chunks, bpe().encode_all(chunks))]
 
     chunks = docs.select(F.explode(per_text(wanted_chunks, "array<string>", "text")).alias("chunk")).distinct()
     spread = chunks.repartition(task_count(docs.sparkSession), F.xxhash64("chunk"))
@@ -136,7 +136,7 @@ def _pieces(text: str, shared: dict[bytes, bytes], chunk_chars: int) -> Iterator
     """The start, end and packed IDs of each shared chunk of a text, and without IDs each stretch between them."""
     done = start = 0
     for chunk in content_chunks(text, chunk_chars):
-        if known := shared.get(_digest(chunk)):
+        if known := shared.get(chunk_digest(chunk)):
             if done < start:
                 yield done, start, None
             done = start + len(chunk)
