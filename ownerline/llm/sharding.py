@@ -64,12 +64,11 @@ def assign_shards(table: DataFrame, shards: int, seed: int = 0, key: str = "doc_
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    # Identical rows are interchangeable; their place in the input only lets a crowd of them span several ranges.
-    packed = table.select(
-        F.col(key).alias("key"), F.struct("*").alias("whole"), F.monotonically_increasing_id().alias("arrival")
-    ).withColumn("content", F.xxhash64(F.to_json("whole")))
-    order = [F.asc_nulls_last("key"), "content", "arrival"]
-    ranges = packed.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Identical rows are interchangeable; their input partition only lets a crowd of them span several ranges.
+    packed = table.select(F.col(key).alias("key"), F.struct("*").alias("whole"), F.spark_partition_id().alias("origin"))
+    hashed = packed.withColumn("content", F.xxhash64(F.to_json("whole")))
+    order = [F.asc_nulls_last("key"), "content", "origin"]
+    ranges = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = WorkingTable(ranges.select("whole", F.monotonically_increasing_id().alias("place")))
 
     parts = with_part_offsets(placed.frame.withColumn("part_no", F.shiftright("place", _ROW_BITS)), F.lit(1))

@@ -128,9 +128,9 @@ def write_token_store(
         lambda texts: _serialized(bpe(), texts, end_id, id_type),
         np.dtype(id_type).itemsize,
     )
-    # Identical rows are interchangeable; their place in the input only lets a crowd of them span several files.
-    texts = docs.select("doc_id", readable().alias("text"), F.monotonically_increasing_id().alias("arrival"))
-    order = [F.asc_nulls_last("doc_id"), "text_hash", "arrival"]
+    # Identical rows are interchangeable; their input partition only lets a crowd of them span several files.
+    texts = docs.select("doc_id", readable().alias("text"), F.spark_partition_id().alias("origin"))
+    order = [F.asc_nulls_last("doc_id"), "text_hash", "origin"]
     ranges = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(task_count(spark), *order)
     places = "part_no bigint, file string, offset bigint, length bigint, n_tokens bigint, start bigint"
     entries = ranges.sortWithinPartitions(*order).mapInArrow(writer, f"doc_id {texts.dtypes[0][1]}, {places}")
