@@ -19,23 +19,27 @@ class FormatCipher:
             raise ValueError("the key must not be empty")
         self._key, self._inverse = hashlib.sha256(key).digest(), inverse
 
-    def _shift(self, tweak: str, step: int, other: int, size: int) -> int:
-        keyed = hashlib.shake_256(self._key + f"{tweak}|{size}|{step}|{other}".encode())
-        shift = int.from_bytes(keyed.digest(size.bit_length() // 8 + _SPARE_BYTES))
-        return -shift if self._inverse else shift
+    def _shift(self, tweak: str, step: int, other: int, count: int) -> int:
+        keyed = hashlib.shake_256(self._key + f"{tweak}|{count}|{step}|{other}".encode())
+        return int.from_bytes(keyed.digest(count.bit_length() // 8 + _SPARE_BYTES))
 
-    def number(self, number: int, count: int, tweak: str) -> int:
-        """Permute the numbers from 0 to ``count`` - 1."""
+    def _feistel(self, number: int, count: int, tweak: str, direction: int) -> int:
+        """A number's place in the key's order of 0 to ``count`` - 1, or with direction -1 the number at a place."""
         width = isqrt(count - 1) + 1
         sizes = (-(-count // width), width)
         while True:
             cell = list(divmod(number, width))
-            for step in sorted(range(_ROUNDS), reverse=self._inverse):
+            for step in range(_ROUNDS)[::direction]:
                 side = step % 2
-                cell[side] = (cell[side] + self._shift(tweak, step, cell[1 - side], count)) % sizes[side]
+                cell[side] = (cell[side] + direction * self._shift(tweak, step, cell[1 - side], count)) % sizes[side]
             if (number := cell[0] * width + cell[1]) < count:
                 return number
 
+    def number(self, number: int, count: int, tweak: str) -> int:
+        """Permute the numbers from 0 to ``count`` - 1. Each goes to the next in the key's order, so none stays."""
+        place = self._feistel(number, count, tweak, 1) + (-1 if self._inverse else 1)
+        return self._feistel(place % count, count, tweak, -1)
+
     def symbols(
         self, symbols: Sequence, alphabets: Sequence[Sequence], tweak: str, valid: Callable[[list], bool] | None = None
     ) -> list:

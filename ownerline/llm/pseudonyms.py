@@ -31,6 +31,8 @@ _DATE_FORMS = {
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SUBSCRIBER_DIGITS = 10
+_NAME_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_NAME_SYMBOL = f"[{''.join(alphabet + alphabet.upper() for alphabet in _NAME_ALPHABETS)}]"
 
 
 def _digits_of(value: str) -> list[str]:
@@ -113,13 +115,14 @@ def _date(value: str, cipher: FormatCipher) -> str | None:
 
 
 def _email(value: str, cipher: FormatCipher) -> str | None:
-    """The ASCII letters and digits before the @ are permuted, keeping their case; the domain stays."""
+    """The Latin letters and digits before the @ are permuted, keeping their case; the domain stays."""
     name, domain = value.rsplit("@", 1)
-    written = re.findall("[A-Za-z0-9]", name)
-    alphabets = [digits if symbol.isdigit() else ascii_lowercase for symbol in written]
-    permuted = cipher.symbols([symbol.lower() for symbol in written], alphabets, f"email {domain.lower()}")
+    written = re.findall(_NAME_SYMBOL, name)
+    symbols = [symbol.lower() for symbol in written]
+    alphabets = [next(alphabet for alphabet in _NAME_ALPHABETS if symbol in alphabet) for symbol in symbols]
+    permuted = cipher.symbols(symbols, alphabets, f"email {domain.lower()}")
     cased = [new.upper() if old.isupper() else new for old, new in zip(written, permuted)]
-    return f"{_refilled(name, '[A-Za-z0-9]', cased)}@{domain}"
+    return f"{_refilled(name, _NAME_SYMBOL, cased)}@{domain}"
 
 
 # What a candidate of each kind looks like, and what gives its pseudonym, or nothing if it is not valid.
@@ -172,8 +175,7 @@ def pseudonymise(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFram
 
     Card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses, dates from 1900 to 2099 and the
     names in e-mail addresses are replaced. A span is ``kind, start, end, pseudonym``, in code points of the input.
-    As under any permutation, one value in a format's number of values is its own pseudonym. With ``inverse``, the
-    same key restores the originals.
+    With ``inverse``, the same key restores the originals.
 
     Texts without personal data, null and empty ones included, stay as they are; long texts are searched whole. All
     other columns, null IDs and repeated rows pass through. An empty table gives no rows.

@@ -29,6 +29,7 @@ VALID = [
     ("date", "31.12.1999"),
     ("date", "07/04/1976"),
     ("email", "Jo.Doe42@mail.example.com"),
+    ("email", "éè@example.com"),
 ]
 
 
@@ -42,13 +43,14 @@ def _passes_luhn(number: str) -> bool:
 
 
 def _shape(value: str) -> str:
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", value)))
+    return re.sub("[a-zà-þ]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", value)))
 
 
 @pytest.mark.parametrize("count", [1, 2, 10, 97, 1000])
 def test_the_cipher_is_a_permutation_with_an_inverse(count):
     moved = [CIPHER.number(number, count, "test") for number in range(count)]
     assert sorted(moved) == [INVERSE.number(number, count, "test") for number in moved] == list(range(count))
+    assert count == 1 or all(number != pseudonym for number, pseudonym in enumerate(moved))
 
 
 @pytest.mark.parametrize(("kind", "value"), VALID)
