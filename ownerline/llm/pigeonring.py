@@ -14,7 +14,6 @@ from itertools import accumulate, combinations, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ownerline.operators.skew import splittable_join
 from ownerline.session import task_count
@@ -129,9 +128,10 @@ def hamming_links(distinct: DataFrame, ring: Ring, keyed_links: int, slice_rows:
 
     Tasks return spanning forests, so a crowd of near copies yields links in proportion to its size, not its pairs.
     """
+    masks = [(start, np.uint64(mask).view(np.int64)) for start, mask in ring.key_masks(keyed_links)]
     keys = [
-        f"named_struct('start', {start}L, 'bucket', xxhash64({number}, fingerprint & {np.uint64(mask).view(np.int64)}L))"
-        for number, (start, mask) in enumerate(ring.key_masks(keyed_links))
+        f"named_struct('start', {start}L, 'bucket', xxhash64({number}, fingerprint & {mask}L))"
+        for number, (start, mask) in enumerate(masks)
     ]
     tiles = _tiles(distinct.selectExpr("fingerprint", f"inline(array({', '.join(keys)}))"), slice_rows)
 

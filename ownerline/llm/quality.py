@@ -95,7 +95,7 @@ def _ridge(equations: np.ndarray, penalty: float) -> np.ndarray:
 
 
 def isotonic_curve(steps: list[tuple[float, float, float]]) -> tuple[np.ndarray, np.ndarray]:
-    """The rising curve closest to ``(score, rows, good rows)``, by pooling adjacent violators, as scores and chances."""
+    """Scores and chances of the rising curve closest to ``(score, rows, good rows)``, by pooling violators."""
     pools = []
     for score, rows, good in sorted(steps):
         members = 1

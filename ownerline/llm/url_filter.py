@@ -65,7 +65,7 @@ class UrlModel:
         return judged.select(*addresses.columns, F.round(chance, _SCORE_DIGITS).alias("block_score"))
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 1 << 16, penalty: float = 0.002) -> UrlModel:
+def fit_url_model(labelled: DataFrame, buckets: int = 1 << 16, penalty: float = 0.0002) -> UrlModel:
     """Learn from a table of ``url`` and ``verdict``.
 
     Rows with a null URL or any verdict but allow and block are ignored, and repeated rows count each time. With only

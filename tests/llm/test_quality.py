@@ -31,7 +31,8 @@ def test_held_out_documents_are_judged_well(spark, medium_tables):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    assert not any(scores[row.doc_id].held_out for row in queries.training_labels(spark, medium_tables.folder).collect())
+    learned = queries.training_labels(spark, medium_tables.folder).collect()
+    assert not any(scores[row.doc_id].held_out for row in learned)
     labelled = [(scores[label["doc_id"]], label["quality"]) for label in medium_tables["labels"]]
     for quality in (0, 1):
         assert np.mean([row.predicted == label for row, label in labelled if row.held_out and label == quality]) > 0.9
