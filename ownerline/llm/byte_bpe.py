@@ -5,12 +5,14 @@ A space after a visible character is thus a *word start*: the text on either sid
 other. Tokenizers that break this rule are refused.
 """
 
+import codecs
 import json
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterable
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +25,12 @@ WORD_START = re.compile(r" (?<=\S )")
 # What a worker remembers; anything else is encoded again when it recurs.
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 48
-_WORDS_PER_CALL = 256
-# The last byte but one of each white space character beyond ASCII, in UTF-8.
+# Latin and Cyrillic letters after at most one space, which the tokenizer's pattern always leaves in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4\xc5\xd0\xd1].)+")
+_LEADS_OF_LETTERS = "\xc3\xc4\xc5\xd0\xd1"
+_TAILS_OF_SIGNS = "\x97\xb7"
+# In UTF-8, the first byte and the last but one of each white space character beyond ASCII.
+_LEADS_OF_WIDE_BLANKS = "\xc2\xe1\xe2\xe3"
 _BYTES_IN_WIDE_BLANKS = "\x80\x81\x9a\xc2"
 
 
@@ -42,7 +48,7 @@ def read_definition(path: str) -> str:
     alters_text = parts.get("normalizer") or splitter.get("add_prefix_space")
     alters_tokens = any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
     spans_words = any(
-        token["lstrip"] or token["rstrip"] or not re.fullmatch("[!-~]+", token["content"])
+        token["lstrip"] or token["rstrip"] or not re.fullmatch("(?=.*[^A-Za-z])[!-~]+", token["content"])
         for token in parts.get("added_tokens", ())
     )
     if not splits_bytes or alters_text or alters_tokens or spans_words:
@@ -50,16 +56,10 @@ def read_definition(path: str) -> str:
     return definition
 
 
-def _byte_of_letter() -> dict[int, int]:
+def _byte_alphabet() -> str:
     """Vocabularies write printable Latin-1 bytes as themselves, and the other bytes as the letters from U+0100 on."""
-    hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-    return dict(enumerate(hidden, 256))
-
-
-def _byte_set(members: Iterable[str]) -> bytes:
-    """A table for ``bytes.translate`` that turns the members into 1 and all other bytes into 0."""
-    chosen = set(map(ord, members))
-    return bytes(byte in chosen for byte in range(256))
+    stand_ins = map(chr, count(256))
+    return "".join(chr(byte) if byte != 32 and chr(byte).isprintable() else next(stand_ins) for byte in range(256))
 
 
 def _binary_array(data: bytes, offsets: np.ndarray) -> pa.Array:
@@ -77,14 +77,15 @@ class ByteBpe:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary, letters = self._tokenizer.get_vocab(), _byte_of_letter()
+        self._merge, self._alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        vocabulary, letters = self._tokenizer.get_vocab(), dict(zip(map(ord, self._alphabet), range(256)))
         spellings = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             spellings[number] = token.translate(letters).encode("latin-1")
         self.token_bytes = np.array([len(spelling) for spelling in spellings])
         self._spellings = pa.array([*spellings, b""], pa.large_binary())
         special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._marks = _byte_set(set(string.punctuation) - set(special))
+        self._marks = "".join(set(string.punctuation) - set(special))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> list[int]:
@@ -98,7 +99,8 @@ class ByteBpe:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _binary_array(data, cuts).dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.indices)
         _, offsets, ids = packed.buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_offsets)].tolist()
         return [np.frombuffer(ids[start:stop], ID_TYPE) for start, stop in pairwise(ends)]
@@ -112,36 +114,37 @@ class ByteBpe:
         """Flags, for each offset and the end, places where the tokenizer's pattern is sure to split.
 
         They lie before a blank that follows a visible character, between a letter and a punctuation mark, and between
-        a lone line break and a letter.
+        a lone line break and a visible character.
         """
         padded = b"\0\0" + data + b"\0"
 
-        def among(table: bytes) -> np.ndarray:
-            return np.frombuffer(padded.translate(table), bool)
+        def among(members: str) -> np.ndarray:
+            return np.frombuffer(padded.translate(bytes(chr(byte) in members for byte in range(256))), bool)
 
-        codes, letter = np.frombuffer(padded, np.uint8), among(_byte_set(string.ascii_letters))
-        visible = codes > 0x20
-        visible[1:] &= ~among(_byte_set(_BYTES_IN_WIDE_BLANKS))[:-1]
+        codes = np.frombuffer(padded, np.uint8)
+        starts_visible, ends_visible = (codes > 0x20) & ~among(_LEADS_OF_WIDE_BLANKS), codes > 0x20
+        ends_visible[1:] &= ~among(_BYTES_IN_WIDE_BLANKS)[:-1]
+        ends_letter = among(_LEADS_OF_LETTERS)[:-2] & ~among(_TAILS_OF_SIGNS)[1:-1]
+        ends_letter |= among(string.ascii_letters)[1:-1]
         line_break = codes == 0x0A
         blank = line_break | (codes == 0x20)
-        after_word = visible[1:-1] & blank[2:] | letter[1:-1] & among(self._marks)[2:]
-        return after_word | visible[:-2] & line_break[1:-1] & letter[2:]
+        after_word = ends_visible[1:-1] & blank[2:] | ends_letter & among(self._marks)[2:]
+        return after_word | ends_visible[:-2] & line_break[1:-1] & starts_visible[2:]
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        """The IDs of distinct words. Those not remembered go to the tokenizer together."""
         if len(self._known) > _REMEMBERED_WORDS:
             # Frequent words were met early, so the latest are the ones to forget.
             while len(self._known) > 0.8 * _REMEMBERED_WORDS:
                 self._known.popitem()
-        packed = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            places = new[start : start + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            ids = np.array(self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids, ID_TYPE)
-            ends = np.searchsorted(_offsets(self.token_bytes[ids]), _offsets([len(words[place]) for place in places]))
-            for place, own in zip(places, _binary_array(ids.tobytes(), ends * ID_TYPE.itemsize).to_pylist()):
-                packed[place] = own
-                if len(words[place]) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[words[place]] = own
+        return [known or self._learned(word) for word, known in zip(words, map(self._known.get, words))]
+
+    def _learned(self, word: bytes) -> bytes:
+        """The packed IDs of a new word. A plain one skips the tokenizer's splitting, which costs more than merging."""
+        if _PLAIN_WORD.fullmatch(word):
+            ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", self._alphabet)[0])]
+        else:
+            ids = self.encode(word.decode())
+        packed = array("i", ids).tobytes()
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            self._known[word] = packed
         return packed
