@@ -12,13 +12,7 @@ HELD_OUT_EVERY = 5
 
 # Further legal forms, which a stated name often leaves out.
 FOREIGN_LEGAL_FORMS = ("ag", "bv", "gmbh", "kk", "llc", "nv", "plc", "pte", "sa", "sas")
-
-# Edit distances are computed up to this bound, which keeps them linear in the length of a name.
-_FAR = 12
-
-
-def _distance(view: str) -> str:
-    return f"coalesce(nullif(levenshtein(stated.{view}, registry.{view}, {_FAR}), -1), {_FAR + 1})"
+_VIEWS = ("whole", "core", "first")
 
 
 def _features(reviews: DataFrame) -> DataFrame:
@@ -39,17 +33,17 @@ def _features(reviews: DataFrame) -> DataFrame:
     }
     compared = computed_once(
         computed_once(words, **views),
-        **{f"{view}_edits": F.expr(_distance(view)) for view in ("whole", "core", "first")},
+        **{f"{view}_edits": F.levenshtein(f"stated.{view}", f"registry.{view}") for view in _VIEWS},
         overlap=jaccard(character_grams(F.col("stated.core")), character_grams(F.col("registry.core"))),
     )
     edits = "least(whole_edits, core_edits)"
     features = [
         "stated.whole = '' OR registry.whole = ''",
         *[f"{edits} <= {limit}" for limit in (0, 1, 2, 3)],
-        edits,
+        f"log1p({edits})",
         "whole_edits = 0",
         "first_edits = 0",
-        "first_edits",
+        "log1p(first_edits)",
         "overlap",
         "startswith(registry.core, stated.core)",
         "startswith(stated.core, registry.core)",

@@ -1,20 +1,22 @@
-"""Predicting a parent's country from its name with naive Bayes."""
+"""Predicting a parent's country from its name with naive Bayes.
+
+The model is a table of weights that names are joined to, so it can hold any number of words and countries.
+"""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import non_empty
 from ownerline.functions.names import name_words
 from ownerline.operators.frames import computed_once
-from ownerline.sources.scratch import materialize
+from ownerline.operators.skew import splittable_join
+from ownerline.sources.scratch import WorkingTable, materialize
 
 HELD_OUT_EVERY = 5
-# More than there are countries. Rarer labels are misspellings, and leaving them out bounds the model's size.
-MAX_COUNTRIES = 300
-_HASHED_FEATURES = 1 << 12
+# The share of a clue's chance under a country that is taken from its frequency over all countries.
+_SMOOTHING = 0.1
+# Sums over partitions arrive in any order. Rounding keeps that noise from deciding ties.
+_DIGITS = 9
 
 
 def stated_countries(panel: DataFrame) -> DataFrame:
@@ -31,29 +33,53 @@ def stated_countries(panel: DataFrame) -> DataFrame:
 
 def _with_clues(names: DataFrame) -> DataFrame:
     """What tells a country: the legal form at the end, the words after the first, and how the first word ends."""
-    clues = """concat(
+    clues = """array_distinct(concat(
         array(concat('last:', coalesce(try_element_at(words, -1), '')),
               concat('ending:', right(coalesce(get(words, 0), ''), 3))),
-        slice(words, 2, size(words)))"""
+        slice(words, 2, size(words))))"""
     return computed_once(names, words=name_words(F.col("name"))).selectExpr(*names.columns, f"{clues} AS clues")
 
 
+def _weights(training: DataFrame, countries: WorkingTable) -> DataFrame:
+    """Per clue and country seen together: the country's ``prior``, and the log ``weight`` by which the clue lifts it.
+
+    With this smoothing a clue weighs the same under all countries that never had it, so those need no rows.
+    """
+    pairs = materialize(training.selectExpr("country", "explode(clues) AS clue").groupBy("clue", "country").count())
+    overall = pairs.groupBy("clue").agg(F.expr(f"sum(count) / {countries.measured['clues']} AS frequency"))
+    return splittable_join(splittable_join(pairs, overall, ["clue"]), countries.frame, ["country"]).selectExpr(
+        "clue",
+        "country",
+        f"names / {countries.measured['names']} AS prior",
+        f"log1p({1 / _SMOOTHING - 1}D * count / clues / frequency) AS weight",
+    )
+
+
 def impute_owner_country(panel: DataFrame) -> DataFrame:
     """Every parent name with its stated country and the country that its text alone suggests."""
-    names = materialize(stated_countries(panel))
-    known = "NOT held_out AND stated_country IS NOT NULL"
-    by_size = names.where(known).groupBy("stated_country").count().orderBy(F.desc("count"), "stated_country")
-    countries = [row.stated_country for row in by_size.take(MAX_COUNTRIES)]
-    if len(countries) < 2:
-        only = F.lit(countries[0] if countries else None).cast("string")
-        return names.withColumns({"predicted_country": only, "confidence": F.lit(float(len(countries)))})
-
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
-    examples, labels = hashing.transform(_with_clues(names)), F.lit(countries)
-    training = examples.where(known).withColumn("label", F.array_position(labels, F.col("stated_country")) - 1)
-    model = NaiveBayes(smoothing=0.02).fit(training.where("label >= 0"))
-    return model.transform(examples).select(
-        *names.columns,
-        F.get(labels, F.col("prediction").cast("int")).alias("predicted_country"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    names = materialize(_with_clues(stated_countries(panel)))
+    training = names.where("NOT held_out AND stated_country IS NOT NULL").withColumnRenamed("stated_country", "country")
+    countries = WorkingTable(
+        training.groupBy("country").agg(F.expr("count(*) AS names"), F.expr("sum(size(clues)) AS clues")),
+        names="sum(names)",
+        clues="sum(clues)",
+    )
+    if not countries.rows:
+        return names.selectExpr("* EXCEPT (clues)", "string(NULL) AS predicted_country", "0D AS confidence")
+
+    # Every name also has the empty clue, which enters the commonest country at no weight.
+    commonest = countries.frame.orderBy(F.desc("names"), "country").limit(1)
+    fallback = commonest.selectExpr("''", "country", f"names / {countries.measured['names']}", "0D")
+    clues = names.selectExpr("* EXCEPT (clues)", "explode(array_append(clues, '')) AS clue")
+    identity = ["name", "stated_country", "held_out"]
+    scores = splittable_join(clues, _weights(training, countries).union(fallback), ["clue"]).groupBy(
+        *identity, "country", "prior"
+    ).agg(F.expr(f"round(-ln(prior) - sum(weight), {_DIGITS}) AS cost"))
+    ranked = scores.groupBy(*identity).agg(
+        F.expr("sort_array(collect_list(struct(cost, country))) AS rivals"), F.expr("1 - sum(prior) AS other_prior")
+    )
+    start = "greatest(other_prior, 0) * exp(rivals[0].cost)"
+    odds = f"aggregate(rivals, {start}, (total, rival) -> total + exp(rivals[0].cost - rival.cost))"
+    return ranked.selectExpr(
+        *identity, "rivals[0].country AS predicted_country", f"round(1 / {odds}, {_DIGITS}) AS confidence"
     )

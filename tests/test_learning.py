@@ -12,6 +12,8 @@ from ownerline.queries import learning as queries
 from ownerline.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, tuples_of
 
+TABLES = ["awkward-1"]
+
 
 def _without(rows: list[dict], *names: str) -> list[dict]:
     return [{name: value for name, value in row.items() if name not in names} for row in rows]
@@ -58,6 +60,16 @@ def test_every_parent_gets_a_training_country(spark, tables):
     assert all(row["predicted_country"] in trained and 0 <= row["confidence"] <= 1 for row in rows)
 
 
+def test_the_rarest_of_many_countries_can_be_predicted(spark):
+    named = [(f"Firm{place % 2} form{place // 2}", f"Land {place // 2}") for place in range(799)]
+    rows = [
+        {"row_no": 5 * place + 1, "parent_company_name_orbis": name, "parent_company_country": country}
+        for place, (name, country) in enumerate([*named, ("Unknown form399", None)])
+    ]
+    predicted = impute_owner_country(frame(spark, "panel_release", rows)).where("stated_country IS NULL")
+    assert tuples_of(predicted, "predicted_country") == [("Land 399",)]
+
+
 def test_countries_beat_the_commonest_answer_without_seeing_held_out_ones(spark, large_tables):
     panel = read_table(spark, large_tables.folder, "panel_release")
     predicted = impute_owner_country(panel)
