@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.operators.graph.edges import EDGE, inner_edges, join_at, nodes_at
-from ownerline.operators.skew import splittable_join
+from ownerline.operators.skew import many_to_many_join, splittable_join
 from ownerline.sources.scratch import WorkingTable, materialize
 
 # Jumps only save iterations, so these two limits change no result.
@@ -14,10 +14,13 @@ _JUMPS_PER_NODE = 4
 _LONGEST_JUMP = 1 << 20
 
 
-def _continued(paths: DataFrame, steps: DataFrame) -> DataFrame:
-    """Each path followed by each step that starts where it ends. Further columns are the step's."""
+def _continued(paths: DataFrame, steps: DataFrame, join=many_to_many_join) -> DataFrame:
+    """Each path followed by each step that starts where it ends. Further columns are the step's.
+
+    A hub with many paths in and many steps out multiplies them. A cheaper ``join`` will do where steps are few.
+    """
     firsts = paths.selectExpr("layer", "src", "dst AS via", "depth AS so_far")
-    joined = splittable_join(firsts, steps.withColumnRenamed("src", "via"), ["via", "layer"])
+    joined = join(firsts, steps.withColumnRenamed("src", "via"), ["via", "layer"])
     return joined.selectExpr(*["depth + so_far AS depth" if name == "depth" else name for name in steps.columns])
 
 
@@ -61,8 +64,8 @@ def _finished_paths(steps: DataFrame) -> DataFrame:
         unfinished = paths.frame.where(f"NOT is_finished AND depth < {min(inner.rows, _LONGEST_JUMP)}")
         branching = unfinished.groupBy("layer", "src").count().where(f"count > {_JUMPS_PER_NODE}")
         jumps = splittable_join(unfinished, branching, ["src", "layer"], "left_anti")
-        stepped = _continued(inner.frame.where("NOT is_finished"), finished)
-        jumped = _continued(jumps, finished.unionByName(jumps))
+        stepped = _continued(inner.frame.where("NOT is_finished").unionByName(jumps), finished)
+        jumped = _continued(jumps, jumps, splittable_join)
         earlier, paths = paths, WorkingTable(_shortest(finished, stepped, jumped), **progress)
         if earlier is not inner:
             earlier.discard()

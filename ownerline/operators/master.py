@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownerline.functions.cells import non_empty
 from ownerline.operators.frames import best_row, blank_to_null, conform, require_columns
-from ownerline.operators.skew import splittable_join
+from ownerline.operators.skew import many_to_many_join, splittable_join
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, MASTER
 
 # The raw columns that the master uses, and their names in it.
@@ -50,26 +50,29 @@ def clean_controllers(control_links: DataFrame) -> DataFrame:
     return blank_to_null(named.toDF(*CONTROL_COLUMNS.values()))
 
 
+def _joinable_controllers(control_links: DataFrame, match_nulls: bool) -> DataFrame:
+    controllers = clean_controllers(control_links)
+    return controllers if match_nulls else controllers.dropna(subset=["bvd_id", "year"])
+
+
 def build_master(firm_years: DataFrame, control_links: DataFrame, match_nulls: bool = True) -> DataFrame:
     """One row per registry row and controller of its company and year; a row without controllers stays once.
 
-    A null ID or year matches a null on the other side, so such rows multiply; ``match_nulls=False`` leaves them
-    unmatched. The left join is spelt as inner join plus anti join because Spark can split a hot key on either side
-    of an inner join, but only on the left of an outer one.
+    A null ID or year matches a null on the other side, so such rows multiply, spread over all tasks;
+    ``match_nulls=False`` leaves them unmatched. The left join is spelt as inner join plus anti join because Spark can
+    split a hot key on either side of an inner join, but only on the left of an outer one.
     """
     keys = ["bvd_id", "year"]
-    firms, controllers = clean_firms(firm_years), clean_controllers(control_links)
-    if not match_nulls:
-        controllers = controllers.dropna(subset=keys)
-    controlled = splittable_join(firms, controllers, keys)
+    firms, controllers = clean_firms(firm_years), _joinable_controllers(control_links, match_nulls)
+    controlled = many_to_many_join(firms, controllers, keys)
     uncontrolled = splittable_join(firms, controllers.select(*keys).distinct(), keys, "left_anti")
     return controlled.unionByName(uncontrolled, allowMissingColumns=True).selectExpr(*MASTER_WITH_ROWS)
 
 
-def master_sizes(firm_years: DataFrame, control_links: DataFrame) -> DataFrame:
+def master_sizes(firm_years: DataFrame, control_links: DataFrame, match_nulls: bool = True) -> DataFrame:
     """Each company's number of master rows, as ``context_rows``, counted without joining any."""
     rows = clean_firms(firm_years).selectExpr("bvd_id", "year", "true AS is_firm").unionByName(
-        clean_controllers(control_links).selectExpr("bvd_id", "year", "false AS is_firm")
+        _joinable_controllers(control_links, match_nulls).selectExpr("bvd_id", "year", "false AS is_firm")
     )
     yearly = rows.groupBy("bvd_id", "year").agg(
         F.expr("count_if(is_firm) * greatest(count_if(NOT is_firm), 1) AS rows")

@@ -8,6 +8,7 @@ from ownerline.operators.graph.components import connected_components, strong_co
 from ownerline.operators.graph.edges import EDGE, NODE, join_at, nodes_at
 from ownerline.operators.graph.page_rank import page_rank
 from ownerline.operators.graph.paths import paths_to, paths_to_ends, shortest_paths
+from ownerline.operators.graph.trees import fold_trees
 from ownerline.operators.history import yearly_links
 from ownerline.operators.skew import splittable_join
 from ownerline.sources.scratch import materialize
@@ -30,20 +31,17 @@ def ultimate_owners(control_links: DataFrame) -> DataFrame:
 def indirect_holdings(control_links: DataFrame) -> DataFrame:
     """Each controller's pyramid per year: the companies that it holds directly and at all, and its depth.
 
-    Most companies have one controller and control nobody. They are only counted, and travel up with that controller.
+    Most companies stand in plain trees, each under one controller. Those are only counted, and travel up with the
+    company that they hang from. Pairs are formed only above joint holdings and in rings.
     """
-    links = yearly_links(control_links).toDF(*EDGE)
-    degrees = links.selectExpr("layer", "explode(array(src, dst)) AS node").groupBy(*NODE).count()
-    edges = materialize(join_at(links, "src", degrees).selectExpr(*EDGE, "count = 1 AS is_leaf"))
-    leaves = edges.where("is_leaf").groupBy("layer", F.col("dst").alias("node")).agg(F.expr("count(*) AS leaves"))
-    chains = join_at(shortest_paths(edges.where("NOT is_leaf")), "src", leaves, "left")
-    holdings = chains.selectExpr(
+    core, trees = fold_trees(yearly_links(control_links).toDF(*EDGE))
+    holdings = join_at(shortest_paths(core), "src", trees, "left").selectExpr(
         "layer AS year",
         "dst AS owner_id",
         "bigint(depth = 1) AS direct",
-        "1 + coalesce(leaves, 0) AS held",
-        "depth + int(leaves IS NOT NULL) AS level",
-    ).union(leaves.selectExpr(*NODE, "leaves", "leaves", "1"))
+        "1 + coalesce(nodes, 0) AS held",
+        "depth + coalesce(height, 0) AS level",
+    ).union(trees)
     return holdings.groupBy("year", "owner_id").agg(
         F.expr("sum(direct) AS direct_companies"),
         F.expr("sum(held) AS all_companies"),

@@ -7,6 +7,8 @@ from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
 
 TILE_ROWS = 1000
+# A key multiplies enough to need tiles if even its rarer side has this many rows.
+_MULTIPLYING_ROWS = 8
 
 
 def splittable_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -30,14 +32,16 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def heavy_keys(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> WorkingTable:
-    """The shared keys that a side has more than ``tile_rows`` times, with their ``left_rows`` and ``right_rows``."""
+def heavy_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS, fewest: int = 1
+) -> WorkingTable:
+    """``left_rows`` and ``right_rows`` of keys with over ``tile_rows`` on a side and at least ``fewest`` on both."""
     sides = left.selectExpr(*keys, "true AS is_left").unionByName(right.selectExpr(*keys, "false AS is_left"))
     sizes = sides.groupBy(*keys).agg(
         F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )
     return WorkingTable(
-        sizes.where(f"least(left_rows, right_rows) > 0 AND greatest(left_rows, right_rows) > {tile_rows}")
+        sizes.where(f"least(left_rows, right_rows) >= {fewest} AND greatest(left_rows, right_rows) > {tile_rows}")
     )
 
 
@@ -70,6 +74,17 @@ def tiled_join(
     return tiles(left, "left", "right").join(tiles(right, "right", "left"), tile).drop("left_slice", "right_slice")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner ``splittable_join``, in tiles if a count of the keys shows that some are frequent on both sides."""
+    heavy = heavy_keys(left, right, keys, tile_rows, _MULTIPLYING_ROWS)
+    if not heavy.rows:
+        return splittable_join(left, right, keys)
+    # Structs are equal even where their fields are null.
+    left, right, heavy = (side.withColumn("whole_key", F.struct(*keys)) for side in (left, right, heavy.frame))
+    tiled = tiled_join(left, right.drop(*keys), ["whole_key"], tile_rows, WorkingTable(heavy.drop(*keys)))
+    return tiled.drop("whole_key")
+
+
 def running_totals(
     table: DataFrame, order: list[str], totals: dict[str, str], within: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ownerline.operators.dictionary import name_dictionary, with_ids_by_name
 from ownerline.operators.frames import conform
+from ownerline.operators.graph.paths import shortest_paths
 from ownerline.operators.master import build_master
+from ownerline.operators.network import indirect_holdings
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
@@ -61,6 +63,28 @@ def test_null_keys_can_be_kept_from_multiplying(spark):
     assert [build_master(firms, links, match_nulls).count() for match_nulls in (True, False)] == [6, 2]
 
 
+def test_null_keys_that_multiply_are_spread_over_tasks(spark, as_on_a_cluster):
+    firms = conform(spark.range(4000).toDF("row_no"), FIRM_YEARS)
+    links = conform(spark.range(2000).selectExpr("id AS row_no", "'P' AS orbis_controlling_name"), CONTROL_LINKS)
+    tasks = build_master(firms, links).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 8_000_000 and max(sizes) < 3_000_000
+
+
+def test_paths_through_a_two_way_hub_are_joined_in_tiles(spark, as_on_a_cluster):
+    edges = spark.range(1, 3011).selectExpr("0 AS layer", "if(id > 10, id, 0) AS src", "if(id > 10, 0, id) AS dst")
+    paths = shortest_paths(edges)
+    assert "left_slice" in final_plan(paths) and paths.count() == 3010 + 3000 * 10
+
+
+def test_a_long_chain_of_control_forms_no_pairs(spark):
+    length = 20_000
+    columns = ["id AS bvd_id_number", "id + 1 AS controlling_bvd_id", "1995 AS year_of_control"]
+    holdings = indirect_holdings(conform(spark.range(length).selectExpr(*columns), CONTROL_LINKS))
+    found = tuples_of(holdings, "all_companies", "owner_id", "direct_companies", "max_level")
+    assert found == [(held, str(held), 1, held) for held in range(1, length + 1)]
+
+
 def test_a_hot_owner_is_split_in_the_dictionary_lookup(spark, as_on_a_cluster):
     names = _skewed(spark).selectExpr("id AS row_no", "key AS companyname", "text AS bvd_id_number")
     looked_up = with_ids_by_name(
