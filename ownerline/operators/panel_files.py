@@ -1,22 +1,35 @@
 """Per-company CSV panels, held as a row per file: their keys, their health and their rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.csv_text import csv_cells, csv_records, has_unclosed_quote
 from ownerline.operators.frames import computed_once, from_texts, tokens_to_null
-from ownerline.schemas import BAD_FILES, FILE_ROWS, PANEL, PANEL_KEY
+from ownerline.schemas import BAD_FILES, FILE_ROWS, PANEL
 from ownerline.settings import CSV_NULL_TOKENS
 
 _FILE_NAME = r"(?s)\A(.+)_([^_]+)_panel\.csv\z"
+_EMPTY = "%empty"
 _EXPECTED = f"array({', '.join(map(repr, PANEL))})"
 
 
+def panel_file_name() -> Column:
+    """``{bvd_id}_{model}_panel.csv``, with both as they are unless the name would then not spell them.
+
+    That is so for an underscore in the model, written ``%5F``, and for an empty ID or model, written ``%empty``.
+    """
+    model = F.regexp_replace(F.regexp_replace("model", "%(?=(?:25)*5F)", "%25"), "_", "%5F")
+    company, model = (F.regexp_replace(part, rf"\A(?=(?:{_EMPTY})*\z)", _EMPTY) for part in ("bvd_id", model))
+    return F.concat(company, F.lit("_"), model, F.lit("_panel.csv"))
+
+
 def with_panel_key(files: DataFrame, keep_misnamed: bool = False) -> DataFrame:
-    """Add the key that ``{bvd_id}_{model}_panel.csv`` spells. Other files are dropped or get a null key."""
-    parts = [f"nullif(regexp_extract(file_name, r'{_FILE_NAME}', {group}), '')" for group in (1, 2)]
+    """Add the key that a ``panel_file_name`` spells. Other files are dropped or get a null key."""
+    parts = (F.nullif(F.regexp_extract("file_name", _FILE_NAME, group), F.lit("")) for group in (1, 2))
+    company, model = (F.regexp_replace(part, rf"\A{_EMPTY}(?=(?:{_EMPTY})*\z)", "") for part in parts)
+    model = F.regexp_replace(F.regexp_replace(model, "%5F", "_"), "%25(?=(?:25)*5F)", "%")
     files = files if keep_misnamed else files.where(F.col("file_name").rlike(_FILE_NAME))
-    return files.selectExpr("*", *[f"{part} AS {name}" for part, name in zip(parts, PANEL_KEY)])
+    return files.select("*", company.alias("bvd_id"), model.alias("model"))
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -73,8 +86,8 @@ def company_rows(parsed: DataFrame) -> DataFrame:
 
 def as_file_rows(panel: DataFrame) -> DataFrame:
     """Formatted panels as the rows that their company files would give. A window spans one answer."""
-    numbered = panel.selectExpr(
-        "concat(bvd_id, '_', model, '_panel.csv') AS file_name",
+    numbered = panel.withColumn("file_name", panel_file_name()).selectExpr(
+        "file_name",
         "row_number() OVER (PARTITION BY bvd_id, model ORDER BY row_pos, slot) - 1 AS row_pos",
         *PANEL,
     )

@@ -1,47 +1,34 @@
 """The panel as one CSV file per company and model, named ``{bvd_id}_{model}_panel.csv``."""
 
+import csv
+import io
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import csv
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.functions.csv_text import csv_line
-from ownerline.operators.panel_files import with_panel_key
+from ownerline.operators.frames import conform, tokens_to_null
+from ownerline.operators.panel_files import panel_file_name, with_panel_key
 from ownerline.schemas import PANEL, ddl, published_header
 from ownerline.session import ship_with_tasks
 from ownerline.sources import storage
-from ownerline.sources.folders import gathered, list_files, open_file_system, write_folder
+from ownerline.sources.folders import list_files, open_file_system, write_folder
 
 ship_with_tasks(__name__)
 
 _HEADERS = [published_header(name) for name in PANEL]
 _ROWS = {"model": "string", "row_pos": "int", **PANEL}
-_ROWS_PER_BATCH = 5000
-_LONGEST_ID = 150
-_LONGEST_ROW_BYTES = 16 << 20
-
-
-def company_file_name(bvd_id: Column, model: Column) -> Column:
-    """The file that holds a company's panel.
-
-    Letters, digits and ``* . - _`` stand as they are. Other characters are URL-encoded, so no ID can point out of
-    the folder, and an ID too long for a file name is replaced by its digest.
-    """
-    company = F.url_encode(bvd_id)
-    company = F.when(F.length(company).between(1, _LONGEST_ID), company).otherwise(
-        F.concat(F.lit("~"), F.sha2(bvd_id, 256))
-    )
-    model = F.when(model == "", "~").otherwise(F.replace(F.url_encode(model), F.lit("_"), F.lit("%5F")))
-    return F.concat(company, F.lit("_"), model, F.lit("_panel.csv"))
+_CHARACTERS_PER_BATCH = 1 << 20
 
 
 def write_company_files(panel: DataFrame, folder: str, order: list[str]) -> int:
     """Write or replace the file of every company and model in ``panel``, with its rows in ``order``."""
     texts = F.expr(f"array({', '.join(f'string({name})' for name in PANEL)})")
     lines = panel.select(
-        company_file_name(F.col("bvd_id"), F.col("model")).alias("file_name"),
+        panel_file_name().alias("file_name"),
         F.struct(*order).alias("position"),
         csv_line(texts).alias("text"),
     )
@@ -55,28 +42,32 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
     may be damaged or have other headers, use ``read_folder`` and ``parse_files``.
     """
     uri = storage.qualified(spark, folder)
-    types = {header: pa.int32() if kind == "int" else pa.string() for header, kind in zip(_HEADERS, PANEL.values())}
 
-    def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
         file_system, _ = open_file_system(uri)
-        options = (
-            csv.ReadOptions(use_threads=False, block_size=_LONGEST_ROW_BYTES),
-            csv.ParseOptions(newlines_in_values=True),
-            csv.ConvertOptions(
-                column_types=types, include_columns=_HEADERS, null_values=[""], strings_can_be_null=True
-            ),
-        )
+        csv.field_size_limit(sys.maxsize)
         for file in (file for batch in batches for file in batch.to_pylist()):
-            with file_system.open_input_file(file["location"]) as source:
-                done = 0
-                for rows in csv.open_csv(source, *options):
-                    places = pa.array(range(done, done + len(rows)), pa.int32())
-                    yield pa.record_batch([pa.repeat(file["model"], len(rows)), places, *rows.columns], list(_ROWS))
-                    done += len(rows)
+            with io.TextIOWrapper(file_system.open_input_file(file["location"]), "utf-8", newline="") as lines:
+                records = csv.reader(lines, strict=True)
+                if next(records, None) != _HEADERS:
+                    raise ValueError(f"{file['location']} does not have the header of an export")
+                yield from ([file["model"], str(place), *cells] for place, cells in enumerate(records))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in gathered(file_rows(batches), _ROWS_PER_BATCH):
-            yield from rows.combine_chunks().to_batches()
-
-    files = with_panel_key(list_files(spark, folder)).selectExpr("location", "url_decode(replace(model, '~')) AS model")
-    return files.mapInArrow(read, ddl(_ROWS))
+        for rows in _bounded(file_rows(batches)):
+            yield pa.record_batch([pa.array(cells, pa.string()) for cells in zip(*rows, strict=True)], list(_ROWS))
+
+    files = with_panel_key(list_files(spark, folder)).select("location", "model")
+    texts = files.mapInArrow(read, ddl(dict.fromkeys(_ROWS, "string")))
+    return conform(tokens_to_null(texts, [""], list(PANEL)), _ROWS)
+
+
+def _bounded(rows: Iterator[list[str]]) -> Iterator[list[list[str]]]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        if (size := size + sum(map(len, row))) >= _CHARACTERS_PER_BATCH:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

@@ -1,9 +1,14 @@
 """Tables as folders of CSV files with one common header."""
 
+import csv
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ownerline.operators.frames import from_texts, tokens_to_null
-from ownerline.schemas import Schema, ddl
+from ownerline.operators.frames import from_texts, require_columns, tokens_to_null
+from ownerline.schemas import Schema
 from ownerline.settings import CSV_NULL_TOKENS
 from ownerline.sources import storage
 
@@ -16,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_HEADER_BYTES = 1 << 16
 
 
 def write_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
@@ -27,13 +33,34 @@ def write_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> No
         table.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(folder)
 
 
+def _first_line(spark: SparkSession, path: str) -> str:
+    """The first line, with its line end, of a file or of a folder's first file."""
+    if storage.is_folder(spark, path):
+        names = [name for name in storage.names_in(spark, path) if not name.startswith((".", "_"))]
+        return _first_line(spark, f"{path}/{names[0]}") if names else ""
+    start = storage.read_small_file(spark, path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    return re.match(r"[^\r\n]*\r?\n?", start)[0]
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: Schema, null_tokens: tuple[str, ...] = CSV_NULL_TOKENS, line_end: str = "\n"
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
+    with_order: bool = False,
 ) -> DataFrame:
-    """Read a file or folder whose header names the schema's columns in order; another header is an error.
+    """Read the schema's columns from a file, or from a folder of files with one header and one kind of line end.
 
-    Numbers are read by way of text, because writers without nullable integers print years as ``1996.0``.
+    Columns are found by name, in any order and letter case; a missing one is an error. No character of the path is
+    special. Numbers are read by way of text, because writers without nullable integers print years as ``1996.0``.
+    ``with_order`` adds ``file_name`` and ``place``, which together sort the rows as the files have them.
     """
-    reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine=True, enforceSchema=False)
-    texts = reader.schema(ddl(dict.fromkeys(schema, "string"))).csv(path)
-    return from_texts(tokens_to_null(texts, null_tokens), schema)
+    line = _first_line(spark, path)
+    header = line.rstrip("\r\n")
+    columns = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
+    reader = spark.read.options(**_DIALECT, lineSep=line[len(header) :] or "\n", multiLine=True, enforceSchema=False)
+    table = reader.schema(columns).csv(storage.literal(path))
+    require_columns(table, schema, path)
+    order = [F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place")] if with_order else []
+    texts = table.select(*[F.col(name).alias(name) for name in schema], *order)
+    return from_texts(tokens_to_null(texts, null_tokens, list(schema)), schema)

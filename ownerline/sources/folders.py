@@ -2,15 +2,21 @@
 
 Spark's own file sources do not suit these folders: they take a ``*`` in a company ID for a pattern, hide names
 that begin with an underscore, pass over empty files, and cannot write a file under a chosen name.
+
+Any text can be a name. It stands as it is wherever a file system allows that. A slash or NUL is percent-escaped, as
+is a percent sign that would read as such an escape, and an overlong name runs on through subfolders that end in
+``%+``. Reading a folder undoes both.
 """
 
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import attrgetter, itemgetter
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,6 +27,12 @@ from ownerline.sources import storage
 ship_with_tasks(__name__)
 
 _FILES_PER_BATCH = 32
+_NAMES_PER_PAGE = 10_000
+_LONGEST_NAME_BYTES = 255
+_RUNS_ON = "%+"
+_LISTING = pa.schema(
+    {"turn": pa.int64(), "location": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us")}
+)
 
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -46,29 +58,50 @@ def gathered(
         yield pa.Table.from_batches(held)
 
 
+def _stored_path(name: str) -> str:
+    """Where the file of this name lies within its folder."""
+    rest, folders = re.sub("[/\0]|%(?=2F|00|25)", lambda found: f"%{ord(found[0]):02X}", name), ""
+    while len(rest.encode()) > _LONGEST_NAME_BYTES:
+        part = rest.encode()[: _LONGEST_NAME_BYTES - len(_RUNS_ON)].decode(errors="ignore")
+        rest, folders = rest[len(part) :], f"{folders}{part}{_RUNS_ON}/"
+    return folders + rest
+
+
+def _entries(file_system: FileSystem, folder: str) -> Iterator[FileInfo]:
+    """What is directly inside a folder. Mounted folders are streamed; Arrow lists other stores only whole."""
+    if isinstance(file_system, LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from file_system.get_file_info(FileSelector(folder))
+
+
+def _named_files(file_system: FileSystem, folder: str, lead: str = "") -> Iterator[tuple[str, FileInfo]]:
+    for entry in _entries(file_system, folder):
+        if entry.is_file:
+            yield re.sub("%(2F|00|25)", lambda found: chr(int(found[1], 16)), lead + entry.base_name), entry
+        elif entry.type == FileType.Directory and entry.base_name.endswith(_RUNS_ON):
+            yield from _named_files(file_system, entry.path, lead + entry.base_name.removesuffix(_RUNS_ON))
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files directly inside a folder, or the one file named, spread over all tasks.
+    """``location``, ``file_name`` and ``modified_at`` (UTC) of the files in a folder, or of the one file named.
 
-    ``file_no`` follows the order of the names and ``modified_at`` is in UTC.
+    One task passes the names on a page at a time, and they are dealt out evenly for whatever opens them.
     """
-    uri = storage.qualified(spark, path)
+    uri, tasks = storage.qualified(spark, path), task_count(spark)
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, location = open_file_system(uri)
         named = file_system.get_file_info(location)
-        entries = [named] if named.is_file else file_system.get_file_info(FileSelector(location))
-        files = sorted((entry for entry in entries if entry.is_file), key=attrgetter("path"))
-        columns = {
-            "file_no": pa.array(range(len(files)), pa.int64()),
-            "location": pa.array([file.path for file in files], pa.string()),
-            "file_name": pa.array([file.base_name for file in files], pa.string()),
-            "modified_at": pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us")),
-        }
-        yield from pa.table(columns).to_batches(100_000)
-
-    schema = "file_no bigint, location string, file_name string, modified_at timestamp_ntz"
+        files = [(named.base_name, named)] if named.is_file else _named_files(file_system, location)
+        rows = ((turn, file.path, name, file.mtime_ns // 1000) for turn, (name, file) in enumerate(files))
+        while page := list(islice(rows, _NAMES_PER_PAGE)):
+            yield pa.record_batch(list(zip(*page)), _LISTING)
+
+    schema = "turn bigint, location string, file_name string, modified_at timestamp_ntz"
     listed = spark.range(1, numPartitions=1).mapInArrow(listing, schema)
-    return listed.repartitionById(task_count(spark), F.expr("int(file_no)"))
+    return listed.repartitionById(tasks, F.expr(f"int(turn % {tasks})")).drop("turn")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +143,9 @@ def write_folder(pieces: DataFrame, folder: str, header: str = "") -> int:
             with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as file:
                 file.write(header.encode())
                 file.writelines(text.encode() for _, text in texts)
-            file_system.move(unfinished, f"{location}/{name}")
+            if "/" in (path := _stored_path(name)):
+                file_system.create_dir(f"{location}/{path.rpartition('/')[0]}")
+            file_system.move(unfinished, f"{location}/{path}")
             files += 1
         yield pa.record_batch({"files": [files]})
 

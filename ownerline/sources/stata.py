@@ -1,26 +1,74 @@
 """Stata ``.dta`` files. Spark divides the rows among tasks, and each task encodes or decodes its own share."""
 
+import io
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count, takewhile
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pandas.io.stata import StataReader
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ownerline.operators.skew import running_totals
 from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks, task_count
 from ownerline.sources import storage
 from ownerline.sources.folders import gathered, list_files, open_file_system
-from ownerline.sources.stata_format import CLOSING_TAG, WIDEST_FIXED_TEXT, stata_file
 
 ship_with_tasks(__name__)
 
 _VARIABLE_NAME = re.compile(r"[^\W\d]\w{0,31}")
 _ROWS_PER_FILE_BITS = 40
+# Fixed-width text is padded to the column's longest value; wider columns are stored as long strings instead.
+_WIDEST_FIXED_TEXT = 80
+# The format's largest integer. The values above it mean "missing".
+_LARGEST_INTEGER = 2_147_483_620
+
+
+def _encoded(shard: pa.Table) -> bytes:
+    """A table of text and number columns as a whole file."""
+    columns, long_strings = {}, []
+    for name, values in zip(shard.column_names, shard.columns):
+        if values.type in (pa.string(), pa.large_string()):
+            columns[name] = pd.Series(values.fill_null("").to_numpy(), dtype=object)
+            # A fixed-width text would also end at its first NUL.
+            unfit = pc.or_(pc.greater(pc.binary_length(values), _WIDEST_FIXED_TEXT), pc.match_substring(values, "\0"))
+            long_strings += [name] if pc.any(unfit).as_py() else []
+        else:
+            numbers = pd.Series(values.cast(pa.float64()).to_numpy()).replace([np.inf, -np.inf], np.nan)
+            is_whole = not pa.types.is_floating(values.type) and not (numbers.abs() > _LARGEST_INTEGER).any()
+            columns[name] = numbers.astype("Int32") if is_whole else numbers
+    file = io.BytesIO()
+    pd.DataFrame(columns).to_stata(file, version=118, write_index=False, convert_strl=long_strings)
+    return file.getvalue()
+
+
+def _part_name(task: int, number: int) -> str:
+    return f"part-{task:06d}-{number:04d}.dta"
+
+
+def _write_parts(uri: str, shards: Iterator[pa.Table]) -> int:
+    """Write one task's files. They take their names only when all are complete, in place of an earlier attempt's."""
+    file_system, folder = open_file_system(uri)
+    task, unfinished = TaskContext.get().partitionId(), []
+    for shard in shards:
+        unfinished.append(f"{folder}/part-{uuid.uuid4().hex}.unfinished")
+        with file_system.open_output_stream(unfinished[-1]) as file:
+            file.write(_encoded(shard))
+    names = (f"{folder}/{_part_name(task, number)}" for number in count())
+    for written, name in zip(unfinished, names):
+        file_system.move(written, name)
+    for surplus in takewhile(lambda name: file_system.get_file_info(name).is_file, names):
+        file_system.delete_file(surplus)
+    return len(unfinished)
 
 
 def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) -> None:
@@ -32,25 +80,20 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
     if unfit := [name for name in table.columns if not _VARIABLE_NAME.fullmatch(name)]:
         raise ValueError(f"Stata does not allow these column names: {', '.join(unfit)}")
     spark = table.sparkSession
+    with storage.replacing_export(spark, path) as folder:
+        storage.make_folder(spark, folder)
+        uri = storage.qualified(spark, folder)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in gathered(batches, bytes_per_file, _most_bytes):
-            yield pa.record_batch({"file": [stata_file(shard).removesuffix(CLOSING_TAG.encode())]})
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"files": [_write_parts(uri, gathered(batches, bytes_per_file, _most_bytes))]})
 
-    # The text writer copies bytes unchanged and ends each record with the line separator. With one record per
-    # file and the closing tag as separator, the files go through Spark's commit protocol and survive task retries.
-    files = table.mapInArrow(encode, "file binary").select(F.col("file").cast("string"))
-    with storage.replacing_export(spark, path) as folder:
-        files.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=CLOSING_TAG)
-        for file in [f"{folder}/{name}" for name in storage.names_in(spark, folder) if name.endswith(".txt")]:
-            if not storage.size_in_bytes(spark, file):
-                # Spark's first task leaves a file even if it has no rows.
-                storage.write_small_file(spark, file, stata_file(to_arrow_schema(table.schema).empty_table()))
-            storage.rename(spark, file, f"{file.removesuffix('.txt')}.dta")
+        if not table.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]:
+            columns_only = _encoded(to_arrow_schema(table.schema).empty_table())
+            storage.write_small_file(spark, f"{folder}/{_part_name(0, 0)}", columns_only)
 
 
 def _most_bytes(batch: pa.RecordBatch) -> int:
-    return batch.nbytes + batch.num_rows * batch.num_columns * WIDEST_FIXED_TEXT
+    return batch.nbytes + batch.num_rows * batch.num_columns * _WIDEST_FIXED_TEXT
 
 
 def read_stata(
@@ -60,6 +103,9 @@ def read_stata(
 
     Names match in any letter case. Other columns are ignored, and absent ones are null unless ``required``. Empty
     text is null. A ``row_no`` that the files lack is filled with the order of the files and their rows.
+
+    A file is divided into ranges of ``rows_per_task``, unless it has long strings. Any row may refer to any of those,
+    so one task then loads them once and streams the rows.
     """
     uri = storage.qualified(spark, path)
     decoded = {name: "string" if kind == "string" else "double" for name, kind in schema.items()}
@@ -69,20 +115,26 @@ def read_stata(
             with _open(uri, file.location) as (reader, names, rows):
                 if missing := [name for name in required if name not in names]:
                     raise ValueError(f"{file.location} lacks the required columns: {', '.join(missing)}")
-            starts = pd.Series(range(0, rows, rows_per_task), dtype="int64")
-            yield pd.DataFrame({"file_no": file.file_no, "location": file.location, "start": starts})
+                step = max(rows, 1) if _has_long_strings(reader) else rows_per_task
+            starts = pd.Series(range(0, rows, step), dtype="int64")
+            stops = (starts + step).clip(upper=rows)
+            yield pd.DataFrame({"file_no": file.file_no, "location": file.location, "start": starts, "stop": stops})
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (part for batch in batches for part in batch.itertuples()):
-            with _open(uri, part.location, part.start) as (reader, names, rows):
-                wanted = [names[name] for name in decoded if name in names]
-                frame = reader.read(min(rows_per_task, rows - part.start), columns=wanted or None)
-            columns = {name: _decoded(frame.get(names.get(name)), kind) for name, kind in decoded.items()}
-            first = (part.file_no << _ROWS_PER_FILE_BITS) + part.start + 1
-            yield pd.DataFrame({**columns, "file_order": range(first, first + len(frame))})
-
-    files = list_files(spark, path).where(F.col("file_name").endswith(".dta"))
-    parts = files.mapInPandas(row_ranges, "file_no bigint, location string, start bigint")
+            with _open(uri, part.location, part.start) as (reader, names, _):
+                # pandas loses track of the column types if it is given a selection for more than one read.
+                wanted = [names[name] for name in decoded if name in names and not _has_long_strings(reader)]
+                for start in range(part.start, part.stop, rows_per_task):
+                    frame = reader.read(min(rows_per_task, part.stop - start), columns=wanted or None)
+                    columns = {name: _decoded(frame.get(names.get(name)), kind) for name, kind in decoded.items()}
+                    first = (part.file_no << _ROWS_PER_FILE_BITS) + start + 1
+                    yield pd.DataFrame({**columns, "file_order": range(first, first + len(frame))})
+
+    files = list_files(spark, path).where(F.col("file_name").endswith(".dta")).selectExpr("location", "0L AS file_no")
+    if "row_no" in schema:
+        files = running_totals(files, ["location"], {"place": "1"}).selectExpr("location", "place - 1 AS file_no")
+    parts = files.mapInPandas(row_ranges, "file_no bigint, location string, start bigint, stop bigint")
     in_turn = parts.repartitionById(task_count(spark), F.expr(f"int(file_no + start DIV {rows_per_task})"))
     rows = in_turn.mapInPandas(decode, ddl({**decoded, "file_order": "bigint"}))
     typed = {
@@ -105,6 +157,10 @@ def _open(uri: str, location: str, start: int = 0) -> Iterator[tuple[StataReader
         yield reader, names, reader._nobs
 
 
+def _has_long_strings(reader: StataReader) -> bool:
+    return "Q" in reader._typlist
+
+
 def _decoded(values: pd.Series | None, kind: str):
     """A column as texts or as doubles. A labelled number is read as its label, and a numeric code as its digits."""
     if values is None:

@@ -1,5 +1,6 @@
 """File metadata through the file systems that the session itself is configured for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -24,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, located = locate(spark, path)
+    return file_system.getFileStatus(located).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, located = locate(spark, path)
     return file_system.getContentSummary(located).getLength()
@@ -37,6 +43,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def literal(path: str) -> str:
+    """The path as Spark's readers must be given it for ``*``, ``?`` and brackets to be ordinary characters."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     file_system, located = locate(spark, path)
     if not file_system.rename(located, locate(spark, new_path)[1]):
@@ -54,10 +65,11 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
-def read_small_file(spark: SparkSession, path: str) -> bytes:
+def read_small_file(spark: SparkSession, path: str, first_bytes: int | None = None) -> bytes:
+    """A whole file, or only its ``first_bytes``."""
     file_system, located = locate(spark, path)
     with closing(file_system.open(located)) as file:
-        return bytes(file.readAllBytes())
+        return bytes(file.readAllBytes() if first_bytes is None else file.readNBytes(first_bytes))
 
 
 @contextmanager

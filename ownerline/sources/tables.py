@@ -46,7 +46,7 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
         return read_stata(spark, path, schema, tuple(column for column in required if column != "row_no"))
     if schema is FILES and not path.endswith(".parquet"):
         return read_folder(spark, path)
-    table = spark.read.parquet(*Ledger(spark, path, schema).folders() or [path])
+    table = spark.read.parquet(*map(storage.literal, Ledger(spark, path, schema).folders() or [path]))
     require_columns(table, required, path)
     return conform(table, schema)
 
