@@ -2,15 +2,18 @@
 
 import argparse
 import logging
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ownerline.operators.citations import latest_pages
 from ownerline.operators.frames import empty_frame
 from ownerline.operators.release import as_release, files_as_release
 from ownerline.operators.remote import Pace
 from ownerline.plans import checking, enrichment, formatting, incremental, master, release, responses
+from ownerline.plans.registry import AnyRegistry, MasterRegistry, Registry
 from ownerline.plans.responders import ReplayResponder, Responder, ServiceResponder
-from ownerline.plans.workspace import Registry, Workspace
+from ownerline.plans.workspace import Workspace
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import INPUT_TABLES
 from ownerline.session import session_builder
@@ -36,12 +39,16 @@ _STREAMS = {
 _OPTIONS = {
     "firm_years": {"help": "the firm registry, as Parquet or .dta"},
     "control_links": {"help": "who controlled each company in each year, as Parquet or .dta"},
+    "master": {"help": "a master CSV, one file or a folder of parts, in place of the two raw tables"},
+    "no_null_matches": {"action": "store_true", "help": "give no controllers to rows that lack an ID or a year"},
     "ownership_names": {"help": "name and ID pairs, as Parquet or .dta"},
     "response_files": {"help": "a folder of one JSON file per response"},
     "panel_files": {"help": "a folder of one CSV file per company and model"},
     "panel_release": {"help": "the published panel, as Parquet"},
     "refresh_requests": {"help": "the stages to redo, as Parquet"},
     "model_calls": {"help": "the service's call log as Parquet; jobs that call the model replay it"},
+    "source_pages": {"help": "stored fetches of the cited pages as Parquet, to use instead of the web"},
+    "run": {"type": int, "help": "only the calls of the run with this number"},
     "workspace": {"help": "the folder that keeps responses and panels between runs"},
     "output": {"help": "the folder to publish into"},
     "name": {"default": release.DEFAULT_NAME, "help": "the name of the published panel"},
@@ -57,7 +64,9 @@ _OPTIONS = {
     "first_year": {"type": int, "default": STUDY.first_year},
     "last_year": {"type": int, "default": STUDY.last_year},
 }
-_RAW = ("firm_years", "control_links")
+_FIRMS = ("firm_years",)
+_RAW = (*_FIRMS, "control_links")
+_COMPANIES = (*_RAW, "master", "no_null_matches")
 _STORED = ("response_files", "panel_files")
 _STUDY = ("country", "first_year", "last_year")
 _PACE = ("calls_per_minute", "tasks")
@@ -77,11 +86,16 @@ class _Arguments:
         path = getattr(self, name)
         return read_input(self.spark, path, name) if path else empty_frame(self.spark, INPUT_TABLES[name])
 
-    def open_workspace(self) -> Workspace:
+    @cached_property
+    def state(self) -> Workspace:
         return Workspace(self.spark, self.workspace, *map(self.table, _STORED))
 
-    def registry(self) -> Registry:
-        return Registry(*map(self.table, (*_RAW, "ownership_names")))
+    def registry(self, needed: tuple[str, ...] = _RAW) -> AnyRegistry:
+        if self.master and not any(getattr(self, name) for name in _RAW):
+            return MasterRegistry.from_csv(self.spark, self.master, self.table("ownership_names"))
+        if not self.master and all(getattr(self, name) for name in needed):
+            return Registry(*map(self.table, (*_RAW, "ownership_names")), match_nulls=not self.no_null_matches)
+        raise SystemExit(f"give either {' with '.join(map(_flag, needed))}, or --master")
 
     def study(self) -> Study:
         return Study(self.country, self.first_year, self.last_year)
@@ -96,8 +110,22 @@ class _Arguments:
             return ServiceResponder(ModelClient(self.endpoint, self.key_variable), self.pace())
         raise SystemExit("give either --endpoint with --key-variable, or --model-calls")
 
-    def for_calls(self) -> tuple[Workspace, Registry, Responder]:
-        return self.open_workspace(), self.registry(), self.responder()
+    def for_calls(self, needed: tuple[str, ...] = _RAW) -> tuple[Workspace, AnyRegistry, Responder]:
+        return self.state, self.registry(needed), self.responder()
+
+
+def _flag(option: str) -> str:
+    return f"--{option.replace('_', '-')}"
+
+
+def _print_cost(given: _Arguments, run_no: int | None) -> None:
+    report = incremental.run_cost(given.state, run_no).where("level < 2").orderBy("level", "stage")
+    for row in report.collect():
+        label = row.stage or ("all runs" if run_no is None else f"run {run_no}")
+        print(
+            f"{label}: {row.calls} calls ({row.failed_calls} failed) took {row.elapsed_s:.1f} s and cost "
+            f"${row.cost_usd:.2f}, of which ${row.wasted_usd:.2f} has bought no panel so far"
+        )
 
 
 def _tally(table: DataFrame, *columns: str) -> None:
@@ -117,7 +145,8 @@ def _validate(given: _Arguments) -> None:
 
 def _master(given: _Arguments) -> None:
     """Join the registry with its controllers and publish the master."""
-    print(f"{master.publish_master(*map(given.table, _RAW), given.output).count()} master rows")
+    rows = master.publish_master(*map(given.table, _RAW), given.output, match_nulls=not given.no_null_matches)
+    print(f"{rows.count()} master rows")
 
 
 def _import(given: _Arguments) -> None:
@@ -130,24 +159,38 @@ def _import(given: _Arguments) -> None:
 
 def _research(given: _Arguments) -> None:
     """Ask the model for ownership histories."""
-    _tally(enrichment.research_companies(*given.for_calls(), given.model, given.company, given.study()), "outcome")
+    inputs = given.for_calls(_FIRMS)
+    _tally(enrichment.research_companies(*inputs, given.model, given.company, given.study()), "outcome")
+    _print_cost(given, given.state.run_no)
 
 
 def _structure(given: _Arguments) -> None:
     """Have stored research turned into year tables."""
     _tally(enrichment.structure_research(*given.for_calls(), given.model, given.company, given.study()), "outcome")
+    _print_cost(given, given.state.run_no)
+
+
+def _print_formatted(done: formatting.Formatted) -> None:
+    print(f"{done.panels.count()} panel rows written, {done.rejects.count()} answers rejected")
 
 
 def _format(given: _Arguments) -> None:
     """Turn stored answers into panels."""
-    done = formatting.format_panels(given.open_workspace(), given.registry(), given.model, given.company, given.study())
-    print(f"{done.panels.count()} panel rows written, {done.rejects.count()} answers rejected")
+    registry = given.registry(_FIRMS)
+    _print_formatted(formatting.format_panels(given.state, registry, given.model, given.company, given.study()))
+
+
+def _redo(given: _Arguments) -> None:
+    """Take in replaced response files and rebuild the panels whose answer has changed, without any call."""
+    workspace, files = Workspace(given.spark, given.workspace), given.table("response_files")
+    _print_formatted(formatting.redo_replaced(workspace, given.registry(_FIRMS), files, given.study()))
 
 
 def _run(given: _Arguments) -> None:
     """Research, structure and format the companies that have no panel."""
     run = incremental.run_incremental(*given.for_calls(), given.model, given.limit, given.study())
     _tally(run.statuses(), "status", "reason")
+    _print_cost(given, given.state.run_no)
 
 
 def _refresh(given: _Arguments) -> None:
@@ -155,11 +198,17 @@ def _refresh(given: _Arguments) -> None:
     workspace, registry, responder = given.for_calls()
     requests = given.table("refresh_requests")
     _tally(incremental.refresh_companies(workspace, registry, requests, responder, given.study()), "status")
+    _print_cost(given, workspace.run_no)
+
+
+def _cost(given: _Arguments) -> None:
+    """Report what the workspace's calls have cost in dollars and time, without making any."""
+    _print_cost(given, given.run)
 
 
 def _export(given: _Arguments) -> None:
     """Write the workspace's panels as one CSV per company and model."""
-    files = write_company_files(given.open_workspace().panels.read(), given.output, order=["row_pos", "slot"])
+    files = write_company_files(given.state.panels.read(), given.output, order=["row_pos", "slot"])
     print(f"{files} company files written")
 
 
@@ -172,13 +221,14 @@ def _consolidate(given: _Arguments) -> None:
 
 def _publish(given: _Arguments) -> None:
     """Publish the workspace's panels, with any older company files, as CSV and .dta."""
-    _keep_for_queries(release.publish_release(given.open_workspace(), given.output, given.name), given)
+    _keep_for_queries(release.publish_release(given.state, given.output, given.name), given)
 
 
 def _release(given: _Arguments) -> None:
     """Run the whole chain from raw tables to the published panel."""
     rows = release.build_release(*given.for_calls(), given.output, given.name, given.model, given.study())
     _keep_for_queries(rows, given)
+    _print_cost(given, given.state.run_no)
 
 
 def _update(given: _Arguments) -> None:
@@ -195,6 +245,12 @@ def _backfill(given: _Arguments) -> None:
     _tally(filled, "filled", "conflicts")
 
 
+def _extend(given: _Arguments) -> None:
+    """Publish each company's parents per year: the registry's, and the model's for the years that it lacks."""
+    inputs = (given.registry(), given.table("panel_release"), given.table("panel_files"))
+    _tally(release.extend_registry(*inputs, given.output, given.model, given.study()), "origin", "disputed")
+
+
 def _sample(given: _Arguments) -> None:
     """Draw company panels whose sources are to be checked by hand."""
     _tally(checking.draw_review_sample(given.table("panel_release"), given.output, given.seed), "model", "stratum")
@@ -203,28 +259,34 @@ def _sample(given: _Arguments) -> None:
 def _verify(given: _Arguments) -> None:
     """Fetch the pages that the published panel cites and judge its claims by them."""
     published = given.table("panel_release")
-    pages = checking.fetch_cited_pages(published, given.output, pace=given.pace())
+    if given.source_pages:
+        pages = latest_pages(given.table("source_pages"))
+    else:
+        pages = checking.fetch_cited_pages(published, given.output, pace=given.pace())
     _tally(checking.verify_source_claims(published, pages, given.output).verdicts, "verdict")
 
 
 # Each job with its required and its optional options.
 _JOBS = {
     "validate": (_validate, (*_RAW, "output"), _STUDY),
-    "master": (_master, (*_RAW, "output"), ()),
+    "master": (_master, (*_RAW, "output"), ("no_null_matches",)),
     "import": (_import, ("workspace", "response_files"), ("model_calls",)),
-    "research": (_research, ("workspace", "firm_years"), ("company", *_CALLING)),
-    "structure": (_structure, ("workspace", *_RAW), ("company", *_CALLING)),
-    "format": (_format, ("workspace", "firm_years", "ownership_names"), ("model", "company", *_STORED, *_STUDY)),
-    "run": (_run, ("workspace", *_RAW, "ownership_names"), ("limit", *_CALLING)),
-    "refresh": (_refresh, ("workspace", *_RAW, "ownership_names", "refresh_requests"), _CALLING),
+    "research": (_research, ("workspace",), (*_FIRMS, "master", "company", *_CALLING)),
+    "structure": (_structure, ("workspace",), (*_COMPANIES, "company", *_CALLING)),
+    "format": (_format, ("workspace", "ownership_names"), (*_FIRMS, "master", "model", "company", *_STORED, *_STUDY)),
+    "redo": (_redo, ("workspace", "ownership_names", "response_files"), (*_FIRMS, "master", *_STUDY)),
+    "run": (_run, ("workspace", "ownership_names"), (*_COMPANIES, "limit", *_CALLING)),
+    "refresh": (_refresh, ("workspace", "ownership_names", "refresh_requests"), (*_COMPANIES, *_CALLING)),
+    "cost": (_cost, ("workspace",), ("run",)),
     "export": (_export, ("workspace", "output"), ()),
     "consolidate": (_consolidate, ("panel_files", "output"), ("name",)),
     "publish": (_publish, ("workspace", "output"), ("name", "panel_files")),
-    "release": (_release, ("workspace", *_RAW, "ownership_names", "output"), ("name", *_CALLING)),
+    "release": (_release, ("workspace", *_RAW, "ownership_names", "output"), ("name", "no_null_matches", *_CALLING)),
     "update": (_update, ("panel_release", "panel_files", "output"), ()),
     "backfill": (_backfill, ("panel_release", "ownership_names", "output"), ()),
+    "extend": (_extend, (*_RAW, "ownership_names", "panel_release", "output"), ("panel_files", "model", *_STUDY)),
     "sample": (_sample, ("panel_release", "output"), ("seed",)),
-    "verify": (_verify, ("panel_release", "output"), _PACE),
+    "verify": (_verify, ("panel_release", "output"), ("source_pages", *_PACE)),
 }
 
 
@@ -255,7 +317,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in (*required, *optional):
-            command.add_argument(f"--{option.replace('_', '-')}", required=option in required, **_OPTIONS[option])
+            command.add_argument(_flag(option), required=option in required, **_OPTIONS[option])
 
     command = commands.add_parser("follow", help=_follow.__doc__, description=_follow.__doc__)
     command.set_defaults(job=_follow)

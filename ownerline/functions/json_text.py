@@ -1,23 +1,53 @@
 """Loosely shaped JSON, read through Spark's variant type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ownerline.functions.cells import whole_number
 
-_END = '"end of text"'
 _FENCED = r"(?s)\A```[^\n]*\n(?:(.*)\n)?```\z"
+_END = "end_of_text"
+# ``parse_json`` refuses strings longer than this. ``from_json`` is slower, but can be as strict without that limit.
+_QUICK_PARSER_BYTES = 20_000_000
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
 
-def strict_json(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
+def _only_value(text: Column, parse_list: Callable[[Column], Column]) -> Column:
+    """The parsed text, or null unless it is exactly one complete JSON value.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of a list whose second element must turn out to be an end marker.
+    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first element of
+    a list whose second element must turn out to be an end marker, which holds the text's own hash.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f",{_END}]"))).try_cast("array<variant>")
-    complete = F.filter(F.array(parsed), lambda values: (F.size(values) == 2) & (F.to_json(F.get(values, 1)) == _END))
-    return F.get(complete, 0)[0]
+    marker = F.concat(F.lit(f'{{"{_END}":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
+    parsed = parse_list(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+
+    def is_complete(values: Column) -> Column:
+        return (F.size(values) == 2) & (F.to_json(F.get(values, 1), {"ignoreNullFields": "true"}) == marker)
+
+    return F.get(F.filter(F.array(parsed), is_complete), 0)[0]
+
+
+def _is_long(text: Column) -> Column:
+    return F.octet_length(text) > _QUICK_PARSER_BYTES
+
+
+def _quick_list(listed: Column) -> Column:
+    return F.try_parse_json(listed).try_cast("array<variant>")
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one complete JSON value."""
+    unlimited = _only_value(text, lambda listed: F.from_json(listed, "array<variant>", _STRICT))
+    return F.when(_is_long(text), unlimited).otherwise(_only_value(text, _quick_list))
+
+
+def strict_object(text: Column, fields: str) -> Column:
+    """The given fields of a text that is exactly one JSON object, even one too large for a variant; otherwise null."""
+    shape = f"struct<{fields}, {_END}: string>"
+    direct = _only_value(text, lambda listed: F.from_json(listed, f"array<{shape}>", _STRICT))
+    return F.when(_is_long(text), direct).otherwise(_only_value(text, _quick_list).try_cast(shape))
 
 
 def without_fence(text: Column) -> Column:
@@ -32,7 +62,7 @@ def without_wrapper(value: Column) -> Column:
 
 
 def cell_as_text(cell: Column) -> Column:
-    """A string unchanged, null as null, and anything else as compact JSON."""
+    """A string unchanged, null as null, and anything else as compact JSON, with sorted keys and no ``.0``."""
     return cell.cast("string")
 
 

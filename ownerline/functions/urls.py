@@ -1,5 +1,7 @@
 """URLs in free text, and the text of the pages behind them."""
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,9 +9,13 @@ from pyspark.sql import functions as F
 _STOPS = r"""\s,;'"()\[\]"""
 _URL = rf"https?://(?:[^{_STOPS}]*[^{_STOPS}.])?"
 
-_MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^<>]*>"
-# The ampersand comes last, so that an escaped entity is not decoded twice.
-_ENTITIES = {"&nbsp;": " ", "&quot;": '"', "&#39;": "'", "&lt;": "<", "&gt;": ">", "&ndash;": "–", "&amp;": "&"}
+_HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+_TAG_REST = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+# Closing tags are often left out, so opening ones end a passage too.
+_PASSAGE_TAG = rf"(?i)</?(?:p|li|tr|div|h\d|br|title|table|ul|ol|dl|section|footer)\b{_TAG_REST}"
+_INLINE_TAG = rf"(?i)</?(?:a|b|i|u|em|strong|span|font|small|sub|sup|mark|abbr|wbr)\b{_TAG_REST}"
+_PLAIN_TEXT = {_HIDDEN: "", r"\s+": " ", _PASSAGE_TAG: "\n", _INLINE_TAG: "", f"<{_TAG_REST}": " "}
+_NAMED_CHARACTERS = ",".join(f"&{name};:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
 
 
 def urls_in(text: Column) -> Column:
@@ -22,10 +28,26 @@ def url_host(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.regexp_extract(url, r"://([^/:?#]*)", 1)), r"\Awww\.", "")
 
 
+def _with_characters(text: Column) -> Column:
+    """The text with the characters that its references such as ``&uuml;``, ``&#252;`` and ``&#xFC;`` stand for."""
+
+    def decoded(piece: Column) -> Column:
+        reference = F.regexp_extract(piece, r"\A&#?\w+;", 0)
+        code = F.coalesce(
+            F.try_element_at(F.str_to_map(F.lit(_NAMED_CHARACTERS)), reference),
+            F.regexp_substr(reference, F.lit(r"(?<=#)\d{1,6}(?=;)")),
+            F.conv(F.regexp_substr(reference, F.lit(r"(?i)(?<=#x)[0-9a-f]{1,5}(?=;)")), 16, 10),
+        ).cast("int")
+        character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+        rest = F.substr(piece, F.length(reference) + 1)
+        return F.when(~code.between(0xD800, 0xDFFF), F.concat(character, rest)).otherwise(piece)
+
+    return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
+
+
 def page_passages(html: Column) -> Column:
     """The visible text of a web page, one element per paragraph, list item, heading or table row."""
-    flowing = F.regexp_replace(html, r"\s+", " ")
-    text = F.regexp_replace(F.regexp_replace(flowing, r"(?i)</(?:p|li|tr|div|h\d)>|<br ?/?>", "\n"), _MARKUP, " ")
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.split(text, "\n")
+    text = html
+    for markup, plain in _PLAIN_TEXT.items():
+        text = F.regexp_replace(text, markup, plain)
+    return F.split(F.regexp_replace(_with_characters(text), r"\h+", " "), "\n")

@@ -113,12 +113,18 @@ def check_refresh_requests(requests: DataFrame, companies: DataFrame, study: Stu
 
 
 def refresh_plan(valid_requests: DataFrame, outputs: DataFrame) -> DataFrame:
-    """The stages to call for each requested company and model: those asked for, and those never stored."""
+    """The stages to call for each requested company and model: those of open requests, and those never stored.
+
+    A request is open unless it ``is_served``.
+    """
+    stages = {"research": RESEARCH, "structure": STRUCTURE}
     asked = valid_requests.groupBy(*PANEL_KEY).agg(
-        F.expr(f"any(stage = '{RESEARCH}') AS redo_research"), F.expr(f"any(stage = '{STRUCTURE}') AS redo_structure")
+        *[F.expr(f"any(stage = '{stage}') AS redo_{name}") for name, stage in stages.items()],
+        *[F.expr(f"any(stage = '{stage}' AND NOT is_served) AS open_{name}") for name, stage in stages.items()],
     )
     return with_stored_flags(asked, outputs).selectExpr(
-        "* EXCEPT (has_research, has_structure)",
-        "redo_research OR NOT has_research AS needs_research",
-        "redo_structure OR NOT has_structure AS needs_structure",
+        *PANEL_KEY,
+        "has_panel",
+        *[f"redo_{name}" for name in stages],
+        *[f"open_{name} OR NOT has_{name} AS needs_{name}" for name in stages],
     )

@@ -157,3 +157,27 @@ def refresh_status(events: DataFrame, service_days: int = SERVICE_DAYS) -> DataF
     requests = splittable_join(events.where("request_id IS NOT NULL").drop("call_id"), served, moment, "left")
     status = F.when(~is_valid, "invalid").when(F.col("call_id").isNull(), "waiting").otherwise("served")
     return requests.select("request_id", *RESPONSE_KEY, status.alias("status"), "call_id", "wait_s")
+
+
+def cost_report(replies: DataFrame, formatted: DataFrame, prices: Mapping[str, Rates] = PRICES) -> DataFrame:
+    """Calls, tokens, dollars and seconds per stage and company (``level`` 2), per stage (1), and always in all (0).
+
+    Failed calls take time but cost nothing. ``wasted_usd`` went to companies that are not among the ``formatted``.
+    """
+    counted = replies.withColumns({name: F.expr(f"if(error IS NULL, coalesce({name}, 0), 0)") for name in TOKEN_COUNTS})
+    judged = counted.join(formatted.selectExpr(*PANEL_KEY, "true AS has_panel"), PANEL_KEY, "left")
+    amounts = judged.withColumn("cost_usd", cost_usd(prices)).selectExpr(
+        "stage",
+        "bvd_id",
+        "1L AS calls",
+        "bigint(error IS NOT NULL) AS failed_calls",
+        *TOKEN_COUNTS,
+        "cost_usd",
+        "if(has_panel, 0, cost_usd) AS wasted_usd",
+        "nanvl(elapsed_s, NULL) AS elapsed_s",
+    )
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in amounts.columns[2:]]
+    level = F.expr("int(2 - grouping(stage) - grouping(bvd_id)) AS level")
+    parts = amounts.groupingSets([["stage", "bvd_id"], ["stage"]], "stage", "bvd_id").agg(level, *sums)
+    total = amounts.agg(F.lit(0).alias("level"), *sums)
+    return parts.unionByName(total, allowMissingColumns=True).select("level", *amounts.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ownerline.functions.cells import non_empty
 from ownerline.functions.names import normal_name
 from ownerline.functions.urls import page_passages, url_host, urls_in
-from ownerline.operators.frames import computed_once
+from ownerline.operators.frames import best_row, computed_once
 from ownerline.operators.skew import never_broadcast, splittable_join
 from ownerline.schemas import COMPANY_YEAR, PANEL_KEY
 from ownerline.settings import RESEARCH
@@ -16,11 +16,15 @@ VERDICTS = ("no_sources", "unreachable", "not_mentioned", "other_years", "suppor
 
 # A year alone, a span of years, or a span that is still open.
 _YEAR = r"(?:19|20)\d\d"
-_SPAN = rf"(?i)\b(?:since )?{_YEAR}\b(?: ?(?:-|–|to|until) ?(?:{_YEAR}|present)\b)?\+?"
+_SPAN = (
+    rf"(?i)\bbetween {_YEAR} and {_YEAR}\b"
+    rf"|\b(?:since )?{_YEAR}\b(?: ?(?:-|–|—|to|until) ?(?:{_YEAR}|present)\b| onwards)?\+?"
+)
 _SPANS = rf"""
     transform(regexp_extract_all(passage, r'{_SPAN}', 0), span -> struct(
         int(regexp_substr(span, r'\d{{4}}')) AS first_year,
-        if(span RLIKE r'(?i)since|present|\+', 9999, int(regexp_extract(span, r'(\d{{4}})\z', 1))) AS last_year))
+        if(span RLIKE r'(?i)since|present|onwards|\+', 9999,
+           int(regexp_extract(span, r'(\d{{4}})\z', 1))) AS last_year))
 """
 
 
@@ -68,6 +72,13 @@ def ownership_claims(panel: DataFrame) -> DataFrame:
     return stated.select(*COMPANY_YEAR, owner, F.explode_outer(urls_in(F.col("sources"))).alias("url")).distinct()
 
 
+def latest_pages(fetches: DataFrame) -> DataFrame:
+    """The ``html`` of each ``url`` from its last fetch that succeeded and had a body. Error pages prove nothing."""
+    sound = fetches.where("status BETWEEN 200 AND 299").where(non_empty("html"))
+    dated = sound.selectExpr("url", "html", "struct(fetched_at, fetch_id) AS time")
+    return best_row(dated, ["url"], "time").drop("time")
+
+
 def judge_claims(claims: DataFrame, pages: DataFrame) -> DataFrame:
     """The ``verdict`` on each claim, given the ``html`` of each cited ``url`` that could be fetched.
 

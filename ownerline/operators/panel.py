@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from ownerline.operators.answers import answer_rows, explode_owners, read_answers
 from ownerline.operators.dictionary import with_ids_by_name
 from ownerline.operators.frames import tokens_to_null
-from ownerline.operators.master import first_names
 from ownerline.operators.skew import splittable_join
 from ownerline.schemas import FORMATTED_PANEL, OWNER_IDS, PANEL, PANEL_KEY
 from ownerline.settings import STUDY, Study
@@ -62,9 +61,9 @@ def without_usable_content(answers: DataFrame) -> DataFrame:
     return answers.withColumn("content", F.expr("if(reason IS NULL, NULL, content)"))
 
 
-def check_answers(stored: DataFrame, firm_years: DataFrame) -> DataFrame:
+def check_answers(stored: DataFrame, names: DataFrame) -> DataFrame:
     """Each envelope as the ``rows`` of a usable answer, or as the ``reason`` and ``content`` of a rejected one."""
-    return without_usable_content(attach_registry_name(read_answers(stored), first_names(firm_years)))
+    return without_usable_content(attach_registry_name(read_answers(stored), names))
 
 
 def resolved_rows(

@@ -5,12 +5,16 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ownerline.session import ship_with_tasks
+from ownerline.session import ship_with_tasks, together
+from ownerline.sources import storage
+from ownerline.sources.scratch import WorkingTable
 
 ship_with_tasks(__name__)
 
@@ -69,7 +73,8 @@ class PacedCaller:
 def call_each(requests: DataFrame, function: Callable[[dict], str | None], pace: Pace, keep: list[str]) -> DataFrame:
     """Call ``function`` with each row; gives the ``keep`` columns, ``result``, ``error``, ``elapsed_s``, ``attempts``.
 
-    Every evaluation of the returned DataFrame makes the calls again, so write it once and read it back.
+    Each partition of ``requests`` is one of the pace's tasks. Every evaluation of the returned DataFrame makes the
+    calls again, so write it once and read it back.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,4 +85,30 @@ def call_each(requests: DataFrame, function: Callable[[dict], str | None], pace:
                 yield pa.record_batch(rows.select(keep).columns + outcomes.columns, names=keep + _OUTCOME.names)
 
     schema = f"{requests.select(*keep).schema.toDDL()}, result string, error string, elapsed_s double, attempts int"
-    return requests.repartition(pace.tasks, *keep).mapInArrow(run, schema)
+    return requests.mapInArrow(run, schema)
+
+
+def call_in_batches(
+    requests: DataFrame,
+    function: Callable[[dict], str | None],
+    pace: Pace,
+    keep: list[str],
+    store: Callable[[DataFrame], object],
+    batch_rows: int,
+) -> None:
+    """Hand ``store`` the outcomes of ``call_each`` for at most ``batch_rows`` requests at a time.
+
+    The requests are written once, and each of their files is a batch with a task of its own. Several batches are
+    under way at once, so a slow call holds up only its own. If storing one fails, no further batch is begun.
+    """
+    spark, queue = requests.sparkSession, WorkingTable(requests, rows_per_file=batch_rows)
+    files = sorted(queue.frame.inputFiles()) if queue.rows else []
+    lanes = max(min(pace.tasks, len(files)), 1)
+    share = replace(pace, tasks=lanes, threads=pace.threads * pace.tasks // lanes)
+
+    def work_on(file: str) -> None:
+        batch = spark.read.schema(requests.schema).parquet(storage.literal(unquote(file)))
+        store(call_each(batch.coalesce(1), function, share, keep))
+
+    together(spark, *[partial(work_on, file) for file in files], at_once=lanes)
+    queue.discard()

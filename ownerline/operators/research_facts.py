@@ -1,74 +1,145 @@
-"""Ownership facts read straight from research reports, where a report states them in a regular form."""
+"""Ownership facts read straight from markdown research reports, without a structuring call.
 
-from pyspark.sql import DataFrame
+A report states them in tables, in lists of fields under a heading per period, or in sentences. All three are reduced to
+statements with labelled values, within the report's own row, so nothing is shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.operators.frames import computed_once, tokens_to_null
-from ownerline.schemas import PANEL_KEY
+from ownerline.functions import ownership_prose as prose
+from ownerline.functions.ownership_prose import PARENT, ULTIMATE, trimmed
+from ownerline.operators.frames import computed_once
 from ownerline.settings import STUDY, Study
 
-_SPAN = r"(\d{4})(?: ?(?:-|–|to) ?(\d{4}))?\+?"
-# A statement is a table row or list item that opens with years. It runs on over line breaks within names.
-_STATEMENT = r"(?m)^(?:\||[-*]) \**\d{4}[^\n]*+(?:\n(?![\n|#]|[-*] )[^\n]++)*+"
-_TABLE_ROW = rf"(?s)\A\| {_SPAN} \| (.*) \| (.*) \| (.*) \|\s*\z"
-_LIST_ITEM = (
-    rf"(?s)\A[-*] \**{_SPAN}\**: (?:held by|owned by|a subsidiary of|a joint venture (?:of|between)) (.*?)"
-    r"(?:; ultimate owners?: (.*?))?\.?\s*\z"
-)
+_TITLE = r"(?mi)^# +(?:ownership(?: history)? of )?(.+?)(?:[:,–-]? *(?:ownership history|\d{4} ?[-–] ?\d{4}))* *$"
 _FOUNDING = r"(?i)\b(?:established|founded|incorporated) in (\d{4})\b"
-# Parents are listed as "Name (Country) and Name (Country)".
-_BETWEEN_PARENTS = r"(?<=\)),? and "
-_COUNTRY = r" \(([^()]*)\)\z"
+# A table row runs on over line breaks within names.
+_TABLE = r"(?m)(?:^\|[^\n]*+(?:(?<!\|)\n(?![|\n])[^\n]*+)*+\n?)++"
+_FIELD = r"(?m)^[-*] +(\p{L}[\p{L}_() ]*): *([^\n]*)"
+
+# What the label of a column or field means. The first that fits counts.
+_LABELS = {
+    f"{ULTIMATE}_country": "(?=.*country).*(?:guo|ultimate)",
+    f"{PARENT}_country": "(?=.*country).*(?:parent|owner)|country$",
+    "other": ".*(?:establish|found|bvd|stake|share)",
+    "holding_period": "(?=.*(?:year|period)).*(?:parent|owner)",
+    "period": ".*(?:year|period)|dates?$|when$",
+    ULTIMATE: ".*(?:guo|ultimate)",
+    PARENT: ".*(?:parent|owner|owned by|held by)",
+    "jv": "jv|joint venture",
+}
+# How reports say that there is no owner, or that a name or country is not known.
+_NO_VALUE = r"(?i)\A(?:[-–—?]*|none|n/a|independent|no (?:direct )?parent(?: company)?|(?:seat )?unknown|not known)\z"
+
+
+def _meaning(label: Column) -> Column:
+    return F.coalesce(*[F.when(label.rlike(rf"(?i)\A(?:{pattern})"), kind) for kind, pattern in _LABELS.items()])
+
+
+def _statement(text: Column, kinds: Column, values: Column) -> Column:
+    return F.struct(text.alias("statement"), kinds.alias("kinds"), values.alias("values"))
+
+
+def _cells(row: Column) -> Column:
+    return F.transform(F.split(F.regexp_replace(trimmed(row), r"\A\||\|\z", ""), r"(?<!\\)\|"), trimmed)
+
+
+def _table_statements(table: Column) -> Column:
+    """A statement per row of each table that has a column of owners."""
+
+    def under(kinds: Column) -> Column:
+        rows = F.filter(F.split(table, r"\n(?=\|)"), lambda row, place: (place > 0) & row.rlike(r"[^\s|:-]"))
+        statements = F.transform(rows, lambda row: _statement(trimmed(row), kinds, _cells(row)))
+        return F.when(F.arrays_overlap(kinds, F.lit([PARENT, ULTIMATE])), statements)
+
+    return F.transform(F.array(F.transform(_cells(F.substring_index(table, "\n", 1)), _meaning)), under)[0]
+
 
-# How reports say that there is no owner, or that a country is not known.
-NO_OWNER = ("no parent company", "none", "independent")
-NO_COUNTRY = ("seat unknown", "unknown")
+def _field_statement(section: Column, heading: Column) -> Column:
+    """A section's fields as one statement, dated by its heading if not by a field; null if none names owners."""
+    labels, values = (F.regexp_extract_all(section, F.lit(_FIELD), group) for group in (1, 2))
+    kinds = F.array_append(F.transform(labels, _meaning), "period")
+    statement = _statement(trimmed(section), kinds, F.array_append(F.transform(values, trimmed), heading))
+    return F.when(F.arrays_overlap(kinds, F.lit([PARENT, ULTIMATE])), F.array(statement))
 
 
-def research_facts(research: DataFrame, study: Study = STUDY) -> DataFrame:
-    """One row per stated period and direct parent in the ``texts`` of each research response.
+def _sentence_statements(sentences: Column, periods: Column, relations: Column) -> Column:
+    """A statement per sentence that may name an owner. One without a period takes that of the sentence before."""
 
-    A period without a parent keeps one row. Reports that give no rows still need the structuring call.
+    def stated(sentence: Column, place: Column) -> Column:
+        role, owners = relations[place]["role"], relations[place]["owners"]
+        period = F.coalesce(periods[place], F.when(F.get(relations, place - 1).isNotNull(), F.get(periods, place - 1)))
+        jv = F.when(sentence.contains("joint venture"), "1")
+        kinds = F.array(role, F.lit("period"), F.lit("jv"))
+        values = F.array(prose.without_full_stop(owners), period, jv)
+        return F.when(prose.may_name_an_owner(sentence, owners, F.col("company")), _statement(sentence, kinds, values))
+
+    return F.array_compact(F.transform(sentences, stated))
+
+
+def _statements(reports: DataFrame, carried: list[str]) -> DataFrame:
+    plain = computed_once(reports, plain=F.regexp_replace("text", r"\*\*|\r(?=\n)", ""))
+    sections = plain.select(
+        *carried,
+        F.regexp_extract("plain", _FOUNDING, 1).try_cast("int").alias("establishment_year"),
+        F.regexp_extract("plain", _TITLE, 1).alias("company"),
+        F.split("plain", r"\n(?=#)").alias("sections"),
+    ).selectExpr("* EXCEPT (sections)", "posexplode(sections) AS (section_pos, section)")
+    running_text = F.regexp_replace("section", rf"\A#[^\n]*|{_TABLE}|{_FIELD}|https?://\S+", "\n\n")
+    read = computed_once(
+        computed_once(sections, sentences=prose.sentences(running_text)),
+        periods=F.transform("sentences", prose.stated_period),
+        relations=F.transform(F.transform("sentences", prose.bare_claim), prose.stated_relation),
+    )
+    in_tables = F.transform(F.regexp_extract_all("section", F.lit(_TABLE), 0), _table_statements)
+    in_fields = _field_statement(F.col("section"), F.regexp_extract("section", r"\A#+ *([^\n]*)", 1))
+    in_sentences = _sentence_statements(F.col("sentences"), F.col("periods"), F.col("relations"))
+    found = F.flatten(F.array_compact(F.concat(in_tables, F.array(in_fields, in_sentences))))
+    numbered = read.select(
+        *carried, "establishment_year", "section_pos", F.posexplode(found).alias("statement_pos", "found")
+    )
+    return numbered.selectExpr("* EXCEPT (found)", "found.*")
+
+
+def _value(kind: Column | str) -> Column:
+    return F.get("values", F.array_position("kinds", kind).cast("int") - 1)
+
+
+def research_facts(reports: DataFrame, study: Study = STUDY) -> DataFrame:
+    """One row per statement and owner in the ``text`` of each report, with the report's other columns.
+
+    ``role`` is parent or ultimate. ``status`` is ``owner``, ``no_owner`` for a period said to have none, or
+    ``unparsed`` for a sentence on ownership whose wording is not known; only that keeps its ``statement``. Sentences
+    on subsidiaries, failed bids and denied owners give nothing. A report with unparsed statements, or without rows,
+    still needs the structuring call.
     """
-    # A report can follow a preamble in an item of its own, so all texts are read.
-    reports = computed_once(research, report=F.concat_ws("\n\n", "texts"))
-    statements = reports.selectExpr(
-        *PANEL_KEY,
-        f"try_cast(regexp_extract(report, r'{_FOUNDING}', 1) AS int) AS establishment_year",
-        f"regexp_extract_all(report, r'{_STATEMENT}', 0) AS statements",
-    ).selectExpr("* EXCEPT (statements)", "posexplode_outer(statements) AS (statement_pos, statement)")
-
-    def part(group: int) -> str:
-        row, item = (f"regexp_extract(statement, r'{pattern}', {group})" for pattern in (_TABLE_ROW, _LIST_ITEM))
-        return f"nullif(if(statement LIKE '|%', {row}, {item}), '')"
-
-    parts = computed_once(
-        statements,
-        first_year=F.expr(f"int({part(1)})"),
-        last_year=F.expr(f"int(coalesce({part(2)}, {part(1)}))"),
-        parents=F.expr(f"split({part(3)}, r'{_BETWEEN_PARENTS}')"),
-        ultimate=F.expr(part(4)),
-        jv=F.expr(
-            f"if(statement LIKE '|%', try_cast(regexp_extract(statement, r'{_TABLE_ROW}', 5) AS int), "
-            "int(statement LIKE '%: a joint venture %'))"
-        ),
-    ).where("first_year IS NOT NULL")
-    # Ultimate owners come without countries, so an "and" within the name of a parent is masked before splitting.
-    names = f"transform(parents, parent -> regexp_replace(parent, r'{_COUNTRY}', ''))"
-    masked = f"aggregate({names}, ultimate, (text, name) -> replace(text, name, replace(name, ' and ', char(31))))"
-    guos = f"transform(split({masked}, ' and '), name -> replace(name, char(31), ' and '))"
-    periods = parts.withColumn("guos", F.filter(F.expr(guos), lambda name: ~name.isin(*NO_OWNER, *study.placeholders)))
-    facts = periods.selectExpr("*", "posexplode_outer(parents) AS (slot, parent)").selectExpr(
-        *PANEL_KEY,
+    carried = [name for name in reports.columns if name != "text"]
+    statements = computed_once(
+        _statements(reports, carried), period=F.coalesce(_value("period"), _value("holding_period"))
+    )
+    roles = statements.select("*", F.explode_outer(F.array_intersect(F.lit([PARENT, ULTIMATE]), "kinds")).alias("role"))
+    owners = roles.select("*", F.posexplode_outer(prose.listed_owners(_value(F.col("role")))).alias("slot", "owner"))
+
+    def stated(text: Column) -> Column:
+        return F.when(~text.rlike(_NO_VALUE) & ~text.isin(*study.placeholders), text)
+
+    name, beside = prose.name_and_country(stated(F.col("owner")))
+    apart = F.get(F.split(_value(F.concat("role", F.lit("_country"))), r"\s*(?:[;/]|<br ?/?>)\s*"), "slot")
+    named = computed_once(owners, owner_name=name, country=F.coalesce(beside, apart))
+    status = "CASE WHEN role IS NULL THEN 'unparsed' WHEN owner_name IS NULL THEN 'no_owner' ELSE 'owner' END"
+    facts = named.select(
+        *carried,
+        "section_pos",
         "statement_pos",
+        "role",
         "slot",
+        F.expr(status).alias("status"),
+        "owner_name",
+        F.when(F.col("owner_name").isNotNull(), stated(F.col("country"))).alias("owner_country"),
+        *[years.alias(name) for name, years in prose.period_years(F.col("period")).items()],
+        _value("jv").try_cast("boolean").cast("int").alias("jv"),
         "establishment_year",
-        "first_year",
-        "last_year",
-        f"regexp_replace(parent, r'{_COUNTRY}', '') AS parent_name",
-        f"regexp_extract(parent, r'{_COUNTRY}', 1) AS parent_country",
-        "jv",
-        "guos",
+        F.when(F.col("role").isNull(), F.col("statement")).alias("statement"),
     )
-    facts = tokens_to_null(facts, [*NO_OWNER, *NO_COUNTRY, *study.placeholders], ["parent_name", "parent_country"])
-    return facts.replace(dict(study.country_aliases), subset=["parent_country"])
+    return facts.replace(dict(study.country_aliases), subset=["owner_country"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.costs import cost_usd
-from ownerline.functions.json_text import strict_json
+from ownerline.functions.json_text import strict_object
 from ownerline.operators.frames import computed_once, conform
 from ownerline.operators.skew import never_broadcast
 from ownerline.schemas import OUTPUT_ITEMS, RESPONSE_KEY, RESPONSES, TOKEN_COUNTS
@@ -15,7 +15,7 @@ from ownerline.settings import PRICES, STAGE_TOOLS, Rates
 _FILE_NAME = rf"(?s)\A(.+)_([^_]+)_({'|'.join(STAGE_TOOLS)})\.json\z"
 _ISO_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
 _USAGE = f"struct<{', '.join(f'{count}: variant' for count in TOKEN_COUNTS)}>"
-_ENVELOPE = f"struct<timestamp: string, response: struct<output: {OUTPUT_ITEMS}, usage: {_USAGE}>>"
+_ENVELOPE = f"timestamp: string, response: struct<output: {OUTPUT_ITEMS}, usage: {_USAGE}>"
 
 
 def with_response_key(files: DataFrame, keep_misnamed: bool = False) -> DataFrame:
@@ -37,9 +37,7 @@ def open_envelopes(stored: DataFrame) -> DataFrame:
     object. ``texts`` has one element per output item: the text of the item's first content element, or null.
     ``written_at`` and the three token counts are null where they are absent or invalid.
     """
-    # Where an object repeats a key the last value counts, as in other JSON readers. Spark would reject the text.
-    stored.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    opened = computed_once(stored.drop(*TOKEN_COUNTS), envelope=strict_json(F.col("content")).try_cast(_ENVELOPE))
+    opened = computed_once(stored.drop(*TOKEN_COUNTS), envelope=strict_object(F.col("content"), _ENVELOPE))
     return opened.selectExpr(
         "* EXCEPT (envelope)",
         "envelope IS NOT NULL AS is_readable",

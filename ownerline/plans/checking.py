@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ownerline.operators.citations import doubted_panels, judge_claims, ownership_claims
 from ownerline.operators.quality import review_sample
-from ownerline.operators.remote import Pace, call_each
+from ownerline.operators.remote import Pace, call_in_batches
 from ownerline.operators.skew import splittable_join
 from ownerline.schemas import PANEL_KEY
 from ownerline.sources.ledger import Ledger, publish_table
@@ -14,6 +14,7 @@ from ownerline.sources.scratch import materialize
 from ownerline.sources.web import PageClient
 
 PAGES = {"url": "string", "html": "string", "error": "string", "fetched_at": "timestamp_ntz"}
+PAGES_PER_COMMIT = 10_000
 
 
 class SourceCheck(NamedTuple):
@@ -33,8 +34,12 @@ def fetch_cited_pages(release: DataFrame, output_dir: str, fetch=PageClient(), p
     archive = Ledger(release.sparkSession, f"{output_dir}/pages", PAGES)
     cited = ownership_claims(release).select("url").dropna().distinct()
     unvisited = cited.join(archive.read().where("error IS NULL"), "url", "left_anti")
-    fetched = call_each(unvisited, fetch, pace, keep=["url"])
-    archive.commit(fetched.selectExpr("url", "result AS html", "error", "localtimestamp() AS fetched_at"))
+    append = archive.appender()
+
+    def store(fetched: DataFrame) -> None:
+        append(fetched.selectExpr("url", "result AS html", "error", "localtimestamp() AS fetched_at"))
+
+    call_in_batches(unvisited, fetch, pace, ["url"], store, PAGES_PER_COMMIT)
     return archive.read().where("error IS NULL")
 
 

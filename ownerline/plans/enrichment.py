@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from ownerline.functions.costs import cost_usd
 from ownerline.operators.backlog import company_states
 from ownerline.operators.context import research_prompts, structuring_prompts
-from ownerline.operators.master import CompanyIds, companies, first_names, master_of, master_sizes, only_companies
+from ownerline.operators.master import CompanyIds
 from ownerline.operators.responses import reply_records, response_texts
 from ownerline.operators.skew import never_broadcast
+from ownerline.plans.registry import AnyRegistry
 from ownerline.plans.responders import Responder
-from ownerline.plans.workspace import Registry, Workspace
+from ownerline.plans.workspace import Workspace
 from ownerline.schemas import PANEL_KEY
 from ownerline.settings import DEFAULT_MODEL, RESEARCH, STAGE_TOOLS, STRUCTURE, STUDY, Study
 from ownerline.sources.scratch import materialize
@@ -29,44 +30,35 @@ def _ask(workspace: Workspace, prompts: DataFrame, stage: str, responder: Respon
         "prompt",
         "sha2(prompt, 256) AS prompt_hash",
     )
-    first = workspace.responses.next_number()
-    for replies in responder(requests):
-        workspace.responses.commit(reply_records(replies.withColumn("saved_at", F.localtimestamp())))
+    # Replies compete with files by date, and files are dated in UTC.
+    stamps = {"saved_at": F.expr("convert_timezone('UTC', localtimestamp())"), "run_no": F.lit(workspace.run_no)}
+    first, append = workspace.responses.next_number(), workspace.responses.appender()
+    responder(requests, lambda replies: append(reply_records(replies.withColumns(stamps))))
     return workspace.responses.history(since=first)
 
 
 def ask_for_research(
-    workspace: Workspace, registry: Registry, wanted: DataFrame, responder: Responder, study: Study = STUDY
+    workspace: Workspace, registry: AnyRegistry, wanted: DataFrame, responder: Responder, study: Study = STUDY
 ) -> DataFrame:
     """Make one research call for each ``wanted`` company and model."""
-    names = wanted.select(*PANEL_KEY).join(first_names(registry.of(wanted).firm_years), "bvd_id")
+    names = wanted.select(*PANEL_KEY).join(registry.of(wanted).first_names(), "bvd_id")
     return _ask(workspace, research_prompts(names, study), RESEARCH, responder)
 
 
-def with_context_rows(plan: DataFrame, registry: Registry) -> DataFrame:
-    """Add how many known rows each company's structuring prompt would hold."""
-    return plan.join(master_sizes(registry.firm_years, registry.control_links), "bvd_id", "left")
-
-
 def ask_for_structure(
-    workspace: Workspace, registry: Registry, wanted: DataFrame, responder: Responder, study: Study = STUDY
+    workspace: Workspace, registry: AnyRegistry, wanted: DataFrame, responder: Responder, study: Study = STUDY
 ) -> DataFrame:
-    """Make one structuring call for each ``wanted`` company and model with research text whose ``context_rows`` fit."""
-    wanted = wanted.where(F.col("context_rows") <= study.max_context_rows)
+    """Make one structuring call for each ``wanted`` company and model that has a research text."""
     research = response_texts(workspace.current_responses(RESEARCH, wanted))
-    master = master_of(registry.firm_years, registry.control_links, wanted)
-    return _ask(workspace, structuring_prompts(research, master, study), STRUCTURE, responder)
-
-
-def why_not_asked(study: Study) -> str:
-    """SQL for the reason why a wanted structuring call was not made."""
-    return f"if(context_rows > {study.max_context_rows}, 'context_too_large', 'no_text')"
+    prompts = structuring_prompts(research, registry.of(wanted).master_rows(), study)
+    return _ask(workspace, prompts, STRUCTURE, responder)
 
 
-def _states(workspace: Workspace, registry: Registry, model: str, company_ids: CompanyIds, study: Study) -> DataFrame:
+def begin_run(workspace: Workspace, registry: AnyRegistry, model: str, study: Study) -> DataFrame:
+    """Start a run of calls to a priced model; returns what is stored for each of the registry's companies."""
     study.require_price(model)
-    chosen = only_companies(companies(registry.firm_years), company_ids)
-    return company_states(chosen, workspace.outputs(), model)
+    workspace.begin_run()
+    return company_states(registry.companies(), workspace.outputs(), model)
 
 
 def _receipts(replies: DataFrame, study: Study) -> DataFrame:
@@ -78,14 +70,14 @@ def _receipts(replies: DataFrame, study: Study) -> DataFrame:
 
 def research_companies(
     workspace: Workspace,
-    registry: Registry,
+    registry: AnyRegistry,
     responder: Responder,
     model: str = DEFAULT_MODEL,
     company_ids: CompanyIds = None,
     study: Study = STUDY,
 ) -> DataFrame:
     """Research the companies that have neither a panel nor stored research; returns every company's outcome."""
-    states = materialize(_states(workspace, registry, model, company_ids, study))
+    states = materialize(begin_run(workspace, registry.of(company_ids), model, study))
     wanted = states.where("NOT has_panel AND NOT has_research")
     receipts = _receipts(ask_for_research(workspace, registry, wanted, responder, study), study)
     return states.join(receipts, PANEL_KEY, "left").selectExpr(
@@ -100,21 +92,22 @@ def research_companies(
 
 def structure_research(
     workspace: Workspace,
-    registry: Registry,
+    registry: AnyRegistry,
     responder: Responder,
     model: str = DEFAULT_MODEL,
     company_ids: CompanyIds = None,
     study: Study = STUDY,
 ) -> DataFrame:
     """Structure the stored research that has no panel or answer yet; returns each researched company's outcome."""
-    researched = _states(workspace, registry, model, company_ids, study).where("has_research")
-    states = materialize(with_context_rows(researched, registry.of(company_ids)))
+    chosen = registry.of(company_ids)
+    researched = begin_run(workspace, chosen, model, study).where("has_research")
+    states = materialize(researched.join(chosen.master_sizes(), "bvd_id", "left"))
     wanted = states.where("NOT has_panel AND NOT has_structure")
     receipts = _receipts(ask_for_structure(workspace, registry, wanted, responder, study), study)
     spared = "CASE WHEN has_panel THEN 'skipped' WHEN has_structure THEN 'reused' END"
     return states.join(receipts, PANEL_KEY, "left").selectExpr(
         "bvd_id",
-        f"coalesce({spared}, outcome, {why_not_asked(study)}) AS outcome",
+        f"coalesce({spared}, outcome, 'no_text') AS outcome",
         "call_id",
         "if(outcome IS NULL, NULL, context_rows) AS context_rows",
         "second_text AS answer_text",

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ownerline.operators.dictionary import name_dictionary
 from ownerline.operators.master import CompanyIds, only_companies
 from ownerline.operators.panel import check_answers, format_answers
-from ownerline.plans.workspace import Registry, Workspace
-from ownerline.session import together
+from ownerline.plans.registry import AnyRegistry
+from ownerline.plans.responses import import_responses
+from ownerline.plans.workspace import Workspace
+from ownerline.schemas import PANEL_KEY
 from ownerline.settings import STRUCTURE, STUDY, Study
 from ownerline.sources.scratch import materialize
 
@@ -21,22 +23,22 @@ class Formatted(NamedTuple):
     rejects: DataFrame
 
 
-def format_responses(workspace: Workspace, registry: Registry, stored: DataFrame, study: Study = STUDY) -> Formatted:
-    """Replace the panel of each company with a usable answer in ``stored``, and quarantine the other answers."""
-    answers = materialize(check_answers(stored, registry.firm_years))
-    dictionary = name_dictionary(registry.ownership_names)
-    return Formatted(
-        *together(
-            workspace.spark,
-            lambda: workspace.panels.commit(format_answers(answers, dictionary, study)),
-            lambda: workspace.rejects.commit(answers.where("reason IS NOT NULL")),
-        )
-    )
+def format_responses(
+    workspace: Workspace, registry: AnyRegistry, stored: DataFrame, study: Study = STUDY
+) -> Formatted:
+    """Replace the panel of each company with a usable answer in ``stored``, and quarantine the other answers.
+
+    A company that is formatted leaves the rejects. Panels are written first, so an answer never counts as tried
+    before its panel is there.
+    """
+    answers = materialize(check_answers(stored, registry.first_names()))
+    panels = workspace.panels.commit(format_answers(answers, name_dictionary(registry.ownership_names), study))
+    return Formatted(panels, workspace.rejects.commit(answers))
 
 
 def format_panels(
     workspace: Workspace,
-    registry: Registry,
+    registry: AnyRegistry,
     model: str | None = None,
     company_ids: CompanyIds = None,
     study: Study = STUDY,
@@ -47,7 +49,22 @@ def format_panels(
     return format_responses(workspace, registry.of(company_ids), chosen, study)
 
 
-def quarantine_answers(workspace: Workspace, firm_years: DataFrame) -> DataFrame:
+def redo_replaced(workspace: Workspace, registry: AnyRegistry, files: DataFrame, study: Study = STUDY) -> Formatted:
+    """Import a folder of response files, and format only the answers that are newer than the last one tried.
+
+    No call is made. An unusable new answer leaves the old panel in place, and unchanged files change nothing.
+    """
+    import_responses(workspace, files)
+    stored = workspace.responses.read().where(f"stage = '{STRUCTURE}' AND error IS NULL")
+    dates = stored.selectExpr(*PANEL_KEY, "saved_at", "false AS was_tried").union(
+        workspace.rejects.history().selectExpr(*PANEL_KEY, "saved_at", "true")
+    )
+    newest = dates.groupBy(*PANEL_KEY).agg(F.expr("max(struct(saved_at, was_tried)) AS newest"))
+    changed = materialize(newest.where("NOT newest.was_tried"))
+    return format_responses(workspace, registry.of(changed), workspace.current_responses(STRUCTURE, changed), study)
+
+
+def quarantine_answers(workspace: Workspace, registry: AnyRegistry) -> DataFrame:
     """Record the current answers that yield no panel, with reason and content, and leave the panels as they are."""
-    answers = check_answers(workspace.current_responses(STRUCTURE), firm_years)
+    answers = check_answers(workspace.current_responses(STRUCTURE), registry.first_names())
     return workspace.rejects.commit(answers.where("reason IS NOT NULL"))

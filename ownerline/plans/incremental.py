@@ -4,14 +4,18 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ownerline.operators.backlog import check_refresh_requests, company_states, next_pending, refresh_plan
-from ownerline.operators.master import companies
-from ownerline.plans.enrichment import ask_for_research, ask_for_structure, why_not_asked, with_context_rows
+from ownerline.operators.backlog import check_refresh_requests, next_pending, refresh_plan
+from ownerline.operators.calls import cost_report
+from ownerline.operators.frames import conform
+from ownerline.operators.skew import splittable_join
+from ownerline.plans.enrichment import ask_for_research, ask_for_structure, begin_run
 from ownerline.plans.formatting import format_responses
+from ownerline.plans.registry import AnyRegistry
 from ownerline.plans.responders import Responder
-from ownerline.plans.workspace import Registry, Workspace
-from ownerline.schemas import PANEL_KEY, REFRESH_REQUESTS
+from ownerline.plans.workspace import Workspace
+from ownerline.schemas import PANEL_KEY, REFRESH_REQUESTS, RESPONSE_KEY
 from ownerline.settings import DEFAULT_MODEL, STRUCTURE, STUDY, Study
 from ownerline.sources.scratch import WorkingTable, materialize
 
@@ -32,7 +36,9 @@ class Run(NamedTuple):
         return self.outcomes.unionByName(done, allowMissingColumns=True)
 
 
-def enrich(workspace: Workspace, registry: Registry, plan: DataFrame, responder: Responder, study: Study) -> DataFrame:
+def enrich(
+    workspace: Workspace, registry: AnyRegistry, plan: DataFrame, responder: Responder, study: Study
+) -> DataFrame:
     """Make the calls that a plan's ``needs_research`` and ``needs_structure`` ask for.
 
     Returns each company's number of ``calls``, with a ``status`` and ``reason`` if a stage failed. A company whose
@@ -40,12 +46,11 @@ def enrich(workspace: Workspace, registry: Registry, plan: DataFrame, responder:
     its size and a small run filters the large tables as it scans them instead of shuffling them.
     """
     research = ask_for_research(workspace, registry, plan.where("needs_research"), responder, study)
-    plan = with_context_rows(plan, registry.of(plan.where("needs_structure")))
     plan = materialize(plan.join(research.selectExpr(*PANEL_KEY, "error AS research_error"), PANEL_KEY, "left"))
     wanted = plan.where("needs_structure AND research_error IS NULL")
     structure = ask_for_structure(workspace, registry, wanted, responder, study)
     plan = plan.join(structure.selectExpr(*PANEL_KEY, "error", "true AS was_called"), PANEL_KEY, "left")
-    structure_error = f"if(needs_structure AND was_called IS NULL, {why_not_asked(study)}, error)"
+    structure_error = "if(needs_structure AND was_called IS NULL, 'no_text', error)"
     progress = plan.selectExpr(
         *PANEL_KEY,
         "CASE WHEN research_error IS NOT NULL THEN 'research_failed' "
@@ -57,7 +62,7 @@ def enrich(workspace: Workspace, registry: Registry, plan: DataFrame, responder:
 
 
 def _advance(
-    workspace: Workspace, registry: Registry, plan: DataFrame, responder: Responder, study: Study
+    workspace: Workspace, registry: AnyRegistry, plan: DataFrame, responder: Responder, study: Study
 ) -> DataFrame:
     """Enrich and format the planned companies, and record how each fared."""
     enriched = enrich(workspace, registry, plan, responder, study)
@@ -80,7 +85,7 @@ def _advance(
 
 def run_incremental(
     workspace: Workspace,
-    registry: Registry,
+    registry: AnyRegistry,
     responder: Responder,
     model: str = DEFAULT_MODEL,
     limit: int | None = None,
@@ -91,35 +96,58 @@ def run_incremental(
     The work is found from stored state alone, so running again after a stop resumes: stored replies are reused, and
     companies that failed are taken again.
     """
-    study.require_price(model)
-    states = company_states(companies(registry.firm_years), workspace.outputs(), model)
-    states = WorkingTable(states, done="count_if(has_panel)")
+    states = WorkingTable(begin_run(workspace, registry, model, study), done="count_if(has_panel)")
     log.info("%d of %d companies have a %s panel", states.measured["done"], states.rows, model)
     outcomes = _advance(workspace, registry, next_pending(states.frame, limit), responder, study)
     return Run(outcomes, states.frame.where("has_panel").select(*PANEL_KEY), states.measured["done"], states.rows)
 
 
 def enrich_pending(
-    workspace: Workspace, registry: Registry, responder: Responder, model: str = DEFAULT_MODEL, study: Study = STUDY
+    workspace: Workspace,
+    registry: AnyRegistry,
+    responder: Responder,
+    model: str = DEFAULT_MODEL,
+    study: Study = STUDY,
 ) -> DataFrame:
     """Make the paid calls of all companies without a panel, and leave the formatting for later."""
-    study.require_price(model)
-    plan = materialize(next_pending(company_states(companies(registry.firm_years), workspace.outputs(), model), None))
+    plan = materialize(next_pending(begin_run(workspace, registry, model, study), None))
     return enrich(workspace, registry, plan, responder, study).fillna("answered", ["status"])
 
 
+def run_cost(workspace: Workspace, run_no: int | None = None, study: Study = STUDY) -> DataFrame:
+    """The ``cost_report`` of the stored calls of one run, or of all runs. Imported replies were not paid for here."""
+    own = F.col("run_no").isNotNull() if run_no is None else F.col("run_no") == run_no
+    formatted = workspace.outcomes.read().where("status = 'formatted'")
+    return cost_report(workspace.responses.read().where(own), formatted, study.prices)
+
+
+def _with_service(workspace: Workspace, requests: DataFrame) -> DataFrame:
+    """Record the requests not seen before, and add whether each ``is_served`` by a reply stored since it was seen."""
+    identity = list(REFRESH_REQUESTS)
+    seen = workspace.table("accepted_requests", {**REFRESH_REQUESTS, "first_run": "bigint"})
+    distinct = conform(requests, REFRESH_REQUESTS).distinct()
+    new = splittable_join(distinct, seen.read(), identity, "left_anti")
+    seen.commit(new.withColumn("first_run", F.lit(workspace.run_no)))
+    replies = workspace.responses.read().where("error IS NULL").groupBy(*RESPONSE_KEY)
+    own = splittable_join(seen.read(), distinct, identity, "left_semi")
+    dated = splittable_join(own, replies.agg(F.expr("max(run_no) AS last_run")), RESPONSE_KEY, "left")
+    return dated.selectExpr(*RESPONSE_KEY, "(last_run >= first_run) IS TRUE AS is_served")
+
+
 def refresh_companies(
-    workspace: Workspace, registry: Registry, requests: DataFrame, responder: Responder, study: Study = STUDY
+    workspace: Workspace, registry: AnyRegistry, requests: DataFrame, responder: Responder, study: Study = STUDY
 ) -> DataFrame:
     """Redo the requested stages and replace those companies' panels; a refresh that fails leaves the old panel.
 
     Redoing research alone leaves a stored structuring answer in use. Requests that cannot be served go to the table
-    ``rejected_requests`` with a reason.
+    ``rejected_requests`` with a reason. A request is paid for once, so a stopped refresh can simply be started again;
+    to redo a stage once more, ask with a new ID or time.
     """
-    checked = check_refresh_requests(requests, companies(registry.firm_years), study)
+    workspace.begin_run()
+    checked = materialize(check_refresh_requests(requests, registry.companies(), study))
     rejected = workspace.table("rejected_requests", {**REFRESH_REQUESTS, "reason": "string"})
     rejected.commit(checked.where("reason IS NOT NULL"))
-    plan = materialize(refresh_plan(checked.where("reason IS NULL"), workspace.outputs()))
+    plan = materialize(refresh_plan(_with_service(workspace, checked.where("reason IS NULL")), workspace.outputs()))
     return plan.join(_advance(workspace, registry, plan, responder, study), PANEL_KEY).selectExpr(
         *PANEL_KEY,
         "redo_research",

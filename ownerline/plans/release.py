@@ -4,16 +4,19 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ownerline.operators.dictionary import backfill_owner_ids, name_dictionary
 from ownerline.operators.frames import with_published_headers
 from ownerline.operators.panel_files import as_file_rows, company_rows, malformed_files, parse_files, sound_rows
+from ownerline.operators.parents import combined_parents
 from ownerline.operators.release import replace_companies
 from ownerline.operators.skew import splittable_join
 from ownerline.plans.incremental import run_incremental
 from ownerline.plans.master import publish_master
+from ownerline.plans.registry import Registry
 from ownerline.plans.responders import Responder
-from ownerline.plans.workspace import Registry, Workspace
+from ownerline.plans.workspace import Workspace
 from ownerline.schemas import PANEL
 from ownerline.session import together
 from ownerline.settings import DEFAULT_MODEL, STUDY, Study
@@ -93,7 +96,7 @@ def build_release(
     parsed, *_ = together(
         workspace.spark,
         lambda: _parsed(workspace.panel_files),
-        lambda: publish_master(registry.firm_years, registry.control_links, output_dir),
+        lambda: publish_master(registry.firm_years, registry.control_links, output_dir, registry.match_nulls),
         lambda: run_incremental(workspace, registry, responder, model, study=study),
     )
     return _release(workspace, parsed.frame, output_dir, name)
@@ -117,3 +120,21 @@ def backfill_release(release: DataFrame, ownership_names: DataFrame, output_dir:
     """Write the table ``backfilled_release``: the whole published panel with its missing owner IDs looked up."""
     filled = backfill_owner_ids(release, name_dictionary(ownership_names))
     return publish_table(filled, f"{output_dir}/backfilled_release")
+
+
+def extend_registry(
+    registry: Registry,
+    release: DataFrame,
+    panel_files: DataFrame,
+    output_dir: str,
+    model: str = DEFAULT_MODEL,
+    study: Study = STUDY,
+) -> DataFrame:
+    """Write the table ``extended_panel``: the registry's parents, with one model's for the years that it lacks.
+
+    The model's rows are those of the published panel, brought up to date from the company files.
+    """
+    stated = replace_companies(release, company_rows(_parsed(panel_files).frame)).where(F.col("model") == model)
+    dictionary = name_dictionary(registry.ownership_names)
+    parents = combined_parents(registry.companies(), registry.control_links, stated, dictionary, study)
+    return publish_table(parents, f"{output_dir}/extended_panel")

@@ -1,25 +1,27 @@
 """Who answers the prompts: a live service, or a log of its earlier replies.
 
-A responder takes requests (``bvd_id``, ``model``, ``stage``, ``tool``, ``prompt``, ``prompt_hash``) and yields tables
-of replies with a row per request: its key and ``prompt_hash``, ``elapsed_s``, and either the ``response`` as JSON text
-with its token counts or an ``error``. Each table is stored before the next is asked for.
+A responder takes requests (``bvd_id``, ``model``, ``stage``, ``tool``, ``prompt``, ``prompt_hash``) and a function
+``store``. It calls that, from any number of threads, with tables of replies that together have a row per request: its
+key and ``prompt_hash``, ``elapsed_s``, and either the ``response`` as JSON text with its token counts or an ``error``.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.operators.frames import best_row
-from ownerline.operators.remote import Pace, call_each
+from ownerline.operators.remote import Pace, call_in_batches
 from ownerline.operators.responses import logged_replies
-from ownerline.operators.skew import never_broadcast, running_totals
+from ownerline.operators.skew import never_broadcast
 from ownerline.schemas import RESPONSE_KEY, TOKEN_COUNTS
-from ownerline.sources.scratch import WorkingTable
 
-Responder = Callable[[DataFrame], Iterable[DataFrame]]
+Store = Callable[[DataFrame], None]
+Responder = Callable[[DataFrame, Store], None]
+
+_USAGE = f"usage struct<{', '.join(f'{count}: bigint' for count in TOKEN_COUNTS)}>"
 
 
 @dataclass(frozen=True)
@@ -27,30 +29,27 @@ class ServiceResponder:
     """Sends each request to ``ask`` on the executors.
 
     ``ask`` takes the request as a dict and returns the response as a dict or as JSON text. It raises to fail the
-    request, with ``TemporaryFailure`` to have it tried again. Replies are stored every ``calls_per_commit`` calls,
-    which bounds what a stop or a lost executor can make one pay for twice.
+    request, with ``TemporaryFailure`` to have it tried again. Each task stores its replies after at most
+    ``calls_per_commit`` calls, which bounds what a stop or a lost executor can make one pay for twice.
     """
 
     ask: Callable[[dict], dict | str]
     pace: Pace = Pace()
     calls_per_commit: int = 1000
 
-    def __call__(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def __call__(self, requests: DataFrame, store: Store) -> None:
         ask = self.ask
 
         def ask_for_text(request: dict) -> str:
             response = ask(request)
             return json.dumps(json.loads(response) if isinstance(response, str) else response)
 
-        # Each batch is a range of the written queue, which the scan can skip to.
-        queue = WorkingTable(running_totals(requests, RESPONSE_KEY, {"queue_pos": "1"}))
-        usage = f"usage struct<{', '.join(f'{count}: bigint' for count in TOKEN_COUNTS)}>"
-        for done in range(0, queue.rows, self.calls_per_commit):
-            due = queue.frame.where(F.col("queue_pos").between(done + 1, done + self.calls_per_commit))
-            replies = call_each(due.drop("queue_pos"), ask_for_text, self.pace, keep=[*RESPONSE_KEY, "prompt_hash"])
-            replies = replies.withColumn("usage", F.from_json("result", usage)["usage"])
-            yield replies.selectExpr("* EXCEPT (result, usage)", "usage.*", "result AS response")
-        queue.discard()
+        def store_with_usage(outcomes: DataFrame) -> None:
+            replies = outcomes.withColumn("usage", F.from_json("result", _USAGE)["usage"])
+            store(replies.selectExpr("* EXCEPT (result, usage)", "usage.*", "result AS response"))
+
+        keep = [*RESPONSE_KEY, "prompt_hash"]
+        call_in_batches(requests, ask_for_text, self.pace, keep, store_with_usage, self.calls_per_commit)
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ class ReplayResponder:
 
     model_calls: DataFrame
 
-    def __call__(self, requests: DataFrame) -> Iterator[DataFrame]:
+    def __call__(self, requests: DataFrame, store: Store) -> None:
         last = logged_replies(best_row(self.model_calls, RESPONSE_KEY, "call_id"))
         replies = requests.select(*RESPONSE_KEY, "prompt_hash").join(never_broadcast(last), RESPONSE_KEY, "left")
-        yield replies.withColumn("error", F.expr("if(call_id IS NULL, 'no_reply', error)"))
+        store(replies.withColumn("error", F.expr("if(call_id IS NULL, 'no_reply', error)")))

@@ -14,14 +14,16 @@ from ownerline.sources.scratch import materialize
 def import_responses(workspace: Workspace, files: DataFrame) -> DataFrame:
     """Store the sound envelopes of a response folder and quarantine the other files; returns each file's status.
 
-    An envelope is dated by its file's ``modified_at``. Keys and files that are stored already are passed over, so
-    importing again adds nothing.
+    An envelope is dated by its file's ``modified_at``, and is passed over if a version at least as new is stored. So
+    a replaced file becomes current, and importing the same files again adds nothing.
     """
     checked = materialize(check_response_files(files))
     quarantine = workspace.table("rejected_files", BAD_FILES)
     sound = checked.where("status = 'ok'").withColumn("saved_at", F.col("modified_at"))
-    new_sound = sound.join(workspace.responses.read().where("error IS NULL"), RESPONSE_KEY, "left_anti")
-    new_unsound = checked.where("status <> 'ok'").join(quarantine.read(), "file_name", "left_anti")
+    stored = workspace.responses.read().where("error IS NULL")
+    dates = stored.groupBy(*RESPONSE_KEY).agg(F.expr("max(saved_at) AS stored_at"))
+    new_sound = sound.join(dates, RESPONSE_KEY, "left").where("stored_at IS NULL OR saved_at > stored_at")
+    new_unsound = checked.where("status <> 'ok'").join(quarantine.read(), ["file_name", "content"], "left_anti")
     together(workspace.spark, lambda: workspace.responses.commit(new_sound), lambda: quarantine.commit(new_unsound))
     return checked.drop("modified_at", "content")
 
@@ -33,7 +35,7 @@ def merge_calls(workspace: Workspace, model_calls: DataFrame) -> DataFrame:
     stop leaves the table as it was.
     """
     stored = workspace.responses.history().where("error IS NULL")
-    current = best_row(stored, RESPONSE_KEY, "commit_no").drop("commit_no")
+    current = best_row(stored, RESPONSE_KEY, F.struct("saved_at", "commit_no")).drop("commit_no")
     merged = newest_versions(current, reply_records(logged_replies(model_calls)))
     merged = materialize(merged.withColumn("content", F.expr("if(action = 'kept', NULL, content)")))
     workspace.responses.commit(merged.where("action <> 'kept'"))

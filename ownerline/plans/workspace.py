@@ -1,42 +1,25 @@
-"""The inputs of the enrichment jobs and the state that they keep between runs."""
-
-from dataclasses import dataclass
+"""The state that the enrichment jobs keep between runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.operators.backlog import stored_outputs
 from ownerline.operators.frames import best_row, empty_frame
-from ownerline.operators.master import CompanyIds, only_companies
 from ownerline.operators.panel_files import with_panel_key
 from ownerline.operators.responses import stage_files, with_response_key
 from ownerline.schemas import BAD_ANSWERS, FILES, FORMATTED_PANEL, OUTCOMES, PANEL_KEY, RESPONSE_KEY, RESPONSES, Schema
-from ownerline.session import task_count
+from ownerline.session import prepare_session, task_count
 from ownerline.sources.ledger import Ledger
 
-
-@dataclass(frozen=True)
-class Registry:
-    """The three raw tables."""
-
-    firm_years: DataFrame
-    control_links: DataFrame
-    ownership_names: DataFrame
-
-    def of(self, company_ids: CompanyIds) -> "Registry":
-        """The firm and control rows of some companies only. Any name may be an owner's, so all names stay."""
-        own_rows = (
-            only_companies(table, company_ids, "bvd_id_number") for table in (self.firm_years, self.control_links)
-        )
-        return Registry(*own_rows, self.ownership_names)
+COMMITS_PER_COMPACTION = 100
 
 
 class Workspace:
     """A folder with the tables of responses, panels, rejected answers and run outcomes.
 
     Folders of one file per response or panel, left by earlier work, can be laid underneath as ``response_files`` and
-    ``panel_files``. Such files count as stored whatever they hold. They are never changed; the workspace's own rows
-    supersede them.
+    ``panel_files``. Such files count as stored whatever they hold. They are never changed. Of the versions of a
+    response, in a file or in the table, the newest is in force.
     """
 
     def __init__(
@@ -46,17 +29,26 @@ class Workspace:
         response_files: DataFrame | None = None,
         panel_files: DataFrame | None = None,
     ):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = prepare_session(spark), folder
+        self.run_no: int | None = None
         self.response_files = empty_frame(spark, FILES) if response_files is None else response_files
         self.panel_files = empty_frame(spark, FILES) if panel_files is None else panel_files
         self.responses = self.table("responses", RESPONSES)
         self.panels = self.table("panels", FORMATTED_PANEL, PANEL_KEY)
-        self.rejects = self.table("rejected_answers", BAD_ANSWERS, PANEL_KEY)
+        # Every answer that is tried leaves a row with its date. That of a usable one clears an earlier reject.
+        tried = {**BAD_ANSWERS, "saved_at": "timestamp_ntz"}
+        self.rejects = Ledger(spark, f"{folder}/rejected_answers", tried, PANEL_KEY, shown="reason IS NOT NULL")
         self.outcomes = self.table("outcomes", OUTCOMES, PANEL_KEY)
 
     def table(self, name: str, schema: Schema, keys: list[str] | None = None) -> Ledger:
         return Ledger(self.spark, f"{self.folder}/{name}", schema, keys)
 
+    def begin_run(self) -> None:
+        """Compact the tables that have grown many commits, and take a new ``run_no`` for the calls that follow."""
+        for table in (self.responses, self.panels, self.rejects, self.outcomes):
+            table.compact(beyond=COMMITS_PER_COMPACTION)
+        self.run_no = self.responses.next_number()
+
     def outputs(self) -> DataFrame:
         """Which stages are stored for each company and model. No content is read."""
         replies = self.responses.read().where("error IS NULL").select(*RESPONSE_KEY)
@@ -66,9 +58,10 @@ class Workspace:
         )
 
     def current_responses(self, stage: str, wanted: DataFrame | None = None) -> DataFrame:
-        """The envelope ``content`` now in force for one stage, of all or of the ``wanted`` companies and models."""
-        columns = [*RESPONSE_KEY, "content"]
-        versions = stage_files(self.response_files, stage).selectExpr(*columns, "-1L AS commit_no")
+        """The ``content`` and ``saved_at`` in force for one stage, of all or the ``wanted`` companies and models."""
+        columns = [*RESPONSE_KEY, "saved_at", "content"]
+        files = stage_files(self.response_files, stage).withColumnRenamed("modified_at", "saved_at")
+        versions = files.selectExpr(*columns, "-1L AS commit_no")
         if wanted is None and self.responses.next_number() == 0:
             return versions.drop("commit_no")
         replies = self.responses.history().where((F.col("stage") == stage) & F.col("error").isNull())
@@ -77,4 +70,4 @@ class Workspace:
             versions = versions.join(wanted.select(*PANEL_KEY), PANEL_KEY, "left_semi")
         # A key has at most one version per commit. The task count is fixed because parsing comes next.
         spread = versions.repartition(task_count(self.spark), *RESPONSE_KEY)
-        return best_row(spread, RESPONSE_KEY, "commit_no").select(*columns)
+        return best_row(spread, RESPONSE_KEY, F.struct("saved_at", "commit_no")).select(*columns)

@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.plans import enrichment, incremental, release
+from ownerline.plans.master import MASTER_CSV, publish_master
+from ownerline.plans.registry import MasterRegistry
 from ownerline.queries.inputs import new_workspace, registry, replay
 from ownerline.sources.scratch import scratch_folder
 from ownerline.sources.tables import read_table
@@ -53,6 +55,24 @@ def run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.run_incremental(*_job_inputs(spark, data_dir)).statuses().select(*_STATUS)
 
 
+def run_from_master_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the master, then finish all pending companies from its CSV alone; returns their new panels."""
+    workspace, raw, responder = _job_inputs(spark, data_dir)
+    output_dir = scratch_folder(spark, "master")
+    publish_master(raw.firm_years, raw.control_links, output_dir)
+    master = MasterRegistry.from_csv(spark, f"{output_dir}/{MASTER_CSV}", raw.ownership_names)
+    incremental.run_incremental(workspace, master, responder)
+    panels = workspace.panels.read()
+    return panels.join(master.master_sizes(), "bvd_id").select(*panels.columns, "context_rows")
+
+
+def report_run_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the backlog, and report what its own calls cost in dollars and time and how much bought no panel."""
+    workspace, tables, responder = _job_inputs(spark, data_dir)
+    incremental.run_incremental(workspace, tables, responder)
+    return incremental.run_cost(workspace, workspace.run_no)
+
+
 def run_limited_batches(spark: SparkSession, data_dir: str, runs: int = 3, limit: int = 25) -> DataFrame:
     """Work through the backlog in successive limited runs, each finding its work from what the last one stored."""
     inputs = _job_inputs(spark, data_dir)

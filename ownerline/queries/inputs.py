@@ -1,17 +1,24 @@
 """The input tables arranged as the jobs take them."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ownerline.plans.registry import Registry
 from ownerline.plans.responders import ReplayResponder
-from ownerline.plans.workspace import Registry, Workspace
+from ownerline.plans.workspace import Workspace
+from ownerline.session import prepare_session
 from ownerline.sources.scratch import scratch_folder
-from ownerline.sources.tables import read_table
+from ownerline.sources.tables import read_for_parsing, read_table
 
 
 def registry(spark: SparkSession, data_dir: str) -> Registry:
     return Registry(*(read_table(spark, data_dir, name) for name in ("firm_years", "control_links", "ownership_names")))
 
 
+def response_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored response files, for a query that opens their envelopes."""
+    return read_for_parsing(prepare_session(spark), data_dir, "response_files")
+
+
 def new_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """An empty workspace on top of the stored response and panel files."""
     files = (read_table(spark, data_dir, name) for name in ("response_files", "panel_files"))

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ownerline.operators import context, master
 from ownerline.operators.responses import response_texts, stage_files
 from ownerline.plans.master import MASTER_CSV, publish_master, validate_inputs
+from ownerline.queries.inputs import response_files
 from ownerline.schemas import MASTER
 from ownerline.settings import CSV_NULL_TOKENS, RESEARCH
 from ownerline.sources.csv_files import read_csv
 from ownerline.sources.scratch import scratch_folder
-from ownerline.sources.tables import read_for_parsing, read_table, table_path
+from ownerline.sources.tables import read_table, table_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -159,5 +160,5 @@ def research_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def structuring_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structuring prompt for each stored research text, with the company's known rows."""
-    research = response_texts(stage_files(read_for_parsing(spark, data_dir, "response_files"), RESEARCH))
+    research = response_texts(stage_files(response_files(spark, data_dir), RESEARCH))
     return context.structuring_prompts(research, master.build_master(*_raw(spark, data_dir)))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.operators import citations, quality
-from ownerline.plans.checking import draw_review_sample
+from ownerline.plans import checking
 from ownerline.sources.scratch import scratch_folder
 from ownerline.sources.tables import read_table
 
@@ -143,4 +143,12 @@ FROM (SELECT *, count(DISTINCT host) OVER (PARTITION BY row_no) AS hosts FROM ci
 
 def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable stratified sample of company panels, for checking their sources by hand."""
-    return draw_review_sample(read_table(spark, data_dir, "panel_release"), scratch_folder(spark, "sample"), seed)
+    published = read_table(spark, data_dir, "panel_release")
+    return checking.draw_review_sample(published, scratch_folder(spark, "sample"), seed)
+
+
+def verify_source_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh requests for the panels with a parent that the stored fetches of their cited pages do not bear out."""
+    published, fetches = (read_table(spark, data_dir, name) for name in ("panel_release", "source_pages"))
+    check = checking.verify_source_claims(published, citations.latest_pages(fetches), scratch_folder(spark, "claims"))
+    return check.refresh_requests

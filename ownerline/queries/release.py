@@ -6,6 +6,7 @@ from ownerline.operators import release
 from ownerline.operators.frames import with_published_headers
 from ownerline.operators.panel_files import audit_files, company_rows, parse_files, split_files
 from ownerline.plans import release as release_jobs
+from ownerline.queries.inputs import registry
 from ownerline.queries.names import NAME_DICTIONARY_SQL
 from ownerline.schemas import OWNER_IDS, PANEL
 from ownerline.sources.company_files import read_company_files, write_company_files
@@ -38,6 +39,12 @@ def upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_jobs.update_release(published, _files(spark, data_dir), scratch_folder(spark, "release"))
 
 
+def extend_registry_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every company's parents per year: the registry's where it has them, else the model's."""
+    published, output_dir = read_table(spark, data_dir, "panel_release"), scratch_folder(spark, "release")
+    return release_jobs.extend_registry(registry(spark, data_dir), published, _files(spark, data_dir), output_dir)
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company-years whose owners differ between the published panel and the company files."""
     incoming = company_rows(parse_files(_files(spark, data_dir)))

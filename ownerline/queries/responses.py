@@ -7,49 +7,45 @@ from ownerline.operators.research_facts import research_facts
 from ownerline.plans import formatting
 from ownerline.plans import responses as response_jobs
 from ownerline.plans.workspace import Workspace
-from ownerline.queries.inputs import registry
+from ownerline.queries.inputs import registry, response_files
 from ownerline.schemas import PANEL_KEY
 from ownerline.settings import RESEARCH, STRUCTURE, STUDY
 from ownerline.sources.scratch import scratch_folder
 from ownerline.sources.tables import read_for_parsing
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "response_files")
-
-
-def _workspace(spark: SparkSession, response_files: DataFrame | None = None) -> Workspace:
-    return Workspace(spark, scratch_folder(spark, "workspace"), response_files)
+def _workspace(spark: SparkSession, files: DataFrame | None = None) -> Workspace:
+    return Workspace(spark, scratch_folder(spark, "workspace"), files)
 
 
 def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return answers.read_answers(responses.stage_files(_files(spark, data_dir), STRUCTURE))
+    return answers.read_answers(responses.stage_files(response_files(spark, data_dir), STRUCTURE))
 
 
 def _research(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.response_texts(responses.stage_files(_files(spark, data_dir), RESEARCH))
+    return responses.response_texts(responses.stage_files(response_files(spark, data_dir), RESEARCH))
 
 
 def import_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder of response files into the response table, and report each file's status."""
-    return response_jobs.import_responses(_workspace(spark), _files(spark, data_dir))
+    return response_jobs.import_responses(_workspace(spark), response_files(spark, data_dir))
 
 
 def upsert_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logged replies into the imported responses, so that each key's newest success is current."""
     workspace = _workspace(spark)
-    response_jobs.import_responses(workspace, _files(spark, data_dir))
+    response_jobs.import_responses(workspace, response_files(spark, data_dir))
     return response_jobs.merge_calls(workspace, read_for_parsing(spark, data_dir, "model_calls"))
 
 
 def response_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer text inside each stored response."""
-    return responses.response_texts(responses.with_response_key(_files(spark, data_dir)))
+    return responses.response_texts(responses.with_response_key(response_files(spark, data_dir)))
 
 
 def token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every stored response."""
-    return responses.priced_responses(responses.with_response_key(_files(spark, data_dir)))
+    return responses.priced_responses(responses.with_response_key(response_files(spark, data_dir)))
 
 
 def decode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,18 +66,19 @@ def preferred_owner(spark: SparkSession, data_dir: str, country: str = STUDY.cou
 
 def format_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn all stored structuring answers into the clean panel of company, year and owner, with resolved IDs."""
-    return formatting.format_panels(_workspace(spark, _files(spark, data_dir)), registry(spark, data_dir)).panels
+    workspace = _workspace(spark, response_files(spark, data_dir))
+    return formatting.format_panels(workspace, registry(spark, data_dir)).panels
 
 
 def format_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answers that yield no panel, with the reason."""
-    workspace = _workspace(spark, _files(spark, data_dir))
-    return formatting.quarantine_answers(workspace, registry(spark, data_dir).firm_years).drop("content")
+    workspace = _workspace(spark, response_files(spark, data_dir))
+    return formatting.quarantine_answers(workspace, registry(spark, data_dir)).drop("content", "saved_at")
 
 
 def salvage_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of paid answers that were rejected only for their position, a code fence or a wrapper."""
-    salvaged = answers.salvage_answers(responses.stage_files(_files(spark, data_dir), STRUCTURE))
+    salvaged = answers.salvage_answers(responses.stage_files(response_files(spark, data_dir), STRUCTURE))
     return answers.answer_rows(salvaged, carry=("item_pos",))
 
 
@@ -91,5 +88,8 @@ def unsupported_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_research_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owners, countries and periods read straight from the stored research reports."""
-    return research_facts(responses.open_envelopes(responses.stage_files(_files(spark, data_dir), RESEARCH)))
+    """Owners, countries and periods read straight from the stored research and from the further reports."""
+    stored = responses.open_envelopes(responses.stage_files(response_files(spark, data_dir), RESEARCH))
+    # A report can follow a preamble in an item of its own, so all texts are read.
+    texts = stored.selectExpr("bigint(NULL) AS report_id", *PANEL_KEY, r"concat_ws('\n\n', texts) AS text")
+    return research_facts(texts.unionByName(read_for_parsing(spark, data_dir, "research_reports")))

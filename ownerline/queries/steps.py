@@ -8,14 +8,14 @@ from ownerline.operators.responses import stage_files
 from ownerline.plans.incremental import run_incremental
 from ownerline.plans.responses import import_responses
 from ownerline.queries.backlog import PENDING_STAGES_SQL
-from ownerline.queries.inputs import new_workspace, registry, replay
+from ownerline.queries.inputs import new_workspace, registry, replay, response_files
 from ownerline.queries.master import BUILD_MASTER_SQL, CLEAN_CONTROL_LINKS_SQL, CLEAN_FIRM_YEARS_SQL
 from ownerline.queries.streams import STREAM_NAME_DICTIONARY_SQL
 from ownerline.schemas import PANEL, PANEL_KEY, RESPONSE_KEY
 from ownerline.settings import CSV_NULL_TOKENS, PLACEHOLDERS, STRUCTURE
 from ownerline.sources.csv_files import read_csv, write_csv
 from ownerline.sources.scratch import materialize, scratch_folder
-from ownerline.sources.tables import read_for_parsing, read_table
+from ownerline.sources.tables import read_table
 
 _PANEL_TEXTS = [name for name, kind in PANEL.items() if kind == "string"]
 
@@ -84,7 +84,7 @@ def failed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response table after the response files have been imported, with each whole envelope."""
     workspace = new_workspace(spark, data_dir)
-    import_responses(workspace, read_for_parsing(spark, data_dir, "response_files"))
+    import_responses(workspace, response_files(spark, data_dir))
     return workspace.responses.read().select(*RESPONSE_KEY, "saved_at", "content")
 
 
@@ -97,8 +97,8 @@ LAST_ID_PER_NAME_SQL = STREAM_NAME_DICTIONARY_SQL
 
 
 def _checked_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = stage_files(read_for_parsing(spark, data_dir, "response_files"), STRUCTURE)
-    return panel.check_answers(stored, read_table(spark, data_dir, "firm_years"))
+    stored = stage_files(response_files(spark, data_dir), STRUCTURE)
+    return panel.check_answers(stored, registry(spark, data_dir).first_names())
 
 
 def identified_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,10 @@ REFRESH_REQUESTS = {
 
 NAME_REVIEWS = {"review_id": "bigint", "stated_name": "string", "registry_name": "string", "same_company": "int"}
 
+SOURCE_PAGES = {"fetch_id": "bigint", "url": "string", "fetched_at": "timestamp_ntz", "status": "int", "html": "string"}
+
+RESEARCH_REPORTS = {"report_id": "bigint", "bvd_id": "string", "model": "string", "text": "string"}
+
 MASTER = {
     "bvd_id": "string",
     "year": "int",
@@ -138,6 +142,7 @@ OUTCOMES = {
 }
 
 # A reply as it is stored. ``content`` is the whole JSON envelope; a failed call has an ``error`` instead.
+# ``run_no`` names the run that made the call, and is null for an imported reply.
 RESPONSES = {
     "bvd_id": "string",
     "model": "string",
@@ -147,6 +152,7 @@ RESPONSES = {
     "elapsed_s": "double",
     "error": "string",
     "prompt_hash": "string",
+    "run_no": "bigint",
     "input_tokens": "bigint",
     "cached_tokens": "bigint",
     "output_tokens": "bigint",
@@ -196,4 +202,6 @@ INPUT_TABLES = {
     "panel_release": PANEL_RELEASE,
     "refresh_requests": REFRESH_REQUESTS,
     "name_reviews": NAME_REVIEWS,
+    "source_pages": SOURCE_PAGES,
+    "research_reports": RESEARCH_REPORTS,
 }

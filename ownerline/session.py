@@ -3,13 +3,18 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
+# Where a JSON object repeats a key the last value counts, as in other readers. Spark would reject the text.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -33,16 +38,38 @@ def session_builder(app_name: str = "ownerline") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Give a session from elsewhere the settings that results depend on. Jobs that read responses start with this."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give work whose rows are small but costly, which Spark would otherwise pack into few."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions at the same time, so that none leaves the cluster idle; returns their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+def together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
+    """Run independent Spark actions at the same time, so that none leaves the cluster idle; returns their results.
+
+    With ``at_once`` they take turns. After a failure or an interrupt, those that are still waiting are not begun.
+    """
+    stopped = Event()
+
+    def unless_stopped(action: Callable[[], object]) -> object:
+        try:
+            return None if stopped.is_set() else action()
+        except BaseException:
+            stopped.set()
+            raise
+
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+        try:
+            running = [pool.submit(inheritable_thread_target(spark)(unless_stopped), action) for action in actions]
+            return [action.result() for action in running]
+        finally:
+            stopped.set()
 
 
 def ship_with_tasks(module_name: str) -> None:

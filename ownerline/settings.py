@@ -56,9 +56,6 @@ class Study:
     placeholders: tuple[str, ...] = PLACEHOLDERS
     country_aliases: Mapping[str, str] = field(default_factory=COUNTRY_ALIASES.copy)
     prices: Mapping[str, Rates] = field(default_factory=PRICES.copy)
-    # A prompt is one cell, and the JSON of more rows than this nears the 2 GB that a Spark cell can hold. Such a
-    # company fails its structuring stage instead of the whole run. Lower it to what the model can take.
-    max_context_rows: int = 5_000_000
 
     @property
     def years(self) -> range:

@@ -2,9 +2,12 @@
 
 import re
 import uuid
+from collections.abc import Callable
+from itertools import count
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownerline.operators.frames import conform, empty_frame
@@ -13,6 +16,9 @@ from ownerline.schemas import Schema, ddl
 from ownerline.sources import storage
 
 _FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>rows|snapshot)-[0-9a-f]+")
+# More wanted keys than this touch most pages anyway, and are looked for by a plain scan.
+_MOST_SOUGHT_KEYS = 512
+_ROWS_PER_LOOKUP_PAGE = 2000
 
 
 class _Commit(NamedTuple):
@@ -21,16 +27,35 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def _hash_among(hashes: list[int]) -> str:
+    """A balanced OR of equalities. Parquet skips pages by each of them, but only by the two ends of an IN list."""
+    if len(hashes) < 2:
+        return f"lookup_hash = {hashes[0]}" if hashes else "false"
+    return f"({_hash_among(hashes[::2])} OR {_hash_among(hashes[1::2])})"
+
+
 class Ledger:
     """A table of numbered commits, for one writer at a time.
 
     Each commit is a new folder that counts only once Spark has marked it complete. A stopped write therefore
     changes nothing, and a DataFrame read earlier keeps its contents. Nothing is overwritten or removed. In a table
     with ``keys``, a commit supersedes all earlier rows of the keys that it has; in one without, rows only add up.
+
+    A row that fails the SQL condition ``shown`` supersedes like any other but is not read, which deletes its key.
+    With ``lookup`` columns, files are sorted by a hash of those, so that reading a few values skips most pages.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, keys: list[str] | None = None):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        keys: list[str] | None = None,
+        shown: str = "true",
+        lookup: list[str] | None = None,
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.shown, self.lookup = keys, shown, lookup
         self._complete: set[str] = set()
 
     def _commits(self, until: int | None = None) -> list[_Commit]:
@@ -47,9 +72,18 @@ class Ledger:
                     break
         return commits[::-1]
 
+    def _lookup_hash(self) -> Column:
+        return F.hash(*self.lookup).alias("lookup_hash")
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        folder = f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        if self.lookup:
+            rows = rows.select("*", self._lookup_hash()).sortWithinPartitions("lookup_hash")
+            options["parquet.page.row.count.limit"] = _ROWS_PER_LOOKUP_PAGE
+        rows.write.options(**options).parquet(f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex}")
+
+    def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
+        return conform(rows, self.schema).selectExpr("*", f"{number}L AS commit_no")
 
     def next_number(self) -> int:
         return max((commit.number + 1 for commit in self._commits()), default=0)
@@ -62,43 +96,68 @@ class Ledger:
         free = self.next_number()
         number = free if number is None else number
         if number >= free:
-            numbered = conform(rows, self.schema).selectExpr("*", f"{number}L AS commit_no")
-            self._write(numbered, number, "snapshot" if snapshot else "rows")
-        return self.history(number, number + 1).drop("commit_no")
+            self._write(self._numbered(rows, number), number, "snapshot" if snapshot else "rows")
+        return self.history(number, number + 1).where(self.shown).drop("commit_no")
+
+    def appender(self) -> Callable[[DataFrame], None]:
+        """A function for a long series of commits, which may come from several threads at once.
+
+        The table is listed only now, so every commit takes the same time. Nothing else may write to it meanwhile.
+        """
+        numbers, lock = count(self.next_number()), Lock()
+
+        def append(rows: DataFrame) -> None:
+            with lock:
+                number = next(numbers)
+            self._write(self._numbered(rows, number), number, "rows")
+
+        return append
 
     def folders(self) -> list[str]:
         """The folders that make up the table. Any others under its path are superseded or unfinished."""
         return [commit.folder for commit in self._commits()]
 
-    def history(self, since: int = 0, until: int | None = None) -> DataFrame:
-        """The rows of the commits from ``since`` up to but excluding ``until``, each with its ``commit_no``."""
+    def history(self, since: int = 0, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows of the commits from ``since`` up to but excluding ``until``, each with its ``commit_no``.
+
+        ``matching`` holds values of some columns, the ``lookup`` ones among them. Other rows are then dropped before
+        any are shuffled.
+        """
         schema = {**self.schema, "commit_no": "bigint"}
         commits = [commit for commit in self._commits(until) if commit.number >= since]
         if not commits:
             return empty_frame(self.spark, schema)
-        rows = self.spark.read.schema(ddl(schema)).parquet(*[commit.folder for commit in commits])
+        folders = [storage.literal(commit.folder) for commit in commits]
+        rows = self.spark.read.schema(ddl({**schema, "lookup_hash": "int"})).parquet(*folders)
+        if matching is not None:
+            rows = splittable_join(self._pages_with(rows, matching), matching.distinct(), matching.columns, "left_semi")
+        rows = rows.drop("lookup_hash")
         return rows.where(f"commit_no >= {since}") if since and commits[0].is_snapshot else rows
 
+    def _pages_with(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
+        if not self.lookup:
+            return rows
+        hashes = [row[0] for row in matching.select(self._lookup_hash()).distinct().take(_MOST_SOUGHT_KEYS + 1)]
+        # Commits from before a table had its lookup columns have no hashes.
+        return rows if len(hashes) > _MOST_SOUGHT_KEYS else rows.where(f"lookup_hash IS NULL OR {_hash_among(hashes)}")
+
     def _in_force(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        rows = self.history(until=until)
-        if matching is not None:
-            rows = splittable_join(rows, matching.distinct(), matching.columns, "left_semi")
+        rows = self.history(until=until, matching=matching)
         if not self.keys or len(self._commits(until)) < 2:
             return rows
         newest = rows.groupBy(*self.keys).agg(F.expr("max(commit_no) AS commit_no"))
         return splittable_join(rows, newest, [*self.keys, "commit_no"], "left_semi")
 
     def read(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the commit ``until``.
-
-        ``matching`` holds values of some or all key columns; other rows are then dropped before any are shuffled.
-        """
-        return self._in_force(until, matching).drop("commit_no")
+        """The table as it is now, or as it was before the commit ``until``. For ``matching`` see ``history``."""
+        return self._in_force(until, matching).where(self.shown).drop("commit_no")
 
-    def compact(self) -> None:
-        """Fold the rows in force into one snapshot, so that readers skip all earlier folders."""
-        if len(self._commits()) > 1:
-            self._write(self._in_force(), self.next_number() - 1, "snapshot")
+    def compact(self, beyond: int = 1) -> None:
+        """If there are more commits than ``beyond``, fold the rows in force into one snapshot for readers to use."""
+        if len(self._commits()) > beyond:
+            rows = self._in_force()
+            clustered = rows.repartitionByRange(self._lookup_hash()) if self.lookup else rows
+            self._write(clustered, self.next_number() - 1, "snapshot")
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -111,4 +170,4 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     folders = Ledger(spark, path, {}).folders()
     if not folders:
         raise FileNotFoundError(f"no table has been published at {path}")
-    return spark.read.parquet(*folders).drop("commit_no")
+    return spark.read.parquet(*map(storage.literal, folders)).drop("commit_no")

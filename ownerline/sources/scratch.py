@@ -14,9 +14,11 @@ from ownerline.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PROCESS_ID = uuid.uuid4().hex[:8]
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under the shared checkpoint folder. Only a local session may leave that folder unset."""
+
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder that all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -24,7 +26,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="ownerline-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/ownerline-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path in this application's own subfolder of the shared folder, which is removed when it ends."""
+    own = f"{shared_folder(spark)}/ownerline-{spark.sparkContext.applicationId}-{_PROCESS_ID}"
+    file_system, located = storage.locate(spark, own)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return f"{own}/{label}-{uuid.uuid4().hex}"
 
 
 class WorkingTable:
@@ -34,14 +45,13 @@ class WorkingTable:
     both are observed during the write and cost no further pass.
     """
 
-    def __init__(self, frame: DataFrame, **aggregates: str):
+    def __init__(self, frame: DataFrame, rows_per_file: int = 0, **aggregates: str):
         spark = frame.sparkSession
         path = scratch_folder(spark, "table")
         observation = Observation()
         measures = [F.expr(f"{value} AS {name}") for name, value in {"rows": "count(*)", **aggregates}.items()]
-        frame.observe(observation, *measures).write.parquet(path)
+        frame.observe(observation, *measures).write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         self._file_system, self._folder = storage.locate(spark, path)
-        self._file_system.deleteOnExit(self._folder)
         self.measured = observation.get
         self.rows = self.measured.pop("rows")
         self.frame = spark.read.schema(frame.schema).parquet(path)
@@ -49,7 +59,6 @@ class WorkingTable:
     def discard(self) -> None:
         """Remove the folder that this object wrote right away. Nothing may read ``frame`` afterwards."""
         self._file_system.delete(self._folder, True)
-        self._file_system.cancelDeleteOnExit(self._folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

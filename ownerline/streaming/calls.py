@@ -14,6 +14,7 @@ from ownerline.streaming.job import StreamJob
 
 _KEY = dict.fromkeys(RESPONSE_KEY, "string")
 
+COUNTED_RESPONSES = {**RESPONSES, "successes": "bigint", "failures": "bigint"}
 FAILED_CALLS = {"call_id": "bigint", **_KEY, "saved_at": "timestamp_ntz", "elapsed_s": "double", "error": "string"}
 HOURLY_SPEND = {
     "hour_start": "timestamp_ntz",
@@ -35,6 +36,7 @@ SESSIONS = {
     "researched": "boolean",
     "structured": "boolean",
 }
+SLOTS = {"slot_start": "timestamp_ntz", **SESSIONS}
 REFRESH_EVENTS = {"request_id": "bigint", "call_id": "bigint", **_KEY, "requested_at": "timestamp_ntz"}
 REFRESH_STATUS = {"request_id": "bigint", **_KEY, "status": "string", "call_id": "bigint", "wait_s": "double"}
 
@@ -45,7 +47,7 @@ class StoreResponses(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.journal = self.table("replies", RESPONSES)
-        self.current = self.table("responses", {**RESPONSES, "successes": "bigint", "failures": "bigint"}, RESPONSE_KEY)
+        self.current = self.table("responses", COUNTED_RESPONSES, RESPONSE_KEY, lookup=RESPONSE_KEY)
         self.rejects = self.table("failed_calls", FAILED_CALLS)
 
     def prepare(self, model_calls: DataFrame) -> DataFrame:
@@ -98,14 +100,14 @@ class CompanySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = calls.SESSION_GAP_MINUTES):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.journal = self.table("slots", {"slot_start": "timestamp_ntz", **SESSIONS}, [*PANEL_KEY, "slot_start"])
+        self.journal = self.table("slots", SLOTS, [*PANEL_KEY, "slot_start"], lookup=PANEL_KEY)
         self.sessions = self.table("sessions", SESSIONS, PANEL_KEY)
 
     def prepare(self, model_calls: DataFrame) -> DataFrame:
         return calls.activity_slots(model_calls, self.gap_minutes)
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        slots = self.journal_of(batch, number, PANEL_KEY)
+        slots = self.journal_of(batch, number)
         self.sessions.commit(calls.company_sessions(slots, self.gap_minutes), number)
 
     def result(self) -> DataFrame:
@@ -118,14 +120,14 @@ class RefreshStatus(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, service_days: int = calls.SERVICE_DAYS):
         super().__init__(spark, folder)
         self.service_days = service_days
-        self.journal = self.table("events", REFRESH_EVENTS)
+        self.journal = self.table("events", REFRESH_EVENTS, lookup=RESPONSE_KEY)
         self.statuses = self.table("refresh_status", REFRESH_STATUS, ["request_id"])
 
     def prepare(self, refresh_requests: DataFrame, model_calls: DataFrame) -> DataFrame:
         return calls.refresh_events(refresh_requests, model_calls).dropDuplicates(["request_id", "call_id"])
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        events = self.journal_of(batch, number, RESPONSE_KEY)
+        events = self.journal_of(batch, number)
         self.statuses.commit(calls.refresh_status(events, self.service_days), number)
 
     def result(self) -> DataFrame:

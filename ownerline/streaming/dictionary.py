@@ -16,14 +16,14 @@ class NameDictionary(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self.table("pairs", ENTRIES, ["name", "bvd_id", "origin"])
+        self.journal = self.table("pairs", ENTRIES, ["name", "bvd_id", "origin"], lookup=["name"])
         self.dictionary = self.table("dictionary", ENTRIES, ["name"])
 
     def prepare(self, ownership_names: DataFrame) -> DataFrame:
         return name_pairs(ownership_names)
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        self.dictionary.commit(winning_pairs(self.journal_of(batch, number, ["name"])), number)
+        self.dictionary.commit(winning_pairs(self.journal_of(batch, number)), number)
 
     def result(self) -> DataFrame:
         return self.dictionary.read()

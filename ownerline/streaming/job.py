@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ownerline.schemas import Schema
+from ownerline.session import prepare_session
 from ownerline.sources.ledger import Ledger
 
 BATCHES_PER_COMPACTION = 50
@@ -22,16 +23,19 @@ class StreamJob(ABC):
     journal: Ledger
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = prepare_session(spark), folder
         self._tables: list[Ledger] = []
 
-    def table(self, name: str, schema: Schema, keys: list[str] | None = None) -> Ledger:
-        self._tables.append(Ledger(self.spark, f"{self.folder}/{name}", schema, keys))
+    def table(
+        self, name: str, schema: Schema, keys: list[str] | None = None, lookup: list[str] | None = None
+    ) -> Ledger:
+        """A table of this job. ``lookup`` names the columns by which batches find its rows without scanning it."""
+        self._tables.append(Ledger(self.spark, f"{self.folder}/{name}", schema, keys, lookup=lookup))
         return self._tables[-1]
 
-    def journal_of(self, batch: DataFrame, number: int, keys: list[str]) -> DataFrame:
-        """All that the journal holds for the keys of one of its batches."""
-        return self.journal.read(number + 1, matching=batch.select(*keys)) if number else batch
+    def journal_of(self, batch: DataFrame, number: int) -> DataFrame:
+        """All that the journal holds for the lookup values of one of its batches."""
+        return self.journal.read(number + 1, matching=batch.select(*self.journal.lookup)) if number else batch
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -62,5 +66,4 @@ class StreamJob(ABC):
         self.derive(self.journal.commit(batch, number), number)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self._tables:
-                if table.keys:
-                    table.compact()
+                table.compact()

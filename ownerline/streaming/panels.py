@@ -19,6 +19,7 @@ from ownerline.sources.scratch import WorkingTable, materialize
 from ownerline.streaming.job import StreamJob
 
 DECODED_ANSWERS = {"call_id": "bigint", **BAD_ANSWERS, "rows": f"array<struct<{ddl(ANSWER).lower()}>>"}
+CALL_PANELS = {"model": "string", "call_id": "bigint", **FORMATTED_PANEL}
 _COUNTS = ["files", "panel_rows", "companies", "owned_rows", "resolved_rows"]
 PANEL_TOTALS = {"model": "string", "year": "int", **dict.fromkeys(_COUNTS, "bigint")}
 
@@ -32,7 +33,7 @@ class FormatPanels(StreamJob):
         super().__init__(spark, folder)
         self.firm_years, self.ownership_names, self.study = firm_years, ownership_names, study
         self.journal = self.table("answers", DECODED_ANSWERS)
-        self.panels = self.table("panels", {"model": "string", "call_id": "bigint", **FORMATTED_PANEL}, PANEL_KEY)
+        self.panels = self.table("panels", CALL_PANELS, PANEL_KEY, lookup=PANEL_KEY)
         self.rejects = self.table("rejected_answers", {"call_id": "bigint", **BAD_ANSWERS})
 
     @cached_property
@@ -69,7 +70,7 @@ class ConsolidatePanels(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self.table("parsed_files", {"model": "string", **BAD_FILES, **FILE_ROWS})
+        self.journal = self.table("parsed_files", {"model": "string", **BAD_FILES, **FILE_ROWS}, lookup=["bvd_id"])
         self.quarantine = self.table("malformed_files", BAD_FILES)
         self.totals = self.table("totals", PANEL_TOTALS)
 

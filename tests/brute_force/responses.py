@@ -74,9 +74,10 @@ def whole_number(cell) -> int | None:
 
 
 def _text(cell) -> str | None:
-    return cell if cell is None or isinstance(cell, str) else json.dumps(
-        cell, separators=(",", ":"), ensure_ascii=False
-    )
+    if cell is None or isinstance(cell, str):
+        return cell
+    plain = json.loads(json.dumps(cell), parse_float=lambda text: json.loads(text.removesuffix(".0")))
+    return json.dumps(plain, separators=(",", ":"), ensure_ascii=False, sort_keys=True)
 
 
 def _records(table) -> list:

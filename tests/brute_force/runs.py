@@ -11,7 +11,7 @@ class Run:
         self.old_panels = {
             key[:2] for file in tables["panel_files"] if (key := file_key(file["file_name"], ("panel.csv",)))
         }
-        self.new_panels = {}
+        self.new_panels, self.called = {}, []
         in_order = sorted(tables["model_calls"], key=lambda call: call["call_id"])
         self.replies = {(call["bvd_id"], call["model"], call["stage"]): call for call in in_order}
 
@@ -28,6 +28,7 @@ class Run:
             if stage == "json" and first_text(self.stored[bvd_id, model, "websearch"]) is None:
                 return outcome | {"status": failure}
             outcome["calls"] += 1
+            self.called.append(key)
             if key not in self.replies or self.replies[key]["error"] is not None:
                 return outcome | {"status": failure}
             self.stored[key] = self.replies[key]

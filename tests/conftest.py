@@ -7,6 +7,8 @@ from ownerline.session import session_builder
 from tests.awkward import awkward_tables
 from tests.support import Tables
 
+DEFAULT_TABLES = ["awkward-1", "sf0.001"]
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -18,7 +20,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
-        chosen = metafunc.config.getoption("tables", None) or getattr(metafunc.module, "TABLES", ["awkward-1"])
+        chosen = metafunc.config.getoption("tables", None) or getattr(metafunc.module, "TABLES", DEFAULT_TABLES)
         metafunc.parametrize("tables", chosen, indirect=True, scope="session")
 
 
@@ -49,11 +51,11 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def tables(request, data_root, tmp_path_factory) -> Tables:
+def tables(request, tmp_path_factory) -> Tables:
     kind, _, seed = request.param.partition("-")
     if kind in ("awkward", "empty"):
         return Tables.write(tmp_path_factory.mktemp(kind), **(awkward_tables(int(seed)) if seed else {}))
-    return Tables(data_root / request.param)
+    return Tables(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture(scope="session")

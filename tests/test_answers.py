@@ -6,7 +6,8 @@ from ownerline.operators.answers import answer_rows, explode_owners, read_answer
 from ownerline.operators.panel import preferred_owner
 from ownerline.operators.responses import with_response_key
 from ownerline.plans.formatting import format_panels
-from ownerline.plans.workspace import Registry, Workspace
+from ownerline.plans.registry import Registry
+from ownerline.plans.workspace import Workspace
 from ownerline.queries import responses as queries
 from ownerline.queries import steps
 from ownerline.schemas import ANSWER, PANEL
@@ -91,6 +92,7 @@ def test_only_strict_json_of_a_known_shape_is_accepted(spark):
         spark,
         fenced=f"```json\n{sound}\n```",
         followed=f"{sound} Hope this helps!",
+        marked=f'{sound},{{"end_of_text":"0"}}] junk',
         nan=sound.replace("1995", "NaN"),
         lowercase=sound.replace('"GUO"', '"guo"'),
         ragged=json.dumps(answer_row(year=[1995, 1996], GUO=["A"])),
@@ -100,12 +102,20 @@ def test_only_strict_json_of_a_known_shape_is_accepted(spark):
         ("fenced", "invalid_json", None),
         ("followed", "invalid_json", None),
         ("lowercase", "missing_keys", ["GUO"]),
+        ("marked", "invalid_json", None),
         ("nan", "invalid_json", None),
         ("ragged", "bad_shape", None),
         ("scalars", "bad_shape", None),
     ]
 
 
+def test_other_cells_become_canonical_json(spark):
+    text = json.dumps([answer_row(company_name=1996.0, sources={"b": 1, "a": [2.0, 2.5]}, GUO=[True, ["x"]])])
+    rows = answer_rows(_answers(spark, one=text)).drop("bvd_id", "model")
+    assert tuples_of(rows, "company_name", "sources", "guo") == [("1996", '{"a":[2,2.5],"b":1}', ["true", '["x"]'])]
+    assert_same_rows(rows, slow.decode(slow.parse(text)))
+
+
 def test_shorter_owner_lists_start_over(spark):
     uneven = answer_row(parent_company_name_orbis=["A", "B", "C"], GUO=["x", "y"], GUO_country=[])
     empty = {key: [] if kind.startswith("array") else None for key, kind in ANSWER.items()}

@@ -1,18 +1,18 @@
-"""Sampling, source checks, research facts and latency sketches."""
+"""Sampling, source checks and latency sketches."""
 
 import math
 from collections import Counter, defaultdict
 
 from ownerline.operators.calls import latency_quantiles
+from ownerline.operators.citations import judge_claims, latest_pages, ownership_claims
 from ownerline.operators.quality import review_sample
 from ownerline.operators.remote import Pace
-from ownerline.operators.research_facts import research_facts
 from ownerline.plans.checking import draw_review_sample, fetch_cited_pages, verify_source_claims
-from ownerline.queries import calls, responses
+from ownerline.queries import calls, quality, responses
 from ownerline.sources.ledger import read_published
 from ownerline.sources.tables import read_table
 from tests.brute_force import responses as slow
-from tests.support import assert_same_rows, frame, rows_of, tuples_of
+from tests.support import Tables, assert_same_rows, frame, rows_of, tuples_of
 
 
 def test_the_sample_has_the_exact_share_of_every_stratum(spark, tables, tmp_path):
@@ -120,52 +120,24 @@ def test_claims_are_judged_by_their_best_source(spark, tmp_path):
     ]
 
 
-def test_facts_are_read_from_tables_and_lists(spark):
-    # Made-up research reports.
-    reports = {
-        "table": "Established in 1980.\n\n| Years | Parents | Owner | JV |\n|---|---|---|---|\n"
-        "| 1995-1999 | no parent company | none | 0 |\n"
-        "| 2000-2015 | Iron and Wire (India) Ltd. (India) and Two\nLines (USA) "
-        "| Iron and Wire (India) Ltd. and Top | 1 |\n",
-        "list": "- **1995 to 2015**: held by Acme Ltd. (seat unknown); ultimate owner: Acme Ltd..\n"
-        "- 2003 was a good year",
-        "prose": "Nothing is known.",
-        "absent": None,
-    }
-    research = spark.createDataFrame(list(reports.items()), "bvd_id string, text string")
-    research = research.selectExpr("bvd_id", "'m' AS model", "array('One moment.', NULL, text) AS texts")
-    guos = ["Iron and Wire (India) Ltd.", "Top"]
-    assert tuples_of(research_facts(research).drop("model", "statement_pos", "slot")) == [
-        ("list", None, 1995, 2015, "Acme Ltd.", None, 0, ["Acme Ltd."]),
-        ("table", 1980, 1995, 1999, None, None, 0, []),
-        ("table", 1980, 2000, 2015, "Iron and Wire (India) Ltd.", "India", 1, guos),
-        ("table", 1980, 2000, 2015, "Two\nLines", "United States", 1, guos),
+def test_stored_fetches_are_read_as_a_browser_shows_them(spark, tmp_path):
+    # Made-up fetches of one page: an old one, the current one, and a later error page.
+    page = (
+        "<P>Held 1995&#8211;1996 by M&uuml;l<b>ler</b>&nbsp;&#x26; S&#246;hne<p>Globex made a bid.<p>In 1999, rain."
+        "<a title='a > Initech 1995'>Home</a><!-- Initech 1995 -->"
+    )
+    bodies = [(200, "Globex, 1999"), (200, page), (404, "Initech, 1995"), (200, "")]
+    verdicts = [
+        (1995, "Initech", "not_mentioned"), (1996, "Müller & Söhne", "supported"), (1999, "Globex", "other_years")
     ]
-
-
-def test_every_statement_of_a_report_can_be_written_again_from_its_facts(spark, medium_tables):
-    statements, written = defaultdict(list), defaultdict(list)
-    for fact in rows_of(responses.extract_research_facts(spark, medium_tables.folder).orderBy("statement_pos", "slot")):
-        statements[fact["bvd_id"], fact["model"], fact["statement_pos"]].append(fact)
-    for key, facts in statements.items():
-        named = [
-            f"{fact['parent_name']} ({fact['parent_country'] or 'seat unknown'})"
-            for fact in facts
-            if fact["parent_name"]
-        ]
-        parents, guos = " and ".join(named) or "no parent company", " and ".join(facts[0]["guos"]) or "none"
-        first, last, jv = (facts[0][name] for name in ("first_year", "last_year", "jv"))
-        as_row = f"| {first}-{last} | {parents} | {guos} | {jv} |"
-        relation = "a joint venture of" if jv else "held by"
-        as_item = f"- **{first} to {last}**: {relation} {parents}; ultimate owner: {guos}."
-        written[key[:2]].append((as_row, as_item))
-
-    reports = {
-        key[:2]: "\n\n".join(filter(None, slow.texts(envelope)))
-        for key, envelope in slow.envelopes(medium_tables, "websearch").items()
-    }
-    assert written.keys() == {key for key, report in reports.items() if report}
-    for key, lines in written.items():
-        report = reports[key].replace("(USA)", "(United States)")
-        as_table, as_list = ("\n".join(form) for form in zip(*lines))
-        assert f"---|\n{as_table}\n\n" in report or f"\n\n{as_list}\n\n" in report
+    cited = {"bvd_id": "A", "model": "gpt-5", "sources": "https://a.example"}
+    tables = Tables.write(
+        tmp_path,
+        source_pages=[{"url": cited["sources"], "status": status, "html": html} for status, html in bodies],
+        panel_release=[cited | {"year": year, "parent_company_name_orbis": owner} for year, owner, _ in verdicts],
+    )
+    panel, fetches = (read_table(spark, tables.folder, name) for name in ("panel_release", "source_pages"))
+    judged = judge_claims(ownership_claims(panel), latest_pages(fetches))
+    assert tuples_of(judged, "year", "owner", "verdict") == verdicts
+    requests = quality.verify_source_claims(spark, tables.folder)
+    assert tuples_of(requests, "claims", "supported", "doubted") == [(3, 1, 2)]

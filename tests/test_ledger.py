@@ -1,10 +1,13 @@
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from ownerline.session import together
+from ownerline.sources import storage
 from ownerline.sources.ledger import Ledger
-from ownerline.sources.scratch import WorkingTable, scratch_folder
+from ownerline.sources.scratch import WorkingTable, shared_folder
 from tests.support import tuples_of
 
 
@@ -40,6 +43,28 @@ def test_unfinished_and_replayed_commits_change_nothing(spark, ledger):
     assert tuples_of(ledger.commit(_rows(spark, "('a', 4)"))) == tuples_of(ledger.read()) == [("a", 4)]
 
 
+def test_a_series_of_commits_never_lists_the_table_again(spark, ledger, monkeypatch):
+    ledger.commit(_rows(spark, "('a', 0)"))
+    append = ledger.appender()
+    with monkeypatch.context() as patched:
+        patched.setattr(storage, "names_in", pytest.fail)
+        together(spark, *[partial(append, _rows(spark, f"('{key}', 1)")) for key in "abc"])
+    assert tuples_of(ledger.read()) == [("a", 1), ("b", 1), ("c", 1)] and ledger.next_number() == 4
+
+
+def test_a_few_keys_are_found_without_scanning_the_table(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    ledger = Ledger(spark, str(tmp_path), {"key": "string", "value": "int"}, lookup=["key"])
+    ledger.commit(spark.range(400_000).selectExpr("string(id) AS key", "id AS value"))
+    ledger.commit(_rows(spark, "('7', -7)"))
+    for _ in range(2):
+        found = ledger.read(matching=spark.range(7, 19).selectExpr("string(id) AS key"))
+        assert sorted(row.value for row in found.collect()) == [-7, *range(7, 19)]
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 80_000
+        ledger.compact()
+
+
 def test_a_working_table_counts_while_it_writes(spark):
     table = WorkingTable(spark.range(10), small="count_if(id < 3)")
     assert (table.rows, table.measured["small"], table.frame.count()) == (10, 3, 10)
@@ -52,6 +77,6 @@ def _cluster(settings: dict):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert scratch_folder(_cluster({"spark.checkpoint.dir": "hdfs:///shared"}), "table").startswith("hdfs:///shared/")
+    assert shared_folder(_cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(_cluster({}), "table")
+        shared_folder(_cluster({}))

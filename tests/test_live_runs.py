@@ -1,6 +1,7 @@
 """The enrichment jobs with a responder that runs on the executors. All prompts' replies are made up."""
 
 import json
+import time
 import uuid
 from dataclasses import replace
 from pathlib import Path
@@ -9,10 +10,11 @@ import pytest
 
 from ownerline.operators.remote import Pace, TemporaryFailure
 from ownerline.plans.enrichment import research_companies, structure_research
-from ownerline.plans.incremental import enrich_pending, refresh_companies, run_incremental
+from ownerline.plans.incremental import enrich_pending, refresh_companies, run_cost, run_incremental
+from ownerline.plans.registry import MasterRegistry, Registry
 from ownerline.plans.responders import ServiceResponder
-from ownerline.plans.workspace import Registry, Workspace
-from ownerline.settings import Study
+from ownerline.plans.workspace import Workspace
+from ownerline.schemas import MASTER
 from ownerline.sources.ledger import read_published
 from tests.support import answer_response, answer_row, frame, response, tuples_of
 
@@ -38,6 +40,15 @@ class Service:
 
         self.responder = ServiceResponder(ask, FAST, calls_per_commit=2)
 
+    def stopping(self, requests, store) -> None:
+        """A responder that is interrupted as soon as its first batch is stored."""
+
+        def store_and_stop(replies) -> None:
+            store(replies)
+            raise KeyboardInterrupt
+
+        replace(self.responder, pace=replace(FAST, tasks=1))(requests, store_and_stop)
+
     def requests(self) -> list[dict]:
         return [json.loads(file.read_text()) for file in self.folder.iterdir()]
 
@@ -58,13 +69,9 @@ def test_a_stopped_run_resumes_and_a_refresh_replaces_only_what_it_can(spark, re
     def workspace():
         return Workspace(spark, f"{tmp_path}/workspace")
 
-    def stopping(requests):
-        yield next(service.responder(requests))
-        raise KeyboardInterrupt
-
     service = Service(tmp_path / "first", "Old Owner", range(1995, 1998), failing="D")
     with pytest.raises(KeyboardInterrupt):
-        run_incremental(workspace(), registry, stopping)
+        run_incremental(workspace(), registry, service.stopping)
     assert 0 < len(service.calls()) < 4
 
     run = run_incremental(workspace(), registry, service.responder)
@@ -107,13 +114,58 @@ def test_single_stages_take_chosen_companies_and_never_pay_twice(spark, registry
     assert workspace.responses.read().dropna(subset=["saved_at", "elapsed_s", "prompt_hash", "content"]).count() == 2
 
 
-def test_a_company_too_large_for_one_prompt_fails_alone(spark, registry, tmp_path):
-    links = [{"bvd_id_number": "B", "year_of_control": 1995, "orbis_controlling_name": "Parent"}] * 3
-    crowded = replace(registry, control_links=frame(spark, "control_links", links))
+def test_a_restarted_refresh_repeats_no_stored_call(spark, registry, tmp_path):
+    def refresh(responder, *numbers: int):
+        rows = [{"request_id": number, "bvd_id": "ABCD"[number % 4], "stage": "websearch"} for number in numbers]
+        workspace = Workspace(spark, f"{tmp_path}/workspace")
+        refresh_companies(workspace, registry, frame(spark, "refresh_requests", rows), responder)
+        return workspace
+
+    service = Service(tmp_path / "calls", "Owner", range(1), "")
+    with pytest.raises(KeyboardInterrupt):
+        refresh(service.stopping, 0, 1, 2, 3)
+    assert 0 < len(service.calls()) < 4
+    refresh(service.responder, 0, 1, 2, 3)
+    assert len(service.calls()) == len(set(service.calls())) == 8
+    workspace = refresh(service.responder, 0, 1, 2, 3, 4)
+    assert len(service.calls()) == 9 and service.calls().count("A web_search") == 2
+    for run_no, calls, research in ((workspace.run_no, 1, 1), (None, 9, 5)):
+        total = run_cost(workspace, run_no).where("level = 0").first()
+        assert (total.calls, total.cost_usd, total.wasted_usd) == (calls, pytest.approx(research * 0.00225), 0)
+        assert total.elapsed_s > 0
+
+
+def test_a_slow_call_holds_up_no_other_batch(spark, registry, tmp_path):
+    def ask(request: dict) -> dict:
+        # The call for A ends only once the three other batches are stored.
+        deadline = time.monotonic() + 60
+        while request["bvd_id"] == "A" and len(list(tmp_path.glob("responses/*/_SUCCESS"))) < 3:
+            if time.monotonic() > deadline:
+                raise TimeoutError
+            time.sleep(0.05)
+        return {"output": [{"content": [{"text": "A reply."}]}]}
+
+    responder = ServiceResponder(ask, FAST, calls_per_commit=1)
+    progress = enrich_pending(Workspace(spark, str(tmp_path)), registry, responder)
+    assert tuples_of(progress, "status", "calls") == [("answered", 2)] * 4
+
+
+def test_a_hand_written_master_stands_in_for_the_raw_tables(spark, registry, tmp_path):
+    header = ["note", *(name.upper() for name in reversed(MASTER))]
+    rows = [
+        {"BVD_ID": "IN*1", "YEAR": "1999.0", "COMPANY_NAME": '"First, Ltd."', "PARENT_COMPANY_NAME_ORBIS": "Corrected"},
+        {"BVD_ID": "IN*1", "YEAR": "1995", "COMPANY_NAME": "Earlier"},
+        {"BVD_ID": "NA", "YEAR": "1995"},
+    ]
+    lines = [header, *([row.get(name, "") for name in header] for row in rows)]
+    (tmp_path / "master*.csv").write_bytes("".join(",".join(line) + "\r\n" for line in lines).encode())
+    master = MasterRegistry.from_csv(spark, f"{tmp_path}/master*.csv", registry.ownership_names)
     workspace, service = Workspace(spark, f"{tmp_path}/workspace"), Service(tmp_path / "calls", "Owner", range(1), "")
-    progress = enrich_pending(workspace, crowded, service.responder, study=Study(max_context_rows=2))
-    failed = tuples_of(progress.where("status <> 'answered'"), "bvd_id", "status", "reason", "calls")
-    assert failed == [("B", "structure_failed", "context_too_large", 1)]
+    run_incremental(workspace, master, service.responder)
+    assert tuples_of(workspace.panels.read(), "bvd_id", "company_name_orbis") == [("IN*1", "First, Ltd.")]
+    prompts = {request["stage"]: request["prompt"] for request in service.requests()}
+    assert "First, Ltd." in prompts["websearch"]
+    assert '"year":{"0":1995,"1":1999}' in prompts["json"] and "Corrected" in prompts["json"]
 
 
 @pytest.mark.parametrize("job", [research_companies, structure_research, run_incremental])

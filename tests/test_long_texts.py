@@ -2,12 +2,15 @@
 
 import json
 
-from ownerline.operators.answers import answer_rows, salvage_answers
+from pyspark.sql import functions as F
+
+from ownerline.operators.answers import answer_rows, read_answers, salvage_answers
 from ownerline.operators.citations import source_hosts
 from ownerline.operators.panel_files import parse_files
 from ownerline.operators.research_facts import research_facts
-from ownerline.operators.responses import open_envelopes, with_response_key
-from tests.support import answer_row, frame, response, response_file, tuples_of
+from ownerline.operators.responses import response_texts, with_response_key
+from ownerline.sources.company_files import read_company_files, write_company_files
+from tests.support import answer_response, answer_row, frame, response, response_file, tuples_of
 
 LONG = 'a "quoted" word, then\r\na new line. ' * 60_000
 
@@ -31,7 +34,32 @@ def test_a_long_fenced_answer(spark):
 
 def test_what_stands_at_the_very_end_is_found(spark):
     report = f"{LONG}\n\n- **1995 to 2015**: held by Acme (India); ultimate owner: Acme."
-    files = frame(spark, "response_files", [response_file("A", "websearch", response(report))])
-    assert tuples_of(research_facts(open_envelopes(with_response_key(files))), "parent_name") == [("Acme",)]
+    facts = research_facts(frame(spark, "research_reports", [{"text": report}]))
+    assert tuples_of(facts, "role", "owner_name") == [("parent", "Acme"), ("ultimate", "Acme")]
     panel = frame(spark, "panel_release", [{"bvd_id": "A", "sources": f"{LONG} https://last.example/{'x' * 100_000}"}])
     assert tuples_of(source_hosts(panel), "host") == [("last.example",)]
+
+
+def _blown_up(files, characters: int):
+    around, filler = F.split("content", "FILLER"), F.repeat(F.substring("file_name", 1, 1), characters)
+    return with_response_key(files.withColumn("content", F.concat(around[0], filler, around[1])))
+
+
+def test_a_reply_beyond_the_limit_of_the_quick_json_parser(spark):
+    sound = response_file("A", "json", answer_response(answer_row(year=1995, sources="FILLER")))
+    followed = {"file_name": "B_gpt-5_json.json", "content": sound["content"] + "]"}
+    answers = read_answers(_blown_up(frame(spark, "response_files", [sound, followed]), 21_000_000))
+    found = answers.selectExpr("bvd_id", "reason", "length(rows[0].sources)").collect()
+    assert sorted(map(tuple, found)) == [("A", None, 21_000_000), ("B", "bad_envelope", None)]
+
+
+def test_a_reply_too_large_for_a_variant(spark):
+    files = frame(spark, "response_files", [response_file("A", "websearch", response("FILLER", output_tokens=5))])
+    texts = response_texts(_blown_up(files, 135_000_000), carry=("output_tokens",))
+    assert tuple(texts.selectExpr("length(first_text)", "output_tokens").first()) == (135_000_000, 5)
+
+
+def test_an_exported_row_of_forty_megabytes(spark, tmp_path):
+    panel = frame(spark, "panel_release", [{"bvd_id": "A", "model": "m", "sources": 'four "\n"'}])
+    write_company_files(panel.withColumn("sources", F.repeat("sources", 5_000_000)), str(tmp_path), ["row_no"])
+    assert read_company_files(spark, str(tmp_path)).selectExpr("length(sources)").collect()[0][0] == 40_000_000

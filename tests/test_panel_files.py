@@ -1,9 +1,11 @@
 from collections import defaultdict
+from itertools import product
 
 import pandas as pd
 
 from ownerline.plans.release import consolidate_panels, update_release
 from ownerline.queries import release as queries
+from ownerline.queries.names import NAME_DICTIONARY_SQL
 from ownerline.schemas import PANEL
 from ownerline.sources.folders import read_folder
 from ownerline.sources.ledger import read_published
@@ -51,6 +53,32 @@ def test_upsert_release(spark, tables):
     assert_same_rows(queries.upsert_release(spark, tables.folder), expected)
 
 
+def test_extend_registry_panel(spark, tables):
+    def last(rows: list[dict], column: str):
+        return next((row[column] for row in reversed(rows) if row[column]), None)
+
+    sides = {origin: defaultdict(lambda: defaultdict(list)) for origin in ("registry", "model")}
+    for row in sorted(tables["control_links"], key=lambda row: row["row_no"]):
+        sides["registry"][row["bvd_id_number"], row["year_of_control"]][row["orbis_controlling_name"]].append(
+            {"parent_bvd_id": row["controlling_bvd_id"]}
+        )
+    for (bvd_id, model), rows in (_published(tables) | slow.by_company(tables)).items():
+        for row in sorted(rows, key=lambda row: row.get("row_no", row.get("row_pos"))) if model == "gpt-5" else ():
+            sides["model"][bvd_id, row["year"]][row["parent_company_name_orbis"]].append(row)
+    ids, expected = {row["name"]: row["bvd_id"] for row in tables.sql(NAME_DICTIONARY_SQL)}, []
+    for key in product({row["bvd_id_number"] for row in tables["firm_years"]} - {None, ""}, range(1995, 2016)):
+        names = {origin: set(filter(None, side[key])) for origin, side in sides.items()}
+        origin = next(filter(names.get, names), "none")
+        disputed = all(names.values()) and names["registry"] != names["model"]
+        expected += [
+            {"bvd_id": key[0], "year": key[1], "parent_name": name, "origin": origin, "disputed": disputed}
+            | {"parent_bvd_id": name and (last(sides[origin][key][name], "parent_bvd_id") or ids.get(name))}
+            | {"parent_country": name and last(sides["model"][key][name], "parent_company_country")}
+            for name in names.get(origin, [None])
+        ]
+    assert_same_rows(queries.extend_registry_panel(spark, tables.folder), expected)
+
+
 def test_release_diff(spark, tables):
     def owners(rows: list[dict], year: int) -> list:
         rows = [row for row in rows if row["year"] == year]

@@ -1,17 +1,20 @@
 """The enrichment jobs, answered from the call log, against the same work done one company at a time."""
 
+import math
 from collections import Counter, defaultdict
 
 from ownerline.queries import enrichment as queries
 from ownerline.queries.master import BUILD_MASTER_SQL
 from ownerline.queries.steps import failed_companies
-from ownerline.schemas import PANEL
+from ownerline.schemas import PANEL, TOKEN_COUNTS
 from ownerline.settings import CSV_NULL_TOKENS, PRICES
 from tests.brute_force import responses as slow
 from tests.brute_force.panel_files import consolidated
 from tests.brute_force.runs import Run
 from tests.support import assert_same_rows, tuples_of
 
+TABLES = ["awkward-1"]
+
 
 def test_structure_research(spark, tables):
     run, expected = Run(tables), []
@@ -51,6 +54,36 @@ def test_failed_companies_have_a_reason(spark, tables):
     assert tuples_of(failed.where("reason IS NOT NULL"), "bvd_id", "status", "calls") == expected
 
 
+def test_a_run_reports_its_own_calls(spark, tables):
+    run, amounts = Run(tables), defaultdict(Counter, {(0, None, None): Counter()})
+    statuses = {bvd_id: run.advance(bvd_id)["status"] for bvd_id in run.pending()}
+    columns = ["calls", "failed_calls", *TOKEN_COUNTS]
+    zeros = dict.fromkeys(columns, 0) | dict.fromkeys(["cost_usd", "wasted_usd", "elapsed_s"], 0.0)
+    for bvd_id, model, stage in run.called:
+        reply = run.replies.get((bvd_id, model, stage), {"error": "no_reply", "elapsed_s": None})
+        paid, seconds = reply if reply["error"] is None else {}, reply["elapsed_s"] or 0.0
+        own = {name: count or 0 for name, count in slow.usage(paid).items()} | {
+            "calls": 1,
+            "failed_calls": int(not paid),
+            "cost_usd": slow.cost(model, paid),
+            "wasted_usd": slow.cost(model, paid) * (statuses[bvd_id] != "formatted"),
+            "elapsed_s": 0.0 if math.isnan(seconds) else seconds,
+        }
+        for key in ((2, stage, bvd_id), (1, stage, None), (0, None, None)):
+            amounts[key].update(own)
+    expected = [dict(zip(("level", "stage", "bvd_id"), key)) | zeros | dict(sums) for key, sums in amounts.items()]
+    assert_same_rows(queries.report_run_cost(spark, tables.folder), expected)
+
+
+def test_a_run_from_the_master_csv_gives_the_same_panels_but_for_null_tokens(spark, tables):
+    run, known_rows = Run(tables), Counter(row["bvd_id"] for row in tables.sql(BUILD_MASTER_SQL))
+    run.format.names = {key: None if name in CSV_NULL_TOKENS else name for key, name in run.format.names.items()}
+    for bvd_id in set(run.pending()) - set(CSV_NULL_TOKENS):
+        run.advance(bvd_id)
+    expected = [row | {"context_rows": known_rows[row["bvd_id"]]} for rows in run.new_panels.values() for row in rows]
+    assert_same_rows(queries.run_from_master_csv(spark, tables.folder), expected)
+
+
 def test_limited_runs_resume(spark, tables):
     run = Run(tables)
     expected = [run.advance(bvd_id) | {"run_no": number} for number in (1, 2, 3) for bvd_id in run.pending()[:25]]

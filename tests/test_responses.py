@@ -3,13 +3,15 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from ownerline.operators.responses import priced_responses, with_response_key
+from ownerline.plans.formatting import redo_replaced
+from ownerline.plans.registry import Registry
 from ownerline.plans.responses import import_responses, merge_calls
 from ownerline.plans.workspace import Workspace
 from ownerline.queries import responses as queries
 from ownerline.queries.steps import stored_responses
 from ownerline.schemas import BAD_FILES, RESPONSE_KEY
 from tests.brute_force import responses as slow
-from tests.support import NOON, assert_same_rows, frame, response, response_file, tuples_of
+from tests.support import NOON, answer_response, answer_row, assert_same_rows, frame, response, response_file, tuples_of
 
 
 def _has_response(envelope) -> bool:
@@ -128,3 +130,33 @@ def test_importing_and_merging_again_add_nothing(spark, tmp_path):
         assert tuples_of(merge_calls(workspace, calls), "action", "call_id") == [(action, 1)]
         assert workspace.responses.read().count() == 2
     assert "from the call" in workspace.current_responses("websearch").first().content
+
+
+def test_a_replaced_file_redoes_its_company_and_clears_its_reject(spark, tmp_path):
+    def deliver(*answers: tuple) -> list[tuple]:
+        files = [
+            response_file(bvd_id, "json", answer_response(answer_row(GUO=owner)) if owner else response("Sorry."))
+            | {"modified_at": NOON + timedelta(days=day)}
+            for bvd_id, day, owner in answers
+        ]
+        return tuples_of(redo_replaced(workspace, registry, frame(spark, "response_files", files)).panels, "bvd_id")
+
+    firms = frame(spark, "firm_years", [{"bvd_id_number": bvd_id} for bvd_id in "ABC"])
+    registry = Registry(firms, frame(spark, "control_links", []), frame(spark, "ownership_names", []))
+    workspace = Workspace(spark, str(tmp_path))
+    # Made-up answers; those without an owner are unusable on purpose.
+    assert deliver(("A", 1, None), ("B", 1, "Old"), ("C", 1, "Old")) == [("B",), ("C",)]
+    for formatted in ([("A",)], []):
+        assert deliver(("A", 2, "New"), ("B", 2, None), ("C", 0, "Older")) == formatted
+        assert tuples_of(workspace.panels.read(), "bvd_id", "guo") == [("A", "New"), ("B", "Old"), ("C", "Old")]
+        assert tuples_of(workspace.rejects.read(), "bvd_id", "reason") == [("B", "no_answer")]
+        assert workspace.responses.read().count() == 5
+
+
+def test_only_a_job_changes_the_session_and_a_repeated_key_counts_last(spark, settings, tmp_path):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    content = '{"response": null, "response": {"usage": {"input_tokens": 7}}}'
+    files = frame(spark, "response_files", [{"file_name": "A_gpt-5_json.json", "content": content}])
+    priced_responses(with_response_key(files))
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert tuples_of(import_responses(Workspace(spark, str(tmp_path)), files), "input_tokens") == [(7,)]

@@ -7,7 +7,6 @@ import pytest
 from ownerline.queries.catalog import QUERIES
 from tests.support import assert_same_rows
 
-TABLES = ["awkward-1", "sf0.001"]
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
