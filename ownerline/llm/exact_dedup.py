@@ -60,8 +60,8 @@ def _shifted_hashes(chunk: Column, chunk_bytes: int, polynomials: Polynomials) -
             sums = (powers[:, : len(data)] @ np.frombuffer(data, np.uint8)).tolist()
             return [total * pow(base, offset, prime) % prime for total, (base, prime) in zip(sums, polynomials)]
 
-        pairs = zip(chunks, offsets.to_pylist())
-        return pa.array([terms(data.as_py(), at) if data.is_valid else None for data, at in pairs], pa.list_(pa.int64()))
+        rows = [terms(data.as_py(), at) if data.is_valid else None for data, at in zip(chunks, offsets.to_pylist())]
+        return pa.array(rows, pa.list_(pa.int64()))
 
     return shifted_hashes(chunk, "offset")
 
@@ -151,4 +151,5 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns unchanged."""
-    return keep_one_row_each(docs, _confirmed_groups(docs, chunk_bytes, POLYNOMIALS).where("row_key = first_key"))
+    groups = _confirmed_groups(docs, chunk_bytes, POLYNOMIALS)
+    return keep_one_row_each(docs, groups.selectExpr("row_key", "copies", "row_key = first_key AS kept"))

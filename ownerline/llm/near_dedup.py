@@ -95,4 +95,5 @@ def drop_near_duplicates(
     ring, rows = Ring(max_distance), _fingerprinted(docs, shingle_words)
     firsts = _classes(rows, ring).groupBy("component").agg(F.expr("min(first_key) AS row_key"))
     copies = rows.groupBy("row_key").agg(F.expr("count(*) AS copies"))
-    return keep_one_row_each(docs, copies.join(firsts, "row_key", "left_semi"))
+    keys = copies.join(firsts, "row_key", "left").withColumn("kept", F.col("component").isNotNull())
+    return keep_one_row_each(docs, keys)

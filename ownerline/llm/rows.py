@@ -19,19 +19,20 @@ def row_key(docs: DataFrame) -> Column:
 
 
 def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, unchanged, for each ``row_key`` in ``keys``; ``copies`` says how many rows have that key."""
-    wanted = WorkingTable(keys.select("row_key", "copies"), repeated="count_if(copies > 1)")
+    """One row of ``docs``, unchanged, for each ``row_key`` that is ``kept``. ``copies`` is its number of rows.
 
-    def rows_where(condition: str) -> DataFrame:
-        chosen = wanted.frame.where(condition)
-        return docs.join(chosen, row_key(docs) == chosen["row_key"], "left_semi")
-
-    if not wanted.measured["repeated"]:
-        return rows_where("copies = 1")
-    repeated = rows_where("copies > 1")
+    The documents meet only the keys that lose rows. If those are few, Spark broadcasts them and shuffles no text.
+    """
+    losing = keys.where("NOT kept OR copies > 1").select("row_key", "kept")
+    changed = WorkingTable(losing, repeated="count_if(kept)")
+    untouched = docs.join(changed.frame, row_key(docs) == changed.frame["row_key"], "left_anti")
+    if not changed.measured["repeated"]:
+        return untouched
+    thinned = changed.frame.where("kept")
+    repeated = docs.join(thinned, row_key(docs) == thinned["row_key"], "left_semi")
     packed = repeated.select(row_key(repeated).alias("row_key"), F.struct("*").alias("whole"))
     once = packed.groupBy("row_key").agg(F.expr("min_by(whole, xxhash64(to_json(whole))) AS whole"))
-    return rows_where("copies = 1").union(once.select("whole.*"))
+    return untouched.union(once.select("whole.*"))
 
 
 def with_part_offsets(table: DataFrame, amount: Column) -> DataFrame:
