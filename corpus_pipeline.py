@@ -38,8 +38,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the token ``ids`` of each whole text."""
-    return encode_documents(docs, tokenizer_file()).selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids")
+    """``doc_id``, ``n_tokens``, the token ``ids`` of each whole text, and a digest of what they decode to."""
+    encoded = encode_documents(docs, tokenizer_file(), round_trip=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
