@@ -62,8 +62,8 @@ class Tables:
     @cached_property
     def _database(self):
         database = duckdb.connect()
-        for name in INPUT_TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{self.folder}/{name}.parquet'")
+        for file in Path(self.folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return database
 
     def sql(self, query: str) -> list[dict]:
