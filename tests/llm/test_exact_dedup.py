@@ -2,7 +2,6 @@ import hashlib
 import re
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from ownerline.llm import queries
@@ -27,10 +26,7 @@ def _expected(rows: list[tuple]) -> list[tuple]:
 
 
 def test_the_query_matches_its_sql(spark, medium_tables):
-    database = duckdb.connect()
-    database.execute(f"CREATE VIEW documents AS FROM '{medium_tables.folder}/documents.parquet'")
-    result = database.sql(queries.EXACT_DUPLICATE_GROUPS_SQL)
-    expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
+    expected = medium_tables.sql(queries.EXACT_DUPLICATE_GROUPS_SQL)
     assert_same_rows(queries.exact_duplicate_groups(spark, medium_tables.folder), expected)
 
 

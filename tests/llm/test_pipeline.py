@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 import corpus_pipeline
@@ -21,8 +23,9 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tokenizer, tmp_path)
     leak = (202, prose(99, 200) + ITEM + prose(98, 200))
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in clean[:35] + junk[:35]]
     result = corpus_pipeline.run(spark, _inputs(spark, tmp_path, [*clean, *junk, *copies, leak], labels))
-    encoded = [(doc_id, tokenizer.encode(text).ids) for doc_id, text in clean]
-    assert unordered(result.collect()) == unordered((doc_id, len(ids), ids) for doc_id, ids in encoded)
+    encoded = [(doc_id, tokenizer.encode(text).ids, hashlib.sha256(text.encode())) for doc_id, text in clean]
+    expected = [(doc_id, len(ids), ids, digest.hexdigest()) for doc_id, ids, digest in encoded]
+    assert unordered(result.collect()) == unordered(expected)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
