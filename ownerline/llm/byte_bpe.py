@@ -23,7 +23,7 @@ ID_TYPE = np.dtype("<i4")
 WORD_START = re.compile(r" (?<=\S )")
 
 # What a worker remembers; anything else is encoded again when it recurs.
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 48
 # Latin and Cyrillic letters after at most one space, which the tokenizer's pattern always leaves in one piece.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4\xc5\xd0\xd1].)+")
@@ -82,6 +82,8 @@ class ByteBpe:
         spellings = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             spellings[number] = token.translate(letters).encode("latin-1")
+        # IDs are held in the narrowest type that fits, which halves what a worker keeps.
+        self.id_type = np.min_scalar_type(max(len(spellings) - 1, 1 << 8))
         self.token_bytes = np.array([len(spelling) for spelling in spellings])
         self._spellings = pa.array([*spellings, b""], pa.large_binary())
         special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
@@ -103,7 +105,7 @@ class ByteBpe:
         packed = pa.array(self._packed_ids(distinct), pa.large_binary()).take(words.indices)
         _, offsets, ids = packed.buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_offsets)].tolist()
-        return [np.frombuffer(ids[start:stop], ID_TYPE) for start, stop in pairwise(ends)]
+        return [np.frombuffer(ids[start:stop], self.id_type) for start, stop in pairwise(ends)]
 
     def decode(self, ids: np.ndarray) -> str:
         """IDs outside the vocabulary are skipped, and broken characters become replacement characters."""
@@ -144,7 +146,7 @@ class ByteBpe:
             ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", self._alphabet)[0])]
         else:
             ids = self.encode(word.decode())
-        packed = array("i", ids).tobytes()
+        packed = array(self.id_type.char, ids).tobytes()
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             self._known[word] = packed
         return packed

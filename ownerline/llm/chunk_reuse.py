@@ -153,14 +153,14 @@ def encode_with_chunks(
     plans = [(text, list(_pieces(text, shared, chunk_chars))) for text in texts]
     own = iter(bpe.encode_all([text[start:end] for text, pieces in plans for start, end, known in pieces if not known]))
     for text, pieces in plans:
-        ids = array("i")
+        ids = array(bpe.id_type.char)
         for start, end, known in pieces:
-            more = array("i", known or next(own).tobytes())
+            more = array(bpe.id_type.char, known or next(own).tobytes())
             if start:
                 _append_repaired(bpe, ids, more, text, start, end)
             else:
                 ids = more
-        yield np.frombuffer(ids, ID_TYPE)
+        yield np.frombuffer(ids, bpe.id_type).astype(ID_TYPE)
 
 
 def encode_documents(

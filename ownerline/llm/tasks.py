@@ -60,6 +60,7 @@ def per_slice(
             wanted = pc.if_else(pc.match_substring_regex(batch, clue), batch, "") if clue else batch
             for rows in text_slices(wanted):
                 yield pa.array(function(wanted[rows].to_pylist()), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     return each_text(readable(text))
 

@@ -68,7 +68,7 @@ def test_the_ids_of_shared_chunks_are_taken_and_not_computed(bpe):
     text = prose(1, 600)
     chunk = max(content_chunks(text), key=len)
     # A marked ID of the same length in the middle of the stored chunk must come out again.
-    ids = np.array(bpe.encode(chunk), np.int32)
+    ids = np.array(bpe.encode(chunk), bpe.id_type)
     ids[len(ids) // 2] = marked = np.flatnonzero(bpe.token_bytes == bpe.token_bytes[ids[len(ids) // 2]])[-1]
     assert marked not in bpe.encode(text)
     assert marked in next(encode_with_chunks(bpe, [text], {chunk_digest(chunk): ids.tobytes()}, 512))
