@@ -3,7 +3,7 @@
 A window as long as an item slides over a document's words. Its SimHash is looked up in a multi-index of the items'
 fingerprints (Norouzi, Punjani and Fleet, 2012): two fingerprints within r bits are within r // 4 bits on one of their
 four blocks, so probing each block's neighbours finds every item in the radius. The exact weighted Jaccard similarity
-of the shingles then decides.
+of the shingles then decides. A text shorter than the item is one window, so a clipped copy is found too.
 
 Words are runs of letters and digits, without case. A shingle weighs as much as it has characters, since long words
 say more than short ones, and it counts as often as it occurs.
@@ -133,7 +133,8 @@ class _ItemsOfLength:
 
     def search(self, words: list[str], hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
         """The matches among the words, of whose shingles those at the ``known`` places occur in these items."""
-        span, weights = self.length - self.width + 1, shingle_weights(words, self.width)
+        length = min(self.length, len(words))
+        span, weights = length - self.width + 1, shingle_weights(words, self.width)
         known_weights = np.zeros_like(weights)
         known_weights[known] = weights[known]
         common, total = _sliding_sums(known_weights, span), _sliding_sums(weights, span)
@@ -142,9 +143,9 @@ class _ItemsOfLength:
             fingerprint = weighted_simhash(hashes[first : first + span], weights[first : first + span])
             for place, distance in self._index.near(fingerprint):
                 item_no, text = self._items[place]
-                similarity = weighted_similarity(words[first : first + self.length], words_of(text), self.width)
+                similarity = weighted_similarity(words[first : first + length], words_of(text), self.width)
                 if similarity >= self._min_similarity:
-                    yield item_no, similarity, distance, first, self.length
+                    yield item_no, similarity, distance, first, length
 
 
 class _ItemsOfWidth:
@@ -160,7 +161,7 @@ class _ItemsOfWidth:
         self._present[shingles >> self._slot_shift] = True
 
     def search(self, words: list[str]) -> Iterator[tuple]:
-        if len(words) < self._groups[0].length:
+        if len(words) < self._groups[0].width:
             return
         hashes, known = shingle_hashes(words, self._groups[0].width), defaultdict(list)
         places = np.flatnonzero(self._present[hashes >> self._slot_shift])
@@ -184,12 +185,20 @@ class BenchmarkIndex:
             by_width[group.width].append(group)
         self._widths, self._longest = list(map(_ItemsOfWidth, by_width.values())), max(by_length, default=0)
 
+    def _stretches(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """The words in stretches that overlap by the longest item, each with the number of words before it."""
+        passed, words = 0, []
+        for segment in segments(text):
+            if (surplus := len(words) - self._longest) > 0:
+                yield passed, words
+                passed, words = passed + surplus, words[surplus:]
+            words += words_of(segment)
+        yield passed, words
+
     def matches(self, text: str) -> list[tuple]:
         """The first most similar window for each item in the text."""
-        best, words, passed = {}, [], 0
-        for segment in segments(text):
-            dropped = max(len(words) - self._longest, 0)
-            words, passed = words[dropped:] + words_of(segment), passed + dropped
+        best = {}
+        for passed, words in self._stretches(text):
             for items in self._widths:
                 for item_no, similarity, distance, first, length in items.search(words):
                     if item_no not in best or similarity > best[item_no][1]:
@@ -231,9 +240,8 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matchi
     The match is ``item_id, similarity, distance, first_word, words``, all null for a clean document; of equally
     similar ones it is the earliest, and then that of the smallest ``item_id``.
 
-    Null and empty texts are clean, as are texts shorter than every item; long texts are searched whole. Null IDs and
-    repeated rows pass through as they are. Other columns are ignored. No documents give no rows, and an empty
-    benchmark leaves all clean.
+    Null and empty texts are clean, and long texts are searched whole. Null IDs and repeated rows pass through as they
+    are. Other columns are ignored. No documents give no rows, and an empty benchmark leaves all clean.
     """
     match = "struct(item_id, similarity, distance, first_word, words)"
     found = benchmark_matches(docs, benchmark, matching).groupBy("row_key").agg(

@@ -30,11 +30,11 @@ def _every_window(text: str, matching: Matching) -> list[tuple]:
     for number, item in ((number, words_of(item)) for number, item in ITEMS):
         width, hits = min(len(item), matching.shingle_words), []
         wanted = weighted_simhash(shingle_hashes(item, width), shingle_weights(item, width))
-        for first in range(len(words) - len(item) + 1):
+        for first in range(max(len(words) - len(item), 0) + 1):
             window = words[first : first + len(item)]
             own = weighted_simhash(shingle_hashes(window, width), shingle_weights(window, width))
             if (distance := int(own ^ wanted).bit_count()) <= matching.radius:
-                hits.append((number, weighted_similarity(window, item, width), distance, first, len(item)))
+                hits.append((number, weighted_similarity(window, item, width), distance, first, len(window)))
         best = max(hits, key=lambda hit: hit[1], default=None)
         found += [best] if best and best[1] >= matching.min_similarity else []
     return found
@@ -53,6 +53,15 @@ def test_the_search_finds_what_trying_every_window_finds(draw, matching):
     assert sorted(BenchmarkIndex(ITEMS, matching).matches(text)) == _every_window(text, matching)
 
 
+def test_a_text_that_is_most_of_an_item_is_found():
+    number, item = ITEMS[4]
+    index, words = BenchmarkIndex(ITEMS, Matching()), item.split()
+    clipped, half = " ".join(words[2:-1]), " ".join(words[:30])
+    assert index.matches(clipped) == _every_window(clipped, Matching())
+    assert [(match[0], *match[3:]) for match in index.matches(clipped)] == [(number, 0, 57)]
+    assert index.matches(half) == index.matches(" ".join(words[:4])) == []
+
+
 @given(st.integers(0, 24), st.integers(0, 1000))
 def test_the_blocks_give_all_fingerprints_within_the_radius(radius, seed):
     draw = np.random.default_rng(seed)
