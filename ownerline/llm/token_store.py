@@ -35,11 +35,10 @@ from ownerline.sources.folders import open_file_system
 from ownerline.sources.scratch import materialize
 
 SAMPLE_DOCUMENTS = 1000
+SAMPLE_CHARS = 2048
 DICTIONARY_BYTES = 64 << 10
 
 _LEVEL = 3
-# A dictionary helps only near the start of a frame, so that is all the trainer sees of a sampled document.
-_SAMPLE_CHARS = 2048
 _TRAINER = {"k": 256, "d": 6, "level": _LEVEL}
 
 
@@ -48,9 +47,9 @@ def _serialized(bpe: ByteBpe, texts: list[str], end_id: int, id_type: str) -> li
     return [ids.astype(id_type).tobytes() + end for ids in bpe.encode_all(texts)]
 
 
-def _sample(docs: DataFrame, size: int) -> list[str]:
+def _sample(docs: DataFrame, size: int, chars: int) -> list[str]:
     """The beginnings of at most ``size`` documents, drawn by a hash so that a rerun trains the same dictionary."""
-    lots = docs.select(F.xxhash64("doc_id").alias("lot"), readable(F.substring("text", 1, _SAMPLE_CHARS)).alias("head"))
+    lots = docs.select(F.xxhash64("doc_id").alias("lot"), readable(F.substring("text", 1, chars)).alias("head"))
     drawn = lots.where(F.pmod("lot", max(docs.count() // (2 * size), 1)) == 0).orderBy("lot", "head").limit(size)
     return [row.head for row in drawn.collect()]
 
@@ -103,10 +102,12 @@ def write_token_store(
     end_id: int,
     sample_documents: int = SAMPLE_DOCUMENTS,
     dictionary_bytes: int = DICTIONARY_BYTES,
+    sample_chars: int = SAMPLE_CHARS,
 ) -> None:
     """Encode every whole text, append ``end_id``, and write the store to a new folder.
 
-    The dictionary is trained on at most ``sample_documents`` documents; it changes the files' size and no ID.
+    A dictionary helps only near the start of a frame, so it is trained on the first ``sample_chars`` characters of at
+    most ``sample_documents`` documents. These bounds change the files' size and no ID.
 
     A null or empty text is the end ID alone, and a long one is one frame. Rows with a null ``doc_id`` come last, rows
     of one ``doc_id`` are ordered by a hash of their text, and repeated rows are all written. Other columns are
@@ -118,7 +119,7 @@ def write_token_store(
     definition = read_definition(tokenizer_path)
     trainer_bpe, bpe = ByteBpe(definition), once_per_worker(spark, ByteBpe, definition)
     id_type = "<u2" if max(len(trainer_bpe.token_bytes) - 1, end_id) < 1 << 16 else "<u4"
-    samples = _serialized(trainer_bpe, _sample(docs, sample_documents), end_id, id_type)
+    samples = _serialized(trainer_bpe, _sample(docs, sample_documents, sample_chars), end_id, id_type)
     dictionary = _trained_dictionary(samples, dictionary_bytes)
 
     storage.make_folder(spark, f"{folder}/frames")
