@@ -5,7 +5,9 @@ a value and the cheapest segmentation is a shortest path.
 """
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from math import inf, log2
 from typing import NamedTuple
 
@@ -116,19 +118,22 @@ class Guesser:
 
     def segmentation(self, value: str) -> list[Segment]:
         """The cheapest segments that spell the whole value. Each costs its bits and ``SEGMENT_BITS``."""
-        cheapest, last = [0.0] + [inf] * len(value), [None] * (len(value) + 1)
+        # For each end, the cost of its cheapest reading and that reading's last segment. A value can be megabytes long.
+        cheapest = array("d", [0]) + array("d", [inf]) * len(value)
+        last_start, last_pattern = array("q", [0]) * len(cheapest), [""] * len(cheapest)
         forced = Segment(0, 0, "brute_force", 0.0)
         for place, character in enumerate(value):
             if cheapest[place] < cheapest[forced.start] + forced.bits:
                 forced = Segment(place, place, "brute_force", 0.0)
             forced = Segment(forced.start, place + 1, "brute_force", forced.bits + character_bits(character))
-            for segment in (*self.patterns(value, place), forced):
-                if (total := cheapest[segment.start] + SEGMENT_BITS + segment.bits) < cheapest[segment.end]:
-                    cheapest[segment.end], last[segment.end] = total, segment
+            for start, end, pattern, bits in chain(self.patterns(value, place), [forced]):
+                if (total := cheapest[start] + SEGMENT_BITS + bits) < cheapest[end]:
+                    cheapest[end], last_start[end], last_pattern[end] = total, start, pattern
         path, end = [], len(value)
         while end:
-            path.append(last[end])
-            end = last[end].start
+            start = last_start[end]
+            path.append(Segment(start, end, last_pattern[end], cheapest[end] - cheapest[start] - SEGMENT_BITS))
+            end = start
         return path[::-1]
 
     def bits(self, value: str) -> float:

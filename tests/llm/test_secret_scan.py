@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from functools import cache
 
 import pytest
@@ -49,6 +50,15 @@ def test_no_segmentation_is_cheaper(parts):
     assert "".join(value[part.start : part.end] for part in GUESSER.segmentation(value)) == value
 
 
+def test_a_long_value_is_priced_in_a_few_bytes_per_character():
+    value = "x7K#" * 2500
+    tracemalloc.start()
+    reading = GUESSER.segmentation(value)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [part.pattern for part in reading] == ["repeat"] and peak < 50 * len(value)
+
+
 def test_the_cost_tells_passwords_from_prose_and_placeholders(spark):
     cases = {
         "é\U0001f600 pwd: jX9#q2Lm!vR.": [("strong", "jX9#q2Lm!vR")],
