@@ -91,6 +91,14 @@ def weighted_similarity(words: list[str], others: list[str], width: int) -> floa
     return weight(one & other) / weight(one | other)
 
 
+def _unrepeated(windows: np.ndarray, hashes: np.ndarray, span: int) -> list[int]:
+    """The windows whose shingles no earlier one has too. A passage that recurs in a text need be judged only once."""
+    if len(windows) > 1:
+        _, firsts = np.unique(_sliding_sums(hashes.view(np.int64), span)[windows], return_index=True)
+        windows = np.sort(windows[firsts])
+    return windows.tolist()
+
+
 class HammingIndex:
     """Finds all fingerprints within a radius through a sorted table of their four 16-bit blocks."""
 
@@ -139,7 +147,7 @@ class _ItemsOfLength:
         known_weights[known] = weights[known]
         common, total = _sliding_sums(known_weights, span), _sliding_sums(weights, span)
         at_best = common / (total + np.maximum(self._lightest - common, 0))
-        for first in np.flatnonzero(at_best >= self._min_similarity).tolist():
+        for first in _unrepeated(np.flatnonzero(at_best >= self._min_similarity), hashes, span):
             fingerprint = weighted_simhash(hashes[first : first + span], weights[first : first + span])
             for place, distance in self._index.near(fingerprint):
                 item_no, text = self._items[place]

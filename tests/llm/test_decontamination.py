@@ -62,6 +62,14 @@ def test_a_text_that_is_most_of_an_item_is_found():
     assert index.matches(half) == index.matches(" ".join(words[:4])) == []
 
 
+def test_an_item_that_a_text_repeats_is_looked_up_once_per_distinct_window(monkeypatch):
+    number, item = ITEMS[2]
+    looked_up, near = [], HammingIndex.near
+    monkeypatch.setattr(HammingIndex, "near", lambda index, value: looked_up.append(value) or near(index, value))
+    assert BenchmarkIndex(ITEMS, Matching()).matches(f"Again: {item * 500}") == [(number, 1.0, 0, 1, 30)]
+    assert len(looked_up) <= 31
+
+
 @given(st.integers(0, 24), st.integers(0, 1000))
 def test_the_blocks_give_all_fingerprints_within_the_radius(radius, seed):
     draw = np.random.default_rng(seed)
