@@ -11,7 +11,7 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -21,12 +21,15 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<i4")
 WORD_START = re.compile(r" (?<=\S )")
+# The library needs hundreds of bytes per token, so it gets a long text in pieces of about this size.
+PIECE_CHARS = 1 << 14
 
 # What a worker remembers; anything else is encoded again when it recurs.
 _REMEMBERED_WORDS = 500_000
 _LONGEST_REMEMBERED_WORD = 48
 # Latin and Cyrillic letters after at most one space, which the tokenizer's pattern always leaves in one piece.
 _PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[^\x97\xb7]|[\xc4\xc5\xd0\xd1].)+")
+_AFTER_LETTER = re.compile(r"[\W\d](?<=[^\W\d_].)", re.DOTALL)
 _LEADS_OF_LETTERS = "\xc3\xc4\xc5\xd0\xd1"
 _TAILS_OF_SIGNS = "\x97\xb7"
 # In UTF-8, the first byte and the last but one of each white space character beyond ASCII.
@@ -86,12 +89,29 @@ class ByteBpe:
         self.id_type = np.min_scalar_type(max(len(spellings) - 1, 1 << 8))
         self.token_bytes = np.array([len(spelling) for spelling in spellings])
         self._spellings = pa.array([*spellings, b""], pa.large_binary())
-        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        self._marks = "".join(set(string.punctuation) - set(special))
+        self._special = set("".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()))
+        self._marks = "".join(set(string.punctuation) - self._special)
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(self, text: str, piece_chars: int = PIECE_CHARS) -> list[int]:
+        ids = []
+        for piece in self.pieces(text, piece_chars):
+            ids += self._tokenizer.encode(piece, add_special_tokens=False).ids
+        return ids
+
+    def pieces(self, text: str, size: int) -> Iterator[str]:
+        """A text in parts that encode alike alone, even where it has no spaces, as in Chinese or Base64.
+
+        A part ends where the tokenizer itself splits a letter from what follows, and never within a special token.
+        """
+        start, place = 0, size
+        while found := _AFTER_LETTER.search(text, place):
+            cut, place = found.span()
+            is_split = len(self._tokenizer.pre_tokenizer.pre_tokenize_str(text[cut - 1 : place])) == 2
+            if is_split and found[0] not in self._special:
+                yield text[start:cut]
+                start, place = cut, cut + size
+        yield text[start:]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The same IDs as ``encode`` gives each text, several times faster."""

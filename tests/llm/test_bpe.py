@@ -53,6 +53,19 @@ def test_joins_are_repaired_wherever_they_fall(bpe, tokenizer, text, every):
     assert next(encode_with_chunks(bpe, [text], shared, 16)).tolist() == _ids(tokenizer, text)
 
 
+@examples(max_examples=300, deadline=None)
+@given(TEXTS | st.text(), st.integers(1, 9))
+def test_encoding_in_pieces_is_exact(bpe, tokenizer, text, piece_chars):
+    assert bpe.encode(text, piece_chars) == _ids(tokenizer, text)
+
+
+@pytest.mark.parametrize("unit", ["漢字の文です。\n", "QmFzZTY0"])
+def test_a_text_without_spaces_reaches_the_library_in_small_pieces(bpe, tokenizer, unit):
+    text = unit * 6000
+    assert max(map(len, bpe.pieces(text, 1000))) <= 1000 + len(unit)
+    assert bpe.encode_all([text])[0].tolist() == _ids(tokenizer, text)
+
+
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260), max_size=20))
 def test_any_ids_decode_as_in_the_library(bpe, tokenizer, ids):
     assert bpe.decode(np.array(ids, np.int32)) == tokenizer.decode(ids, skip_special_tokens=False)
