@@ -103,11 +103,13 @@ def _with_groups(rows: DataFrame) -> DataFrame:
     return splittable_join(rows, groups, ["fingerprint"])
 
 
-def _unlike_their_first(docs: DataFrame, grouped: DataFrame, chunk_bytes: int) -> DataFrame:
+def _unlike_their_first(docs: DataFrame, grouped: WorkingTable, chunk_bytes: int) -> DataFrame:
     """The ``row_key`` of each member with a chunk that differs from the same chunk of its group's first row."""
     lanes = f"int(least(ceil(members / {_LANE_ROWS}), {_LANES_PER_TASK * task_count(docs.sparkSession)})) AS lanes"
-    members = grouped.where("members > 1").selectExpr("row_key", "first_key", lanes)
-    texts = docs.select(row_key(docs).alias("row_key"), "text").join(members, "row_key").dropDuplicates(["row_key"])
+    members = grouped.frame.where("members > 1").selectExpr("row_key", "first_key", lanes)
+    texts = docs.select(row_key(docs).alias("row_key"), "text").join(members, "row_key")
+    if grouped.measured["repeated"]:
+        texts = texts.dropDuplicates(["row_key"])
     bodies = texts.select("row_key", "first_key", "lanes", _normalised("text").alias("body"))
     chunks = bodies.select("row_key", "first_key", "lanes", _chunks("body", chunk_bytes))
     own_lanes = "if(row_key = first_key, sequence(0, lanes - 1), array(pmod(hash(row_key), lanes)))"
@@ -120,10 +122,10 @@ def _unlike_their_first(docs: DataFrame, grouped: DataFrame, chunk_bytes: int) -
 def _confirmed_groups(docs: DataFrame, chunk_bytes: int, polynomials: Polynomials) -> DataFrame:
     undecided, confirmed = materialize(fingerprints(docs, chunk_bytes, polynomials)), []
     while True:
-        grouped = materialize(_with_groups(undecided))
+        grouped = WorkingTable(_with_groups(undecided), repeated="count_if(members > 1 AND copies > 1)")
         unlike = WorkingTable(_unlike_their_first(docs, grouped, chunk_bytes))
         if not unlike.rows:
-            return reduce(DataFrame.unionByName, confirmed, grouped)
+            return reduce(DataFrame.unionByName, confirmed, grouped.frame)
         confirmed.append(_with_groups(undecided.join(unlike.frame, "row_key", "left_anti")))
         undecided = materialize(undecided.join(unlike.frame, "row_key", "left_semi"))
 
