@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ownerline.llm.rows import keep_one_row_each, row_key
+from ownerline.llm.rows import keep_one_row_each, row_key, sieved
 from ownerline.operators.skew import splittable_join
 from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
@@ -107,7 +107,8 @@ def _unlike_their_first(docs: DataFrame, grouped: WorkingTable, chunk_bytes: int
     """The ``row_key`` of each member with a chunk that differs from the same chunk of its group's first row."""
     lanes = f"int(least(ceil(members / {_LANE_ROWS}), {_LANES_PER_TASK * task_count(docs.sparkSession)})) AS lanes"
     members = grouped.frame.where("members > 1").selectExpr("row_key", "first_key", lanes)
-    texts = docs.select(row_key(docs).alias("row_key"), "text").join(members, "row_key")
+    candidates = sieved(docs, members, grouped.measured["compared"])
+    texts = candidates.select(row_key(candidates).alias("row_key"), "text").join(members, "row_key")
     if grouped.measured["repeated"]:
         texts = texts.dropDuplicates(["row_key"])
     bodies = texts.select("row_key", "first_key", "lanes", _normalised("text").alias("body"))
@@ -122,7 +123,9 @@ def _unlike_their_first(docs: DataFrame, grouped: WorkingTable, chunk_bytes: int
 def _confirmed_groups(docs: DataFrame, chunk_bytes: int, polynomials: Polynomials) -> DataFrame:
     undecided, confirmed = materialize(fingerprints(docs, chunk_bytes, polynomials)), []
     while True:
-        grouped = WorkingTable(_with_groups(undecided), repeated="count_if(members > 1 AND copies > 1)")
+        grouped = WorkingTable(
+            _with_groups(undecided), compared="count_if(members > 1)", repeated="count_if(members > 1 AND copies > 1)"
+        )
         unlike = WorkingTable(_unlike_their_first(docs, grouped, chunk_bytes))
         if not unlike.rows:
             return reduce(DataFrame.unionByName, confirmed, grouped.frame)

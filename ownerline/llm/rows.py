@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from ownerline.sources.scratch import WorkingTable
 
+# The sieve is a Bloom filter of at most this many 64-bit words. Beyond one key per bit it would let most rows pass.
+SIEVE_WORDS = 1 << 20
+
 
 def row_key(docs: DataFrame) -> Column:
     """Tells rows apart even where ``doc_id`` is null or repeated; only rows equal in ID and text share a key.
@@ -18,6 +21,28 @@ def row_key(docs: DataFrame) -> Column:
     )
 
 
+def sieved(docs: DataFrame, keys: DataFrame, key_count: int, words: int = SIEVE_WORDS) -> DataFrame:
+    """The rows whose ``row_key`` is among the ``keys``, and some others, found without shuffling any text.
+
+    Put before a join with the keys, it spares that join's shuffle most rows. What is broadcast has at most ``words``
+    rows of two numbers, however many keys there are.
+    """
+    if key_count > 64 * words:
+        return docs
+
+    def word_no(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), words)
+
+    def bits(key: Column) -> Column:
+        one, other = (F.call_function("shiftleft", F.expr("1L"), F.pmod(F.hash(F.lit(n), key), 64)) for n in (1, 2))
+        return one.bitwiseOR(other)
+
+    wanted, own = keys["row_key"], row_key(docs)
+    sieve = keys.groupBy(word_no(wanted).alias("word_no")).agg(F.bit_or(bits(wanted)).alias("bits"))
+    passes = (word_no(own) == sieve["word_no"]) & (sieve["bits"].bitwiseAND(bits(own)) == bits(own))
+    return docs.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, unchanged, for each ``row_key`` that is ``kept``. ``copies`` is its number of rows.
 

@@ -6,6 +6,8 @@ import pytest
 
 from ownerline.llm import queries
 from ownerline.llm.exact_dedup import POLYNOMIALS, drop_exact_duplicates, exact_duplicates, fingerprints
+from ownerline.llm.rows import row_key, sieved
+from ownerline.sources.scratch import materialize
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, kept_rows, prose, unordered
 from tests.support import assert_same_rows
 
@@ -50,6 +52,15 @@ def test_colliding_fingerprints_are_told_apart_by_comparing_chunks(spark):
     assert unordered(found.collect()) == _expected(rows)
 
 
+@pytest.mark.parametrize(("words", "most"), [(64, 230), (1, 2000)], ids=["roomy", "overfull"])
+def test_the_sieve_passes_every_wanted_row(spark, words, most):
+    rows = [*ODD_ROWS, *((number, str(number)) for number in range(100, 2000))]
+    wanted = documents(spark, rows[:200])
+    keys = materialize(wanted.select(row_key(wanted).alias("row_key")))
+    passed = kept_rows(sieved(documents(spark, rows), keys, 200, words))
+    assert set(rows[:200]) <= set(passed) and len(passed) <= most
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (20, LONG_TEXT.replace(" ", "\t ")), (21, LONG_TEXT[:-2] + "!"), (22, " one"), (23, "One")]
     assert unordered(exact_duplicates(documents(spark, rows)).collect()) == _expected(rows)
