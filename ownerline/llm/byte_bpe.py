@@ -74,9 +74,12 @@ def _offsets(sizes: Iterable[int]) -> np.ndarray:
 
 
 class ByteBpe:
-    """Encodes without special tokens added, truncation or padding, and decodes with special tokens kept."""
+    """Encodes without special tokens added, truncation or padding, and decodes with special tokens kept.
 
-    def __init__(self, definition: str):
+    ``remembered_words`` trades about 150 bytes a word for speed, and changes no ID.
+    """
+
+    def __init__(self, definition: str, remembered_words: int = _REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -92,6 +95,7 @@ class ByteBpe:
         self._special = set("".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values()))
         self._marks = "".join(set(string.punctuation) - self._special)
         self._known: dict[bytes, bytes] = {}
+        self._remembered_words = remembered_words
 
     def encode(self, text: str, piece_chars: int = PIECE_CHARS) -> list[int]:
         ids = []
@@ -154,9 +158,9 @@ class ByteBpe:
         return after_word | ends_visible[:-2] & line_break[1:-1] & starts_visible[2:]
 
     def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
+        if len(self._known) > self._remembered_words:
             # Frequent words were met early, so the latest are the ones to forget.
-            while len(self._known) > 0.8 * _REMEMBERED_WORDS:
+            while len(self._known) > 0.8 * self._remembered_words:
                 self._known.popitem()
         return [known or self._learned(word) for word, known in zip(words, map(self._known.get, words))]
 

@@ -33,6 +33,8 @@ _MULTIPLIER = 0x9E3779B1
 _SPACE_AFTER_VISIBLE = re.compile(r"\S ")
 # Shared chunks are ranked in tiers of about equal frequency, each cut by digest into this many lots.
 _LOTS = 64
+# A worker holds the shared chunks too, and so remembers fewer single words than it otherwise would.
+_REMEMBERED_WORDS = 150_000
 
 
 def _cut_marks(text: str, spacing: int) -> Iterator[int]:
@@ -180,7 +182,7 @@ def encode_documents(
     """
     if chunk_chars < _WINDOW:
         raise ValueError(f"chunk_chars must be at least {_WINDOW}")
-    bpe = once_per_worker(docs.sparkSession, ByteBpe, read_definition(tokenizer_path))
+    bpe = once_per_worker(docs.sparkSession, ByteBpe, read_definition(tokenizer_path), _REMEMBERED_WORDS)
     table = shared_chunks(docs, bpe, chunk_chars, shared_bytes).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(dict(zip(table["digest"].to_pylist(), table["ids"].to_pylist())))
 

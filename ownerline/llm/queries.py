@@ -15,6 +15,7 @@ from ownerline.llm.near_dedup import near_duplicates
 from ownerline.llm.pseudonyms import pseudonymise
 from ownerline.llm.secret_scan import FORM_KINDS, scan_secrets
 from ownerline.llm.sharding import assign_shards
+from ownerline.llm.tasks import use_small_batches
 from ownerline.llm.token_store import read_token_store, write_token_store
 from ownerline.sources.scratch import materialize, scratch_folder
 from ownerline.sources.tables import table_path
@@ -104,6 +105,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's token IDs, and digests of them and of the text that they decode to."""
+    use_small_batches(spark)
     return encode_documents(corpus_table(spark, data_dir), tokenizer_file(), round_trip=True).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",

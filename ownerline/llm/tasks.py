@@ -16,6 +16,17 @@ SLICE_BYTES = 2 << 20
 SEGMENT_CHARS = 1 << 18
 
 _BLANK = re.compile(r"[\x20\x09-\x0D]")
+_BATCH_SETTING, _SMALL_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python a megabyte at a time, unless it has been given a size of its own.
+
+    The JVM and Python each keep several copies of a batch outside the heap. Jobs whose workers need much memory for
+    themselves start with this. It changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _SMALL_BATCH_BYTES)
 
 
 def bounded_slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> list[slice]:
