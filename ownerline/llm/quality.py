@@ -63,12 +63,16 @@ class QualityModel:
     chances: np.ndarray
 
     def score(self, statistics: Column | str) -> Column:
-        """The chance, from 0 to 1, that a text with these ``text_statistics`` is good."""
+        """The chance, from 0 to 1, that a text with these ``text_statistics`` is good.
+
+        Like them it is a function of an iterator, so Spark chains the two in one Python worker instead of two.
+        """
 
         @F.arrow_udf("double")
-        def quality_score(rows: pa.Array) -> pa.Array:
-            ridge_scores = self.features(_matrix(rows)) @ self.weights
-            return pa.array(np.interp(ridge_scores, self.knots, self.chances).round(_SCORE_DIGITS))
+        def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for rows in batches:
+                ridge_scores = self.features(_matrix(rows)) @ self.weights
+                yield pa.array(np.interp(ridge_scores, self.knots, self.chances).round(_SCORE_DIGITS))
 
         return quality_score(statistics)
 

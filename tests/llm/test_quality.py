@@ -75,6 +75,12 @@ def test_partition_sums_solve_the_same_ridge_as_all_rows_at_once(spark, monkeypa
     assert len({row.score for row in scores if row.doc_id in (1, 2)}) == 1
 
 
+def test_the_filter_needs_one_python_worker_per_task(spark):
+    docs = documents(spark, ODD_ROWS)
+    model = fit_quality_model(document_statistics(docs), _labels(spark, []), feature_count=8)
+    assert drop_low_quality(docs, model)._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+
+
 def test_the_statistics_cover_the_whole_text(spark):
     rows = [(1, None), (2, "abc " * 100_000 + "$$$ " * 100_000)]
     empty, long = (row.statistics for row in document_statistics(documents(spark, rows)).orderBy("doc_id").collect())
