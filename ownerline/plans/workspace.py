@@ -33,7 +33,7 @@ class Workspace:
         self.run_no: int | None = None
         self.response_files = empty_frame(spark, FILES) if response_files is None else response_files
         self.panel_files = empty_frame(spark, FILES) if panel_files is None else panel_files
-        self.responses = self.table("responses", RESPONSES)
+        self.responses = Ledger(spark, f"{folder}/responses", RESPONSES, sorted_by=["stage", "model"])
         self.panels = self.table("panels", FORMATTED_PANEL, PANEL_KEY)
         # Every answer that is tried leaves a row with its date. That of a usable one clears an earlier reject.
         tried = {**BAD_ANSWERS, "saved_at": "timestamp_ntz"}

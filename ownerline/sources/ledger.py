@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 from threading import Lock
 from typing import NamedTuple
@@ -43,6 +43,7 @@ class Ledger:
 
     A row that fails the SQL condition ``shown`` supersedes like any other but is not read, which deletes its key.
     With ``lookup`` columns, files are sorted by a hash of those, so that reading a few values skips most pages.
+    Without them, files may be ``sorted_by`` the columns that readers filter on, to the same end.
     """
 
     def __init__(
@@ -53,24 +54,28 @@ class Ledger:
         keys: list[str] | None = None,
         shown: str = "true",
         lookup: list[str] | None = None,
+        sorted_by: list[str] | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.keys, self.shown, self.lookup = keys, shown, lookup
+        self.keys, self.shown, self.lookup, self.sorted_by = keys, shown, lookup, sorted_by
         self._complete: set[str] = set()
 
-    def _commits(self, until: int | None = None) -> list[_Commit]:
-        """The complete commits before ``until``, from the last snapshot on."""
-        commits = []
+    def _newest_first(self, since: int = 0, until: int | None = None) -> Iterator[_Commit]:
+        """The complete commits before ``until``, back to ``since`` or a snapshot. Each is checked only when reached."""
         for parts in filter(None, map(_FOLDER_NAME.fullmatch, reversed(storage.names_in(self.spark, self.path)))):
             commit = _Commit(int(parts["number"]), parts["kind"] == "snapshot", f"{self.path}/{parts[0]}")
+            if commit.number < since:
+                return
             if until is not None and commit.number >= until:
                 continue
             if commit.folder in self._complete or storage.exists(self.spark, f"{commit.folder}/_SUCCESS"):
                 self._complete.add(commit.folder)
-                commits.append(commit)
+                yield commit
                 if commit.is_snapshot:
-                    break
-        return commits[::-1]
+                    return
+
+    def _commits(self, since: int = 0, until: int | None = None) -> list[_Commit]:
+        return list(self._newest_first(since, until))[::-1]
 
     def _lookup_hash(self) -> Column:
         return F.hash(*self.lookup).alias("lookup_hash")
@@ -80,13 +85,15 @@ class Ledger:
         if self.lookup:
             rows = rows.select("*", self._lookup_hash()).sortWithinPartitions("lookup_hash")
             options["parquet.page.row.count.limit"] = _ROWS_PER_LOOKUP_PAGE
+        elif self.sorted_by:
+            rows = rows.sortWithinPartitions(*self.sorted_by)
         rows.write.options(**options).parquet(f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex}")
 
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return conform(rows, self.schema).selectExpr("*", f"{number}L AS commit_no")
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self._commits()), default=0)
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     def commit(self, rows: DataFrame, number: int | None = None, snapshot: bool = False) -> DataFrame:
         """Add rows and return them as stored. A snapshot supersedes all earlier commits.
@@ -124,7 +131,7 @@ class Ledger:
         any are shuffled.
         """
         schema = {**self.schema, "commit_no": "bigint"}
-        commits = [commit for commit in self._commits(until) if commit.number >= since]
+        commits = self._commits(since, until)
         if not commits:
             return empty_frame(self.spark, schema)
         folders = [storage.literal(commit.folder) for commit in commits]
@@ -143,7 +150,7 @@ class Ledger:
 
     def _in_force(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         rows = self.history(until=until, matching=matching)
-        if not self.keys or len(self._commits(until)) < 2:
+        if not self.keys or len(self._commits(until=until)) < 2:
             return rows
         newest = rows.groupBy(*self.keys).agg(F.expr("max(commit_no) AS commit_no"))
         return splittable_join(rows, newest, [*self.keys, "commit_no"], "left_semi")

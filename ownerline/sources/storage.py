@@ -40,7 +40,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = locate(spark, folder)
     if not file_system.exists(located):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(located))
+    # The paths cross from the JVM as one text, since a call for each costs far more than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(located))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def literal(path: str) -> str:

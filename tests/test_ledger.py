@@ -52,6 +52,36 @@ def test_a_series_of_commits_never_lists_the_table_again(spark, ledger, monkeypa
     assert tuples_of(ledger.read()) == [("a", 1), ("b", 1), ("c", 1)] and ledger.next_number() == 4
 
 
+def test_a_commit_checks_only_the_newest_of_many_earlier_ones(spark, ledger, tmp_path, monkeypatch):
+    for number in range(2000):
+        (folder := tmp_path / f"{number:09d}-rows-0").mkdir()
+        (folder / "_SUCCESS").touch()
+    checked, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda session, path: checked.append(path) or exists(session, path))
+    assert tuples_of(ledger.commit(_rows(spark, "('a', 1)"))) == [("a", 1)]
+    assert ledger.next_number() == 2001 and len(checked) == 2
+
+
+def test_a_listing_keeps_odd_names_whole(spark, tmp_path):
+    assert storage.names_in(spark, str(tmp_path)) == storage.names_in(spark, f"{tmp_path}/absent") == []
+    names = ["IN*1.csv", "a, b", "line\nbreak", "per%20cent", "trailing "]
+    for name in names:
+        (tmp_path / name).touch()
+    assert storage.names_in(spark, str(tmp_path)) == names
+
+
+def test_a_filter_on_the_sort_column_skips_the_other_rows(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), {"key": "string", "value": "int"}, sorted_by=["key"])
+    for _ in range(2):
+        ledger.commit(spark.range(0, 200_000, 1, 1).selectExpr("string(id % 4) AS key", "id AS value"))
+    for _ in range(2):
+        found = ledger.read().where("key = '1'")
+        assert len(found.collect()) == 100_000
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 200_000
+        ledger.compact()
+
+
 def test_a_few_keys_are_found_without_scanning_the_table(spark, settings, tmp_path):
     settings({"spark.sql.adaptive.enabled": "false"})
     ledger = Ledger(spark, str(tmp_path), {"key": "string", "value": "int"}, lookup=["key"])
