@@ -15,13 +15,16 @@ from ownerline.llm.near_dedup import near_duplicates
 from ownerline.llm.pseudonyms import pseudonymise
 from ownerline.llm.secret_scan import FORM_KINDS, scan_secrets
 from ownerline.llm.sharding import assign_shards
+from ownerline.llm.substring_dedup import remove_repeated_strings
 from ownerline.llm.tasks import use_small_batches
 from ownerline.llm.token_store import read_token_store, write_token_store
+from ownerline.llm.whitening import fit_whitening, quantised, scaled_deviation
 from ownerline.sources.scratch import materialize, scratch_folder
 from ownerline.sources.tables import table_path
 
 SHARDS = 24
 END_ID = 2
+WHITENED_COMPONENTS = 4
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.ownerline.pseudonyms.secret"
 
@@ -127,3 +130,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash, and the smallest ID among the documents that near fingerprints link it to."""
     groups = near_duplicates(corpus_table(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of each usable embedding, fitted on the distinct quantised vectors."""
+    vectors = quantised(corpus_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    fitted = fit_whitening(vectors, WHITENED_COMPONENTS)
+    rows = fitted.join_back(vectors.withColumn("deviation", scaled_deviation(F.col("embedding"), fitted.moments)))
+    return rows.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.expr(f"{fitted.moments.weight}L AS n"),
+        "deviation",
+        "whitened",
+        F.lit(fitted.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(fitted.identity_error()).alias("identity_error"),
+    )
+
+
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
+    return remove_repeated_strings(corpus_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
