@@ -1,30 +1,43 @@
-"""Calling a remote service once per row, from the executors and within its rate limit."""
+"""Calling a remote service once per row, from the executors, within its rate limit and without paying twice."""
 
+import math
 import random
 import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ownerline.session import ship_with_tasks, together
+from ownerline.session import in_lanes, ship_with_tasks
 from ownerline.sources import storage
-from ownerline.sources.scratch import WorkingTable
+from ownerline.sources.folders import gathered
+from ownerline.sources.receipts import ReceiptBook, Receipts
+from ownerline.sources.scratch import WorkingTable, scratch_folder
 
 ship_with_tasks(__name__)
 
-_OUTCOME = pa.schema({"result": pa.string(), "error": pa.string(), "elapsed_s": pa.float64(), "attempts": pa.int32()})
+OUTCOME = "result string, error string, elapsed_s double, attempts int, finished_at timestamp_ntz"
+
 _CALLS_PER_THREAD_AND_BATCH = 16
+# A minute's calls are spread over a second more. Half of that allows for late starts, half for clocks that differ.
+_MARGIN_S = 1.0
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How hard a service may be driven. At most ``tasks * threads`` calls are under way at a time."""
+    """How hard a service may be driven.
+
+    No minute sees more than ``calls_per_minute`` calls begin, further attempts included, and at most
+    ``tasks * threads`` are under way at a time.
+    """
 
     calls_per_minute: float = 60
     tasks: int = 4
@@ -32,6 +45,10 @@ class Pace:
     attempts: int = 4
     backoff_s: float = 2.0
 
+    def __post_init__(self):
+        if min(self.calls_per_minute, self.tasks, self.threads, self.attempts) <= 0:
+            raise ValueError("calls_per_minute, tasks, threads and attempts must be positive")
+
 
 class TemporaryFailure(Exception):
     """A failure that is worth another attempt, after at least ``retry_after_s`` seconds."""
@@ -41,51 +58,81 @@ class TemporaryFailure(Exception):
         self.retry_after_s = retry_after_s
 
 
-class PacedCaller:
-    """Calls a function from several threads within one task's share of the rate limit."""
+class Schedule:
+    """One lane of the start times that all callers of a service share, without talking to each other.
+
+    Time since 1970 is cut into slots of one call each, which are dealt in turn to the pace's ``tasks`` lanes. A caller
+    takes only slots of its lane that still lie ahead. So no slot is used twice, be it by the next batch, by a repeated
+    task, by the next stage or by a restarted job, and unused slots never add up to a burst.
+    """
+
+    def __init__(self, pace: Pace, lane: int = 0, clock=time):
+        slot_s = (60 + _MARGIN_S) / (math.floor(pace.calls_per_minute) or pace.calls_per_minute)
+        self._offset_s, self._round_s, self._clock = lane * slot_s, pace.tasks * slot_s, clock
+        self._last_round, self._lock = 0, threading.Lock()
 
-    def __init__(self, function: Callable[[dict], str | None], pace: Pace):
-        self._function, self._pace = function, pace
-        self._interval_s = 60 * pace.tasks / pace.calls_per_minute
-        self._next_start = time.monotonic()
-        self._lock = threading.Lock()
+    def await_turn(self) -> None:
+        """Sleep until a free slot begins. A slot that was overslept is given up for a later one."""
+        while True:
+            with self._lock:
+                current = math.floor((self._clock.time() - self._offset_s) / self._round_s)
+                self._last_round = max(self._last_round, current) + 1
+                start = self._last_round * self._round_s + self._offset_s
+            while (early_s := start - self._clock.time()) > 0:
+                self._clock.sleep(early_s)
+            if -early_s < _MARGIN_S / 2:
+                return
 
-    def _await_turn(self) -> None:
-        with self._lock:
-            start = max(self._next_start, time.monotonic())
-            self._next_start = start + self._interval_s
-        time.sleep(max(0.0, start - time.monotonic()))
+
+class PacedCaller:
+    """Calls a function from several threads in the slots of one lane."""
+
+    def __init__(self, function: Callable[[dict], str | None], pace: Pace, lane: int = 0):
+        self._function, self._pace, self._schedule = function, pace, Schedule(pace, lane)
 
     def __call__(self, request: dict) -> dict:
-        """The outcome of the last attempt. A failure is reported and never raised, so it stops no other row."""
+        """The ``OUTCOME`` of the last attempt. A failure is reported and never raised, so it stops no other row."""
         for attempt in range(1, self._pace.attempts + 1):
-            self._await_turn()
+            self._schedule.await_turn()
             started, result, error, retry_after_s = time.monotonic(), None, None, None
             try:
                 result = self._function(request)
             except Exception as failure:
                 error, retry_after_s = str(failure) or type(failure).__name__, getattr(failure, "retry_after_s", None)
             if retry_after_s is None or attempt == self._pace.attempts:
-                return {"result": result, "error": error, "elapsed_s": time.monotonic() - started, "attempts": attempt}
+                times = {"elapsed_s": time.monotonic() - started, "finished_at": datetime.now(UTC).replace(tzinfo=None)}
+                return {"result": result, "error": error, "attempts": attempt, **times}
             time.sleep(max(retry_after_s, self._pace.backoff_s * 2 ** (attempt - 1) * random.uniform(0.5, 1.5)))
 
 
-def call_each(requests: DataFrame, function: Callable[[dict], str | None], pace: Pace, keep: list[str]) -> DataFrame:
-    """Call ``function`` with each row; gives the ``keep`` columns, ``result``, ``error``, ``elapsed_s``, ``attempts``.
-
-    Each partition of ``requests`` is one of the pace's tasks. Every evaluation of the returned DataFrame makes the
-    calls again, so write it once and read it back.
-    """
+def _call_each(
+    batch: DataFrame, function: Callable[[dict], str | None], pace: Pace, keep: list[str], lane: int, receipts: str
+) -> DataFrame:
+    """The ``keep`` columns and the ``OUTCOME`` of each request of a batch, from one task in the given lane."""
+    schema = StructType(batch.select(*keep).schema.fields + StructType.fromDDL(OUTCOME).fields)
+    arrow_schema, size = to_arrow_schema(schema), pace.threads * _CALLS_PER_THREAD_AND_BATCH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller, size = PacedCaller(function, pace), pace.threads * _CALLS_PER_THREAD_AND_BATCH
+        caller, book = PacedCaller(function, pace, lane), ReceiptBook(receipts, arrow_schema)
+        settle = partial(book.settle, call=lambda request: {name: request[name] for name in keep} | caller(request))
         with ThreadPoolExecutor(pace.threads) as pool:
-            for rows in (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size)):
-                outcomes = pa.RecordBatch.from_pylist(list(pool.map(caller, rows.to_pylist())), _OUTCOME)
-                yield pa.record_batch(rows.select(keep).columns + outcomes.columns, names=keep + _OUTCOME.names)
+            for table in gathered(batches, size):
+                for rows in (table.slice(start, size) for start in range(0, len(table), size)):
+                    yield pa.RecordBatch.from_pylist(list(pool.map(settle, rows.to_pylist())), arrow_schema)
+
+    return batch.coalesce(1).mapInArrow(run, schema)
 
-    schema = f"{requests.select(*keep).schema.toDDL()}, result string, error string, elapsed_s double, attempts int"
-    return requests.mapInArrow(run, schema)
+
+def _packed_files(queue: DataFrame, batch_rows: int) -> list[list[str]]:
+    """The files of a table in batches of at most ``batch_rows`` rows, so that a small file is no job of its own."""
+    batches, room = [], 0
+    for file, rows in sorted(queue.groupBy("_metadata.file_path").count().collect()):
+        if rows > room:
+            batches.append([])
+            room = batch_rows
+        batches[-1].append(storage.literal(unquote(file)))
+        room -= rows
+    return batches
 
 
 def call_in_batches(
@@ -95,20 +142,28 @@ def call_in_batches(
     keep: list[str],
     store: Callable[[DataFrame], object],
     batch_rows: int,
+    receipts_folder: str | None = None,
 ) -> None:
-    """Hand ``store`` the outcomes of ``call_each`` for at most ``batch_rows`` requests at a time.
+    """Call ``function`` with each row, and have ``store`` write the ``keep`` columns and ``OUTCOME`` batch by batch.
+
+    The requests are written once and packed into batches of at most ``batch_rows``. Each lane of the schedule works
+    on one batch at a time, so a slow call holds up only its own. If storing one fails, no further batch is begun.
 
-    The requests are written once, and each of their files is a batch with a task of its own. Several batches are
-    under way at once, so a slow call holds up only its own. If storing one fails, no further batch is begun.
+    Every call leaves a receipt until its batch is stored, so a repeated task makes again only the calls that were
+    under way. With a ``receipts_folder`` that outlives the application, ``recover_receipts`` does as much for a
+    stopped job.
     """
     spark, queue = requests.sparkSession, WorkingTable(requests, rows_per_file=batch_rows)
-    files = sorted(queue.frame.inputFiles()) if queue.rows else []
-    lanes = max(min(pace.tasks, len(files)), 1)
+    batches = _packed_files(queue.frame, batch_rows) if queue.rows else []
+    lanes = max(min(pace.tasks, len(batches)), 1)
     share = replace(pace, tasks=lanes, threads=pace.threads * pace.tasks // lanes)
+    receipts = Receipts(spark, receipts_folder or scratch_folder(spark, "receipts"))
 
-    def work_on(file: str) -> None:
-        batch = spark.read.schema(requests.schema).parquet(storage.literal(unquote(file)))
-        store(call_each(batch.coalesce(1), function, share, keep))
+    def work_on(batch_no: int, lane: int) -> None:
+        batch = spark.read.schema(requests.schema).parquet(*batches[batch_no])
+        store(_call_each(batch, function, share, keep, lane, receipts.folder_of(batch_no)))
+        receipts.discard(batch_no)
 
-    together(spark, *[partial(work_on, file) for file in files], at_once=lanes)
+    in_lanes(spark, work_on, len(batches), lanes)
+    receipts.discard()
     queue.discard()

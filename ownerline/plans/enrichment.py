@@ -10,7 +10,7 @@ from ownerline.operators.master import CompanyIds
 from ownerline.operators.responses import reply_records, response_texts
 from ownerline.operators.skew import never_broadcast
 from ownerline.plans.registry import AnyRegistry
-from ownerline.plans.responders import Responder
+from ownerline.plans.responders import DurableStore, Responder
 from ownerline.plans.workspace import Workspace
 from ownerline.schemas import PANEL_KEY
 from ownerline.settings import DEFAULT_MODEL, RESEARCH, STAGE_TOOLS, STRUCTURE, STUDY, Study
@@ -29,11 +29,12 @@ def _ask(workspace: Workspace, prompts: DataFrame, stage: str, responder: Respon
         f"'{STAGE_TOOLS[stage]}' AS tool",
         "prompt",
         "sha2(prompt, 256) AS prompt_hash",
-    )
+    ).withColumn("run_no", F.lit(workspace.run_no).cast("bigint"))
     # Replies compete with files by date, and files are dated in UTC.
     stamps = {"saved_at": F.expr("convert_timezone('UTC', localtimestamp())"), "run_no": F.lit(workspace.run_no)}
     first, append = workspace.responses.next_number(), workspace.responses.appender()
-    responder(requests, lambda replies: append(reply_records(replies.withColumns(stamps))))
+    store = DurableStore(lambda replies: append(reply_records(replies.withColumns(stamps))), workspace.receipts_folder)
+    responder(requests, store)
     return workspace.responses.history(since=first)
 
 

@@ -1,8 +1,9 @@
 """Who answers the prompts: a live service, or a log of its earlier replies.
 
-A responder takes requests (``bvd_id``, ``model``, ``stage``, ``tool``, ``prompt``, ``prompt_hash``) and a function
-``store``. It calls that, from any number of threads, with tables of replies that together have a row per request: its
-key and ``prompt_hash``, ``elapsed_s``, and either the ``response`` as JSON text with its token counts or an ``error``.
+A responder takes requests (``bvd_id``, ``model``, ``stage``, ``tool``, ``prompt``, ``prompt_hash``, ``run_no``) and a
+function ``store``. It calls that, from any number of threads, with tables of replies that together have a row per
+request: its key and ``prompt_hash``, ``elapsed_s``, and either the ``response`` as JSON text with its token counts or
+an ``error``.
 """
 
 import json
@@ -14,14 +15,23 @@ from pyspark.sql import functions as F
 
 from ownerline.operators.frames import best_row
 from ownerline.operators.remote import Pace, call_in_batches
-from ownerline.operators.responses import logged_replies
+from ownerline.operators.responses import called_replies, logged_replies
 from ownerline.operators.skew import never_broadcast
-from ownerline.schemas import RESPONSE_KEY, TOKEN_COUNTS
+from ownerline.schemas import CALL_KEY, RESPONSE_KEY
 
 Store = Callable[[DataFrame], None]
 Responder = Callable[[DataFrame, Store], None]
 
-_USAGE = f"usage struct<{', '.join(f'{count}: bigint' for count in TOKEN_COUNTS)}>"
+
+@dataclass(frozen=True)
+class DurableStore:
+    """A ``Store`` with a folder for receipts, from which the next run recovers the replies of a stopped one."""
+
+    append: Store
+    receipts_folder: str
+
+    def __call__(self, replies: DataFrame) -> None:
+        self.append(replies)
 
 
 @dataclass(frozen=True)
@@ -29,8 +39,8 @@ class ServiceResponder:
     """Sends each request to ``ask`` on the executors.
 
     ``ask`` takes the request as a dict and returns the response as a dict or as JSON text. It raises to fail the
-    request, with ``TemporaryFailure`` to have it tried again. Each task stores its replies after at most
-    ``calls_per_commit`` calls, which bounds what a stop or a lost executor can make one pay for twice.
+    request, with ``TemporaryFailure`` to have it tried again. Replies are stored ``calls_per_commit`` at a time
+    and have a receipt until then, so a stop or a lost executor costs only the calls that were under way.
     """
 
     ask: Callable[[dict], dict | str]
@@ -44,12 +54,12 @@ class ServiceResponder:
             response = ask(request)
             return json.dumps(json.loads(response) if isinstance(response, str) else response)
 
-        def store_with_usage(outcomes: DataFrame) -> None:
-            replies = outcomes.withColumn("usage", F.from_json("result", _USAGE)["usage"])
-            store(replies.selectExpr("* EXCEPT (result, usage)", "usage.*", "result AS response"))
+        def store_replies(outcomes: DataFrame) -> None:
+            store(called_replies(outcomes))
 
-        keep = [*RESPONSE_KEY, "prompt_hash"]
-        call_in_batches(requests, ask_for_text, self.pace, keep, store_with_usage, self.calls_per_commit)
+        keep = [name for name in CALL_KEY if name in requests.columns]
+        receipts = store.receipts_folder if isinstance(store, DurableStore) else None
+        call_in_batches(requests, ask_for_text, self.pace, keep, store_replies, self.calls_per_commit, receipts)
 
 
 @dataclass(frozen=True)

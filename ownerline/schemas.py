@@ -159,6 +159,20 @@ RESPONSES = {
     "content": "string",
 }
 
+# What tells one paid call from all others.
+CALL_KEY = {name: RESPONSES[name] for name in ("bvd_id", "model", "stage", "prompt_hash", "run_no")}
+
+# What is known of a response's file. Once the file has been deleted, replies from before the commit
+# ``withdrawn_before`` are never used again, and the response ``awaits_redo`` until its company has been redone.
+TRACKED_FILES = {
+    "bvd_id": "string",
+    "model": "string",
+    "stage": "string",
+    "is_present": "boolean",
+    "withdrawn_before": "bigint",
+    "awaits_redo": "boolean",
+}
+
 # The keys of the year table that the model is asked for. Owner keys may hold one value or a list.
 ANSWER = {
     "year": "int",

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from threading import Event
+from threading import Event, Lock
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,28 +50,44 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def together(spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None) -> list:
-    """Run independent Spark actions at the same time, so that none leaves the cluster idle; returns their results.
+def in_lanes(spark: SparkSession, work: Callable[[int, int], object], jobs: int, lanes: int) -> None:
+    """Run ``work(job_no, lane)`` for a number of Spark jobs. Each lane takes the next job when its last one is done.
 
-    With ``at_once`` they take turns. After a failure or an interrupt, those that are still waiting are not begun.
+    After a failure or an interrupt, the jobs that are still waiting are not begun.
     """
-    stopped = Event()
+    waiting, lock, stopped = iter(range(jobs)), Lock(), Event()
 
-    def unless_stopped(action: Callable[[], object]) -> object:
+    def next_job() -> int | None:
+        with lock:
+            return None if stopped.is_set() else next(waiting, None)
+
+    def run(lane: int) -> None:
         try:
-            return None if stopped.is_set() else action()
+            while (job_no := next_job()) is not None:
+                work(job_no, lane)
         except BaseException:
             stopped.set()
             raise
 
-    with ThreadPoolExecutor(at_once or len(actions)) as pool:
+    with ThreadPoolExecutor(lanes) as pool:
         try:
-            running = [pool.submit(inheritable_thread_target(spark)(unless_stopped), action) for action in actions]
-            return [action.result() for action in running]
+            for running in [pool.submit(inheritable_thread_target(spark)(run), lane) for lane in range(lanes)]:
+                running.result()
         finally:
             stopped.set()
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that none leaves the cluster idle; returns their results."""
+    results = [None] * len(actions)
+
+    def run(number: int, lane: int) -> None:
+        results[number] = actions[number]()
+
+    in_lanes(spark, run, len(actions), len(actions))
+    return results
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
