@@ -1,6 +1,6 @@
-"""Checking the raw registry tables and publishing the master."""
+"""Checking the raw registry tables, publishing the master, and taking an edited one back in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.operators.frames import with_published_headers
 from ownerline.operators.master import build_master, in_published_order
@@ -8,7 +8,7 @@ from ownerline.operators.validation import flag_control_links, flag_firm_years
 from ownerline.schemas import MASTER
 from ownerline.session import together
 from ownerline.settings import STUDY, Study
-from ownerline.sources.csv_files import write_csv
+from ownerline.sources.csv_files import read_csv, write_csv
 from ownerline.sources.ledger import publish_table
 
 MASTER_CSV = "master.csv"
@@ -27,6 +27,15 @@ def publish_master(
     return master
 
 
+def import_master(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a master that people may have edited, each with its ``file_name`` and its ``row_pos`` there.
+
+    The path is one CSV file, a folder of them or an export. Files may differ in line ends, quoting and the order of
+    their columns. Each must have the company ID; any other column that it lacks is null.
+    """
+    return read_csv(spark, path, MASTER, with_order=True, required=["bvd_id"])
+
+
 def validate_inputs(
     firm_years: DataFrame, control_links: DataFrame, output_dir: str, study: Study = STUDY
 ) -> DataFrame:

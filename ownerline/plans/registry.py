@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from ownerline.operators import master
 from ownerline.operators.frames import best_row
 from ownerline.operators.master import CompanyIds, only_companies
-from ownerline.schemas import MASTER
-from ownerline.sources.csv_files import read_csv
+from ownerline.plans.master import import_master
 from ownerline.sources.scratch import materialize
 
 
@@ -52,8 +51,8 @@ class MasterRegistry:
     @classmethod
     def from_csv(cls, spark: SparkSession, path: str, ownership_names: DataFrame) -> "MasterRegistry":
         """Read a master CSV, one file or a folder of parts. It is parsed once, and its order is kept."""
-        rows = read_csv(spark, path, MASTER, with_order=True).where("bvd_id IS NOT NULL")
-        ordered = rows.withColumnsRenamed({"file_name": "firm_row_no", "place": "control_row_no"})
+        rows = import_master(spark, path).where("bvd_id IS NOT NULL")
+        ordered = rows.withColumnsRenamed({"file_name": "firm_row_no", "row_pos": "control_row_no"})
         return cls(materialize(ordered), ownership_names)
 
     def of(self, company_ids: CompanyIds) -> "MasterRegistry":

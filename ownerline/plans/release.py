@@ -20,10 +20,11 @@ from ownerline.plans.workspace import Workspace
 from ownerline.schemas import PANEL
 from ownerline.session import together
 from ownerline.settings import DEFAULT_MODEL, STUDY, Study
-from ownerline.sources.csv_files import write_csv
+from ownerline.sources.csv_files import write_csv_parts
+from ownerline.sources.exports import new_export
 from ownerline.sources.ledger import publish_table
 from ownerline.sources.scratch import WorkingTable, materialize
-from ownerline.sources.stata import write_stata
+from ownerline.sources.stata import write_stata_parts
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +49,15 @@ def _quarantine(parsed: DataFrame, output_dir: str) -> None:
 
 
 def _publish(rows: DataFrame, parsed: DataFrame, output_dir: str, name: str) -> None:
-    published = with_published_headers(rows.selectExpr(*PANEL))
-    together(
-        rows.sparkSession,
-        lambda: write_csv(published, f"{output_dir}/{name}.csv"),
-        lambda: write_stata(published, f"{output_dir}/{name}.dta"),
-        lambda: _quarantine(parsed, output_dir),
-    )
+    """Write both formats, and make neither current unless both are complete."""
+    spark, published = rows.sparkSession, with_published_headers(rows.selectExpr(*PANEL))
+    with new_export(spark, f"{output_dir}/{name}.csv") as csv, new_export(spark, f"{output_dir}/{name}.dta") as stata:
+        together(
+            spark,
+            lambda: write_csv_parts(published, csv),
+            lambda: write_stata_parts(published, stata),
+            lambda: _quarantine(parsed, output_dir),
+        )
 
 
 def consolidate_panels(panel_files: DataFrame, output_dir: str, name: str = DEFAULT_NAME) -> Consolidation:

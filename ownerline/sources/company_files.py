@@ -15,7 +15,7 @@ from ownerline.operators.panel_files import panel_file_name, with_panel_key
 from ownerline.schemas import PANEL, ddl, published_header
 from ownerline.session import ship_with_tasks
 from ownerline.sources import storage
-from ownerline.sources.folders import list_files, open_file_system, write_folder
+from ownerline.sources.folders import Files, list_files, write_folder
 
 ship_with_tasks(__name__)
 
@@ -44,10 +44,10 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = storage.qualified(spark, folder)
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-        file_system, _ = open_file_system(uri)
+        store = Files(uri)
         csv.field_size_limit(sys.maxsize)
         for file in (file for batch in batches for file in batch.to_pylist()):
-            with io.TextIOWrapper(file_system.open_input_file(file["location"]), "utf-8", newline="") as lines:
+            with io.TextIOWrapper(store.open(file["location"]), "utf-8", newline="") as lines:
                 records = csv.reader(lines, strict=True)
                 if next(records, None) != _HEADERS:
                     raise ValueError(f"{file['location']} does not have the header of an export")

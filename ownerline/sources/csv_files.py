@@ -1,45 +1,63 @@
-"""Tables as folders of CSV files with one common header."""
+"""Tables as CSV files with a header."""
 
-import csv
-import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ownerline.operators.frames import from_texts, require_columns, tokens_to_null
+from ownerline.functions.csv_text import csv_cells
+from ownerline.operators.frames import computed_once, from_texts, tokens_to_null
 from ownerline.schemas import Schema
 from ownerline.settings import CSV_NULL_TOKENS
 from ownerline.sources import storage
+from ownerline.sources.csv_records import read_records, record_ranges
+from ownerline.sources.exports import current_export, new_export
+from ownerline.sources.folders import list_files
+from ownerline.sources.scratch import WorkingTable
+
+ROWS_PER_FILE = 1_000_000
 
 # Quotes are doubled, backslashes are ordinary and white space is content, as pandas and spreadsheets expect.
 _DIALECT = {
     "header": True,
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_HEADER_BYTES = 1 << 16
 
 
-def write_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
-    """Publish a table, replacing an earlier export.
+def write_csv_parts(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write a table into a new folder, as files that a spreadsheet can still open."""
+    table.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
-    Cells may hold line breaks, so readers cannot split a file; ``rows_per_file`` keeps each one a task's work.
-    """
-    with storage.replacing_export(table.sparkSession, path) as folder:
-        table.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=rows_per_file).csv(folder)
 
+def write_csv(table: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Publish a table as the new version of an export."""
+    with new_export(table.sparkSession, path) as folder:
+        write_csv_parts(table, folder, rows_per_file)
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    """The first line, with its line end, of a file or of a folder's first file."""
-    if storage.is_folder(spark, path):
-        names = [name for name in storage.names_in(spark, path) if not name.startswith((".", "_"))]
-        return _first_line(spark, f"{path}/{names[0]}") if names else ""
-    start = storage.read_small_file(spark, path, _HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    return re.match(r"[^\r\n]*\r?\n?", start)[0]
+
+def _checked_ranges(ranges: DataFrame, columns: list[str], required: list[str]) -> DataFrame:
+    """The ranges with their header's ``width`` and the ``positions`` of the columns in it, if every file is sound."""
+    names = F.transform(csv_cells(F.col("header")), lambda name: F.lower(name))
+    matched = ranges.withColumns(
+        {
+            "width": F.size(names),
+            "positions": F.transform(F.lit(columns), lambda name: F.array_position(names, name).cast("int") - 1),
+            "missing": F.array_join(F.array_except(F.lit(required).cast("array<string>"), names), ", "),
+        }
+    )
+    checked = WorkingTable(
+        matched.drop("header"),
+        unclosed="min(if(is_unclosed, location || ' ends inside a quoted cell that is never closed', NULL))",
+        lacking="min(if(missing <> '', location || ' lacks the required columns: ' || missing, NULL))",
+    )
+    if fault := checked.measured["unclosed"] or checked.measured["lacking"]:
+        raise ValueError(fault)
+    return checked.frame
 
 
 def read_csv(
@@ -48,19 +66,31 @@ def read_csv(
     schema: Schema,
     null_tokens: tuple[str, ...] = CSV_NULL_TOKENS,
     with_order: bool = False,
+    required: Iterable[str] | None = None,
+    bytes_per_task: int = 32 << 20,
 ) -> DataFrame:
-    """Read the schema's columns from a file, or from a folder of files with one header and one kind of line end.
+    """Read the schema's columns from a file, a folder of files or an export. Large files are read by many tasks.
+
+    Each file's columns are found by its own header, in any order and letter case, and line ends may be mixed freely.
+    Absent cells are null, and so are absent columns unless ``required``, as by default all are. No character of the
+    path is special. Numbers are read by way of text, because writers without nullable integers print years as
+    ``1996.0``. ``with_order`` adds ``file_name``, and ``row_pos`` from 0 within the file.
 
-    Columns are found by name, in any order and letter case; a missing one is an error. No character of the path is
-    special. Numbers are read by way of text, because writers without nullable integers print years as ``1996.0``.
-    ``with_order`` adds ``file_name`` and ``place``, which together sort the rows as the files have them.
+    Rather than lose or shift a row, reading fails and names the file if a quoted cell is never closed, or if a row
+    has values beyond its header.
     """
-    line = _first_line(spark, path)
-    header = line.rstrip("\r\n")
-    columns = StructType([StructField(name, StringType()) for name in next(csv.reader([header]))])
-    reader = spark.read.options(**_DIALECT, lineSep=line[len(header) :] or "\n", multiLine=True, enforceSchema=False)
-    table = reader.schema(columns).csv(storage.literal(path))
-    require_columns(table, schema, path)
-    order = [F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("place")] if with_order else []
-    texts = table.select(*[F.col(name).alias(name) for name in schema], *order)
+    path = current_export(spark, path)
+    uri, files = storage.qualified(spark, path), list_files(spark, path)
+    if storage.is_folder(spark, path):
+        files = files.where("left(file_name, 1) NOT IN ('.', '_')")
+    needed = list(schema if required is None else required)
+    ranges = _checked_ranges(record_ranges(files, uri, bytes_per_task), list(schema), needed)
+    records = read_records(ranges, uri, bytes_per_task, carry=["file_name", "width", "positions"])
+    rows = computed_once(records.where("record_no > 0"), cells=csv_cells(F.col("record")))
+    fits = "size(cells) <= width OR array_join(slice(cells, width + 1, size(cells)), '') = ''"
+    fault = "concat('row ', record_no, ' of ', file_name, ' has more values than its header has names')"
+    texts = rows.where(f"{fits} OR raise_error({fault})").selectExpr(
+        *[f"get(cells, positions[{place}]) AS `{name}`" for place, name in enumerate(schema)],
+        *(["file_name", "record_no - 1 AS row_pos"] if with_order else []),
+    )
     return from_texts(tokens_to_null(texts, null_tokens, list(schema)), schema)

@@ -16,7 +16,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -30,19 +30,39 @@ _FILES_PER_BATCH = 32
 _NAMES_PER_PAGE = 10_000
 _LONGEST_NAME_BYTES = 255
 _RUNS_ON = "%+"
-_LISTING = pa.schema(
-    {"turn": pa.int64(), "location": pa.string(), "file_name": pa.string(), "modified_at": pa.timestamp("us")}
-)
+_FACTS = pa.struct({"modified_at": pa.timestamp("us"), "size": pa.int64()})
+_FACTS_DDL = "struct<modified_at: timestamp_ntz, size: bigint>"
+_LISTING = pa.schema({"turn": pa.int64(), "stored_as": pa.string(), "facts": _FACTS})
 
 
-def open_file_system(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a qualified path, and the path within it. No character of the path is special."""
+def _parts(uri: str) -> tuple[str, str, str]:
+    """The scheme, authority and path of a qualified path. No character of the path is special."""
     scheme, _, rest = uri.partition(":")
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
+    return scheme, authority, path
+
+
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it."""
+    scheme, authority, path = _parts(uri)
     file_system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
     return file_system, f"{root.rstrip('/')}/{path}"
 
 
+class Files:
+    """The files of one store, for a task to open by their qualified paths."""
+
+    def __init__(self, uri: str):
+        self._file_system, location = open_file_system(uri)
+        self._root = location.removesuffix(_parts(uri)[2])
+
+    def open(self, uri: str) -> pa.NativeFile:
+        return self._file_system.open_input_file(self._root + _parts(uri)[2])
+
+    def describe(self, uri: str) -> FileInfo:
+        return self._file_system.get_file_info(self._root + _parts(uri)[2])
+
+
 def gathered(
     batches: Iterator[pa.RecordBatch], limit: int, size_of: Callable[[pa.RecordBatch], int] = len
 ) -> Iterator[pa.Table]:
@@ -67,52 +87,104 @@ def _stored_path(name: str) -> str:
     return folders + rest
 
 
-def _entries(file_system: FileSystem, folder: str) -> Iterator[FileInfo]:
-    """What is directly inside a folder. Mounted folders are streamed; Arrow lists other stores only whole."""
+def _facts(file: FileInfo) -> tuple[int, int] | None:
+    return (file.mtime_ns // 1000, file.size) if file.is_file else None
+
+
+def _entries(file_system: FileSystem, folder: str) -> Iterator[tuple[str, bool, tuple | None]]:
+    """The name of each entry of a folder, whether it is a file, and its date and size if the listing tells them.
+
+    A mounted folder is streamed and no file is asked for anything. Arrow lists other stores only whole.
+    """
     if isinstance(file_system, LocalFileSystem):
         with os.scandir(folder) as entries:
-            yield from (file_system.get_file_info(entry.path) for entry in entries)
+            yield from ((entry.name, entry.is_file(), None) for entry in entries)
     else:
-        yield from file_system.get_file_info(FileSelector(folder))
-
+        listed = file_system.get_file_info(FileSelector(folder))
+        yield from ((entry.base_name, entry.is_file, _facts(entry)) for entry in listed)
 
-def _named_files(file_system: FileSystem, folder: str, lead: str = "") -> Iterator[tuple[str, FileInfo]]:
-    for entry in _entries(file_system, folder):
-        if entry.is_file:
-            yield re.sub("%(2F|00|25)", lambda found: chr(int(found[1], 16)), lead + entry.base_name), entry
-        elif entry.type == FileType.Directory and entry.base_name.endswith(_RUNS_ON):
-            yield from _named_files(file_system, entry.path, lead + entry.base_name.removesuffix(_RUNS_ON))
 
+def _stored_files(file_system: FileSystem, folder: str, lead: str = "") -> Iterator[tuple[str, tuple | None]]:
+    for name, is_file, facts in _entries(file_system, f"{folder}/{lead}"):
+        if is_file:
+            yield lead + name, facts
+        elif name.endswith(_RUNS_ON):
+            yield from _stored_files(file_system, folder, f"{lead}{name}/")
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """``location``, ``file_name`` and ``modified_at`` (UTC) of the files in a folder, or of the one file named.
 
-    One task passes the names on a page at a time, and they are dealt out evenly for whatever opens them.
-    """
-    uri, tasks = storage.qualified(spark, path), task_count(spark)
+def _listed(spark: SparkSession, uri: str) -> DataFrame:
+    """A folder's files, which one task passes on a page at a time and deals out in turn."""
 
     def listing(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, location = open_file_system(uri)
-        named = file_system.get_file_info(location)
-        files = [(named.base_name, named)] if named.is_file else _named_files(file_system, location)
-        rows = ((turn, file.path, name, file.mtime_ns // 1000) for turn, (name, file) in enumerate(files))
+        rows = ((turn, *file) for turn, file in enumerate(_stored_files(*open_file_system(uri))))
         while page := list(islice(rows, _NAMES_PER_PAGE)):
             yield pa.record_batch(list(zip(*page)), _LISTING)
 
-    schema = "turn bigint, location string, file_name string, modified_at timestamp_ntz"
-    listed = spark.range(1, numPartitions=1).mapInArrow(listing, schema)
-    return listed.repartitionById(tasks, F.expr(f"int(turn % {tasks})")).drop("turn")
+    listed = spark.range(1, numPartitions=1).mapInArrow(listing, f"turn bigint, stored_as string, facts {_FACTS_DDL}")
+    return listed.repartitionById(task_count(spark), F.expr(f"int(turn % {task_count(spark)})"))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A row of ``file_name``, ``modified_at`` and ``content`` per file. Files are opened only where content is used."""
-    uri = storage.qualified(spark, folder)
+def _inventoried(inventory: DataFrame) -> DataFrame:
+    """The files that an inventory puts directly into the folder, once each."""
+    paths = inventory.select(F.col("file_name").alias("stored_as"))
+    own = paths.where(F.col("stored_as").rlike(rf"\A(?:[^/]*{re.escape(_RUNS_ON)}/)*[^/]+\z"))
+    spread = own.repartition(task_count(inventory.sparkSession), "stored_as").distinct()
+    return spread.withColumn("facts", F.lit(None).cast(_FACTS_DDL))
+
+
+def dealt_out(parts: DataFrame, part_no: str) -> DataFrame:
+    """Spread the parts of files over the tasks, such that consecutive parts of a ``location`` go to different ones."""
+    tasks = task_count(parts.sparkSession)
+    return parts.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(location)) + {part_no}, {tasks}))"))
+
+
+def list_files(spark: SparkSession, path: str, inventory: DataFrame | None = None) -> DataFrame:
+    """``location``, ``file_name``, ``modified_at`` (UTC) and ``size`` of the files in a folder, or of the file named.
+
+    The names are spread over the tasks first. Each task then asks for the dates and sizes of its own files, and only
+    if those columns are used.
+
+    With an ``inventory``, such as the report that an object store keeps, the folder is not listed at all. Its column
+    ``file_name`` holds paths relative to the folder. Files that have gone since are left out, and newer ones are not
+    seen.
+    """
+    folder = uri = storage.qualified(spark, path)
+    if inventory is not None:
+        files = _inventoried(inventory)
+    elif storage.is_folder(spark, path):
+        files = _listed(spark, uri)
+    elif storage.exists(spark, path):
+        folder, _, name = folder.rpartition("/")
+        only = {"stored_as": F.lit(name), "facts": F.lit(None).cast(_FACTS_DDL)}
+        files = spark.range(1, numPartitions=1).withColumns(only)
+    else:
+        raise FileNotFoundError(f"{path} does not exist")
+
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store = Files(uri)
+        for locations in (batch.to_pylist() for batch in batches):
+            yield pa.array([location and _facts(store.describe(location)) for location in locations], _FACTS)
+
+    # Files do change, and saying so keeps the optimizer from moving the look-ups into the task that lists.
+    looked_up = F.arrow_udf(look_up, _FACTS_DDL).asNondeterministic()
+    location, name = F.concat(F.lit(f"{folder}/"), "stored_as"), F.col("stored_as")
+    for escape, character in ((f"{_RUNS_ON}/", ""), ("%2F", "/"), ("%00", "\0"), ("%25", "%")):
+        name = F.replace(name, F.lit(escape), F.lit(character))
+    facts = F.coalesce("facts", looked_up(F.when(F.col("facts").isNull(), location)))
+    described = files.select(location.alias("location"), name.alias("file_name"), facts.alias("facts"))
+    present = described if inventory is None else described.where("facts.size IS NOT NULL")
+    return present.select("location", "file_name", "facts.*")
+
+
+def with_contents(listed: DataFrame, folder: str) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``content`` of listed files. They are opened only where content is used."""
+    uri = storage.qualified(listed.sparkSession, folder)
 
     def read_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file_system, _ = open_file_system(uri)
+        store = Files(uri)
 
         def read(location: str) -> str:
-            with file_system.open_input_file(location) as file:
+            with store.open(location) as file:
                 return file.read().decode("utf-8", errors="replace")
 
         # Spark sizes a batch by its short paths, so the contents go back in smaller ones.
@@ -121,7 +193,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
                 yield pa.array(map(read, locations.slice(start, _FILES_PER_BATCH).to_pylist()), pa.string())
 
     content = F.arrow_udf(read_texts, StringType())("location")
-    return list_files(spark, folder).select("file_name", "modified_at", content.alias("content"))
+    return listed.select("file_name", "modified_at", content.alias("content"))
+
+
+def read_folder(spark: SparkSession, folder: str, inventory: DataFrame | None = None) -> DataFrame:
+    """A row of ``file_name``, ``modified_at`` and ``content`` per file. For ``inventory`` see ``list_files``."""
+    return with_contents(list_files(spark, folder, inventory), folder)
 
 
 def write_folder(pieces: DataFrame, folder: str, header: str = "") -> int:

@@ -3,8 +3,7 @@
 import io
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Container, Iterator
 from itertools import count, takewhile
 
 import numpy as np
@@ -16,17 +15,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ownerline.operators.skew import running_totals
+from ownerline.operators.skew import never_broadcast, running_totals, splittable_join
 from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks, task_count
 from ownerline.sources import storage
-from ownerline.sources.folders import gathered, list_files, open_file_system
+from ownerline.sources.exports import current_export, new_export
+from ownerline.sources.folders import Files, dealt_out, gathered, list_files, open_file_system
+from ownerline.sources.scratch import WorkingTable
+from ownerline.sources.stata_strings import StringRange, long_strings
 
 ship_with_tasks(__name__)
 
+BYTES_PER_FILE = 128 << 20
+
 _VARIABLE_NAME = re.compile(r"[^\W\d]\w{0,31}")
 _ROWS_PER_FILE_BITS = 40
+_ROWS_PER_BATCH = 10_000
+_LAYOUT = (
+    "rows bigint, row_bytes bigint, release int, byte_order string, long_columns array<string>, "
+    "strings_start bigint, strings_end bigint"
+)
 # Fixed-width text is padded to the column's longest value; wider columns are stored as long strings instead.
 _WIDEST_FIXED_TEXT = 80
 # The format's largest integer. The values above it mean "missing".
@@ -71,8 +81,8 @@ def _write_parts(uri: str, shards: Iterator[pa.Table]) -> int:
     return len(unfinished)
 
 
-def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) -> None:
-    """Publish a table as a folder of format 118 files with one column list, replacing an earlier export.
+def write_stata_parts(table: DataFrame, folder: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
+    """Write a table into a new folder, as format 118 files with one column list.
 
     The format has no null text, so null is written as the empty text. A file is closed once it may have reached
     ``bytes_per_file``, which bounds a task's memory.
@@ -80,87 +90,152 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = 128 << 20) ->
     if unfit := [name for name in table.columns if not _VARIABLE_NAME.fullmatch(name)]:
         raise ValueError(f"Stata does not allow these column names: {', '.join(unfit)}")
     spark = table.sparkSession
-    with storage.replacing_export(spark, path) as folder:
-        storage.make_folder(spark, folder)
-        uri = storage.qualified(spark, folder)
+    storage.make_folder(spark, folder)
+    uri = storage.qualified(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"files": [_write_parts(uri, gathered(batches, bytes_per_file, _most_bytes))]})
+
+    if not table.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]:
+        columns_only = _encoded(to_arrow_schema(table.schema).empty_table())
+        storage.write_small_file(spark, f"{folder}/{_part_name(0, 0)}", columns_only)
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"files": [_write_parts(uri, gathered(batches, bytes_per_file, _most_bytes))]})
 
-        if not table.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]:
-            columns_only = _encoded(to_arrow_schema(table.schema).empty_table())
-            storage.write_small_file(spark, f"{folder}/{_part_name(0, 0)}", columns_only)
+def write_stata(table: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
+    """Publish a table as the new version of an export."""
+    with new_export(table.sparkSession, path) as folder:
+        write_stata_parts(table, folder, bytes_per_file)
 
 
 def _most_bytes(batch: pa.RecordBatch) -> int:
     return batch.nbytes + batch.num_rows * batch.num_columns * _WIDEST_FIXED_TEXT
 
 
+class _RangeReader(StataReader):
+    """pandas' reader for one range of rows, with references in place of long strings.
+
+    pandas keeps the layout of a file private. All use of that is in this class.
+    """
+
+    def layout(self) -> dict:
+        """The values of ``_LAYOUT``, and the ``names`` of all columns. Names are in lower case."""
+        names = [name.lower() for name in self.variable_labels()]
+        long_columns = [name for name, kind in zip(names, self._typlist) if kind == "Q"]
+        return {
+            "names": names,
+            "rows": self._nobs,
+            "row_bytes": self._dtype.itemsize,
+            "release": self._format_version,
+            "byte_order": self._byteorder,
+            "long_columns": long_columns,
+            "strings_start": self._seek_strls if long_columns else 0,
+            "strings_end": self._seek_value_labels - len("</strls><value_labels>") if long_columns else 0,
+        }
+
+    def rows(self, start: int, stop: int, columns: Container[str]) -> pd.DataFrame:
+        """Those of the columns that the file has. The others are not decoded."""
+        wanted = {name.lower(): name for name in self.variable_labels() if name.lower() in columns}
+        self._lines_read = start
+        return self.read(stop - start, columns=list(wanted.values()) or None).rename(columns=str.lower)
+
+    def _read_strls(self) -> None:
+        """Loads nothing, upon which pandas leaves the references as they are."""
+
+
+def _layouts(files: DataFrame, uri: str, columns: list[str], required: tuple[str, ...]) -> DataFrame:
+    """The ``_LAYOUT`` of each file, as far as it concerns the columns. Tasks read the headers."""
+    schema = StructType.fromDDL(f"location string, {_LAYOUT}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = Files(uri)
+        for location in (location for batch in batches for location in batch["location"].to_pylist()):
+            with store.open(location) as file, _RangeReader(file) as reader:
+                layout = reader.layout()
+            if missing := [name for name in required if name not in layout["names"]]:
+                raise ValueError(f"{location} lacks the required columns: {', '.join(missing)}")
+            layout["long_columns"] = [name for name in layout["long_columns"] if name in columns]
+            yield pa.RecordBatch.from_pylist([{"location": location, **layout}], arrow_schema)
+
+    return files.select("location").mapInArrow(described, schema).withColumn("file_key", F.xxhash64("location"))
+
+
+def _range_of_rows(file: pa.NativeFile, part: dict, kinds: dict[str, str], joined: list[str]) -> pd.DataFrame:
+    """The rows of one part of a file. A long string that is to be joined in is null, and has a ``reference``."""
+    strings = {0: ""}
+    if part["long_columns"] and not part["is_joined"]:
+        start, end = part["strings_start"], part["strings_end"]
+        strings |= StringRange(file, start, end, end, part["release"], part["byte_order"]).strings(start)
+    file.seek(0)
+    with _RangeReader(file, convert_dates=False) as reader:
+        frame = reader.rows(part["start"], part["stop"], kinds)
+    references = {name: frame.pop(name).to_numpy().view("int64") for name in part["long_columns"]}
+    if not part["is_joined"]:
+        for name in part["long_columns"]:
+            frame[name] = [strings[reference] for reference in references.pop(name).tolist()]
+    first = (part["file_no"] << _ROWS_PER_FILE_BITS) + 1
+    return pd.DataFrame(
+        {name: _decoded(frame.get(name), kind) for name, kind in kinds.items()}
+        | {f"{name} reference": references.get(name) for name in joined}
+        | {"file key": part["file_key"], "file order": range(first + part["start"], first + part["stop"])}
+    )
+
+
 def read_stata(
-    spark: SparkSession, path: str, schema: Schema, required: tuple[str, ...] = (), rows_per_task: int = 250_000
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    required: tuple[str, ...] = (),
+    rows_per_task: int = 250_000,
+    bytes_per_task: int = 64 << 20,
 ) -> DataFrame:
-    """Read a ``.dta`` file, or all such files of a folder, with a declared schema.
+    """Read a ``.dta`` file, or all such files of a folder or an export, with a declared schema.
 
-    Names match in any letter case. Other columns are ignored, and absent ones are null unless ``required``. Empty
+    Names match in any letter case. Other columns are not decoded, and absent ones are null unless ``required``. Empty
     text is null. A ``row_no`` that the files lack is filled with the order of the files and their rows.
 
-    A file is divided into ranges of ``rows_per_task``, unless it has long strings. Any row may refer to any of those,
-    so one task then loads them once and streams the rows.
+    Every file is divided into ranges of rows within both bounds. Any row may refer to any of its file's long strings.
+    If those take more than ``bytes_per_task``, they too are read in ranges, once, and joined to the rows.
     """
-    uri = storage.qualified(spark, path)
-    decoded = {name: "string" if kind == "string" else "double" for name, kind in schema.items()}
-
-    def row_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for file in (file for batch in batches for file in batch.itertuples()):
-            with _open(uri, file.location) as (reader, names, rows):
-                if missing := [name for name in required if name not in names]:
-                    raise ValueError(f"{file.location} lacks the required columns: {', '.join(missing)}")
-                step = max(rows, 1) if _has_long_strings(reader) else rows_per_task
-            starts = pd.Series(range(0, rows, step), dtype="int64")
-            stops = (starts + step).clip(upper=rows)
-            yield pd.DataFrame({"file_no": file.file_no, "location": file.location, "start": starts, "stop": stops})
+    path = current_export(spark, path)
+    uri, listed = storage.qualified(spark, path), list_files(spark, path).where(F.col("file_name").endswith(".dta"))
+    is_joined = f"size(long_columns) > 0 AND strings_end - strings_start > {bytes_per_task} AS is_joined"
+    layouts = WorkingTable(
+        _layouts(listed, uri, list(schema), required).selectExpr("*", is_joined),
+        joined="sort_array(array_distinct(flatten(collect_set(if(is_joined, long_columns, NULL)))))",
+    )
+    joined, files = layouts.measured["joined"], layouts.frame.withColumn("file_no", F.lit(0))
+    if "row_no" in schema and layouts.rows > 1:
+        files = running_totals(layouts.frame, ["location"], {"place": "1"}).withColumn("file_no", F.expr("place - 1"))
+    kinds = {name: "string" if kind == "string" else "double" for name, kind in schema.items()}
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (part for batch in batches for part in batch.itertuples()):
-            with _open(uri, part.location, part.start) as (reader, names, _):
-                # pandas loses track of the column types if it is given a selection for more than one read.
-                wanted = [names[name] for name in decoded if name in names and not _has_long_strings(reader)]
-                for start in range(part.start, part.stop, rows_per_task):
-                    frame = reader.read(min(rows_per_task, part.stop - start), columns=wanted or None)
-                    columns = {name: _decoded(frame.get(names.get(name)), kind) for name, kind in decoded.items()}
-                    first = (part.file_no << _ROWS_PER_FILE_BITS) + start + 1
-                    yield pd.DataFrame({**columns, "file_order": range(first, first + len(frame))})
-
-    files = list_files(spark, path).where(F.col("file_name").endswith(".dta")).selectExpr("location", "0L AS file_no")
-    if "row_no" in schema:
-        files = running_totals(files, ["location"], {"place": "1"}).selectExpr("location", "place - 1 AS file_no")
-    parts = files.mapInPandas(row_ranges, "file_no bigint, location string, start bigint, stop bigint")
-    in_turn = parts.repartitionById(task_count(spark), F.expr(f"int(file_no + start DIV {rows_per_task})"))
-    rows = in_turn.mapInPandas(decode, ddl({**decoded, "file_order": "bigint"}))
+        store = Files(uri)
+        for part in (part for batch in batches for part in batch.to_dict("records")):
+            with store.open(part["location"]) as file:
+                rows = _range_of_rows(file, part | {"long_columns": list(part["long_columns"])}, kinds, joined)
+            yield from (rows.iloc[start : start + _ROWS_PER_BATCH] for start in range(0, len(rows), _ROWS_PER_BATCH))
+
+    step = f"greatest(least({rows_per_task}, {bytes_per_task} DIV greatest(row_bytes, 1)), 1)"
+    parts = files.where("rows > 0").selectExpr("*", f"posexplode(sequence(0L, rows - 1, {step})) AS (part_no, start)")
+    parts = dealt_out(parts.selectExpr("*", f"least(start + {step}, rows) AS stop"), "part_no")
+    helpers = [*(f"{name} reference" for name in joined), "file key", "file order"]
+    rows = parts.mapInPandas(decode, ddl(kinds | dict.fromkeys(helpers, "bigint")))
+
+    strings = long_strings(files.where("is_joined"), uri, bytes_per_task) if joined else None
+    for name in joined:
+        keys = ["file key", f"{name} reference"]
+        rows = splittable_join(rows, never_broadcast(strings.toDF(*keys, "long text")), keys, "left")
+        rows = rows.withColumn(name, F.coalesce(name, F.col("long text").try_cast(kinds[name]))).drop("long text")
     typed = {
         name: f"nullif(`{name}`, '')" if kind == "string" else f"try_cast(`{name}` AS {kind})"
         for name, kind in schema.items()
     }
     if "row_no" in typed:
-        typed["row_no"] = f"coalesce({typed['row_no']}, file_order)"
+        typed["row_no"] = f"coalesce({typed['row_no']}, `file order`)"
     return rows.selectExpr(*[f"{value} AS `{name}`" for name, value in typed.items()])
 
 
-@contextmanager
-def _open(uri: str, location: str, start: int = 0) -> Iterator[tuple[StataReader, dict[str, str], int]]:
-    """A reader placed at row ``start``, the file's column names by their lower case, and its row count."""
-    file_system, _ = open_file_system(uri)
-    with file_system.open_input_file(location) as file, StataReader(file, convert_dates=False) as reader:
-        names = {name.lower(): name for name in reader.variable_labels()}
-        # Records have a fixed width and pandas seeks to the next unread one, but keeps both counters private.
-        reader._lines_read = start
-        yield reader, names, reader._nobs
-
-
-def _has_long_strings(reader: StataReader) -> bool:
-    return "Q" in reader._typlist
-
-
 def _decoded(values: pd.Series | None, kind: str):
     """A column as texts or as doubles. A labelled number is read as its label, and a numeric code as its digits."""
     if values is None:

@@ -1,9 +1,7 @@
 """File metadata through the file systems that the session itself is configured for."""
 
 import re
-import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +25,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, located = locate(spark, path)
-    return file_system.getFileStatus(located).isDirectory()
+    return file_system.isDirectory(located)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -51,12 +49,6 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    file_system, located = locate(spark, path)
-    if not file_system.rename(located, locate(spark, new_path)[1]):
-        raise OSError(f"could not rename {path} to {new_path}")
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, located = locate(spark, path)
     file_system.mkdirs(located)
@@ -68,25 +60,7 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
         file.write(content)
 
 
-def read_small_file(spark: SparkSession, path: str, first_bytes: int | None = None) -> bytes:
-    """A whole file, or only its ``first_bytes``."""
+def read_small_file(spark: SparkSession, path: str) -> bytes:
     file_system, located = locate(spark, path)
     with closing(file_system.open(located)) as file:
-        return bytes(file.readAllBytes() if first_bytes is None else file.readNBytes(first_bytes))
-
-
-@contextmanager
-def replacing_export(spark: SparkSession, path: str) -> Iterator[str]:
-    """A new folder to write an export into, which takes the place of ``path`` once the block completes.
-
-    A failed export leaves the earlier one in place. After a successful one the earlier one stays beside it as
-    ``<path>.superseded-<id>``, so nothing is ever removed. A folder that holds anything but an export is refused.
-    """
-    if foreign := [name for name in names_in(spark, path) if not name.startswith(("part-", "_SUCCESS"))]:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which no export wrote; choose another output path")
-    path, export_id = path.rstrip("/"), uuid.uuid4().hex
-    unfinished = f"{path}.unfinished-{export_id}"
-    yield unfinished
-    if exists(spark, path):
-        rename(spark, path, f"{path}.superseded-{export_id}")
-    rename(spark, unfinished, path)
+        return bytes(file.readAllBytes())

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ownerline.operators.frames import conform, require_columns
 from ownerline.schemas import FILES, INPUT_TABLES, ddl
 from ownerline.sources import storage
+from ownerline.sources.exports import current_export, new_export
 from ownerline.sources.folders import read_folder
 from ownerline.sources.ledger import Ledger
 from ownerline.sources.stata import read_stata
@@ -25,28 +26,30 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(current_export(spark, table_path(data_dir, name)))
 
 
 def write_table(table: DataFrame, data_dir: str, name: str) -> None:
     """Make a DataFrame one of the input tables of a folder, in place of an earlier one."""
-    with storage.replacing_export(table.sparkSession, table_path(data_dir, name)) as folder:
+    with new_export(table.sparkSession, table_path(data_dir, name)) as folder:
         conform(table, INPUT_TABLES[name]).write.parquet(folder)
 
 
-def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, name: str, inventory: DataFrame | None = None) -> DataFrame:
     """An input table from a path of its own, with its declared schema.
 
     The path is a ``.dta`` file or folder, a table that a job has published, Parquet, or for the two tables of files
-    the real folder. Surplus columns are ignored, and absent ones are null unless the jobs need them.
+    the real folder, whose names may come from an ``inventory``. Surplus columns are ignored, and absent ones are null
+    unless the jobs need them.
     """
     schema, path = INPUT_TABLES[name], path.rstrip("/")
     required = [column for column in schema if column not in _OPTIONAL.get(name, ())]
     if path.endswith(".dta"):
         return read_stata(spark, path, schema, tuple(column for column in required if column != "row_no"))
     if schema is FILES and not path.endswith(".parquet"):
-        return read_folder(spark, path)
-    table = spark.read.parquet(*map(storage.literal, Ledger(spark, path, schema).folders() or [path]))
+        return read_folder(spark, path, inventory)
+    folders = Ledger(spark, path, schema).folders() or [current_export(spark, path)]
+    table = spark.read.parquet(*map(storage.literal, folders))
     require_columns(table, required, path)
     return conform(table, schema)
 
@@ -58,8 +61,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     Only then is it spread over the cores; a large table is not shuffled.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = storage.size_in_bytes(spark, table_path(data_dir, name)) < cores * _SMALLEST_SPLIT_BYTES
-    return table.repartition(cores, table.columns[0]) if is_small else table
+    size = storage.size_in_bytes(spark, current_export(spark, table_path(data_dir, name)))
+    return table.repartition(cores, table.columns[0]) if size < cores * _SMALLEST_SPLIT_BYTES else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30) -> DataFrame:

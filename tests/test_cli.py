@@ -25,7 +25,7 @@ def test_from_raw_tables_to_a_published_panel(spark, tmp_path, capsys):
     main(["consolidate", f"--panel-files={tmp_path}/files", f"--output={tmp_path}/output", "--name=panel"])
 
     assert "1 files merged" in capsys.readouterr().out
-    published = pd.concat(pd.read_stata(file) for file in (tmp_path / "output" / "panel.dta").glob("*.dta"))
+    published = pd.concat(pd.read_stata(file) for file in (tmp_path / "output" / "panel.dta").glob("v*/*.dta"))
     assert published[["BVD_ID", "GUO", "GUO_fav_India"]].to_numpy().tolist() == [
         ["IN*1", "Alpha", "Beta"],
         ["IN*1", "Beta", "Beta"],

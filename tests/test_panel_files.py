@@ -113,7 +113,7 @@ def test_a_real_folder_is_published_in_both_formats(spark, tmp_path):
     assert consolidate_panels(read_folder(spark, str(folder)), str(output), "all").files_merged == 2
 
     for suffix, read in (("csv", pd.read_csv), ("dta", pd.read_stata)):
-        table = pd.concat(read(part) for part in (output / f"all.{suffix}").glob(f"*.{suffix}"))
+        table = pd.concat(read(part) for part in (output / f"all.{suffix}").glob(f"v*/*.{suffix}"))
         assert [name.lower() for name in table.columns] == list(PANEL)
         rows = sorted(table[["BVD_ID", "year", "GUO"]].itertuples(index=False, name=None))
         assert rows == [("IN*1", 1996, "Acme"), ("IN991", 1997, "Two\nLines")]
