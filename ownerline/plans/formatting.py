@@ -44,8 +44,7 @@ def format_panels(
     study: Study = STUDY,
 ) -> Formatted:
     """Format the current answers of all models and companies, or of the chosen ones."""
-    stored = only_companies(workspace.current_responses(STRUCTURE), company_ids)
-    chosen = stored if model is None else stored.where(F.col("model") == model)
+    chosen = only_companies(workspace.current_responses(STRUCTURE, model=model), company_ids)
     return format_responses(workspace, registry.of(company_ids), chosen, study)
 
 
@@ -55,7 +54,7 @@ def redo_replaced(workspace: Workspace, registry: AnyRegistry, files: DataFrame,
     No call is made. An unusable new answer leaves the old panel in place, and unchanged files change nothing.
     """
     import_responses(workspace, files)
-    stored = workspace.responses.read().where(f"stage = '{STRUCTURE}' AND error IS NULL")
+    stored = workspace.replies(stage=STRUCTURE)
     dates = stored.selectExpr(*PANEL_KEY, "saved_at", "false AS was_tried").union(
         workspace.rejects.history().selectExpr(*PANEL_KEY, "saved_at", "true")
     )

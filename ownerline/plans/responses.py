@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ownerline.operators.frames import best_row
 from ownerline.operators.responses import check_response_files, logged_replies, newest_versions, reply_records
 from ownerline.plans.workspace import Workspace
-from ownerline.schemas import BAD_FILES, RESPONSE_KEY
+from ownerline.schemas import RESPONSE_KEY
 from ownerline.session import together
 from ownerline.sources.scratch import materialize
 
@@ -17,11 +17,9 @@ def import_responses(workspace: Workspace, files: DataFrame) -> DataFrame:
     An envelope is dated by its file's ``modified_at``, and is passed over if a version at least as new is stored. So
     a replaced file becomes current, and importing the same files again adds nothing.
     """
-    checked = materialize(check_response_files(files))
-    quarantine = workspace.table("rejected_files", BAD_FILES)
+    checked, quarantine = materialize(check_response_files(files)), workspace.rejected_files
     sound = checked.where("status = 'ok'").withColumn("saved_at", F.col("modified_at"))
-    stored = workspace.responses.read().where("error IS NULL")
-    dates = stored.groupBy(*RESPONSE_KEY).agg(F.expr("max(saved_at) AS stored_at"))
+    dates = workspace.replies().groupBy(*RESPONSE_KEY).agg(F.expr("max(saved_at) AS stored_at"))
     new_sound = sound.join(dates, RESPONSE_KEY, "left").where("stored_at IS NULL OR saved_at > stored_at")
     new_unsound = checked.where("status <> 'ok'").join(quarantine.read(), ["file_name", "content"], "left_anti")
     together(workspace.spark, lambda: workspace.responses.commit(new_sound), lambda: quarantine.commit(new_unsound))

@@ -6,13 +6,34 @@ from pyspark.sql import functions as F
 from ownerline.operators.backlog import stored_outputs
 from ownerline.operators.frames import best_row, empty_frame
 from ownerline.operators.panel_files import with_panel_key
-from ownerline.operators.responses import stage_files, with_response_key
-from ownerline.schemas import BAD_ANSWERS, FILES, FORMATTED_PANEL, OUTCOMES, PANEL_KEY, RESPONSE_KEY, RESPONSES, Schema
+from ownerline.operators.remote import OUTCOME
+from ownerline.operators.responses import called_replies, reply_records, stage_files, with_response_key
+from ownerline.schemas import (
+    BAD_ANSWERS,
+    BAD_FILES,
+    CALL_KEY,
+    FILES,
+    FORMATTED_PANEL,
+    OUTCOMES,
+    PANEL_KEY,
+    RESPONSE_KEY,
+    RESPONSES,
+    TRACKED_FILES,
+    Schema,
+    ddl,
+)
 from ownerline.session import prepare_session, task_count
 from ownerline.sources.ledger import Ledger
+from ownerline.sources.receipts import recover_receipts
 
 COMMITS_PER_COMPACTION = 100
 
+# The folders of the response table. A value that is no safe folder name shares the folder "other".
+_RESPONSE_PARTITIONS = {
+    **{name: rf"if({name} RLIKE r'\A[a-z0-9][a-z0-9.-]{{0,63}}\z', {name}, 'other')" for name in ("stage", "model")},
+    "bvd_id": "pmod(hash(bvd_id), 16)",
+}
+
 
 class Workspace:
     """A folder with the tables of responses, panels, rejected answers and run outcomes.
@@ -33,7 +54,10 @@ class Workspace:
         self.run_no: int | None = None
         self.response_files = empty_frame(spark, FILES) if response_files is None else response_files
         self.panel_files = empty_frame(spark, FILES) if panel_files is None else panel_files
-        self.responses = Ledger(spark, f"{folder}/responses", RESPONSES, sorted_by=["stage", "model"])
+        self.responses = Ledger(spark, f"{folder}/responses", RESPONSES, partitions=_RESPONSE_PARTITIONS)
+        self.receipts_folder = f"{folder}/receipts"
+        self.rejected_files = self.table("rejected_files", BAD_FILES)
+        self.tracked_files = self.table("tracked_files", TRACKED_FILES, RESPONSE_KEY)
         self.panels = self.table("panels", FORMATTED_PANEL, PANEL_KEY)
         # Every answer that is tried leaves a row with its date. That of a usable one clears an earlier reject.
         tried = {**BAD_ANSWERS, "saved_at": "timestamp_ntz"}
@@ -44,30 +68,52 @@ class Workspace:
         return Ledger(self.spark, f"{self.folder}/{name}", schema, keys)
 
     def begin_run(self) -> None:
-        """Compact the tables that have grown many commits, and take a new ``run_no`` for the calls that follow."""
-        for table in (self.responses, self.panels, self.rejects, self.outcomes):
+        """Store what a stopped run had paid for, merge small commits, and take a ``run_no`` for the calls to come."""
+        recover_receipts(self.spark, self.receipts_folder, f"{ddl(CALL_KEY)}, {OUTCOME}", self._store_missing)
+        for table in (self.responses, self.panels, self.rejects, self.outcomes, self.tracked_files):
             table.compact(beyond=COMMITS_PER_COMPACTION)
         self.run_no = self.responses.next_number()
 
+    def _store_missing(self, receipts: DataFrame) -> None:
+        missing = receipts.join(self.responses.read(), list(CALL_KEY), "left_anti")
+        self.responses.commit(reply_records(called_replies(missing)))
+
+    def replies(self, wanted: DataFrame | None = None, **values: str) -> DataFrame:
+        """The successful replies that no deleted file has withdrawn, each with its ``commit_no``.
+
+        With ``wanted`` companies and models, or ``values`` such as a ``stage``, only their partitions are opened.
+        """
+        matching = None if wanted is None else wanted.select(*PANEL_KEY)
+        replies = self.responses.history(matching=matching, **values).where("error IS NULL")
+        if self.tracked_files.next_number() == 0:
+            return replies
+        withdrawn = self.tracked_files.read().select(*RESPONSE_KEY, "withdrawn_before").dropna()
+        in_force = replies.join(withdrawn, RESPONSE_KEY, "left").where("commit_no >= coalesce(withdrawn_before, 0)")
+        return in_force.drop("withdrawn_before")
+
     def outputs(self) -> DataFrame:
         """Which stages are stored for each company and model. No content is read."""
-        replies = self.responses.read().where("error IS NULL").select(*RESPONSE_KEY)
+        replies = self.replies().select(*RESPONSE_KEY)
         return stored_outputs(
             with_response_key(self.response_files).select(*RESPONSE_KEY).unionByName(replies),
             with_panel_key(self.panel_files).select(*PANEL_KEY).unionByName(self.panels.history().select(*PANEL_KEY)),
         )
 
-    def current_responses(self, stage: str, wanted: DataFrame | None = None) -> DataFrame:
-        """The ``content`` and ``saved_at`` in force for one stage, of all or the ``wanted`` companies and models."""
-        columns = [*RESPONSE_KEY, "saved_at", "content"]
-        files = stage_files(self.response_files, stage).withColumnRenamed("modified_at", "saved_at")
-        versions = files.selectExpr(*columns, "-1L AS commit_no")
-        if wanted is None and self.responses.next_number() == 0:
-            return versions.drop("commit_no")
-        replies = self.responses.history().where((F.col("stage") == stage) & F.col("error").isNull())
-        versions = versions.unionByName(replies.select(*columns, "commit_no"))
+    def current_responses(self, stage: str, wanted: DataFrame | None = None, model: str | None = None) -> DataFrame:
+        """The ``content`` and ``saved_at`` in force for one stage.
+
+        They are those of all companies and models, or only of the ``wanted`` ones, or of one ``model``.
+        """
+        columns, values = [*RESPONSE_KEY, "saved_at", "content"], {"stage": stage}
+        files = stage_files(self.response_files, stage).withColumnRenamed("modified_at", "saved_at").select(*columns)
+        if model is not None:
+            files, values = files.where(F.col("model") == model), values | {"model": model}
         if wanted is not None:
-            versions = versions.join(wanted.select(*PANEL_KEY), PANEL_KEY, "left_semi")
+            files = files.join(wanted.select(*PANEL_KEY), PANEL_KEY, "left_semi")
+        elif self.responses.next_number() == 0:
+            return files
+        replies = self.replies(wanted, **values).select(*columns, "commit_no")
+        versions = files.selectExpr(*columns, "-1L AS commit_no").unionByName(replies)
         # A key has at most one version per commit. The task count is fixed because parsing comes next.
         spread = versions.repartition(task_count(self.spark), *RESPONSE_KEY)
         return best_row(spread, RESPONSE_KEY, F.struct("saved_at", "commit_no")).select(*columns)

@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import reduce
+from itertools import count, groupby
 from threading import Lock
 from typing import NamedTuple
 
@@ -15,15 +16,27 @@ from ownerline.operators.skew import splittable_join
 from ownerline.schemas import Schema, ddl
 from ownerline.sources import storage
 
-_FOLDER_NAME = re.compile(r"(?P<number>\d+)-(?P<kind>rows|snapshot)-[0-9a-f]+")
+# A commit of this size has files large enough to be left alone for good.
+SETTLED_BYTES = 256 << 20
+
+# Spark finds partitions below several folders only if those are named like partitions themselves.
+_PARTITIONED = "commit="
+_FOLDER_NAME = re.compile(
+    rf"(?P<partitioned>{_PARTITIONED})?(?P<number>\d+)-"
+    r"(?P<kind>rows|snapshot|tier(?P<tier>\d\d)-from(?P<first>\d+))-[0-9a-f]+"
+)
 # More wanted keys than this touch most pages anyway, and are looked for by a plain scan.
 _MOST_SOUGHT_KEYS = 512
 _ROWS_PER_LOOKUP_PAGE = 2000
 
 
 class _Commit(NamedTuple):
+    """A folder that stands for the commits from ``first`` to ``number``. Its rows were merged ``tier`` times."""
+
+    first: int
     number: int
-    is_snapshot: bool
+    tier: int
+    is_partitioned: bool
     folder: str
 
 
@@ -44,6 +57,9 @@ class Ledger:
     A row that fails the SQL condition ``shown`` supersedes like any other but is not read, which deletes its key.
     With ``lookup`` columns, files are sorted by a hash of those, so that reading a few values skips most pages.
     Without them, files may be ``sorted_by`` the columns that readers filter on, to the same end.
+
+    ``partitions`` maps columns to SQL for a short label of their value, such as a hash bucket. Every commit is then
+    laid out in folders ``<column>_part=<label>``, and a read for certain values opens only the folders of their labels.
     """
 
     def __init__(
@@ -55,24 +71,26 @@ class Ledger:
         shown: str = "true",
         lookup: list[str] | None = None,
         sorted_by: list[str] | None = None,
+        partitions: dict[str, str] | None = None,
     ):
         self.spark, self.path, self.schema = spark, path, schema
         self.keys, self.shown, self.lookup, self.sorted_by = keys, shown, lookup, sorted_by
+        self.partitions = partitions or {}
         self._complete: set[str] = set()
 
     def _newest_first(self, since: int = 0, until: int | None = None) -> Iterator[_Commit]:
-        """The complete commits before ``until``, back to ``since`` or a snapshot. Each is checked only when reached."""
-        for parts in filter(None, map(_FOLDER_NAME.fullmatch, reversed(storage.names_in(self.spark, self.path)))):
-            commit = _Commit(int(parts["number"]), parts["kind"] == "snapshot", f"{self.path}/{parts[0]}")
-            if commit.number < since:
+        """The complete folders for the commits before ``until``, back to ``since``. Each is checked when reached."""
+        named = filter(None, map(_FOLDER_NAME.fullmatch, storage.names_in(self.spark, self.path)))
+        for parts in sorted(named, key=lambda parts: (int(parts["number"]), parts["kind"]), reverse=True):
+            number, folder = int(parts["number"]), f"{self.path}/{parts[0]}"
+            if number < since:
                 return
-            if until is not None and commit.number >= until:
+            if until is not None and number >= until:
                 continue
-            if commit.folder in self._complete or storage.exists(self.spark, f"{commit.folder}/_SUCCESS"):
-                self._complete.add(commit.folder)
-                yield commit
-                if commit.is_snapshot:
-                    return
+            if folder in self._complete or storage.exists(self.spark, f"{folder}/_SUCCESS"):
+                self._complete.add(folder)
+                until = 0 if parts["kind"] == "snapshot" else int(parts["first"] or number)
+                yield _Commit(until, number, int(parts["tier"] or 0), bool(parts["partitioned"]), folder)
 
     def _commits(self, since: int = 0, until: int | None = None) -> list[_Commit]:
         return list(self._newest_first(since, until))[::-1]
@@ -80,14 +98,22 @@ class Ledger:
     def _lookup_hash(self) -> Column:
         return F.hash(*self.lookup).alias("lookup_hash")
 
+    def _labels(self, columns: list[str]) -> dict[str, Column]:
+        """The partition columns that follow from some of the table's columns."""
+        return {f"{name}_part": F.expr(f"string({sql})") for name, sql in self.partitions.items() if name in columns}
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        options, order = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}, self.sorted_by or []
         if self.lookup:
-            rows = rows.select("*", self._lookup_hash()).sortWithinPartitions("lookup_hash")
+            rows, order = rows.select("*", self._lookup_hash()), ["lookup_hash"]
             options["parquet.page.row.count.limit"] = _ROWS_PER_LOOKUP_PAGE
-        elif self.sorted_by:
-            rows = rows.sortWithinPartitions(*self.sorted_by)
-        rows.write.options(**options).parquet(f"{self.path}/{number:09d}-{kind}-{uuid.uuid4().hex}")
+        if labels := self._labels(rows.columns):
+            # This gathers each partition into few files, and yet splits a large one among tasks.
+            rows = rows.withColumns(labels).hint("rebalance", *labels)
+        if order:
+            rows = rows.sortWithinPartitions(*labels, *order)
+        name = f"{_PARTITIONED if labels else ''}{number:09d}-{kind}-{uuid.uuid4().hex}"
+        rows.write.options(**options).parquet(f"{self.path}/{name}", partitionBy=list(labels) or None)
 
     def _numbered(self, rows: DataFrame, number: int) -> DataFrame:
         return conform(rows, self.schema).selectExpr("*", f"{number}L AS commit_no")
@@ -124,22 +150,45 @@ class Ledger:
         """The folders that make up the table. Any others under its path are superseded or unfinished."""
         return [commit.folder for commit in self._commits()]
 
-    def history(self, since: int = 0, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def history(
+        self, since: int = 0, until: int | None = None, matching: DataFrame | None = None, **values: str
+    ) -> DataFrame:
         """The rows of the commits from ``since`` up to but excluding ``until``, each with its ``commit_no``.
 
-        ``matching`` holds values of some columns, the ``lookup`` ones among them. Other rows are then dropped before
-        any are shuffled.
+        ``values`` fix some columns, and the table ``matching`` holds the wanted values of others, the ``lookup`` ones
+        among them. Other rows are dropped before any are shuffled, and other partitions are not opened.
         """
-        schema = {**self.schema, "commit_no": "bigint"}
         commits = self._commits(since, until)
+        rows = self._rows_of(commits, matching, values)
+        return rows.where(f"commit_no >= {since}") if commits and commits[0].first < since else rows
+
+    def _rows_of(self, commits: list[_Commit], matching: DataFrame | None, values: dict[str, str]) -> DataFrame:
+        schema = {**self.schema, "commit_no": "bigint"}
         if not commits:
             return empty_frame(self.spark, schema)
-        folders = [storage.literal(commit.folder) for commit in commits]
-        rows = self.spark.read.schema(ddl({**schema, "lookup_hash": "int"})).parquet(*folders)
+        stored, scans = {**schema, "lookup_hash": "int"}, []
+        if plain := [storage.literal(commit.folder) for commit in commits if not commit.is_partitioned]:
+            scans.append(self.spark.read.schema(ddl(stored)).parquet(*plain))
+        if partitioned := [storage.literal(commit.folder) for commit in commits if commit.is_partitioned]:
+            labelled = stored | dict.fromkeys(["commit", *self._labels(list(schema))], "string")
+            scan = self.spark.read.schema(ddl(labelled)).option("basePath", self.path).parquet(*partitioned)
+            scans.append(self._partitions_with(scan, matching, values).select(*stored))
+        rows = reduce(DataFrame.union, scans)
+        for name, value in values.items():
+            rows = rows.where(F.col(name) == value)
         if matching is not None:
             rows = splittable_join(self._pages_with(rows, matching), matching.distinct(), matching.columns, "left_semi")
-        rows = rows.drop("lookup_hash")
-        return rows.where(f"commit_no >= {since}") if since and commits[0].is_snapshot else rows
+        return rows.drop("lookup_hash")
+
+    def _partitions_with(self, rows: DataFrame, matching: DataFrame | None, values: dict[str, str]) -> DataFrame:
+        """Prune the partitions. The driver sees only the distinct labels, which are as few as the folders."""
+        wanted = self.spark.range(1, numPartitions=1) if matching is None else matching
+        wanted = wanted.withColumns({name: F.lit(value) for name, value in values.items()})
+        if labels := self._labels(wanted.columns):
+            found = wanted.agg(*[F.collect_set(label).alias(name) for name, label in labels.items()]).first()
+            for name in labels:
+                rows = rows.where(F.col(name).isin(found[name]))
+        return rows
 
     def _pages_with(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         if not self.lookup:
@@ -148,23 +197,36 @@ class Ledger:
         # Commits from before a table had its lookup columns have no hashes.
         return rows if len(hashes) > _MOST_SOUGHT_KEYS else rows.where(f"lookup_hash IS NULL OR {_hash_among(hashes)}")
 
-    def _in_force(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        rows = self.history(until=until, matching=matching)
-        if not self.keys or len(self._commits(until=until)) < 2:
+    def _in_force(self, commits: list[_Commit], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._rows_of(commits, matching, {})
+        if not self.keys or len(commits) < 2:
             return rows
         newest = rows.groupBy(*self.keys).agg(F.expr("max(commit_no) AS commit_no"))
         return splittable_join(rows, newest, [*self.keys, "commit_no"], "left_semi")
 
     def read(self, until: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before the commit ``until``. For ``matching`` see ``history``."""
-        return self._in_force(until, matching).where(self.shown).drop("commit_no")
+        return self._in_force(self._commits(until=until), matching).where(self.shown).drop("commit_no")
+
+    def compact(self, beyond: int = 1, settled_bytes: int = SETTLED_BYTES) -> None:
+        """Merge each series of more than ``beyond`` small commits into one folder, for readers to use in their place.
+
+        A merged folder is merged again only with as many of its like, and one of ``settled_bytes`` never. So the
+        work follows what was added lately, and not the size of the table.
+        """
+
+        def long_series(commits: list[_Commit], kind: Callable) -> list[tuple[object, list[_Commit]]]:
+            series = ((key, list(alike)) for key, alike in groupby(commits, kind))
+            return [(key, alike) for key, alike in series if len(alike) > max(beyond, 1)]
+
+        def is_small(commit: _Commit) -> bool:
+            return storage.size_in_bytes(self.spark, commit.folder) < settled_bytes
 
-    def compact(self, beyond: int = 1) -> None:
-        """If there are more commits than ``beyond``, fold the rows in force into one snapshot for readers to use."""
-        if len(self._commits()) > beyond:
-            rows = self._in_force()
-            clustered = rows.repartitionByRange(self._lookup_hash()) if self.lookup else rows
-            self._write(clustered, self.next_number() - 1, "snapshot")
+        for tier, of_one_tier in long_series(self._commits(), lambda commit: commit.tier):
+            for merged in (alike for small, alike in long_series(of_one_tier, is_small) if small):
+                rows = self._in_force(merged)
+                clustered = rows.repartitionByRange(self._lookup_hash()) if self.lookup else rows
+                self._write(clustered, merged[-1].number, f"tier{tier + 1:02d}-from{merged[0].first}")
 
 
 def publish_table(rows: DataFrame, path: str) -> DataFrame:
@@ -177,4 +239,4 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     folders = Ledger(spark, path, {}).folders()
     if not folders:
         raise FileNotFoundError(f"no table has been published at {path}")
-    return spark.read.parquet(*map(storage.literal, folders)).drop("commit_no")
+    return spark.read.parquet(*map(storage.literal, folders), recursiveFileLookup=True).drop("commit_no")

@@ -66,4 +66,4 @@ class StreamJob(ABC):
         self.derive(self.journal.commit(batch, number), number)
         if (number + 1) % BATCHES_PER_COMPACTION == 0:
             for table in self._tables:
-                table.compact()
+                table.compact(beyond=BATCHES_PER_COMPACTION - 1)

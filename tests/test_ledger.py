@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from ownerline.plans.workspace import Workspace
 from ownerline.session import together
 from ownerline.sources import storage
 from ownerline.sources.ledger import Ledger
 from ownerline.sources.scratch import WorkingTable, shared_folder
-from tests.support import tuples_of
+from tests.support import final_plan, tuples_of
 
 
 @pytest.fixture
@@ -95,6 +96,46 @@ def test_a_few_keys_are_found_without_scanning_the_table(spark, settings, tmp_pa
         ledger.compact()
 
 
+def test_compaction_merges_recent_small_commits_and_leaves_the_others_alone(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), {"key": "string", "value": "int"}, partitions={"key": "left(key, 1)"})
+    ledger.commit(spark.range(50_000).selectExpr("'large' AS key", "hash(id) AS value"))
+    settled = ledger.folders()
+    for first in (1, 4):
+        for value in range(first, first + 3):
+            ledger.compact(beyond=2, settled_bytes=100_000)
+            ledger.commit(_rows(spark, f"('small', {value})"))
+        assert len(ledger.folders()) == len(settled) + 3
+        ledger.compact(beyond=2, settled_bytes=100_000)
+        assert ledger.folders()[:-1] == settled
+        settled = ledger.folders()
+    assert tuples_of(ledger.history(since=3), "commit_no", "value") == [(number, number) for number in range(3, 7)]
+    assert (ledger.read().count(), ledger.read(until=6).count(), ledger.next_number()) == (50_006, 50_005, 7)
+
+
+def test_a_read_of_some_responses_opens_only_their_folders(spark, tmp_path):
+    workspace, models = Workspace(spark, str(tmp_path)), ["gpt-5", "gpt-5-mini", "", "Ünsafe/" * 50]
+    replies = spark.range(200).selectExpr("string(id) AS bvd_id", "explode(array('websearch', 'json')) AS stage")
+    workspace.responses.commit(replies.withColumn("model", F.explode(F.lit(models))))
+    unpartitioned = Ledger(spark, workspace.responses.path, workspace.responses.schema)
+    unpartitioned.commit(spark.sql("SELECT 'older layout' AS bvd_id, 'gpt-5' AS model, 'json' AS stage"))
+
+    def spoil(pattern: str, but: str = "") -> None:
+        for file in tmp_path.glob(f"responses/commit=*/{pattern}/*.parquet"):
+            if file.parent.name != but:
+                file.write_bytes(b"opening this fails")
+
+    spoil("stage_part=websearch/*/*")
+    counts = workspace.current_responses("json").groupBy("model").count()
+    assert dict(tuples_of(counts)) == dict.fromkeys(models, 200) | {"gpt-5": 201}
+    for label in ("gpt-5-mini", "other"):
+        spoil(f"*/model_part={label}/*")
+    assert workspace.current_responses("json", model="gpt-5").count() == 201
+    wanted = spark.sql("SELECT '7' AS bvd_id, 'gpt-5' AS model")
+    spoil("*/*/*", but=wanted.selectExpr("'bvd_id_part=' || pmod(hash(bvd_id), 16)").first()[0])
+    found = workspace.current_responses("json", wanted)
+    assert tuples_of(found, "bvd_id") == [("7",)] and "PartitionFilters: [" in final_plan(found)
+
+
 def test_a_working_table_counts_while_it_writes(spark):
     table = WorkingTable(spark.range(10), small="count_if(id < 3)")
     assert (table.rows, table.measured["small"], table.frame.count()) == (10, 3, 10)
