@@ -1,11 +1,12 @@
 """Reading single cells: blanks, whole numbers, countries and times."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
+NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)? *\z"
 
 
 def sql_literal(text: str) -> str:
@@ -13,6 +14,11 @@ def sql_literal(text: str) -> str:
     return "'{}'".format(re.sub(r"[\\'{]", r"\\\g<0>", text))
 
 
+def using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating the value once however often it is looked at."""
+    return F.transform(F.array(value), lambda once: use(once))[0]
+
+
 def non_empty(*names: str) -> Column:
     """A filter that keeps the rows where none of these columns is null or the empty text."""
     return F.expr(" AND ".join(f"`{name}` <> ''" for name in names))
@@ -30,7 +36,7 @@ def without_nan(name: str) -> Column:
 
 def whole_number(text: Column) -> Column:
     """``1996`` and ``1996.0`` as an int; null for fractions, words and numbers beyond int."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
     return F.when(number % 1 == 0, number.try_cast("int"))
 
 

@@ -1,84 +1,125 @@
-"""Loosely shaped JSON, read through Spark's variant type."""
+"""Loosely shaped JSON of any size, taken apart a level at a time. The functions take and give Spark SQL.
 
-from collections.abc import Callable
+Spark's variant type holds at most 128 MiB. Its JSON reader has no such limit, and hands over a list or object as text
+where a string is asked for, but then ``"[1]"`` cannot be told from ``[1]``, nor ``null`` from an absent key. So every
+leaf is first rewritten as a string ``<literal>:<text>``: ``"a"`` becomes ``":a"``, ``1`` becomes ``"1:"`` and ``null``
+becomes ``"null:"``. A *node* is such a leaf, or the text of a list or object of them, and its first character tells
+which.
+"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Collection
 
-from ownerline.functions.cells import whole_number
+from ownerline.functions.cells import NUMBER
+
+# ``parse_json`` refuses strings longer than this.
+VARIANT_PARSER_BYTES = 20_000_000
 
 _FENCED = r"(?s)\A```[^\n]*\n(?:(.*)\n)?```\z"
-_END = "end_of_text"
-# ``parse_json`` refuses strings longer than this. ``from_json`` is slower, but can be as strict without that limit.
-_QUICK_PARSER_BYTES = 20_000_000
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
+_STRICT = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '{2**31 - 1}')"
+# A string that is never closed runs to the end of the text, and a literal in the place of a key stays as it is.
+# Either way the text remains invalid.
+_STRING = r'"([^"\\]*+(?:\\.?[^"\\]*+)*+)"?'
+_LITERAL = r"(?<!\d)(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|null)(?!\s*+:)"
+_LEAF = rf'(?s)(?=["\dtfn-])(?:{_STRING}|{_LITERAL})'
+_REWRITTEN_LEAF = r'("):([^"\\]*+(?:\\.[^"\\]*+)*+")|"([^":]++):"|\A([\w.+-]++):'
+
 
+def let(body: str, **values: str) -> str:
+    """The body, with each named value evaluated once however often the body or a later value looks at it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
-def _only_value(text: Column, parse_list: Callable[[Column], Column]) -> Column:
-    """The parsed text, or null unless it is exactly one complete JSON value.
 
-    Spark's parsers stop after the first value and ignore what follows. So the text is parsed as the first element of
-    a list whose second element must turn out to be an end marker, which holds the text's own hash.
+def _with_end_marker(text: str) -> str:
+    """Spark's parsers stop after the first value and ignore what follows. So a text is parsed as the first element of
+    a list, whose second element must turn out to be the text's own hash.
     """
-    marker = F.concat(F.lit(f'{{"{_END}":"'), F.xxhash64(text).cast("string"), F.lit('"}'))
-    parsed = parse_list(F.concat(F.lit("["), text, F.lit(","), marker, F.lit("]")))
+    return f"concat('[', {text}, ',', xxhash64({text}), ']')"
+
 
-    def is_complete(values: Column) -> Column:
-        return (F.size(values) == 2) & (F.to_json(F.get(values, 1), {"ignoreNullFields": "true"}) == marker)
+def strict_variant(text: str) -> str:
+    """A text of at most ``VARIANT_PARSER_BYTES`` as a variant, or null unless it is exactly one JSON value."""
+    return let(
+        f"if(size(pair) = 2 AND to_json(get(pair, 1)) = string(xxhash64({text})), pair[0], NULL)",
+        pair=f"try_cast(try_parse_json({_with_end_marker(text)}) AS array<variant>)",
+    )
 
-    return F.get(F.filter(F.array(parsed), is_complete), 0)[0]
 
+def strict_json(text: str) -> str:
+    """The text as a node, or null unless it is exactly one complete JSON value."""
+    rewritten = f"""regexp_replace({_with_end_marker(text)}, r'{_LEAF}', '"$2:$1"')"""
+    return let(
+        f"if(size(pair) = 2 AND get(pair, 1) = xxhash64({text}) || ':', pair[0], NULL)",
+        pair=f"from_json({rewritten}, 'array<string>', {_STRICT})",
+    )
 
-def _is_long(text: Column) -> Column:
-    return F.octet_length(text) > _QUICK_PARSER_BYTES
 
+def _parsed(node: str, opening: str, shape: str) -> str:
+    return f"if(startswith({node}, '{opening}'), from_json({node}, '{shape}', {_STRICT}), NULL)"
 
-def _quick_list(listed: Column) -> Column:
-    return F.try_parse_json(listed).try_cast("array<variant>")
 
+def as_list(node: str) -> str:
+    """The elements of a list; null for any other node."""
+    return _parsed(node, "[", "array<string>")
 
-def strict_json(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value."""
-    unlimited = _only_value(text, lambda listed: F.from_json(listed, "array<variant>", _STRICT))
-    return F.when(_is_long(text), unlimited).otherwise(_only_value(text, _quick_list))
 
+def as_map(node: str) -> str:
+    """The members of an object in their order, repeated keys too; null for any other node. The keys are leaves."""
+    return _parsed(node, "{", "map<string, string>")
 
-def strict_object(text: Column, fields: str) -> Column:
-    """The given fields of a text that is exactly one JSON object, even one too large for a variant; otherwise null."""
-    shape = f"struct<{fields}, {_END}: string>"
-    direct = _only_value(text, lambda listed: F.from_json(listed, f"array<{shape}>", _STRICT))
-    return F.when(_is_long(text), direct).otherwise(_only_value(text, _quick_list).try_cast(shape))
 
+def as_object(node: str, keys: Collection[str]) -> str:
+    """A struct of some members of an object; null for any other node. Of repeated keys the last counts."""
+    written, plain = (", ".join(f"`{mark}{key}`: string" for key in keys) for mark in (":", ""))
+    return "CAST({} AS struct<{}>)".format(_parsed(node, "{", f"struct<{written}>"), plain)
 
-def without_fence(text: Column) -> Column:
+
+def without_fence(text: str) -> str:
     """The text without surrounding white space and without a markdown code fence around it."""
-    return F.regexp_replace(F.btrim(text, F.lit(" \t\n\r\f\v")), _FENCED, "$1")
+    return rf"regexp_replace(btrim({text}, ' \t\n\r\u000B\u000C'), r'{_FENCED}', '$1')"
 
 
-def without_wrapper(value: Column) -> Column:
-    """The only value of an object with one key; any other variant as it is."""
-    members = F.map_values(value.try_cast("map<string, variant>"))
-    return F.when(F.size(members) == 1, members[0]).otherwise(value)
+def without_wrapper(node: str) -> str:
+    """The only value of an object with one key; any other node as it is."""
+    only_value = f"if(size(array_distinct(map_keys(members))) = 1, element_at(map_values(members), -1), {node})"
+    return let(only_value, members=as_map(node))
 
 
-def cell_as_text(cell: Column) -> Column:
-    """A string unchanged, null as null, and anything else as compact JSON, with sorted keys and no ``.0``."""
-    return cell.cast("string")
+def _literal(node: str) -> str:
+    return f"substring_index({node}, ':', 1)"
 
 
-def cell_as_int(cell: Column) -> Column:
-    """A whole number, however written, with true as 1 and false as 0; otherwise null."""
+def as_number(node: str) -> str:
+    """A number as a variant; null or another variant for any other node."""
+    return f"try_parse_json({_literal(node)})"
 
-    def read(text: Column) -> Column:
-        return F.when(text.isin("true", "false"), cell.try_cast("int")).otherwise(whole_number(text))
 
-    # Going through a list of one renders the cell once, however often it is looked at.
-    return F.transform(F.array(cell_as_text(cell)), read)[0]
+def cell_as_text(node: str) -> str:
+    """A string unchanged, null as null, and anything else as compact JSON.
+
+    That has sorted keys and no ``.0``, except that a single list or object too large for a variant stays as written.
+    """
+    compact = let(
+        f"coalesce(string(from_json(written, 'variant', {_STRICT})), written)",
+        written=f"regexp_replace({node}, r'{_REWRITTEN_LEAF}', '$1$2$3$4')",
+    )
+    return f"CASE WHEN startswith({node}, ':') THEN substr({node}, 2) WHEN {node} <> 'null:' THEN {compact} END"
+
+
+def cell_as_int(node: str) -> str:
+    """A whole number, however written, with true as 1 and false as 0; otherwise null."""
+    text = f"if(startswith({node}, ':'), substr({node}, 2), {_literal(node)})"
+    whole = let(
+        "if(number % 1 = 0, try_cast(number AS int), NULL)",
+        number=f"if({text} RLIKE r'{NUMBER}', try_cast({text} AS double), NULL)",
+    )
+    return f"CASE {node} WHEN 'true:' THEN 1 WHEN 'false:' THEN 0 ELSE {whole} END"
 
 
-def cell_as_list(cell: Column) -> Column:
+def cell_as_list(node: str) -> str:
     """A list as a list of texts. Any other cell, even null or text that looks like a list, is a list of one."""
-    return F.coalesce(cell.try_cast("array<string>"), F.array(cell_as_text(cell)))
+    return f"transform(coalesce({as_list(node)}, array({node})), element -> {cell_as_text('element')})"
 
 
 CELL_READERS = {"string": cell_as_text, "int": cell_as_int, "array<string>": cell_as_list}

@@ -1,21 +1,28 @@
 """The model's JSON year tables, decoded into typed rows and spread into one row per owner."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.functions.json_text import CELL_READERS, strict_json, without_fence, without_wrapper
+from ownerline.functions.json_text import (
+    CELL_READERS,
+    as_list,
+    as_map,
+    as_object,
+    let,
+    strict_json,
+    without_fence,
+    without_wrapper,
+)
 from ownerline.operators.frames import best_row, computed_once
 from ownerline.operators.responses import open_envelopes
 from ownerline.schemas import ANSWER, OWNER_LISTS, PANEL_KEY
 
-_RECORD = f"struct<{', '.join(f'{key}: variant' for key in ANSWER)}>"
-
 
 def _cells_of(record: str) -> str:
     return f"array({', '.join(f'{record}.{key}' for key in ANSWER)})"
 
 
-# An absent key is SQL null, whereas a key that holds JSON null is a variant.
+# An absent key is SQL null, whereas a key that holds JSON null is a node.
 _MISSING_KEYS = "array_compact(array({}))".format(
     ", ".join(
         f"if(object.{key} IS NOT NULL OR exists(records, record -> record.{key} IS NOT NULL), NULL, '{key}')"
@@ -31,47 +38,56 @@ _GRID = r"""
         WHEN size(lengths) = 1 AND lengths[0] > 0 AND size(array_compact(labelled)) = 0
             THEN transform(sequence(0, lengths[0] - 1), position ->
                 transform(columns, (scalar, key) -> if(lists[key] IS NULL, scalar, lists[key][position])))
-        WHEN size(lengths) = 0 AND forall(labels, label -> label.text RLIKE r'\A[+-]?\d+\z')
-            THEN transform(labels, label ->
-                transform(columns, (scalar, key) -> if(labelled[key] IS NULL, scalar, labelled[key][label.text])))
+        WHEN size(lengths) = 0 AND forall(labels, label -> label.text RLIKE r'\A:[+-]?\d+\z')
+            THEN transform(labels, (label, position) ->
+                transform(columns, (scalar, key) -> if(labelled[key] IS NULL, scalar, aligned[key][position])))
     END
 """.format(record_cells=_cells_of("record"))
 
-_LABELS = """
+_LABEL = "named_struct('number', try_cast(substr(text, 2) AS decimal(38, 0)), 'text', text)"
+_LABELS = f"""
     sort_array(transform(
-        array_distinct(flatten(transform(array_compact(labelled), cells -> map_keys(cells)))),
-        text -> named_struct('number', try_cast(text AS decimal(38, 0)), 'text', text)))
+        array_distinct(flatten(transform(array_compact(labelled), cells -> map_keys(cells)))), text -> {_LABEL}))
 """
 
+# Each labelled column as a list with a cell for every label. Looking labels up would take quadratic time, so a column
+# with gaps or another order is sorted together with an empty cell per label, and the last cell of each label stays.
+_ALIGNED = f"""
+    transform(labelled, cells -> if(map_keys(cells) = labels.text, map_values(cells), transform(
+        array(sort_array(concat(
+            transform(map_keys(cells), (text, turn) -> struct({_LABEL} AS label, turn AS turn)),
+            transform(labels, label -> struct(label AS label, -1 AS turn))))),
+        sorted -> transform(
+            filter(sorted, (entry, i) -> NOT entry.label <=> get(sorted, i + 1).label),
+            entry -> get(map_values(cells), entry.turn)))[0]))
+"""
 
-def _typed_row(cells: Column) -> Column:
-    return F.struct(
-        *[CELL_READERS[kind](cells[index]).alias(key.lower()) for index, (key, kind) in enumerate(ANSWER.items())]
-    )
+_TYPED_ROW = "struct({})".format(
+    ", ".join(f"{CELL_READERS[kind](f'cells[{at}]')} AS {key.lower()}" for at, (key, kind) in enumerate(ANSWER.items()))
+)
 
 
-def decode_tables(table: DataFrame, document: Column) -> DataFrame:
-    """Add the typed ``rows`` of a variant in any of three layouts, or the ``reason`` why it has none.
+def decode_tables(table: DataFrame, document: str) -> DataFrame:
+    """Add the typed ``rows`` of a JSON node, given as SQL, or the ``reason`` why it has none.
 
-    The layouts are ``[{"year": 1995}]``, ``{"year": [1995]}`` and ``{"year": {"0": 1995}}``. ``missing`` lists
-    the absent keys where that is the reason. Each answer is decoded within its own row, without a shuffle.
+    The three layouts are ``[{"year": 1995}]``, ``{"year": [1995]}`` and ``{"year": {"0": 1995}}``. ``missing`` lists
+    the absent keys where that is the reason. Each answer is decoded within its own row, without a shuffle, and in
+    the same way whatever its size.
     """
     carried = [f"`{name}`" for name in table.columns]
-    # A cast to the wrong shape gives null. So at most one of ``records`` and ``object`` is set, and each of the
-    # object's ``columns`` shows up in ``lists``, in ``labelled`` or, if it is a scalar, in neither.
+    # Reading a node as the wrong shape gives null. So at most one of ``records`` and ``object`` is set, and each of
+    # the object's ``columns`` shows up in ``lists``, in ``labelled`` or, if it is a scalar, in neither.
+    parts = (
+        f"struct(node IS NOT NULL AS is_json, {as_object('node', ANSWER)} AS object, "
+        f"transform({as_list('node')}, record -> {as_object('record', ANSWER)}) AS records)"
+    )
     shaped = (
-        computed_once(table, document=document)
-        .selectExpr(
-            *carried,
-            "document IS NOT NULL AS is_json",
-            f"try_cast(document AS array<{_RECORD}>) AS records",
-            f"try_cast(document AS {_RECORD}) AS object",
-        )
+        table.selectExpr(*carried, f"inline(transform(array({document}), node -> {parts}))")
         .selectExpr("*", f"{_cells_of('object')} AS columns")
         .selectExpr(
             "*",
-            "transform(columns, cells -> try_cast(cells AS array<variant>)) AS lists",
-            "transform(columns, cells -> try_cast(cells AS map<string, variant>)) AS labelled",
+            f"transform(columns, cells -> {as_list('cells')}) AS lists",
+            f"transform(columns, cells -> {as_map('cells')}) AS labelled",
         )
         .selectExpr(
             "*",
@@ -79,7 +95,8 @@ def decode_tables(table: DataFrame, document: Column) -> DataFrame:
             f"{_LABELS} AS labels",
         )
     )
-    decoded = computed_once(shaped, rows=F.transform(F.expr(_GRID), _typed_row), missing=F.expr(_MISSING_KEYS))
+    rows = f"transform({let(_GRID, aligned=_ALIGNED)}, cells -> {_TYPED_ROW})"
+    decoded = computed_once(shaped, rows=F.expr(rows), missing=F.expr(_MISSING_KEYS))
     reason = (
         "CASE WHEN NOT is_json THEN 'invalid_json' WHEN size(missing) > 0 THEN 'missing_keys' "
         "WHEN rows IS NULL OR size(rows) = 0 THEN 'bad_shape' END AS reason"
@@ -97,7 +114,7 @@ def read_answers(stored: DataFrame) -> DataFrame:
     carried = [f"`{name}`" for name in stored.columns]
     opened = open_envelopes(stored).selectExpr(*carried, "is_readable", "get(texts, 1) AS answer")
     reason = "CASE WHEN NOT is_readable THEN 'bad_envelope' WHEN answer IS NULL THEN 'no_answer' ELSE reason END"
-    decoded = decode_tables(opened, strict_json(F.col("answer")))
+    decoded = decode_tables(opened, strict_json("answer"))
     return decoded.selectExpr(*carried, f"{reason} AS reason", "missing", "rows")
 
 
@@ -109,8 +126,8 @@ def salvage_answers(stored: DataFrame) -> DataFrame:
     """
     rejected = read_answers(stored.select(*PANEL_KEY, "content")).where("reason <> 'bad_envelope'")
     texts = open_envelopes(rejected).selectExpr(*PANEL_KEY, "posexplode(texts) AS (item_pos, text)")
-    parsed = computed_once(texts.where("text IS NOT NULL"), parsed=strict_json(without_fence(F.col("text"))))
-    usable = decode_tables(parsed, without_wrapper(F.col("parsed"))).where("reason IS NULL")
+    document = let(without_wrapper("parsed"), bare=without_fence("text"), parsed=strict_json("bare"))
+    usable = decode_tables(texts.where("text IS NOT NULL"), document).where("reason IS NULL")
     return best_row(usable.select(*PANEL_KEY, "item_pos", "rows"), PANEL_KEY, "item_pos", lowest=True)
 
 

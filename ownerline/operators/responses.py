@@ -1,12 +1,21 @@
 """Stored model responses: their keys, their JSON envelopes, and which version is current."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions.costs import cost_usd
-from ownerline.functions.json_text import strict_object
+from ownerline.functions.json_text import (
+    VARIANT_PARSER_BYTES,
+    as_list,
+    as_number,
+    as_object,
+    cell_as_text,
+    let,
+    strict_json,
+    strict_variant,
+)
 from ownerline.operators.frames import computed_once, conform
 from ownerline.operators.skew import never_broadcast
 from ownerline.schemas import OUTPUT_ITEMS, RESPONSE_KEY, RESPONSES, TOKEN_COUNTS
@@ -25,26 +34,60 @@ def with_response_key(files: DataFrame, keep_misnamed: bool = False) -> DataFram
     return files.selectExpr("*", *[f"{part} AS {name}" for part, name in zip(parts, RESPONSE_KEY)])
 
 
+def response_file_name() -> Column:
+    return F.expr("concat(bvd_id, '_', model, '_', stage, '.json')")
+
+
 def stage_files(files: DataFrame, stage: str) -> DataFrame:
     """The well-named files of one stage, with their key."""
     return with_response_key(files.where(F.col("file_name").endswith(f"_{stage}.json")))
 
 
-def open_envelopes(stored: DataFrame) -> DataFrame:
+def _envelope_facts(timestamp: str, response: str, texts: str, count: Callable[[str], str]) -> str:
+    counts = ", ".join(f"try_cast(to_json({count(name)}) AS bigint) AS {name}" for name in TOKEN_COUNTS)
+    written_at = f"try_cast(regexp_extract({timestamp}, r'{_ISO_TIME}', 0) AS timestamp_ntz) AS written_at"
+    facts = f"struct({response} IS NOT NULL AS has_response, {texts} AS texts, {written_at}, {counts})"
+    return f"if(whole IS NULL, NULL, {facts})"
+
+
+def _opened_at_once() -> str:
+    texts = "transform(whole.response.output, item -> get(item.content, 0).text)"
+    facts = _envelope_facts("whole.timestamp", "whole.response", texts, lambda name: f"whole.response.usage.{name}")
+    return let(facts, whole=f"try_cast({strict_variant('content')} AS struct<{_ENVELOPE}>)")
+
+
+def _opened_by_levels() -> str:
+    def member(node: str, key: str) -> str:
+        return let(f"{as_object('node', [key])}.{key}", node=node)
+
+    first_content = let(f"get({as_list('node')}, 0)", node=f"{as_object('item', ['content'])}.content")
+    text = let(cell_as_text("node"), node=member(first_content, "text"))
+    facts = _envelope_facts(
+        "substr(whole.timestamp, 2)",
+        "reply",
+        f"transform({as_list('reply.output')}, item -> {text})",
+        lambda name: as_number(f"{as_object('reply.usage', [name])}.{name}"),
+    )
+    whole = let(as_object("node", ["timestamp", "response"]), node=strict_json("content"))
+    return let(facts, whole=whole, reply=as_object("whole.response", ["output", "usage"]))
+
+
+def open_envelopes(stored: DataFrame, at_once_bytes: int = VARIANT_PARSER_BYTES) -> DataFrame:
     """Parse each ``content`` once and add what it holds.
 
     ``is_readable`` tells whether it is one complete JSON object and ``has_response`` whether that holds a response
     object. ``texts`` has one element per output item: the text of the item's first content element, or null.
     ``written_at`` and the three token counts are null where they are absent or invalid.
+
+    An envelope beyond ``at_once_bytes`` is taken apart level by level, which is slower and gives the same.
     """
-    opened = computed_once(stored.drop(*TOKEN_COUNTS), envelope=strict_object(F.col("content"), _ENVELOPE))
+    envelope = f"if(octet_length(content) > {at_once_bytes}, {_opened_by_levels()}, {_opened_at_once()})"
+    opened = computed_once(stored.drop(*TOKEN_COUNTS), envelope=F.expr(envelope))
     return opened.selectExpr(
         "* EXCEPT (envelope)",
         "envelope IS NOT NULL AS is_readable",
-        "envelope.response IS NOT NULL AS has_response",
-        "transform(envelope.response.output, item -> get(item.content, 0).text) AS texts",
-        f"try_cast(regexp_substr(envelope.timestamp, r'{_ISO_TIME}') AS timestamp_ntz) AS written_at",
-        *[f"try_cast(to_json(envelope.response.usage.{count}) AS bigint) AS {count}" for count in TOKEN_COUNTS],
+        "envelope.has_response IS TRUE AS has_response",
+        *[f"envelope.{name}" for name in ("texts", "written_at", *TOKEN_COUNTS)],
     )
 
 
@@ -99,6 +142,13 @@ def reply_records(replies: DataFrame) -> DataFrame:
     return conform(replies.withColumn("content", F.when(F.col("error").isNull(), envelope)), RESPONSES)
 
 
+def called_replies(outcomes: DataFrame) -> DataFrame:
+    """The outcomes of live calls as replies, dated by when they returned."""
+    usage = f"usage struct<{', '.join(f'{count}: bigint' for count in TOKEN_COUNTS)}>"
+    counted = outcomes.withColumn("usage", F.from_json("result", usage)["usage"])
+    return counted.selectExpr("* EXCEPT (result, usage)", "usage.*", "result AS response", "finished_at AS saved_at")
+
+
 def logged_replies(model_calls: DataFrame) -> DataFrame:
     """The rows of the service's call log as replies, dated by when they were logged."""
     return model_calls.selectExpr(

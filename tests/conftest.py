@@ -8,6 +8,10 @@ from tests.awkward import awkward_tables
 from tests.support import Tables
 
 DEFAULT_TABLES = ["awkward-1", "sf0.001"]
+JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:MaxNewSize=1g -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseTransparentHugePages"
+)
 
 
 def pytest_addoption(parser):
@@ -27,8 +31,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",

@@ -1,18 +1,30 @@
 import json
+from random import Random
 
 import pytest
 
+from ownerline.functions.json_text import strict_json
 from ownerline.operators.answers import answer_rows, explode_owners, read_answers
 from ownerline.operators.panel import preferred_owner
-from ownerline.operators.responses import with_response_key
+from ownerline.operators.responses import open_envelopes, with_response_key
 from ownerline.plans.formatting import format_panels
 from ownerline.plans.registry import Registry
 from ownerline.plans.workspace import Workspace
 from ownerline.queries import responses as queries
 from ownerline.queries import steps
 from ownerline.schemas import ANSWER, PANEL
+from ownerline.sources.tables import read_table
 from tests.brute_force import responses as slow
-from tests.support import answer_response, answer_row, assert_same_rows, frame, response, response_file, tuples_of
+from tests.support import (
+    answer_response,
+    answer_row,
+    assert_same_rows,
+    frame,
+    response,
+    response_file,
+    rows_of,
+    tuples_of,
+)
 
 
 def _answers(spark, **texts: str):
@@ -109,6 +121,44 @@ def test_only_strict_json_of_a_known_shape_is_accepted(spark):
     ]
 
 
+def test_damaged_json_is_refused_exactly_where_python_refuses_it(spark):
+    # Made-up texts: a sound one with a few characters put in, taken out or cut off.
+    draw, sound, texts = Random(1), r'{"a": [1, -0.5e+3, true, null, "x\"\\ 1"], "": {"7": false}}', ['"open', "1", ""]
+    for _ in range(3000):
+        text = sound
+        for place in draw.sample(range(len(sound)), draw.randint(1, 2)):
+            text = text[:place] + draw.choice(["", *'"\\:,[]{}01-.e \n']) + text[place + draw.choice([0, 1, 1, 3, 99]) :]
+        texts.append(text)
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    judged = table.selectExpr("text", f"{strict_json('text')} IS NOT NULL").collect()
+    assert [text for text, is_json in judged if is_json != (slow.parse(text) is not slow.INVALID)] == []
+
+
+def test_both_ways_of_opening_an_envelope_agree(spark, tables):
+    # Made-up envelopes, with every kind of value in every place.
+    values = [None, 5, 5.0, 2.5, 1e30, True, "7", "", "[{}]", '{"text": "x"}', [], [3], {}, {"b": [1.0, "é\U0001f600"], "a": 0}]
+    item = {"content": [{"text": "answer"}]}
+
+    def bodies(value) -> list:
+        outputs = [value, [value, item], *([{"content": each}, item] for each in (value, [value], [{"text": value}]))]
+        responses = [value, *({"output": output} for output in outputs), {"usage": value}, {"usage": {"input_tokens": value}}]
+        return [value, {"timestamp": value}, *({"response": each} for each in responses)]
+
+    contents = [json.dumps(body) for value in values for body in bodies(value)] + ['{"response": 1, "response": {}}']
+    made_up = frame(spark, "response_files", [{"file_name": "x", "content": content} for content in contents])
+    files = read_table(spark, tables.folder, "response_files").unionByName(made_up)
+    assert_same_rows(open_envelopes(files, at_once_bytes=0), rows_of(open_envelopes(files)))
+
+
+def test_cells_that_only_look_like_json_and_repeated_labels(spark):
+    cells = {"year": {"0": "true", "1": True}, "GUO": {"0": '["x"]', "1": "null"}, "sources": {"1": ["a:", ":", 1e2]}}
+    text = json.dumps(answer_row(**cells, company_name="{}")).replace('{"0": "true"', '{"1": 5, "0": "true"')
+    assert tuples_of(answer_rows(_answers(spark, one=text)), "row_pos", "year", "company_name", "sources", "guo") == [
+        (0, None, "{}", None, ['["x"]']),
+        (1, 1, "{}", '["a:",":",100]', ["null"]),
+    ]
+
+
 def test_other_cells_become_canonical_json(spark):
     text = json.dumps([answer_row(company_name=1996.0, sources={"b": 1, "a": [2.0, 2.5]}, GUO=[True, ["x"]])])
     rows = answer_rows(_answers(spark, one=text)).drop("bvd_id", "model")

@@ -35,7 +35,7 @@ def test_a_long_fenced_answer(spark):
 def test_what_stands_at_the_very_end_is_found(spark):
     report = f"{LONG}\n\n- **1995 to 2015**: held by Acme (India); ultimate owner: Acme."
     facts = research_facts(frame(spark, "research_reports", [{"text": report}]))
-    assert tuples_of(facts, "role", "owner_name") == [("parent", "Acme"), ("ultimate", "Acme")]
+    assert tuples_of(facts, "role", "owner") == [("guo", "Acme"), ("parent", "Acme")]
     panel = frame(spark, "panel_release", [{"bvd_id": "A", "sources": f"{LONG} https://last.example/{'x' * 100_000}"}])
     assert tuples_of(source_hosts(panel), "host") == [("last.example",)]
 
@@ -59,6 +59,22 @@ def test_a_reply_too_large_for_a_variant(spark):
     assert tuple(texts.selectExpr("length(first_text)", "output_tokens").first()) == (135_000_000, 5)
 
 
+def test_an_answer_too_large_for_a_variant(spark):
+    answer = answer_response(answer_row(year=1995, sources="FILLER"), answer_row(year="1996", GUO=["x", "y"]))
+    files = frame(spark, "response_files", [response_file("A", "json", answer)])
+    rows = answer_rows(read_answers(_blown_up(files, 135_000_000)))
+    found = rows.selectExpr("year", "length(sources)", "guo").collect()
+    assert list(map(tuple, found)) == [(1995, 135_000_000, [None]), (1996, None, ["x", "y"])]
+
+
+def test_very_many_labelled_rows_with_gaps_and_in_any_order(spark):
+    years, owners = {str(row): row for row in reversed(range(60_000))}, {str(row): "x" for row in range(0, 60_000, 3)}
+    text = json.dumps(answer_row(year=years, GUO=owners))
+    files = with_response_key(frame(spark, "response_files", [response_file("A", "json", response(None, text))]))
+    is_right = "year = row_pos AND (guo[0] IS NOT NULL) = (year % 3 = 0)"
+    assert answer_rows(read_answers(files)).where(is_right).count() == 60_000
+
+
 def test_an_exported_row_of_forty_megabytes(spark, tmp_path):
     panel = frame(spark, "panel_release", [{"bvd_id": "A", "model": "m", "sources": 'four "\n"'}])
     write_company_files(panel.withColumn("sources", F.repeat("sources", 5_000_000)), str(tmp_path), ["row_no"])
