@@ -61,7 +61,7 @@ def enrich(
     return materialize(progress)
 
 
-def _advance(
+def advance(
     workspace: Workspace, registry: AnyRegistry, plan: DataFrame, responder: Responder, study: Study
 ) -> DataFrame:
     """Enrich and format the planned companies, and record how each fared."""
@@ -98,7 +98,7 @@ def run_incremental(
     """
     states = WorkingTable(begin_run(workspace, registry, model, study), done="count_if(has_panel)")
     log.info("%d of %d companies have a %s panel", states.measured["done"], states.rows, model)
-    outcomes = _advance(workspace, registry, next_pending(states.frame, limit), responder, study)
+    outcomes = advance(workspace, registry, next_pending(states.frame, limit), responder, study)
     return Run(outcomes, states.frame.where("has_panel").select(*PANEL_KEY), states.measured["done"], states.rows)
 
 
@@ -146,9 +146,10 @@ def refresh_companies(
     workspace.begin_run()
     checked = materialize(check_refresh_requests(requests, registry.companies(), study))
     rejected = workspace.table("rejected_requests", {**REFRESH_REQUESTS, "reason": "string"})
-    rejected.commit(checked.where("reason IS NOT NULL"))
+    invalid = conform(checked.where("reason IS NOT NULL"), rejected.schema)
+    rejected.commit(splittable_join(invalid, rejected.read(), list(rejected.schema), "left_anti"))
     plan = materialize(refresh_plan(_with_service(workspace, checked.where("reason IS NULL")), workspace.outputs()))
-    return plan.join(_advance(workspace, registry, plan, responder, study), PANEL_KEY).selectExpr(
+    return plan.join(advance(workspace, registry, plan, responder, study), PANEL_KEY).selectExpr(
         *PANEL_KEY,
         "redo_research",
         "redo_structure",
