@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARENT, ULTIMATE = "parent", "ultimate"
+from ownerline.functions.cells import using
+
+PARENT, ULTIMATE = "parent", "guo"
 
 # Endings of company names: those written with a full stop, and the others.
 _ABBREVIATED = r"(?i:Ltd|Pvt|Pte|Co|Corp|Inc|Bros)|\p{Lu}\.\p{L}"
 _LEGAL_FORM = rf"(?:{_ABBREVIATED}|(?i:Limited|Private|Corporation|Company|Trust|GmbH|AG|SAS|SA|BV|NV|KK|LLC|PLC))"
-_OPENERS = "In|From|Between|During|Since|Until|Over|The|It|Its|A|No"
+_OPENERS = "In|From|Between|During|Since|Until|Over|Despite|The|It|Its|A|No"
 _INITIAL = r"[\p{Lu}\p{Lo}]"
 # A full stop ends a sentence unless it stands inside a name, as in "Pvt. Ltd." or "J. Smith".
 _SENTENCE_END = (
@@ -25,36 +27,67 @@ _PERIOD = (
 )
 _SAME_PERIOD = r"(?i:\b(?:in|over|during|for|at) (?:that|this|those|the same) (?:period|time|years)\b)"
 _PURCHASE = r"\b(?:acquired|bought|purchased|taken over|took over|sold to|became)\b"
-_ASIDE = r"(?s),? (?:who|which|and) (?:held|kept|owned|retained) it\b.*|, (?:who|which|an?) .*"
+_KEPT = r"(?:who|which|and) (?:held|kept|owned|retained) it\b"
 _BE = "(?:was|were|is|are|has been|have been|became|remained)"
 _OWNS = "(?:own(?:ed|s)?|control(?:led|s)?|held|holds?|acquired|bought|purchased|took over)"
 
 # How sentences name owners, in the group, with the role that they give them. The first that fits counts.
 _RELATIONS = (
-    (ULTIMATE, r"\bultimately (?:(?:owned|controlled|held) )?by (.+)"),
+    (ULTIMATE, r"\b[Uu]ltimately (?:(?:owned|controlled|held) )?by (.+)"),
     (ULTIMATE, r"\b[Uu]ltimate (?:control|ownership) (?:lay|lies|rest(?:ed|s)|remained) with (.+)"),
     (ULTIMATE, rf"\b(?:[Uu]ltimate (?:owner|parent)|GUO)s?(?: of [^:]+?)?(?::| {_BE}) (.+)"),
     (ULTIMATE, rf"\A(.+?)(?: has| have)? (?:ultimately {_OWNS}|{_BE} (?:the|its) (?:global )?ultimate)\b"),
     (PARENT, r"\b((?i:no) (?:direct )?parent|independent(?= company|\.?\z))\b"),
     (PARENT, r"\b(?:subsidiary|unit|division|joint venture) (?:of|between) (.+)"),
-    (PARENT, r"\b(?:owned|held|controlled|acquired|bought|purchased|taken over)(?: directly| jointly)? by (.+)"),
+    (PARENT, r"\b(?i:owned|held|controlled|acquired|bought|purchased|taken over)(?: directly| jointly)? by (.+)"),
     (PARENT, r"\b(?:belong(?:ed|s)|sold|passed) to (.+)"),
     (PARENT, rf"\b(?:[Pp]arent|[Oo]wner)(?:s| compan(?:y|ies))?(?: of [^:]+?)?(?::| {_BE}) (.+)"),
     (PARENT, rf"\A(.+?) {_BE} (?:the|its) (?:direct |sole )?(?:parent|owner)"),
     (PARENT, rf"\A(.+?)(?: has| have)?(?: jointly| directly)? {_OWNS} (?:the (?:company|firm)\b|it\b|{_INITIAL})"),
 )
-# Sentences that deny a holding, or tell of one that did not come about.
-_NO_HOLDING = r"\b(?:not|never|[Nn]o(?! (?:direct )?parent)|denied|bid for|planned|proposed|called off|lapsed)\b"
+# Clauses that deny a holding, or tell of one that did not come about.
+_NO_HOLDING = (
+    r"\b(?:not|never|nor|(?:no|\ANo)(?! (?:direct )?parent)|denied|bid for|planned|proposed|called off|lapsed|failed"
+    r"|would|might|almost)\b|n't\b"
+)
 _ITSELF = r"(?i)\A(?:the (?:company|firm)|it)\.?\z"
 _ON_OWNERSHIP = (
     r"(?i)\b(?:own|parent|subsidiar|control|acqui|held|holds?\b|stake|sold|merge|joint venture|t(?:ook|aken) over|guo"
     r"|belong|bought|purchased|passed to|ultimate|independent|unit of|division of)"
 )
+# A remark between commas that says nothing on ownership, and whose dates and denials are therefore not a claim's.
+_ASIDE = rf", (?:which|who|an?) (?![^,]*(?:{_ON_OWNERSHIP}))[^,]*+,?"
+# Marks for the end of a clause, and for a clause that goes on with the verb of the one before. No text has them.
+_CUT, _GOES_ON = "\uffff", "\ufffe"
+_NEXT = r",? (?:and then|and later|and|then|but)"
+_CLAUSE_ENDS = {
+    rf"({_YEAR}),? when ": f"$1{_CUT}in $1 ",
+    rf"(?:(?<=\d{{4}}|\+|present){_NEXT}|,? (?:and then|and later|then|but))( {_PERIOD})? (?:(?:by|of|to) )?"
+    rf"(?={_INITIAL})": f"{_CUT}{_GOES_ON}$1 ",
+    rf"{_NEXT}( {_PERIOD}),? (?:by|of|to) ": f"{_CUT}{_GOES_ON}$1 ",
+    rf"; (?=\p{{Ll}})|, (?!{_KEPT})(?=which |who |an? )"
+    rf"|,? (?:and|but|while|whereas) (?=(?:{_PERIOD},? )?(?:it|the company|the firm|{_BE}) )": _CUT,
+}
+# The words in which a holding is stated. Whatever else a clause has besides the owners tells what is held.
+_WORDING = """
+    a acquired an are as became been belonged belongs between bought by companies company control controlled controls
+    direct directly division eventually finally firm fully global guo guos had has have held hold holds however is it
+    its joint jointly later lay lies majority now of over own owned owner owners ownership owns parent parents passed
+    purchased recorded remained rested rests run sold sole still subsidiary taken the then thereafter to took ultimate
+    ultimately unit venture was were wholly with
+""".split()
+# Words that no name has, though it may have "of", "and" or "for".
+_NOT_IN_NAMES = (
+    r"(?<=\A|\s)(?:after|as|at|before|but|by|from|had|has|in|is|it|its|later|on|since|that|then|through|to|until|was"
+    r"|were|when|which|while|who|with)(?=\s|\z)"
+)
 
-# Names may hold "and" and commas, so those part owners only after a legal form or a bracket.
+# Names may hold "and" and commas, so those part owners only after a legal form or a bracket. An "and" also does
+# between three words and two that are no legal form.
 _BETWEEN_OWNERS = (
     r"\s*(?:;|<br ?/?>)\s*|\s+/\s+"
-    rf"|(?=,|\s+and)(?<=\)|\b{_LEGAL_FORM}\.?)(?:,?\s+and|,)\s+(?!{_LEGAL_FORM}\b)"
+    rf"|(?=,|\s+and)(?<=\)|\b{_LEGAL_FORM}\.?)(?:,?\s+and|(?<!Co\.),)\s+(?!{_LEGAL_FORM}\b)"
+    rf"|(?= and )(?<=\S \S{{1,30}} \S{{1,30}}) and (?={_INITIAL}\S+ (?!{_LEGAL_FORM}\b){_INITIAL})"
     r"|(?:,? and|,) (?=\p{Lu}\p{L}+(?: States| Kingdom)?-based )"
 )
 _BASED = r"\A(\p{Lu}[\p{L}. ]*)-based "
@@ -66,9 +99,33 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\n"))
 
 
-def sentences(text: Column) -> Column:
-    """The sentences and list items that touch on ownership. A clause on ultimate owners counts as a sentence."""
-    return F.transform(F.filter(F.split(text, _SENTENCE_END), lambda sentence: sentence.rlike(_ON_OWNERSHIP)), trimmed)
+def _clauses_of(sentence: Column) -> Column:
+    """A later clause without a subject is given that of the sentence, so that it is judged by who is meant."""
+    marked = F.regexp_replace(sentence, _ASIDE, "")
+    for clause_end, cut in _CLAUSE_ENDS.items():
+        marked = F.regexp_replace(marked, clause_end, cut)
+
+    def with_subjects(parts: Column) -> Column:
+        subject = F.regexp_extract(bare_claim(parts[0]), rf"(?s)\A(.*?)(?: (?:{_BE}|{_OWNS}|had|belonged)\b|\z)", 1)
+        return F.transform(
+            parts, lambda part: F.when(part.rlike(rf"\A{_BE} "), F.concat_ws(" ", subject, part)).otherwise(part)
+        )
+
+    return using(F.split(marked, _CUT), with_subjects)
+
+
+def clauses(text: Column) -> Column:
+    """The clauses of sentences and list items that touch on ownership. Each has its own dates and denials."""
+
+    def on_ownership(part: Column) -> Column:
+        return part.startswith(_GOES_ON) | part.rlike(_ON_OWNERSHIP)
+
+    sentences = F.transform(F.filter(F.split(text, _SENTENCE_END), on_ownership), trimmed)
+    return F.filter(F.flatten(F.transform(sentences, _clauses_of)), on_ownership)
+
+
+def as_written(clause: Column) -> Column:
+    return trimmed(F.replace(clause, F.lit(_GOES_ON)))
 
 
 def stated_period(sentence: Column) -> Column:
@@ -78,35 +135,61 @@ def stated_period(sentence: Column) -> Column:
 
 
 def period_years(period: Column) -> dict[str, Column]:
-    """``first_year`` and ``last_year``, null where not stated, and whether the period is ``open_ended``."""
+    """``start_year`` and ``end_year``, null where a side is left open. A year alone fills both."""
     years = F.regexp_extract_all(period, F.lit(_YEAR), 0).cast("array<int>")
-    has_no_end = (F.size(years) == 1) & period.rlike(r"(?i)\b(?:from|since|onwards?|present|now|today)\b|[-–+]\s*\z")
+    has_no_end = (F.size(years) == 1) & period.rlike(r"(?i)\b(?:from|since|onwards?|present|now|today)\b|[-–]\s*\z")
     return {
-        "first_year": F.when(~period.rlike(r"(?i)\A(?:until|till|through)"), F.get(years, 0)),
-        "last_year": F.when(~has_no_end, F.try_element_at(years, F.lit(-1))),
-        "open_ended": has_no_end | period.contains("+"),
+        "start_year": F.when(~period.rlike(r"(?i)\A(?:until|till|through)"), F.get(years, 0)),
+        "end_year": F.when(~has_no_end & ~period.contains("+"), F.try_element_at(years, F.lit(-1))),
     }
 
 
-def bare_claim(sentence: Column) -> Column:
-    """The sentence without its dates and asides, which would otherwise be taken for parts of names."""
-    undated = F.regexp_replace(sentence, rf",? ?(?:{_PERIOD}|{_SAME_PERIOD})[,:]?", "")
-    return trimmed(F.regexp_replace(undated, _ASIDE, ""))
+def bare_claim(clause: Column) -> Column:
+    """The clause without its dates, which would otherwise be taken for parts of names."""
+    undated = F.regexp_replace(clause, rf",? ?(?:{_PERIOD}|{_SAME_PERIOD})(?:[,:]|\.\z)?", "")
+    return trimmed(F.regexp_replace(undated, rf"(?s),? {_KEPT}.*", ""))
 
 
 def stated_relation(claim: Column) -> Column:
-    """The ``role`` and the text of the ``owners`` that a bare claim names; null if no wording fits."""
+    """The ``role`` and the text of the ``owners`` that a bare claim names; null if no wording fits.
+
+    The role alone is null for a clause that goes on with the verb of the one before.
+    """
     readings = [
-        F.when(claim.rlike(pattern), F.struct(F.lit(role).alias("role"), F.regexp_extract(claim, pattern, 1)))
-        for role, pattern in ((role, f"(?s){wording}") for role, wording in _RELATIONS)
+        F.when(claim.rlike(pattern), F.struct(F.lit(role).cast("string"), F.regexp_extract(claim, pattern, 1)))
+        for role, pattern in ((role, f"(?s){wording}") for role, wording in (*_RELATIONS, (None, f"{_GOES_ON} (.+)")))
     ]
     return F.coalesce(*readings).cast("struct<role: string, owners: string>")
 
 
-def may_name_an_owner(sentence: Column, owners: Column, company: Column) -> Column:
-    """False for sentences on the company's own holdings, and on holdings that never were."""
-    is_itself = owners.rlike(_ITSELF) | (F.rtrim(owners, F.lit(".")) == F.rtrim(company, F.lit(".")))
-    return (owners.isNull() | ~is_itself) & ~sentence.rlike(_NO_HOLDING)
+def _telling_words(text: Column) -> Column:
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.filter(words, lambda word: ~F.array_contains(F.split(F.lit(" ".join(_WORDING)), " "), F.lower(word)))
+
+
+def doubt_about(claim: Column, owners: Column, period: Column, company: Column) -> Column:
+    """Why a bare claim gives no fact on the ``company``: it is denied, on an other_company, or unparsed. Else null.
+
+    What is held must be the company, by a pronoun or by the first words of its name. If the report does not tell that
+    name, any name will do that the clause begins with.
+    """
+
+    def judged(held: Column) -> Column:
+        own_name = F.slice(_telling_words(company), 1, F.size(held))
+        is_named = F.lower(F.array_join(held, " ")) == F.lower(F.array_join(own_name, " "))
+        is_a_name = F.forall(held, lambda word: word.rlike(rf"\A(?:{_INITIAL}|\d|and\z)"))
+        is_company = (F.size(held) == 0) | F.coalesce(is_named, is_a_name & ~claim.startswith(owners))
+        names_an_owner = owners.rlike(rf"{_INITIAL}|\b{_LEGAL_FORM}\b|\A(?:no |none|unknown|independent)")
+        has_two_periods = period.rlike(rf"(?i){_YEAR}.* (?:from|since|in|during|between) ")
+        is_muddled = F.regexp_replace(owners, r"\([^()]*\)", "").rlike(_NOT_IN_NAMES) | has_two_periods
+        return (
+            F.when(claim.rlike(_NO_HOLDING), "denied")
+            .when(owners.isNull(), "unparsed")
+            .when(owners.rlike(_ITSELF) | ~is_company & is_a_name, "other_company")
+            .when(~is_company | ~names_an_owner | is_muddled, "unparsed")
+        )
+
+    return using(_telling_words(F.replace(claim, owners, F.lit(" "))), judged)
 
 
 def without_full_stop(owners: Column) -> Column:

@@ -8,11 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.functions import ownership_prose as prose
+from ownerline.functions.cells import using, whole_number
 from ownerline.functions.ownership_prose import PARENT, ULTIMATE, trimmed
 from ownerline.operators.frames import computed_once
+from ownerline.schemas import PANEL_KEY
 from ownerline.settings import STUDY, Study
 
-_TITLE = r"(?mi)^# +(?:ownership(?: history)? of )?(.+?)(?:[:,–-]? *(?:ownership history|\d{4} ?[-–] ?\d{4}))* *$"
+REPORT_KEY = [*PANEL_KEY, "report_id"]
+POSITION = "struct(section_pos, statement_pos, slot)"
+
+# A name may hold a line break, so a title with a known ending runs on up to that.
+_TITLE = (
+    r"(?mi)^# +(?:ownership(?: history)?(?: of |: ))?"
+    r"(.+?(?:\r?\n.+?)??(?=[:,–-]? *(?:ownership history|\d{4} ?[-–] ?\d{4}) *$)|(?!ownership history).+)"
+)
 _FOUNDING = r"(?i)\b(?:established|founded|incorporated) in (\d{4})\b"
 # A table row runs on over line breaks within names.
 _TABLE = r"(?m)(?:^\|[^\n]*+(?:(?<!\|)\n(?![|\n])[^\n]*+)*+\n?)++"
@@ -22,7 +31,9 @@ _FIELD = r"(?m)^[-*] +(\p{L}[\p{L}_() ]*): *([^\n]*)"
 _LABELS = {
     f"{ULTIMATE}_country": "(?=.*country).*(?:guo|ultimate)",
     f"{PARENT}_country": "(?=.*country).*(?:parent|owner)|country$",
-    "other": ".*(?:establish|found|bvd|stake|share)",
+    "founded": ".*(?:establish|found|incorporat)",
+    "international_name": ".*(?:international|abroad)",
+    "other": ".*(?:bvd|stake|share)",
     "holding_period": "(?=.*(?:year|period)).*(?:parent|owner)",
     "period": ".*(?:year|period)|dates?$|when$",
     ULTIMATE: ".*(?:guo|ultimate)",
@@ -64,40 +75,62 @@ def _field_statement(section: Column, heading: Column) -> Column:
     return F.when(F.arrays_overlap(kinds, F.lit([PARENT, ULTIMATE])), F.array(statement))
 
 
-def _sentence_statements(sentences: Column, periods: Column, relations: Column) -> Column:
-    """A statement per sentence that may name an owner. One without a period takes that of the sentence before."""
+def _clause_statements(clauses: Column, periods: Column, relations: Column, doubts: Column) -> Column:
+    """A statement per clause. One without a period takes that of the clause before.
+
+    A clause that gives no fact has a ``doubt`` in place of owners. So has one that goes on with the verb of a clause
+    that was not understood or is on another company.
+    """
+
+    def has_verb(place: Column) -> Column:
+        return relations[place].isNull() | relations[place]["role"].isNotNull()
 
-    def stated(sentence: Column, place: Column) -> Column:
-        role, owners = relations[place]["role"], relations[place]["owners"]
+    def stated(clause: Column, place: Column) -> Column:
         period = F.coalesce(periods[place], F.when(F.get(relations, place - 1).isNotNull(), F.get(periods, place - 1)))
-        jv = F.when(sentence.contains("joint venture"), "1")
-        kinds = F.array(role, F.lit("period"), F.lit("jv"))
-        values = F.array(prose.without_full_stop(owners), period, jv)
-        return F.when(prose.may_name_an_owner(sentence, owners, F.col("company")), _statement(sentence, kinds, values))
+        owners, jv = prose.without_full_stop(relations[place]["owners"]), F.when(clause.contains("joint venture"), "1")
+
+        def with_verb_of(verb: Column) -> Column:
+            role, inherited = F.get(relations, verb)["role"], F.nullif(F.get(doubts, verb), F.lit("denied"))
+            doubt = F.coalesce(doubts[place], inherited, F.when(role.isNull(), "unparsed"))
+            kinds = F.array(F.when(doubt.isNull(), role), *map(F.lit, ("doubt", "period", "jv")))
+            return _statement(prose.as_written(clause), kinds, F.array(owners, doubt, period, jv))
+
+        last_verb = F.array_max(F.filter(F.sequence(F.lit(0), place), has_verb))
+        return using(F.when(has_verb(place), place).otherwise(last_verb), with_verb_of)
 
-    return F.array_compact(F.transform(sentences, stated))
+    return F.transform(clauses, stated)
+
+
+def report_company() -> Column:
+    """The company's name as the title of a report's ``text`` gives it, or null."""
+    return F.nullif(F.replace(F.regexp_extract("text", _TITLE, 1), F.lit("**")), F.lit(""))
 
 
 def _statements(reports: DataFrame, carried: list[str]) -> DataFrame:
-    plain = computed_once(reports, plain=F.regexp_replace("text", r"\*\*|\r(?=\n)", ""))
+    plain = computed_once(reports, plain=F.regexp_replace("text", r"\*\*|\r(?=\n)", ""), company=report_company())
     sections = plain.select(
         *carried,
-        F.regexp_extract("plain", _FOUNDING, 1).try_cast("int").alias("establishment_year"),
-        F.regexp_extract("plain", _TITLE, 1).alias("company"),
+        F.regexp_extract("plain", _FOUNDING, 1).alias("founded"),
+        "company",
         F.split("plain", r"\n(?=#)").alias("sections"),
     ).selectExpr("* EXCEPT (sections)", "posexplode(sections) AS (section_pos, section)")
-    running_text = F.regexp_replace("section", rf"\A#[^\n]*|{_TABLE}|{_FIELD}|https?://\S+", "\n\n")
+    heading = r"\A#[^\n]*(?:\n[^\n]*ownership history)?"
+    running_text = F.regexp_replace("section", rf"{heading}|{_TABLE}|{_FIELD}|https?://\S+", "\n\n")
+    read = computed_once(sections, clauses=prose.clauses(running_text))
     read = computed_once(
-        computed_once(sections, sentences=prose.sentences(running_text)),
-        periods=F.transform("sentences", prose.stated_period),
-        relations=F.transform(F.transform("sentences", prose.bare_claim), prose.stated_relation),
+        read, claims=F.transform("clauses", prose.bare_claim), periods=F.transform("clauses", prose.stated_period)
+    )
+    read = computed_once(read, relations=F.transform("claims", prose.stated_relation))
+    periods, relations = F.col("periods"), F.col("relations")
+    doubts = F.transform(
+        "claims", lambda claim, at: prose.doubt_about(claim, relations[at]["owners"], periods[at], F.col("company"))
     )
     in_tables = F.transform(F.regexp_extract_all("section", F.lit(_TABLE), 0), _table_statements)
     in_fields = _field_statement(F.col("section"), F.regexp_extract("section", r"\A#+ *([^\n]*)", 1))
-    in_sentences = _sentence_statements(F.col("sentences"), F.col("periods"), F.col("relations"))
-    found = F.flatten(F.array_compact(F.concat(in_tables, F.array(in_fields, in_sentences))))
-    numbered = read.select(
-        *carried, "establishment_year", "section_pos", F.posexplode(found).alias("statement_pos", "found")
+    in_clauses = _clause_statements(F.col("clauses"), periods, relations, F.col("doubts"))
+    found = F.flatten(F.array_compact(F.concat(in_tables, F.array(in_fields, in_clauses))))
+    numbered = computed_once(read, doubts=doubts).select(
+        *carried, "founded", "section_pos", F.posexplode(found).alias("statement_pos", "found")
     )
     return numbered.selectExpr("* EXCEPT (found)", "found.*")
 
@@ -109,10 +142,10 @@ def _value(kind: Column | str) -> Column:
 def research_facts(reports: DataFrame, study: Study = STUDY) -> DataFrame:
     """One row per statement and owner in the ``text`` of each report, with the report's other columns.
 
-    ``role`` is parent or ultimate. ``status`` is ``owner``, ``no_owner`` for a period said to have none, or
-    ``unparsed`` for a sentence on ownership whose wording is not known; only that keeps its ``statement``. Sentences
-    on subsidiaries, failed bids and denied owners give nothing. A report with unparsed statements, or without rows,
-    still needs the structuring call.
+    ``role`` is parent or guo, and ``status`` is ``owner``, or ``no_owner`` for a period said to have none. Names and
+    countries are as written, and an open side of a period is null. No clause on ownership is guessed at or dropped.
+    One that gives no fact has no role, keeps its ``statement``, and says why in its status: the holding is ``denied``
+    or failed, it is that of an ``other_company``, or the wording is ``unparsed``.
     """
     carried = [name for name in reports.columns if name != "text"]
     statements = computed_once(
@@ -125,21 +158,27 @@ def research_facts(reports: DataFrame, study: Study = STUDY) -> DataFrame:
         return F.when(~text.rlike(_NO_VALUE) & ~text.isin(*study.placeholders), text)
 
     name, beside = prose.name_and_country(stated(F.col("owner")))
-    apart = F.get(F.split(_value(F.concat("role", F.lit("_country"))), r"\s*(?:[;/]|<br ?/?>)\s*"), "slot")
-    named = computed_once(owners, owner_name=name, country=F.coalesce(beside, apart))
-    status = "CASE WHEN role IS NULL THEN 'unparsed' WHEN owner_name IS NULL THEN 'no_owner' ELSE 'owner' END"
-    facts = named.select(
+    countries = F.split(_value(F.concat("role", F.lit("_country"))), r"\s*(?:;|(?<!\bN)/|<br ?/?>)\s*")
+    named = computed_once(owners, name=stated(name), country=F.coalesce(beside, F.get(countries, "slot")))
+    return named.select(
         *carried,
         "section_pos",
         "statement_pos",
         "role",
         "slot",
-        F.expr(status).alias("status"),
-        "owner_name",
-        F.when(F.col("owner_name").isNotNull(), stated(F.col("country"))).alias("owner_country"),
+        F.coalesce(_value("doubt"), F.expr("if(name IS NULL, 'no_owner', 'owner')")).alias("status"),
+        F.col("name").alias("owner"),
+        F.when(F.col("name").isNotNull(), stated(F.col("country"))).alias("country"),
         *[years.alias(name) for name, years in prose.period_years(F.col("period")).items()],
         _value("jv").try_cast("boolean").cast("int").alias("jv"),
-        "establishment_year",
+        F.coalesce(F.col("founded").try_cast("int"), whole_number(_value("founded"))).alias("establishment_year"),
+        stated(_value("international_name")).alias("company_international_name"),
         F.when(F.col("role").isNull(), F.col("statement")).alias("statement"),
     )
-    return facts.replace(dict(study.country_aliases), subset=["owner_country"])
+
+
+def distinct_facts(statements: DataFrame) -> DataFrame:
+    """A row per report and distinct role, owner and period of ``research_facts``, with the first stated country."""
+    fact = [*REPORT_KEY, "role", "owner", "start_year", "end_year"]
+    country = F.expr(f"min_by(country, if(country IS NULL, NULL, {POSITION})) AS country")
+    return statements.where("status = 'owner'").groupBy(*fact).agg(country).select(*fact[:-2], "country", *fact[-2:])

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.operators import answers, citations, panel, responses
-from ownerline.operators.research_facts import research_facts
-from ownerline.plans import formatting
+from ownerline.plans import formatting, research
 from ownerline.plans import responses as response_jobs
 from ownerline.plans.workspace import Workspace
 from ownerline.queries.inputs import registry, response_files
@@ -87,9 +86,17 @@ def unsupported_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return citations.unsupported_sources(_answers(spark, data_dir), _research(spark, data_dir))
 
 
+def _research_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = responses.stage_files(response_files(spark, data_dir), RESEARCH)
+    return research.research_texts(stored, read_for_parsing(spark, data_dir, "research_reports"))
+
+
 def extract_research_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owners, countries and periods read straight from the stored research and from the further reports."""
-    stored = responses.open_envelopes(responses.stage_files(response_files(spark, data_dir), RESEARCH))
-    # A report can follow a preamble in an item of its own, so all texts are read.
-    texts = stored.selectExpr("bigint(NULL) AS report_id", *PANEL_KEY, r"concat_ws('\n\n', texts) AS text")
-    return research_facts(texts.unionByName(read_for_parsing(spark, data_dir, "research_reports")))
+    return research.extract_facts(_research_texts(spark, data_dir), scratch_folder(spark, "facts")).rows
+
+
+def panel_from_research(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of company, year and owner from research texts alone, without any structuring call."""
+    texts, output_dir = _research_texts(spark, data_dir), scratch_folder(spark, "research-panel")
+    return research.panel_from_research(texts, registry(spark, data_dir), output_dir).rows

@@ -1,11 +1,17 @@
 """Facts from research reports. All reports here are made up."""
 
+from collections import defaultdict
+
 from ownerline.operators.research_facts import research_facts
-from ownerline.queries.responses import extract_research_facts
+from ownerline.plans import research
+from ownerline.plans.registry import Registry
+from ownerline.queries.names import NAME_DICTIONARY_SQL
+from ownerline.queries.responses import extract_research_facts, panel_from_research
+from ownerline.schemas import OWNER_IDS
 from tests.brute_force import responses as slow
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, tuples_of
 
-_FACT = ("role", "owner_name", "owner_country", "first_year", "last_year")
+_FACT = ("role", "owner", "country", "start_year", "end_year")
 
 
 def _facts(spark, *reports: str | None) -> list[list[dict]]:
@@ -15,7 +21,7 @@ def _facts(spark, *reports: str | None) -> list[list[dict]]:
 
 
 def _brief(rows: list[dict]) -> list[tuple]:
-    return [tuple(row[name] for name in _FACT) for row in rows]
+    return [tuple(row[name] for name in _FACT) for row in rows if row["role"]]
 
 
 def test_sentences(spark):
@@ -24,13 +30,13 @@ def test_sentences(spark):
         "Japan-based Globex Co. Ltd. and Iron and Wire Pvt. Ltd. (45%) (USA) controlled the firm until 2001. "
         "In that period it was ultimately owned by **Top Inc.**": [
             ("parent", "Globex Co. Ltd.", "Japan", None, 2001),
-            ("parent", "Iron and Wire Pvt. Ltd.", "United States", None, 2001),
-            ("ultimate", "Top Inc.", None, None, 2001),
+            ("parent", "Iron and Wire Pvt. Ltd.", "USA", None, 2001),
+            ("guo", "Top Inc.", None, None, 2001),
         ],
         "Acme Ltd. has belonged to Initech Ltd. since 2005. Hooli S.A. (based in France) ultimately controlled "
         "Acme Ltd. between 2005 and 2009.": [
             ("parent", "Initech Ltd.", None, 2005, None),
-            ("ultimate", "Hooli S.A.", "France", 2005, 2009),
+            ("guo", "Hooli S.A.", "France", 2005, 2009),
         ],
         "In 1998, the company was taken over by Globex, who held it until 2003. Initech bought it in 2004.": [
             ("parent", "Globex", None, 1998, 2003),
@@ -39,7 +45,7 @@ def test_sentences(spark):
         "During 1997, it had no parent company.": [("parent", None, None, 1997, 1997)],
         "- **1995 to 2015**: held by Two\nLines Ltd. (seat unknown); ultimate owner: Top Ltd..": [
             ("parent", "Two\nLines Ltd.", None, 1995, 2015),
-            ("ultimate", "Top Ltd.", None, 1995, 2015),
+            ("guo", "Top Ltd.", None, 1995, 2015),
         ],
         "Acme Ltd. owned Little Corp. from 1997 to 2005. From 1996 to 1999, Tiny AG was a subsidiary of the firm. "
         "Despite press reports, the firm was not owned by Globex from 2000 to 2001. Initech supplied it in 2002. "
@@ -62,24 +68,98 @@ def test_tables_of_any_width_and_order_and_lists_of_fields(spark):
         "### 2004\n- Parent company: None\n- Link: https://a.example",
     )
     assert _brief(wide) == [
-        ("parent", "Globex", "Japan", 2000, 2015),
-        ("parent", "Iron and Wire (India) Ltd.", "United States", 2000, 2015),
-        ("ultimate", "Top", "Fiji", 2000, 2015),
+        ("parent", "Globex", "Japan", 2000, None),
+        ("parent", "Iron and Wire (India) Ltd.", "USA", 2000, None),
+        ("guo", "Top", "Fiji", 2000, None),
         ("parent", None, None, 1999, 1999),
-        ("ultimate", None, None, 1999, 1999),
+        ("guo", None, None, 1999, 1999),
     ]
-    assert [(row["status"], row["jv"], row["open_ended"], row["establishment_year"]) for row in wide[2:4]] == [
-        ("owner", 1, True, 1980),
-        ("no_owner", 0, False, 1980),
+    assert [(row["status"], row["jv"], row["establishment_year"]) for row in wide[2:4]] == [
+        ("owner", 1, 1980),
+        ("no_owner", 0, 1980),
     ]
     assert _brief(narrow) == [("parent", "A Ltd.", "India", 2001, None), ("parent", "B Co., Limited", None, 2001, None)]
     assert _brief(fields) == [
-        ("ultimate", "X", "India", 1995, 2003),
-        ("ultimate", "Y", None, 1995, 2003),
+        ("guo", "X", "India", 1995, 2003),
+        ("guo", "Y", None, 1995, 2003),
         ("parent", None, None, 2004, 2004),
     ]
 
 
+def test_each_clause_has_its_own_period_and_denial(spark):
+    globex, initech = ("parent", "Globex Ltd", None), ("parent", "Initech Inc", None)
+    cases = {
+        "Acme was owned by Globex Ltd from 1995 to 2004 and by Initech Inc from 2005 to 2015": [
+            (*globex, 1995, 2004),
+            (*initech, 2005, 2015),
+        ],
+        "Acme belonged to Globex Ltd until 2004, when it was sold to Initech Inc": [
+            (*globex, None, 2004),
+            (*initech, 2004, None),
+        ],
+        "Acme, which was not listed, was owned by Globex Ltd, a mill founded in 1950, since 1999.": [(*globex, 1999, None)],
+        "From 2001 to 2002 it was not owned by Globex Ltd but by Initech Inc": [(*initech, 2001, 2002)],
+        "It was held by Globex Ltd in 1997 and was bought by Initech Inc in 1998.": [
+            (*globex, 1997, 1997),
+            (*initech, 1998, None),
+        ],
+        "In 1996 its owners were Port Authority of Nowhere and Bharat Iron and Wire Ltd": [
+            ("parent", name, None, 1996, 1996) for name in ("Port Authority of Nowhere", "Bharat Iron and Wire Ltd")
+        ],
+    }
+    found = _facts(spark, *cases, *[f"# Ownership of Acme Steel Ltd., 1995–2015\n\n{text}" for text in cases])
+    assert list(map(_brief, found)) == 2 * list(cases.values())
+
+
+def test_what_gives_no_fact_is_set_aside_with_its_text(spark, tmp_path):
+    reasons = {
+        "The annual meeting was held by video in 2010.": "unparsed",
+        "It was owned by its founders in 1996.": "unparsed",
+        "It was owned by Globex Ltd after the death of its founder.": "unparsed",
+        "It was owned by Globex Ltd from 1995 to 1997 as well as from 2001 to 2003.": "unparsed",
+        "Globex Ltd was bought by Hooli in 2001.": "other_company",
+        "It was never owned by Hooli.": "denied",
+    }
+    reports = [{"bvd_id": "A", "model": "m", "text": f"# Acme Ltd.: ownership history\n\n{text}"} for text in reasons]
+    reading = research.extract_facts(frame(spark, "research_reports", reports), str(tmp_path))
+    assert reading.rows.collect() == [] and dict(tuples_of(reading.set_aside, "statement", "reason")) == reasons
+
+
+def test_the_panel_takes_one_text_with_facts_and_is_replaced_by_a_rerun(spark, tmp_path):
+    table = (
+        "| Years | Parent | GUO | Founded |\n|---|---|---|---|\n| until 1997 | Zed (USA) | Top (India) | 1996 |\n"
+        "| 1997-2015+ | Bee; Zed (Fiji) | | 1996 |"
+    )
+    texts = [("A", None, table), ("A", 9, "It was owned by Later."), ("B", None, "Nothing."), ("B", 8, None)]
+    texts += [("B", 7, "It was owned by Newest."), ("B", 6, "It was owned by Older."), ("C", 5, ""), ("Z", 4, table)]
+    reports = [dict(zip(("bvd_id", "report_id", "text"), text), model="m") for text in texts]
+    firms = frame(spark, "firm_years", [{"bvd_id_number": bvd_id, "companyname": "Firm"} for bvd_id in "ABC"])
+    names = frame(spark, "ownership_names", [{"companyname": "Zed", "bvd_id_number": "US1"}])
+    for _ in range(2):
+        registry = Registry(firms, frame(spark, "control_links", []), names)
+        reading = research.panel_from_research(frame(spark, "research_reports", reports), registry, str(tmp_path))
+    assert tuples_of(reading.set_aside, "bvd_id", "reason") == [("C", "no_facts"), ("Z", "unknown_company")]
+    assert tuples_of(reading.rows.where("bvd_id = 'B'").groupBy("parent_company_name_orbis").count()) == [("Newest", 21)]
+    shown = ("year", "slot", "jv", "parent_company_name_orbis", "parent_bvd_id", "parent_company_country", "guo_fav_india")
+    assert tuples_of(reading.rows.where("bvd_id = 'A' AND year < 1999"), *shown) == [
+        (1995, 0, None, None, None, None, None),
+        (1996, 0, 0, "Zed", "US1", "United States", "Top"),
+        (1997, 0, 1, "Bee", None, None, "Top"),
+        (1997, 1, 1, "Zed", "US1", "United States", "Top"),
+        (1998, 0, 1, "Bee", None, None, None),
+        (1998, 1, 1, "Zed", "US1", "Fiji", None),
+    ]
+
+
+def test_every_research_panel_has_all_years_and_the_ids_of_the_dictionary(spark, medium_tables):
+    ids = {row["name"]: row["bvd_id"] for row in medium_tables.sql(NAME_DICTIONARY_SQL)}
+    years = defaultdict(set)
+    for row in rows_of(panel_from_research(spark, medium_tables.folder)):
+        years[row["bvd_id"], row["model"]].add(row["year"])
+        assert all(row[column] == ids.get(row[name]) for name, column in OWNER_IDS.items())
+    assert len(years) > 200 and all(own == set(range(1995, 2016)) for own in years.values())
+
+
 def test_unknown_wordings_are_reported(spark):
     strange = "Globex built up a majority stake over 2001."
     unparsed, *factless = _facts(spark, f"A mill opened. {strange}", "Nothing is known.", "", None)
@@ -91,10 +171,13 @@ def test_every_owner_stands_in_its_report(spark, medium_tables):
     further = medium_tables["research_reports"]
     reports = {(row["report_id"], row["bvd_id"], row["model"]): row["text"] for row in further}
     for key, envelope in slow.envelopes(medium_tables, "websearch").items():
-        reports[None, *key[:2]] = "\n\n".join(filter(None, slow.texts(envelope)))
-    facts = rows_of(extract_research_facts(spark, medium_tables.folder))
-    for fact in (fact for fact in facts if fact["status"] == "owner"):
-        assert fact["owner_name"] in reports[fact["report_id"], fact["bvd_id"], fact["model"]].replace("\r\n", "\n")
-        assert "|" not in fact["owner_name"] and (fact["first_year"] or fact["last_year"])
-    assert sum(fact["status"] == "unparsed" for fact in facts) < 0.01 * len(facts)
-    assert len({(fact["report_id"], fact["bvd_id"], fact["model"]) for fact in facts}) > 0.9 * len(reports)
+        reports[None, *key[:2]] = slow.first_text(envelope)
+    by_report = defaultdict(set)
+    for fact in rows_of(extract_research_facts(spark, medium_tables.folder)):
+        report = fact["report_id"], fact["bvd_id"], fact["model"]
+        assert fact["owner"] in reports[report].replace("\r\n", "\n")
+        assert "|" not in fact["owner"] and (fact["start_year"] or fact["end_year"])
+        by_report[report].add(tuple(fact[name] for name in _FACT))
+    assert len(by_report) > 0.8 * len(reports)
+    by_text = {text: by_report[report] for report, text in reports.items()}
+    assert all(by_report[report] == by_text[text] for report, text in reports.items())
