@@ -28,9 +28,14 @@ def name_words(name: Column) -> Column:
     return F.regexp_extract_all(F.replace(F.lower(name), F.lit(".")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
 
 
+def normal_words(text: Column) -> Column:
+    """A ``composed`` text without case, punctuation and legal forms; possibly empty."""
+    return F.array_join(F.filter(name_words(text), lambda word: ~word.isin(*FILLER_WORDS)), " ")
+
+
 def normal_name(name: Column) -> Column:
     """The name without case, punctuation, legal form and differences of Unicode form; possibly empty."""
-    return F.array_join(F.filter(name_words(composed(name)), lambda word: ~word.isin(*FILLER_WORDS)), " ")
+    return normal_words(composed(name))
 
 
 def character_grams(text: Column, length: int = 3) -> Column:

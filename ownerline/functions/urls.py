@@ -12,9 +12,10 @@ _URL = rf"https?://(?:[^{_STOPS}]*[^{_STOPS}.])?"
 _HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 _TAG_REST = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
 # Closing tags are often left out, so opening ones end a passage too.
-_PASSAGE_TAG = rf"(?i)</?(?:p|li|tr|div|h\d|br|title|table|ul|ol|dl|section|footer)\b{_TAG_REST}"
+_BLOCKS = r"p|li|tr|div|h\d|title|table|caption|ul|ol|dl|dt|dd|section|article|aside|nav|header|footer|blockquote|pre"
+_PASSAGE_TAG = rf"(?i)</?(?:{_BLOCKS})\b{_TAG_REST}"
 _INLINE_TAG = rf"(?i)</?(?:a|b|i|u|em|strong|span|font|small|sub|sup|mark|abbr|wbr)\b{_TAG_REST}"
-_PLAIN_TEXT = {_HIDDEN: "", r"\s+": " ", _PASSAGE_TAG: "\n", _INLINE_TAG: "", f"<{_TAG_REST}": " "}
+_PLAIN_TEXT = {_HIDDEN: "", r"\s+|&#(?:10|x0?[aA]);": " ", _PASSAGE_TAG: "\n", _INLINE_TAG: "", f"<{_TAG_REST}": " "}
 _NAMED_CHARACTERS = ",".join(f"&{name};:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
 
 
@@ -45,9 +46,9 @@ def _with_characters(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")
 
 
-def page_passages(html: Column) -> Column:
-    """The visible text of a web page, one element per paragraph, list item, heading or table row."""
+def visible_text(html: Column) -> Column:
+    """The text that a browser shows of a page, with a line per paragraph, list item, table row or other block."""
     text = html
     for markup, plain in _PLAIN_TEXT.items():
         text = F.regexp_replace(text, markup, plain)
-    return F.split(F.regexp_replace(_with_characters(text), r"\h+", " "), "\n")
+    return F.regexp_replace(_with_characters(text), r"\h+", " ")

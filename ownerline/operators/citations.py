@@ -1,31 +1,27 @@
 """The web pages that the panel's facts rest on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.functions.cells import non_empty
-from ownerline.functions.names import normal_name
-from ownerline.functions.urls import page_passages, url_host, urls_in
+from ownerline.functions.cells import non_empty, using
+from ownerline.functions.names import composed, normal_name, normal_words
+from ownerline.functions.ownership_prose import PARENT, ULTIMATE, period_years
+from ownerline.functions.urls import url_host, urls_in, visible_text
 from ownerline.operators.frames import best_row, computed_once
-from ownerline.operators.skew import never_broadcast, splittable_join
+from ownerline.operators.skew import TILE_ROWS, many_to_many_join, never_broadcast, splittable_join
 from ownerline.schemas import COMPANY_YEAR, PANEL_KEY
-from ownerline.settings import RESEARCH
+from ownerline.session import task_count
+from ownerline.settings import STAGE_TOOLS
+from ownerline.sources.scratch import materialize
 
-# What a claim's best source shows, from weakest to strongest.
-VERDICTS = ("no_sources", "unreachable", "not_mentioned", "other_years", "supported")
+CLAIM = [*COMPANY_YEAR, "role", "owner"]
 
-# A year alone, a span of years, or a span that is still open.
-_YEAR = r"(?:19|20)\d\d"
+# A year alone, a span of years, or a span that is open on one side.
+_YEAR = r"(?:18|19|20)\d\d"
 _SPAN = (
     rf"(?i)\bbetween {_YEAR} and {_YEAR}\b"
-    rf"|\b(?:since )?{_YEAR}\b(?: ?(?:-|–|—|to|until) ?(?:{_YEAR}|present)\b| onwards)?\+?"
+    rf"|\b(?:(?:since|from|until) )?{_YEAR}\b(?: ?(?:-|–|—|to|until) ?(?:{_YEAR}|present)\b| onwards)?\+?"
 )
-_SPANS = rf"""
-    transform(regexp_extract_all(passage, r'{_SPAN}', 0), span -> struct(
-        int(regexp_substr(span, r'\d{{4}}')) AS first_year,
-        if(span RLIKE r'(?i)since|present|onwards|\+', 9999,
-           int(regexp_extract(span, r'(\d{{4}})\z', 1))) AS last_year))
-"""
 
 
 def source_hosts(panel: DataFrame) -> DataFrame:
@@ -66,68 +62,119 @@ def unsupported_sources(answers: DataFrame, research: DataFrame) -> DataFrame:
 
 
 def ownership_claims(panel: DataFrame) -> DataFrame:
-    """Each stated parent of a company-year beside each URL cited for it; the URL is null if none is."""
-    stated = panel.where(non_empty("parent_company_name_orbis")).where("year IS NOT NULL")
-    owner = F.col("parent_company_name_orbis").alias("owner")
-    return stated.select(*COMPANY_YEAR, owner, F.explode_outer(urls_in(F.col("sources"))).alias("url")).distinct()
+    """Each stated parent and ultimate owner of a company-year beside each URL cited for it, or else a null URL."""
+    owners = f"stack(2, '{PARENT}', parent_company_name_orbis, '{ULTIMATE}', guo) AS (role, owner)"
+    cited = panel.where("year IS NOT NULL").withColumn("urls", urls_in(F.col("sources")))
+    stated = cited.selectExpr(*COMPANY_YEAR, "urls", owners).where(non_empty("owner"))
+    with_url = stated.select(*CLAIM, F.explode("urls").alias("url")).distinct()
+    without = stated.groupBy(*CLAIM).agg(F.expr("max(get(urls, 0)) AS url")).where("url IS NULL")
+    return with_url.union(without)
 
 
 def latest_pages(fetches: DataFrame) -> DataFrame:
-    """The ``html`` of each ``url`` from its last fetch that succeeded and had a body. Error pages prove nothing."""
-    sound = fetches.where("status BETWEEN 200 AND 299").where(non_empty("html"))
-    dated = sound.selectExpr("url", "html", "struct(fetched_at, fetch_id) AS time")
-    return best_row(dated, ["url"], "time").drop("time")
+    """``fetch_id`` and ``html`` of each URL's last fetch that had a body and status 200. Error pages prove nothing."""
+    sound = fetches.where("status = 200").where(non_empty("html")).select("url", "fetch_id", "fetched_at", "html")
+    return best_row(sound, ["url"], F.struct("fetched_at", "fetch_id")).drop("fetched_at")
 
 
-def judge_claims(claims: DataFrame, pages: DataFrame) -> DataFrame:
-    """The ``verdict`` on each claim, given the ``html`` of each cited ``url`` that could be fetched.
+def _spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), words, F.lit(" "))
 
-    A page supports a claim if one of its passages names the owner, in normal form, together with the year or a span
-    that contains it. Each owner is looked for once per page, and only in passages that have its first word.
-    """
-    pages = pages.where("html IS NOT NULL")
-    passages = pages.select("url", F.explode(page_passages(F.col("html"))).alias("passage")).where(
-        "trim(passage) <> ''"
-    )
-    passages = computed_once(passages, text=normal_name(F.col("passage")), spans=F.expr(_SPANS))
-    words = passages.selectExpr("url", "text", "spans", "explode(array_distinct(split(text, ' '))) AS word")
-    sought = computed_once(claims.select("url", "owner").distinct(), form=normal_name(F.col("owner")))
-    sought = sought.where("form <> ''").selectExpr("*", "split_part(form, ' ', 1) AS word")
-    mentions = (
-        splittable_join(never_broadcast(words), sought, ["url", "word"])
-        .where("contains(concat(' ', text, ' '), concat(' ', form, ' '))")
-        .selectExpr("url", "owner", "explode_outer(spans) AS span")
-        .groupBy("url", "owner")
-        .agg(F.expr("collect_set(span) AS spans"))
+
+def _page_words(pages: DataFrame) -> DataFrame:
+    """Each page's whole ``text`` in normal form, and its passages that are ``dated``, with their ``spans``."""
+
+    def passage(line: Column) -> Column:
+        def span(period: Column) -> Column:
+            return F.struct(*[year.alias(side) for side, year in period_years(period).items()])
+
+        spans = F.transform(F.regexp_extract_all(line, F.lit(_SPAN), 0), span)
+        return F.struct(normal_words(line).alias("text"), spans.alias("spans"))
+
+    spread = pages.repartition(task_count(pages.sparkSession), "fetch_id")
+    shown = computed_once(spread, shown=visible_text(F.col("html"))).withColumn("shown", composed(F.col("shown")))
+    passages = F.filter(F.transform(F.split("shown", "\n"), passage), lambda each: each["text"] != "")
+    return computed_once(shown, passages=passages).selectExpr(
+        "url",
+        "concat(' ', array_join(passages.text, ' '), ' ') AS text",
+        "array_distinct(filter(passages, each -> size(each.spans) > 0)) AS dated",
     )
-    visited = splittable_join(claims, pages.selectExpr("url", "true AS is_fetched").distinct(), ["url"], "left")
-    verdict = F.expr(
-        """CASE WHEN url IS NULL THEN 'no_sources' WHEN is_fetched IS NULL THEN 'unreachable'
-                WHEN spans IS NULL THEN 'not_mentioned'
-                WHEN exists(spans, span -> span.first_year <= year AND year <= span.last_year) THEN 'supported'
-                ELSE 'other_years' END"""
+
+
+def _mentions(sought: DataFrame, pages: DataFrame, tile_rows: int) -> DataFrame:
+    """Each ``url`` and ``name`` where the page mentions the name, with the ``spans`` of the passages that do.
+
+    A page meets its names in tiles, so a page that very many companies cite is searched by many tasks. Only names
+    whose first word is on the page are looked for.
+    """
+    forms = computed_once(sought, form=normal_name(F.col("name"))).where("form <> ''")
+    counted = splittable_join(forms, sought.groupBy("url").count(), ["url"])
+    tiles = counted.groupBy("url", F.expr(f"pmod(hash(name), ceil(count / {tile_rows})) AS tile")).agg(
+        F.expr("collect_list(struct(name, form, split_part(form, ' ', 1) AS first_word)) AS names")
     )
-    judged = splittable_join(visited, mentions, ["url", "owner"], "left").withColumn("verdict", verdict)
-    best = f"max(struct(array_position(array{VERDICTS}, verdict), verdict, url)) AS best"
-    return judged.groupBy(*COMPANY_YEAR, "owner").agg(F.expr(best), F.expr("count(url) AS urls")).selectExpr(
-        *COMPANY_YEAR, "owner", "best.verdict", "urls", "if(best.verdict = 'supported', best.url, NULL) AS support_url"
+
+    def mentioned(first_words: Column) -> Column:
+        def is_on_page(name: Column) -> Column:
+            return F.array_contains(first_words, name["first_word"]) & F.col("text").contains(_spaced(name["form"]))
+
+        def with_spans(name: Column) -> Column:
+            passages = F.filter("dated", lambda passage: _spaced(passage["text"]).contains(_spaced(name["form"])))
+            return F.struct(name["name"].alias("name"), F.array_distinct(F.flatten(passages["spans"])).alias("spans"))
+
+        return F.transform(F.filter("names", is_on_page), with_spans)
+
+    found = using(F.array_intersect(F.split("text", " "), "names.first_word"), mentioned)
+    return splittable_join(never_broadcast(tiles), _page_words(pages), ["url"]).select("url", F.inline(found))
+
+
+def judge_claims(panel: DataFrame, pages: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+    """The ``fetch_id`` and ``verdict`` for each claim of the panel and each URL cited for it.
+
+    ``pages`` has one ``fetch_id`` and ``html`` for each ``url`` that could be fetched. A page mentions a name if its
+    visible text has the name's words in a row, both in normal form. The first verdict that applies counts:
+
+    * ``uncited``: the claim has no URL.
+    * ``unreachable``: there is no page.
+    * ``off_topic``: the page mentions none of the company's names in the panel.
+    * ``owner_absent``: it does not mention the owner.
+    * ``supported``: one of its passages mentions the owner, in any role, and a period that includes the year.
+    * ``year_unconfirmed`` otherwise.
+    """
+    claims = materialize(splittable_join(ownership_claims(panel), pages.select("url", "fetch_id"), ["url"], "left"))
+    fetched = claims.where("fetch_id IS NOT NULL")
+    own_names = panel.where(non_empty("company_name")).selectExpr("bvd_id", "company_name AS name").distinct()
+    topics = many_to_many_join(fetched.select("bvd_id", "url").distinct(), own_names, ["bvd_id"])
+    sought = topics.select("url", "name").union(fetched.select("url", "owner")).distinct()
+    mentions = materialize(_mentions(sought, pages, tile_rows))
+
+    on_topic = splittable_join(topics, mentions, ["url", "name"]).selectExpr("bvd_id", "url", "true AS is_on_topic")
+    judged = splittable_join(claims, on_topic.distinct(), ["bvd_id", "url"], "left")
+    judged = splittable_join(judged, mentions.withColumnRenamed("name", "owner"), ["url", "owner"], "left")
+    includes_year = "year BETWEEN coalesce(span.start_year, year) AND coalesce(span.end_year, year)"
+    return judged.selectExpr(
+        *CLAIM,
+        "url",
+        "fetch_id",
+        f"""CASE WHEN url IS NULL THEN 'uncited' WHEN fetch_id IS NULL THEN 'unreachable'
+                 WHEN is_on_topic IS NULL THEN 'off_topic' WHEN spans IS NULL THEN 'owner_absent'
+                 WHEN exists(spans, span -> {includes_year}) THEN 'supported'
+                 ELSE 'year_unconfirmed' END AS verdict""",
     )
 
 
 def doubted_panels(verdicts: DataFrame) -> DataFrame:
-    """A request to redo the research of each panel with a claim that its own, reachable sources do not bear out."""
-    doubted = "verdict IN ('not_mentioned', 'other_years')"
-    panels = verdicts.groupBy(*PANEL_KEY).agg(
-        F.expr("count(*) AS claims"),
-        F.expr("count_if(verdict = 'supported') AS supported"),
-        F.expr(f"count_if({doubted}) AS doubted"),
-        F.expr(f"min(if({doubted}, struct(year, owner), NULL)) AS first"),
+    """Refresh requests for each panel with a claim that has a fetched page, but none that supports it.
+
+    Both stages are asked for, since new research alone would leave the doubted answer in use.
+    """
+    claims = verdicts.where("fetch_id IS NOT NULL").groupBy(*CLAIM).agg(F.expr("any(verdict = 'supported') AS holds"))
+    panels = claims.where("NOT holds").groupBy(*PANEL_KEY).agg(
+        F.expr("count(*) AS doubted"), F.expr("min(struct(year, owner)) AS first")
     )
-    return panels.where("doubted > 0").selectExpr(
+    return panels.withColumn("stage", F.explode(F.lit(list(STAGE_TOOLS)))).selectExpr(
+        "xxhash64(bvd_id, model, stage) AS request_id",
         *PANEL_KEY,
-        f"'{RESEARCH}' AS stage",
-        "concat('sources do not show ', first.owner, ' as owner in ', first.year) AS note",
-        "claims",
-        "supported",
-        "doubted",
+        "stage",
+        "convert_timezone('UTC', localtimestamp()) AS requested_at",
+        "concat(doubted, ' unsupported, the first: ', first.owner, ' as owner in ', first.year) AS note",
     )

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from ownerline.operators.citations import doubted_panels, judge_claims, ownership_claims
 from ownerline.operators.quality import review_sample
-from ownerline.operators.remote import Pace, call_in_batches
+from ownerline.operators.remote import OUTCOME, Pace, call_in_batches
 from ownerline.operators.skew import splittable_join
 from ownerline.schemas import PANEL_KEY
 from ownerline.sources.ledger import Ledger, publish_table
+from ownerline.sources.receipts import recover_receipts
 from ownerline.sources.scratch import materialize
 from ownerline.sources.web import PageClient
 
@@ -31,23 +32,26 @@ def draw_review_sample(release: DataFrame, output_dir: str, seed: int = 0) -> Da
 
 def fetch_cited_pages(release: DataFrame, output_dir: str, fetch=PageClient(), pace: Pace = Pace()) -> DataFrame:
     """Visit each cited URL that the table ``pages`` does not hold yet; returns all pages fetched so far."""
-    archive = Ledger(release.sparkSession, f"{output_dir}/pages", PAGES)
-    cited = ownership_claims(release).select("url").dropna().distinct()
-    unvisited = cited.join(archive.read().where("error IS NULL"), "url", "left_anti")
+    archive, receipts = Ledger(release.sparkSession, f"{output_dir}/pages", PAGES), f"{output_dir}/receipts"
     append = archive.appender()
 
+    def unvisited(urls: DataFrame) -> DataFrame:
+        return urls.join(archive.read().where("html <> ''"), "url", "left_anti")
+
     def store(fetched: DataFrame) -> None:
-        append(fetched.selectExpr("url", "result AS html", "error", "localtimestamp() AS fetched_at"))
+        append(fetched.selectExpr("url", "result AS html", "error", "finished_at AS fetched_at"))
 
-    call_in_batches(unvisited, fetch, pace, ["url"], store, PAGES_PER_COMMIT)
-    return archive.read().where("error IS NULL")
+    recover_receipts(release.sparkSession, receipts, f"url string, {OUTCOME}", lambda left: store(unvisited(left)))
+    cited = ownership_claims(release).select("url").dropna().distinct()
+    call_in_batches(unvisited(cited), fetch, pace, ["url"], store, PAGES_PER_COMMIT, receipts)
+    return archive.read().where("html <> ''").selectExpr("url", "xxhash64(url, fetched_at) AS fetch_id", "html")
 
 
 def verify_source_claims(release: DataFrame, pages: DataFrame, output_dir: str) -> SourceCheck:
-    """Judge every stated parent against the cited ``pages``, writing ``claim_verdicts`` and ``refresh_requests``.
+    """Judge every stated owner against the cited ``pages``, writing ``claim_verdicts`` and ``refresh_requests``.
 
-    The requests can be handed to ``refresh_companies`` as they are.
+    The pages come from ``fetch_cited_pages``, or are the ``latest_pages`` of stored fetches. The requests can be
+    handed to ``refresh_companies`` as they are.
     """
-    claims = materialize(ownership_claims(release))
-    verdicts = publish_table(judge_claims(claims, pages), f"{output_dir}/claim_verdicts")
+    verdicts = publish_table(judge_claims(release, pages), f"{output_dir}/claim_verdicts")
     return SourceCheck(verdicts, publish_table(doubted_panels(verdicts), f"{output_dir}/refresh_requests"))

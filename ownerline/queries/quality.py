@@ -148,7 +148,7 @@ def review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 
 
 def verify_source_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh requests for the panels with a parent that the stored fetches of their cited pages do not bear out."""
+    """Whether the stored fetch of each cited page bears out the owner that the panel states for that year."""
     published, fetches = (read_table(spark, data_dir, name) for name in ("panel_release", "source_pages"))
     check = checking.verify_source_claims(published, citations.latest_pages(fetches), scratch_folder(spark, "claims"))
-    return check.refresh_requests
+    return check.verdicts

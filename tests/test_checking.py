@@ -4,15 +4,30 @@ import math
 from collections import Counter, defaultdict
 
 from ownerline.operators.calls import latency_quantiles
-from ownerline.operators.citations import judge_claims, latest_pages, ownership_claims
+from ownerline.operators.citations import judge_claims
 from ownerline.operators.quality import review_sample
 from ownerline.operators.remote import Pace
 from ownerline.plans.checking import draw_review_sample, fetch_cited_pages, verify_source_claims
+from ownerline.plans.incremental import refresh_companies
+from ownerline.plans.registry import Registry
+from ownerline.plans.responders import ReplayResponder
+from ownerline.plans.workspace import Workspace
 from ownerline.queries import calls, quality, responses
+from ownerline.schemas import REFRESH_REQUESTS
 from ownerline.sources.ledger import read_published
-from ownerline.sources.tables import read_table
 from tests.brute_force import responses as slow
-from tests.support import Tables, assert_same_rows, frame, rows_of, tuples_of
+from tests.brute_force.pages import verdicts
+from tests.support import (
+    Tables,
+    answer_response,
+    answer_row,
+    assert_same_rows,
+    frame,
+    response,
+    response_file,
+    rows_of,
+    tuples_of,
+)
 
 
 def test_the_sample_has_the_exact_share_of_every_stratum(spark, tables, tmp_path):
@@ -93,51 +108,64 @@ def test_unsupported_sources(spark, tables):
     assert_same_rows(responses.unsupported_sources(spark, tables.folder), expected)
 
 
-def test_claims_are_judged_by_their_best_source(spark, tmp_path):
-    # Made-up pages on reserved example hosts.
+def test_verdicts_agree_with_an_html_parser(spark, medium_tables):
+    assert_same_rows(quality.verify_source_claims(spark, medium_tables.folder), verdicts(medium_tables))
+
+
+def test_each_cited_page_is_judged_and_a_doubted_panel_is_mended_by_its_refresh(spark, tmp_path):
+    # Made-up pages on reserved example hosts, and made-up replies.
+    good, parked, gone = (f"https://{host}.example" for host in ("a", "b", "c"))
     pages = {
-        "https://a.example": "<p>MÜLLER &amp; Sons\n<b>Limited</b> owned it from 1995 to 1997.</p>"
+        good: "<h1>Acme</h1><p>MÜLLER &amp;<br>Sons\n<b>Limited</b> owned it from 1995 to 1997.</p>"
         "<p>A mill opened in 2001.</p><script>Hidden Ltd. 1996</script><li>Since 2005: Globex</li>",
+        parked: "<p>Globex, since 1990</p>",
     }
     claims = [
-        ("A", 1996, "Müller and Sons Ltd.", "https://gone.example, https://a.example", "supported"),
-        ("A", 2010, "Globex Inc.", "https://a.example", "supported"),
-        ("B", 1996, "Hidden Ltd.", "https://a.example", "not_mentioned"),
-        ("B", 2001, "Müller & Sons", "https://a.example", "other_years"),
-        ("B", 2006, "Globe", "https://a.example", "not_mentioned"),
-        ("C", 1996, "Globex", "https://gone.example", "unreachable"),
-        ("C", 1997, "Globex", None, "no_sources"),
+        ("A", 1996, "Müller and Sons Ltd.", f"{gone}, {good}", ["supported", "unreachable"]),
+        ("A", 2010, "Globex Inc.", f"{good} {parked}", ["off_topic", "supported"]),
+        ("A", 2010, "Globex Inc.", None, []),
+        ("B", 1996, "Hidden Ltd.", good, ["owner_absent"]),
+        ("B", 2001, "Müller & Sons", good, ["year_unconfirmed"]),
+        ("B", 2006, "Globe", good, ["owner_absent"]),
+        ("C", 1996, "Globex", gone, ["unreachable"]),
+        ("C", 1997, "Globex", None, ["uncited"]),
     ]
-    columns = ("bvd_id", "year", "parent_company_name_orbis", "sources")
-    panel = frame(spark, "panel_release", [dict(zip(columns, claim), model="gpt-5") for claim in claims * 2])
+    columns, fixed = ("bvd_id", "year", "guo", "sources"), {"model": "gpt-5", "company_name": "Acme Ltd."}
+    panel = frame(spark, "panel_release", [dict(zip(columns, claim), **fixed) for claim in claims * 2])
     fetched = fetch_cited_pages(panel, str(tmp_path), lambda request: pages[request["url"]], Pace(calls_per_minute=1e6))
 
     check = verify_source_claims(panel, fetched, str(tmp_path))
 
-    assert tuples_of(check.verdicts, "bvd_id", "year", "verdict") == [(*claim[:2], claim[4]) for claim in claims]
-    assert tuples_of(check.refresh_requests, "bvd_id", "stage", "note", "doubted") == [
-        ("B", "websearch", "sources do not show Hidden Ltd. as owner in 1996", 3)
-    ]
+    expected = [(*claim[:2], verdict) for claim in claims for verdict in claim[4]]
+    for judged in (check.verdicts, judge_claims(panel, fetched, tile_rows=2)):
+        assert tuples_of(judged, "bvd_id", "year", "verdict") == expected
+    assert check.refresh_requests.dtypes == list(REFRESH_REQUESTS.items())
+    stored = [response_file("B", "json", answer_response(answer_row(year=1996, GUO="Hidden Ltd.")))]
+    workspace = Workspace(spark, f"{tmp_path}/state", frame(spark, "response_files", stored))
+    replies = {"websearch": response("A report."), "json": answer_response(answer_row(year=1996, GUO="Müller"))}
+    log = [{"bvd_id": "B", "model": "gpt-5", "stage": stage, "response": body} for stage, body in replies.items()]
+    firms = frame(spark, "firm_years", [{"bvd_id_number": bvd_id} for bvd_id in "ABC"])
+    registry = Registry(firms, frame(spark, "control_links", []), frame(spark, "ownership_names", []))
+    refresh_companies(workspace, registry, check.refresh_requests, ReplayResponder(frame(spark, "model_calls", log)))
+    assert tuples_of(workspace.outcomes.read(), "bvd_id", "calls") == [("B", 2)]
+    assert tuples_of(workspace.panels.read(), "guo") == [("Müller",)]
 
 
 def test_stored_fetches_are_read_as_a_browser_shows_them(spark, tmp_path):
     # Made-up fetches of one page: an old one, the current one, and a later error page.
     page = (
+        "<h1>Acme</h1>"
         "<P>Held 1995&#8211;1996 by M&uuml;l<b>ler</b>&nbsp;&#x26; S&#246;hne<p>Globex made a bid.<p>In 1999, rain."
         "<a title='a > Initech 1995'>Home</a><!-- Initech 1995 -->"
     )
     bodies = [(200, "Globex, 1999"), (200, page), (404, "Initech, 1995"), (200, "")]
-    verdicts = [
-        (1995, "Initech", "not_mentioned"), (1996, "Müller & Söhne", "supported"), (1999, "Globex", "other_years")
+    expected = [
+        (1995, "Initech", "owner_absent"), (1996, "Müller & Söhne", "supported"), (1999, "Globex", "year_unconfirmed")
     ]
-    cited = {"bvd_id": "A", "model": "gpt-5", "sources": "https://a.example"}
+    cited = {"bvd_id": "A", "model": "gpt-5", "company_name": "Acme", "sources": "https://a.example"}
     tables = Tables.write(
         tmp_path,
         source_pages=[{"url": cited["sources"], "status": status, "html": html} for status, html in bodies],
-        panel_release=[cited | {"year": year, "parent_company_name_orbis": owner} for year, owner, _ in verdicts],
+        panel_release=[cited | {"year": year, "parent_company_name_orbis": owner} for year, owner, _ in expected],
     )
-    panel, fetches = (read_table(spark, tables.folder, name) for name in ("panel_release", "source_pages"))
-    judged = judge_claims(ownership_claims(panel), latest_pages(fetches))
-    assert tuples_of(judged, "year", "owner", "verdict") == verdicts
-    requests = quality.verify_source_claims(spark, tables.folder)
-    assert tuples_of(requests, "claims", "supported", "doubted") == [(3, 1, 2)]
+    assert tuples_of(quality.verify_source_claims(spark, tables.folder), "year", "owner", "verdict") == expected
