@@ -10,14 +10,24 @@ from ownerline.operators.citations import latest_pages
 from ownerline.operators.frames import empty_frame
 from ownerline.operators.release import as_release, files_as_release
 from ownerline.operators.remote import Pace
-from ownerline.plans import checking, enrichment, formatting, incremental, master, release, responses
+from ownerline.plans import (
+    checking,
+    deletions,
+    enrichment,
+    formatting,
+    incremental,
+    master,
+    release,
+    research,
+    responses,
+)
 from ownerline.plans.registry import AnyRegistry, MasterRegistry, Registry
 from ownerline.plans.responders import ReplayResponder, Responder, ServiceResponder
 from ownerline.plans.workspace import Workspace
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import INPUT_TABLES
 from ownerline.session import session_builder
-from ownerline.settings import DEFAULT_MODEL, STUDY, Study
+from ownerline.settings import DEFAULT_MODEL, RESEARCH, STUDY, Study
 from ownerline.sources.company_files import write_company_files
 from ownerline.sources.tables import read_input, read_table, stream_table, write_table
 from ownerline.sources.web import ModelClient
@@ -44,10 +54,13 @@ _OPTIONS = {
     "ownership_names": {"help": "name and ID pairs, as Parquet or .dta"},
     "response_files": {"help": "a folder of one JSON file per response"},
     "panel_files": {"help": "a folder of one CSV file per company and model"},
+    "response_files_inventory": {"help": "Parquet with the file_name of each response file, to spare listing them"},
+    "panel_files_inventory": {"help": "Parquet with the file_name of each panel file, to spare listing them"},
     "panel_release": {"help": "the published panel, as Parquet"},
     "refresh_requests": {"help": "the stages to redo, as Parquet"},
     "model_calls": {"help": "the service's call log as Parquet; jobs that call the model replay it"},
     "source_pages": {"help": "stored fetches of the cited pages as Parquet, to use instead of the web"},
+    "research_reports": {"help": "further research texts, as Parquet"},
     "run": {"type": int, "help": "only the calls of the run with this number"},
     "workspace": {"help": "the folder that keeps responses and panels between runs"},
     "output": {"help": "the folder to publish into"},
@@ -68,9 +81,11 @@ _FIRMS = ("firm_years",)
 _RAW = (*_FIRMS, "control_links")
 _COMPANIES = (*_RAW, "master", "no_null_matches")
 _STORED = ("response_files", "panel_files")
+_TEXTS = ("response_files", "research_reports")
 _STUDY = ("country", "first_year", "last_year")
 _PACE = ("calls_per_minute", "tasks")
-_CALLING = ("model", "model_calls", "endpoint", "key_variable", *_PACE, *_STORED, *_STUDY)
+_SERVICE = ("model_calls", "endpoint", "key_variable", *_PACE)
+_CALLING = ("model", *_SERVICE, *_STORED, *_STUDY)
 
 
 class _Arguments:
@@ -83,8 +98,10 @@ class _Arguments:
         return getattr(self._options, name, None)
 
     def table(self, name: str) -> DataFrame:
-        path = getattr(self, name)
-        return read_input(self.spark, path, name) if path else empty_frame(self.spark, INPUT_TABLES[name])
+        path, inventory = getattr(self, name), getattr(self, f"{name}_inventory")
+        if not path:
+            return empty_frame(self.spark, INPUT_TABLES[name])
+        return read_input(self.spark, path, name, self.spark.read.parquet(inventory) if inventory else None)
 
     @cached_property
     def state(self) -> Workspace:
@@ -186,6 +203,13 @@ def _redo(given: _Arguments) -> None:
     _print_formatted(formatting.redo_replaced(workspace, given.registry(_FIRMS), files, given.study()))
 
 
+def _recall(given: _Arguments) -> None:
+    """Call again the stages whose response files you have deleted, and replace those companies' panels."""
+    folders = (given.workspace, given.response_files)
+    redone = deletions.redo_deleted(given.spark, *folders, given.registry(), given.responder(), given.study())
+    _tally(redone, "status", "reason")
+
+
 def _run(given: _Arguments) -> None:
     """Research, structure and format the companies that have no panel."""
     run = incremental.run_incremental(*given.for_calls(), given.model, given.limit, given.study())
@@ -251,6 +275,24 @@ def _extend(given: _Arguments) -> None:
     _tally(release.extend_registry(*inputs, given.output, given.model, given.study()), "origin", "disputed")
 
 
+def _research_texts(given: _Arguments) -> DataFrame:
+    return research.research_texts(given.state.current_responses(RESEARCH), given.table("research_reports"))
+
+
+def _facts(given: _Arguments) -> None:
+    """Read owners and periods from the stored research, without any call."""
+    reading = research.extract_facts(_research_texts(given), given.output)
+    print(f"{reading.rows.count()} facts written; statements set aside:")
+    _tally(reading.set_aside, "reason")
+
+
+def _draft(given: _Arguments) -> None:
+    """Publish a panel from the stored research alone, without the structuring call."""
+    reading = research.panel_from_research(_research_texts(given), given.registry(_FIRMS), given.output, given.study())
+    print(f"{reading.rows.count()} panel rows written; companies set aside:")
+    _tally(reading.set_aside, "reason")
+
+
 def _sample(given: _Arguments) -> None:
     """Draw company panels whose sources are to be checked by hand."""
     _tally(checking.draw_review_sample(given.table("panel_release"), given.output, given.seed), "model", "stratum")
@@ -275,6 +317,7 @@ _JOBS = {
     "structure": (_structure, ("workspace",), (*_COMPANIES, "company", *_CALLING)),
     "format": (_format, ("workspace", "ownership_names"), (*_FIRMS, "master", "model", "company", *_STORED, *_STUDY)),
     "redo": (_redo, ("workspace", "ownership_names", "response_files"), (*_FIRMS, "master", *_STUDY)),
+    "recall": (_recall, ("workspace", "ownership_names", "response_files"), (*_COMPANIES, *_SERVICE, *_STUDY)),
     "run": (_run, ("workspace", "ownership_names"), (*_COMPANIES, "limit", *_CALLING)),
     "refresh": (_refresh, ("workspace", "ownership_names", "refresh_requests"), (*_COMPANIES, *_CALLING)),
     "cost": (_cost, ("workspace",), ("run",)),
@@ -285,6 +328,8 @@ _JOBS = {
     "update": (_update, ("panel_release", "panel_files", "output"), ()),
     "backfill": (_backfill, ("panel_release", "ownership_names", "output"), ()),
     "extend": (_extend, (*_RAW, "ownership_names", "panel_release", "output"), ("panel_files", "model", *_STUDY)),
+    "facts": (_facts, ("workspace", "output"), _TEXTS),
+    "draft": (_draft, ("workspace", "ownership_names", "output"), (*_FIRMS, "master", *_TEXTS, *_STUDY)),
     "sample": (_sample, ("panel_release", "output"), ("seed",)),
     "verify": (_verify, ("panel_release", "output"), ("source_pages", *_PACE)),
 }
@@ -316,7 +361,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, required, optional) in _JOBS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for option in (*required, *optional):
+        # A job that looks for deleted files must see the folder as it is.
+        folders = [] if job is _recall else [option for option in (*required, *optional) if option in _STORED]
+        for option in (*required, *optional, *(f"{folder}_inventory" for folder in folders)):
             command.add_argument(_flag(option), required=option in required, **_OPTIONS[option])
 
     command = commands.add_parser("follow", help=_follow.__doc__, description=_follow.__doc__)
