@@ -6,7 +6,9 @@ a value and the cheapest segmentation is a shortest path.
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 from math import inf, log2
 from typing import NamedTuple
@@ -43,8 +45,8 @@ _DATES = [(re.compile(_YEAR), 200)] + [
 # Choosing one of the five patterns for a segment.
 SEGMENT_BITS = log2(5)
 _SHORTEST_PATTERN = 3
-# Longer walks and repeating units are still read, as several segments.
-_LONGEST_WALK, _LONGEST_UNIT = 32, 32
+# Going on with a walk instead of ending it.
+WALK_ON_BITS = 0.25
 
 
 class Segment(NamedTuple):
@@ -67,17 +69,73 @@ def _dates(value: str, start: int) -> Iterator[Segment]:
             yield Segment(start, found.end(), "date", log2(count) + 2 * any(found.groups()))
 
 
-def _walks(value: str, start: int) -> Iterator[Segment]:
-    """Runs of neighbouring keys. They cost a first key and a length, a direction per turn, and a bit per shift."""
-    bits, direction = log2(len(_KEYS)), None
-    for end in range(start + 2, min(start + _LONGEST_WALK, len(value)) + 1):
-        before, key = _KEYS.get(value[end - 2]), _KEYS.get(value[end - 1])
-        if not before or not key or (step := (key[0] - before[0], key[1] - before[1])) not in _KEY_STEPS:
-            return
-        bits += log2(len(_KEY_STEPS)) * (step != direction) + (key[2] != before[2])
-        direction = step
-        if end - start >= _SHORTEST_PATTERN:
-            yield Segment(start, end, "walk", bits + log2(end - start))
+def _key_step(value: str, place: int) -> tuple[tuple[int, int], bool] | None:
+    """The direction to the key at a place from the one before, and whether shift changes; None unless they touch."""
+    before, key = place > 0 and _KEYS.get(value[place - 1]), _KEYS.get(value[place])
+    if before and key and (step := (key[0] - before[0], key[1] - before[1])) in _KEY_STEPS:
+        return step, key[2] != before[2]
+    return None
+
+
+def _walked_on(value: str, place: int, walk: Segment | None, cheapest: array) -> Segment | None:
+    """The best walk over neighbouring keys up to and including a place, given the best one up to the place before.
+
+    A walk costs a first key, a direction at its start and at each turn, a bit per shift, and a little per key.
+    """
+    if not (last := _key_step(value, place)) or not (earlier := _key_step(value, place - 1)):
+        return None
+    fresh = Segment(place - 2, place, "walk", log2(len(_KEYS) * len(_KEY_STEPS)) + earlier[1] + WALK_ON_BITS)
+    best = min(fresh, walk or fresh, key=lambda segment: cheapest[segment.start] + segment.bits)
+    further = log2(len(_KEY_STEPS)) * (last[0] != earlier[0]) + last[1] + WALK_ON_BITS
+    return Segment(best.start, place + 1, "walk", best.bits + further)
+
+
+def _periodic_stretches(value: str) -> list[tuple[int, int, int]]:
+    """The start, end and smallest period of every maximal stretch that is at least two periods long.
+
+    Such a stretch has a multiple of its period among its first places, so only those are tried. One that lies in a
+    known stretch whose period divides this one could only find that stretch again.
+    """
+    stretches, known_at = {}, [None] * len(value)
+    for period in range(1, len(value) // 2 + 1):
+        place = 0
+        while place + period < len(value):
+            known, end = known_at[place], 0
+            if known and period % known[2] == 0 and place + period < known[1]:
+                end = known[1]
+            elif value[place] == value[place + period]:
+                start, end = place, place + period
+                while start > 0 and value[start - 1] == value[start - 1 + period]:
+                    start -= 1
+                while end < len(value) and value[end] == value[end - period]:
+                    end += 1
+                if end - start >= 2 * period and (start, end) not in stretches:
+                    stretches[start, end] = start, end, period
+                    known_at[start:end] = [stretches[start, end]] * (end - start)
+            place = max(place + period, end - end % period)
+    return sorted(stretches.values())
+
+
+class _Repeats:
+    """The repeats within one periodic stretch. Each costs the first unit, where in a unit it begins, and a count.
+
+    Of the possible starts for an end, a later one that is no better now never will be, as its count grows faster.
+    """
+
+    def __init__(self, start: int, end: int, period: int, unit_bits: float):
+        self.start, self.end, self._period, self._unit_bits = start, end, period, unit_bits
+        self._starts: dict[int, list[int]] = {}
+
+    def up_to(self, end: int, cheapest: array) -> Segment:
+        """The best repeat that ends here. Ends must be asked for one after the other."""
+        phase, best, kept = (end - self.start) % self._period, inf, []
+        for start in (*self._starts.get(phase, ()), end - 2 * self._period):
+            if (total := cheapest[start] + log2(end - start)) < best:
+                best = total
+                kept.append(start)
+        self._starts[phase] = kept
+        bits = self._unit_bits + log2(self._period if phase else 1) + log2((end - kept[-1]) // self._period)
+        return Segment(kept[-1], end, "repeat", bits)
 
 
 class Guesser:
@@ -99,34 +157,23 @@ class Guesser:
                 disguise = usual.get(written, len(written)) + sum(ord(each) in _LOOKALIKES for each in written)
                 yield Segment(start, end, "word", log2(self._ranks[word]) + disguise)
 
-    def _repeats(self, value: str, start: int) -> Iterator[Segment]:
-        """A repeat costs its unit and a count. Only the first unit of a run starts one, which keeps the work linear."""
-        second = start
-        while (second := value.find(value[start], second + 1, start + _LONGEST_UNIT + 1)) > 0:
-            unit = value[start:second]
-            if not value.startswith(unit, second) or value.endswith(unit, 0, start) or unit in (2 * unit)[1:-1]:
-                continue
-            unit_bits, count = self.bits(unit) - SEGMENT_BITS, 1
-            while value.startswith(unit, start + count * len(unit)):
-                count += 1
-                yield Segment(start, start + count * len(unit), "repeat", unit_bits + log2(count))
-
-    def patterns(self, value: str, start: int) -> Iterator[Segment]:
-        """Every reading, other than brute force, of a stretch that begins at ``start``."""
-        for finder in (self._words, _dates, self._repeats, _walks):
-            yield from finder(value, start)
-
     def segmentation(self, value: str) -> list[Segment]:
         """The cheapest segments that spell the whole value. Each costs its bits and ``SEGMENT_BITS``."""
         # For each end, the cost of its cheapest reading and that reading's last segment. A value can be megabytes long.
         cheapest = array("d", [0]) + array("d", [inf]) * len(value)
         last_start, last_pattern = array("q", [0]) * len(cheapest), [""] * len(cheapest)
-        forced = Segment(0, 0, "brute_force", 0.0)
+        forced, walk, repeats, due = Segment(0, 0, "brute_force", 0.0), None, [], defaultdict(list)
+        unit_bits = cache(lambda unit: self.bits(unit) - SEGMENT_BITS)
+        for start, end, period in _periodic_stretches(value):
+            due[start + 2 * period].append(_Repeats(start, end, period, unit_bits(value[start : start + period])))
         for place, character in enumerate(value):
             if cheapest[place] < cheapest[forced.start] + forced.bits:
                 forced = Segment(place, place, "brute_force", 0.0)
             forced = Segment(forced.start, place + 1, "brute_force", forced.bits + character_bits(character))
-            for start, end, pattern, bits in chain(self.patterns(value, place), [forced]):
+            walk = _walked_on(value, place, walk, cheapest)
+            repeats = [stretch for stretch in repeats if place < stretch.end] + due.pop(place + 1, [])
+            ending_here = [*(stretch.up_to(place + 1, cheapest) for stretch in repeats), walk or forced, forced]
+            for start, end, pattern, bits in chain(self._words(value, place), _dates(value, place), ending_here):
                 if (total := cheapest[start] + SEGMENT_BITS + bits) < cheapest[end]:
                     cheapest[end], last_start[end], last_pattern[end] = total, start, pattern
         path, end = [], len(value)

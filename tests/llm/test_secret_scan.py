@@ -4,6 +4,9 @@ import hashlib
 import re
 import tracemalloc
 from functools import cache
+from itertools import pairwise
+from math import inf, log2, nan
+from random import Random
 
 import pytest
 from hypothesis import given
@@ -11,8 +14,9 @@ from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from ownerline.llm import queries
-from ownerline.llm.guess_cost import SEGMENT_BITS, Guesser, character_bits
-from ownerline.llm.secret_scan import frequent_words, scan_secrets
+from ownerline.llm.byte_bpe import tokenizer_file
+from ownerline.llm.guess_cost import COMMON_PASSWORDS, SEGMENT_BITS, WALK_ON_BITS, Guesser, character_bits
+from ownerline.llm.secret_scan import scan_secrets, vocabulary_words
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, unordered
 
 GUESSER = Guesser(["horse", "battery"])
@@ -33,21 +37,56 @@ def test_each_pattern_is_recognised(value, reading):
     assert [(value[part.start : part.end], part.pattern) for part in GUESSER.segmentation(value)] == reading
 
 
-@examples(deadline=None)
-@given(st.lists(st.sampled_from(["horse", "H0rse", "1999", "0101", "asd", "f", "ab", "a", "é", "#"]), max_size=7))
-def test_no_segmentation_is_cheaper(parts):
-    value = "".join(parts)
+def _walk_bits(piece: str) -> float:
+    """The cost of a piece as a walk over the keys that the test's values use."""
+    columns = {"a": 0, "s": 1, "d": 2, "f": 3, "9": 10, "0": 11}
+    steps = [columns.get(key.lower(), nan) - columns.get(before.lower(), nan) for before, key in pairwise(piece)]
+    if len(piece) < 3 or any(abs(step) != 1 for step in steps):
+        return inf
+    turns, shifts = (sum(a != b for a, b in pairwise(each)) for each in (steps, list(map(str.isupper, piece))))
+    return log2(94) + (1 + turns) * log2(6) + shifts + WALK_ON_BITS * len(steps)
 
-    @cache
-    def cheapest_from(start: int) -> float:
-        if start == len(value):
-            return 0.0
-        forced = [(end, sum(map(character_bits, value[start:end]))) for end in range(start + 1, len(value) + 1)]
-        patterns = [(part.end, part.bits) for part in GUESSER.patterns(value, start)]
-        return min(SEGMENT_BITS + bits + cheapest_from(end) for end, bits in forced + patterns)
 
-    assert GUESSER.bits(value) == pytest.approx(cheapest_from(0))
-    assert "".join(value[part.start : part.end] for part in GUESSER.segmentation(value)) == value
+@cache
+def _by_trying_every_piece(value: str) -> float:
+    known = {"xmz": log2(len(COMMON_PASSWORDS) + 1), "Xmz": log2(len(COMMON_PASSWORDS) + 1) + 1}
+
+    def readings(start: int, end: int):
+        piece = value[start:end]
+        yield from (sum(map(character_bits, piece)), known.get(piece, inf), _walk_bits(piece))
+        if (period := (2 * piece).index(piece, 1)) < len(piece):
+            first = min(at for at in range(start + 1) if value[at : end - period] == value[at + period : end])
+            unit_bits = _by_trying_every_piece(value[first : first + period]) - SEGMENT_BITS
+            yield unit_bits + log2(len(piece) / period) + log2(period) * ((start - first) % period > 0)
+
+    cheapest = [0.0]
+    for end in range(1, len(value) + 1):
+        cheapest.append(min(cheapest[start] + SEGMENT_BITS + min(readings(start, end)) for start in range(end)))
+    return cheapest[-1]
+
+
+@examples(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["éxmzé", "éXmzé", "asd", "F", "sa", "a", "é", "909"]), st.integers(1, 4))))
+def test_no_segmentation_is_cheaper(powers):
+    value, guesser = "".join(part * times for part, times in powers[:5]) * 2, Guesser(["xmz"])
+    assert guesser.bits(value) == pytest.approx(_by_trying_every_piece(value))
+    assert "".join(value[part.start : part.end] for part in guesser.segmentation(value)) == value
+
+
+@pytest.mark.parametrize("length", [32, 33, 3000])
+def test_repeats_and_walks_have_no_longest_form(length):
+    unit = "".join(Random(length).choices("bkmqxzKQXZ", k=length))
+    assert GUESSER.bits(unit * 4) == pytest.approx(GUESSER.bits(unit) + 2)
+    winding = "1234567890poiuytrewqasdfghjkl;/.,mnbvcxz"
+    assert [part.pattern for part in GUESSER.segmentation(winding)] == ["walk"]
+
+
+def test_the_query_reports_a_password_however_plain_it_is_or_often_it_leaks(spark, tmp_path):
+    leaks = {"pwd=xkqzvbtrwplmndhg": "strong:4:20", "db://admin:letmein@h/x": "weak:11:18", 'pwd: "P@ssw0rd"': "weak:6:14"}
+    leaks |= {"Your password is incorrect. The password is in a safe. api_key=YOUR_KEY": ""}
+    documents(spark, list(enumerate(leaks)) * 50).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans").collect()
+    assert unordered(found) == unordered(list(enumerate(leaks.values())) * 50)
 
 
 def test_a_long_value_is_priced_in_a_few_bytes_per_character():
@@ -66,7 +105,8 @@ def test_the_cost_tells_passwords_from_prose_and_placeholders(spark):
         "db://admin:Summer2019@db.example/x": [("weak", "Summer2019")],
         "Authorization: Bearer u8Zk.p0Qw-Lm3x": [("strong", "u8Zk.p0Qw-Lm3x")],
         "My password is qwerty123, sorry": [("weak", "qwerty123")],
-        "The password is required. password: ******** secret=${SECRET} token: <yours> pwd=battery": [],
+        "The password is required. password: ******** secret=${SECRET} token: <yours>": [],
+        "pwd=battery": [("weak", "battery")],
         "API_KEY=aaaaaaaaaaaaaaaa": [("assign", "a" * 16), ("hex", "a" * 16)],
     }
     found = dict(scan_secrets(documents(spark, list(enumerate(cases))), ["horse", "battery"]).collect())
@@ -102,9 +142,9 @@ def test_the_query_reports_every_secret_known_by_its_form(spark, corpus_rows, tm
         assert [span for span in row.spans.split(",") if span in listed] == listed
 
 
-def test_the_dictionary_is_the_corpus_vocabulary(spark):
-    docs = documents(spark, [(1, "Über über, to the"), (2, "ÜBER the zoo ant"), (3, None)])
-    assert frequent_words(docs, 3) == ["über", "the", "ant"]
+def test_a_vocabulary_gives_a_ranked_dictionary():
+    words = vocabulary_words(tokenizer_file())
+    assert words[0] == "the" and words.index("horse") < words.index("saddle") and len(set(words)) == len(words)
 
 
 def test_odd_rows(spark):
