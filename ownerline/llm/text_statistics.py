@@ -42,33 +42,25 @@ def _kind_of(character: str) -> str:
 
 
 def _statistics(text: str, kind_of_code: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[float]:
-    """The values of ``STATISTICS``. Repetition is counted within segments of a quarter of a million characters."""
-    kinds, totals = np.zeros(len(_KINDS)), Counter()
-    for segment in filter(None, segments(text)):
+    """The values of ``STATISTICS``. A long text is read in segments, and its repetition is counted across them all."""
+    kinds, words = np.zeros(len(_KINDS)), Counter()
+    for segment in segments(text):
         codes = np.frombuffer(segment.encode("utf-32-le"), np.uint32)
         kinds += np.bincount(kind_of_code.take(codes, mode="clip"), minlength=len(_KINDS))
-        words, data = Counter(segment.split()), segment.encode()
-        lines = list(filter(None, map(str.strip, segment.splitlines())))
-        totals.update(
-            words=words.total(),
-            short_words=sum([count for word, count in words.items() if len(word) <= _SHORT_WORD]),
-            commonest_word=max(words.values(), default=1) - 1,
-            repeated_words=words.total() - len(words),
-            lines=len(lines),
-            repeated_lines=len(lines) - len(set(lines)),
-            finished_lines=sum([line.endswith(_SENTENCE_ENDS) for line in lines]),
-            bytes=len(data),
-            compressed=min(len(compressor.compress(data)), len(data)),
-        )
-    words, lines = max(totals["words"], 1), max(totals["lines"], 1)
+        words.update(segment.split())
+    lines = Counter(filter(None, map(str.strip, text.splitlines())))
+    word_count, line_count, data = max(words.total(), 1), max(lines.total(), 1), text.encode()
     return [
         log1p(len(text)),
-        log1p((len(text) - kinds[_KINDS.index("blank")]) / words),
-        log1p(len(text) / lines),
+        log1p((len(text) - kinds[_KINDS.index("blank")]) / word_count),
+        log1p(len(text) / line_count),
         *(kinds / max(len(text), 1)).tolist(),
-        *(totals[name] / words for name in ("short_words", "commonest_word", "repeated_words")),
-        *(totals[name] / lines for name in ("repeated_lines", "finished_lines")),
-        totals["compressed"] / max(totals["bytes"], 1),
+        sum([count for word, count in words.items() if len(word) <= _SHORT_WORD]) / word_count,
+        (max(words.values(), default=1) - 1) / word_count,
+        (words.total() - len(words)) / word_count,
+        (lines.total() - len(lines)) / line_count,
+        sum([count for line, count in lines.items() if line.endswith(_SENTENCE_ENDS)]) / line_count,
+        min(len(compressor.compress(data)), len(data)) / max(len(data), 1),
     ]
 
 

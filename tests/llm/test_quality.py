@@ -15,7 +15,7 @@ from ownerline.llm.quality import (
     quality_scores,
 )
 from ownerline.llm.text_statistics import STATISTICS
-from tests.llm.corpus import ODD_ROWS, documents, kept_rows, prose, unordered
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, kept_rows, prose, unordered
 
 GOOD = [(100 + number, prose(number, 20 + 30 * number)) for number in range(30)]
 JUNK = [(200 + number, "BUY NOW!!! $$$ " * (5 + 20 * number)) for number in range(30)]
@@ -88,6 +88,33 @@ def test_the_statistics_cover_the_whole_text(spark):
     assert long[STATISTICS.index("symbol_share")] == long[STATISTICS.index("lower_case_share")] == 3 / 8
 
 
+def test_statistics_and_scores_agree_with_plain_counting_at_any_length(spark):
+    rows = GOOD[:8] + JUNK[:8] + [(1, (prose(1, 9000) + "\n") * 4), (2, (LONG_TEXT + "\n") * 4)]
+    statistics = document_statistics(documents(spark, rows))
+    found = dict(statistics.collect())
+    for doc_id, text in rows:
+        words, lines = text.split(), [line.strip() for line in text.splitlines() if line.strip()]
+        expected = {
+            "log_characters": np.log1p(len(text)),
+            "log_word_length": np.log1p(np.mean(list(map(len, words)))),
+            "log_line_length": np.log1p(len(text) / len(lines)),
+            "upper_case_share": np.mean(list(map(str.isupper, text))),
+            "short_word_share": np.mean([len(word) <= 3 for word in words]),
+            "commonest_word_share": (np.unique_counts(words).counts.max() - 1) / len(words),
+            "repeated_word_share": 1 - len(set(words)) / len(words),
+            "repeated_line_share": 1 - len(set(lines)) / len(lines),
+            "finished_line_share": np.mean([line[-1] in ".?!" for line in lines]),
+        }
+        assert {name: found[doc_id][STATISTICS.index(name)] for name in expected} == pytest.approx(expected)
+    labels = _labels(spark, [(doc_id, int(doc_id < 200)) for doc_id, _ in rows])
+    model = fit_quality_model(statistics, labels, feature_count=16)
+    for row in quality_scores(statistics, model).collect():
+        waves = zip(model.weights, model.features.frequencies.T, model.features.phases)
+        centred = found[row.doc_id] - model.features.centre
+        ridge = sum(weight * np.cos(centred @ frequency + phase) for weight, frequency, phase in waves) / 8**0.5
+        assert row.score == pytest.approx(np.interp(ridge, model.knots, model.chances), abs=1e-6)
+
+
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(4, 1)], 1.0), ([(4, 0), (5, 0)], 0.0)])
 def test_too_few_labels_give_one_score(spark, labels, score):
     statistics = document_statistics(documents(spark, ODD_ROWS))
