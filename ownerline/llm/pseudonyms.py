@@ -7,9 +7,10 @@ and the key's holder can restore the text.
 """
 
 import re
-from collections.abc import Callable, Iterable
-from datetime import date
-from string import ascii_lowercase, ascii_uppercase, digits
+import unicodedata
+from calendar import monthrange
+from collections.abc import Callable, Iterable, Iterator
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +18,37 @@ from pyspark.sql import functions as F
 from ownerline.llm.format_cipher import FormatCipher
 from ownerline.llm.tasks import per_text
 
-_FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
+_YEARS = range(1900, 2100)
 _MONTHS = "January February March April May June July August September October November December".split()
-_MONTH_NAME = "|".join(_MONTHS)
-# Each way to write a date, with the template that writes another date alike. Slashes put the month first.
-_DATE_FORMS = {
-    r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)": "{0:%Y-%m-%d}",
-    r"(?P<day>\d\d)\.(?P<month>\d\d)\.(?P<year>\d{4})": "{0:%d.%m.%Y}",
-    r"(?P<month>\d\d)/(?P<day>\d\d)/(?P<year>\d{4})": "{0:%m/%d/%Y}",
-    rf"(?P<day>[1-9]\d?) (?P<month>{_MONTH_NAME}) (?P<year>\d{{4}})": "{0.day} {1} {0.year}",
-    rf"(?P<month>{_MONTH_NAME}) (?P<day>[1-9]\d?), (?P<year>\d{{4}})": "{1} {0.day}, {0.year}",
+_DAY, _MONTH, _YEAR = r"(?P<day>\d\d?)", r"(?P<month>\d\d?)", r"(?P<year>\d{4})"
+_MONTH_NAME = f"(?P<month>{'|'.join(_MONTHS)})"
+# The ways to write a date. The first that gives a real day counts, so slashes put the month first where they can.
+_DATE_FORMS = (
+    *(f"{_YEAR}{mark}{_MONTH}{mark}{_DAY}" for mark in "-/"),
+    *(f"{_MONTH}{mark}{_DAY}{mark}{_YEAR}" for mark in "-/"),
+    *(f"{_DAY}{mark}{_MONTH}{mark}{_YEAR}" for mark in ("-", "/", r"\.")),
+    f"{_DAY} {_MONTH_NAME} {_YEAR}",
+    f"{_MONTH_NAME} {_DAY},? {_YEAR}",
+)
+# Months and days stay within these ranges. So every spelling keeps its digits, and what is the day stays as clear.
+_MONTH_RANGES, _DAY_RANGES = (range(1, 10), range(10, 13)), (range(1, 10), range(10, 13), range(13, 32))
+# The countries whose IBAN has each length (ISO 13616). That tells a last group from the word after it.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
 }
+_IBAN_FORMS = [
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+] + [r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)"]
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SUBSCRIBER_DIGITS = 10
-_NAME_ALPHABETS = (digits, ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
-_NAME_SYMBOL = f"[{''.join(alphabet + alphabet.upper() for alphabet in _NAME_ALPHABETS)}]"
+_DOMAIN = re.compile(r"@(?:[^\W_](?:[\w-]*+)\.)+[^\W\d_]{2,}")
+# A long name is permuted in blocks of this many symbols.
+_NAME_BLOCK = 64
 
 
 def _digits_of(value: str) -> list[str]:
@@ -100,35 +116,76 @@ def _ip_address(value: str, cipher: FormatCipher) -> str | None:
     return ".".join(map(str, cipher.symbols(octets, alphabets, "ip")))
 
 
-def _date(value: str, cipher: FormatCipher) -> str | None:
-    """The day itself is permuted, so it stays linked across the ways to write it."""
-    found, template = next((found, way) for form, way in _DATE_FORMS.items() if (found := re.fullmatch(form, value)))
-    month = int(found["month"]) if found["month"].isdigit() else _MONTHS.index(found["month"]) + 1
-    try:
-        day = date(int(found["year"]), month, int(found["day"])).toordinal()
-    except ValueError:
-        return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
-        return None
-    other = date.fromordinal(_FIRST_DAY + cipher.number(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date"))
-    return template.format(other, _MONTHS[other.month - 1])
+def _is_real_day(parts: list[int]) -> bool:
+    year, month, day = parts
+    return year in _YEARS and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
 
 
-def _email(value: str, cipher: FormatCipher) -> str | None:
-    """The Latin letters and digits before the @ are permuted, keeping their case; the domain stays."""
-    name, domain = value.rsplit("@", 1)
-    written = re.findall(_NAME_SYMBOL, name)
-    symbols = [symbol.lower() for symbol in written]
-    alphabets = [next(alphabet for alphabet in _NAME_ALPHABETS if symbol in alphabet) for symbol in symbols]
-    permuted = cipher.symbols(symbols, alphabets, f"email {domain.lower()}")
-    cased = [new.upper() if old.isupper() else new for old, new in zip(written, permuted)]
-    return f"{_refilled(name, _NAME_SYMBOL, cased)}@{domain}"
+def _date(value: str, cipher: FormatCipher) -> str | None:
+    """The day itself is permuted, so it stays linked across the ways to write it."""
+    for found in filter(None, (re.fullmatch(form, value) for form in _DATE_FORMS)):
+        written = {name: found[name] for name in ("year", "month", "day")}
+        parts = [int(text) if text.isdigit() else _MONTHS.index(text) + 1 for text in written.values()]
+        if _is_real_day(parts):
+            choices = zip(parts, ([_YEARS], _MONTH_RANGES, _DAY_RANGES))
+            alphabets = [next(each for each in ranges if part in each) for part, ranges in choices]
+            other = dict(zip(written, cipher.symbols(parts, alphabets, "date", _is_real_day)))
+            spelt = (
+                str(other[name]).zfill(len(text)) if text.isdigit() else _MONTHS[other[name] - 1]
+                for name, text in found.groupdict().items()
+            )
+            return _refilled(value, r"\w+", spelt)
+    return None
+
+
+def _kind_of(symbol: str) -> tuple:
+    """What a symbol's substitutes must share with it: its category, its script, and having another case of its own."""
+    has_other_case = symbol != (other := symbol.swapcase()) and len(other) == 1 and other.swapcase() == symbol
+    return unicodedata.category(symbol), unicodedata.name(symbol, "").partition(" ")[0], has_other_case
+
+
+def _alphabet_of(symbol: str) -> list[str]:
+    """The symbols of the same kind within the same 128 code points."""
+    if symbol.isascii():
+        return list(digits if symbol.isdigit() else ascii_lowercase)
+    first, kind = ord(symbol) // 128 * 128, _kind_of(symbol)
+    return [other for other in map(chr, range(first, first + 128)) if _kind_of(other) == kind]
+
+
+def _is_name_symbol(character: str) -> bool:
+    return unicodedata.category(character)[0] in "LMN"
+
+
+def _email_name(name: str, domain: str, cipher: FormatCipher) -> str:
+    """The letters and digits of any script are permuted among their like, keeping their case."""
+    places, result = [place for place, character in enumerate(name) if _is_name_symbol(character)], list(name)
+    for first in range(0, len(places), _NAME_BLOCK):
+        block = places[first : first + _NAME_BLOCK]
+        symbols = [name[at].lower() if name[at].lower().upper() == name[at] else name[at] for at in block]
+        permuted = cipher.symbols(symbols, list(map(_alphabet_of, symbols)), f"email {domain.lower()} {first}")
+        for place, old, new in zip(block, symbols, permuted):
+            result[place] = new if name[place] == old else new.upper()
+    return "".join(result)
+
+
+def _email_addresses(text: str) -> Iterator[tuple[int, int, int]]:
+    """The start, @ and end of each address, found by reading outwards from the @ for as long as it goes on."""
+    done = 0
+    for domain in _DOMAIN.finditer(text):
+        start = first_symbol = domain.start()
+        while start > done and (_is_name_symbol(before := text[start - 1]) or before in "._%+-"):
+            # Scripts without case often do without spaces too, and their text ends where a Latin name begins.
+            if unicodedata.category(before) == "Lo" and text[start] in ascii_letters:
+                break
+            start -= 1
+            first_symbol = start if _is_name_symbol(before) else first_symbol
+        if first_symbol < domain.start():
+            yield first_symbol, domain.start(), (done := domain.end())
 
 
 # What a candidate of each kind looks like, and what gives its pseudonym, or nothing if it is not valid.
 _KINDS: dict[str, tuple[str, Callable[[str, FormatCipher], str | None]]] = {
-    "email": (r"(?u:\w[\w.%+-]{0,63})@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    "iban": (r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)", _iban),
+    "iban": ("(?=[A-Z]{2}\\d)(?:" + "|".join(_IBAN_FORMS) + ")", _iban),
     "card": (r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}| \d{6} \d{5}|-\d{6}-\d{5})", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _social_security),
     "date": ("|".join(re.sub(r"\?P<\w+>", "?:", form) for form in _DATE_FORMS), _date),
@@ -145,28 +202,36 @@ _CANDIDATES = re.compile(
     + r")(?:(?![A-Za-z0-9]|\.\d)|(?=T\d\d:))",
     re.ASCII,
 )
-# Every candidate has such a character, at most this far from its start.
-_ANCHOR, _LONGEST_LEAD = re.compile("[0-9@]"), 64
+# Every candidate has a digit, at most this far from its start.
+_ANCHOR, _LONGEST_LEAD = re.compile("[0-9]"), len("September ")
+_CLUE = "[0-9@]"
 _RESULT = "text string, spans array<struct<kind: string, start: bigint, end: bigint, pseudonym: string>>"
 
 
-def _candidate_starts(text: str) -> Iterable[int]:
-    """The places from which an anchor is in reach. Most of a text is far from any and need not be tried."""
-    tried = 0
-    for anchor in _ANCHOR.finditer(text):
-        yield from range(max(tried, anchor.start() - _LONGEST_LEAD), anchor.end())
-        tried = anchor.end()
+def _numbers_and_dates(text: str, first: int, stop: int, cipher: FormatCipher) -> Iterator[tuple[str, int, int, str]]:
+    """The spans within a part of the text. Most places are far from any digit and need not be tried."""
+    done = first
+    for anchor in _ANCHOR.finditer(text, first, stop):
+        for start in range(max(done, anchor.start() - _LONGEST_LEAD), anchor.end()):
+            found, done = _CANDIDATES.match(text, start, stop), start + 1
+            if found and (pseudonym := _KINDS[found.lastgroup][1](found[0], cipher)):
+                yield found.lastgroup, start, (done := found.end()), pseudonym
+                break
 
 
 def replace_personal_data(text: str, cipher: FormatCipher) -> tuple[str, list[tuple[str, int, int, str]]]:
     """The text with pseudonyms, and for each its kind, its start and end in the given text, and itself."""
-    pieces, spans, done = [], [], 0
-    for start in _candidate_starts(text):
-        found = start >= done and _CANDIDATES.match(text, start)
-        if found and (pseudonym := _KINDS[found.lastgroup][1](found[0], cipher)):
-            pieces += [text[done:start], pseudonym]
-            spans.append((found.lastgroup, start, found.end(), pseudonym))
-            done = found.end()
+    spans, done = [], 0
+    for start, at, end in _email_addresses(text):
+        spans += _numbers_and_dates(text, done, start, cipher)
+        if (name := _email_name(text[start:at], text[at + 1 : end], cipher)) != text[start:at]:
+            spans.append(("email", start, end, name + text[at:end]))
+        done = end
+    spans += _numbers_and_dates(text, done, len(text), cipher)
+    pieces, done = [], 0
+    for _, start, end, pseudonym in spans:
+        pieces += [text[done:start], pseudonym]
+        done = end
     return "".join([*pieces, text[done:]]), spans
 
 
@@ -174,8 +239,9 @@ def pseudonymise(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFram
     """The documents with pseudonyms in ``text``, and ``pii_spans`` in place of any column of that name.
 
     Card numbers, IBANs, US social security numbers, phone numbers, IPv4 addresses, dates from 1900 to 2099 and the
-    names in e-mail addresses are replaced. A span is ``kind, start, end, pseudonym``, in code points of the input.
-    With ``inverse``, the same key restores the originals.
+    names in e-mail addresses, of any script and length, are replaced. A span is ``kind, start, end, pseudonym``, in
+    code points of the input, and always differs from what it replaces. With ``inverse``, the same key restores the
+    originals.
 
     Texts without personal data, null and empty ones included, stay as they are; long texts are searched whole. All
     other columns, null IDs and repeated rows pass through. An empty table gives no rows.
@@ -186,5 +252,5 @@ def pseudonymise(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFram
         new_text, spans = replace_personal_data(text, cipher)
         return new_text if spans else None, spans
 
-    found = docs.withColumn("pii_spans", per_text(replaced, _RESULT, "text", _ANCHOR.pattern))
+    found = docs.withColumn("pii_spans", per_text(replaced, _RESULT, "text", _CLUE))
     return found.withColumns({"text": F.coalesce("pii_spans.text", "text"), "pii_spans": F.col("pii_spans.spans")})

@@ -1,9 +1,12 @@
 """All names, numbers and addresses here are made up, or are the published examples of their format."""
 
 import re
+import unicodedata
 from datetime import datetime
+from hashlib import sha256, shake_256
 from ipaddress import ip_address
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -28,6 +31,11 @@ VALID = [
     ("date", "2000-02-29"),
     ("date", "31.12.1999"),
     ("date", "07/04/1976"),
+    ("date", "25/12/1987"),
+    ("date", "7/4/1976"),
+    ("date", "4.7.1976"),
+    ("iban", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"),
+    ("email", "john." + "x" * 300 + "@" + "sub." * 12 + "example.com"),
     ("email", "Jo.Doe42@mail.example.com"),
     ("email", "éè@example.com"),
 ]
@@ -67,7 +75,8 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(kind, value):
 @given(st.dates(datetime(1900, 1, 1).date(), datetime(2099, 12, 31).date()), st.ip_addresses(v=4))
 def test_dates_and_addresses_stay_valid_and_linked_across_spellings(day, address):
     other = datetime.fromisoformat(_pseudonym(f"{day}T10:30")).date()
-    for spelling in ("{0:%d.%m.%Y}", "{0:%m/%d/%Y}", "{0.day} {0:%B %Y}", "{0:%B} {0.day}, {0.year}"):
+    for spelling in ("{0:%d.%m.%Y}", "{0:%m/%d/%Y}", "{0.day} {0:%B %Y}", "{0:%B %d, %Y}", "{0:%d %B %Y}"):
+        assert _pseudonym(_pseudonym(spelling.format(day)), INVERSE) == spelling.format(day)
         assert _pseudonym(spelling.format(day)) == spelling.format(other)
     assert _pseudonym(str(ip_address(_pseudonym(str(address)))), INVERSE) == str(address)
 
@@ -79,6 +88,37 @@ def test_punctuation_does_not_break_the_link(spellings):
     assert len({re.sub(r"\D", "", _pseudonym(spelling))[-10:] for spelling in spellings}) == 1
 
 
+@pytest.mark.parametrize(("lead", "name"), [("", "Иван"), ("请写给 ", "张伟"), ("请联系", "li"), ("", "राम"), ("", "Groß.İz")])
+def test_names_of_any_script_are_replaced_within_it(lead, name):
+    text, spans = replace_personal_data(f"{lead}{name}@example.com", CIPHER)
+    other = text.removeprefix(lead).removesuffix("@example.com")
+    assert [span[:2] for span in spans] == [("email", len(lead))] and other != name
+    assert [unicodedata.name(letter).split()[0] for letter in other] == [unicodedata.name(c).split()[0] for c in name]
+    assert _pseudonym(text, INVERSE) == f"{lead}{name}@example.com"
+
+
+@given(st.lists(st.sampled_from([value for _, value in VALID]) | st.text(max_size=5).map("{}@example.com".format)))
+def test_whole_texts_are_restored_and_no_span_keeps_its_value(values):
+    text = " EUR, ".join(values)
+    replaced, spans = replace_personal_data(text, CIPHER)
+    assert all(text[start:end] != pseudonym for _, start, end, pseudonym in spans)
+    assert replaced == " EUR, ".join(map(_pseudonym, values)) and _pseudonym(replaced, INVERSE) == text
+
+
+def test_the_cipher_agrees_with_moving_all_cells_of_the_grid_at_once():
+    def shift(step: int, other: int) -> int:
+        return int.from_bytes(shake_256(sha256(KEY).digest() + f"test|97|{step}|{other}".encode()).digest(16))
+
+    grid = np.arange(100).reshape(10, 10)
+    for step in range(10):
+        grid = np.array([np.roll(line, shift(step, other) % 10) for other, line in enumerate(grid.T)])
+    places = moves = np.argsort(grid.ravel())
+    for _ in range(3):
+        places = np.where(places < 97, places, moves[places])
+    order = np.argsort(places[:97]).tolist()
+    assert [CIPHER.number(number, 97, "test") for number in order] == order[1:] + order[:1]
+
+
 def test_what_is_not_valid_is_left_alone():
     text = "4111111111111112 DE88370400440532013000 666-05-1120 300.1.1.1 1.2.3.4.5 2001-02-29 v4.0 x4111111111111111"
     assert replace_personal_data(text, CIPHER) == (text, [])
