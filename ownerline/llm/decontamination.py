@@ -35,6 +35,8 @@ _WORD = re.compile(r"[^\W_]+")
 _BLOCKS = 4
 _BLOCK_VALUES = 1 << 16
 _PRESENCE_BITS = 24
+# Keeps a window that meets a bound exactly from failing it by rounding.
+_ROUNDING = 1e-6
 _MATCHES = "array<struct<item_no: bigint, similarity: double, distance: int, first_word: bigint, words: int>>"
 # The constants of the SplitMix64 generator, whose last step spreads a sum of word hashes over all bits.
 _STEP, _MIXERS = 0x9E3779B97F4A7C15, ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -42,11 +44,15 @@ _STEP, _MIXERS = 0x9E3779B97F4A7C15, ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB1
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window counts as an item. Windows of similarity 0.8 lie about 10 bits from it, give or take 3."""
+    """When a window counts as an item. Windows of similarity 0.75 lie about 11 bits from it, give or take 3.
 
-    shingle_words: int = 5
+    Items are short, and an edited word spoils as many shingles as a shingle has words. With pairs of words, an item of
+    about 16 words or more is still found after one edit.
+    """
+
+    shingle_words: int = 2
     radius: int = 19
-    min_similarity: float = 0.8
+    min_similarity: float = 0.75
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 <= self.radius <= 64 or not 0 < self.min_similarity <= 1:
@@ -99,6 +105,13 @@ def _unrepeated(windows: np.ndarray, hashes: np.ndarray, span: int) -> list[int]
     return windows.tolist()
 
 
+def _entries_of(table: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in a sorted table that equal a probe, probe by probe, and how many each probe has."""
+    firsts = np.searchsorted(table, probes)
+    counts = np.searchsorted(table, probes, side="right") - firsts
+    return np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum()), counts
+
+
 class HammingIndex:
     """Finds all fingerprints within a radius through a sorted table of their four 16-bit blocks."""
 
@@ -116,10 +129,7 @@ class HammingIndex:
     def near(self, fingerprint: np.uint64) -> list[tuple[int, int]]:
         """The place and distance of every indexed fingerprint within the radius."""
         probes = (self._block_keys(np.array([fingerprint]))[:, None] ^ self._flips).ravel()
-        firsts = np.searchsorted(self._keys, probes)
-        counts = np.searchsorted(self._keys, probes, side="right") - firsts
-        entries = np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
-        places = np.unique(self._owners[entries])
+        places = np.unique(self._owners[_entries_of(self._keys, probes)[0]])
         distances = np.bitwise_count(self._fingerprints[places] ^ fingerprint)
         return [pair for pair in zip(places.tolist(), distances.tolist()) if pair[1] <= self._radius]
 
@@ -137,12 +147,13 @@ class _ItemsOfLength:
             fingerprints.append(weighted_simhash(hashes[-1], weights))
             totals.append(weights.sum())
         self.shingles, self._lightest = np.unique(np.concatenate(hashes)), min(totals)
+        self.least_common = matching.min_similarity * self._lightest
         self._index = HammingIndex(np.array(fingerprints), matching.radius)
 
-    def search(self, words: list[str], hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
+    def search(self, words: list[str], hashes: np.ndarray, weights: np.ndarray, known: np.ndarray) -> Iterator[tuple]:
         """The matches among the words, of whose shingles those at the ``known`` places occur in these items."""
         length = min(self.length, len(words))
-        span, weights = length - self.width + 1, shingle_weights(words, self.width)
+        span = length - self.width + 1
         known_weights = np.zeros_like(weights)
         known_weights[known] = weights[known]
         common, total = _sliding_sums(known_weights, span), _sliding_sums(weights, span)
@@ -159,26 +170,38 @@ class _ItemsOfLength:
 class _ItemsOfWidth:
     """The lengths that use one shingle width, and which of them each shingle occurs in."""
 
-    def __init__(self, groups: list[_ItemsOfLength]):
+    def __init__(self, groups: list[_ItemsOfLength], min_similarity: float):
         shingles = np.concatenate([group.shingles for group in groups])
         order = np.argsort(shingles)
         self._groups, self._shingles = groups, shingles[order]
         self._group_of = np.repeat(np.arange(len(groups)), [len(group.shingles) for group in groups])[order]
+        self._min_similarity, self._least_common = min_similarity, np.array([group.least_common for group in groups])
         self._slot_shift = np.uint64(64 - min(len(shingles).bit_length() + 8, _PRESENCE_BITS))
         self._present = np.zeros(1 << 64 - int(self._slot_shift), bool)
         self._present[shingles >> self._slot_shift] = True
 
+    def _in_rich_windows(self, weights: np.ndarray, may_be_known: np.ndarray) -> np.ndarray:
+        """Flags the shingles of all windows, as long as the shortest item or longer, with enough known weight."""
+        span = min(self._groups[0].length - self._groups[0].width + 1, len(weights))
+        surplus = np.append(0, np.cumsum(weights * (may_be_known - self._min_similarity + _ROUNDING)))
+        highest_ahead = np.maximum.accumulate(surplus[::-1])
+        starts = np.flatnonzero(surplus[:-span] <= highest_ahead[::-1][span:])
+        reach = np.zeros(len(weights), np.int64)
+        reach[starts] = len(weights) - np.searchsorted(highest_ahead, surplus[starts])
+        return np.maximum.accumulate(reach) > np.arange(len(weights))
+
     def search(self, words: list[str]) -> Iterator[tuple]:
-        if len(words) < self._groups[0].width:
+        if len(words) < (width := self._groups[0].width):
+            return
+        hashes, weights = shingle_hashes(words, width), shingle_weights(words, width)
+        may_be_known = self._present[hashes >> self._slot_shift]
+        if not len(places := np.flatnonzero(may_be_known & self._in_rich_windows(weights, may_be_known))):
             return
-        hashes, known = shingle_hashes(words, self._groups[0].width), defaultdict(list)
-        places = np.flatnonzero(self._present[hashes >> self._slot_shift])
-        firsts, lasts = (self._shingles.searchsorted(hashes[places], side).tolist() for side in ("left", "right"))
-        for place, first, last in zip(places.tolist(), firsts, lasts):
-            for entry in range(first, last):
-                known[self._group_of[entry]].append(place)
-        for number, found in known.items():
-            yield from self._groups[number].search(words, hashes, np.array(found))
+        entries, counts = _entries_of(self._shingles, hashes[places])
+        places, groups = np.repeat(places, counts), self._group_of[entries]
+        known_weights = np.bincount(groups, weights[places], len(self._groups))
+        for number in np.flatnonzero(known_weights + _ROUNDING >= self._least_common).tolist():
+            yield from self._groups[number].search(words, hashes, weights, places[groups == number])
 
 
 class BenchmarkIndex:
@@ -191,7 +214,8 @@ class BenchmarkIndex:
         for length in sorted(by_length.keys() - {0}):
             group = _ItemsOfLength(by_length[length], length, matching)
             by_width[group.width].append(group)
-        self._widths, self._longest = list(map(_ItemsOfWidth, by_width.values())), max(by_length, default=0)
+        self._widths = [_ItemsOfWidth(groups, matching.min_similarity) for groups in by_width.values()]
+        self._longest = max(by_length, default=0)
 
     def _stretches(self, text: str) -> Iterator[tuple[int, list[str]]]:
         """The words in stretches that overlap by the longest item, each with the number of words before it."""

@@ -1,4 +1,7 @@
+from random import Random
+
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
@@ -41,7 +44,7 @@ def _every_window(text: str, matching: Matching) -> list[tuple]:
 
 
 @examples(max_examples=40, deadline=None)
-@given(st.randoms(), st.sampled_from([Matching(), Matching(2, 9, 0.5)]))
+@given(st.randoms(), st.sampled_from([Matching(), Matching(5), Matching(2, 9, 0.5)]))
 def test_the_search_finds_what_trying_every_window_finds(draw, matching):
     text = prose(1, 10)
     for _, item in draw.sample(ITEMS, 3):
@@ -93,6 +96,17 @@ def test_the_query_finds_the_documents_that_quote_an_item(spark, medium_tables,
     assert tuples_of(report, "doc_id", "n_items", "contaminated") == [(*row, row[1] > 0) for row in quoted]
 
 
+@pytest.mark.parametrize(("removed", "added"), [(1, 1), (0, 1), (1, 0)])
+def test_items_with_one_word_changed_added_or_dropped_are_found(large_tables, removed, added):
+    items, draw = list(enumerate(item["text"] for item in large_tables["benchmark"])), Random(0)
+    index, found = BenchmarkIndex(items, Matching()), 0
+    for number, item in items:
+        words, place = item.split(), draw.randrange(len(item.split()))
+        words[place : place + removed] = ["edited"] * added
+        found += number in [match[0] for match in index.matches(f"{prose(1, 50)} {' '.join(words)} {prose(2, 50)}")]
+    assert found >= 0.9 * len(items)
+
+
 def test_a_benchmark_in_several_passes_gives_the_same_matches(spark):
     docs = documents(spark, [(number, f"Before. {text.upper()}!After") for number, text in ITEMS])
     benchmark = documents(spark, ITEMS, "item_id")
