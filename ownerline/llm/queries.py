@@ -3,6 +3,8 @@
 Texts, spans and token IDs are reduced to counts and digests, so that two runs are cheap to compare.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,20 +15,31 @@ from ownerline.llm.decontamination import contamination_report
 from ownerline.llm.exact_dedup import exact_duplicates
 from ownerline.llm.near_dedup import near_duplicates
 from ownerline.llm.pseudonyms import pseudonymise
-from ownerline.llm.secret_scan import FORM_KINDS, scan_secrets
+from ownerline.llm.secret_scan import FORM_KINDS, scan_secrets, vocabulary_words
 from ownerline.llm.sharding import assign_shards
 from ownerline.llm.substring_dedup import remove_repeated_strings
 from ownerline.llm.tasks import use_small_batches
 from ownerline.llm.token_store import read_token_store, write_token_store
+from ownerline.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, ruled_examples
 from ownerline.llm.whitening import fit_whitening, quantised, scaled_deviation
+from ownerline.sources import storage
 from ownerline.sources.scratch import materialize, scratch_folder
 from ownerline.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 SHARDS = 24
 END_ID = 2
 WHITENED_COMPONENTS = 4
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.ownerline.pseudonyms.secret"
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
 
 _RECORD_HEADER_BYTES = 8
 _REHEARSAL_KEY = "a public key for rehearsals, which protects nothing"
@@ -51,7 +64,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return scan_secrets(corpus_table(spark, data_dir)).select(
+    return scan_secrets(corpus_table(spark, data_dir), vocabulary_words(tokenizer_file())).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORM_KINDS],
         F.sha2(listed(of_kinds(*FORM_KINDS)), 256).alias("base_sha256"),
@@ -70,8 +83,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with pseudonyms for its personal data. Set ``PSEUDONYM_KEY_SETTING``, or anyone can undo them."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, _REHEARSAL_KEY).encode()
-    replaced = pseudonymise(corpus_table(spark, data_dir), key)
+    if (key := spark.conf.get(PSEUDONYM_KEY_SETTING, _REHEARSAL_KEY)) == _REHEARSAL_KEY:
+        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
+    replaced = pseudonymise(corpus_table(spark, data_dir), key.encode())
     return replaced.selectExpr("doc_id", "text", "bigint(size(pii_spans)) AS n_replaced", "pii_spans")
 
 
@@ -117,6 +131,17 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict: that of the longest fitting rule, or else the model's.
+
+    The model learns from the table ``url_labels`` if the folder has one, and otherwise from URLs that the rules decide.
+    """
+    pages = corpus_table(spark, data_dir, "pages")
+    has_labels = storage.exists(spark, table_path(data_dir, "url_labels"))
+    labelled = corpus_table(spark, data_dir, "url_labels") if has_labels else ruled_examples(pages, URL_RULES)
+    return judge_urls(pages, fit_url_model(labelled), URL_RULES)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place, size and checksum as read back from it."""
     folder = scratch_folder(spark, "tokens")

@@ -82,7 +82,7 @@ def assign_shards(table: DataFrame, shards: int, seed: int = 0, key: str = "doc_
 def write_shards(table: DataFrame, path: str, shards: int, seed: int = 0, key: str = "doc_id") -> None:
     """Write ``assign_shards`` to a new folder with a subfolder per shard, whose files are in slot order by name.
 
-    Many tasks share a shard, so few shards do not mean few tasks.
+    Many tasks share a shard, so few shards do not mean few tasks. An empty table gives a folder without subfolders.
     """
     ordered = assign_shards(table, shards, seed, key).repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -15,10 +15,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.sources.scratch import scratch_folder
+from ownerline.sources.scratch import materialize, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
 BLOCK_ABOVE = 0.5
+EXAMPLES = 5000
 
 _GRAM_LENGTHS = (3, 4, 5)
 _SCORE_DIGITS = 6
@@ -94,11 +95,21 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def ruled_examples(pages: DataFrame, rules: Sequence[Rule], size: int = EXAMPLES) -> DataFrame:
+    """A labelled table for want of a better one: at most ``size`` distinct URLs that a rule decides, by lowest hash.
+
+    A model that learns from these carries the rules' policy over to the hosts that no rule names.
+    """
+    ruled = pages.select("url", *_host_and_path("url")).select("url", _fitting_rule(rules)["verdict"].alias("verdict"))
+    return materialize(ruled.dropna().distinct().orderBy(F.xxhash64("url"), "url").limit(size))
+
+
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
     """A row per input row: ``page_id, host, path, rule, verdict, block_score``.
 
-    The host follows the first ``://`` and has A to Z lower-cased; the path goes on to any ``?`` or ``#``. Where no
-    rule fits, ``rule`` is null and the page is blocked if its score is above 0.5.
+    The host follows the first ``://`` and has A to Z lower-cased; the path goes on to any ``?`` or ``#``. The
+    longest fitting rule decides, and of equally long ones a blocking one. Where none fits, ``rule`` is null and the page
+    is blocked if its score is above 0.5.
 
     A null URL, or one without ``://``, has an empty host and path; long URLs count whole. Null IDs and repeated rows
     pass through as they are. Other columns are not read, and an empty table gives no rows.

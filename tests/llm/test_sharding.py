@@ -1,8 +1,10 @@
+import math
 import zlib
 from collections import Counter
 from functools import reduce
 
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,27 @@ def test_the_shuffle_is_a_permutation_with_an_inverse(spark):
     assert all(number == back for _, number, _, back in rows)
 
 
+def _position(number: int, count: int, seed: int = 0) -> int:
+    """Eight Feistel rounds with Spark's chained XXH64, repeated until the number is in range."""
+    sizes = [-(-count // (math.isqrt(count - 1) + 1)), math.isqrt(count - 1) + 1]
+    cell = list(divmod(number, sizes[1]))
+    for step in range(8):
+        mixed = 42
+        for value, size in ((seed, 8), (step, 4), (cell[1 - step % 2], 8)):
+            mixed = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), mixed)
+        cell[step % 2] = (cell[step % 2] + mixed - (mixed >> 63 << 64)) % sizes[step % 2]
+    number = cell[0] * sizes[1] + cell[1]
+    return number if number < count else _position(number, count, seed)
+
+
+def test_shards_and_slots_can_be_computed_without_spark(spark, medium_tables, corpus_rows, tmp_path):
+    ids = sorted(doc_id for doc_id, _ in corpus_rows)
+    expected = [(doc_id, *divmod(_position(number, len(ids)), 24)) for number, doc_id in enumerate(ids)]
+    assert tuples_of(queries.document_shards(spark, medium_tables.folder), "doc_id", "slot", "shard") == expected
+    write_shards(documents(spark, []), f"{tmp_path}/none", 3)
+    assert [file.name for file in tmp_path.glob("none/[!.]*")] == ["_SUCCESS"]
+
+
 def test_the_query_deals_equal_shards_without_python(spark, medium_tables, corpus_rows):
     result = queries.document_shards(spark, medium_tables.folder)
     assert not any(node in final_plan(result) for node in ("Python", "Arrow", "Pandas"))

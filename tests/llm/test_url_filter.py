@@ -1,15 +1,20 @@
 """All addresses here are made up."""
 
+import math
 import re
+from functools import cache
 from itertools import product
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
-from ownerline.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls
+from ownerline.llm import queries
+from ownerline.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls, ruled_examples
 from tests.llm.corpus import documents, unordered
 from tests.support import final_plan, tuples_of
 
 RULES = [Rule(ALLOW, "org"), Rule(BLOCK, "example.org", "/es/"), Rule(BLOCK, "com", "/de/"), Rule(ALLOW, "ab.com")]
+TOPICS = {"casino": BLOCK, "poker": BLOCK, "library": ALLOW, "garden": ALLOW, "weather": ALLOW}
 
 
 def _pages(spark, urls: list):
@@ -40,11 +45,10 @@ def test_the_longest_fitting_rule_decides(spark, medium_tables):
 
 
 def test_the_model_judges_unseen_sites_where_no_rule_fits(spark):
-    topics = {"casino": BLOCK, "poker": BLOCK, "library": ALLOW, "garden": ALLOW, "weather": ALLOW}
     forms = ["{}{}.example.net/a", "www.{1}-{0}.example.com/", "{1}.example.org/{0}/1"]
     rows = [
         (f"https://{form.format(topic, filler)}", verdict)
-        for (topic, verdict), form, filler in product(topics.items(), forms, ["my", "top", "24", "hub"])
+        for (topic, verdict), form, filler in product(TOPICS.items(), forms, ["my", "top", "24", "hub"])
     ]
     model = fit_url_model(_labelled(spark, [*rows, (None, BLOCK), ("a://casino/", None), ("a://casino/", "maybe")]))
     unseen = {
@@ -61,6 +65,34 @@ def test_the_model_judges_unseen_sites_where_no_rule_fits(spark):
     assert judge_urls(_pages(spark, []), model, RULES).collect() == []
 
 
+def test_the_query_learns_from_given_labels_and_scores_as_plain_python_does(spark, medium_tables, tmp_path):
+    rows = [(f"https://{topic}{n}.example/a", verdict) for topic, verdict in TOPICS.items() for n in range(4)]
+    _labelled(spark, rows).write.parquet(f"{tmp_path}/url_labels.parquet")
+    urls = ["https://Poker.example/é", *(page["url"] for page in medium_tables["pages"][:20])]
+    _pages(spark, urls).write.parquet(f"{tmp_path}/pages.parquet")
+    regression = fit_url_model(_labelled(spark, rows)).regression
+    bucket_of, weights = cache(HashingTF(numFeatures=1 << 16).indexOf), regression.coefficients.toArray()
+    judged = sorted(queries.url_verdicts(spark, str(tmp_path)).collect())
+    for row in judged:
+        parts = {part: f"^{row[part].lower()}$" for part in ("host", "path")}
+        spans = [(part, at, at + n) for part, text in parts.items() for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+        buckets = {bucket_of(f"{part} {parts[part][start:end]}") for part, start, end in spans}
+        margin = regression.intercept + sum(weights[bucket] for bucket in buckets)
+        assert row.block_score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)
+    assert len(judged) == len(urls) and judged[0].verdict == BLOCK
+
+
+def test_a_policy_learned_from_the_rules_holds_on_unseen_hosts(spark):
+    def pages(hosts: range):
+        folders = product(hosts, ("com", "org"), ("de", "es", "fr"))
+        return _pages(spark, [f"https://{host * 7919:x}.example.{top}/{folder}/{host}" for host, top, folder in folders])
+
+    examples = ruled_examples(pages(range(60)), queries.URL_RULES, size=200)
+    assert examples.count() == 200
+    judged = judge_urls(pages(range(100, 140)), fit_url_model(examples), queries.URL_RULES).dropna().collect()
+    assert sum((row.block_score > 0.5) == (row.verdict == BLOCK) for row in judged) >= 0.95 * len(judged) > 0
+
+
 @pytest.mark.parametrize(("rows", "expected"), [([], (ALLOW, 0.5)), ([("a://b/", BLOCK)], (BLOCK, 1.0))])
 def test_too_few_labels_give_one_verdict(spark, rows, expected):
     judged = judge_urls(_pages(spark, ["a://c/"]), fit_url_model(_labelled(spark, rows)))
