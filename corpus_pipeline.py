@@ -1,8 +1,9 @@
 """From raw documents to token IDs for training: keep the good ones, once each, and none that leak a benchmark.
 
 Every stage takes a session, the documents that its predecessor kept, and the folder of input tables. The four filters
-return rows unchanged, whatever other columns they have. Null texts count as empty, rows without a ``doc_id`` rank last
-among copies, one of several repeated rows stays, and an empty table passes through every stage.
+return rows unchanged, whatever other columns they have. Null texts count as empty, and every stage reads a very long
+text whole. Rows without a ``doc_id`` rank last among copies, one of several repeated rows stays, and an empty table
+passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
