@@ -21,14 +21,16 @@ def row_key(docs: DataFrame) -> Column:
     )
 
 
-def sieved(docs: DataFrame, keys: DataFrame, key_count: int, words: int = SIEVE_WORDS) -> DataFrame:
-    """The rows whose ``row_key`` is among the ``keys``, and some others, found without shuffling any text.
+def sifted(
+    table: DataFrame, own: Column, keys: DataFrame, key_count: int, words: int = SIEVE_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``own`` key may be in the one column of ``keys``, and those whose key surely is not.
 
-    Put before a join with the keys, it spares that join's shuffle most rows. What is broadcast has at most ``words``
-    rows of two numbers, however many keys there are.
+    No text is shuffled for this, so a join with the keys need move only the first part. What is broadcast has at most
+    ``words`` rows of two numbers, however many keys there are.
     """
     if key_count > 64 * words:
-        return docs
+        return table, table.limit(0)
 
     def word_no(key: Column) -> Column:
         return F.pmod(F.xxhash64(key), words)
@@ -37,10 +39,14 @@ def sieved(docs: DataFrame, keys: DataFrame, key_count: int, words: int = SIEVE_
         one, other = (F.call_function("shiftleft", F.expr("1L"), F.pmod(F.hash(F.lit(n), key), 64)) for n in (1, 2))
         return one.bitwiseOR(other)
 
-    wanted, own = keys["row_key"], row_key(docs)
-    sieve = keys.groupBy(word_no(wanted).alias("word_no")).agg(F.bit_or(bits(wanted)).alias("bits"))
+    sieve = F.broadcast(keys.groupBy(word_no(keys[0]).alias("word_no")).agg(F.bit_or(bits(keys[0])).alias("bits")))
     passes = (word_no(own) == sieve["word_no"]) & (sieve["bits"].bitwiseAND(bits(own)) == bits(own))
-    return docs.join(F.broadcast(sieve), passes, "left_semi")
+    return table.join(sieve, passes, "left_semi"), table.join(sieve, passes, "left_anti")
+
+
+def sieved(docs: DataFrame, keys: DataFrame, key_count: int, words: int = SIEVE_WORDS) -> DataFrame:
+    """The documents whose ``row_key`` is among the ``keys``, and some others."""
+    return sifted(docs, row_key(docs), keys.select("row_key"), key_count, words)[0]
 
 
 def keep_one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownerline.llm.rows import row_key
+from ownerline.llm.rows import row_key, sifted
 from ownerline.llm.suffix_array import repeated_starts
 from ownerline.llm.tasks import SLICE_BYTES, text_slices
 from ownerline.operators.skew import never_broadcast, splittable_join
@@ -29,7 +29,7 @@ from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
 
 MIN_BYTES = 400
-CROWD = 10_000
+CROWD = 1000
 
 _BLOCK_BYTES = 32
 _WINDOWS_AT_ONCE = 1 << 16
@@ -171,8 +171,8 @@ def _repeated_windows(texts: DataFrame, cutting: _Cutting, crowd: int) -> DataFr
         "anchor", "digest", "copies", "source.*", "count IS NOT NULL AS is_crowded"
     )
     wanted = WorkingTable(marked, crowded="count_if(is_crowded)", size="coalesce(sum(size * copies), 0)")
-    fragments = never_broadcast(texts.drop("copies")).join(wanted.frame, "text_key")
-    fragments = fragments.selectExpr(
+    sources, _ = sifted(texts.drop("copies"), F.col("text_key"), wanted.frame.select("text_key"), wanted.rows)
+    fragments = never_broadcast(sources).join(wanted.frame, "text_key").selectExpr(
         "anchor", "digest", "copies", "lead", "is_crowded", "substring(body, start + 1, size) AS body"
     )
 
@@ -226,9 +226,11 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd:
     covered = windows.groupBy("text_key").agg(
         F.expr(f"sort_array(collect_set(struct(first AS start, stop + {min_bytes - 1} AS end))) AS covered")
     )
-    spans = never_broadcast(covered.selectExpr("text_key", f"{_SPANS} AS spans"))
+    spans = WorkingTable(covered.selectExpr("text_key", f"{_SPANS} AS spans"))
+    touched, untouched = sifted(texts, F.col("text_key"), spans.frame.select("text_key"), spans.rows)
     return (
-        texts.join(spans, "text_key", "left")
+        touched.join(never_broadcast(spans.frame), "text_key", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .withColumn("spans", F.expr("coalesce(spans, array())"))
         .selectExpr("text_key.doc_id", "bigint(length(body)) AS n_bytes", "spans", f"{_KEPT} AS kept")
         .selectExpr("*", "make_valid_utf8(string(kept)) AS text")
