@@ -5,13 +5,15 @@ Spark counts the chunks of the whole corpus by digest and encodes each shared on
 put together from those IDs and from its own stretches of text. Since a cut may fall inside a token, the text around
 each join is encoded again, further and further out, until it agrees with the IDs on both sides.
 
-Only digests and the shared chunks are shuffled. Moving whole documents to their chunks would cost more than
-encoding them, so the shared IDs go to the documents instead, as a table of bounded size.
+The encoded chunks are a table like any other, and are joined to the documents that hold them. A document without a
+shared chunk is encoded where it stands.
 """
 
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.llm.byte_bpe import ID_TYPE, WORD_START, ByteBpe, read_definition
-from ownerline.llm.tasks import SEGMENT_CHARS, bounded_slices, once_per_worker, per_slice, per_text
-from ownerline.session import task_count
-from ownerline.sources.scratch import materialize
+from ownerline.llm.rows import row_key, sifted
+from ownerline.llm.tasks import (
+    SEGMENT_CHARS,
+    bounded_slices,
+    once_per_worker,
+    per_text,
+    readable,
+    text_slices,
+)
+from ownerline.operators.skew import never_broadcast, splittable_join
+from ownerline.sources.scratch import WorkingTable, materialize
 
 CHUNK_CHARS = 512
-SHARED_BYTES = 32 << 20
 
+_PLACES = "array<struct<digest: binary, start: int, end: int>>"
 _WINDOW = 16
 _MULTIPLIER = 0x9E3779B1
 _SPACE_AFTER_VISIBLE = re.compile(r"\S ")
-# Shared chunks are ranked in tiers of about equal frequency, each cut by digest into this many lots.
-_LOTS = 64
-# A worker holds the shared chunks too, and so remembers fewer single words than it otherwise would.
+# Executors need memory for the joins too, so a worker remembers fewer single words than it otherwise would.
 _REMEMBERED_WORDS = 150_000
 
 
@@ -62,39 +70,46 @@ def chunk_digest(chunk: str) -> bytes:
     return xxhash.xxh3_128_digest(chunk.encode())
 
 
-def _most_shared(docs: DataFrame, chunk_chars: int, shared_bytes: int) -> set[bytes]:
-    """The digests of the chunks that recur most often, as many as have at most ``shared_bytes`` together."""
+def chunk_places(text: str, chunk_chars: int = CHUNK_CHARS) -> list[tuple[bytes, int, int]]:
+    """The digest, start and end of each chunk that is worth sharing.
+
+    A chunk that lies within one word is not: the repair of its joins would encode it again whole.
+    """
+    chunks = list(content_chunks(text, chunk_chars))
+    with_ends = zip(chunks, accumulate(map(len, chunks)))
+    return [(chunk_digest(chunk), end - len(chunk), end) for chunk, end in with_ends if WORD_START.search(chunk)]
 
-    def described(text: str) -> list[tuple[bytes, int]]:
-        # A chunk that lies within one word would be encoded again whole by the repair of its joins.
-        chunks = filter(WORD_START.search, content_chunks(text, chunk_chars))
-        return [(chunk_digest(chunk), max(len(chunk.encode()), chunk_chars // 4)) for chunk in chunks]
 
-    seen = docs.select(F.inline(per_text(described, "array<struct<digest: binary, size: int>>", "text")))
-    recurring = seen.groupBy("digest", "size").count().where("count > 1")
-    rank = f"int(4 * log2(count)) * {_LOTS} + pmod(hash(digest), {_LOTS}) AS rank"
-    ranked = materialize(recurring.selectExpr("digest", "size", rank))
-    lowest, room = 0, shared_bytes
-    for tier, size in sorted(ranked.groupBy("rank").sum("size").collect(), reverse=True):
-        if (room := room - size) < 0:
-            lowest = tier + 1
-            break
-    return set(ranked.where(F.col("rank") >= lowest).select("digest").toArrow()["digest"].to_pylist())
+def recurring_places(texts: DataFrame, chunk_chars: int) -> WorkingTable:
+    """``row_key``, ``digest``, ``start`` and ``end`` of every occurrence of a chunk that occurs more than once."""
+    found = per_text(partial(chunk_places, chunk_chars=chunk_chars), _PLACES, "text")
+    places = WorkingTable(texts.select("row_key", F.inline(found)))
+    recurring = places.frame.groupBy("digest").count().where("count > 1").select("digest")
+    shared = WorkingTable(splittable_join(places.frame, recurring, ["digest"], "left_semi"))
+    places.discard()
+    return shared
 
 
-def shared_chunks(docs: DataFrame, bpe: Callable[[], ByteBpe], chunk_chars: int, shared_bytes: int) -> DataFrame:
-    """The ``digest`` and packed ``ids`` of the most shared chunks, each encoded by one task."""
-    wanted = once_per_worker(docs.sparkSession, frozenset, _most_shared(docs, chunk_chars, shared_bytes))
+def _with_chunks(texts: DataFrame, places: DataFrame, carried: str) -> DataFrame:
+    """Add the start, the end and one more column of a text's places as ``chunks``, in order; null if it has none."""
+    listed = places.groupBy("row_key").agg(F.expr(f"sort_array(collect_set(struct(start, end, {carried}))) AS chunks"))
+    return texts.join(never_broadcast(listed), "row_key", "left")
 
-    def wanted_chunks(text: str) -> list[str]:
-        return [chunk for chunk in content_chunks(text, chunk_chars) if chunk_digest(chunk) in wanted()]
 
-    def encoded(chunks: list[str]) -> list[tuple[bytes, bytes]]:
-        return [(chunk_digest(chunk), ids.tobytes()) for chunk, ids in zip(chunks, bpe().encode_all(chunks))]
+def shared_chunks(texts: DataFrame, places: DataFrame, bpe: Callable[[], ByteBpe]) -> DataFrame:
+    """The ``digest`` and packed ``ids`` of each chunk of the places, encoded from one of the texts that hold it."""
 
-    chunks = docs.select(F.explode(per_text(wanted_chunks, "array<string>", "text")).alias("chunk")).distinct()
-    spread = chunks.repartition(task_count(docs.sparkSession), F.xxhash64("chunk"))
-    return spread.select(per_slice(encoded, "digest binary, ids binary", "chunk").alias("entry")).select("entry.*")
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part].to_pylist() for batch in batches for part in text_slices(batch["text"])):
+            chunks = {at["digest"]: row["text"][at["start"] : at["end"]] for row in rows for at in row["chunks"]}
+            packed = [ids.tobytes() for ids in bpe().encode_all(list(chunks.values()))]
+            yield pa.record_batch({"digest": list(chunks), "ids": packed})
+
+    firsts = places.groupBy("digest").agg(F.expr("min(struct(row_key, start, end)) AS source"))
+    sources = WorkingTable(firsts.select("digest", "source.*"))
+    holders, _ = sifted(texts, F.col("row_key"), sources.frame.select("row_key"), sources.rows)
+    chosen = _with_chunks(holders, sources.frame, "digest").where("chunks IS NOT NULL").select("text", "chunks")
+    return materialize(chosen.mapInArrow(encoded, "digest binary, ids binary"))
 
 
 def _word_start_before(text: str, place: int) -> int:
@@ -134,25 +149,22 @@ def _append_repaired(bpe: ByteBpe, ids: array, more: array, text: str, join: int
     ids.extend(more[replaced:])
 
 
-def _pieces(text: str, shared: dict[bytes, bytes], chunk_chars: int) -> Iterator[tuple[int, int, bytes | None]]:
+def _pieces(text: str, shared: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, bytes | None]]:
     """The start, end and packed IDs of each shared chunk of a text, and without IDs each stretch between them."""
-    done = start = 0
-    for chunk in content_chunks(text, chunk_chars):
-        if known := shared.get(chunk_digest(chunk)):
-            if done < start:
-                yield done, start, None
-            done = start + len(chunk)
-            yield start, done, known
-        start += len(chunk)
+    done = 0
+    for start, end, known in shared:
+        if done < start:
+            yield done, start, None
+        yield start, (done := end), known
     if done < len(text):
         yield done, len(text), None
 
 
 def encode_with_chunks(
-    bpe: ByteBpe, texts: list[str], shared: dict[bytes, bytes], chunk_chars: int
+    bpe: ByteBpe, texts: list[str], shared: list[list[tuple[int, int, bytes]]]
 ) -> Iterator[np.ndarray]:
-    """The IDs of each whole text, taking those of its chunks from ``shared`` wherever their digest is there."""
-    plans = [(text, list(_pieces(text, shared, chunk_chars))) for text in texts]
+    """The IDs of each whole text, given the start, end and packed IDs of its ``shared`` chunks in their order."""
+    plans = [(text, list(_pieces(text, chunks))) for text, chunks in zip(texts, shared)]
     own = iter(bpe.encode_all([text[start:end] for text, pieces in plans for start, end, known in pieces if not known]))
     for text, pieces in plans:
         ids = array(bpe.id_type.char)
@@ -166,16 +178,12 @@ def encode_with_chunks(
 
 
 def encode_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    round_trip: bool = False,
-    chunk_chars: int = CHUNK_CHARS,
-    shared_bytes: int = SHARED_BYTES,
+    docs: DataFrame, tokenizer_path: str, round_trip: bool = False, chunk_chars: int = CHUNK_CHARS
 ) -> DataFrame:
     """A row per input row: ``doc_id`` and the ``ids`` that the tokenizer gives its whole text.
 
-    With ``round_trip``, ``decoded`` is the text that the IDs decode to. The most frequent chunks are shared, up to
-    ``shared_bytes`` of text; the rest are encoded where they stand. Neither size changes any ID.
+    With ``round_trip``, ``decoded`` is the text that the IDs decode to. Every chunk that recurs is encoded once,
+    however many there are. ``chunk_chars`` changes no ID.
 
     Null and empty texts have no IDs, and no text is truncated. Null IDs and repeated rows pass through as they are.
     Other columns are ignored, and an empty table gives no rows.
@@ -183,19 +191,32 @@ def encode_documents(
     if chunk_chars < _WINDOW:
         raise ValueError(f"chunk_chars must be at least {_WINDOW}")
     bpe = once_per_worker(docs.sparkSession, ByteBpe, read_definition(tokenizer_path), _REMEMBERED_WORDS)
-    table = shared_chunks(docs, bpe, chunk_chars, shared_bytes).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(table["digest"].to_pylist(), table["ids"].to_pylist())))
-
-    def encoded(texts: list[str]) -> list[tuple[np.ndarray, str | None]]:
-        results = encode_with_chunks(bpe(), texts, shared.value, chunk_chars)
-        return [(ids, bpe().decode(ids) if round_trip else None) for ids in results]
-
-    result = docs.select("doc_id", per_slice(encoded, "ids array<int>, decoded string", "text").alias("tokens"))
+    texts = docs.select(row_key(docs).alias("row_key"), readable().alias("text"))
+    places = recurring_places(texts, chunk_chars)
+    known = splittable_join(places.frame, never_broadcast(shared_chunks(texts, places.frame, bpe)), ["digest"])
+    sharing, alone = sifted(texts, F.col("row_key"), places.frame.select("row_key"), places.rows)
+    prepared = _with_chunks(sharing, known, "ids").unionByName(alone, allowMissingColumns=True)
+    result_type = pa.struct({"ids": pa.list_(pa.int32()), "decoded": pa.string()})
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encoded(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for own_texts, chunks in batches:
+            for rows in text_slices(own_texts):
+                shared = [[tuple(chunk.values()) for chunk in listed or ()] for listed in chunks[rows].to_pylist()]
+                results = encode_with_chunks(bpe(), own_texts[rows].to_pylist(), shared)
+                yield pa.array([(ids, bpe().decode(ids) if round_trip else None) for ids in results], result_type)
+            pa.default_memory_pool().release_unused()
+
+    result = prepared.select("row_key.doc_id", encoded("text", "chunks").alias("tokens"))
     return result.select("doc_id", "tokens.*" if round_trip else "tokens.ids")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id`` and ``text`` from ``doc_id`` and ``ids``. A null list is empty; null and unknown IDs are skipped."""
+    """A row per input row: ``doc_id``, and the ``text`` that its whole list of ``ids`` decodes to.
+
+    A null list is empty, and null and unknown IDs are skipped. Null document IDs and repeated rows pass through as
+    they are. Other columns are ignored, and an empty table gives no rows.
+    """
     bpe = once_per_worker(encoded.sparkSession, ByteBpe, read_definition(tokenizer_path))
 
     @F.arrow_udf("string")

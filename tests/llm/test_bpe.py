@@ -1,4 +1,6 @@
 import hashlib
+from collections import Counter
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pytest
@@ -9,11 +11,12 @@ from hypothesis import strategies as st
 from ownerline.llm import queries
 from ownerline.llm.byte_bpe import ByteBpe, read_definition, tokenizer_file
 from ownerline.llm.chunk_reuse import (
-    chunk_digest,
+    chunk_places,
     content_chunks,
     decode_documents,
     encode_documents,
     encode_with_chunks,
+    recurring_places,
     shared_chunks,
 )
 from ownerline.llm.tasks import once_per_worker
@@ -48,9 +51,9 @@ def test_encoding_by_words_is_exact(bpe, tokenizer, texts):
 @examples(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(_PARTS), min_size=40, max_size=150).map("".join), st.integers(1, 3))
 def test_joins_are_repaired_wherever_they_fall(bpe, tokenizer, text, every):
-    chunks = list(content_chunks(text, 16))[::every]
-    shared = {chunk_digest(chunk): ids.tobytes() for chunk, ids in zip(chunks, bpe.encode_all(chunks))}
-    assert next(encode_with_chunks(bpe, [text], shared, 16)).tolist() == _ids(tokenizer, text)
+    bounds = list(pairwise(accumulate(map(len, content_chunks(text, 16)), initial=0)))[::every]
+    shared = [(start, end, bpe.encode_all([text[start:end]])[0].tobytes()) for start, end in bounds]
+    assert next(encode_with_chunks(bpe, [text], [shared])).tolist() == _ids(tokenizer, text)
 
 
 @examples(max_examples=300, deadline=None)
@@ -84,19 +87,19 @@ def test_the_ids_of_shared_chunks_are_taken_and_not_computed(bpe):
     ids = np.array(bpe.encode(chunk), bpe.id_type)
     ids[len(ids) // 2] = marked = np.flatnonzero(bpe.token_bytes == bpe.token_bytes[ids[len(ids) // 2]])[-1]
     assert marked not in bpe.encode(text)
-    assert marked in next(encode_with_chunks(bpe, [text], {chunk_digest(chunk): ids.tobytes()}, 512))
+    start = text.index(chunk)
+    assert marked in next(encode_with_chunks(bpe, [text], [[(start, start + len(chunk), ids.tobytes())]]))
 
 
-def test_only_recurring_chunks_are_shared_and_within_the_budget(spark):
+def test_every_recurring_chunk_and_no_other_is_encoded_once(spark, bpe):
     passage = prose(1, 3000)
-    docs = documents(spark, [(number, prose(10 + number, 500) + passage) for number in range(4)])
+    rows = [(number, prose(10 + number, 500) + passage) for number in range(4)] + [(4, prose(2, 900) * 2)]
+    texts = documents(spark, rows).selectExpr("doc_id AS row_key", "text")
     worker_bpe = once_per_worker(spark, ByteBpe, read_definition(tokenizer_file()))
-    inner = {chunk_digest(chunk): len(chunk) for chunk in content_chunks(passage)}
-    everything, some = (
-        [bytes(row.digest) for row in shared_chunks(docs, worker_bpe, 512, budget).collect()] for budget in (1e6, 5000)
-    )
-    assert len(set(everything)) == len(everything) and len(set(everything) ^ set(inner)) <= 4
-    assert some and sum(inner.get(digest, 0) for digest in some) <= 5000
+    encoded = shared_chunks(texts, recurring_places(texts, 512).frame, worker_bpe).collect()
+    counts = Counter(text[start:end] for _, text in rows for _, start, end in chunk_places(text))
+    decoded = [bpe.decode(np.frombuffer(row.ids, bpe.id_type)) for row in encoded]
+    assert sorted(decoded) == sorted(chunk for chunk, count in counts.items() if count > 1)
 
 
 def test_the_query_matches_the_library(spark, medium_tables, corpus_rows, tokenizer):
@@ -122,6 +125,7 @@ def test_odd_rows(spark, tokenizer):
 def test_null_and_unknown_ids_are_skipped(spark):
     encoded = spark.createDataFrame([(1, None), (2, [64, None, -1, 99_999, 65])], "doc_id int, ids array<int>")
     assert unordered(decode_documents(encoded, tokenizer_file()).collect()) == [(1, ""), (2, "ab")]
+    assert decode_documents(encoded.selectExpr("*", "1 AS text").limit(0), tokenizer_file()).collect() == []
 
 
 def test_other_kinds_of_tokenizer_are_refused():
