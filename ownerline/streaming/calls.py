@@ -42,30 +42,34 @@ REFRESH_STATUS = {"request_id": "bigint", **_KEY, "status": "string", "call_id":
 
 
 class StoreResponses(StreamJob):
-    """Keeps the successful reply with the highest call ID per company, model and stage, and each failed call once."""
+    """Keeps the successful reply with the highest call ID per company, model and stage, and each failed call once.
+
+    Spark's state store holds each key's reply and counts, so a batch reads no stored table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self.table("replies", RESPONSES)
-        self.current = self.table("responses", COUNTED_RESPONSES, RESPONSE_KEY, lookup=RESPONSE_KEY)
+        self.journal = self.table("updates", {**COUNTED_RESPONSES, "failed_call": "bigint"})
+        self.current = self.table("responses", COUNTED_RESPONSES, RESPONSE_KEY)
         self.rejects = self.table("failed_calls", FAILED_CALLS)
 
     def prepare(self, model_calls: DataFrame) -> DataFrame:
-        return reply_records(logged_replies(model_calls.dropDuplicates(["call_id"])))
-
-    def derive(self, batch: DataFrame, number: int) -> None:
-        arrived = batch.selectExpr("*", "bigint(error IS NULL) AS successes", "bigint(error IS NOT NULL) AS failures")
-        versions = arrived.unionByName(self.current.read(number, matching=batch.select(*RESPONSE_KEY)))
+        replies = reply_records(logged_replies(model_calls.dropDuplicates(["call_id"])))
+        # A failure counts for its key, and is also a group of its own, so that it comes through once.
+        groups = replies.selectExpr("*", "explode(if(error IS NULL, array(NULL), array(NULL, call_id))) AS failed_call")
         reply = ", ".join(name for name in RESPONSES if name not in RESPONSE_KEY)
-        merged = versions.groupBy(*RESPONSE_KEY).agg(
+        merged = groups.groupBy(*RESPONSE_KEY, "failed_call").agg(
             F.expr(f"max_by(struct({reply}), struct(error IS NULL, call_id)) AS reply"),
-            F.expr("sum(successes) AS successes"),
-            F.expr("sum(failures) AS failures"),
+            F.expr("count_if(error IS NULL) AS successes"),
+            F.expr("count(error) AS failures"),
         )
+        return merged.selectExpr("* EXCEPT (reply)", "reply.*")
+
+    def derive(self, batch: DataFrame, number: int) -> None:
         together(
             self.spark,
-            lambda: self.current.commit(merged.selectExpr("*", "reply.*"), number),
-            lambda: self.rejects.commit(batch.where("error IS NOT NULL"), number),
+            lambda: self.current.commit(batch.where("failed_call IS NULL"), number),
+            lambda: self.rejects.commit(batch.where("failed_call IS NOT NULL"), number),
         )
 
     def result(self) -> DataFrame:

@@ -15,7 +15,7 @@ from ownerline.operators.responses import logged_replies, reply_records
 from ownerline.schemas import ANSWER, BAD_ANSWERS, BAD_FILES, FILE_ROWS, FORMATTED_PANEL, PANEL_KEY, ddl
 from ownerline.session import together
 from ownerline.settings import STRUCTURE, STUDY, Study
-from ownerline.sources.scratch import WorkingTable, materialize
+from ownerline.sources.scratch import materialize
 from ownerline.streaming.job import StreamJob
 
 DECODED_ANSWERS = {"call_id": "bigint", **BAD_ANSWERS, "rows": f"array<struct<{ddl(ANSWER).lower()}>>"}
@@ -25,15 +25,18 @@ PANEL_TOTALS = {"model": "string", "year": "int", **dict.fromkeys(_COUNTS, "bigi
 
 
 class FormatPanels(StreamJob):
-    """Keeps each company's panel at its usable structuring answer with the highest call ID."""
+    """Keeps each company's panel at its usable structuring answer with the highest call ID.
+
+    Spark's state store holds that answer, so a batch reads no stored panel.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, firm_years: DataFrame, ownership_names: DataFrame, study: Study = STUDY
     ):
         super().__init__(spark, folder)
         self.firm_years, self.ownership_names, self.study = firm_years, ownership_names, study
-        self.journal = self.table("answers", DECODED_ANSWERS)
-        self.panels = self.table("panels", CALL_PANELS, PANEL_KEY, lookup=PANEL_KEY)
+        self.journal = self.table("answers", {**DECODED_ANSWERS, "company_name_orbis": "string"})
+        self.panels = self.table("panels", CALL_PANELS, PANEL_KEY)
         self.rejects = self.table("rejected_answers", {"call_id": "bigint", **BAD_ANSWERS})
 
     @cached_property
@@ -45,49 +48,51 @@ class FormatPanels(StreamJob):
     def prepare(self, model_calls: DataFrame) -> DataFrame:
         answered = model_calls.where((F.col("stage") == STRUCTURE) & F.col("error").isNull())
         stored = reply_records(logged_replies(answered.dropDuplicates(["call_id"])))
-        return without_usable_content(read_answers(stored.select("call_id", *PANEL_KEY, "content")))
+        answers = without_usable_content(read_answers(stored.select("call_id", *PANEL_KEY, "content")))
+        checked = attach_registry_name(answers, self._lookups[0])
+        # Each rejected answer is a group of its own, so that it comes through once.
+        groups = checked.selectExpr("*", "if(reason IS NULL, NULL, call_id) AS rejected_call")
+        return best_row(groups, [*PANEL_KEY, "rejected_call"], "call_id")
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        names, dictionary = self._lookups
-        answers = attach_registry_name(batch, names)
-        stored = self.panels.read(number, matching=batch.select(*PANEL_KEY))
-        in_use = stored.groupBy(*PANEL_KEY).agg(F.expr("max(call_id) AS in_use"))
-        newest = best_row(answers.where("reason IS NULL"), PANEL_KEY, "call_id").join(in_use, PANEL_KEY, "left")
-
-        def replace_panels() -> None:
-            newer = WorkingTable(newest.where("in_use IS NULL OR call_id > in_use"))
-            self.panels.commit(format_answers(newer.frame, dictionary, self.study, carry=("call_id",)), number)
-            newer.discard()
-
-        together(self.spark, replace_panels, lambda: self.rejects.commit(answers.where("reason IS NOT NULL"), number))
+        panels = format_answers(batch, self._lookups[1], self.study, carry=("call_id",))
+        together(
+            self.spark,
+            lambda: self.panels.commit(panels, number),
+            lambda: self.rejects.commit(batch.where("reason IS NOT NULL"), number),
+        )
 
     def result(self) -> DataFrame:
         return self.panels.read()
 
 
 class ConsolidatePanels(StreamJob):
-    """Adds each company file to the consolidated panel once, and keeps running totals per model and year."""
+    """Adds each company file to the consolidated panel once, and keeps running totals per model and year.
+
+    Spark's state store knows the files and company-years seen so far, so a batch reads only the totals.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self.table("parsed_files", {"model": "string", **BAD_FILES, **FILE_ROWS}, lookup=["bvd_id"])
+        self.journal = self.table("parsed_files", {"model": "string", **BAD_FILES, **FILE_ROWS, "is_new": "boolean"})
         self.quarantine = self.table("malformed_files", BAD_FILES)
         self.totals = self.table("totals", PANEL_TOTALS)
 
     def prepare(self, panel_files: DataFrame) -> DataFrame:
-        return parse_files(panel_files.dropDuplicates(["file_name"])).fillna("unknown", ["model"])
+        """The parsed rows, and once more, marked ``is_new``, the first row of each model, year and company."""
+        rows = parse_files(panel_files.dropDuplicates(["file_name"])).fillna("unknown", ["model"])
+        newcomers = rows.where("bvd_id IS NOT NULL").select("model", "year", "bvd_id").dropDuplicates()
+        marked = rows.withColumn("is_new", F.lit(False))
+        return marked.unionByName(newcomers.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        group, member = ["model", "year"], ["model", "year", "bvd_id"]
+        group, newcomers, batch = ["model", "year"], batch.where("is_new"), batch.where("NOT is_new")
         added = batch.where("row_pos IS NOT NULL").groupBy(*group).agg(
             F.expr("count(DISTINCT file_name) AS files"),
             F.expr("count(*) AS panel_rows"),
             F.expr("count(parent_company_name_orbis) AS owned_rows"),
             F.expr("count(parent_company_name_orbis, parent_bvd_id) AS resolved_rows"),
         )
-        # A company can stand in several files, so it adds to the total only when it is first seen.
-        members = batch.where("bvd_id IS NOT NULL").select(*member)
-        newcomers = members.subtract(self.journal.read(number, matching=members).select(*member).distinct())
         parts = self.totals.read(until=number)
         for part in (added, newcomers.selectExpr(*group, "1L AS companies")):
             parts = parts.unionByName(part, allowMissingColumns=True)
@@ -100,7 +105,7 @@ class ConsolidatePanels(StreamJob):
 
     def panel(self) -> DataFrame:
         """The consolidated rows of all files so far."""
-        return sound_rows(self.journal.read())
+        return sound_rows(self.journal.read().where("NOT is_new"))
 
     def result(self) -> DataFrame:
         return self.totals.read()
