@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownerline.operators.graph.edges import EDGE, inner_edges, join_at, nodes_at
-from ownerline.operators.skew import many_to_many_join, splittable_join
-from ownerline.sources.scratch import WorkingTable, materialize
+from ownerline.operators.skew import TILE_ROWS, many_to_many_join, splittable_join
+from ownerline.sources.scratch import WorkingTable
 
 # Jumps only save iterations, so these two limits change no result.
 _JUMPS_PER_NODE = 4
 _LONGEST_JUMP = 1 << 20
 
+# An upper bound on the paths that meet at one node: the sketch's highest count, and the most that it can be off by.
+_BUSIEST = (
+    "coalesce(get(approx_top_k(xxhash64(layer, if(is_finished, src, dst)), 1, 10000), 0).count, 0) + count(*) / 2000"
+)
+
 
 def _continued(paths: DataFrame, steps: DataFrame, join=many_to_many_join) -> DataFrame:
     """Each path followed by each step that starts where it ends. Further columns are the step's.
@@ -24,6 +29,11 @@ def _continued(paths: DataFrame, steps: DataFrame, join=many_to_many_join) -> Da
     return joined.selectExpr(*["depth + so_far AS depth" if name == "depth" else name for name in steps.columns])
 
 
+def _join_for(*tables: WorkingTable):
+    """Hubs need not be looked for among tables that were seen, as they were written, to have no busy node."""
+    return many_to_many_join if sum(table.measured["busiest"] for table in tables) > TILE_ROWS else splittable_join
+
+
 def _shortest(*paths: DataFrame) -> DataFrame:
     merged = reduce(DataFrame.unionByName, paths)
     return merged.groupBy(*[name for name in merged.columns if name != "depth"]).agg(F.expr("min(depth) AS depth"))
@@ -56,22 +66,24 @@ def _finished_paths(steps: DataFrame) -> DataFrame:
     included. To cross long chains quickly, nodes with few successors also keep jumps that double in length each
     time. The nodes in between are never kept, so the work stays in proportion to the result.
     """
-    direct = materialize(steps.selectExpr(*EDGE, "is_finished", "1 AS depth"))
+    edges = WorkingTable(steps.selectExpr(*EDGE, "is_finished", "1 AS depth"), busiest=_BUSIEST)
+    direct = edges.frame
     progress = {"found": "count_if(is_finished)", "length": "sum(if(is_finished, depth, NULL))"}
-    inner = paths = WorkingTable(inner_edges(direct), **progress)
+    inner = paths = WorkingTable(inner_edges(direct), **progress, busiest=_BUSIEST)
     while paths.measured["found"]:
         finished = paths.frame.where("is_finished")
         unfinished = paths.frame.where(f"NOT is_finished AND depth < {min(inner.rows, _LONGEST_JUMP)}")
         branching = unfinished.groupBy("layer", "src").count().where(f"count > {_JUMPS_PER_NODE}")
         jumps = splittable_join(unfinished, branching, ["src", "layer"], "left_anti")
-        stepped = _continued(inner.frame.where("NOT is_finished").unionByName(jumps), finished)
+        onward = inner.frame.where("NOT is_finished").unionByName(jumps)
+        stepped = _continued(onward, finished, _join_for(inner, paths))
         jumped = _continued(jumps, jumps, splittable_join)
-        earlier, paths = paths, WorkingTable(_shortest(finished, stepped, jumped), **progress)
+        earlier, paths = paths, WorkingTable(_shortest(finished, stepped, jumped), **progress, busiest=_BUSIEST)
         if earlier is not inner:
             earlier.discard()
-        if paths.measured == earlier.measured:
+        if all(paths.measured[name] == earlier.measured[name] for name in progress):
             break
-    beyond = _continued(direct.where("NOT is_finished"), paths.frame.where("is_finished"))
+    beyond = _continued(direct.where("NOT is_finished"), paths.frame.where("is_finished"), _join_for(edges, paths))
     return _shortest(direct.where("is_finished"), beyond).drop("is_finished")
 
 
