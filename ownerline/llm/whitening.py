@@ -6,6 +6,7 @@ so the driver sees one matrix of dimension by dimension. Each distinct vector is
 joined back to its rows by a 128-bit hash.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -194,11 +195,13 @@ def scaled_deviation(vector: Column, moments: Moments) -> Column:
 
     That is its squared distance from the mean, times the squared weight. It is null where no long can hold it.
     """
-    sums = F.from_json(F.lit(str(moments.sums)), "array<decimal(38, 0)>")
-    weight = F.lit(moments.weight).cast("decimal(18, 0)")
-    distances = F.zip_with(vector, sums, lambda entry, total: weight * F.coalesce(entry, F.lit(0)) - total)
-    return F.aggregate(
-        distances.try_cast("array<bigint>"),
-        F.expr("0L"),
-        lambda total, distance: F.try_add(total, F.try_multiply(distance, distance)),
-    )
+    # With sum = weight * whole + rest, no step overflows unless the result does.
+    parts = [dict(zip(("whole", "rest"), divmod(total, moments.weight))) for total in moments.sums]
+    means = F.from_json(F.lit(json.dumps(parts)), "array<struct<whole: bigint, rest: bigint>>")
+
+    def distance(entry: Column, mean: Column) -> Column:
+        from_whole = F.try_subtract(F.coalesce(entry, F.lit(0)), mean["whole"])
+        return F.try_subtract(F.try_multiply(from_whole, F.lit(moments.weight)), mean["rest"])
+
+    distances = F.zip_with(vector, means, distance)
+    return F.aggregate(distances, F.expr("0L"), lambda total, each: F.try_add(total, F.try_multiply(each, each)))
