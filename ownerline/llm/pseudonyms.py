@@ -46,7 +46,7 @@ _IBAN_FORMS = [
 # The values of an address's octet, by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SUBSCRIBER_DIGITS = 10
-_DOMAIN = re.compile(r"@(?:[^\W_](?:[\w-]*+)\.)+[^\W\d_]{2,}")
+_DOMAIN = re.compile(r"@(?:[^\W_][\w-]*+\.)+(?:[A-Za-z]{2,}|[^\W\d_]{2,})")
 # A long name is permuted in blocks of this many symbols.
 _NAME_BLOCK = 64
 

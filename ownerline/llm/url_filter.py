@@ -108,8 +108,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     """A row per input row: ``page_id, host, path, rule, verdict, block_score``.
 
     The host follows the first ``://`` and has A to Z lower-cased; the path goes on to any ``?`` or ``#``. The
-    longest fitting rule decides, and of equally long ones a blocking one. Where none fits, ``rule`` is null and the page
-    is blocked if its score is above 0.5.
+    longest fitting rule decides, and of equally long ones a blocking one. Where none fits, ``rule`` is null and the
+    page is blocked if its score is above 0.5.
 
     A null URL, or one without ``://``, has an empty host and path; long URLs count whole. Null IDs and repeated rows
     pass through as they are. Other columns are not read, and an empty table gives no rows.

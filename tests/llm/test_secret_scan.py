@@ -82,8 +82,12 @@ def test_repeats_and_walks_have_no_longest_form(length):
 
 
 def test_the_query_reports_a_password_however_plain_it_is_or_often_it_leaks(spark, tmp_path):
-    leaks = {"pwd=xkqzvbtrwplmndhg": "strong:4:20", "db://admin:letmein@h/x": "weak:11:18", 'pwd: "P@ssw0rd"': "weak:6:14"}
-    leaks |= {"Your password is incorrect. The password is in a safe. api_key=YOUR_KEY": ""}
+    leaks = {
+        "pwd=xkqzvbtrwplmndhg": "strong:4:20",
+        "db://admin:letmein@h/x": "weak:11:18",
+        'pwd: "P@ssw0rd"': "weak:6:14",
+        "Your password is incorrect. The password is in a safe. api_key=YOUR_KEY": "",
+    }
     documents(spark, list(enumerate(leaks)) * 50).write.parquet(f"{tmp_path}/documents.parquet")
     found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans").collect()
     assert unordered(found) == unordered(list(enumerate(leaks.values())) * 50)

@@ -75,7 +75,7 @@ def test_the_query_learns_from_given_labels_and_scores_as_plain_python_does(spar
     judged = sorted(queries.url_verdicts(spark, str(tmp_path)).collect())
     for row in judged:
         parts = {part: f"^{row[part].lower()}$" for part in ("host", "path")}
-        spans = [(part, at, at + n) for part, text in parts.items() for n in (3, 4, 5) for at in range(len(text) - n + 1)]
+        spans = [(part, at, at + n) for part in parts for n in (3, 4, 5) for at in range(len(parts[part]) - n + 1)]
         buckets = {bucket_of(f"{part} {parts[part][start:end]}") for part, start, end in spans}
         margin = regression.intercept + sum(weights[bucket] for bucket in buckets)
         assert row.block_score == pytest.approx(1 / (1 + math.exp(-margin)), abs=1e-5)
@@ -85,7 +85,7 @@ def test_the_query_learns_from_given_labels_and_scores_as_plain_python_does(spar
 def test_a_policy_learned_from_the_rules_holds_on_unseen_hosts(spark):
     def pages(hosts: range):
         folders = product(hosts, ("com", "org"), ("de", "es", "fr"))
-        return _pages(spark, [f"https://{host * 7919:x}.example.{top}/{folder}/{host}" for host, top, folder in folders])
+        return _pages(spark, [f"https://{host * 7919:x}.example.{top}/{path}/{host}" for host, top, path in folders])
 
     examples = ruled_examples(pages(range(60)), queries.URL_RULES, size=200)
     assert examples.count() == 200
