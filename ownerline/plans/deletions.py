@@ -85,7 +85,9 @@ def redo_deleted(
         *PANEL_KEY, "NOT has_research AS needs_research", "NOT has_structure AS needs_structure"
     )
     outcomes = advance(workspace, registry, materialize(plan), responder, study)
-    refused = affected.where("reason IS NOT NULL").selectExpr("*", "'refused' AS status", "0 AS calls", "0 AS panel_rows")
+    refused = affected.where("reason IS NOT NULL").selectExpr(
+        "*", "'refused' AS status", "0 AS calls", "0 AS panel_rows"
+    )
     outcomes = outcomes.unionByName(workspace.outcomes.commit(refused))
 
     saved = _save_replies(workspace, affected, response_folder).withColumn("is_saved", F.lit(True))

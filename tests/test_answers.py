@@ -127,7 +127,8 @@ def test_damaged_json_is_refused_exactly_where_python_refuses_it(spark):
     for _ in range(3000):
         text = sound
         for place in draw.sample(range(len(sound)), draw.randint(1, 2)):
-            text = text[:place] + draw.choice(["", *'"\\:,[]{}01-.e \n']) + text[place + draw.choice([0, 1, 1, 3, 99]) :]
+            added, removed = draw.choice(["", *'"\\:,[]{}01-.e \n']), draw.choice([0, 1, 1, 3, 99])
+            text = text[:place] + added + text[place + removed :]
         texts.append(text)
     table = spark.createDataFrame([(text,) for text in texts], "text string")
     judged = table.selectExpr("text", f"{strict_json('text')} IS NOT NULL").collect()
@@ -136,12 +137,14 @@ def test_damaged_json_is_refused_exactly_where_python_refuses_it(spark):
 
 def test_both_ways_of_opening_an_envelope_agree(spark, tables):
     # Made-up envelopes, with every kind of value in every place.
-    values = [None, 5, 5.0, 2.5, 1e30, True, "7", "", "[{}]", '{"text": "x"}', [], [3], {}, {"b": [1.0, "é\U0001f600"], "a": 0}]
+    values = [None, 5, 5.0, 2.5, 1e30, True, "7", "", "[{}]", '{"text": "x"}', [], [3], {}]
+    values.append({"b": [1.0, "é\U0001f600"], "a": 0})
     item = {"content": [{"text": "answer"}]}
 
     def bodies(value) -> list:
         outputs = [value, [value, item], *([{"content": each}, item] for each in (value, [value], [{"text": value}]))]
-        responses = [value, *({"output": output} for output in outputs), {"usage": value}, {"usage": {"input_tokens": value}}]
+        responses = [value, *({"output": output} for output in outputs)]
+        responses += [{"usage": value}, {"usage": {"input_tokens": value}}]
         return [value, {"timestamp": value}, *({"response": each} for each in responses)]
 
     contents = [json.dumps(body) for value in values for body in bodies(value)] + ['{"response": 1, "response": {}}']

@@ -13,7 +13,7 @@ from tests.support import answer_response, answer_row, frame, response, response
 
 
 def test_deleted_responses_are_called_once_and_never_used_again(spark, tmp_path, monkeypatch):
-    firms = frame(spark, "firm_years", [{"bvd_id_number": bvd_id, "companyname": "Firm"} for bvd_id in ("A*", "B", "C")])
+    firms = frame(spark, "firm_years", [{"bvd_id_number": bvd_id} for bvd_id in ("A*", "B", "C")])
     registry = Registry(firms, frame(spark, "control_links", []), frame(spark, "ownership_names", []))
     bodies = {"websearch": response("A report."), "json": answer_response(answer_row(year=1995, GUO="Old"))}
     files = [response_file(bvd_id, stage, bodies[stage]) for bvd_id in ("A*", "B", "C", "Z") for stage in bodies]

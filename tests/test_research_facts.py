@@ -97,7 +97,9 @@ def test_each_clause_has_its_own_period_and_denial(spark):
             (*globex, None, 2004),
             (*initech, 2004, None),
         ],
-        "Acme, which was not listed, was owned by Globex Ltd, a mill founded in 1950, since 1999.": [(*globex, 1999, None)],
+        "Acme, which was not listed, was owned by Globex Ltd, a mill founded in 1950, since 1999.": [
+            (*globex, 1999, None)
+        ],
         "From 2001 to 2002 it was not owned by Globex Ltd but by Initech Inc": [(*initech, 2001, 2002)],
         "It was held by Globex Ltd in 1997 and was bought by Initech Inc in 1998.": [
             (*globex, 1997, 1997),
@@ -139,8 +141,8 @@ def test_the_panel_takes_one_text_with_facts_and_is_replaced_by_a_rerun(spark, t
         registry = Registry(firms, frame(spark, "control_links", []), names)
         reading = research.panel_from_research(frame(spark, "research_reports", reports), registry, str(tmp_path))
     assert tuples_of(reading.set_aside, "bvd_id", "reason") == [("C", "no_facts"), ("Z", "unknown_company")]
-    assert tuples_of(reading.rows.where("bvd_id = 'B'").groupBy("parent_company_name_orbis").count()) == [("Newest", 21)]
-    shown = ("year", "slot", "jv", "parent_company_name_orbis", "parent_bvd_id", "parent_company_country", "guo_fav_india")
+    assert tuples_of(reading.rows.where("bvd_id = 'B'"), "parent_company_name_orbis") == [("Newest",)] * 21
+    shown = "year slot jv parent_company_name_orbis parent_bvd_id parent_company_country guo_fav_india".split()
     assert tuples_of(reading.rows.where("bvd_id = 'A' AND year < 1999"), *shown) == [
         (1995, 0, None, None, None, None, None),
         (1996, 0, 0, "Zed", "US1", "United States", "Top"),
