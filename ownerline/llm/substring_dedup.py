@@ -31,7 +31,7 @@ from ownerline.sources.scratch import WorkingTable, materialize
 MIN_BYTES = 400
 CROWD = 1000
 
-_BLOCK_BYTES = 32
+_BLOCK_BYTES = 64
 _WINDOWS_AT_ONCE = 1 << 16
 _BYTES_PER_TASK = 32 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -197,11 +197,12 @@ _SPANS = """
         filter(covered, (range, i) -> i = size(covered) - 1 OR range.end < covered[i + 1].start),
         (opening, closing) -> named_struct('start', opening.start, 'end', closing.end))
 """
+# Spark copies a binary column each time it is looked at, but not the element of a list of one.
 _KEPT = """
-    binary(array_join(
-        zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(body))),
-            (start, end) -> string(substring(body, int(start + 1), int(end - start)))),
-        ''))
+    transform(array(body), whole -> binary(array_join(
+        zip_with(array_prepend(spans.end, 0L), array_append(spans.start, bigint(length(whole))),
+            (start, end) -> string(substring(whole, int(start + 1), int(end - start)))),
+        '')))[0]
 """
 
 
