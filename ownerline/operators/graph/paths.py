@@ -13,6 +13,9 @@ from ownerline.sources.scratch import WorkingTable
 _JUMPS_PER_NODE = 4
 _LONGEST_JUMP = 1 << 20
 
+# One number holds a path's length in these units plus its count of edges, so that both add up and compare together.
+_LENGTH_UNIT = 1 << 32
+
 # An upper bound on the paths that meet at one node: the sketch's highest count, and the most that it can be off by.
 _BUSIEST = (
     "coalesce(get(approx_top_k(xxhash64(layer, if(is_finished, src, dst)), 1, 10000), 0).count, 0) + count(*) / 2000"
@@ -39,24 +42,26 @@ def _shortest(*paths: DataFrame) -> DataFrame:
     return merged.groupBy(*[name for name in merged.columns if name != "depth"]).agg(F.expr("min(depth) AS depth"))
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, length: str = "1") -> DataFrame:
     """The ``depth`` of the shortest path from every node to every other node that it reaches.
 
-    The search runs on the inner edges, and the first edge of each path is put in front at the end. The known radius
-    doubles in each iteration while the rim is about the size of the graph. Where paths fan out more, it grows by
-    single edges, which keeps the join no larger than a breadth-first search's.
+    ``length`` is SQL for an edge's length, a positive whole number. The search runs on the inner edges, and the first
+    edge of each path is put in front at the end. The known radius, counted in edges, doubles in each iteration while
+    the rim is about the size of the graph. Where paths fan out more, it grows by single edges, which keeps the join no
+    larger than a breadth-first search's.
     """
-    inner = WorkingTable(inner_edges(edges).selectExpr(*EDGE, "1 AS depth"))
+    direct, hops = edges.selectExpr(*EDGE, f"({length}) * {_LENGTH_UNIT} + 1 AS depth"), f"depth % {_LENGTH_UNIT}"
+    inner = WorkingTable(inner_edges(direct))
     known, rim, rim_size, radius = inner.frame, inner.frame, inner.rows, 1
     while rim_size:
         steps, stride = (known, radius) if rim_size <= 2 * inner.rows else (inner.frame, 1)
-        longer = _shortest(known, _continued(rim, steps)).where(f"depth > {radius} AND src <> dst")
+        longer = _shortest(known, _continued(rim, steps)).where(f"{hops} > {radius} AND src <> dst")
         radius += stride
-        found = WorkingTable(longer, rim=f"count_if(depth = {radius})")
-        known, rim = known.unionByName(found.frame), found.frame.where(f"depth = {radius}")
+        found = WorkingTable(longer, rim=f"count_if({hops} = {radius})")
+        known, rim = known.unionByName(found.frame), found.frame.where(f"{hops} = {radius}")
         rim_size = found.measured["rim"]
-    direct = edges.selectExpr(*EDGE, "1 AS depth")
-    return _shortest(direct, _continued(direct, known)).where("src <> dst")
+    paths = _shortest(direct, _continued(direct, known)).where("src <> dst")
+    return paths.selectExpr(*EDGE, f"int(depth DIV {_LENGTH_UNIT}) AS depth")
 
 
 def _finished_paths(steps: DataFrame) -> DataFrame:

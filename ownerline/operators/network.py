@@ -7,8 +7,8 @@ from ownerline.functions.cells import non_empty
 from ownerline.operators.graph.components import connected_components, strong_components
 from ownerline.operators.graph.edges import EDGE, NODE, join_at, nodes_at
 from ownerline.operators.graph.page_rank import page_rank
-from ownerline.operators.graph.paths import paths_to, paths_to_ends, shortest_paths
-from ownerline.operators.graph.trees import fold_trees
+from ownerline.operators.graph.paths import paths_to, paths_to_ends
+from ownerline.operators.graph.reach import reach_totals
 from ownerline.operators.history import yearly_links
 from ownerline.operators.skew import splittable_join
 from ownerline.sources.scratch import materialize
@@ -31,21 +31,11 @@ def ultimate_owners(control_links: DataFrame) -> DataFrame:
 def indirect_holdings(control_links: DataFrame) -> DataFrame:
     """Each controller's pyramid per year: the companies that it holds directly and at all, and its depth.
 
-    Most companies stand in plain trees, each under one controller. Those are only counted, and travel up with the
-    company that they hang from. Pairs are formed only above joint holdings and in rings.
+    Most companies stand in plain trees or chains, each under one controller, and are only counted. Pairs are formed
+    among joint holdings and the companies where their lines of control meet.
     """
-    core, trees = fold_trees(yearly_links(control_links).toDF(*EDGE))
-    holdings = join_at(shortest_paths(core), "src", trees, "left").selectExpr(
-        "layer AS year",
-        "dst AS owner_id",
-        "bigint(depth = 1) AS direct",
-        "1 + coalesce(nodes, 0) AS held",
-        "depth + coalesce(height, 0) AS level",
-    ).union(trees)
-    return holdings.groupBy("year", "owner_id").agg(
-        F.expr("sum(direct) AS direct_companies"),
-        F.expr("sum(held) AS all_companies"),
-        F.expr("max(level) AS max_level"),
+    return reach_totals(yearly_links(control_links).toDF(*EDGE)).toDF(
+        "year", "owner_id", "direct_companies", "all_companies", "max_level"
     )
 
 
