@@ -31,9 +31,10 @@ from ownerline.settings import DEFAULT_MODEL, RESEARCH, STUDY, Study
 from ownerline.sources.company_files import write_company_files
 from ownerline.sources.tables import read_input, read_table, stream_table, write_table
 from ownerline.sources.web import ModelClient
-from ownerline.streaming.calls import CompanySessions, HourlySpend, RefreshStatus, StoreResponses
+from ownerline.streaming.calls import HourlySpend, RefreshStatus, StoreResponses
 from ownerline.streaming.dictionary import NameDictionary
 from ownerline.streaming.panels import ConsolidatePanels, FormatPanels
+from ownerline.streaming.sessions import CompanySessions
 
 # Each streaming job with the tables that it follows and those that it takes as fixed.
 _STREAMS = {

@@ -1,4 +1,4 @@
-"""Reports on the log of model calls: spend, retries, latency and working sessions."""
+"""Reports on the log of model calls: spend, retries, latency and served refresh requests."""
 
 from collections.abc import Mapping
 
@@ -9,9 +9,8 @@ from ownerline.functions.cells import seconds_between, without_nan
 from ownerline.functions.costs import cost_usd
 from ownerline.operators.skew import splittable_join
 from ownerline.schemas import PANEL_KEY, RESPONSE_KEY, TOKEN_COUNTS
-from ownerline.settings import DEFAULT_MODEL, PRICES, RESEARCH, STAGE_TOOLS, STRUCTURE, Rates
+from ownerline.settings import DEFAULT_MODEL, PRICES, STAGE_TOOLS, Rates
 
-SESSION_GAP_MINUTES = 30
 SERVICE_DAYS = 7
 
 
@@ -91,39 +90,6 @@ def latency_quantiles(model_calls: DataFrame, accuracy: int = 10_000) -> DataFra
     return groups.selectExpr("model", "stage", "calls", *quantiles, "max_s")
 
 
-def activity_slots(model_calls: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Each company's calls summed per time slot of one session gap. Also works on a stream.
-
-    The calls of a slot are less than a gap apart, so they always share a session. Sessions can therefore be built
-    from slots, whose number per company is bounded by the time span however many calls it has.
-    """
-    slot = F.window("requested_at", f"{gap_minutes} minutes")
-    slots = distinct_calls(model_calls).groupBy(*PANEL_KEY, slot).agg(
-        F.expr("min(requested_at) AS first_request"),
-        F.expr("max(requested_at) AS last_request"),
-        F.expr("count(*) AS calls"),
-        F.expr("count(error) AS failures"),
-        F.expr("coalesce(sum(elapsed_s), 0) AS busy_s"),
-        F.expr(f"any(error IS NULL AND stage = '{RESEARCH}') AS researched"),
-        F.expr(f"any(error IS NULL AND stage = '{STRUCTURE}') AS structured"),
-    )
-    return slots.selectExpr("window.start AS slot_start", "* EXCEPT (window)")
-
-
-def company_sessions(slots: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Join neighbouring slots into sessions. A pause of a whole gap or more starts a new one."""
-    in_time = Window.partitionBy(*PANEL_KEY).orderBy("first_request")
-    pause = seconds_between(F.lag("last_request").over(in_time), F.col("first_request"))
-    numbered = slots.withColumn("session_no", F.count_if(pause >= gap_minutes * 60).over(in_time))
-    sessions = numbered.groupBy(*PANEL_KEY, "session_no").agg(
-        F.expr("min(first_request) AS first_request"),
-        F.expr("max(last_request) AS last_request"),
-        *[F.expr(f"sum({name}) AS {name}") for name in ("calls", "failures", "busy_s")],
-        *[F.expr(f"any({name}) AS {name}") for name in ("researched", "structured")],
-    )
-    return sessions.drop("session_no")
-
-
 def refresh_events(refresh_requests: DataFrame, model_calls: DataFrame) -> DataFrame:
     """Requests (with a ``request_id``) and successful calls (with a ``call_id``) on one time line."""
     asked = refresh_requests.select("request_id", *RESPONSE_KEY, "requested_at").fillna(DEFAULT_MODEL, ["model"])

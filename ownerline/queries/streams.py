@@ -6,9 +6,10 @@ from ownerline.queries.calls import PRICED_CALLS_SQL
 from ownerline.queries.names import NAME_PAIRS_SQL
 from ownerline.sources.scratch import scratch_folder
 from ownerline.sources.tables import read_table, stream_table
-from ownerline.streaming.calls import CompanySessions, HourlySpend, RefreshStatus, StoreResponses
+from ownerline.streaming.calls import HourlySpend, RefreshStatus, StoreResponses
 from ownerline.streaming.dictionary import NameDictionary
 from ownerline.streaming.panels import ConsolidatePanels, FormatPanels
+from ownerline.streaming.sessions import CompanySessions
 
 
 def stream_store_responses(spark: SparkSession, data_dir: str) -> DataFrame:

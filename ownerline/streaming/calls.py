@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ownerline.operators import calls
 from ownerline.operators.responses import logged_replies, reply_records, response_texts
-from ownerline.schemas import PANEL_KEY, RESPONSE_KEY, RESPONSES
+from ownerline.operators.skew import splittable_join
+from ownerline.schemas import RESPONSE_KEY, RESPONSES
 from ownerline.session import together
 from ownerline.settings import PRICES, Rates
+from ownerline.sources.scratch import WorkingTable
 from ownerline.streaming.job import StreamJob
 
 _KEY = dict.fromkeys(RESPONSE_KEY, "string")
@@ -25,19 +27,7 @@ HOURLY_SPEND = {
     "cost_usd": "double",
     "max_elapsed_s": "double",
 }
-SESSIONS = {
-    "bvd_id": "string",
-    "model": "string",
-    "first_request": "timestamp_ntz",
-    "last_request": "timestamp_ntz",
-    "calls": "bigint",
-    "failures": "bigint",
-    "busy_s": "double",
-    "researched": "boolean",
-    "structured": "boolean",
-}
-SLOTS = {"slot_start": "timestamp_ntz", **SESSIONS}
-REFRESH_EVENTS = {"request_id": "bigint", "call_id": "bigint", **_KEY, "requested_at": "timestamp_ntz"}
+REFRESH_EVENTS = {"request_id": "bigint", "call_id": "bigint", **_KEY, "requested_at": "timestamp_ntz", "day": "date"}
 REFRESH_STATUS = {"request_id": "bigint", **_KEY, "status": "string", "call_id": "bigint", "wait_s": "double"}
 
 
@@ -94,45 +84,42 @@ class HourlySpend(StreamJob):
         return self.journal.read()
 
 
-class CompanySessions(StreamJob):
-    """Keeps each company's working sessions. A late call can join two sessions into one.
-
-    Spark's session windows need a watermark, or else emit every session in every batch. So the stream sums fixed
-    slots, and only the companies that a batch touches have their sessions rebuilt from those.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = calls.SESSION_GAP_MINUTES):
-        super().__init__(spark, folder)
-        self.gap_minutes = gap_minutes
-        self.journal = self.table("slots", SLOTS, [*PANEL_KEY, "slot_start"], lookup=PANEL_KEY)
-        self.sessions = self.table("sessions", SESSIONS, PANEL_KEY)
-
-    def prepare(self, model_calls: DataFrame) -> DataFrame:
-        return calls.activity_slots(model_calls, self.gap_minutes)
-
-    def derive(self, batch: DataFrame, number: int) -> None:
-        slots = self.journal_of(batch, number)
-        self.sessions.commit(calls.company_sessions(slots, self.gap_minutes), number)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+def _days_around(events: DataFrame, before: int, after: int) -> DataFrame:
+    days = events.select(*RESPONSE_KEY, "day").distinct()
+    return days.selectExpr(*RESPONSE_KEY, f"explode(sequence({-before}, {after})) AS shift", "day").selectExpr(
+        *RESPONSE_KEY, "date_add(day, shift) AS day"
+    )
 
 
 class RefreshStatus(StreamJob):
-    """Keeps, for each refresh request, the call that served it, whichever of the two arrives first."""
+    """Keeps, for each refresh request, the call that served it, whichever of the two arrives first.
+
+    A late row may concern any request or call, and those of a busy company would not fit in one value of the state
+    store. They are kept in folders by week instead, and a batch opens only those within ``service_days`` of its rows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, service_days: int = calls.SERVICE_DAYS):
         super().__init__(spark, folder)
         self.service_days = service_days
-        self.journal = self.table("events", REFRESH_EVENTS, lookup=RESPONSE_KEY)
+        weeks = {"day": "trunc(day, 'week')"}
+        self.journal = self.table("events", REFRESH_EVENTS, lookup=RESPONSE_KEY, partitions=weeks)
         self.statuses = self.table("refresh_status", REFRESH_STATUS, ["request_id"])
 
     def prepare(self, refresh_requests: DataFrame, model_calls: DataFrame) -> DataFrame:
-        return calls.refresh_events(refresh_requests, model_calls).dropDuplicates(["request_id", "call_id"])
+        events = calls.refresh_events(refresh_requests, model_calls).dropDuplicates(["request_id", "call_id"])
+        return events.selectExpr("*", "date(requested_at) AS day")
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        events = self.journal_of(batch, number)
-        self.statuses.commit(calls.refresh_status(events, self.service_days), number)
+        events = WorkingTable(self._concerned(batch, number) if number else batch)
+        self.statuses.commit(calls.refresh_status(events.frame, self.service_days), number)
+        events.discard()
+
+    def _concerned(self, batch: DataFrame, number: int) -> DataFrame:
+        """The requests whose status a batch may change, and all calls that could serve those."""
+        nearby = self.journal.read(number + 1, matching=_days_around(batch, self.service_days, self.service_days))
+        earlier = _days_around(batch, self.service_days, 0).distinct()
+        requests = splittable_join(nearby.where("request_id IS NOT NULL"), earlier, earlier.columns, "left_semi")
+        return requests.unionByName(nearby.where("request_id IS NULL"))
 
     def result(self) -> DataFrame:
         return self.statuses.read()

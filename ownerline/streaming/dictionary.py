@@ -2,28 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ownerline.operators.dictionary import name_pairs, winning_pairs
+from ownerline.operators.dictionary import name_mentions, winning_pairs
+from ownerline.session import ship_with_tasks
 from ownerline.streaming.job import StreamJob
+from ownerline.streaming.state import merged_per_key
+
+ship_with_tasks(__name__)
 
 ENTRIES = {"name": "string", "bvd_id": "string", "origin": "string", "since_row": "bigint", "mentions": "bigint"}
 
 
+def _distinct_pairs(pairs: list[tuple]) -> list[tuple]:
+    """Each ID and origin of one name once, with its first row and all its mentions."""
+    merged = {}
+    for bvd_id, origin, since_row, mentions in pairs:
+        first_row, counted = merged.get((bvd_id, origin), (since_row, 0))
+        merged[bvd_id, origin] = (min(first_row, since_row), counted + mentions)
+    return [pair + facts for pair, facts in merged.items()]
+
+
 class NameDictionary(StreamJob):
     """Decides anew the names that a batch mentions.
 
-    All of a name's pairs are kept, because a late row with a low number can take the win away from its own pair.
+    Spark's state store holds all distinct pairs of each name, because a late row with a low number can take the win
+    away from its own pair. A batch reads no stored table.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.journal = self.table("pairs", ENTRIES, ["name", "bvd_id", "origin"], lookup=["name"])
+        self.journal = self.table("pairs", ENTRIES, ["name"])
         self.dictionary = self.table("dictionary", ENTRIES, ["name"])
 
     def prepare(self, ownership_names: DataFrame) -> DataFrame:
-        return name_pairs(ownership_names)
+        mentions = name_mentions(ownership_names).selectExpr("* EXCEPT (row_no)", "row_no", "1L").toDF(*ENTRIES)
+        return merged_per_key(mentions, ["name"], _distinct_pairs)
 
     def derive(self, batch: DataFrame, number: int) -> None:
-        self.dictionary.commit(winning_pairs(self.journal_of(batch, number)), number)
+        self.dictionary.commit(winning_pairs(batch), number)
 
     def result(self) -> DataFrame:
         return self.dictionary.read()

@@ -26,17 +26,11 @@ class StreamJob(ABC):
         self.spark, self.folder = prepare_session(spark), folder
         self._tables: list[Ledger] = []
 
-    def table(
-        self, name: str, schema: Schema, keys: list[str] | None = None, lookup: list[str] | None = None
-    ) -> Ledger:
-        """A table of this job. ``lookup`` names the columns by which batches find its rows without scanning it."""
-        self._tables.append(Ledger(self.spark, f"{self.folder}/{name}", schema, keys, lookup=lookup))
+    def table(self, name: str, schema: Schema, keys: list[str] | None = None, **layout) -> Ledger:
+        """A table of this job. The ``layout`` options of a ``Ledger`` let batches find rows without scanning it."""
+        self._tables.append(Ledger(self.spark, f"{self.folder}/{name}", schema, keys, **layout))
         return self._tables[-1]
 
-    def journal_of(self, batch: DataFrame, number: int) -> DataFrame:
-        """All that the journal holds for the lookup values of one of its batches."""
-        return self.journal.read(number + 1, matching=batch.select(*self.journal.lookup)) if number else batch
-
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, whose new and changed rows go into the journal."""

@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from ownerline.queries import streams as queries
 from ownerline.sources.tables import read_table, stream_table
 from ownerline.streaming import job as stream_job
-from ownerline.streaming.calls import CompanySessions, HourlySpend, RefreshStatus, StoreResponses
+from ownerline.streaming.calls import HourlySpend, RefreshStatus, StoreResponses
 from ownerline.streaming.dictionary import NameDictionary
 from ownerline.streaming.panels import ConsolidatePanels, FormatPanels
+from ownerline.streaming.sessions import CompanySessions
 from tests.brute_force import panel_files
 from tests.brute_force import responses as slow
 from tests.support import arrow_table, assert_same_rows, tuples_of
