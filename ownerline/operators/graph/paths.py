@@ -1,5 +1,6 @@
 """Shortest paths."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,13 +43,13 @@ def _shortest(*paths: DataFrame) -> DataFrame:
     return merged.groupBy(*[name for name in merged.columns if name != "depth"]).agg(F.expr("min(depth) AS depth"))
 
 
-def shortest_paths(edges: DataFrame, length: str = "1") -> DataFrame:
+def shortest_paths(edges: DataFrame, length: str = "1", budget: float = math.inf) -> DataFrame | None:
     """The ``depth`` of the shortest path from every node to every other node that it reaches.
 
     ``length`` is SQL for an edge's length, a positive whole number. The search runs on the inner edges, and the first
     edge of each path is put in front at the end. The known radius, counted in edges, doubles in each iteration while
     the rim is about the size of the graph. Where paths fan out more, it grows by single edges, which keeps the join no
-    larger than a breadth-first search's.
+    larger than a breadth-first search's. A search that is unfinished after more than ``budget`` paths returns None.
     """
     direct, hops = edges.selectExpr(*EDGE, f"({length}) * {_LENGTH_UNIT} + 1 AS depth"), f"depth % {_LENGTH_UNIT}"
     inner = WorkingTable(inner_edges(direct))
@@ -59,7 +60,9 @@ def shortest_paths(edges: DataFrame, length: str = "1") -> DataFrame:
         radius += stride
         found = WorkingTable(longer, rim=f"count_if({hops} = {radius})")
         known, rim = known.unionByName(found.frame), found.frame.where(f"{hops} = {radius}")
-        rim_size = found.measured["rim"]
+        rim_size, budget = found.measured["rim"], budget - found.rows
+        if rim_size and budget < inner.rows:
+            return None
     paths = _shortest(direct, _continued(direct, known)).where("src <> dst")
     return paths.selectExpr(*EDGE, f"int(depth DIV {_LENGTH_UNIT}) AS depth")
 

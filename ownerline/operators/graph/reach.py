@@ -1,7 +1,8 @@
 """How many nodes reach each node, and from how far, without listing most of the pairs.
 
-Hanging trees are folded and chains contracted first. Every path out of either passes one node, which carries them as
-a load of so many ``nodes`` and such a ``height``. Pairs are formed only among the nodes where the graph branches.
+Every path out of a hanging tree or a chain passes one node, which can carry it as a load of so many ``nodes`` and such
+a ``height``. Trees are always folded like that. If the rest has more pairs than the graph has edges, its chains are
+contracted too, and pairs are formed only among the nodes where it branches. The result is the same either way.
 """
 
 from pyspark.sql import DataFrame
@@ -38,16 +39,11 @@ def _own_loads(trees: DataFrame, links: DataFrame) -> DataFrame:
     return _added_up(hanging.union(chains))
 
 
-def _totals_of_branches(paths: DataFrame, loads: DataFrame) -> DataFrame:
-    carried = join_at(paths, "src", loads, "left").selectExpr(
-        "layer",
-        "dst",
-        "1 + coalesce(nodes, 0)",
-        "depth + coalesce(height, 0)",
-        "chain",
-        "depth + coalesce(height_otherwise, 0)",
+def _carried(paths: DataFrame, loads: DataFrame, *further: str) -> DataFrame:
+    """What each path brings to its end: the node that it starts at, with that node's load."""
+    return join_at(paths, "src", loads, "left").selectExpr(
+        "layer", "dst AS node", "1 + coalesce(nodes, 0) AS nodes", "depth + coalesce(height, 0) AS height", *further
     )
-    return _added_up(loads.union(carried))
 
 
 def _totals_of_links(links: DataFrame, paths: DataFrame, branches: DataFrame) -> DataFrame:
@@ -70,15 +66,24 @@ def _totals_of_links(links: DataFrame, paths: DataFrame, branches: DataFrame) ->
     )
 
 
+def _contracted_totals(core: DataFrame, trees: DataFrame) -> DataFrame:
+    contracted, links = contract_chains(core, trees)
+    paths, loads = materialize(shortest_paths(contracted, "length")), _own_loads(trees, links)
+    branches = _added_up(loads.union(_carried(paths, loads, "chain", "depth + coalesce(height_otherwise, 0)")))
+    return branches.select(*NODE, "nodes", "height").union(_totals_of_links(links, paths, branches))
+
+
 def reach_totals(edges: DataFrame) -> DataFrame:
     """For each node with ``edges_in``: the other ``nodes`` that reach it, and their greatest distance as ``height``."""
-    core, trees = fold_trees(edges)
-    trees = materialize(trees)
-    contracted, links = contract_chains(core, trees)
-    paths = materialize(shortest_paths(contracted, "length"))
-    branches = _totals_of_branches(paths, _own_loads(trees, links))
-    totals = branches.select(*NODE, "nodes", "height").union(_totals_of_links(links, paths, branches))
-    arriving = trees.select(*NODE, "roots").union(core.selectExpr("layer", "dst", "1"))
-    return totals.unionByName(arriving, allowMissingColumns=True).groupBy(*NODE).agg(
-        F.expr("sum(roots) AS edges_in"), F.expr("max(nodes) AS nodes"), F.expr("max(height) AS height")
+    core, trees, edge_count = fold_trees(edges)
+    if (paths := shortest_paths(core, budget=edge_count)) is not None:
+        parts = [trees, _carried(paths, trees)]
+    else:
+        trees = materialize(trees)
+        parts = [trees.select(*NODE, "roots"), _contracted_totals(core, trees)]
+    shares = core.selectExpr("layer", "dst AS node", "1L AS roots")
+    for part in parts:
+        shares = shares.unionByName(part, allowMissingColumns=True)
+    return shares.groupBy(*NODE).agg(
+        F.expr("sum(roots) AS edges_in"), F.expr("sum(nodes) AS nodes"), F.expr("max(height) AS height")
     )

@@ -14,10 +14,14 @@ from ownerline.sources.scratch import WorkingTable, materialize
 
 
 class Folded(NamedTuple):
-    """The ``core`` edges, and for each node with ``trees`` under it: their ``roots``, ``nodes`` and ``height``."""
+    """The ``core`` edges, and for each node with ``trees`` under it: their ``roots``, ``nodes`` and ``height``.
+
+    ``edge_count`` is the size of the whole graph.
+    """
 
     core: DataFrame
     trees: DataFrame
+    edge_count: int
 
 
 def _subtrees(nodes: DataFrame) -> DataFrame:
@@ -61,10 +65,10 @@ def fold_trees(edges: DataFrame) -> Folded:
     hung = join_at(marked, "src", _subtrees(inner), "left").selectExpr(
         *EDGE, "is_leaf OR is_single AND NOT is_tangled AS hangs", "size", "height"
     )
-    hung = materialize(hung)
-    trees = hung.where("hangs").groupBy("layer", F.col("dst").alias("node")).agg(
+    hung = WorkingTable(hung)
+    trees = hung.frame.where("hangs").groupBy("layer", F.col("dst").alias("node")).agg(
         F.expr("count(*) AS roots"),
         F.expr("sum(coalesce(size, 1)) AS nodes"),
         F.expr("1 + max(coalesce(height, 0)) AS height"),
     )
-    return Folded(hung.where("NOT hangs").select(*EDGE), trees)
+    return Folded(hung.frame.where("NOT hangs").select(*EDGE), trees, hung.rows)

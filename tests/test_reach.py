@@ -54,6 +54,13 @@ def test_a_long_chain_over_a_fork_and_a_long_ring_write_no_pairs(spark, monkeypa
     assert max(written) <= 2 * len(chain + ring)
 
 
+def test_a_graph_with_few_pairs_is_not_contracted(spark, monkeypatch):
+    monkeypatch.delattr("ownerline.operators.graph.reach.contract_chains")
+    diamond_on_a_tree = [(0, *edge) for edge in ("ab", "bc", "cd", "ce", "df", "ef", "ge")]
+    totals = tuples_of(reach_totals(spark.createDataFrame(diamond_on_a_tree, EDGES)).drop("layer"))
+    assert totals == [("b", 1, 1, 1), ("c", 1, 2, 2), ("d", 1, 3, 3), ("e", 2, 4, 3), ("f", 2, 6, 4)]
+
+
 def test_many_short_edges_beat_one_long_one(spark):
     rows = [(0, source, target, 1) for source, target in pairwise("abcdefg")] + [(0, "b", "f", 9), (0, "c", "e", 1)]
     paths = shortest_paths(spark.createDataFrame(rows, f"{EDGES}, length int"), "length")
