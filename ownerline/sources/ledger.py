@@ -25,6 +25,7 @@ _FOLDER_NAME = re.compile(
     rf"(?P<partitioned>{_PARTITIONED})?(?P<number>\d+)-"
     r"(?P<kind>rows|snapshot|tier(?P<tier>\d\d)-from(?P<first>\d+))-[0-9a-f]+"
 )
+_UNESCAPED_LABEL = re.compile(r"[\w.-]+", re.ASCII)
 # More wanted keys than this touch most pages anyway, and are looked for by a plain scan.
 _MOST_SOUGHT_KEYS = 512
 _ROWS_PER_LOOKUP_PAGE = 2000
@@ -164,15 +165,20 @@ class Ledger:
 
     def _rows_of(self, commits: list[_Commit], matching: DataFrame | None, values: dict[str, str]) -> DataFrame:
         schema = {**self.schema, "commit_no": "bigint"}
-        if not commits:
-            return empty_frame(self.spark, schema)
         stored, scans = {**schema, "lookup_hash": "int"}, []
         if plain := [storage.literal(commit.folder) for commit in commits if not commit.is_partitioned]:
             scans.append(self.spark.read.schema(ddl(stored)).parquet(*plain))
-        if partitioned := [storage.literal(commit.folder) for commit in commits if commit.is_partitioned]:
+        partitioned = [commit.folder for commit in commits if commit.is_partitioned]
+        wanted = self._wanted_labels(matching, values) if partitioned else {}
+        if folders := self._subfolders(partitioned, wanted):
             labelled = stored | dict.fromkeys(["commit", *self._labels(list(schema))], "string")
-            scan = self.spark.read.schema(ddl(labelled)).option("basePath", self.path).parquet(*partitioned)
-            scans.append(self._partitions_with(scan, matching, values).select(*stored))
+            reader = self.spark.read.schema(ddl(labelled)).option("basePath", self.path)
+            scan = reader.parquet(*map(storage.literal, folders))
+            for name, labels in wanted.items():
+                scan = scan.where(F.col(name).isin(labels))
+            scans.append(scan.select(*stored))
+        if not scans:
+            return empty_frame(self.spark, schema)
         rows = reduce(DataFrame.union, scans)
         for name, value in values.items():
             rows = rows.where(F.col(name) == value)
@@ -180,15 +186,22 @@ class Ledger:
             rows = splittable_join(self._pages_with(rows, matching), matching.distinct(), matching.columns, "left_semi")
         return rows.drop("lookup_hash")
 
-    def _partitions_with(self, rows: DataFrame, matching: DataFrame | None, values: dict[str, str]) -> DataFrame:
-        """Prune the partitions. The driver sees only the distinct labels, which are as few as the folders."""
+    def _wanted_labels(self, matching: DataFrame | None, values: dict[str, str]) -> dict[str, list[str]]:
+        """The partitions to read. The driver sees only the distinct labels, which are as few as the folders."""
         wanted = self.spark.range(1, numPartitions=1) if matching is None else matching
         wanted = wanted.withColumns({name: F.lit(value) for name, value in values.items()})
         if labels := self._labels(wanted.columns):
-            found = wanted.agg(*[F.collect_set(label).alias(name) for name, label in labels.items()]).first()
-            for name in labels:
-                rows = rows.where(F.col(name).isin(found[name]))
-        return rows
+            return wanted.agg(*[F.collect_set(label).alias(name) for name, label in labels.items()]).first().asDict()
+        return {}
+
+    def _subfolders(self, folders: list[str], wanted: dict[str, list[str]]) -> list[str]:
+        """Go down each folder while a single label is wanted. Spark lists all below a path before it prunes."""
+        lead = ""
+        for name in (f"{column}_part" for column in self.partitions):
+            if len(wanted.get(name, ())) != 1 or not _UNESCAPED_LABEL.fullmatch(wanted[name][0]):
+                break
+            lead += f"/{name}={wanted[name][0]}"
+        return [folder + lead for folder in folders if not lead or storage.exists(self.spark, folder + lead)]
 
     def _pages_with(self, rows: DataFrame, matching: DataFrame) -> DataFrame:
         if not self.lookup:

@@ -136,6 +136,17 @@ def test_a_read_of_some_responses_opens_only_their_folders(spark, tmp_path):
     assert tuples_of(found, "bvd_id") == [("7",)] and "PartitionFilters: [" in final_plan(found)
 
 
+def test_a_read_of_one_stage_lists_no_other(spark, tmp_path):
+    responses = Workspace(spark, str(tmp_path)).responses
+    reply = spark.sql("SELECT 'A' AS bvd_id, 'gpt-5' AS model")
+    for stages in (["websearch", "json"], ["websearch"]):
+        responses.commit(reply.withColumn("stage", F.explode(F.lit(stages))))
+    found = responses.history(stage="json")
+    assert tuples_of(found, "stage", "commit_no") == [("json", 0)]
+    assert ["/stage_part=json/" in file for file in found.inputFiles()] == [True]
+    assert responses.history(stage="json", model="gpt-5-mini").collect() == []
+
+
 def test_a_working_table_counts_while_it_writes(spark):
     table = WorkingTable(spark.range(10), small="count_if(id < 3)")
     assert (table.rows, table.measured["small"], table.frame.count()) == (10, 3, 10)
