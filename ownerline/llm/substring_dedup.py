@@ -170,8 +170,14 @@ def _repeated_windows(texts: DataFrame, cutting: _Cutting, crowd: int) -> DataFr
     marked = splittable_join(folded, crowded, ["anchor"], "left").selectExpr(
         "anchor", "digest", "copies", "source.*", "count IS NOT NULL AS is_crowded"
     )
-    wanted = WorkingTable(marked, crowded="count_if(is_crowded)", size="coalesce(sum(size * copies), 0)")
-    sources, _ = sifted(texts.drop("copies"), F.col("text_key"), wanted.frame.select("text_key"), wanted.rows)
+    wanted = WorkingTable(
+        marked,
+        crowded="count_if(is_crowded)",
+        size="coalesce(sum(size * copies), 0)",
+        texts="approx_count_distinct(xxhash64(text_key))",
+    )
+    holders = wanted.frame.select("text_key")
+    sources, _ = sifted(texts.drop("copies"), F.col("text_key"), holders, wanted.measured["texts"])
     fragments = never_broadcast(sources).join(wanted.frame, "text_key").selectExpr(
         "anchor", "digest", "copies", "lead", "is_crowded", "substring(body, start + 1, size) AS body"
     )

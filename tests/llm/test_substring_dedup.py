@@ -124,3 +124,18 @@ def test_a_cut_within_a_character_leaves_a_valid_text(spark):
 
 def test_an_empty_table(spark):
     assert removal(spark, []) == []
+
+
+def test_many_fragments_of_few_texts_leave_the_other_texts_unshuffled(spark, monkeypatch):
+    rows = [(1, prose(1, 8000)), (2, prose(1, 8000)), *[(number, f"short text {number}") for number in range(3, 100)]]
+    shuffled, sifted = [], substring_dedup.sifted
+
+    def through_a_tiny_sieve(*arguments):
+        parts = sifted(*arguments, words=1)
+        shuffled.append(parts[0].count())
+        return parts
+
+    monkeypatch.setattr(substring_dedup, "sifted", through_a_tiny_sieve)
+    emptied = remove_repeated_strings(documents(spark, rows)).where("text = ''")
+    assert sorted(row.doc_id for row in emptied.collect()) == [1, 2]
+    assert max(shuffled) < 10
