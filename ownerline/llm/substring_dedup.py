@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ownerline.llm.rows import row_key, sifted
 from ownerline.llm.suffix_array import repeated_starts
-from ownerline.llm.tasks import SLICE_BYTES, text_slices
+from ownerline.llm.tasks import SLICE_BYTES, small_batches, text_slices
 from ownerline.operators.skew import never_broadcast, splittable_join
 from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
@@ -102,6 +102,7 @@ class _Cutting:
                 for rows, columns in self._fragments(part["body"].to_pylist()):
                     owners, found = part.select(["text_key", "copies"]).take(rows), pa.record_batch(columns, _PLACE)
                     yield pa.record_batch(owners.columns + found.columns, owners.column_names + _PLACE.names)
+            pa.default_memory_pool().release_unused()
 
         columns = "copies bigint, anchor bigint, digest binary, start int, size int, lead int, laps int"
         schema = f"text_key {texts.schema['text_key'].dataType.simpleString()}, {columns}"
@@ -142,6 +143,7 @@ class _Cutting:
                     held, size = [], 0
             if held:
                 yield self._search(held)
+            pa.default_memory_pool().release_unused()
 
         together = fragments.repartition(tasks, "anchor").sortWithinPartitions("anchor")
         return together.mapInArrow(searched, "digest binary, first bigint, stop bigint")
@@ -229,11 +231,12 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd:
     body = F.coalesce(docs["text"], F.lit("")).cast("binary")
     texts = docs.select(row_key(docs).alias("text_key"), body.alias("body"))
     cutting = _Cutting(min_bytes, anchor_bytes=-(-min_bytes // 4))
-    windows = _repeated_windows(texts.selectExpr("*", "1L AS copies"), cutting, crowd)
-    covered = windows.groupBy("text_key").agg(
-        F.expr(f"sort_array(collect_set(struct(first AS start, stop + {min_bytes - 1} AS end))) AS covered")
-    )
-    spans = WorkingTable(covered.selectExpr("text_key", f"{_SPANS} AS spans"))
+    with small_batches(docs.sparkSession):
+        windows = _repeated_windows(texts.selectExpr("*", "1L AS copies"), cutting, crowd)
+        covered = windows.groupBy("text_key").agg(
+            F.expr(f"sort_array(collect_set(struct(first AS start, stop + {min_bytes - 1} AS end))) AS covered")
+        )
+        spans = WorkingTable(covered.selectExpr("text_key", f"{_SPANS} AS spans"))
     touched, untouched = sifted(texts, F.col("text_key"), spans.frame.select("text_key"), spans.rows)
     return (
         touched.join(never_broadcast(spans.frame), "text_key", "left")

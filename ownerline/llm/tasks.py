@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +30,18 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _SMALL_BATCH_BYTES)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """``use_small_batches`` for the jobs that run within the block. The session is left as it was found."""
+    was_unset = spark.conf.get(_BATCH_SETTING, None) is None
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def bounded_slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> list[slice]:
     """Cut consecutive rows into runs that exceed the budget by at most one row."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget

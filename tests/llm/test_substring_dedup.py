@@ -139,3 +139,9 @@ def test_many_fragments_of_few_texts_leave_the_other_texts_unshuffled(spark, mon
     emptied = remove_repeated_strings(documents(spark, rows)).where("text = ''")
     assert sorted(row.doc_id for row in emptied.collect()) == [1, 2]
     assert max(shuffled) < 10
+
+
+def test_the_batch_size_of_the_session_is_left_alone(spark):
+    session = spark.newSession()
+    remove_repeated_strings(documents(session, [(1, "a short text")]))
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
