@@ -17,10 +17,14 @@ _LONGEST_JUMP = 1 << 20
 # One number holds a path's length in these units plus its count of edges, so that both add up and compare together.
 _LENGTH_UNIT = 1 << 32
 
-# An upper bound on the paths that meet at one node: the sketch's highest count, and the most that it can be off by.
-_BUSIEST = (
-    "coalesce(get(approx_top_k(xxhash64(layer, if(is_finished, src, dst)), 1, 10000), 0).count, 0) + count(*) / 2000"
-)
+
+def _busiest(node: str) -> str:
+    """An upper bound on the paths that meet at a ``node``: a sketch's highest count, and the most it can be off by."""
+    return f"coalesce(get(approx_top_k(xxhash64(layer, {node}), 1, 10000), 0).count, 0) + count(*) / 2000"
+
+
+_BUSIEST = _busiest("if(is_finished, src, dst)")
+_BUSIEST_END = f"greatest({_busiest('src')}, {_busiest('dst')})"
 
 
 def _continued(paths: DataFrame, steps: DataFrame, join=many_to_many_join) -> DataFrame:
@@ -52,16 +56,18 @@ def shortest_paths(edges: DataFrame, length: str = "1", budget: float = math.inf
     larger than a breadth-first search's. A search that is unfinished after more than ``budget`` paths returns None.
     """
     direct, hops = edges.selectExpr(*EDGE, f"({length}) * {_LENGTH_UNIT} + 1 AS depth"), f"depth % {_LENGTH_UNIT}"
-    inner = WorkingTable(inner_edges(direct))
-    known, rim, rim_size, radius = inner.frame, inner.frame, inner.rows, 1
+    inner = WorkingTable(inner_edges(direct), busiest=_BUSIEST_END)
+    written, known, rim, rim_size, radius = [inner], inner.frame, inner.frame, inner.rows, 1
     while rim_size:
         steps, stride = (known, radius) if rim_size <= 2 * inner.rows else (inner.frame, 1)
-        longer = _shortest(known, _continued(rim, steps)).where(f"{hops} > {radius} AND src <> dst")
+        extended = _continued(rim, steps, _join_for(*written))
+        longer = _shortest(known, extended).where(f"{hops} > {radius} AND src <> dst")
         radius += stride
-        found = WorkingTable(longer, rim=f"count_if({hops} = {radius})")
+        found = WorkingTable(longer, rim=f"count_if({hops} = {radius})", busiest=_BUSIEST_END)
+        written.append(found)
         known, rim = known.unionByName(found.frame), found.frame.where(f"{hops} = {radius}")
-        rim_size, budget = found.measured["rim"], budget - found.rows
-        if rim_size and budget < inner.rows:
+        rim_size = found.measured["rim"]
+        if rim_size and sum(table.rows for table in written) > budget:
             return None
     paths = _shortest(direct, _continued(direct, known)).where("src <> dst")
     return paths.selectExpr(*EDGE, f"int(depth DIV {_LENGTH_UNIT}) AS depth")
