@@ -15,8 +15,8 @@ from ownerline.llm.exact_dedup import drop_exact_duplicates
 from ownerline.llm.near_dedup import drop_near_duplicates
 from ownerline.llm.quality import document_statistics, drop_low_quality, fit_quality_model
 from ownerline.llm.queries import corpus_table, training_labels
-from ownerline.llm.tasks import use_small_batches
-from ownerline.sources.scratch import WorkingTable
+from ownerline.llm.tasks import small_batches
+from ownerline.sources.scratch import WorkingTable, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, the token ``ids`` of each whole text, and a digest of what they decode to."""
-    use_small_batches(spark)
-    encoded = encode_documents(docs, tokenizer_file(), round_trip=True)
-    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
+    columns = ("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
+    with small_batches(spark):
+        return materialize(encode_documents(docs, tokenizer_file(), round_trip=True).selectExpr(*columns))
 
 
 STAGES = [
