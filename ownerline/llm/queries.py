@@ -18,7 +18,7 @@ from ownerline.llm.pseudonyms import pseudonymise
 from ownerline.llm.secret_scan import FORM_KINDS, scan_secrets, vocabulary_words
 from ownerline.llm.sharding import assign_shards
 from ownerline.llm.substring_dedup import remove_repeated_strings
-from ownerline.llm.tasks import use_small_batches
+from ownerline.llm.tasks import small_batches
 from ownerline.llm.token_store import read_token_store, write_token_store
 from ownerline.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, ruled_examples
 from ownerline.llm.whitening import fit_whitening, quantised, scaled_deviation
@@ -122,13 +122,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of each document's token IDs, and digests of them and of the text that they decode to."""
-    use_small_batches(spark)
-    return encode_documents(corpus_table(spark, data_dir), tokenizer_file(), round_trip=True).selectExpr(
-        "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    with small_batches(spark):
+        digests = encode_documents(corpus_table(spark, data_dir), tokenizer_file(), round_trip=True).selectExpr(
+            "doc_id",
+            "bigint(size(ids)) AS n_tokens",
+            "sha2(array_join(cast(ids AS array<string>), ','), 256) AS ids_sha256",
+            "sha2(decoded, 256) AS decoded_sha256",
+        )
+        return materialize(digests)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,21 +20,15 @@ _BLANK = re.compile(r"[\x20\x09-\x0D]")
 _BATCH_SETTING, _SMALL_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have the session hand rows to Python a megabyte at a time, unless it has been given a size of its own.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a megabyte at a time within the block, unless the session has been given a size of its own.
 
     The JVM and Python each keep several copies of a batch outside the heap. Jobs whose workers need much memory for
-    themselves start with this. It changes no result.
+    themselves run within this. It changes no result, and the session is left as it was found.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
+    if was_unset := spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _SMALL_BATCH_BYTES)
-
-
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """``use_small_batches`` for the jobs that run within the block. The session is left as it was found."""
-    was_unset = spark.conf.get(_BATCH_SETTING, None) is None
-    use_small_batches(spark)
     try:
         yield
     finally:

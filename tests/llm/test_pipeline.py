@@ -26,6 +26,7 @@ def test_each_stage_removes_its_own_kind_of_document(spark, tokenizer, tmp_path)
     encoded = [(doc_id, tokenizer.encode(text).ids, hashlib.sha256(text.encode())) for doc_id, text in clean]
     expected = [(doc_id, len(ids), ids, digest.hexdigest()) for doc_id, ids, digest in encoded]
     assert unordered(result.collect()) == unordered(expected)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
