@@ -11,22 +11,29 @@ say more than short ones, and it counts as often as it occurs.
 Fingerprinting every window of every length would cost a hundred times more than reading the text. So a window is
 passed over if too little of its weight occurs in the items of its length for any of them to be confirmed. That bound
 is exact: it saves time and changes no result.
+
+A small benchmark is sent whole to every task. A large one stays a table: one pass notes which of its shingles each
+stretch of text has, a join on those finds the items that a document may hold, and only these are sent to it.
 """
 
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from ownerline.llm.rows import row_key
+from ownerline.llm.prefix_filter import likely_holders
+from ownerline.llm.rows import row_key, sifted
 from ownerline.llm.tasks import once_per_worker, per_text, readable, segments
-from ownerline.operators.skew import running_totals, splittable_join
+from ownerline.operators.skew import never_broadcast, running_totals, splittable_join
+from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
 
 BATCH_BYTES = 8 << 20
@@ -204,6 +211,17 @@ class _ItemsOfWidth:
             yield from self._groups[number].search(words, hashes, weights, places[groups == number])
 
 
+def _stretches(text: str, overlap: int) -> Iterator[tuple[int, list[str]]]:
+    """The words in stretches that overlap by so many, each with the number of words before it."""
+    passed, words = 0, []
+    for segment in segments(text):
+        if (surplus := len(words) - overlap) > 0:
+            yield passed, words
+            passed, words = passed + surplus, words[surplus:]
+        words += words_of(segment)
+    yield passed, words
+
+
 class BenchmarkIndex:
     """Numbered items, ready to be searched for. An item shorter than a shingle is one shingle."""
 
@@ -217,20 +235,10 @@ class BenchmarkIndex:
         self._widths = [_ItemsOfWidth(groups, matching.min_similarity) for groups in by_width.values()]
         self._longest = max(by_length, default=0)
 
-    def _stretches(self, text: str) -> Iterator[tuple[int, list[str]]]:
-        """The words in stretches that overlap by the longest item, each with the number of words before it."""
-        passed, words = 0, []
-        for segment in segments(text):
-            if (surplus := len(words) - self._longest) > 0:
-                yield passed, words
-                passed, words = passed + surplus, words[surplus:]
-            words += words_of(segment)
-        yield passed, words
-
     def matches(self, text: str) -> list[tuple]:
         """The first most similar window for each item in the text."""
         best = {}
-        for passed, words in self._stretches(text):
+        for passed, words in _stretches(text, self._longest):
             for items in self._widths:
                 for item_no, similarity, distance, first, length in items.search(words):
                     if item_no not in best or similarity > best[item_no][1]:
@@ -238,32 +246,95 @@ class BenchmarkIndex:
         return list(best.values())
 
 
-def _matches_of_batch(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _broadcast_matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Search every document for all items where it stands."""
     numbered = [tuple(row) for row in items.select("item_no", "text").collect()]
     index = once_per_worker(docs.sparkSession, partial(BenchmarkIndex, matching=matching), numbered)
     found = per_text(lambda text: index().matches(text), _MATCHES, "text")
     return materialize(docs.select(row_key(docs).alias("row_key"), F.inline(found)))
 
 
+def _weighted_shingles(text: str, shingle_words: int) -> list[tuple[int, int, int]]:
+    """Each distinct shingle of an item with its whole weight, and the item's number of words."""
+    words, weights = words_of(text), Counter()
+    if width := min(len(words), shingle_words):
+        hashes = shingle_hashes(words, width).view(np.int64)
+        for shingle, weight in zip(hashes.tolist(), shingle_weights(words, width).tolist()):
+            weights[shingle] += weight
+    return [(*weighted, len(words)) for weighted in weights.items()]
+
+
+def _shingles_by_stretch(text: str, widths: list[int], longest: int) -> list[np.ndarray]:
+    """The distinct shingles of each stretch. Every window of up to ``longest`` words lies whole within one."""
+    return [
+        np.unique(np.concatenate(hashes)).view(np.int64)
+        for _, words in _stretches(text, longest)
+        if (hashes := [shingle_hashes(words, width) for width in widths if width <= len(words)])
+    ]
+
+
+def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> WorkingTable:
+    """``row_key`` and ``item_no`` wherever a text may hold an item.
+
+    A window is no more similar to an item than the share of the item's weight that its stretch has, so none is lost.
+    """
+    weighted = partial(_weighted_shingles, shingle_words=matching.shingle_words)
+    listed = per_text(weighted, "array<struct<token: bigint, weight: bigint, words: int>>", "text")
+    wanted = WorkingTable(
+        items.select(F.col("item_no").alias("set_no"), F.inline(listed)),
+        widths=f"collect_set(least(words, {matching.shingle_words}))",
+        longest="coalesce(max(words), 0)",
+    )
+    stretches = per_text(partial(_shingles_by_stretch, **wanted.measured), "array<array<bigint>>", "text")
+    shingles = texts.select("row_key", F.posexplode(stretches).alias("stretch_no", "tokens")).selectExpr(
+        "struct(row_key, stretch_no) AS holder", "explode(tokens) AS token"
+    )
+    known, _ = sifted(shingles, F.col("token"), wanted.frame.select("token"), wanted.rows)
+    held = WorkingTable(known.distinct())
+    pairs = likely_holders(held.frame, wanted.frame, matching.min_similarity)
+    candidates = WorkingTable(pairs.selectExpr("holder.row_key", "set_no AS item_no").distinct())
+    held.discard()
+    wanted.discard()
+    return candidates
+
+
+def _joined_matches(docs: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Search each document for its own candidates, which come to it one ``batch_no`` at a time."""
+
+    @F.arrow_udf(_MATCHES)
+    def searched(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        def matches(text: pa.Scalar, listed: pa.Scalar) -> list[tuple]:
+            return BenchmarkIndex([tuple(item.values()) for item in listed.as_py()], matching).matches(text.as_py())
+
+        yield from (pa.array(list(map(matches, *batch)), arrow_type) for batch in batches)
+
+    arrow_type = to_arrow_type(searched.returnType)
+    texts = docs.select(row_key(docs).alias("row_key"), readable().alias("text"))
+    candidates = _candidates(texts, items, matching)
+    sent = splittable_join(candidates.frame, never_broadcast(items), ["item_no"])
+    listed = sent.groupBy("row_key", "batch_no").agg(F.expr("collect_list(struct(item_no, text)) AS items"))
+    suspects, _ = sifted(texts, F.col("row_key"), candidates.frame.select("row_key"), candidates.rows)
+    paired = suspects.repartition(task_count(docs.sparkSession), "row_key").join(never_broadcast(listed), "row_key")
+    return materialize(paired.select("row_key", F.inline(searched("text", "items"))))
+
+
 def benchmark_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """A row per document and item in it: ``row_key, item_id, similarity, distance, first_word, words``.
 
-    The items go to the documents, which are not shuffled. A benchmark of more than ``batch_bytes`` is searched for in
-    several passes, with the same result. Items with equal texts are reported under their smallest ``item_id``, and
-    items without words match nothing.
+    A task holds about ``batch_bytes`` of items at most. A benchmark within that size is broadcast and no document is
+    shuffled; a larger one is joined to the documents that may hold its items, with the same result. Either way the
+    corpus is cut into shingles once. Items with equal texts are reported under their smallest ``item_id``, and items
+    without words match nothing.
     """
     distinct = benchmark.groupBy(readable().alias("text")).agg(F.min("item_id").alias("item_id"))
     numbered = running_totals(distinct, ["text"], {"item_no": "1", "bytes_so_far": "octet_length(text)"})
     batch_no = F.expr(f"(bytes_so_far - octet_length(text)) div {batch_bytes}")
-    items = WorkingTable(numbered.withColumn("batch_no", batch_no), batches="collect_set(batch_no)")
-    passes = [
-        _matches_of_batch(docs, items.frame.where(F.col("batch_no") == batch), matching)
-        for batch in sorted(items.measured["batches"]) or [0]
-    ]
+    items = WorkingTable(numbered.withColumn("batch_no", batch_no), size="coalesce(max(bytes_so_far), 0)")
+    search = _broadcast_matches if items.measured["size"] <= batch_bytes else _joined_matches
     names = items.frame.select("item_no", "item_id")
-    return splittable_join(reduce(DataFrame.union, passes).distinct(), names, ["item_no"]).drop("item_no")
+    return splittable_join(search(docs, items.frame, matching).distinct(), names, ["item_no"]).drop("item_no")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from ownerline.llm import queries
+from ownerline.llm import decontamination, queries
 from ownerline.llm.decontamination import (
     BenchmarkIndex,
     HammingIndex,
@@ -107,13 +107,46 @@ def test_items_with_one_word_changed_added_or_dropped_are_found(large_tables, re
     assert found >= 0.9 * len(items)
 
 
-def test_a_benchmark_in_several_passes_gives_the_same_matches(spark):
+def test_a_benchmark_too_large_to_broadcast_gives_the_same_matches(spark):
     docs = documents(spark, [(number, f"Before. {text.upper()}!After") for number, text in ITEMS])
     benchmark = documents(spark, ITEMS, "item_id")
     found = tuples_of(benchmark_matches(docs, benchmark, batch_bytes=800), "item_id", "similarity", "first_word")
     assert found == [(number, 1.0, 1) for number, _ in ITEMS]
 
 
+def _assert_joining_equals_broadcasting(docs, benchmark, matching: Matching = Matching()) -> int:
+    joined = benchmark_matches(docs, benchmark, matching, batch_bytes=1).collect()
+    assert unordered(joined) == unordered(benchmark_matches(docs, benchmark, matching).collect())
+    return len(joined)
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(5, 24, 0.4)])
+def test_joined_items_match_as_broadcast_ones_in_edited_clipped_and_odd_texts(spark, matching):
+    draw, rows = Random(3), list(ODD_ROWS)
+    for number in range(120):
+        words = draw.choice(ITEMS)[1].split()
+        for _ in range(draw.randint(0, 5)):
+            place = draw.randrange(len(words) + 1)
+            words[place : place + draw.randint(0, 1)] = ["edited"] * draw.randint(0, 1)
+        rows.append((100 + number, prose(number, 20) * draw.randint(0, 1) + " ".join(words)))
+    across_segments = " ".join(LONG_TEXT[SEGMENT_CHARS - 150 : SEGMENT_CHARS + 150].split()[1:-1])
+    items = [*ITEMS, (10, None), (11, "?!"), (12, "Edited"), (13, prose(5, 30)), (None, across_segments)]
+    assert _assert_joining_equals_broadcasting(documents(spark, rows), documents(spark, items, "item_id"), matching) > 90
+
+
+@pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ODD_ROWS[:3], [(1, "?!")])], ids=["no texts", "no words"])
+def test_a_joined_benchmark_with_nothing_to_match(spark, rows, items):
+    assert benchmark_matches(documents(spark, rows), documents(spark, items, "item_id"), batch_bytes=1).collect() == []
+
+
+def test_a_joined_benchmark_is_sent_to_few_documents(spark, medium_tables, monkeypatch):
+    tables, candidates = [], decontamination._candidates
+    monkeypatch.setattr(decontamination, "_candidates", lambda *inputs: tables.append(candidates(*inputs)) or tables[-1])
+    docs, benchmark = (queries.corpus_table(spark, medium_tables.folder, name) for name in ("documents", "benchmark"))
+    matches = _assert_joining_equals_broadcasting(docs, benchmark)
+    assert len(tables) == 1 and 0 < matches <= tables[0].rows <= 2 * matches
+
+
 def test_odd_rows(spark):
     across_segments = " ".join(LONG_TEXT[SEGMENT_CHARS - 150 : SEGMENT_CHARS + 150].split()[1:-1])
     items = [(1, None), (2, "?!"), (4, prose(5, 30)), (3, prose(5, 30)), (None, across_segments)]
