@@ -131,7 +131,8 @@ def test_joined_items_match_as_broadcast_ones_in_edited_clipped_and_odd_texts(sp
         rows.append((100 + number, prose(number, 20) * draw.randint(0, 1) + " ".join(words)))
     across_segments = " ".join(LONG_TEXT[SEGMENT_CHARS - 150 : SEGMENT_CHARS + 150].split()[1:-1])
     items = [*ITEMS, (10, None), (11, "?!"), (12, "Edited"), (13, prose(5, 30)), (None, across_segments)]
-    assert _assert_joining_equals_broadcasting(documents(spark, rows), documents(spark, items, "item_id"), matching) > 90
+    docs, benchmark = documents(spark, rows), documents(spark, items, "item_id")
+    assert _assert_joining_equals_broadcasting(docs, benchmark, matching) > 90
 
 
 @pytest.mark.parametrize(("rows", "items"), [([], ITEMS), (ODD_ROWS[:3], [(1, "?!")])], ids=["no texts", "no words"])
@@ -141,7 +142,7 @@ def test_a_joined_benchmark_with_nothing_to_match(spark, rows, items):
 
 def test_a_joined_benchmark_is_sent_to_few_documents(spark, medium_tables, monkeypatch):
     tables, candidates = [], decontamination._candidates
-    monkeypatch.setattr(decontamination, "_candidates", lambda *inputs: tables.append(candidates(*inputs)) or tables[-1])
+    monkeypatch.setattr(decontamination, "_candidates", lambda *given: tables.append(candidates(*given)) or tables[-1])
     docs, benchmark = (queries.corpus_table(spark, medium_tables.folder, name) for name in ("documents", "benchmark"))
     matches = _assert_joining_equals_broadcasting(docs, benchmark)
     assert len(tables) == 1 and 0 < matches <= tables[0].rows <= 2 * matches
