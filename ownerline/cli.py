@@ -73,6 +73,7 @@ _OPTIONS = {
     "endpoint": {"help": "the URL of the hosted model"},
     "key_variable": {"help": "the environment variable of the executors that holds the endpoint's key"},
     "calls_per_minute": {"type": float, "default": Pace.calls_per_minute},
+    "tokens_per_minute": {"type": float, "help": "the service's limit on prompt tokens, if it has one"},
     "tasks": {"type": int, "default": Pace.tasks, "help": "how many tasks make calls"},
     "country": {"default": STUDY.country},
     "first_year": {"type": int, "default": STUDY.first_year},
@@ -85,7 +86,7 @@ _STORED = ("response_files", "panel_files")
 _TEXTS = ("response_files", "research_reports")
 _STUDY = ("country", "first_year", "last_year")
 _PACE = ("calls_per_minute", "tasks")
-_SERVICE = ("model_calls", "endpoint", "key_variable", *_PACE)
+_SERVICE = ("model_calls", "endpoint", "key_variable", "tokens_per_minute", *_PACE)
 _CALLING = ("model", *_SERVICE, *_STORED, *_STUDY)
 
 
@@ -119,7 +120,8 @@ class _Arguments:
         return Study(self.country, self.first_year, self.last_year)
 
     def pace(self) -> Pace:
-        return Pace(self.calls_per_minute, self.tasks)
+        tokens = Pace.tokens_per_minute if self.tokens_per_minute is None else self.tokens_per_minute
+        return Pace(self.calls_per_minute, self.tasks, tokens_per_minute=tokens)
 
     def responder(self) -> Responder:
         if self.model_calls and not self.endpoint:

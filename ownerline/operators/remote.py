@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from ownerline.session import in_lanes, ship_with_tasks
 from ownerline.sources import storage
 from ownerline.sources.folders import gathered
+from ownerline.sources.pause import Pause, SharedPause
 from ownerline.sources.receipts import ReceiptBook, Receipts
 from ownerline.sources.scratch import WorkingTable, scratch_folder
 
@@ -37,6 +38,9 @@ class Pace:
 
     No minute sees more than ``calls_per_minute`` calls begin, further attempts included, and at most
     ``tasks * threads`` are under way at a time.
+
+    With ``tokens_per_minute``, a request waits for as many slots as its column ``tokens`` fills. The requests that
+    begin within a minute then stay within that limit, but for the first of each task.
     """
 
     calls_per_minute: float = 60
@@ -44,10 +48,14 @@ class Pace:
     threads: int = 16
     attempts: int = 4
     backoff_s: float = 2.0
+    tokens_per_minute: float = math.inf
 
     def __post_init__(self):
-        if min(self.calls_per_minute, self.tasks, self.threads, self.attempts) <= 0:
-            raise ValueError("calls_per_minute, tasks, threads and attempts must be positive")
+        if min(self.calls_per_minute, self.tokens_per_minute, self.tasks, self.threads, self.attempts) <= 0:
+            raise ValueError("calls_per_minute, tokens_per_minute, tasks, threads and attempts must be positive")
+
+    def slots_for(self, tokens: int) -> int:
+        return max(math.ceil(tokens * self.calls_per_minute / self.tokens_per_minute), 1)
 
 
 class TemporaryFailure(Exception):
@@ -58,6 +66,18 @@ class TemporaryFailure(Exception):
         self.retry_after_s = retry_after_s
 
 
+class Overloaded(TemporaryFailure):
+    """The service asks for a break. No task begins any call for ``retry_after_s`` seconds, or for one backoff."""
+
+    pauses_all = True
+
+
+class ServiceUnusable(Exception):
+    """No request can succeed, as with a wrong key. The job stops instead of failing each request in its turn."""
+
+    stops_all = True
+
+
 class Schedule:
     """One lane of the start times that all callers of a service share, without talking to each other.
 
@@ -71,12 +91,12 @@ class Schedule:
         self._offset_s, self._round_s, self._clock = lane * slot_s, pace.tasks * slot_s, clock
         self._last_round, self._lock = 0, threading.Lock()
 
-    def await_turn(self) -> None:
-        """Sleep until a free slot begins. A slot that was overslept is given up for a later one."""
+    def await_turn(self, slots: int = 1) -> None:
+        """Sleep until the last of some free slots begins. Slots that were overslept are given up for later ones."""
         while True:
             with self._lock:
                 current = math.floor((self._clock.time() - self._offset_s) / self._round_s)
-                self._last_round = max(self._last_round, current) + 1
+                self._last_round = max(self._last_round, current) + slots
                 start = self._last_round * self._round_s + self._offset_s
             while (early_s := start - self._clock.time()) > 0:
                 self._clock.sleep(early_s)
@@ -85,35 +105,75 @@ class Schedule:
 
 
 class PacedCaller:
-    """Calls a function from several threads in the slots of one lane."""
+    """Calls a function from several threads in the slots of one lane.
 
-    def __init__(self, function: Callable[[dict], str | None], pace: Pace, lane: int = 0):
+    A thread may wait long for its slot. So it looks at the ``pause`` and runs ``last_check``, which raises to forbid
+    the call, only when the slot has come.
+    """
+
+    def __init__(
+        self,
+        function: Callable[[dict], str | None],
+        pace: Pace,
+        lane: int = 0,
+        pause: Pause | None = None,
+        last_check: Callable[[], None] = lambda: None,
+    ):
         self._function, self._pace, self._schedule = function, pace, Schedule(pace, lane)
+        self._pause, self._last_check, self._refusal = pause or Pause(), last_check, None
+
+    def _await_clearance(self, slots: int) -> None:
+        self._schedule.await_turn(slots)
+        while left_s := self._pause.seconds_left():
+            time.sleep(left_s)
+            self._schedule.await_turn(slots)
+        if self._refusal:
+            raise self._refusal
+        self._last_check()
 
     def __call__(self, request: dict) -> dict:
-        """The ``OUTCOME`` of the last attempt. A failure is reported and never raised, so it stops no other row."""
+        """The ``OUTCOME`` of the last attempt. A request's own failure is only reported, so it stops no other row."""
         for attempt in range(1, self._pace.attempts + 1):
-            self._schedule.await_turn()
-            started, result, error, retry_after_s = time.monotonic(), None, None, None
+            self._await_clearance(self._pace.slots_for(request.get("tokens") or 0))
+            started, result, error, wait_s = time.monotonic(), None, None, None
             try:
                 result = self._function(request)
             except Exception as failure:
-                error, retry_after_s = str(failure) or type(failure).__name__, getattr(failure, "retry_after_s", None)
-            if retry_after_s is None or attempt == self._pace.attempts:
+                error, wait_s = str(failure) or type(failure).__name__, self._heed(failure, attempt)
+            if wait_s is None or attempt == self._pace.attempts:
                 times = {"elapsed_s": time.monotonic() - started, "finished_at": datetime.now(UTC).replace(tzinfo=None)}
                 return {"result": result, "error": error, "attempts": attempt, **times}
-            time.sleep(max(retry_after_s, self._pace.backoff_s * 2 ** (attempt - 1) * random.uniform(0.5, 1.5)))
+            time.sleep(wait_s)
+
+    def _heed(self, failure: Exception, attempt: int) -> float | None:
+        """Pass on what a failure means for other requests; returns the wait for another attempt, if one may help."""
+        if getattr(failure, "stops_all", False):
+            self._refusal = failure
+            raise failure
+        if not hasattr(failure, "retry_after_s"):
+            return None
+        wait_s = max(failure.retry_after_s, self._pace.backoff_s * 2 ** (attempt - 1) * random.uniform(0.5, 1.5))
+        if getattr(failure, "pauses_all", False):
+            self._pause.extend(failure.retry_after_s or wait_s)
+        return wait_s
 
 
 def _call_each(
-    batch: DataFrame, function: Callable[[dict], str | None], pace: Pace, keep: list[str], lane: int, receipts: str
+    batch: DataFrame,
+    function: Callable[[dict], str | None],
+    pace: Pace,
+    keep: list[str],
+    lane: int,
+    receipts: str,
+    pause_file: str,
 ) -> DataFrame:
     """The ``keep`` columns and the ``OUTCOME`` of each request of a batch, from one task in the given lane."""
     schema = StructType(batch.select(*keep).schema.fields + StructType.fromDDL(OUTCOME).fields)
     arrow_schema, size = to_arrow_schema(schema), pace.threads * _CALLS_PER_THREAD_AND_BATCH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller, book = PacedCaller(function, pace, lane), ReceiptBook(receipts, arrow_schema)
+        book = ReceiptBook(receipts, arrow_schema)
+        caller = PacedCaller(function, pace, lane, SharedPause(pause_file), book.require_current)
         settle = partial(book.settle, call=lambda request: {name: request[name] for name in keep} | caller(request))
         with ThreadPoolExecutor(pace.threads) as pool:
             for table in gathered(batches, size):
@@ -161,7 +221,7 @@ def call_in_batches(
 
     def work_on(batch_no: int, lane: int) -> None:
         batch = spark.read.schema(requests.schema).parquet(*batches[batch_no])
-        store(_call_each(batch, function, share, keep, lane, receipts.folder_of(batch_no)))
+        store(_call_each(batch, function, share, keep, lane, receipts.folder_of(batch_no), receipts.pause_file))
         receipts.discard(batch_no)
 
     in_lanes(spark, work_on, len(batches), lanes)

@@ -118,7 +118,8 @@ def run_cost(workspace: Workspace, run_no: int | None = None, study: Study = STU
     """The ``cost_report`` of the stored calls of one run, or of all runs. Imported replies were not paid for here."""
     own = F.col("run_no").isNotNull() if run_no is None else F.col("run_no") == run_no
     formatted = workspace.outcomes.read().where("status = 'formatted'")
-    return cost_report(workspace.responses.read().where(own), formatted, study.prices)
+    # A run is numbered after its first commit, so no earlier one is opened.
+    return cost_report(workspace.responses.history(since=run_no or 0).where(own), formatted, study.prices)
 
 
 def _with_service(workspace: Workspace, requests: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def _with_service(workspace: Workspace, requests: DataFrame) -> DataFrame:
     distinct = conform(requests, REFRESH_REQUESTS).distinct()
     new = splittable_join(distinct, seen.read(), identity, "left_anti")
     seen.commit(new.withColumn("first_run", F.lit(workspace.run_no)))
-    replies = workspace.responses.read().where("error IS NULL").groupBy(*RESPONSE_KEY)
+    requested = workspace.responses.read(matching=distinct.select(*RESPONSE_KEY))
+    replies = requested.where("error IS NULL").groupBy(*RESPONSE_KEY)
     own = splittable_join(seen.read(), distinct, identity, "left_semi")
     dated = splittable_join(own, replies.agg(F.expr("max(run_no) AS last_run")), RESPONSE_KEY, "left")
     return dated.selectExpr(*RESPONSE_KEY, "(last_run >= first_run) IS TRUE AS is_served")

@@ -19,6 +19,9 @@ from ownerline.operators.responses import called_replies, logged_replies
 from ownerline.operators.skew import never_broadcast
 from ownerline.schemas import CALL_KEY, RESPONSE_KEY
 
+# What a prompt is taken to count against a limit on tokens, before the service has counted it.
+BYTES_PER_TOKEN = 4
+
 Store = Callable[[DataFrame], None]
 Responder = Callable[[DataFrame, Store], None]
 
@@ -39,8 +42,9 @@ class ServiceResponder:
     """Sends each request to ``ask`` on the executors.
 
     ``ask`` takes the request as a dict and returns the response as a dict or as JSON text. It raises to fail the
-    request, with ``TemporaryFailure`` to have it tried again. Replies are stored ``calls_per_commit`` at a time
-    and have a receipt until then, so a stop or a lost executor costs only the calls that were under way.
+    request, with ``TemporaryFailure`` to have it tried again, with ``Overloaded`` to pause all calls first, or with
+    ``ServiceUnusable`` to stop the job. Replies are stored ``calls_per_commit`` at a time and have a receipt until
+    then, so a stop or a lost executor costs only the calls that were under way.
     """
 
     ask: Callable[[dict], dict | str]
@@ -59,7 +63,8 @@ class ServiceResponder:
 
         keep = [name for name in CALL_KEY if name in requests.columns]
         receipts = store.receipts_folder if isinstance(store, DurableStore) else None
-        call_in_batches(requests, ask_for_text, self.pace, keep, store_replies, self.calls_per_commit, receipts)
+        sized = requests.withColumn("tokens", F.ceil(F.octet_length("prompt") / BYTES_PER_TOKEN))
+        call_in_batches(sized, ask_for_text, self.pace, keep, store_replies, self.calls_per_commit, receipts)
 
 
 @dataclass(frozen=True)

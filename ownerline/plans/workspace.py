@@ -75,7 +75,8 @@ class Workspace:
         self.run_no = self.responses.next_number()
 
     def _store_missing(self, receipts: DataFrame) -> None:
-        missing = receipts.join(self.responses.read(), list(CALL_KEY), "left_anti")
+        stored = self.responses.read(matching=receipts.select(*RESPONSE_KEY))
+        missing = receipts.join(stored, list(CALL_KEY), "left_anti")
         self.responses.commit(reply_records(called_replies(missing)))
 
     def replies(self, wanted: DataFrame | None = None, **values: str) -> DataFrame:

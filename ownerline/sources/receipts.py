@@ -34,15 +34,19 @@ class ReceiptBook:
             file.write(self._attempt)
         self._earlier = {entry.base_name for entry in self._file_system.get_file_info(FileSelector(self._folder))}
 
+    def require_current(self) -> None:
+        """Fail if a later attempt has opened the book."""
+        with self._file_system.open_input_file(f"{self._folder}/_attempt") as file:
+            if file.read() != self._attempt:
+                raise RuntimeError("a later attempt has taken over this batch of calls")
+
     def settle(self, request: dict, call: Callable[[dict], dict]) -> dict:
         """The outcome of a request: that of its receipt, or else that of a call, for which a receipt is written."""
         name = f"{hashlib.sha256(json.dumps(request, sort_keys=True, default=repr).encode()).hexdigest()}.parquet"
         if name in self._earlier:
             with self._file_system.open_input_file(f"{self._folder}/{name}") as file:
                 return pq.ParquetFile(file).read().to_pylist()[0]
-        with self._file_system.open_input_file(f"{self._folder}/_attempt") as file:
-            if file.read() != self._attempt:
-                raise RuntimeError("a later attempt has taken over this batch of calls")
+        self.require_current()
         outcome, unfinished = call(request), f"{self._folder}/_{uuid.uuid4().hex}"
         with self._file_system.open_output_stream(unfinished) as file:
             pq.write_table(pa.Table.from_pylist([outcome], self._schema), file, write_statistics=False)
@@ -51,10 +55,11 @@ class ReceiptBook:
 
 
 class Receipts:
-    """A new subfolder of ``parent`` for the receipts of one series of batches."""
+    """A new subfolder of ``parent`` for the receipts of one series of batches, and for the pause that they share."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self._spark, self._folder = spark, f"{storage.qualified(spark, parent)}/calls-{uuid.uuid4().hex}"
+        self.pause_file = f"{self._folder}/_paused_until"
 
     def folder_of(self, batch_no: int) -> str:
         return f"{self._folder}/{batch_no}"

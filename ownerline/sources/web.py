@@ -4,20 +4,32 @@ import ipaddress
 import json
 import os
 import socket
+import time
 import urllib.error
 import urllib.request
 from dataclasses import dataclass
+from email.utils import mktime_tz, parsedate_tz
 from urllib.parse import urlsplit
 
-from ownerline.operators.remote import TemporaryFailure
+from ownerline.operators.remote import Overloaded, ServiceUnusable, TemporaryFailure
 from ownerline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _TEMPORARY_STATUSES = (408, 429, 500, 502, 503, 504)
+# Statuses that concern the caller and not one request: too many calls, and a key that is wrong or has no credit.
+_OVERLOAD_STATUSES, _REFUSAL_STATUSES = (429, 503), (401, 402)
 _TOOL_OPTIONS = {"code_interpreter": {"container": {"type": "auto"}}}
 
 
+def _seconds_to_wait(retry_after: str) -> float:
+    """A ``Retry-After`` header, which holds seconds or a date. Anything else asks for no wait."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(mktime_tz(date) - time.time(), 0.0) if date else 0.0
+
+
 def _exchange(request: urllib.request.Request, timeout_s: float, *handlers: urllib.request.BaseHandler) -> str:
     """The whole body of the reply. Overload, outage and timeout are raised as temporary failures."""
     try:
@@ -26,8 +38,7 @@ def _exchange(request: urllib.request.Request, timeout_s: float, *handlers: urll
     except urllib.error.HTTPError as failure:
         if failure.code not in _TEMPORARY_STATUSES:
             raise
-        wait = failure.headers.get("Retry-After", "")
-        raise TemporaryFailure(str(failure), float(wait) if wait.isdigit() else 0.0) from failure
+        raise TemporaryFailure(str(failure), _seconds_to_wait(failure.headers.get("Retry-After", ""))) from failure
     except OSError as failure:
         raise TemporaryFailure(str(failure)) from failure
 
@@ -46,12 +57,21 @@ class ModelClient:
     def __call__(self, request: dict) -> str:
         key = os.environ.get(self.key_variable)
         if not key:
-            raise RuntimeError(f"{self.key_variable} is not set on the executor")
+            raise ServiceUnusable(f"{self.key_variable} is not set on the executor")
         tool = {"type": request["tool"], **_TOOL_OPTIONS.get(request["tool"], {})}
         body = json.dumps({"model": request["model"], "tools": [tool], "input": request["prompt"]}).encode()
         post = urllib.request.Request(self.endpoint, body, {"Content-Type": "application/json"})
         post.add_unredirected_header("Authorization", f"Bearer {key}")
-        return _exchange(post, self.timeout_s)
+        try:
+            return _exchange(post, self.timeout_s)
+        except TemporaryFailure as failure:
+            if getattr(failure.__cause__, "code", None) in _OVERLOAD_STATUSES:
+                raise Overloaded(str(failure), failure.retry_after_s) from failure
+            raise
+        except urllib.error.HTTPError as failure:
+            if failure.code in _REFUSAL_STATUSES:
+                raise ServiceUnusable(f"the service refuses the key in {self.key_variable}: {failure}") from failure
+            raise
 
 
 class _PublicHostsOnly(urllib.request.BaseHandler):

@@ -6,11 +6,12 @@ import time
 import urllib.request
 from concurrent.futures import ThreadPoolExecutor
 from email import message_from_string
+from email.utils import formatdate
 from urllib.response import addinfourl
 
 import pytest
 
-from ownerline.operators.remote import Pace, PacedCaller, TemporaryFailure
+from ownerline.operators.remote import Overloaded, Pace, PacedCaller, ServiceUnusable, TemporaryFailure
 from ownerline.sources.web import ModelClient, PageClient
 
 REQUEST = {"model": "gpt-5", "tool": "code_interpreter", "prompt": "Who owns it?"}
@@ -71,11 +72,27 @@ def test_overload_is_temporary_and_a_refusal_is_not(answer_with):
     with pytest.raises(TemporaryFailure) as overload:
         client(REQUEST)
     assert overload.value.retry_after_s == 7
-    answer_with(401)
+    answer_with(400)
     with pytest.raises(urllib.request.HTTPError):
         client(REQUEST)
 
 
+@pytest.mark.parametrize(("status", "failure"), [(429, Overloaded), (500, TemporaryFailure), (401, ServiceUnusable)])
+def test_a_status_tells_whether_other_requests_are_concerned(answer_with, status, failure):
+    answer_with(status)
+    with pytest.raises(failure) as raised:
+        ModelClient("https://model.example/responses", "MODEL_KEY")(REQUEST)
+    assert raised.type is failure and "made-up-key" not in str(raised.value)
+
+
+@pytest.mark.parametrize(("ahead_s", "wait_s"), [(90, 90), (-90, 0), (None, 0)])
+def test_the_end_of_a_break_may_be_given_as_a_date(answer_with, ahead_s, wait_s):
+    answer_with(503, f"Retry-After: {formatdate(time.time() + ahead_s, usegmt=True) if ahead_s else 'soon'}")
+    with pytest.raises(Overloaded) as overload:
+        ModelClient("https://model.example/responses", "MODEL_KEY")(REQUEST)
+    assert overload.value.retry_after_s == pytest.approx(wait_s, abs=10)
+
+
 @pytest.mark.parametrize(
     "url", ["https://127.0.0.1/", "https://10.1.2.3/x", "https://169.254.1.1/", "file:///etc/hosts"]
 )
