@@ -70,7 +70,7 @@ def redo_deleted(
     ``refused``. All work is found from the folder and the stored state, so a stopped job can simply be started again.
     """
     # The listing is fixed first, because the job itself adds to the folder.
-    files = with_contents(materialize(list_files(spark, response_folder)), response_folder)
+    files = with_contents(materialize(list_files(spark, response_folder)))
     workspace = Workspace(spark, workspace_folder, files)
     workspace.begin_run()
     _track_changes(workspace)

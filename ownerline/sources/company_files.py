@@ -14,7 +14,6 @@ from ownerline.operators.frames import conform, tokens_to_null
 from ownerline.operators.panel_files import panel_file_name, with_panel_key
 from ownerline.schemas import PANEL, ddl, published_header
 from ownerline.session import ship_with_tasks
-from ownerline.sources import storage
 from ownerline.sources.folders import Files, list_files, write_folder
 
 ship_with_tasks(__name__)
@@ -41,10 +40,9 @@ def read_company_files(spark: SparkSession, folder: str) -> DataFrame:
     Files are streamed, so one company may be larger than a task's memory. For folders of unknown make, whose files
     may be damaged or have other headers, use ``read_folder`` and ``parse_files``.
     """
-    uri = storage.qualified(spark, folder)
 
     def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
-        store = Files(uri)
+        store = Files()
         csv.field_size_limit(sys.maxsize)
         for file in (file for batch in batches for file in batch.to_pylist()):
             with io.TextIOWrapper(store.open(file["location"]), "utf-8", newline="") as lines:

@@ -10,6 +10,7 @@ from ownerline.operators.frames import computed_once, from_texts, tokens_to_null
 from ownerline.schemas import Schema
 from ownerline.settings import CSV_NULL_TOKENS
 from ownerline.sources import storage
+from ownerline.sources.compressed import unpacked
 from ownerline.sources.csv_records import read_records, record_ranges
 from ownerline.sources.exports import current_export, new_export
 from ownerline.sources.folders import list_files
@@ -74,18 +75,19 @@ def read_csv(
     Each file's columns are found by its own header, in any order and letter case, and line ends may be mixed freely.
     Absent cells are null, and so are absent columns unless ``required``, as by default all are. No character of the
     path is special. Numbers are read by way of text, because writers without nullable integers print years as
-    ``1996.0``. ``with_order`` adds ``file_name``, and ``row_pos`` from 0 within the file.
+    ``1996.0``. ``with_order`` adds ``file_name``, and ``row_pos`` from 0 within the file. A compressed file, such as
+    ``master.csv.gz``, is unpacked first.
 
     Rather than lose or shift a row, reading fails and names the file if a quoted cell is never closed, or if a row
     has values beyond its header.
     """
     path = current_export(spark, path)
-    uri, files = storage.qualified(spark, path), list_files(spark, path)
+    files = list_files(spark, path)
     if storage.is_folder(spark, path):
         files = files.where("left(file_name, 1) NOT IN ('.', '_')")
     needed = list(schema if required is None else required)
-    ranges = _checked_ranges(record_ranges(files, uri, bytes_per_task), list(schema), needed)
-    records = read_records(ranges, uri, bytes_per_task, carry=["file_name", "width", "positions"])
+    ranges = _checked_ranges(record_ranges(unpacked(files), bytes_per_task), list(schema), needed)
+    records = read_records(ranges, bytes_per_task, carry=["file_name", "width", "positions"])
     rows = computed_once(records.where("record_no > 0"), cells=csv_cells(F.col("record")))
     fits = "size(cells) <= width OR array_join(slice(cells, width + 1, size(cells)), '') = ''"
     fault = "concat('row ', record_no, ' of ', file_name, ' has more values than its header has names')"

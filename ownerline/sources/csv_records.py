@@ -113,7 +113,7 @@ def _summary(file: pa.NativeFile, offset: int, size: int) -> dict | None:
     return summary
 
 
-def record_ranges(files: DataFrame, uri: str, bytes_per_task: int) -> DataFrame:
+def record_ranges(files: DataFrame, bytes_per_task: int) -> DataFrame:
     """The listed files cut into ranges from ``start`` to ``stop``, each with the ``header`` record of its file.
 
     ``starts_inside`` tells whether a range begins in a quoted cell, and ``first_record`` counts the records before
@@ -122,7 +122,7 @@ def record_ranges(files: DataFrame, uri: str, bytes_per_task: int) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_SUMMARY))
 
     def summarised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = Files(uri)
+        store = Files()
         for part in (part for batch in batches for part in batch.to_pylist()):
             with store.open(part["location"]) as file:
                 if summary := _summary(file, part.pop("start"), bytes_per_task):
@@ -152,11 +152,11 @@ def record_ranges(files: DataFrame, uri: str, bytes_per_task: int) -> DataFrame:
     )
 
 
-def read_records(ranges: DataFrame, uri: str, bytes_per_task: int, carry: list[str]) -> DataFrame:
+def read_records(ranges: DataFrame, bytes_per_task: int, carry: list[str]) -> DataFrame:
     """Each ``record`` of the ranges as text, with its ``record_no`` in its file and its range's ``carry`` columns."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = Files(uri)
+        store = Files()
         for batch, row, part in ((batch, *each) for batch in batches for each in enumerate(batch.to_pylist())):
             with store.open(part["location"]) as file:
                 records = _records(file, part["start"], part["stop"], part["starts_inside"])

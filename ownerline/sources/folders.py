@@ -12,6 +12,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -50,17 +51,29 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 class Files:
-    """The files of one store, for a task to open by their qualified paths."""
+    """Files by their qualified paths, for a task to open. It connects to each store once."""
 
-    def __init__(self, uri: str):
-        self._file_system, location = open_file_system(uri)
-        self._root = location.removesuffix(_parts(uri)[2])
+    def __init__(self):
+        self._connected = cache(open_file_system)
+
+    def _find(self, uri: str) -> tuple[FileSystem, str]:
+        scheme, authority, path = _parts(uri)
+        file_system, root = self._connected(f"{scheme}://{authority}/")
+        return file_system, root + path
 
     def open(self, uri: str) -> pa.NativeFile:
-        return self._file_system.open_input_file(self._root + _parts(uri)[2])
+        file_system, path = self._find(uri)
+        return file_system.open_input_file(path)
+
+    def create(self, uri: str) -> pa.NativeFile:
+        """A new file that takes bytes as they are, whatever its suffix."""
+        file_system, path = self._find(uri)
+        file_system.create_dir(path.rpartition("/")[0])
+        return file_system.open_output_stream(path, compression=None)
 
     def describe(self, uri: str) -> FileInfo:
-        return self._file_system.get_file_info(self._root + _parts(uri)[2])
+        file_system, path = self._find(uri)
+        return file_system.get_file_info(path)
 
 
 def gathered(
@@ -148,11 +161,11 @@ def list_files(spark: SparkSession, path: str, inventory: DataFrame | None = Non
     ``file_name`` holds paths relative to the folder. Files that have gone since are left out, and newer ones are not
     seen.
     """
-    folder = uri = storage.qualified(spark, path)
+    folder = storage.qualified(spark, path)
     if inventory is not None:
         files = _inventoried(inventory)
     elif storage.is_folder(spark, path):
-        files = _listed(spark, uri)
+        files = _listed(spark, folder)
     elif storage.exists(spark, path):
         folder, _, name = folder.rpartition("/")
         only = {"stored_as": F.lit(name), "facts": F.lit(None).cast(_FACTS_DDL)}
@@ -161,7 +174,7 @@ def list_files(spark: SparkSession, path: str, inventory: DataFrame | None = Non
         raise FileNotFoundError(f"{path} does not exist")
 
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        store = Files(uri)
+        store = Files()
         for locations in (batch.to_pylist() for batch in batches):
             yield pa.array([location and _facts(store.describe(location)) for location in locations], _FACTS)
 
@@ -176,12 +189,11 @@ def list_files(spark: SparkSession, path: str, inventory: DataFrame | None = Non
     return present.select("location", "file_name", "facts.*")
 
 
-def with_contents(listed: DataFrame, folder: str) -> DataFrame:
+def with_contents(listed: DataFrame) -> DataFrame:
     """``file_name``, ``modified_at`` and ``content`` of listed files. They are opened only where content is used."""
-    uri = storage.qualified(listed.sparkSession, folder)
 
     def read_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        store = Files(uri)
+        store = Files()
 
         def read(location: str) -> str:
             with store.open(location) as file:
@@ -198,7 +210,7 @@ def with_contents(listed: DataFrame, folder: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, folder: str, inventory: DataFrame | None = None) -> DataFrame:
     """A row of ``file_name``, ``modified_at`` and ``content`` per file. For ``inventory`` see ``list_files``."""
-    return with_contents(list_files(spark, folder, inventory), folder)
+    return with_contents(list_files(spark, folder, inventory))
 
 
 def write_folder(pieces: DataFrame, folder: str, header: str = "") -> int:

@@ -21,6 +21,7 @@ from ownerline.operators.skew import never_broadcast, running_totals, splittable
 from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks
 from ownerline.sources import storage
+from ownerline.sources.compressed import COMPRESSED_SUFFIX, unpacked
 from ownerline.sources.exports import current_export, new_export
 from ownerline.sources.folders import Files, dealt_out, gathered, list_files, open_file_system
 from ownerline.sources.scratch import WorkingTable
@@ -29,6 +30,7 @@ from ownerline.sources.stata_strings import StringRange, long_strings
 ship_with_tasks(__name__)
 
 BYTES_PER_FILE = 128 << 20
+STATA_NAME = rf"\.dta(?:{COMPRESSED_SUFFIX})?$"
 
 _VARIABLE_NAME = re.compile(r"[^\W\d]\w{0,31}")
 _ROWS_PER_FILE_BITS = 40
@@ -142,13 +144,13 @@ class _RangeReader(StataReader):
         """Loads nothing, upon which pandas leaves the references as they are."""
 
 
-def _layouts(files: DataFrame, uri: str, columns: list[str], required: tuple[str, ...]) -> DataFrame:
+def _layouts(files: DataFrame, columns: list[str], required: tuple[str, ...]) -> DataFrame:
     """The ``_LAYOUT`` of each file, as far as it concerns the columns. Tasks read the headers."""
     schema = StructType.fromDDL(f"location string, {_LAYOUT}")
     arrow_schema = to_arrow_schema(schema)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = Files(uri)
+        store = Files()
         for location in (location for batch in batches for location in batch["location"].to_pylist()):
             with store.open(location) as file, _RangeReader(file) as reader:
                 layout = reader.layout()
@@ -192,16 +194,17 @@ def read_stata(
     """Read a ``.dta`` file, or all such files of a folder or an export, with a declared schema.
 
     Names match in any letter case. Other columns are not decoded, and absent ones are null unless ``required``. Empty
-    text is null. A ``row_no`` that the files lack is filled with the order of the files and their rows.
+    text is null. A ``row_no`` that the files lack is filled with the order of the files and their rows. A compressed
+    file, such as ``firms.dta.gz``, is unpacked first.
 
     Every file is divided into ranges of rows within both bounds. Any row may refer to any of its file's long strings.
     If those take more than ``bytes_per_task``, they too are read in ranges, once, and joined to the rows.
     """
     path = current_export(spark, path)
-    uri, listed = storage.qualified(spark, path), list_files(spark, path).where(F.col("file_name").endswith(".dta"))
+    listed = unpacked(list_files(spark, path).where(F.col("file_name").rlike(STATA_NAME)))
     is_joined = f"size(long_columns) > 0 AND strings_end - strings_start > {bytes_per_task} AS is_joined"
     layouts = WorkingTable(
-        _layouts(listed, uri, list(schema), required).selectExpr("*", is_joined),
+        _layouts(listed, list(schema), required).selectExpr("*", is_joined),
         joined="sort_array(array_distinct(flatten(collect_set(if(is_joined, long_columns, NULL)))))",
     )
     joined, files = layouts.measured["joined"], layouts.frame.withColumn("file_no", F.lit(0))
@@ -210,7 +213,7 @@ def read_stata(
     kinds = {name: "string" if kind == "string" else "double" for name, kind in schema.items()}
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        store = Files(uri)
+        store = Files()
         for part in (part for batch in batches for part in batch.to_dict("records")):
             with store.open(part["location"]) as file:
                 rows = _range_of_rows(file, part | {"long_columns": list(part["long_columns"])}, kinds, joined)
@@ -222,7 +225,7 @@ def read_stata(
     helpers = [*(f"{name} reference" for name in joined), "file key", "file order"]
     rows = parts.mapInPandas(decode, ddl(kinds | dict.fromkeys(helpers, "bigint")))
 
-    strings = long_strings(files.where("is_joined"), uri, bytes_per_task) if joined else None
+    strings = long_strings(files.where("is_joined"), bytes_per_task) if joined else None
     for name in joined:
         keys = ["file key", f"{name} reference"]
         rows = splittable_join(rows, never_broadcast(strings.toDF(*keys, "long text")), keys, "left")

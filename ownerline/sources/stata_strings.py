@@ -81,11 +81,11 @@ def _string_range(file: pa.NativeFile, part: dict) -> StringRange:
     return StringRange(file, *(part[name] for name in ("start", "stop", "strings_end", "release", "byte_order")))
 
 
-def _with_first_entries(ranges: DataFrame, uri: str) -> DataFrame:
+def _with_first_entries(ranges: DataFrame) -> DataFrame:
     """Add the place of each range's ``first`` entry, which is its ``stop`` if it has none."""
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = Files(uri)
+        store = Files()
         for batch in batches:
             parts = batch.to_pylist()
             for part in (part for part in parts if part["exit"] is None):
@@ -109,7 +109,7 @@ def _with_first_entries(ranges: DataFrame, uri: str) -> DataFrame:
         ranges = checked.frame.selectExpr(*columns, "led_to AS first", "if(first = led_to, exit, NULL) AS exit")
 
 
-def long_strings(files: DataFrame, uri: str, bytes_per_task: int) -> DataFrame:
+def long_strings(files: DataFrame, bytes_per_task: int) -> DataFrame:
     """``file_key``, ``reference`` and ``text`` of every long string, read once however often the table is used.
 
     ``files`` has each file's ``file_key``, ``location``, ``release``, ``byte_order``, ``strings_start`` and
@@ -117,7 +117,7 @@ def long_strings(files: DataFrame, uri: str, bytes_per_task: int) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = Files(uri)
+        store = Files()
         for part in (part for batch in batches for part in batch.to_pylist()):
             with store.open(part["location"]) as file:
                 found = ((part["file_key"], *entry) for entry in _string_range(file, part).strings(part["first"]))
@@ -126,6 +126,6 @@ def long_strings(files: DataFrame, uri: str, bytes_per_task: int) -> DataFrame:
 
     starts = f"posexplode(sequence(strings_start, strings_end - 1, {bytes_per_task}L)) AS (part_no, start)"
     ranges = files.selectExpr("file_key", "location", "release", "byte_order", "strings_end", starts)
-    ranges = _with_first_entries(ranges.selectExpr("*", f"least(start + {bytes_per_task}, strings_end) AS stop"), uri)
+    ranges = _with_first_entries(ranges.selectExpr("*", f"least(start + {bytes_per_task}, strings_end) AS stop"))
     filled = dealt_out(ranges.where("first < stop"), "part_no")
     return materialize(filled.mapInArrow(read, "file_key bigint, reference bigint, text string"))

@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ownerline.operators.frames import conform, require_columns
@@ -8,7 +10,7 @@ from ownerline.sources import storage
 from ownerline.sources.exports import current_export, new_export
 from ownerline.sources.folders import read_folder
 from ownerline.sources.ledger import Ledger
-from ownerline.sources.stata import read_stata
+from ownerline.sources.stata import STATA_NAME, read_stata
 
 # Columns that the batch jobs can do without.
 _OPTIONAL = {
@@ -44,7 +46,7 @@ def read_input(spark: SparkSession, path: str, name: str, inventory: DataFrame |
     """
     schema, path = INPUT_TABLES[name], path.rstrip("/")
     required = [column for column in schema if column not in _OPTIONAL.get(name, ())]
-    if path.endswith(".dta"):
+    if re.search(STATA_NAME, path):
         return read_stata(spark, path, schema, tuple(column for column in required if column != "row_no"))
     if schema is FILES and not path.endswith(".parquet"):
         return read_folder(spark, path, inventory)
