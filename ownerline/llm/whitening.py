@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownerline.operators.skew import splittable_join
 from ownerline.sources.scratch import WorkingTable, materialize
 
 _ENTRIES_PER_BLOCK = 1 << 19
@@ -144,13 +145,16 @@ class Whitening:
         return float(np.abs(covariance - np.eye(rank)).max(initial=0))
 
     def join_back(self, table: DataFrame) -> DataFrame:
-        """The rows whose vector was fitted, with ``whitened`` added or replaced: a value for each component."""
-        known = self.whitened.select("vector_key", F.col("vector").alias("components"))
-        usable = table.where(_is_usable(table[self.column]))
-        joined = usable.join(known, _vector_key(_widened(usable, self.column)) == known["vector_key"])
+        """The rows whose vector was fitted, with ``whitened`` added or replaced: a value for each component.
+
+        Rows are keyed before the join, so their vectors are shuffled only if the caller goes on to use them.
+        """
+        key = F.when(_is_usable(table[self.column]), _vector_key(_widened(table, self.column)))
+        keyed = table.select(F.struct("*").alias("own"), key.alias("vector_key"))
+        joined = splittable_join(keyed, self.whitened.select("vector_key", "vector"), ["vector_key"])
         undefined = F.array_repeat(F.lit(None).cast("double"), len(self.variances) - self.axes.shape[1])
-        whitened = joined.withColumn("whitened", F.concat(known["components"], undefined))
-        return whitened.drop(known["vector_key"], known["components"])
+        whole = F.col("own").withField("whitened", F.concat("vector", undefined))
+        return joined.select(whole.alias("own")).select("own.*")
 
 
 def fit_whitening(
