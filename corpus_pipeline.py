@@ -15,8 +15,8 @@ from ownerline.llm.exact_dedup import drop_exact_duplicates
 from ownerline.llm.near_dedup import drop_near_duplicates
 from ownerline.llm.quality import document_statistics, drop_low_quality, fit_quality_model
 from ownerline.llm.queries import corpus_table, training_labels
-from ownerline.llm.tasks import small_batches
-from ownerline.sources.scratch import WorkingTable, materialize
+from ownerline.llm.tasks import small_batches, use_small_batches
+from ownerline.sources.scratch import WorkingTable
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,10 +40,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the token ``ids`` of each whole text, and a digest of what they decode to."""
-    columns = ("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
-    with small_batches(spark):
-        return materialize(encode_documents(docs, tokenizer_file(), round_trip=True).selectExpr(*columns))
+    """``doc_id``, ``n_tokens``, the token ``ids`` of each whole text, and a digest of what they decode to.
+
+    The result is computed after this returns, so a session without a batch size keeps the small one. ``run`` undoes it.
+    """
+    use_small_batches(spark)
+    encoded = encode_documents(docs, tokenizer_file(), round_trip=True)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
@@ -59,7 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs, earlier = corpus_table(spark, sf_dir), None
     for _, stage in STAGES:
-        written = WorkingTable(stage(spark, docs, sf_dir))
+        with small_batches(spark):
+            written = WorkingTable(stage(spark, docs, sf_dir))
         if earlier:
             earlier.discard()
         docs, earlier = written.frame, written
