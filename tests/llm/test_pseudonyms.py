@@ -1,10 +1,15 @@
 """All names, numbers and addresses here are made up, or are the published examples of their format."""
 
+import math
 import re
 import unicodedata
 from datetime import datetime
+from functools import cache
 from hashlib import sha256, shake_256
 from ipaddress import ip_address
+from itertools import product
+from random import Random
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pytest
@@ -105,20 +110,52 @@ def test_whole_texts_are_restored_and_no_span_keeps_its_value(values):
     assert replaced == " EUR, ".join(map(_pseudonym, values)) and _pseudonym(replaced, INVERSE) == text
 
 
-def test_the_cipher_agrees_with_moving_all_cells_of_the_grid_at_once():
+@cache
+def _whole_order(tweak: str, count: int) -> list[int]:
+    """All numbers below ``count`` in the key's order, from moving all cells of the grid at once."""
+
     def shift(step: int, other: int) -> int:
-        return int.from_bytes(shake_256(sha256(KEY).digest() + f"test|97|{step}|{other}".encode()).digest(16))
+        keyed = shake_256(sha256(KEY).digest() + f"{tweak}|{count}|{step}|{other}".encode())
+        return int.from_bytes(keyed.digest(count.bit_length() // 8 + 16))
 
-    grid = np.arange(100).reshape(10, 10)
+    width = math.ceil(math.sqrt(count))
+    grid = np.arange(math.ceil(count / width) * width).reshape(-1, width)
     for step in range(10):
-        grid = np.array([np.roll(line, shift(step, other) % 10) for other, line in enumerate(grid.T)])
-    places = moves = np.argsort(grid.ravel())
-    for _ in range(3):
-        places = np.where(places < 97, places, moves[places])
-    order = np.argsort(places[:97]).tolist()
+        grid = np.array([np.roll(line, shift(step, other) % len(line)) for other, line in enumerate(grid.T)])
+    moves = np.argsort(grid.ravel())
+    places = moves[:count]
+    while places.max() >= count:
+        places = np.where(places < count, places, moves[places])
+    return np.argsort(places).tolist()
+
+
+def test_the_cipher_agrees_with_moving_all_cells_of_the_grid_at_once():
+    order = _whole_order("test", 97)
     assert [CIPHER.number(number, 97, "test") for number in order] == order[1:] + order[:1]
 
 
+def _code_book(tweak: str, spelling: str, *alphabets, valid=lambda value: True) -> dict[str, str]:
+    """The pseudonym of every valid value of one format: the next valid one in the key's order."""
+    values = [spelling.format(*symbols[::-1]) for symbols in product(*alphabets[::-1])]
+    cycle = list(filter(valid, (values[number] for number in _whole_order(tweak, len(values)))))
+    return dict(zip(cycle, cycle[1:] + cycle[:1]))
+
+
+def test_whole_texts_agree_with_looking_each_word_up_in_complete_code_books(spark):
+    days = set(np.arange("1900", "2100", dtype="datetime64[D]").astype(str).tolist())
+    books = [
+        _code_book("date", "{}-{:02}-{}", range(1900, 2100), range(1, 10), range(13, 32), valid=days.__contains__),
+        _code_book("ip", "{}.{}.{}.{}", range(100, 256), *[range(10)] * 3),
+        _code_book("email example.com 0", "{}.{}{}@example.com", ascii_lowercase, ascii_lowercase, digits),
+    ]
+    kinds = [*map(list, books), ["and", "é", "1999", "1900-02-29", "2001-04-31", "256.0.0.1", "@example.com"]]
+    draw, pseudonyms = Random(1), books[0] | books[1] | books[2]
+    texts = [[draw.choice(draw.choice(kinds)) for _ in range(size)] for size in range(60)]
+    replaced = pseudonymise(documents(spark, list(enumerate(map(", ".join, texts)))), KEY)
+    expected = [", ".join(pseudonyms.get(word, word) for word in words) for words in texts]
+    assert kept_rows(replaced.drop("pii_spans")) == unordered(enumerate(expected))
+
+
 def test_what_is_not_valid_is_left_alone():
     text = "4111111111111112 DE88370400440532013000 666-05-1120 300.1.1.1 1.2.3.4.5 2001-02-29 v4.0 x4111111111111111"
     assert replace_personal_data(text, CIPHER) == (text, [])
