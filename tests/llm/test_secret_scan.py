@@ -111,7 +111,7 @@ def test_the_cost_tells_passwords_from_prose_and_placeholders(spark):
         "My password is qwerty123, sorry": [("weak", "qwerty123")],
         "The password is required. password: ******** secret=${SECRET} token: <yours>": [],
         "pwd=battery": [("weak", "battery")],
-        "API_KEY=aaaaaaaaaaaaaaaa": [("assign", "a" * 16), ("hex", "a" * 16)],
+        "API_KEY=aaaaaaaaaaaaaaaa": [("assign", "API_KEY=" + "a" * 16), ("hex", "a" * 16)],
     }
     found = dict(scan_secrets(documents(spark, list(enumerate(cases))), ["horse", "battery"]).collect())
     for number, (text, expected) in enumerate(cases.items()):
@@ -122,7 +122,7 @@ def _formed(text: str) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, pattern, group, shortest in forms
         for found in re.finditer(pattern, text)
         if len(found[group]) >= shortest
@@ -146,6 +146,13 @@ def test_the_query_reports_every_secret_known_by_its_form(spark, corpus_rows, tm
         assert [span for span in row.spans.split(",") if span in listed] == listed
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark):
+    texts = ['é "Token": "ghijklmnopqr"', "password = ghijklmnopq"]
+    found = dict(scan_secrets(documents(spark, list(enumerate(texts)))).collect())
+    spans = [[(span.start, span.end) for span in found[number] if span.kind == "assign"] for number in (0, 1)]
+    assert spans == [[(3, 24)], []]
+
+
 def test_a_vocabulary_gives_a_ranked_dictionary():
     words = vocabulary_words(tokenizer_file())
     assert words[0] == "the" and words.index("horse") < words.index("saddle") and len(set(words)) == len(words)
