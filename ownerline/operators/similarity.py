@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ownerline.functions.cells import non_empty
 from ownerline.functions.names import character_grams, normal_name
 from ownerline.operators.frames import computed_once
-from ownerline.operators.skew import TILE_ROWS, heavy_keys, splittable_join, tiled_join
+from ownerline.operators.skew import TILE_ROWS, heavy_keys, of_unknown_size, splittable_join, tiled_join
 from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
 
@@ -66,7 +66,8 @@ def _signatures(ordered: DataFrame, threshold: float, crowd: int) -> tuple[DataF
 
 def similar_forms(forms: DataFrame, threshold: float, crowd: int = TILE_ROWS) -> DataFrame:
     """The pairs ``form`` < ``other`` of distinct texts whose trigram sets are at least ``threshold`` similar."""
-    ordered = materialize(_rare_first(forms))
+    # Trigrams take a byte or two each in a file, and dozens of times as much in memory.
+    ordered = of_unknown_size(materialize(_rare_first(of_unknown_size(forms))))
     keys, heavy = _signatures(ordered, threshold, crowd)
     # A key's room is how many trigrams could be shared if the key's are the first.
     keys = keys.selectExpr("form", "size", "signature", "size - at + used - 1 AS room")
@@ -90,7 +91,7 @@ def similar_companies(firm_years: DataFrame, threshold: float = 0.7, crowd: int
         F.expr("max_by(companyname, row_no) AS name")
     )
     members = computed_once(named, form=normal_name(F.col("name"))).where("length(form) >= 3")
-    members = materialize(members.selectExpr("bvd_id_number AS id", "form"))
+    members = of_unknown_size(materialize(members.selectExpr("bvd_id_number AS id", "form")))
     partners = members.toDF("other_id", "other")
 
     forms = members.select("form").distinct().repartition(task_count(members.sparkSession))

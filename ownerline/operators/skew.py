@@ -32,6 +32,16 @@ def never_broadcast(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def of_unknown_size(table: DataFrame) -> DataFrame:
+    """The same rows without Spark's guess at their size, for rows that are far larger than what they are read from.
+
+    Unlike ``never_broadcast``, this holds for every later join, and a side that proves small when it has been
+    computed is still broadcast. Spark takes an RDD to be large, and an empty one adds no task.
+    """
+    spark = table.sparkSession
+    return table.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), table.schema))
+
+
 def heavy_keys(
     left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS, fewest: int = 1
 ) -> WorkingTable:

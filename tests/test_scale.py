@@ -1,6 +1,7 @@
 """What the plans must look like to hold on a cluster."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ownerline.operators.dictionary import name_dictionary, with_ids_by_name
@@ -8,6 +9,7 @@ from ownerline.operators.frames import conform
 from ownerline.operators.graph.paths import shortest_paths
 from ownerline.operators.master import build_master
 from ownerline.operators.network import indirect_holdings
+from ownerline.operators.similarity import similar_companies
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
@@ -29,6 +31,24 @@ def as_on_a_cluster(settings):
     )
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The tables that a test writes as Parquet, working tables included."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        tables.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return tables
+
+
+def _first_plan(table) -> str:
+    """The plan that Spark starts with, when it has only guessed at sizes."""
+    return table._jdf.queryExecution().sparkPlan().toString()
+
+
 def _skewed(spark, rows: int = 30_000):
     """A third of the rows share the key ``0``."""
     return spark.range(rows).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key", "md5(string(id)) AS text")
@@ -123,3 +143,11 @@ def test_planning_a_run_reads_no_file_content(spark, medium_tables):
 
 def test_only_the_leaders_of_each_task_reach_the_ranking(spark, medium_tables):
     assert "row_number(), 20, Partial" in final_plan(QUERIES["largest_groups"](spark, medium_tables.folder))
+
+
+def test_names_and_trigrams_are_not_broadcast_by_the_size_of_their_files(spark, written):
+    names = {"A": "Volshodo Shipping Ltd.", "B": "Volshodo Shippings"} | {str(n): str(7**n) for n in range(20, 70)}
+    firms = frame(spark, "firm_years", [{"bvd_id_number": key, "companyname": name} for key, name in names.items()])
+    pairs = similar_companies(firms)
+    assert written and not any("Broadcast" in _first_plan(table) for table in [*written, pairs])
+    assert tuples_of(pairs) == [("A", "B", 15 / 16)]
