@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ownerline.functions.csv_text import csv_cells
 from ownerline.operators.frames import computed_once, from_texts, tokens_to_null
+from ownerline.operators.skew import of_unknown_size
 from ownerline.schemas import Schema
 from ownerline.settings import CSV_NULL_TOKENS
 from ownerline.sources import storage
@@ -95,4 +96,5 @@ def read_csv(
         *[f"get(cells, positions[{place}]) AS `{name}`" for place, name in enumerate(schema)],
         *(["file_name", "record_no - 1 AS row_pos"] if with_order else []),
     )
-    return from_texts(tokens_to_null(texts, null_tokens, list(schema)), schema)
+    # Spark would take the rows to be as small as the list of their ranges.
+    return of_unknown_size(from_texts(tokens_to_null(texts, null_tokens, list(schema)), schema))

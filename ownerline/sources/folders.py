@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ownerline.operators.skew import of_unknown_size
 from ownerline.session import ship_with_tasks, task_count
 from ownerline.sources import storage
 
@@ -205,7 +206,7 @@ def with_contents(listed: DataFrame) -> DataFrame:
                 yield pa.array(map(read, locations.slice(start, _FILES_PER_BATCH).to_pylist()), pa.string())
 
     content = F.arrow_udf(read_texts, StringType())("location")
-    return listed.select("file_name", "modified_at", content.alias("content"))
+    return of_unknown_size(listed.select("file_name", "modified_at", content.alias("content")))
 
 
 def read_folder(spark: SparkSession, folder: str, inventory: DataFrame | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ownerline.operators.skew import never_broadcast, running_totals, splittable_join
+from ownerline.operators.skew import never_broadcast, of_unknown_size, running_totals, splittable_join
 from ownerline.schemas import Schema, ddl
 from ownerline.session import ship_with_tasks
 from ownerline.sources import storage
@@ -223,7 +223,8 @@ def read_stata(
     parts = files.where("rows > 0").selectExpr("*", f"posexplode(sequence(0L, rows - 1, {step})) AS (part_no, start)")
     parts = dealt_out(parts.selectExpr("*", f"least(start + {step}, rows) AS stop"), "part_no")
     helpers = [*(f"{name} reference" for name in joined), "file key", "file order"]
-    rows = parts.mapInPandas(decode, ddl(kinds | dict.fromkeys(helpers, "bigint")))
+    # Spark would take the rows to be as small as the list of their ranges.
+    rows = of_unknown_size(parts.mapInPandas(decode, ddl(kinds | dict.fromkeys(helpers, "bigint"))))
 
     strings = long_strings(files.where("is_joined"), bytes_per_task) if joined else None
     for name in joined:

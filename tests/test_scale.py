@@ -13,6 +13,9 @@ from ownerline.operators.similarity import similar_companies
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
+from ownerline.sources.csv_files import read_csv, write_csv
+from ownerline.sources.folders import read_folder
+from ownerline.sources.stata import read_stata, write_stata
 from tests.support import final_plan, frame, tuples_of
 
 
@@ -151,3 +154,17 @@ def test_names_and_trigrams_are_not_broadcast_by_the_size_of_their_files(spark,
     pairs = similar_companies(firms)
     assert written and not any("Broadcast" in _first_plan(table) for table in [*written, pairs])
     assert tuples_of(pairs) == [("A", "B", 15 / 16)]
+
+
+@pytest.mark.parametrize(("write", "read"), [(write_stata, read_stata), (write_csv, read_csv)])
+def test_rows_of_files_are_not_taken_to_be_as_small_as_their_listing(spark, tmp_path, write, read):
+    write(spark.range(50).selectExpr("int(id) AS place"), f"{tmp_path}/export")
+    rows = read(spark, f"{tmp_path}/export", {"place": "int"})
+    joined = rows.join(rows.groupBy("place").count(), "place")
+    assert "Broadcast" not in _first_plan(joined)
+    assert tuples_of(joined) == [(place, 1) for place in range(50)]
+
+
+def test_contents_of_a_folder_are_not_taken_to_be_as_small_as_its_listing(spark, tmp_path):
+    files = read_folder(spark, str(tmp_path))
+    assert "Broadcast" not in _first_plan(files.join(files.groupBy("content").count(), "content"))
