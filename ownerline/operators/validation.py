@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ownerline.functions.cells import broken_rules
 from ownerline.operators.frames import blank_to_null, conform, require_columns
 from ownerline.operators.master import CONTROL_COLUMNS, FIRM_COLUMNS
-from ownerline.operators.skew import splittable_join
+from ownerline.operators.skew import never_broadcast, splittable_join
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS
 from ownerline.settings import STUDY, Study
 
@@ -14,10 +14,11 @@ from ownerline.settings import STUDY, Study
 def _with_first_row(table: DataFrame, rows: DataFrame, columns: list[str], flag: str) -> DataFrame:
     """Add a flag that is true on the first of the ``rows`` that are equal in ``columns``, and null on the others.
 
-    The flag comes back by row number, which is unique, so a row that is repeated very often skews nothing.
+    The flag comes back by row number, which is unique, so a row that is repeated very often skews nothing. Nearly
+    every row is a first one, so the flags are as many as the rows, however small their two columns look to Spark.
     """
     firsts = rows.groupBy(*columns).agg(F.expr("min(row_no) AS row_no")).selectExpr("row_no", f"true AS {flag}")
-    return table.join(firsts, "row_no", "left")
+    return table.join(never_broadcast(firsts), "row_no", "left")
 
 
 def _flagged(table: DataFrame, rows: DataFrame, year: str, name: str, rules: dict[str, Column], study: Study):
@@ -46,7 +47,7 @@ def flag_control_links(control_links: DataFrame, firm_years: DataFrame, study: S
     require_columns(control_links, CONTROL_COLUMNS, "control_links")
     rows = blank_to_null(conform(control_links, CONTROL_LINKS))
     registered = firm_years.selectExpr("bvd_id_number", "int(year) AS year_of_control", "true AS has_firm").distinct()
-    matched = splittable_join(rows, registered, ["bvd_id_number", "year_of_control"], "left")
+    matched = splittable_join(rows, never_broadcast(registered), ["bvd_id_number", "year_of_control"], "left")
     rules = {
         "no_firm_year": F.expr("has_firm IS NULL AND bvd_id_number IS NOT NULL AND year_of_control IS NOT NULL"),
         "reversed_period": F.expr("start_year > end_year AND NOT isnan(start_year)"),

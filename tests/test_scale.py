@@ -11,6 +11,7 @@ from ownerline.operators.master import build_master
 from ownerline.operators.network import indirect_holdings
 from ownerline.operators.similarity import similar_companies
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
+from ownerline.operators.validation import flag_control_links, flag_firm_years
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
 from ownerline.sources.csv_files import read_csv, write_csv
@@ -168,3 +169,9 @@ def test_rows_of_files_are_not_taken_to_be_as_small_as_their_listing(spark, tmp_
 def test_contents_of_a_folder_are_not_taken_to_be_as_small_as_its_listing(spark, tmp_path):
     files = read_folder(spark, str(tmp_path))
     assert "Broadcast" not in _first_plan(files.join(files.groupBy("content").count(), "content"))
+
+
+def test_validation_broadcasts_nothing_that_has_a_row_per_input_row(spark):
+    firms = conform(spark.range(9).selectExpr("id AS row_no", "id AS bvd_id_number", "id AS year"), FIRM_YEARS)
+    links = conform(firms.withColumnRenamed("year", "year_of_control"), CONTROL_LINKS)
+    assert "Broadcast" not in _first_plan(flag_firm_years(firms)) + _first_plan(flag_control_links(links, firms))
