@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ownerline.functions.cells import non_empty
 from ownerline.functions.names import name_words
 from ownerline.operators.frames import computed_once
-from ownerline.operators.skew import splittable_join
+from ownerline.operators.skew import of_unknown_size, splittable_join
+from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
 
 HELD_OUT_EVERY = 5
@@ -17,6 +18,8 @@ HELD_OUT_EVERY = 5
 _SMOOTHING = 0.1
 # Sums over partitions arrive in any order. Rounding keeps that noise from deciding ties.
 _DIGITS = 9
+# A task holds a running sum for each pair of name and country that it scores.
+_PAIRS_PER_TASK = 250_000
 
 
 def stated_countries(panel: DataFrame) -> DataFrame:
@@ -45,7 +48,8 @@ def _weights(training: DataFrame, countries: WorkingTable) -> DataFrame:
 
     With this smoothing a clue weighs the same under all countries that never had it, so those need no rows.
     """
-    pairs = materialize(training.selectExpr("country", "explode(clues) AS clue").groupBy("clue", "country").count())
+    seen = training.selectExpr("country", "explode(clues) AS clue").groupBy("clue", "country").count()
+    pairs = of_unknown_size(materialize(seen))
     overall = pairs.groupBy("clue").agg(F.expr(f"sum(count) / {countries.measured['clues']} AS frequency"))
     return splittable_join(splittable_join(pairs, overall, ["clue"]), countries.frame, ["country"]).selectExpr(
         "clue",
@@ -55,9 +59,22 @@ def _weights(training: DataFrame, countries: WorkingTable) -> DataFrame:
     )
 
 
+def _weighed(clues: DataFrame, weights: DataFrame, pairs: int) -> DataFrame:
+    """Each clue of a name beside each of its weights, spread by name over enough tasks for so many ``pairs``.
+
+    A common clue has a weight for most countries, so rows multiply beyond what Spark sizes its tasks by. A clue's
+    weights therefore travel as one list, which is opened only in the task that scores the name.
+    """
+    listed = weights.groupBy("clue").agg(F.expr("collect_list(struct(country, prior, weight)) AS weights"))
+    tasks = max(task_count(clues.sparkSession), pairs // _PAIRS_PER_TASK + 1)
+    spread = splittable_join(of_unknown_size(clues), listed, ["clue"]).repartition(tasks, "name")
+    return spread.selectExpr(*clues.columns, "inline(weights)")
+
+
 def impute_owner_country(panel: DataFrame) -> DataFrame:
     """Every parent name with its stated country and the country that its text alone suggests."""
-    names = materialize(_with_clues(stated_countries(panel)))
+    stated = WorkingTable(_with_clues(stated_countries(panel)))
+    names = stated.frame
     training = names.where("NOT held_out AND stated_country IS NOT NULL").withColumnRenamed("stated_country", "country")
     countries = WorkingTable(
         training.groupBy("country").agg(F.expr("count(*) AS names"), F.expr("sum(size(clues)) AS clues")),
@@ -72,9 +89,10 @@ def impute_owner_country(panel: DataFrame) -> DataFrame:
     fallback = commonest.selectExpr("''", "country", f"names / {countries.measured['names']}", "0D")
     clues = names.selectExpr("* EXCEPT (clues)", "explode(array_append(clues, '')) AS clue")
     identity = ["name", "stated_country", "held_out"]
-    scores = splittable_join(clues, _weights(training, countries).union(fallback), ["clue"]).groupBy(
-        *identity, "country", "prior"
-    ).agg(F.expr(f"round(-ln(prior) - sum(weight), {_DIGITS}) AS cost"))
+    weighed = _weighed(clues, _weights(training, countries).union(fallback), stated.rows * countries.rows)
+    scores = weighed.groupBy(*identity, "country", "prior").agg(
+        F.expr(f"round(-ln(prior) - sum(weight), {_DIGITS}) AS cost")
+    )
     ranked = scores.groupBy(*identity).agg(
         F.expr("sort_array(collect_list(struct(cost, country))) AS rivals"), F.expr("1 - sum(prior) AS other_prior")
     )

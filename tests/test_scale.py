@@ -1,9 +1,12 @@
 """What the plans must look like to hold on a cluster."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ownerline.learning.owner_country import impute_owner_country
 from ownerline.operators.dictionary import name_dictionary, with_ids_by_name
 from ownerline.operators.frames import conform
 from ownerline.operators.graph.paths import shortest_paths
@@ -175,3 +178,10 @@ def test_validation_broadcasts_nothing_that_has_a_row_per_input_row(spark):
     firms = conform(spark.range(9).selectExpr("id AS row_no", "id AS bvd_id_number", "id AS year"), FIRM_YEARS)
     links = conform(firms.withColumnRenamed("year", "year_of_control"), CONTROL_LINKS)
     assert "Broadcast" not in _first_plan(flag_firm_years(firms)) + _first_plan(flag_control_links(links, firms))
+
+
+def test_more_names_and_countries_are_scored_by_more_tasks(spark):
+    columns = ["concat('Firm', id, ' Ltd') AS parent_company_name_orbis", "string(id % 199) AS parent_company_country"]
+    predicted = impute_owner_country(spark.range(8000).selectExpr("id AS row_no", *columns))
+    tasks = Counter(row.task for row in predicted.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 8000 and max(tasks.values()) * 199 < 300_000
