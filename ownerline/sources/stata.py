@@ -1,15 +1,12 @@
 """Stata ``.dta`` files. Spark divides the rows among tasks, and each task encodes or decodes its own share."""
 
-import io
 import re
 import uuid
 from collections.abc import Container, Iterator
 from itertools import count, takewhile
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pandas.io.stata import StataReader
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +22,7 @@ from ownerline.sources.compressed import COMPRESSED_SUFFIX, unpacked
 from ownerline.sources.exports import current_export, new_export
 from ownerline.sources.folders import Files, dealt_out, gathered, list_files, open_file_system
 from ownerline.sources.scratch import WorkingTable
+from ownerline.sources.stata_encoding import WIDEST_FIXED_TEXT, encoded
 from ownerline.sources.stata_strings import StringRange, long_strings
 
 ship_with_tasks(__name__)
@@ -39,28 +37,6 @@ _LAYOUT = (
     "rows bigint, row_bytes bigint, release int, byte_order string, long_columns array<string>, "
     "strings_start bigint, strings_end bigint"
 )
-# Fixed-width text is padded to the column's longest value; wider columns are stored as long strings instead.
-_WIDEST_FIXED_TEXT = 80
-# The format's largest integer. The values above it mean "missing".
-_LARGEST_INTEGER = 2_147_483_620
-
-
-def _encoded(shard: pa.Table) -> bytes:
-    """A table of text and number columns as a whole file."""
-    columns, long_strings = {}, []
-    for name, values in zip(shard.column_names, shard.columns):
-        if values.type in (pa.string(), pa.large_string()):
-            columns[name] = pd.Series(values.fill_null("").to_numpy(), dtype=object)
-            # A fixed-width text would also end at its first NUL.
-            unfit = pc.or_(pc.greater(pc.binary_length(values), _WIDEST_FIXED_TEXT), pc.match_substring(values, "\0"))
-            long_strings += [name] if pc.any(unfit).as_py() else []
-        else:
-            numbers = pd.Series(values.cast(pa.float64()).to_numpy()).replace([np.inf, -np.inf], np.nan)
-            is_whole = not pa.types.is_floating(values.type) and not (numbers.abs() > _LARGEST_INTEGER).any()
-            columns[name] = numbers.astype("Int32") if is_whole else numbers
-    file = io.BytesIO()
-    pd.DataFrame(columns).to_stata(file, version=118, write_index=False, convert_strl=long_strings)
-    return file.getvalue()
 
 
 def _part_name(task: int, number: int) -> str:
@@ -73,8 +49,11 @@ def _write_parts(uri: str, shards: Iterator[pa.Table]) -> int:
     task, unfinished = TaskContext.get().partitionId(), []
     for shard in shards:
         unfinished.append(f"{folder}/part-{uuid.uuid4().hex}.unfinished")
-        with file_system.open_output_stream(unfinished[-1]) as file:
-            file.write(_encoded(shard))
+        with file_system.open_output_stream(unfinished[-1], buffer_size=1 << 16) as file:
+            file.writelines(encoded(shard))
+        # Otherwise these rows would stay in memory while the next file's are gathered.
+        del shard
+        pa.default_memory_pool().release_unused()
     names = (f"{folder}/{_part_name(task, number)}" for number in count())
     for written, name in zip(unfinished, names):
         file_system.move(written, name)
@@ -99,7 +78,7 @@ def write_stata_parts(table: DataFrame, folder: str, bytes_per_file: int = BYTES
         yield pa.record_batch({"files": [_write_parts(uri, gathered(batches, bytes_per_file, _most_bytes))]})
 
     if not table.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]:
-        columns_only = _encoded(to_arrow_schema(table.schema).empty_table())
+        columns_only = b"".join(encoded(to_arrow_schema(table.schema).empty_table()))
         storage.write_small_file(spark, f"{folder}/{_part_name(0, 0)}", columns_only)
 
 
@@ -110,7 +89,7 @@ def write_stata(table: DataFrame, path: str, bytes_per_file: int = BYTES_PER_FIL
 
 
 def _most_bytes(batch: pa.RecordBatch) -> int:
-    return batch.nbytes + batch.num_rows * batch.num_columns * _WIDEST_FIXED_TEXT
+    return batch.nbytes + batch.num_rows * batch.num_columns * WIDEST_FIXED_TEXT
 
 
 class _RangeReader(StataReader):
@@ -162,15 +141,10 @@ def _layouts(files: DataFrame, columns: list[str], required: tuple[str, ...]) ->
     return files.select("location").mapInArrow(described, schema).withColumn("file_key", F.xxhash64("location"))
 
 
-def _range_of_rows(file: pa.NativeFile, part: dict, kinds: dict[str, str], joined: list[str]) -> pd.DataFrame:
-    """The rows of one part of a file. A long string that is to be joined in is null, and has a ``reference``."""
-    strings = {0: ""}
-    if part["long_columns"] and not part["is_joined"]:
-        start, end = part["strings_start"], part["strings_end"]
-        strings |= StringRange(file, start, end, end, part["release"], part["byte_order"]).strings(start)
-    file.seek(0)
-    with _RangeReader(file, convert_dates=False) as reader:
-        frame = reader.rows(part["start"], part["stop"], kinds)
+def _batch_of_rows(
+    frame: pd.DataFrame, part: dict, strings: dict[int, str], kinds: dict[str, str], joined: list[str]
+) -> pd.DataFrame:
+    """Rows as they are handed to Spark. A long string that is to be joined in is null, and has a ``reference``."""
     references = {name: frame.pop(name).to_numpy().view("int64") for name in part["long_columns"]}
     if not part["is_joined"]:
         for name in part["long_columns"]:
@@ -183,6 +157,19 @@ def _range_of_rows(file: pa.NativeFile, part: dict, kinds: dict[str, str], joine
     )
 
 
+def _range_of_rows(file: pa.NativeFile, part: dict, kinds: dict[str, str], joined: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of one part of a file, decoded a batch at a time."""
+    strings = {0: ""}
+    if part["long_columns"] and not part["is_joined"]:
+        start, end = part["strings_start"], part["strings_end"]
+        strings |= StringRange(file, start, end, end, part["release"], part["byte_order"]).strings(start)
+    file.seek(0)
+    with _RangeReader(file, convert_dates=False) as reader:
+        for start in range(part["start"], part["stop"], _ROWS_PER_BATCH):
+            batch = part | {"start": start, "stop": min(start + _ROWS_PER_BATCH, part["stop"])}
+            yield _batch_of_rows(reader.rows(start, batch["stop"], kinds), batch, strings, kinds, joined)
+
+
 def read_stata(
     spark: SparkSession,
     path: str,
@@ -216,8 +203,7 @@ def read_stata(
         store = Files()
         for part in (part for batch in batches for part in batch.to_dict("records")):
             with store.open(part["location"]) as file:
-                rows = _range_of_rows(file, part | {"long_columns": list(part["long_columns"])}, kinds, joined)
-            yield from (rows.iloc[start : start + _ROWS_PER_BATCH] for start in range(0, len(rows), _ROWS_PER_BATCH))
+                yield from _range_of_rows(file, part | {"long_columns": list(part["long_columns"])}, kinds, joined)
 
     step = f"greatest(least({rows_per_task}, {bytes_per_task} DIV greatest(row_bytes, 1)), 1)"
     parts = files.where("rows > 0").selectExpr("*", f"posexplode(sequence(0L, rows - 1, {step})) AS (part_no, start)")
