@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ownerline.functions.cells import non_empty
 from ownerline.operators.frames import best_row, blank_to_null, conform, require_columns
-from ownerline.operators.skew import many_to_many_join, splittable_join
+from ownerline.operators.skew import heavy_keys, many_to_many_join, never_broadcast, of_unknown_size, splittable_join
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, MASTER
+from ownerline.sources.scratch import materialize
 
 # The raw columns that the master uses, and their names in it.
 FIRM_COLUMNS = {
@@ -55,20 +56,44 @@ def _joinable_controllers(control_links: DataFrame, match_nulls: bool) -> DataFr
     return controllers if match_nulls else controllers.dropna(subset=["bvd_id", "year"])
 
 
-def build_master(firm_years: DataFrame, control_links: DataFrame, match_nulls: bool = True) -> DataFrame:
-    """One row per registry row and controller of its company and year; a row without controllers stays once.
+def _joined_by_company(firms: DataFrame, controllers: DataFrame) -> DataFrame:
+    """The left join with each company's rows side by side. Years are compared in a way that makes no join key."""
+    others = never_broadcast(controllers.withColumnsRenamed({"bvd_id": "controlled_id", "year": "year_of_control"}))
+    same_company = "coalesce(bvd_id, '') = coalesce(controlled_id, '')"
+    same_year = "coalesce(year = year_of_control, year IS NULL AND year_of_control IS NULL)"
+    return firms.join(others, F.expr(f"{same_company} AND {same_year}"), "left").selectExpr(*MASTER_WITH_ROWS)
 
-    A null ID or year matches a null on the other side, so such rows multiply, spread over all tasks;
-    ``match_nulls=False`` leaves them unmatched. The left join is spelt as inner join plus anti join because Spark can
-    split a hot key on either side of an inner join, but only on the left of an outer one.
+
+def _joined_by_year(firms: DataFrame, controllers: DataFrame) -> DataFrame:
+    """The left join for companies with any number of rows.
+
+    It is spelt as inner join plus anti join because Spark can split a hot key on either side of an inner join, but
+    only on the left of an outer one.
     """
     keys = ["bvd_id", "year"]
-    firms, controllers = clean_firms(firm_years), _joinable_controllers(control_links, match_nulls)
     controlled = many_to_many_join(firms, controllers, keys)
     uncontrolled = splittable_join(firms, controllers.select(*keys).distinct(), keys, "left_anti")
     return controlled.unionByName(uncontrolled, allowMissingColumns=True).selectExpr(*MASTER_WITH_ROWS)
 
 
+def build_master(firm_years: DataFrame, control_links: DataFrame, match_nulls: bool = True) -> DataFrame:
+    """One row per registry row and controller of its company and year; a row without controllers stays once.
+
+    A null ID or year matches a null on the other side, so such rows multiply, spread over all tasks;
+    ``match_nulls=False`` leaves them unmatched.
+
+    A company's rows repeat its names, so they are kept together, which lets them compress in every later shuffle and
+    file. Only a company with very many rows is divided among tasks.
+    """
+    sides = clean_firms(firm_years), _joinable_controllers(control_links, match_nulls)
+    crowded = heavy_keys(*sides, ["bvd_id"], fewest=0)
+    if not crowded.rows:
+        return _joined_by_company(*sides)
+    ordinary = (splittable_join(side, crowded.frame, ["bvd_id"], "left_anti") for side in sides)
+    large = (materialize(splittable_join(side, crowded.frame, ["bvd_id"], "left_semi")) for side in sides)
+    return _joined_by_company(*ordinary).union(_joined_by_year(*map(of_unknown_size, large)))
+
+
 def master_sizes(firm_years: DataFrame, control_links: DataFrame, match_nulls: bool = True) -> DataFrame:
     """Each company's number of master rows, as ``context_rows``, counted without joining any."""
     rows = clean_firms(firm_years).selectExpr("bvd_id", "year", "true AS is_firm").unionByName(

@@ -1,6 +1,7 @@
 """What the plans must look like to hold on a cluster."""
 
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -185,3 +186,20 @@ def test_more_names_and_countries_are_scored_by_more_tasks(spark):
     predicted = impute_owner_country(spark.range(8000).selectExpr("id AS row_no", *columns))
     tasks = Counter(row.task for row in predicted.withColumn("task", F.spark_partition_id()).collect())
     assert tasks.total() == 8000 and max(tasks.values()) * 199 < 300_000
+
+
+def test_the_master_keeps_a_companys_rows_together(spark):
+    columns = ["id AS row_no", "id % 50 AS bvd_id_number", "nullif(id DIV 50, 0) AS year"]
+    rows = spark.range(1000).selectExpr(*columns, "'P' AS orbis_controlling_name")
+    links = conform(rows.where("row_no < 500").withColumnRenamed("year", "year_of_control"), CONTROL_LINKS)
+    master = build_master(conform(rows, FIRM_YEARS), links).collect()
+    assert len(list(groupby(row.bvd_id for row in master))) == 50
+    assert sorted(row[:2] for row in master) == [(number, number if number < 500 else None) for number in range(1000)]
+
+
+def test_large_and_ordinary_companies_meet_in_one_master(spark):
+    columns = ["id AS row_no", "if(id < 1200, NULL, id) AS bvd_id_number", "id AS year"]
+    rows = spark.range(1300).selectExpr(*columns, "'P' AS orbis_controlling_name")
+    links = conform(rows.where("row_no % 2 = 0").withColumnRenamed("year", "year_of_control"), CONTROL_LINKS)
+    master = build_master(conform(rows, FIRM_YEARS), links).collect()
+    assert sorted(row[:2] for row in master) == [(number, None if number % 2 else number) for number in range(1300)]
