@@ -105,7 +105,9 @@ def running_totals(
     must be unique within a group.
     """
     # Range bounds are sampled anew on every evaluation, so the assignment is written before it is used twice.
-    ranged = materialize(table.repartitionByRange(*within, *order).withColumn("range_no", F.spark_partition_id()))
+    # Neighbours in the order tend to be alike, so sorted rows take less room there and in the shuffle that follows.
+    in_order = table.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    ranged = materialize(in_order.withColumn("range_no", F.spark_partition_id()))
     part = [*within, "range_no"]
     sums = ranged.groupBy(*part).agg(*[F.expr(f"sum({value}) AS {name}") for name, value in totals.items()])
     earlier = Window.partitionBy(*within).orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)

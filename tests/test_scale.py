@@ -203,3 +203,8 @@ def test_large_and_ordinary_companies_meet_in_one_master(spark):
     links = conform(rows.where("row_no % 2 = 0").withColumnRenamed("year", "year_of_control"), CONTROL_LINKS)
     master = build_master(conform(rows, FIRM_YEARS), links).collect()
     assert sorted(row[:2] for row in master) == [(number, None if number % 2 else number) for number in range(1300)]
+
+
+def test_running_totals_write_their_ranges_in_order(spark, written):
+    running_totals(spark.range(300).selectExpr("id * 7 % 300 AS id"), ["id"], {"place": "1"})
+    assert [row.id for row in written[0].collect()] == list(range(300))
