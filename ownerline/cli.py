@@ -52,6 +52,7 @@ _OPTIONS = {
     "control_links": {"help": "who controlled each company in each year, as Parquet or .dta"},
     "master": {"help": "a master CSV, one file or a folder of parts, in place of the two raw tables"},
     "no_null_matches": {"action": "store_true", "help": "give no controllers to rows that lack an ID or a year"},
+    "plain": {"action": "store_true", "help": "publish uncompressed CSV and fixed-width .dta text; far larger"},
     "ownership_names": {"help": "name and ID pairs, as Parquet or .dta"},
     "response_files": {"help": "a folder of one JSON file per response"},
     "panel_files": {"help": "a folder of one CSV file per company and model"},
@@ -87,6 +88,7 @@ _TEXTS = ("response_files", "research_reports")
 _STUDY = ("country", "first_year", "last_year")
 _PACE = ("calls_per_minute", "tasks")
 _SERVICE = ("model_calls", "endpoint", "key_variable", "tokens_per_minute", *_PACE)
+_PUBLISHED = ("name", "plain")
 _CALLING = ("model", *_SERVICE, *_STORED, *_STUDY)
 
 
@@ -241,19 +243,19 @@ def _export(given: _Arguments) -> None:
 
 def _consolidate(given: _Arguments) -> None:
     """Merge a folder of company files and publish it as CSV and .dta."""
-    merged = release.consolidate_panels(given.table("panel_files"), given.output, given.name)
+    merged = release.consolidate_panels(given.table("panel_files"), given.output, given.name, given.plain)
     _keep_for_queries(merged.rows, given)
     print(f"{merged.files_merged} files merged")
 
 
 def _publish(given: _Arguments) -> None:
     """Publish the workspace's panels, with any older company files, as CSV and .dta."""
-    _keep_for_queries(release.publish_release(given.state, given.output, given.name), given)
+    _keep_for_queries(release.publish_release(given.state, given.output, given.name, given.plain), given)
 
 
 def _release(given: _Arguments) -> None:
     """Run the whole chain from raw tables to the published panel."""
-    rows = release.build_release(*given.for_calls(), given.output, given.name, given.model, given.study())
+    rows = release.build_release(*given.for_calls(), given.output, given.name, given.model, given.study(), given.plain)
     _keep_for_queries(rows, given)
     _print_cost(given, given.state.run_no)
 
@@ -325,9 +327,13 @@ _JOBS = {
     "refresh": (_refresh, ("workspace", "ownership_names", "refresh_requests"), (*_COMPANIES, *_CALLING)),
     "cost": (_cost, ("workspace",), ("run",)),
     "export": (_export, ("workspace", "output"), ()),
-    "consolidate": (_consolidate, ("panel_files", "output"), ("name",)),
-    "publish": (_publish, ("workspace", "output"), ("name", "panel_files")),
-    "release": (_release, ("workspace", *_RAW, "ownership_names", "output"), ("name", "no_null_matches", *_CALLING)),
+    "consolidate": (_consolidate, ("panel_files", "output"), _PUBLISHED),
+    "publish": (_publish, ("workspace", "output"), (*_PUBLISHED, "panel_files")),
+    "release": (
+        _release,
+        ("workspace", *_RAW, "ownership_names", "output"),
+        (*_PUBLISHED, "no_null_matches", *_CALLING),
+    ),
     "update": (_update, ("panel_release", "panel_files", "output"), ()),
     "backfill": (_backfill, ("panel_release", "ownership_names", "output"), ()),
     "extend": (_extend, (*_RAW, "ownership_names", "panel_release", "output"), ("panel_files", "model", *_STUDY)),

@@ -8,6 +8,7 @@ from ownerline.operators.dictionary import with_ids_by_name
 from ownerline.operators.frames import tokens_to_null
 from ownerline.operators.skew import splittable_join
 from ownerline.schemas import FORMATTED_PANEL, OWNER_IDS, PANEL, PANEL_KEY
+from ownerline.session import task_count
 from ownerline.settings import STUDY, Study
 
 _KNOWN_BEFORE_ESTABLISHMENT = ("bvd_id", "year", "establishment_year", "sources")
@@ -45,15 +46,22 @@ def unify_countries(panel: DataFrame, study: Study = STUDY) -> DataFrame:
     return panel.replace(dict(study.country_aliases), subset=_COUNTRIES)
 
 
-def attach_registry_name(answers: DataFrame, names: DataFrame) -> DataFrame:
-    """Add ``company_name_orbis`` from the registry's first ``names``, and reject the answers of other companies."""
-    registry = names.selectExpr("bvd_id", "company_name AS company_name_orbis", "true AS is_known")
+def _registry_names(names: DataFrame) -> DataFrame:
+    return names.selectExpr("bvd_id", "company_name AS company_name_orbis", "true AS is_known")
+
+
+def _reject_unknown(answers: DataFrame) -> DataFrame:
     verdict = {
         "reason": F.expr("if(is_known, reason, 'unknown_company')"),
         "missing": F.expr("if(is_known, missing, NULL)"),
         "rows": F.expr("if(is_known, rows, NULL)"),
     }
-    return splittable_join(answers, registry, ["bvd_id"], "left").withColumns(verdict).drop("is_known")
+    return answers.withColumns(verdict).drop("is_known")
+
+
+def attach_registry_name(answers: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``company_name_orbis`` from the registry's first ``names``, and reject the answers of other companies."""
+    return _reject_unknown(splittable_join(answers, _registry_names(names), ["bvd_id"], "left"))
 
 
 def without_usable_content(answers: DataFrame) -> DataFrame:
@@ -62,8 +70,14 @@ def without_usable_content(answers: DataFrame) -> DataFrame:
 
 
 def check_answers(stored: DataFrame, names: DataFrame) -> DataFrame:
-    """Each envelope as the ``rows`` of a usable answer, or as the ``reason`` and ``content`` of a rejected one."""
-    return without_usable_content(attach_registry_name(read_answers(stored), names))
+    """Each envelope as the ``rows`` of a usable answer, or as the ``reason`` and ``content`` of a rejected one.
+
+    The names are joined first, so that no envelope is shuffled together with its decoded rows. A company has one
+    answer per model, and ``current_responses`` delivers them already spread in this way.
+    """
+    spread = stored.repartition(task_count(stored.sparkSession), "bvd_id")
+    answers = _reject_unknown(read_answers(spread.join(_registry_names(names), "bvd_id", "left")))
+    return without_usable_content(answers).select(*stored.columns, "reason", "missing", "rows", "company_name_orbis")
 
 
 def resolved_rows(

@@ -15,7 +15,7 @@ MASTER_CSV = "master.csv"
 
 
 def publish_master(
-    firm_years: DataFrame, control_links: DataFrame, output_dir: str, match_nulls: bool = True
+    firm_years: DataFrame, control_links: DataFrame, output_dir: str, match_nulls: bool = True, gzipped: bool = False
 ) -> DataFrame:
     """Write the master as the table ``master`` and, ordered by company and year, as ``master.csv``.
 
@@ -23,7 +23,8 @@ def publish_master(
     """
     # Sorting samples its input first. Doing so on the written table spares running the join twice.
     master = publish_table(build_master(firm_years, control_links, match_nulls), f"{output_dir}/master")
-    write_csv(with_published_headers(in_published_order(master).selectExpr(*MASTER)), f"{output_dir}/{MASTER_CSV}")
+    published = with_published_headers(in_published_order(master).selectExpr(*MASTER))
+    write_csv(published, f"{output_dir}/{MASTER_CSV}", gzipped=gzipped)
     return master
 
 

@@ -1,4 +1,9 @@
-"""Consolidating company panels and keeping the published panel up to date."""
+"""Consolidating company panels and keeping the published panel up to date.
+
+A panel repeats its names and sources for every year and owner, so spelt out it is many times the size of its inputs.
+It is therefore published with gzipped CSV parts, and with each of those texts held once per ``.dta`` file. ``plain``
+gives the same rows as uncompressed CSV, and with fixed-width text wherever that fits.
+"""
 
 import logging
 from typing import NamedTuple
@@ -17,19 +22,24 @@ from ownerline.plans.master import publish_master
 from ownerline.plans.registry import Registry
 from ownerline.plans.responders import Responder
 from ownerline.plans.workspace import Workspace
-from ownerline.schemas import PANEL
+from ownerline.schemas import OWNER_IDS, PANEL, published_header
 from ownerline.session import together
 from ownerline.settings import DEFAULT_MODEL, STUDY, Study
 from ownerline.sources.csv_files import write_csv_parts
 from ownerline.sources.exports import new_export
 from ownerline.sources.ledger import publish_table
 from ownerline.sources.scratch import WorkingTable, materialize
-from ownerline.sources.stata import write_stata_parts
+from ownerline.sources.stata import BYTES_PER_FILE, write_stata_parts
 
 log = logging.getLogger(__name__)
 
 DEFAULT_NAME = "ownership_panel"
 
+# IDs are not among these, because Stata cannot merge on a long string.
+_LONG_STRINGS = [
+    published_header(name) for name, kind in PANEL.items() if kind == "string" and not name.endswith("bvd_id")
+]
+
 
 class Consolidation(NamedTuple):
     rows: DataFrame
@@ -48,41 +58,50 @@ def _quarantine(parsed: DataFrame, output_dir: str) -> None:
     publish_table(malformed_files(parsed), f"{output_dir}/malformed_files")
 
 
-def _publish(rows: DataFrame, parsed: DataFrame, output_dir: str, name: str) -> None:
+def _publish(rows: DataFrame, parsed: DataFrame, output_dir: str, name: str, plain: bool) -> None:
     """Write both formats, and make neither current unless both are complete."""
     spark, published = rows.sparkSession, with_published_headers(rows.selectExpr(*PANEL))
     with new_export(spark, f"{output_dir}/{name}.csv") as csv, new_export(spark, f"{output_dir}/{name}.dta") as stata:
         together(
             spark,
-            lambda: write_csv_parts(published, csv),
-            lambda: write_stata_parts(published, stata),
+            lambda: write_csv_parts(published, csv, gzipped=not plain),
+            lambda: write_stata_parts(published, stata, BYTES_PER_FILE, () if plain else _LONG_STRINGS),
             lambda: _quarantine(parsed, output_dir),
         )
 
 
-def consolidate_panels(panel_files: DataFrame, output_dir: str, name: str = DEFAULT_NAME) -> Consolidation:
+def consolidate_panels(
+    panel_files: DataFrame, output_dir: str, name: str = DEFAULT_NAME, plain: bool = False
+) -> Consolidation:
     """Publish the rows of all company files as ``<name>.csv`` and ``<name>.dta``, and quarantine malformed files."""
     parsed = _parsed(panel_files)
     rows = sound_rows(parsed.frame)
-    _publish(rows, parsed.frame, output_dir, name)
+    _publish(rows, parsed.frame, output_dir, name, plain)
     return Consolidation(rows, parsed.measured["sound"])
 
 
-def _release(workspace: Workspace, parsed: DataFrame, output_dir: str, name: str) -> DataFrame:
+def _not_superseded(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old rows of the files that have no new ones, for several outputs to read without a join each."""
+    file_names = (rows.where("row_pos = 0").select("file_name") for rows in (new, old))
+    superseded = WorkingTable(splittable_join(*file_names, ["file_name"], "left_semi"))
+    return materialize(splittable_join(old, superseded.frame, ["file_name"], "left_anti")) if superseded.rows else old
+
+
+def _release(workspace: Workspace, parsed: DataFrame, output_dir: str, name: str, plain: bool) -> DataFrame:
     new = materialize(as_file_rows(workspace.panels.read()))
-    old = splittable_join(sound_rows(parsed), new.where("row_pos = 0").select("file_name"), ["file_name"], "left_anti")
+    old = _not_superseded(sound_rows(parsed), new)
     old, new = (
         rows.selectExpr("file_name", "row_pos", f"{is_new} AS is_new", *PANEL)
         for rows, is_new in ((old, False), (new, True))
     )
     rows = old.unionByName(new)
-    _publish(rows, parsed, output_dir, name)
+    _publish(rows, parsed, output_dir, name, plain)
     return rows
 
 
-def publish_release(workspace: Workspace, output_dir: str, name: str = DEFAULT_NAME) -> DataFrame:
+def publish_release(workspace: Workspace, output_dir: str, name: str = DEFAULT_NAME, plain: bool = False) -> DataFrame:
     """Consolidate a workspace's own panels (``is_new``) with the company files that they do not supersede."""
-    return _release(workspace, _parsed(workspace.panel_files).frame, output_dir, name)
+    return _release(workspace, _parsed(workspace.panel_files).frame, output_dir, name, plain)
 
 
 def build_release(
@@ -93,16 +112,18 @@ def build_release(
     name: str = DEFAULT_NAME,
     model: str = DEFAULT_MODEL,
     study: Study = STUDY,
+    plain: bool = False,
 ) -> DataFrame:
     """The whole chain: publish the master, finish all pending companies, and publish old and new panels together."""
     study.require_price(model)
+    raw = registry.firm_years, registry.control_links
     parsed, *_ = together(
         workspace.spark,
         lambda: _parsed(workspace.panel_files),
-        lambda: publish_master(registry.firm_years, registry.control_links, output_dir, registry.match_nulls),
+        lambda: publish_master(*raw, output_dir, registry.match_nulls, gzipped=not plain),
         lambda: run_incremental(workspace, registry, responder, model, study=study),
     )
-    return _release(workspace, parsed.frame, output_dir, name)
+    return _release(workspace, parsed.frame, output_dir, name, plain)
 
 
 def update_release(release: DataFrame, panel_files: DataFrame, output_dir: str) -> DataFrame:

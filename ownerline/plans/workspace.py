@@ -115,6 +115,7 @@ class Workspace:
             return files
         replies = self.replies(wanted, **values).select(*columns, "commit_no")
         versions = files.selectExpr(*columns, "-1L AS commit_no").unionByName(replies)
-        # A key has at most one version per commit. The task count is fixed because parsing comes next.
-        spread = versions.repartition(task_count(self.spark), *RESPONSE_KEY)
+        # A company has at most one version per model and commit, and the joins that follow are by company.
+        # The task count is fixed because parsing comes next.
+        spread = versions.repartition(task_count(self.spark), "bvd_id")
         return best_row(spread, RESPONSE_KEY, F.struct("saved_at", "commit_no")).select(*columns)

@@ -31,15 +31,16 @@ _DIALECT = {
 }
 
 
-def write_csv_parts(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write a table into a new folder, as files that a spreadsheet can still open."""
-    table.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
+def write_csv_parts(table: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE, gzipped: bool = False) -> None:
+    """Write a table into a new folder, as ``.csv`` or ``.csv.gz`` files of no more rows than a spreadsheet takes."""
+    writer = table.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(folder, compression="gzip" if gzipped else None)
 
 
-def write_csv(table: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+def write_csv(table: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, gzipped: bool = False) -> None:
     """Publish a table as the new version of an export."""
     with new_export(table.sparkSession, path) as folder:
-        write_csv_parts(table, folder, rows_per_file)
+        write_csv_parts(table, folder, rows_per_file, gzipped)
 
 
 def _checked_ranges(ranges: DataFrame, columns: list[str], required: list[str]) -> DataFrame:

@@ -43,14 +43,14 @@ def _part_name(task: int, number: int) -> str:
     return f"part-{task:06d}-{number:04d}.dta"
 
 
-def _write_parts(uri: str, shards: Iterator[pa.Table]) -> int:
+def _write_parts(uri: str, shards: Iterator[pa.Table], as_long: Container[str] = ()) -> int:
     """Write one task's files. They take their names only when all are complete, in place of an earlier attempt's."""
     file_system, folder = open_file_system(uri)
     task, unfinished = TaskContext.get().partitionId(), []
     for shard in shards:
         unfinished.append(f"{folder}/part-{uuid.uuid4().hex}.unfinished")
         with file_system.open_output_stream(unfinished[-1], buffer_size=1 << 16) as file:
-            file.writelines(encoded(shard))
+            file.writelines(encoded(shard, as_long))
         # Otherwise these rows would stay in memory while the next file's are gathered.
         del shard
         pa.default_memory_pool().release_unused()
@@ -62,11 +62,14 @@ def _write_parts(uri: str, shards: Iterator[pa.Table]) -> int:
     return len(unfinished)
 
 
-def write_stata_parts(table: DataFrame, folder: str, bytes_per_file: int = BYTES_PER_FILE) -> None:
+def write_stata_parts(
+    table: DataFrame, folder: str, bytes_per_file: int = BYTES_PER_FILE, as_long: Container[str] = ()
+) -> None:
     """Write a table into a new folder, as format 118 files with one column list.
 
     The format has no null text, so null is written as the empty text. A file is closed once it may have reached
-    ``bytes_per_file``, which bounds a task's memory.
+    ``bytes_per_file``, which bounds a task's memory. The text columns in ``as_long`` get the type ``strL``, of which
+    a file holds each value once instead of padding it into every row.
     """
     if unfit := [name for name in table.columns if not _VARIABLE_NAME.fullmatch(name)]:
         raise ValueError(f"Stata does not allow these column names: {', '.join(unfit)}")
@@ -75,10 +78,10 @@ def write_stata_parts(table: DataFrame, folder: str, bytes_per_file: int = BYTES
     uri = storage.qualified(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"files": [_write_parts(uri, gathered(batches, bytes_per_file, _most_bytes))]})
+        yield pa.record_batch({"files": [_write_parts(uri, gathered(batches, bytes_per_file, _most_bytes), as_long)]})
 
     if not table.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0]:
-        columns_only = b"".join(encoded(to_arrow_schema(table.schema).empty_table()))
+        columns_only = b"".join(encoded(to_arrow_schema(table.schema).empty_table(), as_long))
         storage.write_small_file(spark, f"{folder}/{_part_name(0, 0)}", columns_only)
 
 

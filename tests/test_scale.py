@@ -11,17 +11,20 @@ from ownerline.learning.owner_country import impute_owner_country
 from ownerline.operators.dictionary import name_dictionary, with_ids_by_name
 from ownerline.operators.frames import conform
 from ownerline.operators.graph.paths import shortest_paths
-from ownerline.operators.master import build_master
+from ownerline.operators.master import build_master, first_names
 from ownerline.operators.network import indirect_holdings
+from ownerline.operators.panel import check_answers
 from ownerline.operators.similarity import similar_companies
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
 from ownerline.operators.validation import flag_control_links, flag_firm_years
+from ownerline.plans.responses import import_responses
+from ownerline.plans.workspace import Workspace
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
 from ownerline.sources.csv_files import read_csv, write_csv
 from ownerline.sources.folders import read_folder
 from ownerline.sources.stata import read_stata, write_stata
-from tests.support import final_plan, frame, tuples_of
+from tests.support import answer_response, answer_row, final_plan, frame, response_file, tuples_of
 
 
 @pytest.fixture
@@ -208,3 +211,15 @@ def test_large_and_ordinary_companies_meet_in_one_master(spark):
 def test_running_totals_write_their_ranges_in_order(spark, written):
     running_totals(spark.range(300).selectExpr("id * 7 % 300 AS id"), ["id"], {"place": "1"})
     assert [row.id for row in written[0].collect()] == list(range(300))
+
+
+def test_answers_are_shuffled_once_and_before_they_are_decoded(spark, tmp_path, as_on_a_cluster):
+    # Made-up answers, of a company in the registry and of another.
+    files = [response_file(bvd_id, "json", answer_response(answer_row(year=1995))) for bvd_id in "AB"]
+    workspace = Workspace(spark, str(tmp_path))
+    import_responses(workspace, frame(spark, "response_files", files))
+    names = first_names(frame(spark, "firm_years", [{"bvd_id_number": "A", "companyname": "Acme"}]))
+    checked = check_answers(workspace.current_responses("json"), names)
+    assert final_plan(checked).count("Exchange") == final_plan(names).count("Exchange") + 1
+    expected = [("A", "Acme", None), ("B", None, "unknown_company")]
+    assert tuples_of(checked, "bvd_id", "company_name_orbis", "reason") == expected

@@ -29,6 +29,15 @@ def test_a_file_has_the_sections_that_pandas_writes():
     pd.testing.assert_frame_equal(*(pd.read_stata(io.BytesIO(file)) for file in files))
 
 
+def test_short_and_empty_columns_can_be_long_strings_too():
+    cells = {"key": ["a", "b", "c"], "name": ["é", None, "é"], "empty": pa.array([None, "", None], pa.string())}
+    frame, chosen = pa.table(cells).to_pandas().fillna(""), ["name", "empty"]
+    frame.to_stata(whole := io.BytesIO(), version=118, write_index=False, convert_strl=chosen)
+    file = b"".join(encoded(pa.table(cells), chosen))
+    assert file.partition(b"</map>")[2] == whole.getvalue().partition(b"</map>")[2]
+    pd.testing.assert_frame_equal(pd.read_stata(io.BytesIO(file)), frame)
+
+
 def test_encoding_holds_only_a_small_part_of_the_file():
     table = pa.table({name: [f"{name} {number:040d}" for number in range(50_000)] for name in ("one", "two", "three")})
     tracemalloc.start()
