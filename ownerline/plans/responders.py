@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from ownerline.operators.frames import best_row
 from ownerline.operators.remote import Pace, call_in_batches
 from ownerline.operators.responses import called_replies, logged_replies
-from ownerline.operators.skew import never_broadcast
+from ownerline.operators.skew import never_broadcast, splittable_join
 from ownerline.schemas import CALL_KEY, RESPONSE_KEY
+from ownerline.sources.scratch import WorkingTable
 
 # What a prompt is taken to count against a limit on tokens, before the service has counted it.
 BYTES_PER_TOKEN = 4
@@ -77,6 +78,10 @@ class ReplayResponder:
     model_calls: DataFrame
 
     def __call__(self, requests: DataFrame, store: Store) -> None:
-        last = logged_replies(best_row(self.model_calls, RESPONSE_KEY, "call_id"))
-        replies = requests.select(*RESPONSE_KEY, "prompt_hash").join(never_broadcast(last), RESPONSE_KEY, "left")
+        # Written requests have a known size, so a small run filters the log as it scans it instead of shuffling it.
+        asked = WorkingTable(requests.select(*RESPONSE_KEY, "prompt_hash"), stages="collect_set(stage)")
+        of_stages = self.model_calls.where(F.col("stage").isin(asked.measured["stages"]))
+        attempts = splittable_join(of_stages, asked.frame.select(*RESPONSE_KEY), RESPONSE_KEY, "left_semi")
+        last = logged_replies(best_row(attempts, RESPONSE_KEY, "call_id"))
+        replies = asked.frame.join(never_broadcast(last), RESPONSE_KEY, "left")
         store(replies.withColumn("error", F.expr("if(call_id IS NULL, 'no_reply', error)")))

@@ -227,9 +227,12 @@ def write_folder(pieces: DataFrame, folder: str, header: str = "") -> int:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, location = open_file_system(uri)
         rows = (row for batch in batches for row in zip(batch["file_name"].to_pylist(), batch["text"].to_pylist()))
+        # Creating a file locks its folder, so tasks that began their files in the shared one would take turns.
+        own_folder = f"{location}/.{uuid.uuid4().hex}.unfinished"
+        file_system.create_dir(own_folder)
         files = 0
         for name, texts in groupby(rows, itemgetter(0)):
-            unfinished = f"{location}/.{uuid.uuid4().hex}.unfinished"
+            unfinished = f"{own_folder}/{files}"
             with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as file:
                 file.write(header.encode())
                 file.writelines(text.encode() for _, text in texts)
@@ -237,6 +240,7 @@ def write_folder(pieces: DataFrame, folder: str, header: str = "") -> int:
                 file_system.create_dir(f"{location}/{path.rpartition('/')[0]}")
             file_system.move(unfinished, f"{location}/{path}")
             files += 1
+        file_system.delete_dir(own_folder)
         yield pa.record_batch({"files": [files]})
 
     ordered = pieces.repartition(task_count(spark), "file_name").sortWithinPartitions("file_name", "position")

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -17,12 +18,13 @@ from ownerline.operators.panel import check_answers
 from ownerline.operators.similarity import similar_companies
 from ownerline.operators.skew import running_totals, splittable_join, tiled_join
 from ownerline.operators.validation import flag_control_links, flag_firm_years
+from ownerline.plans import responders
 from ownerline.plans.responses import import_responses
 from ownerline.plans.workspace import Workspace
 from ownerline.queries.catalog import QUERIES
 from ownerline.schemas import CONTROL_LINKS, FIRM_YEARS, OWNERSHIP_NAMES
 from ownerline.sources.csv_files import read_csv, write_csv
-from ownerline.sources.folders import read_folder
+from ownerline.sources.folders import read_folder, write_folder
 from ownerline.sources.stata import read_stata, write_stata
 from tests.support import answer_response, answer_row, final_plan, frame, response_file, tuples_of
 
@@ -223,3 +225,30 @@ def test_answers_are_shuffled_once_and_before_they_are_decoded(spark, tmp_path,
     assert final_plan(checked).count("Exchange") == final_plan(names).count("Exchange") + 1
     expected = [("A", "Acme", None), ("B", None, "unknown_company")]
     assert tuples_of(checked, "bvd_id", "company_name_orbis", "reason") == expected
+
+
+def test_a_replay_ranks_only_the_attempts_that_are_asked_for(spark, monkeypatch):
+    # A made-up log with two attempts for each of 50 companies.
+    log = [{"bvd_id": str(number % 50), "model": "gpt-5", "stage": "json"} for number in range(100)]
+    columns = ["string(id) AS bvd_id", "'gpt-5' AS model", "'json' AS stage", "'' AS prompt_hash"]
+    ranked, stored, best_row = [], [], responders.best_row
+
+    def counted(attempts, *arguments):
+        ranked.append(attempts.count())
+        return best_row(attempts, *arguments)
+
+    monkeypatch.setattr(responders, "best_row", counted)
+    replay = responders.ReplayResponder(frame(spark, "model_calls", log))
+    replay(spark.range(49, 51).selectExpr(*columns), stored.append)
+    assert ranked == [2]
+    assert tuples_of(stored[0], "bvd_id", "call_id", "error") == [("49", 100, None), ("50", None, "no_reply")]
+
+
+def test_files_are_begun_outside_the_folder_that_all_tasks_share(spark, tmp_path):
+    pieces = spark.range(5).selectExpr("string(id) AS file_name", "0 AS position", "'whole' AS text")
+    assert write_folder(pieces, str(tmp_path)) == 5
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == list("01234")
+    # A null piece stops its task in the middle of a file.
+    with pytest.raises(PythonException):
+        write_folder(pieces.withColumn("text", F.expr("string(NULL)")), str(tmp_path), "begun")
+    assert tuples_of(read_folder(spark, str(tmp_path)), "file_name", "content") == [(name, "whole") for name in "01234"]
