@@ -1,8 +1,8 @@
 """Consolidating company panels and keeping the published panel up to date.
 
 A panel repeats its names and sources for every year and owner, so spelt out it is many times the size of its inputs.
-It is therefore published with gzipped CSV parts, and with each of those texts held once per ``.dta`` file. ``plain``
-gives the same rows as uncompressed CSV, and with fixed-width text wherever that fits.
+A release therefore has gzipped CSV parts, and holds each of those texts once per ``.dta`` file. ``plain`` gives the
+same rows as ``consolidate_panels`` writes them: as uncompressed CSV, and with fixed-width text wherever that fits.
 """
 
 import logging
@@ -70,13 +70,11 @@ def _publish(rows: DataFrame, parsed: DataFrame, output_dir: str, name: str, pla
         )
 
 
-def consolidate_panels(
-    panel_files: DataFrame, output_dir: str, name: str = DEFAULT_NAME, plain: bool = False
-) -> Consolidation:
+def consolidate_panels(panel_files: DataFrame, output_dir: str, name: str = DEFAULT_NAME) -> Consolidation:
     """Publish the rows of all company files as ``<name>.csv`` and ``<name>.dta``, and quarantine malformed files."""
     parsed = _parsed(panel_files)
     rows = sound_rows(parsed.frame)
-    _publish(rows, parsed.frame, output_dir, name, plain)
+    _publish(rows, parsed.frame, output_dir, name, plain=True)
     return Consolidation(rows, parsed.measured["sound"])
 
 
