@@ -17,7 +17,7 @@ from ownerline.llm.near_dedup import near_duplicates
 from ownerline.llm.pseudonyms import pseudonymise
 from ownerline.llm.secret_scan import FORM_KINDS, scan_secrets, vocabulary_words
 from ownerline.llm.sharding import assign_shards
-from ownerline.llm.substring_dedup import remove_repeated_strings
+from ownerline.llm.substring_dedup import PASSAGE_WORDS, remove_repeated_strings
 from ownerline.llm.tasks import small_batches
 from ownerline.llm.token_store import read_token_store, write_token_store
 from ownerline.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls, ruled_examples
@@ -175,11 +175,16 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in long strings that occur twice, and a digest of the rest."""
-    return remove_repeated_strings(corpus_table(spark, data_dir)).selectExpr(
+    """How much of each document lies in long strings that occur twice, and a digest of the rest.
+
+    Passages of ``PASSAGE_WORDS`` or more that occur twice are reported too, even where they have too few bytes to go.
+    """
+    return remove_repeated_strings(corpus_table(spark, data_dir), passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "size(passages) > 0 AS has_repeated_passage",
+        "aggregate(passages, 0L, (total, passage) -> total + passage.end - passage.start) AS n_repeated_words",
     )

@@ -8,6 +8,8 @@
    windows that agree with a neighbour there are the repeated ones.
 4. An anchor with too many different fragments, such as the edge of a licence text, is not given to one task. Its
    fragments go through these steps again with longer anchors. The longest is the window, which has one fragment.
+
+Repeated passages of words are found by the same steps, with a 64-bit digest of each word in place of a byte.
 """
 
 from collections.abc import Iterator
@@ -23,15 +25,18 @@ from pyspark.sql import functions as F
 
 from ownerline.llm.rows import row_key, sifted
 from ownerline.llm.suffix_array import repeated_starts
-from ownerline.llm.tasks import SLICE_BYTES, small_batches, text_slices
+from ownerline.llm.tasks import SLICE_BYTES, per_text, readable, segments, small_batches, text_slices
 from ownerline.operators.skew import never_broadcast, splittable_join
 from ownerline.session import task_count
 from ownerline.sources.scratch import WorkingTable, materialize
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 50
 CROWD = 1000
 
 _BLOCK_BYTES = 64
+_BLOCK_WORDS = 32
+_WORD_BYTES = 8
 _WINDOWS_AT_ONCE = 1 << 16
 _BYTES_PER_TASK = 32 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -47,21 +52,31 @@ _PLACE = pa.schema(
 )
 
 
+def _word_digests(text: str) -> bytes:
+    return b"".join(b"".join(map(xxhash.xxh3_64_digest, segment.encode().split())) for segment in segments(text))
+
+
 @dataclass(frozen=True)
 class _Cutting:
-    """How texts fall into fragments, and how the fragments of an anchor are searched."""
+    """How texts fall into fragments, and how the fragments of an anchor are searched.
 
-    min_bytes: int
-    anchor_bytes: int
+    Lengths and offsets count units of ``unit_bytes``: single bytes, or digests of words. With ``digests_words``, the
+    bodies are still strings, and are digested in the tasks that read them.
+    """
+
+    length: int
+    anchor_length: int
+    unit_bytes: int = 1
+    digests_words: bool = False
 
     def finer(self) -> "_Cutting":
-        return replace(self, anchor_bytes=self.min_bytes - (self.min_bytes - self.anchor_bytes) // 20)
+        return replace(self, anchor_length=self.length - (self.length - self.anchor_length) // 20, digests_words=False)
 
     def _anchors(self, padded: bytes, first: int, windows: int) -> np.ndarray:
         """For consecutive windows, the leftmost place whose next eight bytes have the lowest hash."""
-        choices = self.min_bytes - self.anchor_bytes + 1
-        grams = np.ndarray(windows + choices - 1, "<u8", padded, first, (1,))
-        unused_bits = np.uint64(8 * max(8 - self.anchor_bytes, 0))
+        choices, unit = self.length - self.anchor_length + 1, self.unit_bytes
+        grams = np.ndarray(windows + choices - 1, "<u8", padded, first * unit, (unit,))
+        unused_bits = np.uint64(8 * max(8 - self.anchor_length * unit, 0))
         hashes = ((grams << unused_bits) ^ _MIXER) * _MIXER
         lowest, reach = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(grams), dtype=np.uint64), 1
         while step := min(reach, choices - reach):
@@ -73,25 +88,25 @@ class _Cutting:
 
         A periodic stretch gives the same fragment many times in a row; that is one place with several ``laps``.
         """
-        padded = b"".join([*bodies, bytes(8)])
-        offsets = np.cumsum([0, *map(len, bodies)])
-        edges = np.column_stack([offsets[:-1], np.maximum(offsets[1:] - self.min_bytes + 1, offsets[:-1])]).ravel()
-        all_windows = offsets[-1] - self.min_bytes + 1
+        padded, unit = b"".join([*bodies, bytes(8)]), self.unit_bytes
+        offsets, anchor_bytes = np.cumsum([0, *map(len, bodies)]) // unit, self.anchor_length * unit
+        edges = np.column_stack([offsets[:-1], np.maximum(offsets[1:] - self.length + 1, offsets[:-1])]).ravel()
+        all_windows = offsets[-1] - self.length + 1
         for first in range(0, all_windows, _WINDOWS_AT_ONCE):
             last = min(first + _WINDOWS_AT_ONCE, all_windows)
             anchors = self._anchors(padded, first, last - first)
             cuts = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + first + 1, edges.clip(first, last))
             edges_passed = np.searchsorted(edges, cuts[:-1], "right")
             in_one_text = edges_passed % 2 == 1
-            starts, stops = cuts[:-1][in_one_text], cuts[1:][in_one_text] + self.min_bytes - 1
+            starts, stops = cuts[:-1][in_one_text], cuts[1:][in_one_text] + self.length - 1
             if not len(starts):
                 continue
-            rows, bounds = edges_passed[in_one_text] // 2, zip(starts.tolist(), stops.tolist())
+            rows, bounds = edges_passed[in_one_text] // 2, zip((starts * unit).tolist(), (stops * unit).tolist())
             digests = np.array([xxhash.xxh3_128_digest(padded[start:stop]) for start, stop in bounds], object)
             new = np.flatnonzero(np.append(True, (digests[1:] != digests[:-1]) | (rows[1:] != rows[:-1])))
             laps, rows, starts, sizes = np.diff(new, append=len(rows)), rows[new], starts[new], (stops - starts)[new]
             places = anchors[starts - first]
-            keys = [xxhash.xxh3_64_intdigest(padded[at : at + self.anchor_bytes]) >> 1 for at in places.tolist()]
+            keys = [xxhash.xxh3_64_intdigest(padded[at : at + anchor_bytes]) >> 1 for at in (places * unit).tolist()]
             yield rows, [keys, digests[new], starts - offsets[rows], sizes, places - starts, laps]
 
     def places(self, texts: DataFrame) -> DataFrame:
@@ -99,7 +114,8 @@ class _Cutting:
 
         def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (batch[rows] for batch in batches for rows in text_slices(batch["body"])):
-                for rows, columns in self._fragments(part["body"].to_pylist()):
+                bodies = part["body"].to_pylist()
+                for rows, columns in self._fragments([*map(_word_digests, bodies)] if self.digests_words else bodies):
                     owners, found = part.select(["text_key", "copies"]).take(rows), pa.record_batch(columns, _PLACE)
                     yield pa.record_batch(owners.columns + found.columns, owners.column_names + _PLACE.names)
             pa.default_memory_pool().release_unused()
@@ -113,16 +129,17 @@ class _Cutting:
 
         Fragments are laid out with their anchors on block boundaries. One that stands for several is laid out twice.
         """
-        width = min(_BLOCK_BYTES, self.min_bytes)
+        unit = self.unit_bytes
+        width = min(_BLOCK_BYTES if unit == 1 else _BLOCK_WORDS, self.length)
         data, is_start, offsets = bytearray(), bytearray(), []
         for fragment in fragments + [fragment for fragment in fragments if fragment["copies"] > 1]:
-            data += bytes(-(len(data) + fragment["lead"] + 1) % width + 1)
-            offsets.append(len(data))
-            is_start += bytes(len(data) - len(is_start)) + b"\1" * (len(fragment["body"]) - self.min_bytes + 1)
+            data += bytes(unit * (-(len(data) // unit + fragment["lead"] + 1) % width + 1))
+            offsets.append(len(data) // unit)
+            is_start += bytes(offsets[-1] - len(is_start)) + b"\1" * (len(fragment["body"]) // unit - self.length + 1)
             data += fragment["body"]
-        size = len(data) + -len(data) % width
-        data, is_start = np.frombuffer(data.ljust(size), np.uint8), np.frombuffer(is_start.ljust(size, b"\0"), bool)
-        repeated = repeated_starts(data, is_start, self.min_bytes, width)[: [*offsets, size][len(fragments)]]
+        data = np.frombuffer(data.ljust(len(data) + -len(data) % (width * unit)), f"u{unit}")
+        size, is_start = len(data), np.frombuffer(is_start.ljust(len(data), b"\0"), bool)
+        repeated = repeated_starts(data, is_start, self.length, width)[: [*offsets, size][len(fragments)]]
         first, stop = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
         owners = np.searchsorted(offsets, first, "right") - 1
         digests, origins = pa.array([fragment["digest"] for fragment in fragments]), np.array(offsets)[owners]
@@ -163,11 +180,11 @@ def _repeated_windows(texts: DataFrame, cutting: _Cutting, crowd: int) -> DataFr
 
     ``texts`` has ``text_key``, ``body``, and the number of ``copies`` that the row stands for.
     """
-    places = _shared_places(texts, cutting)
+    places, unit = _shared_places(texts, cutting), cutting.unit_bytes
     folded = places.groupBy("anchor", "digest").agg(
         F.expr("least(sum(copies), 2) AS copies"), F.expr("min(struct(text_key, start, size, lead)) AS source")
     )
-    can_split = cutting.anchor_bytes < cutting.min_bytes
+    can_split = cutting.anchor_length < cutting.length
     crowded = folded.groupBy("anchor").count().where(F.lit(can_split) & (F.col("count") > crowd))
     marked = splittable_join(folded, crowded, ["anchor"], "left").selectExpr(
         "anchor", "digest", "copies", "source.*", "count IS NOT NULL AS is_crowded"
@@ -175,13 +192,15 @@ def _repeated_windows(texts: DataFrame, cutting: _Cutting, crowd: int) -> DataFr
     wanted = WorkingTable(
         marked,
         crowded="count_if(is_crowded)",
-        size="coalesce(sum(size * copies), 0)",
+        size=f"coalesce(sum(size * copies), 0) * {unit}",
         texts="approx_count_distinct(xxhash64(text_key))",
     )
     holders = wanted.frame.select("text_key")
     sources, _ = sifted(texts.drop("copies"), F.col("text_key"), holders, wanted.measured["texts"])
+    if cutting.digests_words:
+        sources = sources.withColumn("body", per_text(_word_digests, "binary", "body"))
     fragments = never_broadcast(sources).join(wanted.frame, "text_key").selectExpr(
-        "anchor", "digest", "copies", "lead", "is_crowded", "substring(body, start + 1, size) AS body"
+        "anchor", "digest", "copies", "lead", "is_crowded", f"substr(body, start * {unit} + 1, size * {unit}) AS body"
     )
 
     tasks = max(task_count(texts.sparkSession), wanted.measured["size"] // _BYTES_PER_TASK)
@@ -192,7 +211,7 @@ def _repeated_windows(texts: DataFrame, cutting: _Cutting, crowd: int) -> DataFr
         as_texts = fragments.where("is_crowded").selectExpr("digest AS text_key", "body", "copies")
         found = found.union(_repeated_windows(as_texts.repartition(tasks, "text_key"), cutting.finer(), crowd))
 
-    further_laps = f"(laps - 1L) * (size - {cutting.min_bytes - 1})"
+    further_laps = f"(laps - 1L) * (size - {cutting.length - 1})"
     return splittable_join(places, found, ["digest"]).selectExpr(
         "text_key", "start + first AS first", f"start + stop + {further_laps} AS stop"
     )
@@ -214,7 +233,24 @@ _KEPT = """
 """
 
 
-def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD) -> DataFrame:
+def _covered_spans(windows: DataFrame, length: int) -> DataFrame:
+    """``text_key``, and the maximal ``spans`` that its stretches of windows of this length cover."""
+    covered = windows.groupBy("text_key").agg(
+        F.expr(f"sort_array(collect_set(struct(first AS start, stop + {length - 1} AS end))) AS covered")
+    )
+    return covered.selectExpr("text_key", f"{_SPANS} AS spans")
+
+
+def _repeated_passages(docs: DataFrame, words: int, crowd: int) -> DataFrame:
+    """``text_key`` and ``passages`` of the texts with so many consecutive words that also start elsewhere."""
+    texts = docs.select(row_key(docs).alias("text_key"), readable(docs["text"]).alias("body"), F.expr("1L AS copies"))
+    cutting = _Cutting(words, anchor_length=-(-words // 4), unit_bytes=_WORD_BYTES, digests_words=True)
+    return _covered_spans(_repeated_windows(texts, cutting, crowd), words).withColumnRenamed("spans", "passages")
+
+
+def remove_repeated_strings(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, crowd: int = CROWD, passage_words: int | None = None
+) -> DataFrame:
     """A row per input row: ``doc_id``, ``n_bytes``, the removed ``spans``, the ``kept`` bytes, and those as ``text``.
 
     A byte of a text's UTF-8 form goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in this
@@ -222,26 +258,32 @@ def remove_repeated_strings(docs: DataFrame, min_bytes: int = MIN_BYTES, crowd:
     Spans are maximal and in bytes, ends exclusive. One may end within a character, of which ``text`` then shows a
     replacement character. ``crowd`` bounds the fragments of one anchor that a task holds, and changes no result.
 
+    A passage of many short words can have fewer than ``min_bytes``, and then stays. ``passage_words`` asks for a second
+    search, which removes nothing and adds ``passages``: the maximal ranges of word numbers, from 0 and ends exclusive,
+    that lie in so many consecutive words that also start anywhere else. Any ASCII white space separates words.
+
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. A long text is searched whole, and by many
     tasks. Repeated rows are occurrences like any other, and rows with a null or shared ID each get their own result.
     Other columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     body = F.coalesce(docs["text"], F.lit("")).cast("binary")
     texts = docs.select(row_key(docs).alias("text_key"), body.alias("body"))
-    cutting = _Cutting(min_bytes, anchor_bytes=-(-min_bytes // 4))
+    cutting = _Cutting(min_bytes, anchor_length=-(-min_bytes // 4))
     with small_batches(docs.sparkSession):
         windows = _repeated_windows(texts.selectExpr("*", "1L AS copies"), cutting, crowd)
-        covered = windows.groupBy("text_key").agg(
-            F.expr(f"sort_array(collect_set(struct(first AS start, stop + {min_bytes - 1} AS end))) AS covered")
-        )
-        spans = WorkingTable(covered.selectExpr("text_key", f"{_SPANS} AS spans"))
+        spans = WorkingTable(_covered_spans(windows, min_bytes))
+        if passage_words:
+            spans = WorkingTable(spans.frame.join(_repeated_passages(docs, passage_words, crowd), "text_key", "full"))
+    ranges = spans.frame.drop("text_key").columns
     touched, untouched = sifted(texts, F.col("text_key"), spans.frame.select("text_key"), spans.rows)
     return (
         touched.join(never_broadcast(spans.frame), "text_key", "left")
         .unionByName(untouched, allowMissingColumns=True)
-        .withColumn("spans", F.expr("coalesce(spans, array())"))
-        .selectExpr("text_key.doc_id", "bigint(length(body)) AS n_bytes", "spans", f"{_KEPT} AS kept")
+        .withColumns({name: F.expr(f"coalesce({name}, array())") for name in ranges})
+        .selectExpr("text_key.doc_id", "bigint(length(body)) AS n_bytes", *ranges, f"{_KEPT} AS kept")
         .selectExpr("*", "make_valid_utf8(string(kept)) AS text")
     )

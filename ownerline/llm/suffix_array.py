@@ -81,9 +81,9 @@ def repeated_starts(data: np.ndarray, is_start: np.ndarray, length: int, width:
 
     Blocks of ``width`` bytes are the symbols, so the suffix array holds every ``width``-th suffix. The order of the
     suffixes that begin a byte earlier follows from it by a stable sort on that byte, and so on through the block.
-    Equal strings are neighbours in these orders.
+    Equal strings are neighbours in these orders. Wider unsigned numbers may take the place of the bytes.
     """
-    symbols = np.unique(data.view(f"S{width}"), return_inverse=True)[1]
+    symbols = np.unique(data.view(f"S{width * data.itemsize}"), return_inverse=True)[1]
     order = suffix_array(symbols)
     shared = _common_prefixes(data.reshape(-1, width), symbols, order, length)
     is_near = shared > length - width
@@ -101,6 +101,7 @@ def repeated_starts(data: np.ndarray, is_start: np.ndarray, length: int, width:
 
         earlier = data[starts - 1]
         by_byte = np.argsort(earlier, kind="stable")
-        longer_head = (head << 8 | earlier)[by_byte]
-        ranks, head = ranks[by_byte], np.cumsum(np.diff(longer_head, prepend=-1) != 0)
+        ranks, head, earlier = ranks[by_byte], head[by_byte], earlier[by_byte]
+        head[1:] = np.cumsum((head[1:] != head[:-1]) | (earlier[1:] != earlier[:-1]))
+        head[:1] = 0
     return repeated

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import groupby
@@ -37,6 +38,26 @@ def removal(spark, rows: list[tuple], *options) -> list[tuple]:
     return unordered((row.doc_id, row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in found)
 
 
+def by_counting_passages(rows: list[tuple], length: int) -> list[tuple]:
+    """Each row's ID and repeated passages, from a count of every window of words in the corpus."""
+    texts = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for _, text in rows]
+    windows = [[" ".join(words[at : at + length]) for at in range(len(words) - length + 1)] for words in texts]
+    counts, results = Counter(window for own in windows for window in own), []
+    for (doc_id, _), words, own in zip(rows, texts, windows):
+        repeated = bytearray(len(words))
+        for start, window in enumerate(own):
+            if counts[window] > 1:
+                repeated[start : start + length] = b"\1" * length
+        stretches = [list(places) for twice, places in groupby(range(len(words)), repeated.__getitem__) if twice]
+        results.append((doc_id, [(places[0], places[-1] + 1) for places in stretches]))
+    return unordered(results)
+
+
+def passages(spark, rows: list[tuple], length: int, **options) -> list[tuple]:
+    found = remove_repeated_strings(documents(spark, rows), passage_words=length, **options).collect()
+    return unordered((row.doc_id, list(map(tuple, row.passages))) for row in found)
+
+
 @examples(max_examples=500, deadline=None)
 @given(st.lists(st.tuples(st.lists(st.integers(0, 3), max_size=6), st.integers(1, 6)), max_size=8))
 def test_grouping_sorts_suffixes_as_comparing_them_does(powers):
@@ -62,8 +83,9 @@ def test_the_orders_between_blocks_show_every_repeat(seed, width, surplus):
 
 
 def test_the_query_agrees_with_counting_every_window(spark, medium_tables, corpus_rows):
+    words = {doc_id: sum(end - start for start, end in own) for doc_id, own in by_counting_passages(corpus_rows, 50)}
     expected = [
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), words[doc_id] > 0, words[doc_id])
         for doc_id, size, spans, kept in by_counting_windows(corpus_rows, 400)
     ]
     assert any(0 < row[2] < row[1] for row in expected)
@@ -116,6 +138,48 @@ def test_a_passage_in_many_contexts_is_split_among_anchors(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) <= 3
 
 
+def test_the_query_reports_a_repeated_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{number}" for number in range(51))
+    rows = [(1, f"{prose(1, 80)}{passage} one"), (2, f"{passage} two {prose(2, 80)}"), (3, prose(3, 200))]
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_string_removal(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.kept_sha256 for row in found] == [sha256(text.encode()).hexdigest() for _, text in rows]
+    assert [(row.has_repeated_passage, row.n_repeated_words) for row in found] == [(True, 51), (True, 51), (False, 0)]
+
+
+def test_passages_of_odd_rows_and_of_the_exact_length(spark):
+    words = [f"w{number}" for number in range(300)]
+    rows = ODD_ROWS + [
+        (20, " ".join(["<", *words[:50], ">"])),
+        (21, "\r\n\t\v\f ".join(["", *words[:50], ""])),
+        (22, " ".join(["<", *words[100:149], ">"])),
+        (23, " ".join(["(", *words[100:149], ")"])),
+        (24, "x " * 50),
+        (25, "y " * 51),
+        (26, "start " + "tick tock " * 30_000 + "end"),
+        (27, " ".join(words[200:230])),
+        (28, " ".join(words[230:260])),
+        (29, " ".join(words[200:260])),
+        (30, "é" + LONG_TEXT[200_000:340_000] + "é"),
+        (31, "\u00a0".join(words[:50])),
+    ]
+    found = passages(spark, rows, 50)
+    assert found == by_counting_passages(rows, 50)
+    assert [dict(found)[doc_id] for doc_id in (20, 21, 22, 24, 25, 29)] == [[(1, 51)], [(0, 50)], [], [], [(0, 51)], []]
+
+
+@pytest.mark.parametrize("length", [1, 12])
+def test_passages_end_at_whole_words_in_many_contexts(spark, length):
+    rows = [(number, f"before{number} {prose(number % 2, 11 + number % 2)}after{number}") for number in range(400)]
+    assert passages(spark, rows, length, crowd=3) == by_counting_passages(rows, length)
+
+
+def test_passages_of_an_empty_table_and_of_no_words(spark):
+    assert passages(spark, [], 50) == []
+    with pytest.raises(ValueError, match="passage_words"):
+        passages(spark, [], 0)
+
+
 def test_a_cut_within_a_character_leaves_a_valid_text(spark):
     docs = documents(spark, [(1, "abcdé"), (2, "abcdè")])
     kept = remove_repeated_strings(docs, 4).orderBy("doc_id").select("kept", "text").collect()
